@@ -1,0 +1,27 @@
+"""Size checks, made from the optimizer's estimates without reading any data."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# A compressed input below this size per core cannot keep the cores busy, as a scan never splits a row group.
+_SMALL_BYTES_PER_CORE = 4 * 2**20
+# Below this size, one core is done before a shuffle would be.
+_TINY_BYTES = 2**18
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The estimated size. It is close for scans and written tables, and far too high after joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a small input over the cores before costly work on each row. A large input is left where it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _TINY_BYTES < estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
