@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import calendar
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def wall_clock_seconds(moment: date) -> int:
     """Epoch seconds of a search argument's clock reading. Its fraction and its zone are dropped, not converted."""
@@ -22,7 +20,7 @@ _LAST_SECOND = wall_clock_seconds(datetime.max)
 
 def time_literal(seconds: int) -> Column:
     """The zoneless timestamp at these epoch seconds, as a literal that a scan can filter by."""
-    return F.expr(f"TIMESTAMP_NTZ '{(_EPOCH + timedelta(seconds=seconds)).isoformat(' ')}'")
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '{seconds:d}' SECOND")
 
 
 def epoch_seconds(time: Column) -> Column:

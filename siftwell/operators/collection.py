@@ -57,10 +57,10 @@ class Collection:
         return _Search(self, replace(query, scored=False)).found.selectExpr("count(*) AS total")
 
     def search(self, query: Query, page: Page, references: Sequence[Reference] = ()) -> DataFrame:
-        """One page of `matches`, with the rows that they refer to."""
+        """One page of `matches`, in order, with the rows that they refer to."""
         search = _Search(self, query)
         on_page = search.shown(search.page(page, search.wanted_columns), "pos", "total")
-        return load_page_references(on_page, self.index.id_column, references)
+        return load_page_references(on_page, self.index.id_column, references).orderBy("pos").limit(page.size)
 
     def ids(self, query: Query, page: Page) -> DataFrame:
         """One page of the matches' ids. A page past the end is one row with nothing but the `total`."""

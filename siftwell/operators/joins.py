@@ -11,6 +11,8 @@ from siftwell.operators.sizes import fits_broadcast
 
 # Keys with at least this share of the rows are salted. Adaptive execution splits the milder skew that remains.
 HOT_KEY_SHARE = 0.005
+# Salts are hashed to partitions, so a handful of them would land unevenly.
+_MIN_SALTS = 64
 
 
 def skew_safe_join(
@@ -34,7 +36,7 @@ def skew_safe_join(
         return rows.join(F.broadcast(side), list(on), how)
     key = F.xxhash64(*on)
     hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     is_hot = F.expr(f"_key_hash IN ({', '.join(f'{hashed}L' for hashed in hot_keys)})" if hot_keys else "false")
     side_key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
 

@@ -28,6 +28,8 @@ def take_page(rows: DataFrame, order: Order, page: Page, total: Column | None =
     """One page of the rows in a total order, with `pos`, the place from 1, and `total`, the number of all rows."""
     if not isinstance(page, Page):
         raise InvalidSearchError("a search needs a page")
+    if taken := {"pos", "total"}.intersection(rows.columns):
+        raise InvalidSearchError(f"a page adds pos and total, so the result cannot have a column {taken.pop()}")
     if page.end > MAX_MERGED_DEPTH:
         return numbered(rows, order).where(F.col("pos").between(page.offset + 1, page.end))
     on_page = rows.orderBy(*order).offset(page.offset).limit(page.size)

@@ -36,11 +36,6 @@ class Filter(ABC):
         """Whether the filter looks through a text. It then reads `Scope.with_derived` columns and is applied last."""
         return False
 
-    @property
-    def alternative_on(self) -> str | None:
-        """The numeric field whose other filters in a query are alternatives to this one."""
-        return None
-
     def __and__(self, other: Filter) -> Filter:
         return AllOf((self, other))
 
@@ -115,7 +110,10 @@ class Preferred(Filter):
 
 @dataclass(frozen=True)
 class FieldTest(Filter):
-    """A test of one field's value. A document that lacks the field fails it."""
+    """A test of one field's value. A document that lacks the field fails it.
+
+    In a query, the tests of one field that are marked `alternative` are joined by OR.
+    """
 
     name: str
     kind: Kind
@@ -132,10 +130,6 @@ class FieldTest(Filter):
     def is_costly(self) -> bool:
         return self.costly
 
-    @property
-    def alternative_on(self) -> str | None:
-        return self.name if self.alternative else None
-
 
 @dataclass(frozen=True)
 class SqlCondition(Filter):

@@ -9,11 +9,12 @@ from typing import Any
 from siftwell.errors import InvalidSearchError
 from siftwell.functions.inflection import language_named
 from siftwell.functions.proximity import Proximity
-from siftwell.plans.filters import AllOf, AnyOf, Filter, SqlCondition
+from siftwell.plans.filters import AnyOf, FieldTest, Filter, SqlCondition
 from siftwell.plans.paging import SortKey
 from siftwell.plans.scope import TextOptions
 from siftwell.plans.syntax import read_search
 from siftwell.plans.text_filters import Text
+from siftwell.schema import Kind
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,11 @@ class Query:
     summaries: tuple[Summary, ...] = ()
 
     def where(self, *filters: Filter) -> Query:
-        """Add filters. All must hold, except that numeric filters which pick values of one field are alternatives."""
+        """Add filters, all of which must hold.
+
+        There are two exceptions, which joining filters with `&` avoids: numeric filters that pick values of the same
+        field are alternatives, and of several circles on one point only the last counts.
+        """
         return replace(self, filters=self.filters + filters)
 
     def matching(self, text: str) -> Query:
@@ -64,7 +69,7 @@ class Query:
 
     def where_raw(self, search: str) -> Query:
         """Add a condition in the search syntax of `siftwell.plans.syntax`, such as `@name:fran* @age:[30 40]`."""
-        return self.where(AllOf((read_search(search),)))
+        return self.where(read_search(search))
 
     def in_keys(self, *keys: str) -> Query:
         """Consider only the documents with these keys."""
@@ -123,13 +128,17 @@ class Query:
     def conditions(self) -> list[Filter]:
         """The filters as conditions that must all hold."""
         alternatives: dict[str, list[Filter]] = defaultdict(list)
-        required = []
+        circles: dict[str, Filter] = {}
+        others = []
         for part in self.filters:
-            if part.alternative_on is None:
-                required.append(part)
-            else:
-                alternatives[part.alternative_on].append(part)
-        return [*(AnyOf(tuple(parts)) for parts in alternatives.values()), *required]
+            match part:
+                case FieldTest(name=name, alternative=True):
+                    alternatives[name].append(part)
+                case FieldTest(name=name, kind=Kind.GEO):
+                    circles[name] = part
+                case _:
+                    others.append(part)
+        return [*(AnyOf(tuple(parts)) for parts in alternatives.values()), *others, *circles.values()]
 
     def _with_text(self, **options: Any) -> Query:
         return replace(self, text=replace(self.text, **options))

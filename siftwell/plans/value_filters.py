@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import Column
@@ -114,13 +115,18 @@ class Int(_Numeric):
     """Exact filters on signed and unsigned integers and on references. An argument may also be a column."""
 
     def _reaches(self, axis: _Axis, bound: Any) -> Column:
-        return axis.column >= bound
+        return axis.column >= _whole(bound)
 
     def _exceeds(self, axis: _Axis, bound: Any) -> Column:
-        return axis.column > bound
+        return axis.column > _whole(bound)
 
     def _among(self, axis: _Axis, values: Sequence[Any]) -> Column:
-        return axis.column.isin(*values)
+        return axis.column.isin(*map(_whole, values))
+
+
+def _whole(number: Any) -> Any:
+    """Unsigned integers beyond a bigint are compared as decimals."""
+    return Decimal(number) if isinstance(number, int) and abs(number) >= 2**63 else number
 
 
 class Float(_Numeric):

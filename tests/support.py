@@ -1,4 +1,4 @@
-"""Comparing results with each other and with DuckDB."""
+"""Making small inputs, and comparing results with each other and with DuckDB."""
 
 from __future__ import annotations
 
@@ -10,11 +10,26 @@ from collections.abc import Iterable
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from siftwell.jobs.tables import SCHEMAS
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A small DataFrame from tuples, or from dicts that leave out the null columns. Arrow spares it Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def split(text: str | None) -> list[str]:
+    """Tokens, worked out without the library."""
+    return [token.decode() for token in (text or "").lower().encode().split()]
+
+
 def open_tables(data_dir: str):
     """An in-memory DuckDB connection with a view for each of the application's tables."""
     connection = duckdb.connect()
@@ -25,15 +40,15 @@ def open_tables(data_dir: str):
     return connection
 
 
-def column(frame: DataFrame, name: str, order: str | None = None) -> list:
+def column(rows: DataFrame, name: str, order: str | None = None) -> list:
     """One column's values, ordered by another column or else by themselves."""
-    return [row[name] for row in sorted(frame.collect(), key=lambda row: _sort_key(row[order or name]))]
+    return [row[name] for row in sorted(rows.collect(), key=lambda row: _sort_key(row[order or name]))]
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(rows: DataFrame) -> str:
     """The formatted physical plan."""
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
+        rows.explain("formatted")
     return text.getvalue()
 
 
