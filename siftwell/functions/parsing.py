@@ -17,6 +17,10 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
+# The usual spelling of a list of references, whose ids can be picked out without a JSON parser.
+_REFERENCE = r'\{"ID":[1-9][0-9]{0,17}\}'
+_PLAIN_REFERENCES = rf"\A\[(?:{_REFERENCE}(?:,{_REFERENCE})*+)?\]\z"
+
 
 def parse_integer(text: Column) -> Column:
     """A decimal integer that fits a bigint."""
@@ -46,4 +50,6 @@ def parse_reference_ids(text: Column) -> Column:
     # Wrapped for the same reason as in `parse_object`.
     wrapped = F.try_parse_json(F.concat(F.lit('[{"list":'), text, F.lit("}]")))
     members = F.try_variant_get(wrapped, "$[0].list", "array<struct<ID:variant>>")["ID"]
-    return F.array_compact(F.transform(members, lambda member: F.to_json(member).try_cast("bigint")))
+    parsed = F.array_compact(F.transform(members, lambda member: F.to_json(member).try_cast("bigint")))
+    digits = F.regexp_extract_all(text, F.lit("[0-9]+"), 0).cast("array<bigint>")
+    return F.when(text.rlike(_PLAIN_REFERENCES), digits).otherwise(parsed)

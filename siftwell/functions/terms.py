@@ -108,9 +108,10 @@ class Wildcard(_PatternTerm):
         return _whole_tokens(start, "".join(r"\S*" + re.escape(part) for part in parts) + r"(?<=\S)")
 
     def occurs_in(self, lowered: Column) -> Column:
-        if not self.text.startswith("*"):
+        if not self.text.startswith("*") or not self.text.strip("*"):
             return super().occurs_in(lowered)
-        return lowered.contains(max(self.text.split("*"), key=len)) & super().occurs_in(lowered)
+        # After a leading star it does not matter where the token starts, so the search can skip to the first literal.
+        return lowered.rlike(r"\S*".join(map(re.escape, re.split(r"\*+", self.text)[1:])) + r"(?!\S)")
 
 
 @dataclass(frozen=True)

@@ -42,8 +42,7 @@ def batch_phrase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_prefix_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-ahead suggestions: for every saved prefix search, the ten matching names with the most points."""
     names = live_rows(spark, data_dir, "profiles").select("profile_id", "name", "points")
-    order = [F.desc("points"), F.desc("profile_id")]
-    best = prefix_searches(_saved(spark, data_dir, "prefix"), names, "profile_id", "name", order, top=10)
+    best = prefix_searches(_saved(spark, data_dir, "prefix"), names, "profile_id", "name", merit="points", top=10)
     return best.select("search_id", "pos", "profile_id", "name", "total")
 
 

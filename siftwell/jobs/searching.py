@@ -80,7 +80,7 @@ def entity_search_count(spark: SparkSession, data_dir: str) -> DataFrame:
                 "by_index": collection.by_index_name().condition(query),
             }
             totals += [F.struct(F.lit(filter_name), F.lit(scope), F.count_if(holds)) for scope, holds in scopes.items()]
-        counts[entity] = collection.prepared().select(F.inline(F.array(*totals)).alias("filter_name", "scope", "total"))
+        counts[entity] = collection.prepared.select(F.inline(F.array(*totals)).alias("filter_name", "scope", "total"))
     return _stacked(counts, "entity")
 
 

@@ -89,7 +89,7 @@ def compact_changes(changes: DataFrame) -> DataFrame:
     `net_op` is `delete` if the row ends deleted, `replace` if it was deleted and written again, and else `patch`.
     """
     usable = with_values(changes).where(is_delete() | F.isnotnull(VALUES))
-    net = net_writes(usable, ["entity", "entity_id"], "seq", is_delete(), F.map_entries(VALUES))
+    net = net_writes(usable, ["entity_id", "entity"], "seq", is_delete(), F.map_entries(VALUES))
     return net.selectExpr(
         "entity",
         "entity_id",

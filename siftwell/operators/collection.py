@@ -19,7 +19,7 @@ from siftwell.operators.evaluation import where_last
 from siftwell.operators.presentation import present, summary_columns
 from siftwell.operators.ranking import at_least_one_row, numbered, take_page, total_of
 from siftwell.operators.references import Reference, load_page_references
-from siftwell.operators.scoring import Scorer
+from siftwell.operators.scoring import Scorer, comparable
 from siftwell.operators.steps import Report
 from siftwell.plans.aggregation import Aggregation
 from siftwell.plans.filters import AllOf
@@ -83,10 +83,6 @@ class Collection:
         rows, order = search.sortable(search.wanted_columns)
         return search.shown(numbered(rows, order), "pos", "total")
 
-    def prepared(self) -> DataFrame:
-        """All rows, with the working columns that a `condition` needs."""
-        return Scope(self.index, self.rows.schema).with_derived(self.rows)
-
     def condition(self, query: Query) -> Column:
         """Whether a `prepared` row matches, for use in DataFrame code of one's own."""
         return _Search(self, query).condition
@@ -95,9 +91,9 @@ class Collection:
         """Run many queries in one scan: a row per query and match, with the query's key in the column `name`."""
         searches = {key: _Search(self, query) for key, query in queries.items()}
         labels = [F.when(search.condition, key) for key, search in searches.items()]
+        rows = self.prepared if any(search.costly for search in searches.values()) else self.rows
         return (
-            self.prepared()
-            .where(logic.any_of(search.cheap_condition for search in searches.values()))
+            rows.where(logic.any_of(search.cheap_condition for search in searches.values()))
             .withColumn("_labels", F.array(*labels).cast("array<string>"))
             .select(F.explode_outer("_labels").alias(name), *self.columns)
             .where(F.col(name).isNotNull())
@@ -111,6 +107,11 @@ class Collection:
         """One page of an aggregation; `total` is the number of all its rows."""
         return self._report(aggregation).page(page)
 
+    @functools.cached_property
+    def prepared(self) -> DataFrame:
+        """All rows, with the working columns that a `condition` may need."""
+        return Scope(self.index, self.rows.schema).with_derived(self.rows)
+
     @functools.cached_property
     def columns(self) -> list[str]:
         """The rows' columns without the ones that only serve the search."""
@@ -144,28 +145,28 @@ class _Search:
 
         conditions = query.conditions()
         self._terms = AllOf(tuple(conditions)).terms(self.scope)
-        self._costly = [part.column(self.scope) for part in conditions if part.is_costly]
-        cheap = [part.column(self.scope) for part in conditions if not part.is_costly]
+        self.costly, cheap = [], []
+        for part in conditions:
+            (self.costly if part.is_costly or self.scope.is_decoded else cheap).append(part.column(self.scope))
         hides = self._index.drops_soft_deleted or (collection.hide_deleted and not query.include_deleted)
         self._visible = [collection.is_live] if hides else []
         self.cheap_condition = logic.all_of([*self._visible, *self._key_condition(), *cheap])
 
     @property
     def condition(self) -> Column:
-        return logic.all_of([self.cheap_condition, *self._costly])
+        return logic.all_of([self.cheap_condition, *self.costly])
 
     @functools.cached_property
     def found(self) -> DataFrame:
         """The matches with their keys, their scores if asked for, and working columns."""
-        rows = self._collection.rows
-        found = self.scope.with_derived(rows.where(self.cheap_condition))
-        if self._costly:
-            found = where_last(found, logic.all_of(self._costly))
+        rows = self._collection.prepared if self.costly or self._query.scored else self._collection.rows
+        found = rows.where(self.cheap_condition)
+        if self.costly:
+            found = where_last(found, logic.all_of(self.costly))
         if self._query.scored:
             scorer = Scorer(self.scope, self._terms)
-            visible = self.scope.with_derived(rows.where(logic.all_of(self._visible)))
-            found = scorer.score(found, scorer.statistics(visible, self.condition))
-        return found if DOC_KEY in rows.columns else found.withColumn(DOC_KEY, document_key(self._index))
+            found = scorer.score(found, scorer.statistics(rows.where(logic.all_of(self._visible)), self.condition))
+        return found if DOC_KEY in self._collection.columns else found.withColumn(DOC_KEY, document_key(self._index))
 
     @property
     def wanted_columns(self) -> list[str]:
@@ -202,8 +203,7 @@ class _Search:
             field = self.scope.field(order.name)
             values = [self.scope.presence(field), self.scope.value(field), row_id]
             return [(value, order.descending) for value in values if value is not None]
-        # Scores that differ only by floating-point noise count as equal.
-        return [(F.round("score", 9), True), (row_id, False)] if self._query.scored else [(row_id, False)]
+        return [(comparable("score"), True), (row_id, False)] if self._query.scored else [(row_id, False)]
 
     def _key_condition(self) -> list[Column]:
         keys, schema, id_column = self._query.keys, self._collection.rows.schema, self._index.id_column

@@ -81,7 +81,7 @@ def merge_pushes(store: DataFrame, pushes: DataFrame) -> DataFrame:
     take the same pushes again without changing.
     """
     if "push_id" not in store.schema[PAIRS].dataType.elementType.names:
-        store = store.withColumn(PAIRS, F.expr(f"transform({PAIRS}, pair -> struct(pair.name, pair.value, NULL))"))
+        store = store.withColumn(PAIRS, F.arrays_zip(f"{PAIRS}.name", f"{PAIRS}.value", F.array()))
     net = net_writes(pushes, [DOC_KEY], "push_id", F.expr("op = 'delete'"), F.col(PAIRS))
     both = store.select(DOC_KEY, F.col(PAIRS).cast(_PUSHED_PAIRS_TYPE).alias("_old")).join(
         net.select(DOC_KEY, "last_delete", F.col("fields").cast(_PUSHED_PAIRS_TYPE).alias("_new")), DOC_KEY, "full"

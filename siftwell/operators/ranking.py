@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.errors import InvalidSearchError
-from siftwell.plans.paging import Page
+from siftwell.operators.joins import skew_safe_join
+from siftwell.plans.paging import Page, SortKey
 from siftwell.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -16,6 +17,8 @@ SLICE = "_slice"
 # Up to this depth every task keeps its own best rows and one task merges them. Deeper pages are sorted in parallel.
 MAX_MERGED_DEPTH = 50_000
 
+_LOTS_PER_PLACE = 4
+
 Order = Sequence[Column | str]
 
 
@@ -43,13 +46,14 @@ def at_least_one_row(page: DataFrame) -> DataFrame:
 
 
 def range_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Cut the rows into slices of similar size along an order. `_slice` and `_row` both rise with the order.
+    """Cut the rows into slices of similar size along an order. `_row` counts from 0 within each `_slice`.
 
     Spark picks the cuts from a sample, so the result is written down: everything that reads it sees the same slices,
     also after a retry.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(in_order.selectExpr("*", f"spark_partition_id() AS {SLICE}", "monotonically_increasing_id() _row"))
+    row = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) AS _row"
+    return materialize(in_order.selectExpr("*", f"spark_partition_id() AS {SLICE}", row))
 
 
 def slice_offsets(sizes: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -90,7 +94,23 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, count: i
     return ranked.where(f"pos <= {count}").withColumn("pos", F.expr("CAST(pos AS BIGINT)"))
 
 
-def top_with_totals(rows: DataFrame, group: str, order: Order, count: int) -> DataFrame:
-    """`top_per_group` for one non-null group column, with `total`, the number of all the group's rows."""
-    totals = rows.groupBy(group).agg(F.expr("count(*) AS total"))
-    return top_per_group(rows, [group], order, count).join(totals, group)
+def best_with_totals(
+    rows: DataFrame, group: str, merit: Column, tie: SortKey, count: int, groups: DataFrame
+) -> DataFrame:
+    """The `count` rows of highest merit in each group, ties by a unique column, with `pos` and the group's `total`.
+
+    The pass that counts the rows also hashes them into a few lots per group and keeps each lot's best merit. A row
+    below the `count` best of those cannot be on the list, so the second pass has almost nothing left to sort.
+    `groups` is a table with a row for every group, for the size check.
+    """
+    rated = rows.withColumn("_merit", merit)
+    lot = F.pmod(F.hash(tie.name), F.lit(_LOTS_PER_PLACE * count))
+    bars = (
+        rated.groupBy(group, lot.alias("_lot"))
+        .agg(F.expr("count(*) AS _size"), F.expr("max(_merit) AS _best"))
+        .groupBy(group)
+        .agg(F.expr("sum(_size) AS total"), F.expr(f"get(sort_array(collect_list(_best), false), {count - 1}) AS _bar"))
+    )
+    contenders = skew_safe_join(rated, bars, [group], [tie.name], sized_like=groups)
+    order = [F.desc("_merit"), tie.direct(F.col(tie.name))]
+    return top_per_group(contenders.where("_bar IS NULL OR _merit >= _bar"), [group], order, count).drop("_merit", "_bar")

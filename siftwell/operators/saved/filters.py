@@ -44,6 +44,8 @@ def filter_searches(
     )
     shapes = materialize(boxes.of(answerable))
     sliced = range_slices(rows.select(F.col(row_id).alias("_id"), *boxes.coordinates()), ["_id"])
+    # Most searches want an early page. Cutting each slice into parts of doubling size keeps their parts small.
+    sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} * 64L + floor(log2(_row + 256))")).drop("_row")
 
     offers = sliced.select("*", F.posexplode(boxes.row_buckets()).alias("_axis", "_bucket"))
     anchored = shapes.selectExpr("* EXCEPT (_anchor)", "_anchor.axis AS _axis", "explode(_anchor.buckets) AS _bucket")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from siftwell.functions import geo
 from siftwell.operators.joins import skew_safe_join
-from siftwell.operators.ranking import top_with_totals
+from siftwell.operators.ranking import best_with_totals
+from siftwell.plans.paging import SortKey
 
 _CELL = ["_edge", "_cell_x", "_cell_y", "_cell_z"]
 _AXES = {
@@ -59,5 +60,6 @@ def radius_searches(searches: DataFrame, rows: DataFrame, row_id: str, location:
         .where("distance_m <= _radius_m")
         .select("search_id", row_id, "distance_m")
     )
-    nearest = top_with_totals(matches, "search_id", [F.round("distance_m", 3), row_id], top)
+    closeness = F.expr("-floor(distance_m * 1000 + 0.5D)")
+    nearest = best_with_totals(matches, "search_id", closeness, SortKey(row_id), top, groups=circles)
     return nearest.select("search_id", "pos", row_id, "distance_m", "total")

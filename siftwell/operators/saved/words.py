@@ -2,81 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.text import longest, token_set, tokens, usable_prefixes
 from siftwell.operators.evaluation import evaluate_once
 from siftwell.operators.joins import skew_safe_join
-from siftwell.operators.ranking import top_with_totals
-from siftwell.operators.scoring import idf_sql, saturation_sql
+from siftwell.operators.ranking import best_with_totals
+from siftwell.operators.scoring import comparable, idf_sql, saturation_sql
 from siftwell.operators.sizes import use_all_cores
+from siftwell.plans.paging import SortKey, descending
 from siftwell.sources.scratch import materialize
 
+# A loop over the words of a search is written out up to this length. Spark compiles that, but interprets a lambda.
+_MAX_UNROLLED = 8
+
 
 class WordSets:
-    """The distinct sets of words that some searches ask for. Searches without words are left out."""
+    """The distinct sets of words that some searches ask for. Searches without words are left out.
+
+    `sets` has one row per set: its sorted words `_wanted`, and `word_set`, the lowest id of a search that wants them.
+    """
 
     def __init__(self, searches: DataFrame, words: Column) -> None:
-        self._searches = (
-            searches.select("search_id", F.sort_array(words).alias("_wanted"))
-            .where("size(_wanted) > 0")
-            .selectExpr("*", "array_join(_wanted, ' ') AS word_set")
-        )
-        self.sets = self._searches.select("word_set", "_wanted").distinct()
+        self.searches = searches.select("search_id", F.sort_array(words).alias("_wanted")).where("size(_wanted) > 0")
+        self.sets = self.searches.groupBy("_wanted").agg(F.expr("min(search_id) AS word_set"))
 
     def vocabulary(self) -> DataFrame:
-        """Every `term` of any set."""
-        return self._searches.selectExpr("explode(_wanted) AS term")
+        """Every `term` of any set, with repeats."""
+        return self.searches.selectExpr("explode(_wanted) AS term")
 
-    def contained_in(self, documents: DataFrame, held: str, row_id: str, anchored: DataFrame | None = None) -> DataFrame:
+    def candidates(self, documents: DataFrame, held: str, row_id: str, anchored: DataFrame) -> DataFrame:
+        """Pair each document with the sets whose `_anchor` word is in its array `held`."""
+        offers = documents.withColumn("_anchor", F.explode(F.array_distinct(held)))
+        return skew_safe_join(offers, anchored, ["_anchor"], [row_id], sized_like=self.searches)
+
+    def contained_in(self, documents: DataFrame, held: str, row_id: str) -> DataFrame:
         """One row per document and `word_set` whose words are all in the document's array `held`.
 
-        A set meets only the documents that have its `_anchor` word, and the other words are checked within the row.
-        The anchor is the longest word, unless `anchored` gives the sets with better ones.
+        A set meets only the documents that have its longest word, and the other words are checked within the row.
         """
-        if anchored is None:
-            anchored = self.sets.withColumn("_anchor", longest("_wanted"))
-        offers = documents.withColumn("_anchor", F.explode(F.array_distinct(held)))
-        candidates = skew_safe_join(offers, anchored, ["_anchor"], [row_id], sized_like=self._searches)
-        return candidates.where(f"size(_wanted) = 1 OR size(array_intersect(`{held}`, _wanted)) = size(_wanted)")
+        paired = self.candidates(documents, held, row_id, self.sets.withColumn("_anchor", longest("_wanted")))
+        has_ends = f"array_contains(`{held}`, _wanted[0]) AND array_contains(`{held}`, element_at(_wanted, -1))"
+        return paired.where(f"{has_ends} AND (size(_wanted) <= 2 OR size(array_except(_wanted, `{held}`)) = 0)")
 
     def per_search(self, results: DataFrame, spread_by: str) -> DataFrame:
         """Turn results per `word_set` into results per `search_id`."""
-        owners = self._searches.select("word_set", "search_id")
-        return skew_safe_join(results, owners, ["word_set"], [spread_by]).drop("word_set")
+        owners = skew_safe_join(self.searches, self.sets, ["_wanted"], ["search_id"]).drop("_wanted")
+        return skew_safe_join(results, owners, ["word_set"], [spread_by], sized_like=self.searches).drop("word_set")
 
 
 def ranked_word_searches(searches: DataFrame, rows: DataFrame, row_id: str, text: str, top: int) -> DataFrame:
     """For each search, the `top` rows by BM25 among those whose text has all words of its `query_text`.
 
     The result has `search_id`, `pos`, the id, `score` and `total`. The texts are read once, and only their lengths
-    and their occurrences of searched words are kept. Each search is anchored at its rarest word.
+    and their occurrences of searched words are kept. A search then meets only the rows that have its rarest word.
     """
     wanted = WordSets(searches, token_set("query_text"))
     documents = materialize(_occurrences(use_all_cores(rows.select(row_id, text)), row_id, text, wanted.vocabulary()))
-    collection = documents.selectExpr("struct(count(*) AS documents, avg(_length) AS length)").scalar()
-    rarities = (
-        documents.selectExpr("explode(array_distinct(_terms)) AS term")
-        .groupBy("term")
-        .agg(F.expr("count(*) AS df"))
-        .withColumn("_collection", collection)
-        .selectExpr("term", f"{idf_sql('df', '_collection.documents')} AS idf", "_collection.length AS _mean_length")
-    )
-    anchored = (
-        wanted.sets.selectExpr("*", "explode(_wanted) AS term")
-        .join(rarities, "term")
-        .groupBy("word_set", "_wanted", "_mean_length")
-        .agg(F.expr("sort_array(collect_list(struct(idf, term)), false) AS _weights"))
-        .where("size(_weights) = size(_wanted)")
-        .selectExpr("*", "_weights[0].term AS _anchor")
-    )
-    counted = "transform(_weights, weight -> struct(weight.idf, size(_terms) - size(array_remove(_terms, weight.term)) tf))"
-    score = f"aggregate({counted}, 0D, (sum, part) -> sum + part.idf * {saturation_sql('part.tf', '_length', '_mean_length')})"
-    scored = wanted.contained_in(documents, "_terms", row_id, anchored).select("word_set", row_id, F.expr(f"{score} score"))
-    best = top_with_totals(scored, "word_set", [F.round("score", 9).desc(), row_id], top)
+    most_words = wanted.searches.selectExpr("coalesce(max(size(_wanted)), 1)").first()[0]
+    # Sorting copies the terms out of the scan's buffers, where every access would decode them again.
+    decoded = documents.withColumn("_terms", F.sort_array("_terms"))
+    paired = wanted.candidates(decoded, "_terms", row_id, _weighted_sets(wanted, documents))
+    scored = evaluate_once(paired, score=_score(most_words)).where("score IS NOT NULL").select("word_set", row_id, "score")
+    best = best_with_totals(scored, "word_set", comparable("score"), SortKey(row_id), top, wanted.searches)
     return wanted.per_search(best, "pos").select("search_id", "pos", row_id, "score", "total")
 
 
@@ -85,23 +74,57 @@ def _occurrences(rows: DataFrame, row_id: str, text: str, vocabulary: DataFrame)
     split = rows.select(row_id, tokens(text).alias("_tokens")).selectExpr(
         f"`{row_id}`", "size(_tokens) AS _length", "posexplode_outer(_tokens) AS (_place, term)"
     )
-    marked = skew_safe_join(split, vocabulary.distinct().selectExpr("term", "term AS _searched"), ["term"], [row_id], "left")
+    searched = vocabulary.distinct().selectExpr("term", "term AS _searched")
     # The first token stays in any case, so that a text without searched words still counts for the mean length.
+    marked = skew_safe_join(split, searched, ["term"], [row_id], "left")
     kept = marked.where("_searched IS NOT NULL OR coalesce(_place, 0) = 0")
     return kept.groupBy(row_id, "_length").agg(F.expr("collect_list(_searched) AS _terms"))
 
 
-def prefix_searches(
-    searches: DataFrame, rows: DataFrame, row_id: str, text: str, order: Sequence[Column], top: int
-) -> DataFrame:
-    """For each search, the first `top` rows in `order` among those where every prefix starts a token of the text.
+def _weighted_sets(wanted: WordSets, documents: DataFrame) -> DataFrame:
+    """The sets whose words all occur somewhere, with their `_weights`, rarest first, and the `_mean_length`."""
+    rarities = (
+        documents.selectExpr("explode(array_distinct(_terms)) AS term")
+        .groupBy("term")
+        .agg(F.expr("count(*) AS df"))
+        .withColumn("_all", documents.selectExpr("struct(count(*) AS documents, avg(_length) AS length)").scalar())
+        .selectExpr("term", f"{idf_sql('df', '_all.documents')} AS idf", "_all.length AS _mean_length")
+    )
+    words = wanted.sets.selectExpr("word_set", "size(_wanted) AS _words", "explode(_wanted) AS term")
+    return (
+        skew_safe_join(words, rarities, ["term"], ["word_set"], sized_like=wanted.searches)
+        .groupBy("word_set", "_words", "_mean_length")
+        .agg(F.expr("sort_array(collect_list(struct(idf, term)), false) AS _weights"))
+        .where("size(_weights) = _words")
+        .selectExpr("*", "_weights[0].term AS _anchor")
+    )
+
+
+def _score(most_words: int) -> Column:
+    """The BM25 score of a row for a set; null if the row lacks one of its words."""
+
+    def part(weight: str) -> str:
+        tf = f"(size(_terms) - size(array_remove(_terms, {weight}.term)))"
+        worth = saturation_sql(tf, "_length", "_mean_length")
+        return f"IF(array_contains(_terms, {weight}.term), {weight}.idf * {worth}, NULL)"
+
+    if most_words > _MAX_UNROLLED:
+        return F.expr(f"aggregate(_weights, 0D, (sum, weight) -> sum + {part('weight')})")
+    # The anchor is known to be there. It comes last, so that a missing word ends the sum early.
+    places = [*range(1, most_words), 0]
+    return F.expr(" + ".join(f"IF({place} < _words, {part(f'_weights[{place}]')}, 0D)" for place in places))
+
+
+def prefix_searches(searches: DataFrame, rows: DataFrame, row_id: str, text: str, merit: str, top: int) -> DataFrame:
+    """For each search, the `top` rows among those in which every prefix starts a token of the text.
 
-    The result has the rows' columns with `search_id`, `pos` and `total`. Each token is cut at the prefix lengths in
-    use, which turns the test for a prefix into one for equality.
+    Rows go by the column `merit` and then by id, both from high to low. The result has their columns with `search_id`,
+    `pos` and `total`. Each token is cut at the prefix lengths in use, which turns a prefix test into an equality.
     """
     wanted = WordSets(searches, usable_prefixes(token_set("query_text")))
     lengths = wanted.vocabulary().selectExpr("collect_set(length(term))").scalar()
     starts = F.flatten(F.transform(token_set(text), lambda token: F.transform("_lengths", lambda n: F.left(token, n))))
-    documents = evaluate_once(rows, _lengths=lengths).select(*rows.columns, F.array_distinct(starts).alias("_starts"))
+    documents = evaluate_once(rows, _lengths=lengths).select(*rows.columns, starts.alias("_starts"))
     matches = wanted.contained_in(documents, "_starts", row_id).select("word_set", *rows.columns)
-    return wanted.per_search(top_with_totals(matches, "word_set", order, top), "pos")
+    best = best_with_totals(matches, "word_set", F.col(merit), descending(row_id), top, wanted.searches)
+    return wanted.per_search(best, "pos")

@@ -26,7 +26,12 @@ def idf_sql(df: str, documents: str) -> str:
 
 def saturation_sql(tf: str, length: str, mean_length: str) -> str:
     """SQL for the worth of `tf` > 0 occurrences in a text of `length` tokens. Times the rarity, it is BM25."""
-    return f"({tf} * {K1 + 1}D / ({tf} + {K1}D * ({1 - B}D + {B}D * {length} / {mean_length})))"
+    return f"({K1 + 1}D / (1 + {K1}D * ({1 - B}D + {B}D * {length} / {mean_length}) / {tf}))"
+
+
+def comparable(score: str) -> Column:
+    """A score to nine decimals, for ordering: scores that differ only by floating-point noise count as equal."""
+    return F.expr(f"floor({score} * 1e9 + 0.5D)")
 
 
 class Scorer:

@@ -71,6 +71,11 @@ class Scope:
         """The field's typed document value."""
         return from_column(field, self.data_type(field))
 
+    @property
+    def is_decoded(self) -> bool:
+        """Whether the fields are decoded from flat text on the fly, so that no filter on them can reach the scan."""
+        return any(presence_column(field) in self._types for field in self.index.fields)
+
     def presence(self, field: Field) -> Column | None:
         """Whether a document has the field at all; None if all of them do."""
         name = presence_column(field)

@@ -28,6 +28,7 @@ FLOAT_TOLERANCE = 0.00001
 NULL_TAGS = ("", NULL_WORD)
 
 _SECONDS_PER_DAY = 86400
+_SHORT_LIST = 8
 
 
 @dataclass(frozen=True)
@@ -176,7 +177,10 @@ class Date(DateTime):
 
 
 def _overlaps(elements: Column, wanted: Sequence[Any]) -> Column:
-    return F.coalesce(F.arrays_overlap(elements, F.lit(list(wanted))), F.lit(False))
+    # `arrays_overlap` builds a hash set for every row, which only pays for a long list.
+    if len(wanted) > _SHORT_LIST:
+        return F.arrays_overlap(elements, F.lit(list(wanted))).eqNullSafe(True)
+    return logic.any_of(F.array_contains(elements, element) for element in wanted).eqNullSafe(True)
 
 
 @dataclass(frozen=True)

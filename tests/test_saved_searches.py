@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from siftwell.jobs.tables import SCHEMAS
 from siftwell.operators.saved import raw
@@ -46,9 +45,11 @@ def first_of(search_id, matches, top):
     return [(search_id, pos, *match, len(matches)) for pos, match in enumerate(matches[:top], 1)]
 
 
-def test_ranked_words(notes, texts):
+@pytest.mark.parametrize("asked", [TEXTS, ["a", "a b c the ab ab, c++ x*y é"]], ids=["short", "long"])
+def test_ranked_words(spark, notes, asked):
+    texts = saved(spark, [{"query_text": text} for text in asked])
     bodies, expected = [split(body) for _, _, body in NOTES], []
-    for search_id, wanted in enumerate(map(set, map(split, TEXTS))):
+    for search_id, wanted in enumerate(map(set, map(split, asked))):
         matching = [(row_id, body) for row_id, body in enumerate(bodies) if wanted and wanted <= set(body)]
         scored = [(row_id, sum(bm25(body, term, bodies) for term in wanted)) for row_id, body in matching]
         expected += first_of(search_id, sorted(scored, key=lambda match: (-round(match[1], 9), match[0])), 4)
@@ -60,8 +61,8 @@ def test_prefixes(notes, texts):
     for search_id, text in enumerate(TEXTS):
         starts = [word for word in split(text) if len(word.encode()) >= 2]
         matches = [(i,) for i, _, body in NOTES if starts and all(any(t.startswith(s) for t in split(body)) for s in starts)]
-        expected += first_of(search_id, matches[::-1], 4)
-    found = prefix_searches(texts, notes, "id", "body", [F.desc("id")], top=4)
+        expected += first_of(search_id, sorted(matches, key=lambda match: (match[0] % 50, match))[::-1], 4)
+    found = prefix_searches(texts, notes.selectExpr("*", "nullif(id % 50, 0) AS likes"), "id", "body", "likes", top=4)
     assert_same_rows(found.select("search_id", "pos", "id", "total"), expected)
 
 
