@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,8 +76,9 @@ def child_rollup_index(spark: SparkSession, data_dir: str, out_dir: str | None =
     # Repeats go before the tags are gathered, so a prolific author's task receives each tag once.
     used = published.select("profile_id", F.explode(distinct_tags("tags")).alias("tag")).distinct()
     tags = used.groupBy("profile_id").agg(F.expr("sort_array(collect_list(tag)) AS tags"))
+    cities = indexes.places(spark, data_dir).select("address_id", "city")
     authors = (
-        indexes.with_place(read_table(spark, data_dir, "profiles"), indexes.places(spark, data_dir).select("address_id", "city"))
+        indexes.with_place(read_table(spark, data_dir, "profiles"), cities)
         .join(activity, "profile_id", "left")
         .join(tags, "profile_id", "left")
         .fillna(0, ["posts", "total_views"])
@@ -96,6 +99,6 @@ def flat_document_export(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write live posts as escaped all-text documents for an external search store, and read the files back."""
     chosen = POST.only("profile_id", "view_count", "published_at", "title", "lang")
     exported = chosen.plus(Field("tags", FieldType.TAG_LIST))
-    folder = f"{output_folder(spark, out_dir)}/documents"
+    folder = f"{output_folder(spark, out_dir)}/export-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     write_flat_files(encode_columns(exported, read_table(spark, data_dir, "posts"), escaped=True), folder)
     return read_flat_files(spark, folder, exported)

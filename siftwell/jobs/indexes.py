@@ -128,7 +128,8 @@ def live_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses with their coordinates as the point `geo`."""
-    return read_table(spark, data_dir, "addresses").select("address_id", "line1", "city", F.struct("lon", "lat").alias("geo"))
+    addresses = read_table(spark, data_dir, "addresses")
+    return addresses.select("address_id", "line1", "city", F.struct("lon", "lat").alias("geo"))
 
 
 def located_addresses(spark: SparkSession, data_dir: str) -> Collection:

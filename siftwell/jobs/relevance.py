@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell import Page, Query, Text
+from siftwell.functions.proximity import Proximity
 from siftwell.jobs import indexes
 from siftwell.jobs.indexes import COMMON_WORDS, POST
 from siftwell.jobs.tables import output_folder, read_table
 from siftwell.operators import postings
+from siftwell.operators.stacking import stacked
 from siftwell.operators.weights import click_cells, fit_field_weights
 from siftwell.sources.table import Table
 
@@ -19,11 +21,26 @@ from siftwell.sources.table import Table
 STOP_WORD_SHARE = 0.045
 
 
-def term_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the inverted index of titles and bodies, with frequencies and positions, for lookups by term."""
+def _write_postings(spark: SparkSession, data_dir: str, out_dir: str | None) -> postings.InvertedIndex:
     table = Table(spark, f"{output_folder(spark, out_dir)}/postings")
     inverted = postings.InvertedIndex(replace(POST, stop_words=COMMON_WORDS), table)
-    return inverted.build(indexes.live_rows(spark, data_dir, "posts")).read()
+    return inverted.build(indexes.live_rows(spark, data_dir, "posts"))
+
+
+def term_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the inverted index of titles and bodies, with frequencies and positions, for lookups by term."""
+    return _write_postings(spark, data_dir, out_dir).read()
+
+
+def postings_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the inverted index, then answer a word, a phrase and a proximity search from it without reading text."""
+    inverted = _write_postings(spark, data_dir, out_dir)
+    results = {
+        "words": inverted.all_words("winter garden"),
+        "phrase": inverted.phrase("old stone bridge"),
+        "near": inverted.near("copper kettle", Proximity(2)),
+    }
+    return stacked(results, "search_name")
 
 
 def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +57,8 @@ def frequent_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred posts whose body is most relevant to two words, by BM25."""
     query = Query().where(Text("body").all_words("copper kettle")).with_scores().returning("title")
-    return indexes.posts(spark, data_dir).search(query, Page(1, 100)).select("post_id", "pos", "score", "title", "total")
+    best = indexes.posts(spark, data_dir).search(query, Page(1, 100))
+    return best.select("post_id", "pos", "score", "title", "total")
 
 
 def score_weighted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,17 +78,20 @@ def score_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
 def highlight_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matching posts with the search words marked, in the default tags in titles and in brackets in bodies."""
     query = Query().matching("lantern harbor").highlight("title").highlight("body", tags=("[[", "]]"))
-    return indexes.posts(spark, data_dir).matches(query).selectExpr("post_id", "title AS title_marked", "body AS body_marked")
+    matches = indexes.posts(spark, data_dir).matches(query)
+    return matches.selectExpr("post_id", "title AS title_marked", "body AS body_marked")
 
 
 def summarize_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matching posts, each shortened to at most three passages around the search words."""
-    matches = indexes.posts(spark, data_dir).matches(Query().where(Text("body").all_words("stone bridge")).summarize("body"))
+    query = Query().where(Text("body").all_words("stone bridge")).summarize("body")
+    matches = indexes.posts(spark, data_dir).matches(query)
     return matches.selectExpr("post_id", "body_hits AS hits", "body_passages AS fragments", "body AS summary")
 
 
 def field_weight_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from clicks how much title and body should weigh, and save that for `with_learned_weights`."""
-    feedback, searches, posts = (read_table(spark, data_dir, name) for name in ("search_feedback", "saved_searches", "posts"))
-    learned = fit_field_weights(click_cells(feedback, searches, POST, posts), [field.name for field in POST.text_fields])
+    feedback, searches = (read_table(spark, data_dir, name) for name in ("search_feedback", "saved_searches"))
+    cells = click_cells(feedback, searches, POST, read_table(spark, data_dir, "posts"))
+    learned = fit_field_weights(cells, [field.name for field in POST.text_fields])
     return Table(spark, f"{output_folder(spark, out_dir)}/weights").replace(learned).read()

@@ -110,14 +110,16 @@ def aggregate_count_distinct_approx(spark: SparkSession, data_dir: str) -> DataF
 def aggregate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quantiles of the balance, and the median age, for each tier."""
     balances = {f"balance_p{percent}": reducers.quantile("balance", percent / 100) for percent in (25, 50, 75, 95)}
-    spread = Aggregation().group_by("tier", profiles=reducers.count(), **balances, age_p50=reducers.quantile("age", 0.5))
+    median_age = reducers.quantile("age", 0.5)
+    spread = Aggregation().group_by("tier", profiles=reducers.count(), **balances, age_p50=median_age)
     return indexes.profiles(spark, data_dir).aggregate(spread)
 
 
 def aggregate_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the heavy-tailed view counts for each language and status, in a single pass."""
     views = {f"views_p{percent}": reducers.quantile_approx("view_count", percent / 100) for percent in (50, 90, 99)}
-    return indexes.posts(spark, data_dir).aggregate(Aggregation().group_by("lang", "status", posts=reducers.count(), **views))
+    spread = Aggregation().group_by("lang", "status", posts=reducers.count(), **views)
+    return indexes.posts(spark, data_dir).aggregate(spread)
 
 
 def aggregate_value_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def _saved(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 def search_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every saved search against the declared indexes, and say why each bad one is refused."""
-    return validate_searches(read_table(spark, data_dir, "saved_searches"), read_table(spark, data_dir, "declared_indexes"))
+    searches, declared = (read_table(spark, data_dir, name) for name in ("saved_searches", "declared_indexes"))
+    return validate_searches(searches, declared)
 
 
 def batch_ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def batch_filter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved numeric and tag search on profiles, its total and the page of ids that it asks for."""
     searches = _saved(spark, data_dir, "filter").where("entity = 'profile'")
     profiles = live_rows(spark, data_dir, "profiles")
-    return filter_searches(searches, profiles, "profile_id", numeric=["age", "points", "karma"], tags=["tier", "channel"])
+    numeric, tags = ["age", "points", "karma"], ["tier", "channel"]
+    return filter_searches(searches, profiles, "profile_id", numeric, tags)
 
 
 def batch_geo_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,30 +2,26 @@
 
 from __future__ import annotations
 
-import functools
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell import DateTime, Flag, Int, Page, Query, Reference, Tag, Text
+from siftwell import Collection, Date, DateTime, Flag, Geo, Int, Page, Query, Reference, References, Tag, Text
+from siftwell.functions import geo
 from siftwell.functions.keys import id_from_key
 from siftwell.jobs import indexes
 from siftwell.jobs.indexes import PROFILE, PROFILE_PLACES
 from siftwell.jobs.tables import output_folder, read_table
+from siftwell.operators.documents import build_index
 from siftwell.operators.facets import facet_counts
 from siftwell.operators.flat_store import stored_collection
 from siftwell.operators.page_export import export_pages
 from siftwell.operators.references import load_page_references
+from siftwell.operators.stacking import stacked
 from siftwell.sources.table import Table
 
 
-def _stacked(results: dict[str, DataFrame], name: str) -> DataFrame:
-    """Several results of the same shape as one, told apart by a first column."""
-    labelled = [result.select(F.lit(key).alias(name), "*") for key, result in results.items()]
-    return functools.reduce(DataFrame.unionByName, labelled)
-
-
 def entity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find live profiles by name, age and sign-up time, oldest first, and load the first page with its addresses."""
     query = Query().where(
@@ -33,9 +29,10 @@ def entity_search(spark: SparkSession, data_dir: str) -> DataFrame:
         Int("age").between(25, 45),
         DateTime("created_at").between(datetime(2022, 6, 1), datetime(2025, 1, 1)),
     )
-    query = query.sort_by("age", descending=True).returning("name", "age", "balance", "login_count", "address_id")
+    shown = ["name", "age", "balance", "login_count"]
+    query = query.sort_by("age", descending=True).returning(*shown, "address_id")
     page = indexes.profiles(spark, data_dir).search(query, Page(1, 100), [indexes.address_reference(spark, data_dir)])
-    return page.select("profile_id", "pos", "total", "name", "age", "balance", "login_count", "address.line1", "address.city")
+    return page.select("profile_id", "pos", "total", *shown, "address.line1", "address.city")
 
 
 def entity_search_one(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +44,8 @@ def entity_search_one(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     profiles = indexes.profiles(spark, data_dir)
     winners = {name: profiles.first(query.returning("name", "rating", "address_id")) for name, query in lookups.items()}
-    loaded = load_page_references(_stacked(winners, "lookup"), "profile_id", [indexes.address_reference(spark, data_dir)])
+    address = indexes.address_reference(spark, data_dir)
+    loaded = load_page_references(stacked(winners, "lookup"), "profile_id", [address])
     return loaded.select("lookup", "found", "profile_id", "name", "rating", "address.line1")
 
 
@@ -61,7 +59,7 @@ def entity_search_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         "deep": (Query().sort_by("balance", descending=True), Page(150, 100)),
     }
     profiles = indexes.profiles(spark, data_dir)
-    return _stacked({name: profiles.ids(*search) for name, search in searches.items()}, "search_name")
+    return stacked({name: profiles.ids(*search) for name, search in searches.items()}, "search_name")
 
 
 def entity_search_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +79,7 @@ def entity_search_count(spark: SparkSession, data_dir: str) -> DataFrame:
             }
             totals += [F.struct(F.lit(filter_name), F.lit(scope), F.count_if(holds)) for scope, holds in scopes.items()]
         counts[entity] = collection.prepared.select(F.inline(F.array(*totals)).alias("filter_name", "scope", "total"))
-    return _stacked(counts, "entity")
+    return stacked(counts, "entity")
 
 
 def index_search_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +106,39 @@ def index_search_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def index_geo_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the paying profiles within 25 miles of a point from the stored joined index alone, with their distance."""
+    index = PROFILE_PLACES.only("tier", "city", "geo")
+    lon, lat = 12.5, 47.25
+    query = Query().where(Geo("geo").within(lon, lat, 25, "mi"), Tag("tier").any_of("plus", "pro", "team"))
+    matches = stored_collection(index, read_table(spark, data_dir, "stored_documents")).matches(query)
+    distance = geo.distance_m(F.col("geo"), geo.point(lon, lat))
+    return matches.select("doc_key", "tier", "city", distance.alias("distance_m"))
+
+
+def written_index_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build a profile index, find in it the circle members who renew next, and load their full rows from the table."""
+    out = output_folder(spark, out_dir)
+    index = PROFILE.only("renews_on", "circle_refs", "soft_delete")
+    profiles = read_table(spark, data_dir, "profiles")
+    written = build_index(index, profiles, Table(spark, f"{out}/index"), Table(spark, f"{out}/quarantine"))
+    query = Query().where(References("circle_refs").any_of(1, 2), Date("renews_on").at_least(date(2025, 6, 1)))
+    full_row = Reference("row", "profile_id", profiles, "profile_id")
+    page = Collection(index, written).search(query.sort_by("renews_on"), Page(1, 500), [full_row])
+    return page.select("profile_id", "pos", "total", "row.name", "row.renews_on", "row.login_count")
+
+
+def raw_syntax_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Narrow a typed filter on posts by two pieces of search syntax, with field scopes, wildcards, tags and a range."""
+    query = (
+        Query()
+        .where(Tag("status").any_of("published"))
+        .where_raw('@title:(gard* | *anter* | %ketle%) | @body:"old stone bridge"')
+        .where_raw(r"-@tags:{spam | q\&a} @view_count:[(10 +inf]")
+    )
+    return indexes.posts(spark, data_dir).matches(query.returning("title", "view_count"))
+
+
 def search_export_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every page of the published posts, newest first, so that each can be read later by its number."""
     query = Query().where(Tag("status").any_of("published")).sort_by("published_at", descending=True)

@@ -19,7 +19,8 @@ WITH events AS (
     SELECT coalesce(k.profile_id, l.id) AS profile_id,
         IF(l.tier IS NULL, k.tier, nullif(l.tier, 'NULL')) AS tier,
         IF(l.balance IS NULL, k.balance, try_cast(regexp_extract(l.balance, '^[\d.eE+-]+$') AS DOUBLE)) AS balance,
-        IF(l.soft_delete IS NULL, k.soft_delete, try_cast(regexp_extract(l.soft_delete, '^[+-]?\d+$') AS BIGINT)) AS soft_delete
+        IF(l.soft_delete IS NULL, k.soft_delete,
+            try_cast(regexp_extract(l.soft_delete, '^[+-]?\d+$') AS BIGINT)) AS soft_delete
     FROM kept k FULL JOIN latest l ON k.profile_id = l.id
 )
 SELECT tier, count(*) AS profiles, sum(balance) AS total_balance, max(balance) AS max_balance

@@ -1,6 +1,7 @@
 WITH centres AS (
     SELECT search_id, lon AS x, lat AS y,
-        radius * CASE unit WHEN 'm' THEN 1 WHEN 'km' THEN 1000 WHEN 'mi' THEN 1609.344 WHEN 'ft' THEN 0.3048 END AS radius_m
+        radius * CASE unit WHEN 'm' THEN 1 WHEN 'km' THEN 1000 WHEN 'mi' THEN 1609.344
+            WHEN 'ft' THEN 0.3048 END AS radius_m
     FROM saved_searches WHERE kind = 'geo' AND abs(lon) <= 180 AND abs(lat) <= 90 AND radius > 0
 ), matches AS (
     SELECT search_id, address_id,

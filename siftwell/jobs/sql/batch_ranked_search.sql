@@ -19,7 +19,8 @@ WITH split AS (
     FROM counts JOIN collection USING (field_name)
 ), wanted AS (
     SELECT search_id, len(terms) AS needed, unnest(terms) AS term
-    FROM (SELECT *, list_distinct(regexp_extract_all(lower(coalesce(query_text, '')), '\S+')) AS terms FROM saved_searches)
+    FROM (SELECT *, list_distinct(regexp_extract_all(lower(coalesce(query_text, '')), '\S+')) AS terms
+        FROM saved_searches)
     WHERE kind = 'terms'
 ), scores AS (
     SELECT search_id, post_id, sum(contribution) AS score

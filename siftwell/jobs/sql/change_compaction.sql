@@ -1,5 +1,6 @@
 WITH events AS (
-    SELECT DISTINCT *, CASE WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT' THEN payload END AS body FROM entity_changes
+    SELECT DISTINCT *, CASE WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT' THEN payload END AS body
+    FROM entity_changes
 ), usable AS (
     SELECT *, max(seq) FILTER (op = 'delete') OVER (PARTITION BY entity, entity_id) AS deleted_at
     FROM events WHERE op = 'delete' OR body IS NOT NULL

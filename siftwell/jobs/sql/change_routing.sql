@@ -1,5 +1,6 @@
 WITH events AS (
-    SELECT DISTINCT *, CASE WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT' THEN payload END AS body FROM entity_changes
+    SELECT DISTINCT *, CASE WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT' THEN payload END AS body
+    FROM entity_changes
 )
 SELECT entity, flushed_at::DATE AS day,
     CASE

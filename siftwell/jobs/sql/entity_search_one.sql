@@ -2,7 +2,8 @@ WITH live AS (
     SELECT * FROM profiles WHERE soft_delete = 0
 ), winners AS (
     SELECT 'by_name' AS lookup, min(profile_id) AS profile_id FROM live
-    WHERE contains(' ' || array_to_string(regexp_extract_all(lower(coalesce(name, '')), '\S+'), ' ') || ' ', ' maruvel quellmark ')
+    WHERE contains(' ' || array_to_string(regexp_extract_all(lower(coalesce(name, '')), '\S+'), ' ') || ' ',
+        ' maruvel quellmark ')
     UNION ALL
     SELECT 'top_rated', first(profile_id ORDER BY rating DESC NULLS LAST, profile_id DESC) FROM live
     WHERE tier = 'pro' AND verified

@@ -8,4 +8,5 @@ SELECT post_id,
         FOR piece IN regexp_extract_all(body, '\S+|\s')
     ], '')) AS body_marked
 FROM posts
-WHERE soft_delete = 0 AND list_has_all(regexp_extract_all(lower(concat_ws(' ', title, body)), '\S+'), ['lantern', 'harbor'])
+WHERE soft_delete = 0 AND list_has_all(regexp_extract_all(lower(concat_ws(' ', title, body)), '\S+'),
+    ['lantern', 'harbor'])

@@ -4,7 +4,8 @@ WITH stored AS (
 ), grouped AS (
     SELECT nullif(f['tier'], 'NULL') AS tier, nullif(f['channel'], 'NULL') AS channel, count(*) AS documents,
         count(*) FILTER (f['soft_delete'] = 'true') AS flagged,
-        sum(nullif(try_cast(regexp_extract(f['balance'], '^[\d.eE+-]+$') AS DOUBLE), -9223372036854775807)) AS total_balance,
+        sum(nullif(try_cast(regexp_extract(f['balance'], '^[\d.eE+-]+$') AS DOUBLE),
+            -9223372036854775807)) AS total_balance,
         avg(nullif(try_cast(regexp_extract(f['age'], '^[\d.eE+-]+$') AS DOUBLE), -9223372036854775807)) AS avg_age
     FROM stored GROUP BY ALL
 )

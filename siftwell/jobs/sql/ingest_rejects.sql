@@ -15,5 +15,6 @@ WITH decoded AS (
 SELECT profile_id, 'age' AS field_name, 'too_high' AS reason, age::VARCHAR AS raw_value
 FROM decoded WHERE age > 2147483647
 UNION ALL SELECT profile_id, 'points', 'too_high', points::VARCHAR FROM decoded WHERE points > 2147483647
-UNION ALL SELECT profile_id, 'renews_on', 'bad_time', renews_on FROM decoded WHERE renews_on != 'NULL' AND renews_s IS NULL
+UNION ALL SELECT profile_id, 'renews_on', 'bad_time', renews_on FROM decoded WHERE renews_on != 'NULL'
+    AND renews_s IS NULL
 UNION ALL SELECT profile_id, 'circle_refs', 'bad_json', circle_refs FROM decoded WHERE circle_ids IS NULL

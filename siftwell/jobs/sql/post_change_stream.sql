@@ -21,7 +21,8 @@ WITH events AS (
     SELECT coalesce(k.post_id, l.id) AS post_id,
         IF(l.title IS NULL, k.title, nullif(l.title, 'NULL')) AS title,
         IF(l.status IS NULL, k.status, nullif(l.status, 'NULL')) AS status,
-        IF(l.view_count IS NULL, k.view_count, try_cast(regexp_extract(l.view_count, '^[+-]?\d+$') AS BIGINT)) AS view_count
+        IF(l.view_count IS NULL, k.view_count,
+            try_cast(regexp_extract(l.view_count, '^[+-]?\d+$') AS BIGINT)) AS view_count
     FROM kept k FULL JOIN latest l ON k.post_id = l.id
 )
 SELECT * FROM final

@@ -15,7 +15,8 @@ WITH events AS (
         arg_max(body->>'soft_delete', seq) AS soft_delete
     FROM events LEFT JOIN removals USING (id)
     WHERE (removed_at IS NULL OR seq > removed_at) AND body IS NOT NULL
-        AND (op = 'insert' OR list_has_any(json_keys(body), ['name', 'tier', 'age', 'points', 'balance', 'verified', 'soft_delete']))
+        AND (op = 'insert' OR list_has_any(json_keys(body),
+            ['name', 'tier', 'age', 'points', 'balance', 'verified', 'soft_delete']))
         AND (coalesce(body->>'age', 'NULL') = 'NULL'
             OR try_cast(regexp_extract(body->>'age', '^[+-]?\d+$') AS BIGINT) <= 2147483647)
         AND (coalesce(body->>'points', 'NULL') = 'NULL'

@@ -5,4 +5,5 @@ WITH RECURSIVE reached AS (
     SELECT profiles.profile_id, root_id, root_name, depth + 1
     FROM reached JOIN profiles ON profiles.invited_by = reached.profile_id
 )
-SELECT profile_id, root_id, root_name, depth, root_id IS NULL AS looped FROM profiles LEFT JOIN reached USING (profile_id)
+SELECT profile_id, root_id, root_name, depth, root_id IS NULL AS looped
+FROM profiles LEFT JOIN reached USING (profile_id)

@@ -5,10 +5,12 @@ WITH events AS (
     SELECT seq, entity_id, concat_ws(' ', nullif(body->>'title', 'NULL'), nullif(body->>'body', 'NULL')) AS text
     FROM events WHERE coalesce(body->>'soft_delete', '0') = '0'
 ), held AS (
-    SELECT seq, entity_id, unnest(list_distinct(regexp_extract_all(lower(coalesce(text, '')), '\S+'))) AS term FROM texts
+    SELECT seq, entity_id, unnest(list_distinct(regexp_extract_all(lower(coalesce(text, '')), '\S+'))) AS term
+    FROM texts
 ), wanted AS (
     SELECT search_id, len(terms) AS needed, unnest(terms) AS term
-    FROM (SELECT *, list_distinct(regexp_extract_all(lower(coalesce(query_text, '')), '\S+')) AS terms FROM saved_searches)
+    FROM (SELECT *, list_distinct(regexp_extract_all(lower(coalesce(query_text, '')), '\S+')) AS terms
+        FROM saved_searches)
     WHERE kind = 'terms'
 ), matches AS (
     SELECT search_id, seq, entity_id FROM held JOIN wanted USING (term) GROUP BY ALL HAVING count(*) = max(needed)

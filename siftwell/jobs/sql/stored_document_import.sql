@@ -12,5 +12,6 @@ SELECT doc_key, try_cast(regexp_extract(split_part(doc_key, ':', 2), '^\d+$') AS
     ) AS created_at,
     CASE f['newsletter'] WHEN 'true' THEN true WHEN 'false' THEN false END AS newsletter,
     CASE f['soft_delete'] WHEN 'true' THEN true WHEN 'false' THEN false END AS deleted,
-    [entry[2:]::BIGINT FOR entry IN string_split(f['circle_refs'], ' ') IF regexp_full_match(entry, 'e\d+')] AS circle_ids
+    [entry[2:]::BIGINT FOR entry IN string_split(f['circle_refs'], ' ')
+        IF regexp_full_match(entry, 'e\d+')] AS circle_ids
 FROM stored

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from siftwell.functions.flat import PAIRS, pair_value
 from siftwell.functions.keys import id_from_key
 from siftwell.functions.times import from_epoch_seconds
-from siftwell.jobs.indexes import ADDRESS, PROFILE, PROFILE_PLACES, as_stored, source_of
+from siftwell.jobs.indexes import ADDRESS, DECLARED, PROFILE, PROFILE_PLACES, as_stored, source_of
 from siftwell.jobs.tables import output_folder, read_table
-from siftwell.maintenance.rebuild import even_batches, rebuild, unexpired
+from siftwell.maintenance.rebuild import CHECKPOINT_LIFETIME_S, even_batches, rebuild, unexpired
 from siftwell.maintenance.store import SearchStore
 from siftwell.operators import catalog, flat_store
+from siftwell.operators.stacking import stacked
 from siftwell.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -57,7 +58,8 @@ def force_reindex(
     store = _open_store(spark, data_dir, out_dir)
     store.force_rebuild(read_table(spark, data_dir, "declared_indexes"), index_name)
     store.serve_requests(lambda name: source_of(spark, data_dir, name))
-    return store.documents.read().select("doc_key", *_outline("line1", "city"), F.expr("source_id IS NOT NULL AS rebuilt"))
+    everything = store.documents.read()
+    return everything.select("doc_key", *_outline("line1", "city"), F.expr("source_id IS NOT NULL AS rebuilt"))
 
 
 def startup_index_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,13 +104,24 @@ def index_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.statistics(definitions, read_table(spark, data_dir, "stored_documents"))
 
 
+def rebuild_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every declared index, the share of its rows that has a stored document, and whether a rebuild is running."""
+    dump = read_table(spark, data_dir, "stored_documents")
+    covered = {name: flat_store.coverage(*source_of(spark, data_dir, name), dump) for name in DECLARED}
+    running = read_table(spark, data_dir, "stored_indexes").selectExpr(
+        "index_name", f"checkpoint_id IS NOT NULL AND checkpoint_age_s < {CHECKPOINT_LIFETIME_S} AS rebuilding"
+    )
+    return stacked(covered, "index_name").join(running, "index_name", "left").fillna(False, ["rebuilding"])
+
+
 def index_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the stored profile documents that are missing, extra or changed, and log and write how many of each."""
     out = output_folder(spark, out_dir)
     compared = as_stored(spark, data_dir, PROFILE.only("age", "balance", "name", "points", "soft_delete", "tier"))
     profiles, dump = (read_table(spark, data_dir, name) for name in ("profiles", "stored_documents"))
     drift = Table(spark, f"{out}/drift").replace(flat_store.drift(compared.uncleaned(), profiles, dump)).read()
-    summary = drift.selectExpr(*(f"count_if(state = '{state}') AS {state}" for state in ("missing", "extra", "changed")))
+    states = ("missing", "extra", "changed")
+    summary = drift.selectExpr(*(f"count_if(state = '{state}') AS {state}" for state in states))
     counts = Table(spark, f"{out}/summary").replace(summary).read().first()
     log.info("documents out of step in index %s: %s", compared.name, counts.asDict())
     return drift

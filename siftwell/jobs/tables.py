@@ -41,7 +41,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, out_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, out_dir: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """One of the logs as a stream, with its declared schema."""
     return replay(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], f"{out_dir}/segments", batches)
 

@@ -75,7 +75,10 @@ def text_wildcard(spark: SparkSession, data_dir: str) -> DataFrame:
     patterns = {"prefix": "garden*", "suffix": "*side", "infix": "*anter*", "literal": "*_*", "with_filter": "repair*"}
     searches = {name: _BODY.wildcard(pattern) for name, pattern in patterns.items()}
     searches["with_filter"] &= Int("view_count").at_least(100)
-    fitting = [F.when(F.col("search_name") == name, Wildcard(patterns[name]).found_in(F.lower("body"))) for name in patterns]
+    fitting = [
+        F.when(F.col("search_name") == name, Wildcard(pattern).found_in(F.lower("body")))
+        for name, pattern in patterns.items()
+    ]
     matched = F.sort_array(F.array_distinct(F.coalesce(*fitting)))
     return _found(indexes.posts(spark, data_dir), searches).select("search_name", "post_id", matched.alias("matched"))
 
@@ -124,4 +127,5 @@ def text_stemmed_search(spark: SparkSession, data_dir: str) -> DataFrame:
         "german": query.in_language("german"),
         "verbatim": query.verbatim(),
     }
-    return indexes.posts(spark, data_dir, stemmed).label(searches, "search_name").select("search_name", "post_id", "lang")
+    posts = indexes.posts(spark, data_dir, stemmed)
+    return posts.label(searches, "search_name").select("search_name", "post_id", "lang")

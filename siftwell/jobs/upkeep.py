@@ -91,7 +91,10 @@ def term_postings_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 def aggregate_change_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the number of profiles, their total balance and their greatest balance current for each tier."""
     per_tier = Aggregation().group_by(
-        "tier", profiles=reducers.count(), total_balance=reducers.total("balance"), max_balance=reducers.maximum("balance")
+        "tier",
+        profiles=reducers.count(),
+        total_balance=reducers.total("balance"),
+        max_balance=reducers.maximum("balance"),
     )
     live = LiveAggregate(spark, output_folder(spark, out_dir), _profile_columns("tier", "balance"), per_tier)
     _follow(spark, data_dir, "profiles", live)
@@ -141,7 +144,8 @@ def change_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the text values of profile events into typed fields, telling a null from a column left alone."""
     index = PROFILE.only("age", "balance", "bio", "newsletter", "last_seen_at", "renews_on", "circle_refs")
     decoded = decode_changes(read_table(spark, data_dir, "entity_changes"), index)
-    return decoded.withColumnsRenamed({"last_seen_at": "last_seen_s", "renews_on": "renews_s", "circle_refs": "circle_ids"})
+    names = {"last_seen_at": "last_seen_s", "renews_on": "renews_s", "circle_refs": "circle_ids"}
+    return decoded.withColumnsRenamed(names)
 
 
 def change_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,8 @@ from siftwell.sources.table import KeyedTable
 def changed_rows(index: Index, rows: DataFrame, changes: DataFrame) -> DataFrame:
     """The id of each row that the events touch, and its fields after them; all null if the row is gone."""
     row_id = index.id_column
-    events = materialize(patches.merge_patches(patches.accepted_patches(patches.read_events(changes, index, False)), index))
+    accepted = patches.accepted_patches(patches.read_events(changes, index, strict=False))
+    events = materialize(patches.merge_patches(accepted, index))
     touched = patches.initial_patches(documents(index, rows), index).join(events.select(row_id), row_id, "left_semi")
     merged = patches.merge_patches(touched.unionByName(events), index)
     return merged.select(row_id, *(field.column for field in index.fields if field.column != row_id))
@@ -32,6 +33,6 @@ def refresh_copies(table: KeyedTable, changed: DataFrame, on: str) -> DataFrame:
     current = table.read().withColumn("before", F.struct(*copied))
     fresh = materialize(changed.select(on, F.struct(*copied).alias("_after")))
     stale = skew_safe_join(current, fresh, [on], table.key).where("NOT before <=> _after")
-    rewritten = materialize(stale.withColumns({name: F.col("_after")[name] for name in copied}).select(*current.columns))
+    rewritten = materialize(stale.drop(*copied).select("*", "_after.*").select(*current.columns))
     table.upsert(rewritten.drop("before"))
     return rewritten

@@ -59,7 +59,7 @@ class SearchStore:
         plan = pin(catalog.plan_sync(declared, self.definitions.read(), self.documents.read()))
         actions = plan.collect()
         for action in actions:
-            log.info("%s index %s (%d documents): %s", action.action, action.index_name, action.documents, action.changes)
+            log.info("%(action)s index %(index_name)s with %(documents)d documents: %(changes)s", action.asDict())
         renewed = [action for action in actions if action.action != "drop"]
         if renewed:
             prefixes = [prefix for action in renewed for prefix in action.key_prefixes]
@@ -74,7 +74,7 @@ class SearchStore:
         return [name for name, served in latest.items() if not served]
 
     def serve_requests(self, source_of: Callable[[str], tuple[Index, DataFrame]]) -> None:
-        """Rebuild the requested indexes under their stored prefixes. `source_of` gives an index and its rows by name."""
+        """Rebuild the requested indexes under their stored prefixes. `source_of` gives each one with its rows."""
         for name in self.pending_requests():
             index, rows = source_of(name)
             prefix = catalog.definition_named(self.definitions.read(), name).key_prefix

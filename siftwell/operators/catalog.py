@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.errors import UnknownIndexError
 from siftwell.functions.flat import PAIRS, pair_value
 from siftwell.functions.parsing import NULL_WORD, parse_integer, parse_number
 from siftwell.functions.text import tokens
+from siftwell.operators.evaluation import evaluate_once
 from siftwell.operators.joins import join_by_prefix
 from siftwell.operators.sizes import use_all_cores
 from siftwell.schema import DOC_KEY, Field, FieldType, Index
@@ -24,7 +25,8 @@ DEFINITION_COLUMNS = ("index_name", "key_prefix", "stop_words", "default_score",
 _DIFFERENCES = """sort_array(array_compact(concat(
     array(
         IF(declared.key_prefix != stored.key_prefix, 'different prefixes', NULL),
-        IF(coalesce(declared.stop_words, array()) != coalesce(stored.stop_words, array()), 'different stop words', NULL),
+        IF(coalesce(declared.stop_words, array()) != coalesce(stored.stop_words, array()),
+            'different stop words', NULL),
         IF(declared.default_score != stored.default_score, 'different default score', NULL)),
     transform(array_except(declared.field_defs.name, stored.field_defs.name), name -> 'new field ' || name),
     transform(array_except(stored.field_defs.name, declared.field_defs.name), name -> 'unneeded field ' || name),
@@ -62,7 +64,8 @@ def definition_named(definitions: DataFrame, name: str) -> Row:
 
 def as_stored(declared: DataFrame) -> DataFrame:
     """Declared definitions as the store keeps them: a default score that is null or 0 becomes 1."""
-    return declared.select(*DEFINITION_COLUMNS).withColumn("default_score", F.expr("coalesce(nullif(default_score, 0), 1)"))
+    score = F.expr("coalesce(nullif(default_score, 0), 1)")
+    return declared.select(*DEFINITION_COLUMNS).withColumn("default_score", score)
 
 
 def plan_sync(declared: DataFrame, stored: DataFrame, store: DataFrame) -> DataFrame:
@@ -102,15 +105,12 @@ def statistics(definitions: DataFrame, store: DataFrame) -> DataFrame:
         "filter(field_defs, field -> field.kind = 'numeric').name AS _numeric",
         "filter(field_defs, field -> field.kind = 'text' AND NOT field.noindex).name AS _text",
     )
-    failed = F.exists(PAIRS, lambda pair: F.array_contains("_numeric", pair["name"]) & parse_number(pair["value"]).isNull())
-    texts = F.filter(PAIRS, lambda pair: F.array_contains("_text", pair["name"]) & (pair["value"] != NULL_WORD))["value"]
-    terms = F.transform(texts, lambda text: F.filter(tokens(text), lambda token: F.array_position("_stop_words", token) == 0))
+    owned = join_by_prefix(use_all_cores(store), rules, DOC_KEY, "key_prefix")
+    checked = evaluate_once(owned, _failed=F.exists(PAIRS, _is_bad_number), _id=parse_integer(pair_value("id")))
     records = (
-        join_by_prefix(use_all_cores(store), rules, DOC_KEY, "key_prefix")
-        .withColumn("_failed", failed)
-        .select("index_name", "_failed", parse_integer(pair_value("id")).alias("_id"), F.when(~F.col("_failed"), terms).alias("_terms"))
-        .selectExpr("*", "array_size(flatten(_terms)) AS _occurrences")
-        .selectExpr("*", "posexplode_outer(flatten(transform(_terms, field -> array_distinct(field)))) AS (_place, _term)")
+        checked.withColumn("_fields", F.when(~F.col("_failed"), F.transform(F.filter(PAIRS, _is_text), _terms)))
+        .selectExpr("index_name", "_failed", "_id", "_fields", "array_size(flatten(_fields)) AS _occurrences")
+        .selectExpr("*", "posexplode_outer(flatten(transform(_fields, f -> array_distinct(f)))) AS (_place, _term)")
         .selectExpr("*", "coalesce(_place, 0) = 0 AS _is_first")
     )
     figures = records.groupBy("index_name").agg(
@@ -128,3 +128,15 @@ def statistics(definitions: DataFrame, store: DataFrame) -> DataFrame:
         "num_records DIV nullif(num_docs, 0) AS records_per_doc",
         "_occurrences / nullif(num_records, 0) AS offsets_per_record",
     )
+
+
+def _is_bad_number(pair: Column) -> Column:
+    return F.array_contains("_numeric", pair["name"]) & parse_number(pair["value"]).isNull()
+
+
+def _is_text(pair: Column) -> Column:
+    return F.array_contains("_text", pair["name"]) & (pair["value"] != NULL_WORD)
+
+
+def _terms(pair: Column) -> Column:
+    return F.filter(tokens(pair["value"]), lambda token: F.array_position("_stop_words", token) == 0)

@@ -53,7 +53,7 @@ def decode_changes(changes: DataFrame, index: Index) -> DataFrame:
     events = changes.where((F.col("entity") == index.name) & ~is_delete()).select("seq", "entity_id", "payload")
     values = {field.column: decoding.from_text(field, text_of(field.name)) for field in index.fields}
     typed = with_values(events.distinct()).where(F.isnotnull(VALUES)).withColumns(values)
-    faults = {field.name: decoding.parse_fault(field, text_of(field.name), F.col(field.column)) for field in index.fields}
+    faults = {f.name: decoding.parse_fault(f, text_of(f.name), F.col(f.column)) for f in index.fields}
     unparsed = [F.when(fault.isNotNull(), name) for name, fault in sorted(faults.items()) if fault is not None]
     return typed.select(
         "seq",
@@ -93,7 +93,7 @@ def compact_changes(changes: DataFrame) -> DataFrame:
     return net.selectExpr(
         "entity",
         "entity_id",
-        "CASE WHEN last_delete = last_write THEN 'delete' WHEN last_delete IS NULL THEN 'patch' ELSE 'replace' END net_op",
+        "IF(last_delete IS NULL, 'patch', IF(last_delete = last_write, 'delete', 'replace')) AS net_op",
         "writes AS events",
         "last_write AS last_seq",
         "fields.name AS field_names",

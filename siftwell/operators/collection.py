@@ -19,7 +19,7 @@ from siftwell.operators.evaluation import where_last
 from siftwell.operators.presentation import present, summary_columns
 from siftwell.operators.ranking import at_least_one_row, numbered, take_page, total_of
 from siftwell.operators.references import Reference, load_page_references
-from siftwell.operators.scoring import Scorer, comparable
+from siftwell.operators.scoring import WORKINGS, Scorer, comparable
 from siftwell.operators.steps import Report
 from siftwell.plans.aggregation import Aggregation
 from siftwell.plans.filters import AllOf
@@ -145,6 +145,7 @@ class _Search:
 
         conditions = query.conditions()
         self._terms = AllOf(tuple(conditions)).terms(self.scope)
+        self._scorer = Scorer(self.scope, self._terms)
         self.costly, cheap = [], []
         for part in conditions:
             (self.costly if part.is_costly or self.scope.is_decoded else cheap).append(part.column(self.scope))
@@ -164,24 +165,24 @@ class _Search:
         if self.costly:
             found = where_last(found, logic.all_of(self.costly))
         if self._query.scored:
-            scorer = Scorer(self.scope, self._terms)
-            found = scorer.score(found, scorer.statistics(rows.where(logic.all_of(self._visible)), self.condition))
+            statistics = self._scorer.statistics(rows.where(logic.all_of(self._visible)), self.condition)
+            found = self._scorer.score(found, statistics)
         return found if DOC_KEY in self._collection.columns else found.withColumn(DOC_KEY, document_key(self._index))
 
     @property
     def wanted_columns(self) -> list[str]:
-        """The columns of `found` that the query asks to see."""
+        """The columns of `found` that `shown` needs."""
         query = self._query
         returned = [self.scope.column_of(name) for name in query.returned]
         names = [DOC_KEY, self._index.id_column, *(returned or self._collection.columns)]
         names += ["text_score", "score"] if query.scored else []
-        names += ["explanation"] if query.explained else []
+        names += WORKINGS if query.explained else []
         return list(dict.fromkeys(names))
 
     def sortable(self, columns: Sequence[str]) -> tuple[DataFrame, list[Column]]:
         """These columns of the matches next to their sort keys, and the total order over those keys."""
         keys = {f"_key_{place}": key for place, key in enumerate(self._sort_keys())}
-        rows = self.found.select(*columns, *(value.alias(name) for name, (value, _) in keys.items()))
+        rows = self.found.select(*dict.fromkeys(columns), *(value.alias(name) for name, (value, _) in keys.items()))
         return rows, [F.desc(name) if descending else F.asc(name) for name, (_, descending) in keys.items()]
 
     def page(self, page: Page, columns: Sequence[str]) -> DataFrame:
@@ -193,9 +194,13 @@ class _Search:
         return on_page.select(*columns, "pos", "total")
 
     def shown(self, rows: DataFrame, *extra: str) -> DataFrame:
-        """The wanted columns, summarized and highlighted, and the `extra` ones."""
+        """What the query asks to see, explained, summarized and highlighted, and the `extra` columns."""
         presented = present(rows, self._query, self.scope, self._terms)
-        return presented.select(*self.wanted_columns, *summary_columns(self._query, self.scope), *extra)
+        added = [*summary_columns(self._query, self.scope), *extra]
+        if self._query.explained:
+            presented = evaluate_once(presented, explanation=self._scorer.explanation())
+            added.insert(0, "explanation")
+        return presented.select(*self.wanted_columns, *added).drop(*WORKINGS)
 
     def _sort_keys(self) -> list[tuple[Column, bool]]:
         row_id, order = F.col(self._index.id_column), self._query.order

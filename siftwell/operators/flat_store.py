@@ -69,8 +69,8 @@ def purge_stale(store: DataFrame, index: Index, rows: DataFrame) -> DataFrame:
     Only the documents under the prefix take part in the join.
     """
     is_owned = F.col(DOC_KEY).startswith(index.key_prefix)
-    accounted_for = store.where(is_owned).join(indexed_rows(index, rows).select(document_key(index)), DOC_KEY, "left_semi")
-    return store.where(~is_owned).unionByName(accounted_for)
+    keys = indexed_rows(index, rows).select(document_key(index))
+    return store.where(~is_owned).unionByName(store.where(is_owned).join(keys, DOC_KEY, "left_semi"))
 
 
 def merge_pushes(store: DataFrame, pushes: DataFrame) -> DataFrame:
@@ -94,6 +94,14 @@ def merge_pushes(store: DataFrame, pushes: DataFrame) -> DataFrame:
     return both.where(remains).withColumn("_kept", F.expr(kept)).select(DOC_KEY, F.expr(merged).alias(PAIRS))
 
 
+def coverage(index: Index, rows: DataFrame, store: DataFrame) -> DataFrame:
+    """One row: the `expected` documents, how many of them are `present` in the store, and that `share`."""
+    keys = under_prefix(store, index.key_prefix).select(DOC_KEY, F.lit(True).alias("_present"))
+    checked = indexed_rows(index, rows).select(document_key(index)).join(keys, DOC_KEY, "left")
+    counts = checked.selectExpr("count(*) AS expected", "count(_present) AS present")
+    return counts.selectExpr("*", "coalesce(try_divide(present, expected), 1) AS share")
+
+
 def drift(index: Index, rows: DataFrame, store: DataFrame) -> DataFrame:
     """The keys at which the store is out of step with the rows.
 

@@ -31,9 +31,8 @@ def chain_roots(rows: DataFrame, id_column: str, parent_column: str) -> DataFram
             "node", "coalesce(ahead, node) AS ahead", "IF(ahead IS NULL, 0L, 1L) AS depth", "ahead IS NULL AS arrived"
         )
     )
-    settled, remaining = walking.limit(0), None
-    while (on_their_way := walking.where("NOT arrived").count()) not in (0, remaining):
-        remaining = on_their_way
+    settled = walking.limit(0)
+    while not walking.where("arrived").isEmpty():
         hops = settled.unionByName(walking).selectExpr("node AS ahead", "struct(ahead, depth, arrived) AS hop")
         moved = skew_safe_join(walking.where("NOT arrived"), hops, ["ahead"], ["node"])
         settled = settled.unionByName(walking.where("arrived"))
@@ -52,7 +51,7 @@ def lineages(rows: DataFrame, id_column: str, parent_column: str) -> DataFrame:
     while not walking.where("ahead IS NOT NULL").isEmpty():
         hops = walking.selectExpr("node AS ahead", "struct(ahead, lineage) AS hop")
         joined = skew_safe_join(walking, hops, ["ahead"], ["node"], "left")
-        longer = joined.selectExpr("node", "hop.ahead", "array_union(lineage, coalesce(hop.lineage, array())) AS lineage")
+        longer = joined.selectExpr("node", "hop.ahead", "array_union(lineage, nvl(hop.lineage, array())) AS lineage")
         # A walk that comes back into its own lineage has seen its whole loop.
         walking = materialize(longer.withColumn("ahead", F.expr("IF(array_contains(lineage, ahead), NULL, ahead)")))
     return walking.select("node", "lineage")

@@ -33,11 +33,12 @@ def net_writes(writes: DataFrame, key: Sequence[str], order: str, deletes: Colum
     latest = exploded.groupBy(
         *key, "_deletes", F.expr("_entry.name AS name"), F.expr("IF(_place = 0, _at, NULL) AS _write")
     ).agg(F.expr("max(struct(_at, _place, _entry.value)) AS _latest"))
+    field = "struct(name, _latest.value, _latest._at AS written_by)"
     net = latest.groupBy(*key).agg(
         F.expr("count(_write) AS writes"),
         F.expr("max(_write) AS last_write"),
         F.expr("max(IF(_deletes, _write, NULL)) AS last_delete"),
-        F.expr("collect_list(IF(name IS NULL, NULL, struct(name, _latest.value, _latest._at AS written_by))) AS fields"),
+        F.expr(f"collect_list({field}) FILTER (WHERE name IS NOT NULL) AS fields"),
     )
     surviving = "sort_array(filter(fields, field -> last_delete IS NULL OR field.written_by > last_delete))"
     return net.withColumn("fields", F.expr(surviving))

@@ -66,7 +66,8 @@ def term_dictionary(index: Index, rows: DataFrame) -> DataFrame:
         F.concat(*(F.array_repeat(F.lit(slot), F.size(f.column)) for slot, f in enumerate(fields))).alias("_marks"),
     )
     per_field = [f"count_if(array_contains(marks, {slot})) AS `{f.name}_documents`" for slot, f in enumerate(fields)]
-    figures = ["count(*) AS documents", *per_field, "sum(size(marks)) AS occurrences", "max(bigint(size(marks))) max_tf"]
+    frequencies = ["sum(size(marks)) AS occurrences", "bigint(max(size(marks))) AS max_tf"]
+    figures = ["count(*) AS documents", *per_field, *frequencies]
     terms = _group_tokens(split, []).where(~F.col("term").isin(*index.stop_words))
     return terms.groupBy("term").agg(*map(F.expr, figures))
 
@@ -133,7 +134,8 @@ class InvertedIndex:
         """The fields in which the words stand close together."""
         wanted = self._words(text)
         found, positions = self._positions(wanted)
-        gap = smallest_gap([positions[word] for word in (wanted if proximity.in_order else positions)], proximity.in_order)
+        sequence = wanted if proximity.in_order else list(positions)
+        gap = smallest_gap([positions[word] for word in sequence], proximity.in_order)
         return found.where(proximity.allows(gap)).select(self.index.id_column, "field_name")
 
     def _words(self, text: str) -> list[str]:
@@ -146,7 +148,8 @@ class InvertedIndex:
         """The fields that have all the words, and each word's column of positions."""
         names = {word: f"_positions_{place}" for place, word in enumerate(dict.fromkeys(wanted))}
         picks = [
-            F.any_value(F.when(F.col("term") == word, F.col("positions")), True).alias(name) for word, name in names.items()
+            F.any_value(F.when(F.col("term") == word, F.col("positions")), True).alias(name)
+            for word, name in names.items()
         ]
         fields = self.lookup(list(names)).groupBy(self.index.id_column, "field_name")
         found = fields.agg(F.expr("count(*) AS _words"), *picks).where(f"_words = {len(names)}")

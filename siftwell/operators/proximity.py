@@ -20,8 +20,9 @@ def proximity_matches(rows: DataFrame, column: str, text: str, rules: Mapping[st
     """
     wanted = tokenize(text)
     places = {word: f"_places_{slot}" for slot, word in enumerate(dict.fromkeys(wanted))}
-    split = evaluate_once(rows, _tokens=tokens(column))
-    located = split.withColumns({at: positions_where(F.col("_tokens"), Word(word).accepts) for word, at in places.items()})
+    located = evaluate_once(rows, _tokens=tokens(column)).withColumns(
+        {at: positions_where(F.col("_tokens"), Word(word).accepts) for word, at in places.items()}
+    )
     gaps = {
         f"_gap_{in_order}": smallest_gap([F.col(places[word]) for word in (wanted if in_order else places)], in_order)
         for in_order in {rule.in_order for rule in rules.values()}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from siftwell.errors import InvalidSearchError
 from siftwell.operators.joins import skew_safe_join
+from siftwell.operators.sizes import fits_broadcast
 from siftwell.plans.paging import Page, SortKey
 from siftwell.sources.scratch import materialize
 
@@ -66,9 +67,14 @@ def slice_offsets(sizes: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def join_slices(rows: DataFrame, slices: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Give each row the figures of its group in its slice. Null is a group like any other."""
+    if not groups:
+        # One row per slice, and there are no more slices than shuffle partitions.
+        return rows.join(F.broadcast(slices), SLICE)
     key = F.struct(*groups, SLICE)
     figures = slices.withColumn("_group", key).drop(*groups, SLICE)
-    return rows.withColumn("_group", key).join(figures, "_group").drop("_group")
+    # Written down, the figures show their true size, and few groups need no second shuffle of the rows.
+    sized = figures if fits_broadcast(figures) else materialize(figures)
+    return rows.withColumn("_group", key).join(sized, "_group").drop("_group")
 
 
 def numbered(rows: DataFrame, order: Order, groups: Sequence[str] = ()) -> DataFrame:
@@ -111,6 +117,6 @@ def best_with_totals(
         .groupBy(group)
         .agg(F.expr("sum(_size) AS total"), F.expr(f"get(sort_array(collect_list(_best), false), {count - 1}) AS _bar"))
     )
-    contenders = skew_safe_join(rated, bars, [group], [tie.name], sized_like=groups)
+    contenders = skew_safe_join(rated, bars, [group], [tie.name], sized_like=groups).where("nvl(_merit >= _bar, true)")
     order = [F.desc("_merit"), tie.direct(F.col(tie.name))]
-    return top_per_group(contenders.where("_bar IS NULL OR _merit >= _bar"), [group], order, count).drop("_merit", "_bar")
+    return top_per_group(contenders, [group], order, count).drop("_merit", "_bar")

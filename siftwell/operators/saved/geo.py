@@ -47,9 +47,10 @@ def radius_searches(searches: DataFrame, rows: DataFrame, row_id: str, location:
         low, high = (f"floor(({coordinate.format('_centre')} {sign} _chord) / _edge)" for sign in "-+")
         covered = covered.selectExpr("*", f"explode(sequence({low}, {high})) AS _cell_{axis}")
 
+    grids_in_use = circles.selectExpr("collect_set(_edge)").scalar()
     cells = (
         rows.where(geo.is_valid(F.col(location)))
-        .select(row_id, F.col(location).alias("_point"), circles.selectExpr("collect_set(_edge)").scalar().alias("_edges"))
+        .select(row_id, F.col(location).alias("_point"), grids_in_use.alias("_edges"))
         .selectExpr("*", *(f"{coordinate.format('_point')} AS _{axis}" for axis, coordinate in _AXES.items()))
         .selectExpr("*", "explode_outer(_edges) AS _edge")
         .selectExpr(f"`{row_id}`", "_point", "_edge", *(f"floor(_{axis} / _edge) AS _cell_{axis}" for axis in _AXES))

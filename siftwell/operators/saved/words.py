@@ -18,38 +18,40 @@ from siftwell.sources.scratch import materialize
 _MAX_UNROLLED = 8
 
 
-class WordSets:
-    """The distinct sets of words that some searches ask for. Searches without words are left out.
+def wanted_words(searches: DataFrame, words: Column) -> DataFrame:
+    """Each `search_id` with `_wanted`, its distinct words in sorted order. Searches without words are left out."""
+    return searches.select("search_id", F.sort_array(words).alias("_wanted")).where("size(_wanted) > 0")
 
-    `sets` has one row per set: its sorted words `_wanted`, and `word_set`, the lowest id of a search that wants them.
+
+def having_all_words(documents: DataFrame, held: str, row_id: str, wanted: DataFrame) -> DataFrame:
+    """Pair each document with the `wanted` rows whose `_wanted` words are all in the document's array `held`.
+
+    A row meets only the documents that have its longest word, and its other words are checked within the pair.
     """
+    paired = _candidates(documents, held, row_id, wanted.withColumn("_anchor", longest("_wanted")), wanted)
+    # Most searches have one or two words. Testing those directly spares them the hash set of `array_except`.
+    has_ends = f"array_contains(`{held}`, _wanted[0]) AND array_contains(`{held}`, element_at(_wanted, -1))"
+    return paired.where(f"{has_ends} AND (size(_wanted) <= 2 OR size(array_except(_wanted, `{held}`)) = 0)")
 
-    def __init__(self, searches: DataFrame, words: Column) -> None:
-        self.searches = searches.select("search_id", F.sort_array(words).alias("_wanted")).where("size(_wanted) > 0")
-        self.sets = self.searches.groupBy("_wanted").agg(F.expr("min(search_id) AS word_set"))
 
-    def vocabulary(self) -> DataFrame:
-        """Every `term` of any set, with repeats."""
-        return self.searches.selectExpr("explode(_wanted) AS term")
+def _candidates(documents: DataFrame, held: str, row_id: str, anchored: DataFrame, sized_like: DataFrame) -> DataFrame:
+    """Pair each document with the `anchored` rows whose `_anchor` word is in its array `held`."""
+    offers = documents.withColumn("_anchor", F.explode(F.array_distinct(held)))
+    return skew_safe_join(offers, anchored, ["_anchor"], [row_id], sized_like=sized_like)
 
-    def candidates(self, documents: DataFrame, held: str, row_id: str, anchored: DataFrame) -> DataFrame:
-        """Pair each document with the sets whose `_anchor` word is in its array `held`."""
-        offers = documents.withColumn("_anchor", F.explode(F.array_distinct(held)))
-        return skew_safe_join(offers, anchored, ["_anchor"], [row_id], sized_like=self.searches)
 
-    def contained_in(self, documents: DataFrame, held: str, row_id: str) -> DataFrame:
-        """One row per document and `word_set` whose words are all in the document's array `held`.
+class _WordSets:
+    """The distinct `sets` of words that searches want. Each is named `word_set` after the first search that does."""
 
-        A set meets only the documents that have its longest word, and the other words are checked within the row.
-        """
-        paired = self.candidates(documents, held, row_id, self.sets.withColumn("_anchor", longest("_wanted")))
-        has_ends = f"array_contains(`{held}`, _wanted[0]) AND array_contains(`{held}`, element_at(_wanted, -1))"
-        return paired.where(f"{has_ends} AND (size(_wanted) <= 2 OR size(array_except(_wanted, `{held}`)) = 0)")
+    def __init__(self, searches: DataFrame, words: Column) -> None:
+        self.searches = wanted_words(searches, words)
+        self.sets = self.searches.groupBy("_wanted").agg(F.expr("min(search_id) AS word_set"))
+        self.vocabulary = self.searches.selectExpr("explode(_wanted) AS term")
 
-    def per_search(self, results: DataFrame, spread_by: str) -> DataFrame:
-        """Turn results per `word_set` into results per `search_id`."""
+    def per_search(self, results: DataFrame) -> DataFrame:
+        """Turn ranked results per `word_set` into results per `search_id`."""
         owners = skew_safe_join(self.searches, self.sets, ["_wanted"], ["search_id"]).drop("_wanted")
-        return skew_safe_join(results, owners, ["word_set"], [spread_by], sized_like=self.searches).drop("word_set")
+        return skew_safe_join(results, owners, ["word_set"], ["pos"], sized_like=self.searches).drop("word_set")
 
 
 def ranked_word_searches(searches: DataFrame, rows: DataFrame, row_id: str, text: str, top: int) -> DataFrame:
@@ -58,15 +60,15 @@ def ranked_word_searches(searches: DataFrame, rows: DataFrame, row_id: str, text
     The result has `search_id`, `pos`, the id, `score` and `total`. The texts are read once, and only their lengths
     and their occurrences of searched words are kept. A search then meets only the rows that have its rarest word.
     """
-    wanted = WordSets(searches, token_set("query_text"))
-    documents = materialize(_occurrences(use_all_cores(rows.select(row_id, text)), row_id, text, wanted.vocabulary()))
+    wanted = _WordSets(searches, token_set("query_text"))
+    documents = materialize(_occurrences(use_all_cores(rows.select(row_id, text)), row_id, text, wanted.vocabulary))
     most_words = wanted.searches.selectExpr("coalesce(max(size(_wanted)), 1)").first()[0]
     # Sorting copies the terms out of the scan's buffers, where every access would decode them again.
     decoded = documents.withColumn("_terms", F.sort_array("_terms"))
-    paired = wanted.candidates(decoded, "_terms", row_id, _weighted_sets(wanted, documents))
-    scored = evaluate_once(paired, score=_score(most_words)).where("score IS NOT NULL").select("word_set", row_id, "score")
+    paired = _candidates(decoded, "_terms", row_id, _weighted_sets(wanted, documents), wanted.searches)
+    scored = evaluate_once(paired, score=_score(most_words)).where("score IS NOT NULL")
     best = best_with_totals(scored, "word_set", comparable("score"), SortKey(row_id), top, wanted.searches)
-    return wanted.per_search(best, "pos").select("search_id", "pos", row_id, "score", "total")
+    return wanted.per_search(best).select("search_id", "pos", row_id, "score", "total")
 
 
 def _occurrences(rows: DataFrame, row_id: str, text: str, vocabulary: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def _occurrences(rows: DataFrame, row_id: str, text: str, vocabulary: DataFrame)
     return kept.groupBy(row_id, "_length").agg(F.expr("collect_list(_searched) AS _terms"))
 
 
-def _weighted_sets(wanted: WordSets, documents: DataFrame) -> DataFrame:
+def _weighted_sets(wanted: _WordSets, documents: DataFrame) -> DataFrame:
     """The sets whose words all occur somewhere, with their `_weights`, rarest first, and the `_mean_length`."""
     rarities = (
         documents.selectExpr("explode(array_distinct(_terms)) AS term")
@@ -121,10 +123,10 @@ def prefix_searches(searches: DataFrame, rows: DataFrame, row_id: str, text: str
     Rows go by the column `merit` and then by id, both from high to low. The result has their columns with `search_id`,
     `pos` and `total`. Each token is cut at the prefix lengths in use, which turns a prefix test into an equality.
     """
-    wanted = WordSets(searches, usable_prefixes(token_set("query_text")))
-    lengths = wanted.vocabulary().selectExpr("collect_set(length(term))").scalar()
+    wanted = _WordSets(searches, usable_prefixes(token_set("query_text")))
+    lengths = wanted.vocabulary.selectExpr("collect_set(length(term))").scalar()
     starts = F.flatten(F.transform(token_set(text), lambda token: F.transform("_lengths", lambda n: F.left(token, n))))
     documents = evaluate_once(rows, _lengths=lengths).select(*rows.columns, starts.alias("_starts"))
-    matches = wanted.contained_in(documents, "_starts", row_id).select("word_set", *rows.columns)
+    matches = having_all_words(documents, "_starts", row_id, wanted.sets).select("word_set", *rows.columns)
     best = best_with_totals(matches, "word_set", F.col(merit), descending(row_id), top, wanted.searches)
-    return wanted.per_search(best, "pos")
+    return wanted.per_search(best)

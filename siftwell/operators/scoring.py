@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.terms import Term
 from siftwell.functions.text import words
+from siftwell.operators.evaluation import evaluate_once
 from siftwell.plans.scope import Scope
 from siftwell.schema import Field
 
@@ -16,7 +17,10 @@ from siftwell.schema import Field
 K1 = 1.2
 B = 0.75
 
-EXPLANATION_TYPE = "array<struct<field:string,term:string,tf:bigint,df:bigint,len:bigint,idf:double,contribution:double>>"
+# The columns that a score was computed from.
+WORKINGS = ("_statistics", "_counts")
+
+_PART_TYPE = "struct<field:string,term:string,tf:bigint,df:bigint,len:bigint,idf:double,contribution:double>"
 
 
 def idf_sql(df: str, documents: str) -> str:
@@ -47,49 +51,44 @@ class Scorer:
         self._fields = list(dict.fromkeys(field for field, _ in self._terms))
 
     def statistics(self, collection: DataFrame, is_match: Column) -> Column:
-        """The collection's size, mean lengths and document frequencies, and the number of `matches`, as a struct."""
+        """The number of `matches`, each field's mean length, and each term's frequency and rarity, as one struct."""
         figures = [F.expr("count(*) AS documents"), F.count_if(is_match).alias("matches")]
-        figures += [F.avg(self._length(field)).alias(f"length_{place}") for place, field in enumerate(self._fields)]
-        figures += [
-            F.count_if(term.occurs_in(self._scope.lowered(field))).alias(f"df_{place}")
-            for place, (field, term) in enumerate(self._terms)
-        ]
-        return collection.select(F.struct(*figures)).scalar()
+        figures += [F.avg(self._length(field)).alias(f"length_{slot}") for slot, field in enumerate(self._fields)]
+        for place, (field, term) in enumerate(self._terms):
+            figures.append(F.count_if(term.occurs_in(self._scope.lowered(field))).alias(f"df_{place}"))
+        rarities = [f"{idf_sql(f'df_{place}', 'documents')} AS idf_{place}" for place in range(len(self._terms))]
+        return collection.select(*figures).selectExpr("*", *rarities).selectExpr("struct(*)").scalar()
 
     def score(self, matches: DataFrame, statistics: Column) -> DataFrame:
-        """Add `text_score`, `score`, `explanation` and `_statistics` to the matches."""
-        counts = {f"_length_{place}": self._length(field) for place, field in enumerate(self._fields)}
+        """Add `text_score`, `score` and the `WORKINGS` to the matches."""
+        counts = [self._length(field).alias(f"length_{slot}") for slot, field in enumerate(self._fields)]
         for place, (field, term) in enumerate(self._terms):
-            counts[f"_tf_{place}"] = F.size(term.found_in(self._scope.lowered(field)))
-        parts = {f"_part_{place}": self._part(place) for place in range(len(self._terms))}
-        explanation = F.filter(F.array(*parts).cast(EXPLANATION_TYPE), lambda part: part["tf"] > 0)
-        text_score = F.expr(" + ".join(["0D", *(f"{name}.contribution" for name in parts)]))
-        return (
-            matches.withColumns({"_statistics": statistics, **counts})
-            .withColumns(parts)
-            .withColumns({"text_score": text_score, "explanation": explanation})
-            .withColumn("score", F.col("text_score") * self._document_factor())
-        )
+            counts.append(F.size(term.found_in(self._scope.lowered(field))).alias(f"tf_{place}"))
+        text_score = F.expr(" + ".join(["0D", *map(self._contribution, range(len(self._terms)))]))
+        # The constant keeps the struct from being empty when a search has no terms.
+        counted = evaluate_once(matches, _statistics=statistics, _counts=F.struct(F.lit(0), *counts))
+        return evaluate_once(counted, text_score=text_score).withColumn("score", F.col("text_score") * self._factor())
+
+    def explanation(self) -> Column:
+        """From the `WORKINGS`, what each term that occurs in a field contributes there."""
+        parts = []
+        for place, (field, term) in enumerate(self._terms):
+            length = f"_counts.length_{self._fields.index(field)}"
+            figures = [f"_counts.tf_{place}", f"_statistics.df_{place}", length, f"_statistics.idf_{place}"]
+            figures.append(self._contribution(place))
+            parts.append(F.struct(F.lit(field.name), F.lit(term.text), *map(F.expr, figures)).cast(_PART_TYPE))
+        return F.filter(F.array(*parts).cast(f"array<{_PART_TYPE}>"), lambda part: part["tf"] > 0)
 
     def _length(self, field: Field) -> Column:
         return F.size(words(self._scope.lowered(field)))
 
-    def _part(self, place: int) -> Column:
-        field, term = self._terms[place]
-        slot = self._fields.index(field)
-        tf, df, length = f"_tf_{place}", f"_statistics.df_{place}", f"_length_{slot}"
-        idf = idf_sql(df, "_statistics.documents")
-        worth = saturation_sql(tf, length, f"_statistics.length_{slot}")
-        figures = [
-            f"{tf} AS tf",
-            f"{df} AS df",
-            f"{length} AS len",
-            f"{idf} AS idf",
-            f"IF({tf} > 0, {float(field.weight)}D * {idf} * {worth}, 0D) AS contribution",
-        ]
-        return F.struct(F.lit(field.name).alias("field"), F.lit(term.text).alias("term"), *map(F.expr, figures))
-
-    def _document_factor(self) -> Column:
+    def _contribution(self, place: int) -> str:
+        field, _ = self._terms[place]
+        tf, slot = f"_counts.tf_{place}", self._fields.index(field)
+        worth = saturation_sql(tf, f"_counts.length_{slot}", f"_statistics.length_{slot}")
+        return f"IF({tf} > 0, {float(field.weight)}D * _statistics.idf_{place} * {worth}, 0D)"
+
+    def _factor(self) -> Column:
         index = self._scope.index
         default = F.lit(float(index.default_score or 1))
         return F.coalesce(index.score_column, default) if index.score_column else default

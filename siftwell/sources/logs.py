@@ -24,10 +24,13 @@ def replay(spark: SparkSession, path: str, schema: str, work_dir: str, batches:
     """
     log = spark.read.schema(schema).parquet(path)
     files = len(log.inputFiles())
-    if files < max(batches, 2):
+    if files < batches:
         segments = Table(spark, work_dir)
         if not segments.exists():
             segments.replace(log, options={"maxRecordsPerFile": math.ceil(log.count() / batches)})
         (path,) = segments.folders()
         files = len(segments.read().inputFiles())
-    return follow(spark, path, schema, min(MAX_FILES_PER_BATCH, max(1, math.ceil(files / batches))))
+    files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(files / batches)))
+    # A stream takes a single file only in the form of a pattern.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return follow(spark, f"{parent}{slash}{{{name}}}", schema, files_per_batch)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siftwell.functions.cleaning import null_word_to_null
 from siftwell.functions.text import token_set
 from siftwell.operators import changes
-from siftwell.operators.saved.words import WordSets
+from siftwell.operators.saved.words import having_all_words, wanted_words
 from siftwell.schema import Index
 from siftwell.sources.scratch import cached
 from siftwell.sources.table import KeyedTable, Table
@@ -26,7 +26,7 @@ class SearchAlerts(Consumer):
     def __init__(self, spark: SparkSession, path: str, index: Index, searches: DataFrame) -> None:
         super().__init__(path)
         self._index = index
-        self._searches = WordSets(searches, token_set("query_text"))
+        self._searches = wanted_words(searches, token_set("query_text"))
         self._texts = Table(spark, f"{path}/texts")
         self._alerts = KeyedTable(spark, f"{path}/alerts", ["search_id", index.id_column])
 
@@ -45,22 +45,12 @@ class SearchAlerts(Consumer):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         with cached(batch):
             self._texts.append(unseen(batch, self._texts, "seq"), label)
-        key = self._alerts.key
+        row_id, key = self._index.id_column, self._alerts.key
         texts = self._texts.written(label).withColumn("text", token_set("text"))
-        matches = self._searches.per_search(self._searches.contained_in(texts, "text", "seq"), "seq")
-        fresh = matches.groupBy(*key).agg(F.expr("min(seq) AS first_seq"), F.expr("count(*) AS events"))
-        with cached(fresh):
-            self._alerts.upsert(self._added_to_earlier(fresh) if self._alerts.exists() else fresh, label)
-
-    def _added_to_earlier(self, fresh: DataFrame) -> DataFrame:
-        key = self._alerts.key
+        facts = having_all_words(texts, "text", "seq", self._searches).selectExpr(*key, "seq", "1 AS new", "0L AS old")
+        if self._alerts.exists():
+            earlier = self._alerts.all_versions().join(texts.select(row_id).distinct(), row_id, "left_semi")
+            facts = facts.unionByName(earlier.selectExpr(*key, "first_seq AS seq", "0 AS new", "events AS old"))
         # An alert's count only ever rises, so the greatest one among its versions is the current one.
-        earlier = self._alerts.all_versions().selectExpr(*key, "first_seq AS _first_before", "events AS _events_before")
-        return (
-            fresh.join(earlier, key, "left")
-            .groupBy(*key)
-            .agg(
-                F.expr("min(least(first_seq, _first_before)) AS first_seq"),
-                F.expr("max(events + coalesce(_events_before, 0)) AS events"),
-            )
-        )
+        merged = facts.groupBy(*key).agg(*map(F.expr, ["min(seq) AS first_seq", "sum(new) AS new", "max(old) AS old"]))
+        self._alerts.upsert(merged.where("new > 0").selectExpr(*key, "first_seq", "old + new AS events"), label)

@@ -52,6 +52,12 @@ def test_weighted_scores_and_their_explanation(notes):
     assert_same_rows(page, [(pos, row[0], len(expected)) for pos, row in enumerate(best, 1)])
 
 
+def test_a_filter_on_scores_does_not_copy_their_formula(notes):
+    matches = Collection(INDEX, notes.repartition(1)).matches(Query().matching("a b c the ab").explain_scores())
+    plan = plan_of(matches.where("score > 1 AND size(explanation) > 1"))
+    assert not any("tf_0" in line for line in plan.splitlines() if line.startswith("Condition"))
+
+
 def test_scores_without_terms_or_without_text(spark):
     collection = Collection(INDEX, frame(spark, SCHEMA, [(1, None, "x")]))
     assert_same_rows(collection.matches(Query().explain_scores()).select("score", "explanation"), [(0.0, [])])
