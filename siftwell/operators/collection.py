@@ -15,7 +15,7 @@ from siftwell.functions import logic
 from siftwell.functions.keys import document_key
 from siftwell.functions.times import from_epoch_seconds
 from siftwell.operators import documents
-from siftwell.operators.evaluation import where_last
+from siftwell.operators.evaluation import evaluate_once, where_last
 from siftwell.operators.presentation import present, summary_columns
 from siftwell.operators.ranking import at_least_one_row, numbered, take_page, total_of
 from siftwell.operators.references import Reference, load_page_references

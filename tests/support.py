@@ -25,11 +25,6 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def split(text: str | None) -> list[str]:
-    """Tokens, worked out without the library."""
-    return [token.decode() for token in (text or "").lower().encode().split()]
-
-
 def open_tables(data_dir: str):
     """An in-memory DuckDB connection with a view for each of the application's tables."""
     connection = duckdb.connect()

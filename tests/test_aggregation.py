@@ -122,7 +122,8 @@ def test_estimates_stay_within_their_bounds_beyond_the_sketch_size(spark):
     repeated = Collection(INDEX, rows).aggregate(report).first()
     assert repeated.distinct == pytest.approx(100_000, rel=0.03)
     assert repeated.high == pytest.approx(90_000, abs=20)
-    assert Collection(INDEX, rows.where("id < 100000").coalesce(1)).aggregate(report).first().distinct == repeated.distinct
+    once = Collection(INDEX, rows.where("id < 100000").coalesce(1)).aggregate(report).first()
+    assert once.distinct == repeated.distinct
 
 
 def test_samples_are_even_and_ignore_the_row_order(spark):

@@ -27,12 +27,14 @@ CONVERSIONS = {
         "1969-12-31 23:59:59": -1,
         "2025-03-09 02:30:00": 1741487400,
         "0001-01-01 junk": 0,
-        **dict.fromkeys(["2026-02-30", "0000-01-01", "2025-1-1", "2025-01-01T00:00:00", "2025-01-01 24:00:00", "", None]),
+        **dict.fromkeys(["2026-02-30", "0000-01-01", "2025-01-01 24:00:00"]),
+        **dict.fromkeys(["2025-1-1", "2025-01-01T00:00:00", "", None]),
     },
     parsing.parse_object: {
         ' {"a":"1","b":"x\\ty"} ': {"a": "1", "b": "x\ty"},
         "{}": {},
-        **dict.fromkeys(['{"a":"1"', '{"a":"1",', '{"a":"1"}x', "{'a':'1'}", '[{"a":"1"}]', "[]", "null", '"a"', "", None]),
+        **dict.fromkeys(['{"a":"1"', '{"a":"1",', '{"a":"1"}x', "{'a':'1'}"]),
+        **dict.fromkeys(['[{"a":"1"}]', "[]", "null", '"a"', "", None]),
     },
     parsing.parse_reference_ids: {
         '[{"ID":4}, {"ID":4,"Title":"x"},{"ID":-1}]': [4, 4, -1],
@@ -44,7 +46,7 @@ CONVERSIONS = {
     cleaning.optional_text: {'""a""': '"a"', '"': "", 'a"\n': 'a"\n', '"NULL"': "NULL", "NULL": None, "null": "null"},
     flat.escape: {"_": "\\_", "a_b": "a_b", "_\n": "_\n", "a-\\ é": "a\\-\\\\ é", "": ""},
     id_from_key: {"p:007": 7, "p:5:copy": 5, "p:-5": None, "p:": None, "5": None, "p:" + "9" * 20: None},
-    tokens: {text: tokenize(text) for text in [" A\x0bb C\x1c ", "ΟΔΟΣ Σ", "İSTANBUL ẞ", ""]},
+    tokens: {text: tokenize(text) for text in [" A\x0bb\xa0C\x1c ", "ΟΔΟΣ Σ", "İSTANBUL ẞ", ""]},
 }
 
 
@@ -74,7 +76,11 @@ ROWS = [
     (4, None, 0, None, '[{"ID":3', "x", 0),
     (5, 1, 1, None, "NULL", "x", 5),
 ]
-FAULTS = [(3, "rank", "too_high", "2147483648"), (3, "due", "bad_time", "2026-02-30"), (4, "refs", "bad_json", '[{"ID":3')]
+FAULTS = [
+    (3, "rank", "too_high", "2147483648"),
+    (3, "due", "bad_time", "2026-02-30"),
+    (4, "refs", "bad_json", '[{"ID":3'),
+]
 
 
 def test_a_build_quarantines_faulty_rows_and_replaces_the_earlier_index(spark, tmp_path):
@@ -105,7 +111,8 @@ def things(spark):
         point struct<lon:double,lat:double>"""
     moment, place = datetime(1970, 1, 1, 0, 1, 40, 5), {"lon": -0.0000005, "lat": 1.5}
     full = (1, f"a\n{string.punctuation}", -5, 1e-9, moment, 7, [1, 22], "_", ["a,b", None, "\\"], True, 1, place)
-    return frame(spark, schema, [full, {"id": 2, "reference_list": []}, {"id": 3, "reference_list": [], "tag_list": []}])
+    nulls, empty_lists = {"id": 2, "reference_list": []}, {"id": 3, "reference_list": [], "tag_list": []}
+    return frame(spark, schema, [full, nulls, empty_lists])
 
 
 def test_escaped_flat_documents_decode_to_what_was_encoded(things):

@@ -13,8 +13,8 @@ from siftwell.__main__ import main
 from siftwell.functions.inflection import language_named
 from siftwell.jobs import expected_sql, relevance, reports, saved, text_search
 from siftwell.jobs.registry import JOBS
-from tests.support import assert_matches_sql, assert_same_rows, open_tables, plan_of, split
-from tests.test_text_filters import has_run
+from tests.brute_force import has_run, split
+from tests.support import assert_matches_sql, assert_same_rows, open_tables, plan_of
 
 OPEN_RESULTS = {
     "aggregate_count_distinct_approx",
@@ -72,7 +72,8 @@ def test_samples_per_author(spark, data_dir, posts):
     rows = reports.aggregate_random_sample(spark, data_dir).collect()
     assert_same_rows([row[:2] for row in rows], [(author, len(ids)) for author, ids in written.items()])
     for author, count, sample, pick in rows:
-        assert sample == sorted(set(sample)) and len(sample) == min(3, count) and {*sample, pick} <= set(written[author])
+        assert sample == sorted(set(sample)) and len(sample) == min(3, count)
+        assert {*sample, pick} <= set(written[author])
     ranks = [(written[a].index(drawn) + 0.5) / n for a, n, sample, _ in rows if n > 3 for drawn in sample]
     assert abs(np.mean(ranks) - 0.5) < 1.5 / math.sqrt(len(ranks))
 
@@ -127,7 +128,8 @@ def test_learned_weights_have_no_slope_left(spark, data_dir):
 
 
 def one_edit_away(token: str, word: str) -> bool:
-    return any(re.fullmatch(f"{word[:cut]}.?{word[cut + skip:]}", token) for cut in range(len(word) + 1) for skip in (0, 1))
+    edits = [f"{word[:cut]}.?{word[cut + skip :]}" for cut in range(len(word) + 1) for skip in (0, 1)]
+    return re.fullmatch("|".join(edits), token) is not None
 
 
 def raw_match(text: str, post: dict) -> bool:
@@ -145,7 +147,8 @@ def raw_match(text: str, post: dict) -> bool:
 
 def test_saved_raw_searches(spark, data_dir, posts):
     answers = {row.search_id: row for row in saved.raw_query_search(spark, data_dir).collect()}
-    searches = open_tables(data_dir).sql("SELECT search_id, query_text, page_no, page_size FROM saved_searches WHERE kind = 'raw'")
+    columns = "search_id, query_text, page_no, page_size"
+    searches = open_tables(data_dir).sql(f"SELECT {columns} FROM saved_searches WHERE kind = 'raw'")
     for search_id, text, page_no, size in searches.fetchall():
         answer, ids = answers.pop(search_id), [post["post_id"] for post in posts if raw_match(text, post)]
         assert answer.total == len(ids) and set(answer.page_ids) <= set(ids)

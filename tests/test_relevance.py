@@ -16,8 +16,9 @@ from siftwell.operators.postings import InvertedIndex, term_dictionary, widespre
 from siftwell.operators.proximity import proximity_matches
 from siftwell.operators.weights import click_cells, fit_field_weights, with_learned_weights
 from siftwell.sources.table import Table
-from tests.support import assert_same_rows, column, frame, plan_of, split
-from tests.test_text_filters import INDEX, NOTES, SCHEMA, has_run, smallest_gap
+from tests.brute_force import bm25, has_run, smallest_gap, split
+from tests.notes import INDEX, NOTES, SCHEMA
+from tests.support import assert_same_rows, column, frame, plan_of
 
 TEXTS = [(row_id, name, split(text)) for row_id, *texts in NOTES for name, text in zip(("title", "body"), texts)]
 
@@ -27,12 +28,6 @@ def notes(spark):
     return frame(spark, SCHEMA, NOTES)
 
 
-def bm25(tokens: list[str], term: str, corpus: list[list[str]]) -> float:
-    df, tf = sum(term in other for other in corpus), tokens.count(term)
-    idf = math.log(1 + (len(corpus) - df + 0.5) / (df + 0.5))
-    return idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(tokens) * len(corpus) / sum(map(len, corpus))))
-
-
 def test_weighted_scores_and_their_explanation(notes):
     index = replace(INDEX.with_weights({"title": 3}), score_column="boost", default_score=0.5)
     collection = Collection(index, notes.selectExpr("*", "nullif(id % 3, 1) AS boost"))
@@ -65,10 +60,10 @@ def test_scores_without_terms_or_without_text(spark):
 
 
 def test_highlights_change_nothing_but_the_hits(spark):
-    collection = Collection(INDEX, frame(spark, SCHEMA, [(1, None, " Café\tcafé, CAFÉ  cafés\nteapot x café ")]))
+    collection = Collection(INDEX, frame(spark, SCHEMA, [(1, None, " Café\tcafé, CAFÉ  cafés\nteapot x\xa0café ")]))
     query = Query().matching("café").where(Text().wildcard("tea*"), Text().no_phrase("x y"))
     marked = collection.matches(query.highlight(tags=("$1[", "\\]"))).first()
-    assert (marked.title, marked.body) == (None, " $1[Café\\]\tcafé, $1[CAFÉ\\]  cafés\n$1[teapot\\] x café ")
+    assert (marked.title, marked.body) == (None, " $1[Café\\]\tcafé, $1[CAFÉ\\]  cafés\n$1[teapot\\] x\xa0café ")
 
 
 def test_summaries(spark):
@@ -170,7 +165,8 @@ def test_learned_weights_predict_clicks_that_were_held_out(spark, notes):
         return np.mean([np.logaddexp(0, (-1 if row[3] else 1) * coefficients @ features) for row, features in part])
 
     assert (fit.examples, fit.positives) == (9000, sum(row[3] for row in training))
-    assert fit.log_loss == pytest.approx(loss(weights, examples[:9000])) and fit.log_loss <= loss(truth, examples[:9000])
+    assert fit.log_loss == pytest.approx(loss(weights, examples[:9000]))
+    assert fit.log_loss <= loss(truth, examples[:9000])
     assert loss(weights, examples[9000:]) < loss(truth, examples[9000:]) + 0.002
     assert [field.weight for field in with_learned_weights(INDEX, learned).fields] == list(weights[1:])
 
@@ -181,7 +177,8 @@ def test_learned_weights_predict_clicks_that_were_held_out(spark, notes):
     ids=["separable", "constant shares", "one label"],
 )
 def test_fitting_degenerate_clicks(spark, cells, lowest):
-    assert column(fit_field_weights(frame(spark, CELLS, cells), ["a", "b"]), "log_loss") == [pytest.approx(lowest, abs=1e-4)]
+    learned = fit_field_weights(frame(spark, CELLS, cells), ["a", "b"])
+    assert column(learned, "log_loss") == [pytest.approx(lowest, abs=1e-4)]
 
 
 def test_fitting_without_examples(spark):

@@ -13,12 +13,11 @@ from siftwell.operators.saved.geo import radius_searches
 from siftwell.operators.saved.keys import key_searches
 from siftwell.operators.saved.phrases import phrase_counts
 from siftwell.operators.saved.words import prefix_searches, ranked_word_searches
-from tests.support import assert_same_rows, frame, split
-from tests.test_relevance import bm25
-from tests.test_text_filters import INDEX, NOTES, SCHEMA, has_run
-from tests.test_value_filters import haversine_m
+from tests.brute_force import bm25, has_run, haversine_m, split
+from tests.notes import INDEX, NOTES, SCHEMA
+from tests.support import assert_same_rows, frame
 
-TEXTS = ["a", "A  b", "b a", "a a", "c++ the É", "ab, x*y", "th x*", "the a b", "absent a", "é", "a ", "", " ", None]
+TEXTS = ["a", "A  b", "b a", "a a", "c++ the É", "ab, x*y", "th x*", "the a b", "absent a", "é", "a\xa0", "", " ", None]
 
 
 @pytest.fixture(autouse=True, params=["small", "large"])
@@ -60,7 +59,11 @@ def test_prefixes(notes, texts):
     expected = []
     for search_id, text in enumerate(TEXTS):
         starts = [word for word in split(text) if len(word.encode()) >= 2]
-        matches = [(i,) for i, _, body in NOTES if starts and all(any(t.startswith(s) for t in split(body)) for s in starts)]
+        matches = [
+            (row_id,)
+            for row_id, _, body in NOTES
+            if starts and all(any(token.startswith(start) for token in split(body)) for start in starts)
+        ]
         expected += first_of(search_id, sorted(matches, key=lambda match: (match[0] % 50, match))[::-1], 4)
     found = prefix_searches(texts, notes.selectExpr("*", "nullif(id % 50, 0) AS likes"), "id", "body", "likes", top=4)
     assert_same_rows(found.select("search_id", "pos", "id", "total"), expected)
@@ -70,7 +73,10 @@ def test_phrases(notes, texts):
     expected = []
     for search_id, text in enumerate(TEXTS):
         phrase = split(text)
-        hits = [[f is None if text == "" else bool(phrase) and has_run(split(f), phrase) for f in row[1:]] for row in NOTES]
+        hits = [
+            [field is None if text == "" else bool(phrase) and has_run(split(field), phrase) for field in fields]
+            for _, *fields in NOTES
+        ]
         expected.append((search_id, *map(sum, zip(*hits)), sum(map(any, hits))))
     assert_same_rows(phrase_counts(texts, notes, "id", ["title", "body"]), expected)
 
@@ -95,7 +101,8 @@ def search_holds(entries: list[dict], row: dict) -> bool:
 
 def test_filters(spark):
     rng = random.Random(6)
-    numbers, tags = [None, -1e18, -3, -0.0, 0, 0.5, 1, 2, 2.0000000000000004, 40, 2.0**60], [None, "", "NULL", "a", "A", "=a"]
+    numbers = [None, -1e18, -3, -0.0, 0, 0.5, 1, 2, 2.0000000000000004, 40, 2.0**60]
+    tags = [None, "", "NULL", "a", "A", "=a"]
 
     def random_entry():
         field = rng.choice(["n", "x", "tag"])
@@ -104,16 +111,21 @@ def test_filters(spark):
         return {"field": field, "kind": kind, "negate": rng.random() < 0.3, "lo": lo, "hi": hi, "terms": terms}
 
     whole = [None, -3, 0, 1, 2, 40, 2**60]
-    rows = [{"id": n * n, "n": rng.choice(whole), "x": rng.choice(numbers), "tag": rng.choice(tags)} for n in range(400)]
+    rows = [dict(id=n * n, n=rng.choice(whole), x=rng.choice(numbers), tag=rng.choice(tags)) for n in range(400)]
     searches = [
-        {"filters": [random_entry() for _ in range(n % 5)], "page_no": rng.choice([1, 1, 2, 9]), "page_size": rng.choice([7, 90])}
+        {
+            "filters": [random_entry() for _ in range(n % 5)],
+            "page_no": rng.choice([1, 1, 2, 9]),
+            "page_size": rng.choice([7, 90]),
+        }
         for n in range(150)
     ]
     searches.append({"filters": None, "page_no": 2**31 - 1, "page_size": 10_000})
     expected = []
     for search_id, search in enumerate(searches):
         ids = [row["id"] for row in rows if search_holds(search["filters"] or [], row)]
-        expected.append((search_id, len(ids), ids[(search["page_no"] - 1) * search["page_size"] :][: search["page_size"]]))
+        end = search["page_no"] * search["page_size"]
+        expected.append((search_id, len(ids), ids[end - search["page_size"] : end]))
 
     wrong_kind = {"filters": [random_entry() | {"field": "n", "kind": "tag"}], "page_no": 1, "page_size": 1}
     left_out = [wrong_kind, {}, {"page_no": 0, "page_size": 5}, {"page_no": 1, "page_size": 10_001}]
@@ -157,6 +169,7 @@ def test_raw_searches_over_several_scans(spark, notes, monkeypatch):
 
     held = {row_id: split(title) + split(body) for row_id, title, body in NOTES if "b" in split(title)}
     ids = sorted((i for i in held if "the" not in held[i]), key=lambda i: ("c++" not in held[i], i))
-    assert answers[:4] == [(0, len(ids), ids[:4], None), (1, len(ids), ids[10:15], None), (2, 400, [], None), (3, 0, [], None)]
+    assert answers[:2] == [(0, len(ids), ids[:4], None), (1, len(ids), ids[10:15], None)]
+    assert answers[2:4] == [(2, 400, [], None), (3, 0, [], None)]
     assert [answer[:3] for answer in answers[4:]] == [(search_id, None, None) for search_id in range(4, 8)]
     assert all(word in answer.error for word, answer in zip(("bracket", "height", "empty", "page"), answers[4:]))

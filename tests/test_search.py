@@ -83,7 +83,8 @@ def test_soft_deleted_rows_by_scope(users):
     def total(collection, query):
         return collection.count(query).first().total
 
-    assert [total(users, Query()), total(users, Query().with_deleted()), total(users.by_index_name(), Query())] == [4, 5, 5]
+    assert total(users, Query()) == 4
+    assert [total(users, Query().with_deleted()), total(users.by_index_name(), Query())] == [5, 5]
     unflagged = Collection(replace(INDEX, fields=FIELDS), users.rows)
     assert [total(unflagged, Query().with_deleted()), total(unflagged.by_index_name(), Query())] == [4, 4]
 
@@ -96,7 +97,8 @@ def test_keys_restrict_a_search(users):
 
 
 def test_returned_fields(users):
-    assert users.search(Query().returning("note", "n"), Page(1, 1)).columns == ["doc_key", "id", "note", "n", "pos", "total"]
+    page = users.search(Query().returning("note", "n"), Page(1, 1))
+    assert page.columns == ["doc_key", "id", "note", "n", "pos", "total"]
     assert users.matches(Query()).columns == ["doc_key", *users.rows.columns]
 
 
@@ -115,13 +117,15 @@ def test_references_of_a_page_and_of_all_matches(request, users, teams, large):
         Reference("joined", "clubs", teams, "team_id"),
     ]
     expected = [(1, "red", 20, [20, 10, 20]), (2, None, None, []), (3, "red", 20, []), (4, None, None, [10])]
-    for loaded in users.search(Query(), Page(1, 9), references), load_references(users.matches(Query()), "id", references):
+    of_page = users.search(Query(), Page(1, 9), references)
+    for loaded in of_page, load_references(users.matches(Query()), "id", references):
         assert_same_rows(loaded.select("id", "own.title", "foe.team_id", "joined.team_id"), expected)
 
 
 def test_a_loaded_page_keeps_the_search_order(users, teams, at_scale):
     references = [Reference("own", "team", teams, "team_id"), Reference("joined", "clubs", teams, "team_id")]
-    assert [row.id for row in users.search(Query().sort_by("n", True), Page(1, 9), references).collect()] == [3, 1, 2, 4]
+    page = users.search(Query().sort_by("n", descending=True), Page(1, 9), references)
+    assert [row.id for row in page.collect()] == [3, 1, 2, 4]
 
 
 @pytest.mark.parametrize(
@@ -174,7 +178,8 @@ def test_an_exported_page_equals_the_searched_one(spark, tmp_path, at_scale):
 
 
 def test_facets(spark):
-    rows = frame(spark, "kind string, tags array<string>", [("a", ["x", "x", ""]), (None, ["x", None, "y"]), ("b", None)])
+    values = [("a", ["x", "x", ""]), (None, ["x", None, "y"]), ("b", None)]
+    rows = frame(spark, "kind string, tags array<string>", values)
     counts = facet_counts(rows, {"kind": F.col("kind"), "tag": F.col("tags")}, top=2)
     expected = [("kind", 1, None, 1, 3), ("kind", 2, "a", 1, 3), ("tag", 1, "x", 2, 3), ("tag", 2, "y", 1, 3)]
     assert_same_rows(counts, expected)

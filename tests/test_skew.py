@@ -40,7 +40,8 @@ def test_a_small_side_is_broadcast(spark, hot):
 def test_joining_by_prefix(spark):
     rows = frame(spark, "key string", [("a:1",), ("a:b:1",), ("a",), ("a_1",)])
     joined = join_by_prefix(rows, frame(spark, "prefix string", [("a:",), ("a:b:",), ("a",)]), "key", "prefix")
-    expected = [("a", "a"), ("a", "a:1"), ("a", "a:b:1"), ("a", "a_1"), ("a:", "a:1"), ("a:", "a:b:1"), ("a:b:", "a:b:1")]
+    keys = {"a": ["a", "a:1", "a:b:1", "a_1"], "a:": ["a:1", "a:b:1"], "a:b:": ["a:b:1"]}
+    expected = [(prefix, key) for prefix in keys for key in keys[prefix]]
     assert_same_rows(joined.select("prefix", "key"), expected)
 
 
@@ -75,8 +76,12 @@ PARENTS = {
 
 def test_chain_roots(spark, at_scale):
     walks = {node: walk(PARENTS, node) for node in PARENTS}
-    expected = [(n, None, None, True) if loops else (n, path[-1], len(path) - 1, False) for n, (path, loops) in walks.items()]
-    assert_same_rows(hierarchy.chain_roots(frame(spark, "id long, parent long", PARENTS.items()), "id", "parent"), expected)
+    expected = [
+        (node, None, None, True) if loops else (node, path[-1], len(path) - 1, False)
+        for node, (path, loops) in walks.items()
+    ]
+    links = frame(spark, "id long, parent long", PARENTS.items())
+    assert_same_rows(hierarchy.chain_roots(links, "id", "parent"), expected)
 
 
 def test_subtree_counts(spark):

@@ -121,7 +121,8 @@ def test_pushes_equal_a_replay_and_can_be_applied_again(spark, dump):
     rng, keys = random.Random(4), [*DUMP, *(f"new:{number}" for number in range(25))]
     pushes, expected = [], {key: dict(fields) for key, fields in DUMP.items()}
     for push_id in range(90):
-        key, fields = rng.choice(["t:1", rng.choice(keys)]), [(rng.choice("abc"), str(rng.random())) for _ in range(push_id % 4)]
+        key = rng.choice(["t:1", rng.choice(keys)])
+        fields = [(rng.choice("abc"), str(rng.random())) for _ in range(push_id % 4)]
         if rng.random() < 0.2:
             pushes.append((push_id, "delete", key, None))
             expected.pop(key, None)
@@ -143,7 +144,8 @@ def test_deleting_and_purging(spark, dump, towns):
 
 
 def test_drift(dump, towns):
-    expected = [("t:1", "changed", ["name"]), ("t:8", "changed", ["id", "name"]), ("t:9", "missing", []), ("t:077", "extra", [])]
+    expected = [("t:1", "changed", ["name"]), ("t:8", "changed", ["id", "name"])]
+    expected += [("t:9", "missing", []), ("t:077", "extra", [])]
     assert_same_rows(flat_store.drift(TOWN, towns.where("id IN (1, 5, 8, 9)"), dump), expected)
 
 

@@ -20,7 +20,8 @@ from siftwell.streaming.alerts import SearchAlerts
 from siftwell.streaming.live_index import DerivedTable, LiveAggregate, LiveIndex
 from siftwell.streaming.rebuild_requests import RebuildWorker
 from siftwell.streaming.routing import ChangeRouter
-from tests.support import assert_same_rows, column, frame, split
+from tests.brute_force import split
+from tests.support import assert_same_rows, column, frame
 
 INDEX = Index("note", "id", [Field("title", FieldType.TEXT), Field("n", FieldType.INTEGER)], soft_delete="soft_delete")
 DOCUMENTS = "id long, title string, n long"
@@ -38,7 +39,8 @@ def random_event(rng: random.Random, seq: int) -> tuple:
     op = rng.choices(["update", "insert", "delete"], [8, 1, 1])[0]
     payload = json.dumps({name: rng.choice(VALUES[name]) for name in rng.sample(list(VALUES), rng.randint(0, 2))})
     payload = None if op == "delete" else payload[:-1] if rng.random() < 0.05 else payload
-    return seq, rng.choices(["note", "visit"], [9, 1])[0], rng.choice([1, rng.randrange(90), rng.randrange(90)]), op, payload
+    entity = rng.choices(["note", "visit"], [9, 1])[0]
+    return seq, entity, rng.choice([1, rng.randrange(90), rng.randrange(90)]), op, payload
 
 
 RNG = random.Random(11)
@@ -181,7 +183,10 @@ def test_compaction_gives_the_net_effect_per_row(spark):
             expected[entity, row_id] = ("delete", events + 1, seq, {})
         elif values is not None:
             expected[entity, row_id] = ("patch" if net_op == "patch" else "replace", events + 1, seq, fields | values)
-    rows = [(*key, *net, sorted(fields), [fields[name] for name in sorted(fields)]) for key, (*net, fields) in expected.items()]
+    rows = [
+        (*key, *net, sorted(fields), [fields[name] for name in sorted(fields)])
+        for key, (*net, fields) in expected.items()
+    ]
     assert_same_rows(compact_changes(frame(spark, EVENTS, DELIVERED)), rows)
 
 

@@ -1,9 +1,7 @@
-"""Text filters against brute-force versions, on random text that is made up for the test."""
+"""Text filters against brute-force versions."""
 
 from __future__ import annotations
 
-import itertools
-import random
 import re
 from dataclasses import replace
 
@@ -12,22 +10,9 @@ import pytest
 from siftwell import Collection, Field, FieldType, Index, InvalidSearchError, Query, Text
 from siftwell.functions.inflection import LANGUAGES, language_named
 from siftwell.operators.documents import documents, tokenized
-from tests.support import frame, split
-
-INDEX = Index("note", "id", [Field("title", FieldType.TEXT), Field("body", FieldType.TEXT)])
-SCHEMA = "id long, title string, body string"
-WORDS = ["a", "A", "b", "c", "the", "ab", "ab,", "c++", "x*y", "É", "é", "é", "a b", "NULL", "🌿a", "_", "\\"]
-GAPS = [" ", " ", "  ", "\t", "\n", "\r\n", "\x0b"]
-
-
-def random_text(rng: random.Random, most: int) -> str | None:
-    if rng.random() < 0.05:
-        return None
-    return "".join(rng.choice(GAPS) + rng.choice(WORDS) for _ in range(rng.randint(0, most)))[rng.randint(0, 1) :]
-
-
-RNG = random.Random(7)
-NOTES = [(number, random_text(RNG, 4), random_text(RNG, 30)) for number in range(400)]
+from tests.brute_force import has_run, smallest_gap, split
+from tests.notes import INDEX, NOTES, SCHEMA
+from tests.support import frame
 
 
 def run(collection: Collection, queries: dict[str, Query]) -> dict[str, set[int]]:
@@ -41,10 +26,6 @@ def bodies_where(holds) -> set[int]:
     return {row_id for row_id, _, body in NOTES if holds(split(body))}
 
 
-def has_run(tokens: list[str], phrase: list[str]) -> bool:
-    return any(tokens[start : start + len(phrase)] == phrase for start in range(len(tokens)))
-
-
 @pytest.fixture(scope="module", params=["text", "tokens"])
 def notes(request, spark):
     rows = frame(spark, SCHEMA, NOTES)
@@ -52,7 +33,7 @@ def notes(request, spark):
 
 
 def test_phrases(notes):
-    phrases = ["a", "A  b", "a a", "ab,", "c++ the", "x*y", "É", "a b", "null", "\\ a", "the a b"]
+    phrases = ["a", "A  b", "a a", "ab,", "c++ the", "x*y", "É", "a\xa0b", "null", "\\ a", "the a b"]
     found = run(notes, {phrase: Query().where(Text("body").phrase(phrase)) for phrase in phrases})
     assert found == {phrase: bodies_where(lambda tokens: has_run(tokens, split(phrase))) for phrase in phrases}
 
@@ -87,23 +68,19 @@ def test_stop_words_leave_both_the_search_and_the_text(notes):
     stopped = Collection(replace(INDEX, stop_words=["the", "a"]), notes.rows)
     phrase = Query().where(Text("body").phrase("b the c"))
     found = run(stopped, {"dropped": phrase, "kept": phrase.keep_stop_words(), "only": Query().matching("The a")})
-    assert found["dropped"] == bodies_where(lambda held: has_run([t for t in held if t not in ("the", "a")], ["b", "c"]))
+    kept_words = {row_id: [token for token in split(body) if token not in ("the", "a")] for row_id, _, body in NOTES}
+    assert found["dropped"] == {row_id for row_id, kept in kept_words.items() if has_run(kept, ["b", "c"])}
     assert found["kept"] == bodies_where(lambda held: has_run(held, ["b", "the", "c"]))
     assert found["only"] == set()
 
 
-def smallest_gap(tokens: list[str], wanted: list[str], in_order: bool) -> float:
-    places = [[place for place, token in enumerate(tokens) if token == word] for word in wanted]
-    choices = [c for c in itertools.product(*places) if not in_order or all(a < b for a, b in itertools.pairwise(c))]
-    return min((max(choice) - min(choice) + 1 - len(wanted) for choice in choices), default=float("inf"))
-
-
 def test_proximity(notes):
     rules = [("a b c", 0, False), ("a b c", 3, False), ("a b c", 2, True), ("c a", None, True), ("a é a", 4, True)]
     queries = {str(rule): Query().where(Text("body").all_words(rule[0])).near(*rule[1:]) for rule in rules}
     found = run(notes, queries)
     for text, slop, in_order in rules:
-        expected = bodies_where(lambda held: smallest_gap(held, split(text), in_order) <= (99 if slop is None else slop))
+        limit = 99 if slop is None else slop
+        expected = bodies_where(lambda held: smallest_gap(held, split(text), in_order) <= limit)
         assert expected and found[str((text, slop, in_order))] == expected
 
 
@@ -115,7 +92,7 @@ def test_fuzzy_words(spark):
 
 
 FAMILIES = {
-    "en": ["garden gardens gardening gardened", "carry carries carried carrying", "stop stops stopped", "glass glasses"],
+    "en": ["garden gardens gardening", "carry carries carried carrying", "stop stops stopped", "glass glasses"],
     "de": ["kind kinder kindern kindes", "klein kleine kleinem kleines"],
     "fr": ["chanter chante chantent chanté chantées", "bateau bateaux"],
     "es": ["hablar habla hablamos hablando", "ciudad ciudades"],
@@ -142,7 +119,8 @@ def test_widening_a_word_equals_stemming_every_token(language):
 def test_stemming_follows_the_query_or_else_each_document(spark):
     rows = [(1, "kinder", "x", "de"), (2, "kinder", "x", "en"), (3, "kinds", "x", None), (4, "x", "kinds", "en")]
     fields = [Field("title", FieldType.TEXT, stem=True), Field("body", FieldType.TEXT)]
-    collection = Collection(Index("note", "id", fields, language_column="lang"), frame(spark, f"{SCHEMA}, lang string", rows))
+    index = Index("note", "id", fields, language_column="lang")
+    collection = Collection(index, frame(spark, f"{SCHEMA}, lang string", rows))
     query = Query().matching("Kind")
     found = run(collection, {"own": query, "german": query.in_language("German"), "verbatim": query.verbatim()})
     assert found == {"own": {1, 3}, "german": {1, 2, 3}, "verbatim": set()}

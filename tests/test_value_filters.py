@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -33,9 +32,11 @@ from siftwell.operators.documents import documents
 from siftwell.operators.flat_store import encode_pairs, stored_collection
 from siftwell.sources.scratch import materialize
 from siftwell.streaming.live_index import LiveIndex
+from tests.brute_force import haversine_m
 from tests.support import column, frame
 
-SCHEMA = "id long, n long, x double, at timestamp_ntz, tag string, tags array<string>, ok boolean, refs string, s string"
+SCHEMA = """id long, n long, x double, at timestamp_ntz, tag string, tags array<string>, ok boolean, refs string,
+    s string"""
 INDEX = Index(
     "item",
     "id",
@@ -188,12 +189,6 @@ def test_a_sql_condition_holds_as_a_whole_and_fails_where_unknown(spark):
     assert column(Collection(INDEX, frame(spark, SCHEMA, ROWS)).matches(query), "id") == [3, 5]
 
 
-def haversine_m(lon, lat, other_lon, other_lat) -> float:
-    lon, lat, other_lon, other_lat = map(math.radians, (lon, lat, other_lon, other_lat))
-    across = math.cos(lat) * math.cos(other_lat) * math.sin((lon - other_lon) / 2) ** 2
-    return 2 * 6371008.8 * math.asin(math.sqrt(min(1, math.sin((lat - other_lat) / 2) ** 2 + across)))
-
-
 PLACES = Index("place", "id", [Field("geo", FieldType.POINT)])
 
 
@@ -212,7 +207,8 @@ def test_circles_match_a_brute_force_search(spark):
 def test_only_the_last_circle_on_a_point_counts(spark):
     rows = spark.sql("SELECT 1L AS id, struct(1.2D AS lon, 1.5D AS lat) AS geo")
     far, near = Geo("geo").within(50, 50, 1, "mi"), Geo("geo").within(1.2, 1.5, 1, "ft")
-    labelled = Collection(PLACES, rows).label({"last": Query().where(far, near), "and": Query().where(far & near)}, "by")
+    queries = {"last": Query().where(far, near), "and": Query().where(far & near)}
+    labelled = Collection(PLACES, rows).label(queries, "by")
     assert column(labelled, "by") == ["last"]
 
 
