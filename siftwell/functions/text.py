@@ -41,3 +41,12 @@ def usable_prefixes(candidates: Column) -> Column:
 def longest(candidates: Column | str) -> Column:
     """The longest of the words, which is the best guess at the rarest one without counting."""
     return F.array_max(F.transform(candidates, lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
+
+
+def run_edges(items: str, member: str = "") -> Column:
+    """The places, from 0, at which the runs of equal elements in a sorted array start, and then its size.
+
+    An empty array has no edges. Elements that are structs are compared by their `member`.
+    """
+    value = f".{member}" if member else ""
+    return F.expr(f"filter(sequence(0, size({items})), i -> NOT get({items}, i - 1){value} <=> get({items}, i){value})")

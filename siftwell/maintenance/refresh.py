@@ -9,18 +9,16 @@ from siftwell.operators import patches
 from siftwell.operators.documents import documents
 from siftwell.operators.joins import skew_safe_join
 from siftwell.schema import Index
-from siftwell.sources.scratch import materialize
+from siftwell.sources.scratch import cached, materialize
 from siftwell.sources.table import KeyedTable
 
 
 def changed_rows(index: Index, rows: DataFrame, changes: DataFrame) -> DataFrame:
     """The id of each row that the events touch, and its fields after them; all null if the row is gone."""
     row_id = index.id_column
-    accepted = patches.accepted_patches(patches.read_events(changes, index, strict=False))
-    events = materialize(patches.merge_patches(accepted, index))
-    touched = patches.initial_patches(documents(index, rows), index).join(events.select(row_id), row_id, "left_semi")
-    merged = patches.merge_patches(touched.unionByName(events), index)
-    return merged.select(row_id, *(field.column for field in index.fields if field.column != row_id))
+    with cached(patches.accepted_patches(patches.read_events(changes, index, strict=False))) as events:
+        merged = patches.merge_patches(patches.initial_patches(documents(index, rows), index), events, index)
+        return materialize(merged.select(row_id, *(field.column for field in index.fields if field.column != row_id)))
 
 
 def refresh_copies(table: KeyedTable, changed: DataFrame, on: str) -> DataFrame:
@@ -31,7 +29,7 @@ def refresh_copies(table: KeyedTable, changed: DataFrame, on: str) -> DataFrame:
     """
     copied = [name for name in changed.columns if name != on]
     current = table.read().withColumn("before", F.struct(*copied))
-    fresh = materialize(changed.select(on, F.struct(*copied).alias("_after")))
+    fresh = changed.select(on, F.struct(*copied).alias("_after"))
     stale = skew_safe_join(current, fresh, [on], table.key).where("NOT before <=> _after")
     rewritten = materialize(stale.drop(*copied).select("*", "_after.*").select(*current.columns))
     table.upsert(rewritten.drop("before"))

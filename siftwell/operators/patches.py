@@ -16,6 +16,7 @@ from siftwell.functions import decoding
 from siftwell.functions.logic import any_of
 from siftwell.operators.changes import VALUES, is_delete, names_column, soft_deletes, text_of, with_values
 from siftwell.operators.evaluation import evaluate_once
+from siftwell.operators.joins import narrow_to
 from siftwell.schema import Field, Index
 
 REASON = "reason"
@@ -78,15 +79,20 @@ def rejected_events(events: DataFrame, index: Index) -> DataFrame:
     return events.where(f"_event.{REASON} IS NOT NULL").select(index.id_column, "_event.*")
 
 
-def merge_patches(patches: DataFrame, index: Index) -> DataFrame:
-    """One patch per document. A removed document keeps a patch, which stops older events from bringing it back."""
-    latest = ["max(_written) AS _written", "max(_removed) AS _removed"]
+def merge_patches(stored: DataFrame, new: DataFrame, index: Index) -> DataFrame:
+    """One merged patch for each document that `new` touches. `new` may be read twice.
+
+    A removed document keeps a patch, which stops older events from bringing it back.
+    """
+    old = narrow_to(stored, new, index.id_column)
+    patches = old.selectExpr("*", "false AS _touched").unionByName(new.selectExpr("*", "true AS _touched"))
+    latest = ["bool_or(_touched) AS _touched", "max(_written) AS _written", "max(_removed) AS _removed"]
     surviving = [f"`{index.id_column}`", "_written", "_removed"]
     for stamp, field in _tracked(index).items():
         name = f"`{field.column}`"
         latest += [f"max_by({name}, {stamp}) AS {name}", f"max({stamp}) AS {stamp}"]
         surviving += [f"IF({stamp} <= _removed, NULL, {kept}) AS {kept}" for kept in (name, stamp)]
-    return patches.groupBy(index.id_column).agg(*map(F.expr, latest)).selectExpr(*surviving)
+    return patches.groupBy(index.id_column).agg(*map(F.expr, latest)).where("_touched").selectExpr(*surviving)
 
 
 def patched_documents(merged: DataFrame, index: Index) -> DataFrame:

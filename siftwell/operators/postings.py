@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from siftwell.errors import InvalidSearchError
 from siftwell.functions.proximity import Proximity, smallest_gap
-from siftwell.functions.text import token_set, tokenize, tokens
+from siftwell.functions.text import run_edges, token_set, tokenize, tokens
 from siftwell.operators.ranking import total_of
 from siftwell.operators.sizes import estimated_bytes, use_all_cores
 from siftwell.schema import Index
 from siftwell.sources.table import Table
 
-_MIN_BUCKETS = 8
+_MIN_BUCKETS = 16
 _MAX_BUCKETS = 16_384
 _SOURCE_BYTES_PER_BUCKET = 2**30
 
@@ -27,11 +27,10 @@ def _group_tokens(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
     All tokens of a document lie in one row, so they are grouped by sorting that row's array. Exploding and
     grouping them would shuffle every posting.
     """
-    is_edge = "NOT get(_sorted, i - 1)._tokens <=> get(_sorted, i)._tokens"
     marks = "slice(_sorted, _edges[_run] + 1, _end - _edges[_run])._marks"
     return (
         rows.selectExpr(*kept, "sort_array(arrays_zip(_tokens, _marks)) AS _sorted")
-        .selectExpr("*", f"filter(sequence(0, size(_sorted)), i -> {is_edge}) AS _edges")
+        .withColumn("_edges", run_edges("_sorted", "_tokens"))
         .selectExpr("*", "posexplode(slice(_edges, 2, size(_edges))) AS (_run, _end)")
         .selectExpr(*kept, "_sorted[_end - 1]._tokens AS term", f"{marks} AS marks")
     )

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from siftwell.errors import InvalidSearchError
 from siftwell.operators.joins import skew_safe_join
-from siftwell.operators.sizes import fits_broadcast
+from siftwell.operators.sizes import fits_broadcast, scan_tasks
 from siftwell.plans.paging import Page, SortKey
 from siftwell.sources.scratch import materialize
 
 SLICE = "_slice"
 
-# Up to this depth every task keeps its own best rows and one task merges them. Deeper pages are sorted in parallel.
-MAX_MERGED_DEPTH = 50_000
+# For a page, every task keeps its own best rows and one task merges them. If each would have to keep more than the
+# first limit, or all together would send more than the second, the rows are sorted in parallel instead.
+MAX_KEPT_PER_TASK = 50_000
+MAX_MERGED_ROWS = 100_000_000
 
 _LOTS_PER_PLACE = 4
 
@@ -34,7 +36,7 @@ def take_page(rows: DataFrame, order: Order, page: Page, total: Column | None =
         raise InvalidSearchError("a search needs a page")
     if taken := {"pos", "total"}.intersection(rows.columns):
         raise InvalidSearchError(f"a page adds pos and total, so the result cannot have a column {taken.pop()}")
-    if page.end > MAX_MERGED_DEPTH:
+    if page.end > MAX_KEPT_PER_TASK or page.end * scan_tasks(rows) > MAX_MERGED_ROWS:
         return numbered(rows, order).where(F.col("pos").between(page.offset + 1, page.end))
     on_page = rows.orderBy(*order).offset(page.offset).limit(page.size)
     pos = F.row_number().over(Window.orderBy(*order)).cast("bigint") + page.offset

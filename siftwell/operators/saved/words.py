@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.text import longest, token_set, tokens, usable_prefixes
+from siftwell.functions.text import longest, run_edges, token_set, tokens, usable_prefixes
 from siftwell.operators.evaluation import evaluate_once
 from siftwell.operators.joins import skew_safe_join
 from siftwell.operators.ranking import best_with_totals
@@ -24,7 +24,7 @@ def wanted_words(searches: DataFrame, words: Column) -> DataFrame:
 
 
 def having_all_words(documents: DataFrame, held: str, row_id: str, wanted: DataFrame) -> DataFrame:
-    """Pair each document with the `wanted` rows whose `_wanted` words are all in the document's array `held`.
+    """Pair each document with the `wanted` rows whose `_wanted` words are all among its distinct words `held`.
 
     A row meets only the documents that have its longest word, and its other words are checked within the pair.
     """
@@ -35,8 +35,8 @@ def having_all_words(documents: DataFrame, held: str, row_id: str, wanted: DataF
 
 
 def _candidates(documents: DataFrame, held: str, row_id: str, anchored: DataFrame, sized_like: DataFrame) -> DataFrame:
-    """Pair each document with the `anchored` rows whose `_anchor` word is in its array `held`."""
-    offers = documents.withColumn("_anchor", F.explode(F.array_distinct(held)))
+    """Pair each document with the `anchored` rows whose `_anchor` word is among its distinct words `held`."""
+    offers = documents.withColumn("_anchor", F.explode_outer(held))
     return skew_safe_join(offers, anchored, ["_anchor"], [row_id], sized_like=sized_like)
 
 
@@ -63,8 +63,8 @@ def ranked_word_searches(searches: DataFrame, rows: DataFrame, row_id: str, text
     wanted = _WordSets(searches, token_set("query_text"))
     documents = materialize(_occurrences(use_all_cores(rows.select(row_id, text)), row_id, text, wanted.vocabulary))
     most_words = wanted.searches.selectExpr("coalesce(max(size(_wanted)), 1)").first()[0]
-    # Sorting copies the terms out of the scan's buffers, where every access would decode them again.
-    decoded = documents.withColumn("_terms", F.sort_array("_terms"))
+    # Slicing copies the terms out of the scan's buffers, where every access would decode them again.
+    decoded = documents.withColumn("_terms", F.expr("slice(_terms, 1, size(_terms))"))
     paired = _candidates(decoded, "_terms", row_id, _weighted_sets(wanted, documents), wanted.searches)
     scored = evaluate_once(paired, score=_score(most_words)).where("score IS NOT NULL")
     best = best_with_totals(scored, "word_set", comparable("score"), SortKey(row_id), top, wanted.searches)
@@ -72,21 +72,25 @@ def ranked_word_searches(searches: DataFrame, rows: DataFrame, row_id: str, text
 
 
 def _occurrences(rows: DataFrame, row_id: str, text: str, vocabulary: DataFrame) -> DataFrame:
-    """Every row's `_length` in tokens and `_terms`, those of its tokens that are in the vocabulary, repeats kept."""
+    """Every row's `_length` in tokens and its distinct `_terms` from the vocabulary, with their `_counts`."""
     split = rows.select(row_id, tokens(text).alias("_tokens")).selectExpr(
         f"`{row_id}`", "size(_tokens) AS _length", "posexplode_outer(_tokens) AS (_place, term)"
     )
     searched = vocabulary.distinct().selectExpr("term", "term AS _searched")
-    # The first token stays in any case, so that a text without searched words still counts for the mean length.
     marked = skew_safe_join(split, searched, ["term"], [row_id], "left")
+    # The first token stays in any case, so that a text without searched words still counts for the mean length.
     kept = marked.where("_searched IS NOT NULL OR coalesce(_place, 0) = 0")
-    return kept.groupBy(row_id, "_length").agg(F.expr("collect_list(_searched) AS _terms"))
+    gathered = kept.groupBy(row_id, "_length").agg(F.expr("sort_array(collect_list(_searched)) AS _sorted"))
+    counts = "transform(slice(_edges, 2, size(_edges)), (edge, run) -> edge - _edges[run]) AS _counts"
+    return gathered.withColumn("_edges", run_edges("_sorted")).selectExpr(
+        f"`{row_id}`", "_length", "array_distinct(_sorted) AS _terms", counts
+    )
 
 
 def _weighted_sets(wanted: _WordSets, documents: DataFrame) -> DataFrame:
     """The sets whose words all occur somewhere, with their `_weights`, rarest first, and the `_mean_length`."""
     rarities = (
-        documents.selectExpr("explode(array_distinct(_terms)) AS term")
+        documents.selectExpr("explode(_terms) AS term")
         .groupBy("term")
         .agg(F.expr("count(*) AS df"))
         .withColumn("_all", documents.selectExpr("struct(count(*) AS documents, avg(_length) AS length)").scalar())
@@ -106,9 +110,8 @@ def _score(most_words: int) -> Column:
     """The BM25 score of a row for a set; null if the row lacks one of its words."""
 
     def part(weight: str) -> str:
-        tf = f"(size(_terms) - size(array_remove(_terms, {weight}.term)))"
-        worth = saturation_sql(tf, "_length", "_mean_length")
-        return f"IF(array_contains(_terms, {weight}.term), {weight}.idf * {worth}, NULL)"
+        tf = f"get(_counts, int(array_position(_terms, {weight}.term)) - 1)"
+        return f"{weight}.idf * {saturation_sql(tf, '_length', '_mean_length')}"
 
     if most_words > _MAX_UNROLLED:
         return F.expr(f"aggregate(_weights, 0D, (sum, weight) -> sum + {part('weight')})")
@@ -126,7 +129,7 @@ def prefix_searches(searches: DataFrame, rows: DataFrame, row_id: str, text: str
     wanted = _WordSets(searches, usable_prefixes(token_set("query_text")))
     lengths = wanted.vocabulary.selectExpr("collect_set(length(term))").scalar()
     starts = F.flatten(F.transform(token_set(text), lambda token: F.transform("_lengths", lambda n: F.left(token, n))))
-    documents = evaluate_once(rows, _lengths=lengths).select(*rows.columns, starts.alias("_starts"))
+    documents = evaluate_once(rows, _lengths=lengths).select(*rows.columns, F.array_distinct(starts).alias("_starts"))
     matches = having_all_words(documents, "_starts", row_id, wanted.sets).select("word_set", *rows.columns)
     best = best_with_totals(matches, "word_set", F.col(merit), descending(row_id), top, wanted.searches)
     return wanted.per_search(best)

@@ -21,6 +21,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def scan_tasks(rows: DataFrame) -> int:
+    """About how many tasks it takes to scan the tables behind the rows. Sources of unknown size do not count."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size())]
+    return sum(size // settings.filesMaxPartitionBytes() + 1 for size in sizes if size < settings.defaultSizeInBytes())
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input over the cores before costly work on each row. A large input is left where it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

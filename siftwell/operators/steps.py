@@ -14,6 +14,8 @@ from siftwell.operators.ranking import take_page
 from siftwell.plans.aggregation import Compute, EachTag, GroupBy, Keep, Load, Sort, Step
 from siftwell.plans.paging import Page
 
+_SORT_COPY = "_sort_"
+
 
 @dataclass(frozen=True)
 class Report:
@@ -52,7 +54,7 @@ class Report:
                 return Report(groups, keys or list(reducers), [*keys, *reducers])
             case Sort(keys):
                 # Copies, so that the order survives a later step that overwrites one of its fields.
-                copies = {f"_sort_{place}": key for place, key in enumerate(keys)}
+                copies = {f"{_SORT_COPY}{place}": key for place, key in enumerate(keys)}
                 rows = self.rows.withColumns({copy: F.col(key.name) for copy, key in copies.items()})
                 return replace(self, rows=rows, order=[key.direct(F.col(copy)) for copy, key in copies.items()])
         raise TypeError(f"not an aggregation step: {step!r}")
@@ -64,7 +66,9 @@ class Report:
 
     def page(self, page: Page) -> DataFrame:
         """One page of the report, with `pos` and `total`."""
-        return take_page(self.rows, [*self.order, *self.identity], page).select("pos", *self._shown, "total")
+        sort_copies = [name for name in self.rows.columns if name.startswith(_SORT_COPY)]
+        rows = self.rows.select(*dict.fromkeys([*self._shown, *self.identity, *sort_copies]))
+        return take_page(rows, [*self.order, *self.identity], page).select("pos", *self._shown, "total")
 
     @property
     def _shown(self) -> list[str]:

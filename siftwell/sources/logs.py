@@ -10,6 +10,8 @@ from siftwell.sources.table import Table
 
 MAX_FILES_PER_BATCH = 10_000
 
+_MIN_SEGMENT_ROWS = 5_000
+
 
 def follow(spark: SparkSession, folder: str, schema: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """Stream the files that are in a folder, and those that arrive in it later."""
@@ -27,10 +29,17 @@ def replay(spark: SparkSession, path: str, schema: str, work_dir: str, batches:
     if files < batches:
         segments = Table(spark, work_dir)
         if not segments.exists():
-            segments.replace(log, options={"maxRecordsPerFile": math.ceil(log.count() / batches)})
+            segments.replace(log, options={"maxRecordsPerFile": _segment_rows(spark, log.count(), batches)})
         (path,) = segments.folders()
         files = len(segments.read().inputFiles())
     files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(files / batches)))
     # A stream takes a single file only in the form of a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return follow(spark, f"{parent}{slash}{{{name}}}", schema, files_per_batch)
+
+
+def _segment_rows(spark: SparkSession, rows: int, batches: int) -> int:
+    """The segment size that gives each batch one segment per core, unless those would be tiny."""
+    per_batch = math.ceil(rows / batches)
+    segments = max(1, min(spark.sparkContext.defaultParallelism, per_batch // _MIN_SEGMENT_ROWS))
+    return math.ceil(per_batch / segments)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from siftwell.functions.cleaning import null_word_to_null
 from siftwell.functions.text import token_set
 from siftwell.operators import changes
+from siftwell.operators.joins import narrow_to
 from siftwell.operators.saved.words import having_all_words, wanted_words
 from siftwell.schema import Index
 from siftwell.sources.scratch import cached
@@ -49,7 +50,7 @@ class SearchAlerts(Consumer):
         texts = self._texts.written(label).withColumn("text", token_set("text"))
         facts = having_all_words(texts, "text", "seq", self._searches).selectExpr(*key, "seq", "1 AS new", "0L AS old")
         if self._alerts.exists():
-            earlier = self._alerts.all_versions().join(texts.select(row_id).distinct(), row_id, "left_semi")
+            earlier = narrow_to(self._alerts.all_versions(), texts, row_id)
             facts = facts.unionByName(earlier.selectExpr(*key, "first_seq AS seq", "0 AS new", "events AS old"))
         # An alert's count only ever rises, so the greatest one among its versions is the current one.
         merged = facts.groupBy(*key).agg(*map(F.expr, ["min(seq) AS first_seq", "sum(new) AS new", "max(old) AS old"]))

@@ -47,16 +47,13 @@ class LiveIndex(Consumer):
         return patches.read_events(events, self.index, self._strict)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        row_id = self.index.id_column
         with cached(batch):
             if self._strict:
                 self._quarantine.append(patches.rejected_events(batch, self.index), label)
             accepted = patches.accepted_patches(batch)
-            if self._state.exists():
-                # Superseded versions lose the merge anyway, so they need not be sorted out first.
-                stored = self._state.all_versions().join(accepted.select(row_id).distinct(), row_id, "left_semi")
-                accepted = stored.unionByName(accepted)
-            self._state.upsert(patches.merge_patches(accepted, self.index), label)
+            # Superseded versions lose the merge anyway, so they need not be sorted out first.
+            stored = self._state.all_versions() if self._state.exists() else accepted.limit(0)
+            self._state.upsert(patches.merge_patches(stored, accepted, self.index), label)
 
 
 class DerivedTable(LiveIndex):

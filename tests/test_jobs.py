@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -183,6 +184,13 @@ def test_a_page_is_taken_without_sorting_all_matches(spark, small_data_dir):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan and "hashpartitioning" not in plan
 
 
+def test_the_examples_in_the_readme_run(spark, small_data_dir, tmp_path):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    names = {"spark": spark, "data_dir": small_data_dir, "out_dir": str(tmp_path)}
+    exec("\n".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL)), names)
+    assert not names["live"].documents().isEmpty()
+
+
 def test_command_line(spark, small_data_dir, tmp_path, capsys):
     main([])
     assert capsys.readouterr().out.count("\n") == len(JOBS)

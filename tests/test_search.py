@@ -23,12 +23,13 @@ from siftwell import (
     Tag,
     Text,
 )
+from siftwell.operators import ranking
 from siftwell.operators.facets import facet_counts
 from siftwell.operators.page_export import export_pages, read_page
 from siftwell.operators.references import load_references
 from siftwell.schema import entity_key_prefix
 from siftwell.sources.table import Table
-from tests.support import assert_same_rows, column, frame
+from tests.support import assert_same_rows, column, frame, plan_of
 
 FIELDS = [Field("n", FieldType.INTEGER), Field("name", FieldType.TEXT), Field("team", FieldType.REFERENCE)]
 INDEX = Index("user", "id", [*FIELDS, Field("gone", FieldType.DELETE_FLAG)], key_prefix="u:", soft_delete="gone")
@@ -79,6 +80,13 @@ def test_a_very_deep_page_is_sorted_in_parallel(spark):
     assert_same_rows(page.select("pos", "id", "total"), [(60_001 + k, 69_993 - 7 * k, 70_000) for k in range(3)])
 
 
+def test_a_page_of_too_many_tasks_is_sorted_in_parallel(users, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_MERGED_ROWS", 3)
+    page = users.keys(Query().sort_by("n"), Page(2, 2))
+    assert "TakeOrderedAndProject" not in plan_of(page)
+    assert_same_rows(page, [("u:1", 3, 4), ("u:3", 4, 4)])
+
+
 def test_soft_deleted_rows_by_scope(users):
     def total(collection, query):
         return collection.count(query).first().total
