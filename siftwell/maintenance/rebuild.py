@@ -6,7 +6,7 @@ import math
 import time
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.errors import StalledRebuildError
@@ -79,16 +79,19 @@ def rebuild(
     recorded = checkpoint.last_id()
     last_id = start_after if recorded is None else recorded
     documents = encode_pairs(index, rows)
-    # Batches share no key, so each can be merged with the store as it was at the start.
-    before = under_prefix(store.read(), index.key_prefix).select(DOC_KEY, F.col(PAIRS).alias("_before"))
+    # Batches share no key, so each can be merged with its own part of the store as that was at the start.
+    id_in_key = F.substr(DOC_KEY, F.lit(len(index.key_prefix) + 1)).try_cast("bigint").alias(SOURCE_ID)
+    before = under_prefix(store.read(), index.key_prefix).select(DOC_KEY, F.col(PAIRS).alias("_before"), id_in_key)
 
-    def after(row_id: int | None) -> DataFrame:
-        return documents if row_id is None else documents.where(F.col(SOURCE_ID) > row_id)
-
-    for end in (batch_ends or even_batches())(after(last_id).select(SOURCE_ID)):
+    for end in (batch_ends or even_batches())(documents.where(_is_after(last_id)).select(SOURCE_ID)):
         if last_id is not None and end <= last_id:
             raise StalledRebuildError(f"the rebuild of {index.name} does not advance from id {last_id} to {end}")
-        batch = after(last_id).where(F.col(SOURCE_ID) <= end).join(before, DOC_KEY, "left")
+        in_batch = _is_after(last_id) & ~_is_after(end)
+        batch = documents.where(in_batch).join(before.where(in_batch).drop(SOURCE_ID), DOC_KEY, "left")
         store.upsert(batch.withColumn(PAIRS, overlay_pairs(F.col("_before"), F.col(PAIRS))).drop("_before"))
         checkpoint.record(last_id := end)
     checkpoint.clear()
+
+
+def _is_after(row_id: int | None) -> Column:
+    return F.lit(True) if row_id is None else F.col(SOURCE_ID) > row_id

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from siftwell.functions import decoding
 from siftwell.functions.parsing import parse_object
 from siftwell.operators.evaluation import evaluate_once
-from siftwell.operators.joins import skew_safe_join
+from siftwell.operators.joins import join_rules
 from siftwell.operators.net_writes import net_writes
 from siftwell.schema import Index
 
@@ -71,7 +71,7 @@ def route_changes(changes: DataFrame, definitions: DataFrame, flag: str = "soft_
     cannot flag, `write`, or `skip` for an update of columns that are not indexed.
     """
     indexed = definitions.selectExpr("index_name AS entity", "field_defs.name AS _indexed")
-    joined = with_values(skew_safe_join(changes, indexed, ["entity"], ["seq"], "left"))
+    joined = with_values(join_rules(changes, indexed, ["entity"], ["seq"], "left"))
     route = (
         F.when(F.isnull("_indexed"), "no_index")
         .when(is_delete(), "delete")

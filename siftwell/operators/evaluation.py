@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that later filters and lambdas use without computing them again."""
+    """Add or replace columns that later filters and lambdas use without computing them again."""
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.withColumn("_once", values).select("*", F.inline(F.array("_once"))).drop("_once")
+    return rows.withColumn("_once", values).drop(*columns).select("*", F.inline(F.array("_once"))).drop("_once")
 
 
 def where_last(rows: DataFrame, condition: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.operators.sizes import fits_broadcast
+from siftwell.operators.sizes import fits_broadcast, rules_fit_broadcast
 from siftwell.sources.scratch import materialize
 
 # Keys with at least this share of the rows are salted. Adaptive execution splits the milder skew that remains.
@@ -17,23 +17,15 @@ _MIN_SALTS = 64
 
 
 def skew_safe_join(
-    rows: DataFrame,
-    side: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    sized_like: DataFrame | None = None,
+    rows: DataFrame, side: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows, of which any number may share a key, to a side. `how` is inner, left, left_semi or left_anti.
 
     A side that passes the size check is broadcast, so the rows do not move. Beyond that size, one pass finds the
     hot keys, of which there are at most 1 / HOT_KEY_SHARE. Their rows are spread over all partitions by a hash of
     the `spread_by` columns, which a retried task computes the same, and only their side rows are repeated.
-
-    `sized_like` stands in for the side in the size check. Give it where the side comes out of a join but is known to
-    be about as large as some table.
     """
-    if fits_broadcast(side if sized_like is None else sized_like):
+    if fits_broadcast(side):
         return rows.join(F.broadcast(side), list(on), how)
     key = F.xxhash64(*on)
     hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
@@ -48,6 +40,27 @@ def skew_safe_join(
     return salted_rows.join(salted_side, [*on, "_salt"], how).drop("_salt")
 
 
+def join_rules(
+    rows: DataFrame,
+    rules: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """`skew_safe_join` for a side that does not grow with the documents, such as saved searches or definitions.
+
+    Shuffling every document, or every token, to meet a few rules would be out of all proportion. So they have a size
+    limit of their own, which also holds in a session that has automatic broadcasts turned off.
+
+    `sized_like` stands in for the rules in the size check. Give it where they come out of a join, and so have no useful
+    estimate, but are known to have about one row for each row of some table.
+    """
+    if rules_fit_broadcast(rules if sized_like is None else sized_like):
+        return rows.join(F.broadcast(rules), list(on), how)
+    return skew_safe_join(rows, rules, on, spread_by, how)
+
+
 def join_to_page(page: DataFrame, table: DataFrame, on: str) -> DataFrame:
     """Left-join a table with a unique key to one result page, without shuffling the table.
 
@@ -67,12 +80,12 @@ def narrow_to(table: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return table if fits_broadcast(table) else table.join(materialize(keys.select(on).distinct()), on, "left_semi")
 
 
-def join_by_prefix(rows: DataFrame, side: DataFrame, text: str, prefix: str) -> DataFrame:
-    """Pair each row with the side rows whose `prefix` column starts its `text` column.
+def join_by_prefix(rows: DataFrame, rules: DataFrame, text: str, prefix: str) -> DataFrame:
+    """Pair each row with the rules whose `prefix` column starts its `text` column.
 
     The text is cut at each prefix length in use, which makes it an equi-join instead of a test of all pairs.
     """
-    lengths = side.select(F.collect_set(F.length(prefix))).scalar()
+    lengths = rules.select(F.collect_set(F.length(prefix))).scalar()
     cut = (
         rows.withColumn("_lengths", lengths)
         .withColumn("_length", F.explode_outer("_lengths"))
@@ -80,4 +93,4 @@ def join_by_prefix(rows: DataFrame, side: DataFrame, text: str, prefix: str) ->
         .withColumn(prefix, F.left(text, "_length"))
         .drop("_lengths", "_length")
     )
-    return skew_safe_join(cut, side, [prefix], spread_by=[text])
+    return join_rules(cut, rules, [prefix], spread_by=[text])

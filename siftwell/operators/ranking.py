@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.errors import InvalidSearchError
-from siftwell.operators.joins import skew_safe_join
+from siftwell.operators.joins import join_rules
 from siftwell.operators.sizes import fits_broadcast, scan_tasks
 from siftwell.plans.paging import Page, SortKey
 from siftwell.sources.scratch import materialize
@@ -119,6 +119,6 @@ def best_with_totals(
         .groupBy(group)
         .agg(F.expr("sum(_size) AS total"), F.expr(f"get(sort_array(collect_list(_best), false), {count - 1}) AS _bar"))
     )
-    contenders = skew_safe_join(rated, bars, [group], [tie.name], sized_like=groups).where("nvl(_merit >= _bar, true)")
+    contenders = join_rules(rated, bars, [group], [tie.name], sized_like=groups).where("nvl(_merit >= _bar, true)")
     order = [F.desc("_merit"), tie.direct(F.col(tie.name))]
     return top_per_group(contenders, [group], order, count).drop("_merit", "_bar")

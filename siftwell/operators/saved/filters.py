@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftwell.operators.joins import skew_safe_join
+from siftwell.operators.joins import join_rules
 from siftwell.operators.ranking import SLICE, range_slices, slice_offsets
 from siftwell.operators.saved.validation import HAS_VALID_PAGE
 from siftwell.sources.scratch import materialize
@@ -49,7 +49,7 @@ def filter_searches(
 
     offers = sliced.select("*", F.posexplode(boxes.row_buckets()).alias("_axis", "_bucket"))
     anchored = shapes.selectExpr("* EXCEPT (_anchor)", "_anchor.axis AS _axis", "explode(_anchor.buckets) AS _bucket")
-    matches = skew_safe_join(offers, anchored, ["_axis", "_bucket"], ["_id"]).where(boxes.holds())
+    matches = join_rules(offers, anchored, ["_axis", "_bucket"], ["_id"]).where(boxes.holds())
     sizes = matches.groupBy("search_id", "_skip", "_end", SLICE).agg(F.expr("count(*) AS _size"))
     on_page = "_before < _end AND _skip < _before + _size"
     slices = materialize(slice_offsets(sizes, ["search_id"]).where(f"_before = 0 OR {on_page}"))
@@ -57,7 +57,7 @@ def filter_searches(
     wanted = shapes.drop("_anchor").join(slices.where(on_page).select("search_id", SLICE, "_before"), "search_id")
     place = F.col("_before") + F.row_number().over(Window.partitionBy("search_id", SLICE).orderBy("_id"))
     listed = (
-        skew_safe_join(sliced, wanted, [SLICE], ["_id"], sized_like=shapes)
+        join_rules(sliced, wanted, [SLICE], ["_id"], sized_like=shapes)
         .where(boxes.holds())
         .withColumn("_place", place)
         .where("_skip < _place AND _place <= _end")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions import geo
-from siftwell.operators.joins import skew_safe_join
+from siftwell.operators.joins import join_rules
 from siftwell.operators.ranking import best_with_totals
 from siftwell.plans.paging import SortKey
 
@@ -56,7 +56,7 @@ def radius_searches(searches: DataFrame, rows: DataFrame, row_id: str, location:
         .selectExpr(f"`{row_id}`", "_point", "_edge", *(f"floor(_{axis} / _edge) AS _cell_{axis}" for axis in _AXES))
     )
     matches = (
-        skew_safe_join(cells, covered, _CELL, [row_id])
+        join_rules(cells, covered, _CELL, [row_id])
         .withColumn("distance_m", geo.distance_m(F.col("_point"), F.col("_centre")))
         .where("distance_m <= _radius_m")
         .select("search_id", row_id, "distance_m")

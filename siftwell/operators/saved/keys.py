@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwell.operators.joins import join_rules
 from siftwell.schema import DOC_KEY
 
 
@@ -20,5 +21,5 @@ def key_searches(searches: DataFrame, matches: DataFrame) -> DataFrame:
         "search_id", f"explode(sequence(0, {shards - 1})) AS _shard"
     )
     sharded = matches.withColumn("_shard", F.pmod(F.hash(DOC_KEY), F.lit(shards)))
-    every = sharded.join(unrestricted, "_shard").drop("_shard")
-    return matches.join(listed, DOC_KEY).unionByName(every).select("search_id", *matches.columns)
+    every = join_rules(sharded, unrestricted, ["_shard"], [DOC_KEY]).drop("_shard")
+    return join_rules(matches, listed, [DOC_KEY], [DOC_KEY]).unionByName(every).select("search_id", *matches.columns)

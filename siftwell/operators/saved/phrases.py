@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.text import tokens
-from siftwell.operators.joins import skew_safe_join
+from siftwell.operators.joins import join_rules
 from siftwell.operators.sizes import use_all_cores
 
 
@@ -35,10 +35,10 @@ def phrase_counts(searches: DataFrame, rows: DataFrame, row_id: str, fields: Seq
         .selectExpr("*", "posexplode(_tokens) AS (_place, _opening)")
         .selectExpr(f"`{row_id}`", "_field", "_opening", "slice(_tokens, _place + 1, _longest) AS _ahead")
     )
-    runs = skew_safe_join(places, openings, ["_opening"], [row_id]).selectExpr(
+    runs = join_rules(places, openings, ["_opening"], [row_id]).selectExpr(
         f"`{row_id}`", "_field", "array_join(slice(_ahead, 1, _length), ' ') AS phrase"
     )
-    found = skew_safe_join(runs, phrases.select("phrase"), ["phrase"], [row_id], "left_semi")
+    found = join_rules(runs, phrases.select("phrase"), ["phrase"], [row_id], "left_semi")
 
     names = [f"in_{field}" for field in fields]
     counts = (

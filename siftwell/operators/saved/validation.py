@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.text import usable_prefixes, words
-from siftwell.operators.joins import skew_safe_join
+from siftwell.operators.joins import join_rules
 from siftwell.plans.paging import MAX_PAGE_SIZE
 
 HAS_VALID_PAGE = f"coalesce(page_no >= 1 AND page_size BETWEEN 1 AND {MAX_PAGE_SIZE}, false)"
@@ -26,7 +26,7 @@ def validate_searches(searches: DataFrame, definitions: DataFrame) -> DataFrame:
     entities = definitions.where("entity_columns IS NOT NULL").selectExpr(
         "index_name AS entity", "entity_columns", "field_defs"
     )
-    checked = skew_safe_join(searches, entities, ["entity"], ["search_id"], "left").withColumn(
+    checked = join_rules(searches, entities, ["entity"], ["search_id"], "left").withColumn(
         "_fault", F.expr(f"IF(entity_columns IS NULL, NULL, {_FIRST_FAULT})")
     )
     verdict = (

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.text import longest, run_edges, token_set, tokens, usable_prefixes
 from siftwell.operators.evaluation import evaluate_once
-from siftwell.operators.joins import skew_safe_join
+from siftwell.operators.joins import join_rules, skew_safe_join
 from siftwell.operators.ranking import best_with_totals
 from siftwell.operators.scoring import comparable, idf_sql, saturation_sql
-from siftwell.operators.sizes import use_all_cores
+from siftwell.operators.sizes import rules_fit_broadcast, use_all_cores
 from siftwell.plans.paging import SortKey, descending
 from siftwell.sources.scratch import materialize
 
@@ -36,8 +36,11 @@ def having_all_words(documents: DataFrame, held: str, row_id: str, wanted: DataF
 
 def _candidates(documents: DataFrame, held: str, row_id: str, anchored: DataFrame, sized_like: DataFrame) -> DataFrame:
     """Pair each document with the `anchored` rows whose `_anchor` word is among its distinct words `held`."""
-    offers = documents.withColumn("_anchor", F.explode_outer(held))
-    return skew_safe_join(offers, anchored, ["_anchor"], [row_id], sized_like=sized_like)
+    if rules_fit_broadcast(sized_like):
+        return documents.withColumn("_anchor", F.explode_outer(held)).join(F.broadcast(anchored), "_anchor")
+    # A shuffle would copy a document's words once for each of them. So the words travel alone, and it follows once.
+    offers = documents.select(row_id, F.explode_outer(held).alias("_anchor"))
+    return skew_safe_join(offers, anchored, ["_anchor"], [row_id]).join(documents, row_id)
 
 
 class _WordSets:
@@ -50,8 +53,8 @@ class _WordSets:
 
     def per_search(self, results: DataFrame) -> DataFrame:
         """Turn ranked results per `word_set` into results per `search_id`."""
-        owners = skew_safe_join(self.searches, self.sets, ["_wanted"], ["search_id"]).drop("_wanted")
-        return skew_safe_join(results, owners, ["word_set"], ["pos"], sized_like=self.searches).drop("word_set")
+        owners = join_rules(self.searches, self.sets, ["_wanted"], ["search_id"]).drop("_wanted")
+        return join_rules(results, owners, ["word_set"], ["pos"], sized_like=self.searches).drop("word_set")
 
 
 def ranked_word_searches(searches: DataFrame, rows: DataFrame, row_id: str, text: str, top: int) -> DataFrame:
@@ -77,7 +80,7 @@ def _occurrences(rows: DataFrame, row_id: str, text: str, vocabulary: DataFrame)
         f"`{row_id}`", "size(_tokens) AS _length", "posexplode_outer(_tokens) AS (_place, term)"
     )
     searched = vocabulary.distinct().selectExpr("term", "term AS _searched")
-    marked = skew_safe_join(split, searched, ["term"], [row_id], "left")
+    marked = join_rules(split, searched, ["term"], [row_id], "left")
     # The first token stays in any case, so that a text without searched words still counts for the mean length.
     kept = marked.where("_searched IS NOT NULL OR coalesce(_place, 0) = 0")
     gathered = kept.groupBy(row_id, "_length").agg(F.expr("sort_array(collect_list(_searched)) AS _sorted"))
@@ -98,7 +101,7 @@ def _weighted_sets(wanted: _WordSets, documents: DataFrame) -> DataFrame:
     )
     words = wanted.sets.selectExpr("word_set", "size(_wanted) AS _words", "explode(_wanted) AS term")
     return (
-        skew_safe_join(words, rarities, ["term"], ["word_set"], sized_like=wanted.searches)
+        join_rules(words, rarities, ["term"], ["word_set"], sized_like=wanted.searches)
         .groupBy("word_set", "_words", "_mean_length")
         .agg(F.expr("sort_array(collect_list(struct(idf, term)), false) AS _weights"))
         .where("size(_weights) = _words")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Tables of rules, such as saved searches and index definitions, are broadcast up to this size.
+MAX_RULE_BYTES = 16 * 2**20
+
 # A compressed input below this size per core cannot keep the cores busy, as a scan never splits a row group.
 _SMALL_BYTES_PER_CORE = 4 * 2**20
 # Below this size, one core is done before a shuffle would be.
@@ -21,6 +24,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def rules_fit_broadcast(rules: DataFrame) -> bool:
+    """Whether a table of rules is within `MAX_RULE_BYTES`."""
+    return estimated_bytes(rules) <= MAX_RULE_BYTES
+
+
 def scan_tasks(rows: DataFrame) -> int:
     """About how many tasks it takes to scan the tables behind the rows. Sources of unknown size do not count."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.text import token_set, tokens
-from siftwell.operators.joins import skew_safe_join
+from siftwell.operators.joins import join_rules
 from siftwell.schema import Index
 from siftwell.sources.scratch import pin
 
@@ -38,7 +38,7 @@ def click_cells(feedback: DataFrame, searches: DataFrame, index: Index, rows: Da
         .agg(F.expr("count(*) AS examples"), F.expr("count_if(clicked) AS positives"))
     )
     asked = searches.select("search_id", token_set("query_text").alias("_words")).where("size(_words) > 0")
-    shown = skew_safe_join(pairs, asked, ["search_id"], [row_id]).join(rows.select(row_id, *fields), row_id)
+    shown = join_rules(pairs, asked, ["search_id"], [row_id]).join(rows.select(row_id, *fields), row_id)
     shares = F.array(*(F.size(F.array_intersect(tokens(field), "_words")) / F.size("_words") for field in fields))
     return shown.groupBy(shares.alias("shares")).agg(
         F.expr("sum(examples) AS examples"), F.expr("sum(positives) AS positives")

@@ -6,11 +6,14 @@ import os
 
 import pytest
 
+from siftwell.operators import sizes
 from siftwell.session import get_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Hundreds of tiny queries are over before the JVM's optimizing compiler could pay off.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -33,12 +36,13 @@ def small_data_dir():
 
 
 @pytest.fixture
-def at_scale(spark):
+def at_scale(spark, monkeypatch):
     """Make small inputs take the paths of large ones: nothing is broadcast, and no partitions are merged."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
+    monkeypatch.setattr(sizes, "MAX_RULE_BYTES", -1)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
