@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.logic import all_of, any_of
 
+# The earth's mean radius, the units that a radius may have, and the precision of a stored point.
 EARTH_RADIUS_M = 6371008.8
 METRES_PER_UNIT = {"m": 1.0, "km": 1000.0, "mi": 1609.344, "ft": 0.3048}
 STORED_DECIMALS = 6

@@ -50,18 +50,17 @@ class _English(Language):
         return {stem, stem + stem[-1:], re.sub("i$", "y", stem)}
 
 
+# The regular endings of nouns, adjectives and verbs in each language.
+_ENGLISH = "e ed es ing ings s"
+_GERMAN = "e em en er ern es est et s"
+_FRENCH = "aient ais ait ant e ent er es ez s x é ée ées és"
+_SPANISH = "a aba ada adas ado ados amos an ando ar aron as e emos en er es ida idas ido idos iendo ir o os"
+
 LANGUAGES = (
-    _English(("en", "english"), ("e", "ed", "es", "ing", "ings", "s")),
-    Language(("de", "german"), ("e", "em", "en", "er", "ern", "es", "est", "et", "s")),
-    Language(
-        ("fr", "french"),
-        ("aient", "ais", "ait", "ant", "e", "ent", "er", "es", "ez", "s", "x", "é", "ée", "ées", "és"),
-    ),
-    Language(
-        ("es", "spanish"),
-        ("a", "aba", "ada", "adas", "ado", "ados", "amos", "an", "ando", "ar", "aron", "as", "e", "emos", "en", "er",
-         "es", "ida", "idas", "ido", "idos", "iendo", "ir", "o", "os"),
-    ),
+    _English(("en", "english"), tuple(_ENGLISH.split())),
+    Language(("de", "german"), tuple(_GERMAN.split())),
+    Language(("fr", "french"), tuple(_FRENCH.split())),
+    Language(("es", "spanish"), tuple(_SPANISH.split())),
 )
 
 

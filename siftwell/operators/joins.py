@@ -21,12 +21,19 @@ def skew_safe_join(
 ) -> DataFrame:
     """Join rows, of which any number may share a key, to a side. `how` is inner, left, left_semi or left_anti.
 
-    A side that passes the size check is broadcast, so the rows do not move. Beyond that size, one pass finds the
-    hot keys, of which there are at most 1 / HOT_KEY_SHARE. Their rows are spread over all partitions by a hash of
-    the `spread_by` columns, which a retried task computes the same, and only their side rows are repeated.
+    A side that passes the size check is broadcast, so the rows do not move. If instead the rows pass it, their keys are
+    broadcast, so only the part of the side that they need moves. Otherwise the hot keys are salted by a hash of the
+    `spread_by` columns, which a retried task computes the same.
     """
     if fits_broadcast(side):
         return rows.join(F.broadcast(side), list(on), how)
+    if fits_broadcast(rows):
+        return rows.join(side.join(F.broadcast(rows.select(*on).distinct()), list(on), "left_semi"), list(on), how)
+    return _salted_join(rows, side, on, spread_by, how)
+
+
+def _salted_join(rows: DataFrame, side: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str) -> DataFrame:
+    """One pass finds the hot keys, at most 1 / HOT_KEY_SHARE. Only their rows are spread and their side repeated."""
     key = F.xxhash64(*on)
     hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -2,5 +2,6 @@
 
 The searches stay a DataFrame and meet the documents in an equi-join on a key that every match must share with its
 search: a term, a prefix, a value bucket, a grid cell or a document key. The documents are therefore scanned a fixed
-number of times however many searches there are, and only candidates are checked.
+number of times however many searches there are, and only candidates are checked. Searches in the search syntax have
+no such key; see `raw`.
 """

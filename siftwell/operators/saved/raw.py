@@ -1,17 +1,21 @@
-"""Saved searches in the search syntax."""
+"""Saved searches in the search syntax.
+
+Free-form conditions share no key that they could be joined on. Instead, their distinct texts are compiled into
+filters, a bounded number at a time, and each such chunk is one scan of the documents.
+"""
 
 from __future__ import annotations
 
 import itertools
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.errors import InvalidSearchError
 from siftwell.functions.logic import any_of
 from siftwell.operators.ranking import top_per_group
-from siftwell.operators.saved.validation import HAS_VALID_PAGE
+from siftwell.operators.saved.validation import HAS_VALID_PAGE, PAGE_BOUNDS
 from siftwell.operators.sizes import use_all_cores
 from siftwell.plans.scope import Scope
 from siftwell.plans.syntax import read_search
@@ -19,53 +23,29 @@ from siftwell.schema import Index
 from siftwell.sources.scratch import scratch_folder
 from siftwell.sources.table import Table
 
-# This many search texts are compiled into one scan. It bounds both the size of a plan and the texts held at a time.
 SEARCHES_PER_SCAN = 64
 
 
 def raw_searches(searches: DataFrame, index: Index, rows: DataFrame) -> DataFrame:
     """For each search (`query_text`, `page_no`, `page_size`), its `total` and `page_ids`, or else an `error`.
 
-    Matches that have more of the search's terms, optional ones included, come first, and ties go by id. Free-form
-    conditions share no key that they could be joined on, so the distinct texts become the columns of a few scans.
+    Matches that have more of the search's terms, optional ones included, come first, and ties go by id.
     """
-    spark, row_id = rows.sparkSession, index.id_column
-    asked = searches.selectExpr(
-        "search_id",
-        f"IF({HAS_VALID_PAGE}, coalesce(query_text, ''), NULL) AS _text",
-        "(bigint(page_no) - 1) * page_size AS _skip",
-        "bigint(page_no) * page_size AS _end",
-    )
-    scope = Scope(index, rows.schema)
-    prepared = scope.with_derived(use_all_cores(rows))
-    found = Table(spark, scratch_folder(spark, "raw-searches"), initial=_matches(prepared, row_id, {}).limit(0))
-    errors = Table(spark, scratch_folder(spark, "raw-errors"), initial=_errors(asked, {}).limit(0))
-
-    deepest = 1
-    texts = asked.where("_text IS NOT NULL").groupBy("_text").agg(F.max("_end"))
-    for chunk in itertools.batched(texts.toLocalIterator(), SEARCHES_PER_SCAN):
-        ranks, refused = {}, {}
-        for text, end in chunk:
-            deepest = max(deepest, end)
-            try:
-                ranks[text] = _rank(scope, text)
-            except InvalidSearchError as error:
-                refused[text] = str(error)
-        if ranks:
-            found.append(_matches(prepared, row_id, ranks))
-        if refused:
-            errors.append(_errors(asked, refused))
+    row_id = index.id_column
+    asked = searches.selectExpr("search_id", f"IF({HAS_VALID_PAGE}, nvl(query_text, ''), NULL) AS _text", *PAGE_BOUNDS)
+    with_page = asked.where("_text IS NOT NULL")
+    matches, errors = _scan(with_page.select("_text").distinct(), index, rows)
 
-    best = top_per_group(found.read(), ["_text"], [F.desc("_rank"), row_id], deepest)
+    deepest = with_page.selectExpr("coalesce(max(_end), 1)").first()[0]
     pages = (
-        asked.join(best, "_text")
-        .where("_skip < pos AND pos <= _end")
+        with_page.selectExpr("search_id", "_text", "explode(sequence(_skip + 1, _end)) AS pos")
+        .join(top_per_group(matches, ["_text"], [F.desc("_rank"), row_id], deepest), ["_text", "pos"])
         .groupBy("search_id")
         .agg(F.sort_array(F.collect_list(F.struct("pos", row_id)))[row_id].alias("page_ids"))
     )
-    totals = found.read().groupBy("_text").agg(F.expr("count(*) AS total"))
+    totals = matches.groupBy("_text").agg(F.expr("count(*) AS total"))
     return (
-        asked.join(totals.unionByName(errors.read(), allowMissingColumns=True), "_text", "left")
+        asked.join(totals.unionByName(errors, allowMissingColumns=True), "_text", "left")
         .join(pages, "search_id", "left")
         .withColumn("error", F.expr("IF(_text IS NULL, 'the page is missing or not valid', error)"))
         .selectExpr(
@@ -77,6 +57,28 @@ def raw_searches(searches: DataFrame, index: Index, rows: DataFrame) -> DataFram
     )
 
 
+def _scan(texts: DataFrame, index: Index, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The matches of the texts that can be run, with their `_rank`, and the `error` of each other text."""
+    spark, scope = rows.sparkSession, Scope(index, rows.schema)
+    prepared = scope.with_derived(use_all_cores(rows))
+    folder = scratch_folder(spark, "raw-searches")
+    matches = Table(spark, f"{folder}/matches", initial=_matches(prepared, index.id_column, {}).limit(0))
+    errors = Table(spark, f"{folder}/errors", initial=_errors(spark, {}).limit(0))
+
+    for chunk in itertools.batched(texts.toLocalIterator(), SEARCHES_PER_SCAN):
+        ranks, refused = {}, {}
+        for (text,) in chunk:
+            try:
+                ranks[text] = _rank(scope, text)
+            except InvalidSearchError as error:
+                refused[text] = str(error)
+        if ranks:
+            matches.append(_matches(prepared, index.id_column, ranks))
+        if refused:
+            errors.append(_errors(spark, refused))
+    return matches.read(), errors.read()
+
+
 def _rank(scope: Scope, text: str) -> Column:
     """The number of the search's terms that a matching row has; null for a row that does not match."""
     search = read_search(text)
@@ -93,6 +95,6 @@ def _matches(rows: DataFrame, row_id: str, ranks: dict[str, Column]) -> DataFram
     return ranked.select(row_id, F.inline(F.arrays_zip(texts, "_ranks")).alias("_text", "_rank")).where("_rank >= 0")
 
 
-def _errors(asked: DataFrame, refused: dict[str, str]) -> DataFrame:
+def _errors(spark: SparkSession, refused: dict[str, str]) -> DataFrame:
     messages = F.create_map(*map(F.lit, itertools.chain.from_iterable(refused.items()))).cast("map<string,string>")
-    return asked.sparkSession.range(1).select(F.explode(messages).alias("_text", "error"))
+    return spark.range(1).select(F.explode(messages).alias("_text", "error"))

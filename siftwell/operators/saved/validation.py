@@ -10,6 +10,8 @@ from siftwell.operators.joins import join_rules
 from siftwell.plans.paging import MAX_PAGE_SIZE
 
 HAS_VALID_PAGE = f"coalesce(page_no >= 1 AND page_size BETWEEN 1 AND {MAX_PAGE_SIZE}, false)"
+# The number of matches before a search's page, and the place of the last one on it.
+PAGE_BOUNDS = ("(bigint(page_no) - 1) * page_size AS _skip", "bigint(page_no) * page_size AS _end")
 
 _FIRST_FAULT = """get(filter(transform(filters, entry -> struct(entry.field, CASE
     WHEN array_position(entity_columns, entry.field) = 0 THEN 'unknown_field'

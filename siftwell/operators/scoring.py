@@ -35,7 +35,7 @@ def saturation_sql(tf: str, length: str, mean_length: str) -> str:
 
 def comparable(score: str) -> Column:
     """A score to nine decimals, for ordering: scores that differ only by floating-point noise count as equal."""
-    return F.expr(f"floor({score} * 1e9 + 0.5D)")
+    return F.expr(f"rint({score} * 1e9)")
 
 
 class Scorer:

@@ -18,11 +18,16 @@ from pyspark.sql.types import StructType
 from siftwell.jobs.tables import SCHEMAS
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
-    """A small DataFrame from tuples, or from dicts that leave out the null columns. Arrow spares it Python workers."""
+def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
+    """A table from tuples, or from dicts that leave out the null columns."""
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A small DataFrame. Going through Arrow spares it the start of Python workers."""
+    return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
 def open_tables(data_dir: str):

@@ -1,22 +1,18 @@
-"""Every job on the sample tables: against its SQL, or by the properties of its result where that is not fixed."""
+"""The jobs on the sample tables: their results against SQL, their plans, and the ways to start them."""
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter, defaultdict
 from pathlib import Path
 
-import numpy as np
 import pytest
 
 from siftwell.__main__ import main
-from siftwell.functions.inflection import language_named
-from siftwell.jobs import expected_sql, relevance, reports, saved, text_search
+from siftwell.jobs import expected_sql
 from siftwell.jobs.registry import JOBS
-from tests.brute_force import has_run, split
-from tests.support import assert_matches_sql, assert_same_rows, open_tables, plan_of
+from tests.support import assert_matches_sql, plan_of
 
+# No SQL can state these results. They are checked in test_open_results.py.
 OPEN_RESULTS = {
     "aggregate_count_distinct_approx",
     "aggregate_quantiles_approx",
@@ -36,125 +32,12 @@ def test_job_matches_its_sql(spark, small_data_dir, name):
     assert_matches_sql(result, small_data_dir, expected_sql(name))
 
 
-@pytest.fixture(scope="module")
-def posts(data_dir):
-    """The live posts as dicts."""
-    rows = open_tables(data_dir).sql("SELECT * FROM posts WHERE soft_delete = 0 ORDER BY post_id")
-    return [dict(zip(rows.columns, row)) for row in rows.fetchall()]
-
-
-def grouped(pairs) -> dict[object, list]:
-    groups = defaultdict(list)
-    for key, value in pairs:
-        groups[key].append(value)
-    return groups
-
-
-def test_estimated_authors_per_tag(spark, data_dir, posts):
-    authors = grouped((tag, post["profile_id"]) for post in posts for tag in set(post["tags"] or []) if tag)
-    rows = reports.aggregate_count_distinct_approx(spark, data_dir).collect()
-    assert_same_rows([row[:2] for row in rows], [(tag, len(ids)) for tag, ids in authors.items()])
-    for tag, _, estimate in rows:
-        assert estimate == pytest.approx(len(set(authors[tag]) - {None}), rel=0.05, abs=2)
-
-
-def test_estimated_quantiles_of_views(spark, data_dir, posts):
-    views = grouped(((post["lang"], post["status"]), post["view_count"]) for post in posts)
-    rows = reports.aggregate_quantiles_approx(spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in rows], [(*group, len(values)) for group, values in views.items()])
-    for lang, status, count, *estimates in rows:
-        for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            places = [place for place, value in enumerate(sorted(views[lang, status]), 1) if value == estimate]
-            assert min(abs(place - share * count) for place in places) <= 0.002 * count + 1
-
-
-def test_samples_per_author(spark, data_dir, posts):
-    written = grouped((post["profile_id"], post["post_id"]) for post in posts if post["profile_id"] is not None)
-    rows = reports.aggregate_random_sample(spark, data_dir).collect()
-    assert_same_rows([row[:2] for row in rows], [(author, len(ids)) for author, ids in written.items()])
-    for author, count, sample, pick in rows:
-        assert sample == sorted(set(sample)) and len(sample) == min(3, count)
-        assert {*sample, pick} <= set(written[author])
-    ranks = [(written[a].index(drawn) + 0.5) / n for a, n, sample, _ in rows if n > 3 for drawn in sample]
-    assert abs(np.mean(ranks) - 0.5) < 1.5 / math.sqrt(len(ranks))
-
-
-def test_stop_word_candidates(spark, data_dir, posts):
-    counts = Counter(term for post in posts for term in set(split(post["body"])))
-    rows = relevance.frequent_terms_approx(spark, data_dir).collect()
-    assert {term for term, count in counts.items() if count >= 0.05 * len(posts)} <= {row.term for row in rows}
-    for term, documents, total, vocabulary in rows:
-        assert counts[term] >= 0.04 * len(posts) and abs(documents - counts[term]) <= 0.01 * len(posts)
-        assert total == len(posts) and vocabulary == pytest.approx(len(counts), rel=0.05)
-
-
-def test_summaries_of_posts(spark, data_dir, posts):
-    expected = []
-    for post in (post for post in posts if {"stone", "bridge"} <= set(split(post["body"]))):
-        words, passages, free = [word.decode() for word in post["body"].encode().split()], [], 0
-        hits = [place for place, word in enumerate(words) if word.lower() in ("stone", "bridge")]
-        for hit in hits:
-            if hit >= free and len(passages) < 3:
-                free = max(hit - 9, free) + 20
-                passages.append(" ".join(words[free - 20 : free]))
-        expected.append((post["post_id"], len(hits), passages, "... ".join(passages)))
-    assert_same_rows(relevance.summarize_matches(spark, data_dir), expected)
-
-
-def test_stemmed_searches_equal_stemming_every_token(spark, data_dir, posts):
-    expected = []
-    for post in posts:
-        languages = {"document_language": post["lang"] or "en", "english": "en", "german": "de", "verbatim": None}
-        for name, language in languages.items():
-            stem = language_named(language).stem if language else str
-            if {stem("repairs"), stem("gardens")} <= set(map(stem, split(post["title"]) + split(post["body"]))):
-                expected.append((name, post["post_id"], post["lang"]))
-    assert_same_rows(text_search.text_stemmed_search(spark, data_dir), expected)
-
-
-def test_learned_weights_have_no_slope_left(spark, data_dir):
-    examples = open_tables(data_dir).sql(
-        """SELECT DISTINCT feedback_id, query_text, title, body, clicked
-        FROM search_feedback JOIN saved_searches USING (search_id) JOIN posts USING (post_id)
-        WHERE clicked IS NOT NULL"""
-    )
-    usable = [(set(split(query)), *rest) for _, query, *rest in examples.fetchall() if split(query)]
-    features = np.array([[1, *(len(q & set(split(text))) / len(q) for text in texts)] for q, *texts, _ in usable])
-    clicks = np.array([row[-1] for row in usable])
-    fit = relevance.field_weight_fit(spark, data_dir).first()
-    margins = features @ fit[2:5]
-    assert (fit.examples, fit.positives) == (len(clicks), clicks.sum())
-    assert fit.log_loss == pytest.approx(np.mean(np.logaddexp(0, margins) - clicks * margins))
-    assert np.abs(features.T @ (1 / (1 + np.exp(-margins)) - clicks)).max() / len(clicks) < 1e-3
-
-
-def one_edit_away(token: str, word: str) -> bool:
-    edits = [f"{word[:cut]}.?{word[cut + skip :]}" for cut in range(len(word) + 1) for skip in (0, 1)]
-    return re.fullmatch("|".join(edits), token) is not None
-
-
-def raw_match(text: str, post: dict) -> bool:
-    """A reading by hand of the four forms that the sample searches take."""
-    title, body = split(post["title"]), split(post["body"])
-    if found := re.fullmatch(r'"(.*)" \| \(@tags:\{(\w+)\} ~\w+\)', text):
-        return has_run(title, split(found[1])) or has_run(body, split(found[1])) or found[2] in (post["tags"] or [])
-    if found := re.fullmatch(r"@title:\((\w+)\|(\w+)\) -@body:(\w+)", text):
-        return (found[1] in title or found[2] in title) and found[3] not in body
-    if found := re.fullmatch(r"(\w+)\* @view_count:\[\((\d+) \+inf\]", text):
-        return any(token.startswith(found[1]) for token in title + body) and post["view_count"] > int(found[2])
-    fuzzy, exact = re.fullmatch(r"%(\w+)% (\w+)", text).groups()
-    return exact in title + body and any(one_edit_away(token, fuzzy) for token in title + body)
-
-
-def test_saved_raw_searches(spark, data_dir, posts):
-    answers = {row.search_id: row for row in saved.raw_query_search(spark, data_dir).collect()}
-    columns = "search_id, query_text, page_no, page_size"
-    searches = open_tables(data_dir).sql(f"SELECT {columns} FROM saved_searches WHERE kind = 'raw'")
-    for search_id, text, page_no, size in searches.fetchall():
-        answer, ids = answers.pop(search_id), [post["post_id"] for post in posts if raw_match(text, post)]
-        assert answer.total == len(ids) and set(answer.page_ids) <= set(ids)
-        assert len(set(answer.page_ids)) == len(ids[(page_no - 1) * size : page_no * size])
-    assert not answers
+@pytest.mark.parametrize(
+    "name", ["reindex_resume", "force_reindex", "document_push_merge", "address_change_merge", "change_routing"]
+)
+def test_running_a_job_again_on_its_own_output_changes_nothing(spark, small_data_dir, tmp_path, name):
+    JOBS[name](spark, small_data_dir, str(tmp_path))
+    assert_matches_sql(JOBS[name](spark, small_data_dir, str(tmp_path)), small_data_dir, expected_sql(name))
 
 
 @pytest.mark.parametrize(

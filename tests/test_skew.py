@@ -37,6 +37,14 @@ def test_a_small_side_is_broadcast(spark, hot):
     assert "BroadcastHashJoin" in plan_of(skew_safe_join(hot, spark.range(9).toDF("key"), ["key"], ["id"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_few_rows_filter_a_large_side_before_it_moves(spark, hot, how):
+    side = spark.range(3_000_000).selectExpr("id * 3 AS key", "id AS other")
+    joined = skew_safe_join(hot, side, ["key"], ["id"], how)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
+    assert_same_rows(joined, hot.join(side.where("key < 300"), "key", how))
+
+
 def test_joining_by_prefix(spark):
     rows = frame(spark, "key string", [("a:1",), ("a:b:1",), ("a",), ("a_1",)])
     joined = join_by_prefix(rows, frame(spark, "prefix string", [("a:",), ("a:b:",), ("a",)]), "key", "prefix")
