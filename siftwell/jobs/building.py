@@ -13,9 +13,9 @@ from siftwell.jobs.indexes import CITY, POST, PROFILE, PROFILE_PLACES
 from siftwell.jobs.tables import output_folder, read_table
 from siftwell.operators.documents import build_index, documents, screen_rows, tokenized
 from siftwell.operators.flat_store import encode_columns
-from siftwell.operators.sizes import use_all_cores
 from siftwell.schema import Field, FieldType, Index
 from siftwell.sources.flat_files import read_flat_files, write_flat_files
+from siftwell.sources.sizes import use_all_cores
 from siftwell.sources.table import Table
 
 AUTHORS = Index(

@@ -20,7 +20,8 @@ from siftwell.operators.postings import postings
 from siftwell.plans import reducers
 from siftwell.plans.aggregation import Aggregation
 from siftwell.schema import Field, FieldType, Index
-from siftwell.sources.table import KeyedTable, Table
+from siftwell.sources.keyed_table import KeyedTable
+from siftwell.sources.table import Table
 from siftwell.streaming.alerts import SearchAlerts
 from siftwell.streaming.consumer import Consumer
 from siftwell.streaming.live_index import DerivedTable, LiveAggregate, LiveIndex

@@ -14,7 +14,7 @@ from siftwell.functions.flat import PAIRS, overlay_pairs
 from siftwell.operators.flat_store import SOURCE_ID, encode_pairs, under_prefix
 from siftwell.schema import DOC_KEY, Index
 from siftwell.sources.journal import Journal
-from siftwell.sources.table import KeyedTable
+from siftwell.sources.keyed_table import KeyedTable
 
 # A checkpoint this old no longer counts: the rows that it covered may have changed since.
 CHECKPOINT_LIFETIME_S = 86400

@@ -9,16 +9,17 @@ from siftwell.operators import patches
 from siftwell.operators.documents import documents
 from siftwell.operators.joins import skew_safe_join
 from siftwell.schema import Index
-from siftwell.sources.scratch import cached, materialize
-from siftwell.sources.table import KeyedTable
+from siftwell.sources.keyed_table import KeyedTable
+from siftwell.sources.scratch import materialize
 
 
 def changed_rows(index: Index, rows: DataFrame, changes: DataFrame) -> DataFrame:
     """The id of each row that the events touch, and its fields after them; all null if the row is gone."""
     row_id = index.id_column
-    with cached(patches.accepted_patches(patches.read_events(changes, index, strict=False))) as events:
-        merged = patches.merge_patches(patches.initial_patches(documents(index, rows), index), events, index)
-        return materialize(merged.select(row_id, *(field.column for field in index.fields if field.column != row_id)))
+    events = materialize(patches.accepted_patches(patches.read_events(changes, index, strict=False)))
+    touched = documents(index, rows).join(events.select(row_id).distinct(), row_id, "left_semi")
+    merged = patches.merge_patches(patches.initial_patches(touched, index), events, index)
+    return materialize(merged.select(row_id, *(field.column for field in index.fields if field.column != row_id)))
 
 
 def refresh_copies(table: KeyedTable, changed: DataFrame, on: str) -> DataFrame:

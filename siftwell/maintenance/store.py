@@ -15,8 +15,9 @@ from siftwell.operators import catalog
 from siftwell.operators.flat_store import SOURCE_ID
 from siftwell.schema import DOC_KEY, Index
 from siftwell.sources.journal import Journal
+from siftwell.sources.keyed_table import KeyedTable
 from siftwell.sources.scratch import pin
-from siftwell.sources.table import KeyedTable, Table
+from siftwell.sources.table import Table
 
 log = logging.getLogger(__name__)
 

@@ -13,8 +13,8 @@ from siftwell.functions.parsing import NULL_WORD, parse_integer, parse_number
 from siftwell.functions.text import tokens
 from siftwell.operators.evaluation import evaluate_once
 from siftwell.operators.joins import join_by_prefix
-from siftwell.operators.sizes import use_all_cores
 from siftwell.schema import DOC_KEY, Field, FieldType, Index
+from siftwell.sources.sizes import use_all_cores
 
 DEFINITION_SCHEMA = (
     "index_name string, key_prefix string, stop_words array<string>, default_score double, "

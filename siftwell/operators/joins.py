@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.operators.sizes import fits_broadcast, rules_fit_broadcast
-from siftwell.sources.scratch import materialize
+from siftwell.sources.sizes import fits_broadcast, rules_fit_broadcast
 
 # Keys with at least this share of the rows are salted. Adaptive execution splits the milder skew that remains.
 HOT_KEY_SHARE = 0.005
@@ -78,15 +77,6 @@ def join_to_page(page: DataFrame, table: DataFrame, on: str) -> DataFrame:
     return page.join(F.broadcast(wanted), on, "left")
 
 
-def narrow_to(table: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """At least those rows of a table that have one of the keys. A small table is returned whole, as that is cheaper.
-
-    The distinct keys are written down first. Spark then knows their true size before it plans the join, and if they
-    are few it filters the table in place instead of shuffling it.
-    """
-    return table if fits_broadcast(table) else table.join(materialize(keys.select(on).distinct()), on, "left_semi")
-
-
 def join_by_prefix(rows: DataFrame, rules: DataFrame, text: str, prefix: str) -> DataFrame:
     """Pair each row with the rules whose `prefix` column starts its `text` column.
 

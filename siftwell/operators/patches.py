@@ -16,7 +16,6 @@ from siftwell.functions import decoding
 from siftwell.functions.logic import any_of
 from siftwell.operators.changes import VALUES, is_delete, names_column, soft_deletes, text_of, with_values
 from siftwell.operators.evaluation import evaluate_once
-from siftwell.operators.joins import narrow_to
 from siftwell.schema import Field, Index
 
 REASON = "reason"
@@ -80,12 +79,11 @@ def rejected_events(events: DataFrame, index: Index) -> DataFrame:
 
 
 def merge_patches(stored: DataFrame, new: DataFrame, index: Index) -> DataFrame:
-    """One merged patch for each document that `new` touches. `new` may be read twice.
+    """One merged patch for each document that `new` touches.
 
     A removed document keeps a patch, which stops older events from bringing it back.
     """
-    old = narrow_to(stored, new, index.id_column)
-    patches = old.selectExpr("*", "false AS _touched").unionByName(new.selectExpr("*", "true AS _touched"))
+    patches = stored.selectExpr("*", "false AS _touched").unionByName(new.selectExpr("*", "true AS _touched"))
     latest = ["bool_or(_touched) AS _touched", "max(_written) AS _written", "max(_removed) AS _removed"]
     surviving = [f"`{index.id_column}`", "_written", "_removed"]
     for stamp, field in _tracked(index).items():

@@ -12,8 +12,8 @@ from siftwell.errors import InvalidSearchError
 from siftwell.functions.proximity import Proximity, smallest_gap
 from siftwell.functions.text import run_edges, token_set, tokenize, tokens
 from siftwell.operators.ranking import total_of
-from siftwell.operators.sizes import estimated_bytes, use_all_cores
 from siftwell.schema import Index
+from siftwell.sources.sizes import estimated_bytes, use_all_cores
 from siftwell.sources.table import Table
 
 _MIN_BUCKETS = 16

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from siftwell.errors import InvalidSearchError
 from siftwell.operators.joins import join_rules
-from siftwell.operators.sizes import fits_broadcast, scan_tasks
 from siftwell.plans.paging import Page, SortKey
 from siftwell.sources.scratch import materialize
+from siftwell.sources.sizes import fits_broadcast, scan_tasks
 
 SLICE = "_slice"
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from siftwell.operators.joins import join_to_page, skew_safe_join
-from siftwell.operators.sizes import fits_broadcast
 from siftwell.sources.scratch import pin
+from siftwell.sources.sizes import fits_broadcast
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.text import tokens
 from siftwell.operators.joins import join_rules
-from siftwell.operators.sizes import use_all_cores
+from siftwell.sources.sizes import use_all_cores
 
 
 def phrase_counts(searches: DataFrame, rows: DataFrame, row_id: str, fields: Sequence[str]) -> DataFrame:

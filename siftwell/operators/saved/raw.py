@@ -16,11 +16,11 @@ from siftwell.errors import InvalidSearchError
 from siftwell.functions.logic import any_of
 from siftwell.operators.ranking import top_per_group
 from siftwell.operators.saved.validation import HAS_VALID_PAGE, PAGE_BOUNDS
-from siftwell.operators.sizes import use_all_cores
 from siftwell.plans.scope import Scope
 from siftwell.plans.syntax import read_search
 from siftwell.schema import Index
 from siftwell.sources.scratch import scratch_folder
+from siftwell.sources.sizes import use_all_cores
 from siftwell.sources.table import Table
 
 SEARCHES_PER_SCAN = 64

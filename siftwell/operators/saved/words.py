@@ -10,9 +10,9 @@ from siftwell.operators.evaluation import evaluate_once
 from siftwell.operators.joins import join_rules, skew_safe_join
 from siftwell.operators.ranking import best_with_totals
 from siftwell.operators.scoring import comparable, idf_sql, saturation_sql
-from siftwell.operators.sizes import rules_fit_broadcast, use_all_cores
 from siftwell.plans.paging import SortKey, descending
 from siftwell.sources.scratch import materialize
+from siftwell.sources.sizes import rules_fit_broadcast, use_all_cores
 
 # A loop over the words of a search is written out up to this length. Spark compiles that, but interprets a lambda.
 _MAX_UNROLLED = 8

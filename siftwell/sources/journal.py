@@ -1,31 +1,26 @@
-"""Small JSON records in a folder of any file system that Spark can reach."""
+"""A durable list of small JSON records."""
 
 from __future__ import annotations
 
 import json
-import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from siftwell.sources.files import Folder
+
 
 class Journal:
-    """Numbered records that are only ever added. Each appears whole or not at all. There is one writer at a time."""
+    """Numbered files in a folder, which are only ever added. There is one writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._folder = Folder(spark, folder)
         self._known: list[dict[str, Any]] = []
 
     def records(self) -> list[dict[str, Any]]:
         """All records, oldest first."""
-        while self._files.exists(path := self._next_path()):
-            stream = self._files.open(path)
-            try:
-                self._known.append(json.loads(stream.readAllBytes()))
-            finally:
-                stream.close()
+        while (content := self._folder.read(self._next_name())) is not None:
+            self._known.append(json.loads(content))
         return list(self._known)
 
     def last(self) -> dict[str, Any]:
@@ -36,15 +31,8 @@ class Journal:
     def add(self, **record: Any) -> None:
         """Append a record."""
         self.records()
-        draft = self._path(f"{self._folder}/.draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._next_path()):
-            raise RuntimeError(f"another writer is using {self._folder}")
+        self._folder.create(self._next_name(), json.dumps(record).encode())
         self._known.append(record)
 
-    def _next_path(self) -> Any:
-        return self._path(f"{self._folder}/{len(self._known) + 1:08d}.json")
+    def _next_name(self) -> str:
+        return f"{len(self._known) + 1:08d}.json"

@@ -12,14 +12,14 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siftwell.sources.files import Folder
 from siftwell.sources.journal import Journal
 
 _WRITE = "write_id"
-_VERSION = "_version"
-_GONE = "_gone"
+
+_Write = dict[str, Any]
 
 
 class Table:
@@ -40,22 +40,29 @@ class Table:
         return any(write["label"] == label for write in self._journal.records())
 
     def replace(self, rows: DataFrame, label: str | None = None, **layout: Any) -> Table:
-        """Make these rows the whole table. `layout` takes `partition_by`, Parquet `options` and `properties`."""
+        """Make these rows the whole table.
+
+        `layout` takes `partition_by`, `bucket_by` with the number of `buckets`, Parquet `options`, and `properties`
+        to keep for readers. Spark knows buckets only through its catalog, so a bucketed write is also registered there,
+        as an external table.
+        """
         return self._write(rows, label, True, **layout)
 
-    def append(self, rows: DataFrame, label: str | None = None, **layout: Any) -> Table:
+    def append(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> Table:
         """Add these rows to the table."""
-        return self._write(rows, label, False, **layout)
+        return self._write(rows, label, False, partition_by)
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not change the result."""
-        writes = self._current()
-        if self._initial is None or (writes and writes[0]["full"]):
-            return self._scan(writes)
-        return self._initial.unionByName(self._scan(writes)) if writes else self._initial
+        return union_of_present(self.path, self.base(), self.appended())
+
+    def base(self) -> DataFrame | None:
+        """The rows of the last full write, or else the initial ones."""
+        full = [write for write in self._current() if write["full"]]
+        return self._scan(full) if full else self._initial
 
     def appended(self) -> DataFrame | None:
-        """The rows added since the last full write; None if there was no append."""
+        """The rows added since; None if there was no append."""
         appends = [write for write in self._current() if not write["full"]]
         return self._scan(appends) if appends else None
 
@@ -69,7 +76,7 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that make up the table now. A retention job may remove the table's other data folders."""
-        return [f"{self.path}/{write['folder']}" for write in self._current()]
+        return [self._folder(write) for write in self._current()]
 
     def _write(
         self,
@@ -77,89 +84,55 @@ class Table:
         label: str | None,
         full: bool,
         partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        buckets: int = 0,
         options: Mapping[str, Any] | None = None,
         properties: Mapping[str, Any] | None = None,
     ) -> Table:
-        if label is None or not self.has(label):
-            folder = f"{_WRITE}=w{uuid.uuid4().hex}"
-            rows.write.options(**(options or {})).parquet(f"{self.path}/{folder}", partitionBy=partition_by or None)
-            schema = rows.schema.jsonValue()
-            self._journal.add(folder=folder, label=label, full=full, schema=schema, properties=dict(properties or {}))
+        if label is not None and self.has(label):
+            return self
+        write = {"id": f"w{uuid.uuid4().hex}", "label": label, "full": full, "bucket_by": bucket_by, "buckets": buckets}
+        writer = (rows.repartition(buckets, *bucket_by) if buckets else rows).write.options(**(options or {}))
+        if buckets:
+            writer.bucketBy(buckets, *bucket_by).saveAsTable(_catalog_name(write), "parquet", path=self._uri(write))
+        else:
+            writer.parquet(self._folder(write), partitionBy=partition_by or None)
+        self._journal.add(**write, schema=rows.schema.jsonValue(), properties=dict(properties or {}))
         return self
 
-    def _current(self) -> list[dict[str, Any]]:
+    def _current(self) -> list[_Write]:
         writes = self._journal.records()
         return writes[max((place for place, write in enumerate(writes) if write["full"]), default=0) :]
 
-    def _scan(self, writes: list[dict[str, Any]]) -> DataFrame:
-        if not writes:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema = StructType.fromJson(writes[-1]["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{write['folder']}" for write in writes)).drop(_WRITE)
-
-
-class KeyedTable:
-    """A table whose rows are replaced or deleted by key, at a cost that follows the change and not the table.
-
-    An upsert appends the new rows of its keys, and reading keeps each key's newest rows. After `compact_after`
-    upserts the table is written whole again, which bounds the work that readers have to do.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        initial: DataFrame | None = None,
-        compact_after: int = 50,
-    ) -> None:
-        self.key = list(key)
-        self._compact_after = compact_after
-        self._table = Table(spark, path, None if initial is None else _stamped(initial, 0))
-
-    def exists(self) -> bool:
-        """Whether anything has been written."""
-        return self._table.exists()
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> KeyedTable:
-        """Make these rows the whole table."""
-        self._table.replace(_stamped(rows, 0), label)
-        return self
-
-    def upsert(self, rows: DataFrame, label: str | None = None, cleared: DataFrame | None = None) -> KeyedTable:
-        """Replace all rows of the keys in `rows`, and delete those of the other keys in `cleared`."""
-        if len(self._table.folders()) > self._compact_after:
-            self.replace(self.read())
-        version = len(self._table.folders()) + 1
-        change = _stamped(rows, version)
-        if cleared is not None:
-            change = change.unionByName(_stamped(cleared.select(*self.key), version, True), allowMissingColumns=True)
-        self._table.append(change, label)
-        return self
-
-    def read(self) -> DataFrame:
-        """The table's rows as of now."""
-        stored = self._table.read()
-        upserts = self._table.appended()
-        if upserts is not None:
-            newest = upserts.groupBy(*self.key).agg(F.max(_VERSION).alias("_newest"))
-            current = stored.join(newest, self.key, "left").where(f"{_VERSION} = coalesce(_newest, 0)")
-            stored = current.select(*stored.columns)
-        return _unstamped(stored)
-
-    def all_versions(self) -> DataFrame:
-        """Current and superseded rows alike, for callers that can tell them apart and so need no join."""
-        return _unstamped(self._table.read())
-
-    def written(self, label: str) -> DataFrame:
-        """The rows of one labelled write."""
-        return _unstamped(self._table.written(label))
-
-
-def _stamped(rows: DataFrame, version: int, gone: bool = False) -> DataFrame:
-    return rows.selectExpr("*", f"{version} AS {_VERSION}", f"{gone} AS {_GONE}")
-
-
-def _unstamped(rows: DataFrame) -> DataFrame:
-    return rows.where(f"NOT {_GONE}").drop(_VERSION, _GONE)
+    def _scan(self, writes: list[_Write]) -> DataFrame:
+        last = writes[-1]
+        schema = StructType.fromJson(last["schema"])
+        if not last["buckets"]:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            return reader.parquet(*map(self._folder, writes)).drop(_WRITE)
+        # A catalog that lives in memory has forgotten the write after a restart.
+        columns = ", ".join(f"`{name}`" for name in last["bucket_by"])
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {_catalog_name(last)} ({schema.toNullable().toDDL()}) USING parquet "
+            f"CLUSTERED BY ({columns}) INTO {last['buckets']} BUCKETS LOCATION :location",
+            {"location": self._uri(last)},
+        )
+        return self.spark.table(_catalog_name(last))
+
+    def _folder(self, write: _Write) -> str:
+        return f"{self.path}/{_WRITE}={write['id']}"
+
+    def _uri(self, write: _Write) -> str:
+        """The folder in full, as the catalog would take a relative path to lie in its warehouse."""
+        return Folder(self.spark, self._folder(write)).full_path()
+
+
+def union_of_present(path: str, first: DataFrame | None, second: DataFrame | None) -> DataFrame:
+    """The rows of the two parts of the table at `path`, of which at least one must exist."""
+    if first is None and second is None:
+        raise FileNotFoundError(f"nothing has been written to {path}")
+    return second if first is None else first if second is None else first.unionByName(second)
+
+
+def _catalog_name(write: _Write) -> str:
+    return f"siftwell_{write['id']}"

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from siftwell.functions.cleaning import null_word_to_null
 from siftwell.functions.text import token_set
 from siftwell.operators import changes
-from siftwell.operators.joins import narrow_to
 from siftwell.operators.saved.words import having_all_words, wanted_words
 from siftwell.schema import Index
+from siftwell.sources.keyed_table import KeyedTable
 from siftwell.sources.scratch import cached
-from siftwell.sources.table import KeyedTable, Table
+from siftwell.sources.table import Table
 from siftwell.streaming.consumer import Consumer
 from siftwell.streaming.ledger import unseen
 
@@ -46,11 +46,11 @@ class SearchAlerts(Consumer):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         with cached(batch):
             self._texts.append(unseen(batch, self._texts, "seq"), label)
-        row_id, key = self._index.id_column, self._alerts.key
+        key = self._alerts.key
         texts = self._texts.written(label).withColumn("text", token_set("text"))
         facts = having_all_words(texts, "text", "seq", self._searches).selectExpr(*key, "seq", "1 AS new", "0L AS old")
         if self._alerts.exists():
-            earlier = narrow_to(self._alerts.all_versions(), texts, row_id)
+            earlier = self._alerts.versions_of(facts)
             facts = facts.unionByName(earlier.selectExpr(*key, "first_seq AS seq", "0 AS new", "events AS old"))
         # An alert's count only ever rises, so the greatest one among its versions is the current one.
         merged = facts.groupBy(*key).agg(*map(F.expr, ["min(seq) AS first_seq", "sum(new) AS new", "max(old) AS old"]))

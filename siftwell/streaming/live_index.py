@@ -10,8 +10,9 @@ from siftwell.operators import patches
 from siftwell.operators.collection import Collection
 from siftwell.plans.aggregation import Aggregation
 from siftwell.schema import Index
+from siftwell.sources.keyed_table import KeyedTable
 from siftwell.sources.scratch import cached
-from siftwell.sources.table import KeyedTable, Table
+from siftwell.sources.table import Table
 from siftwell.streaming.consumer import Consumer
 
 _SEED = "seed"
@@ -52,7 +53,7 @@ class LiveIndex(Consumer):
                 self._quarantine.append(patches.rejected_events(batch, self.index), label)
             accepted = patches.accepted_patches(batch)
             # Superseded versions lose the merge anyway, so they need not be sorted out first.
-            stored = self._state.all_versions() if self._state.exists() else accepted.limit(0)
+            stored = self._state.versions_of(accepted) if self._state.exists() else accepted.limit(0)
             self._state.upsert(patches.merge_patches(stored, accepted, self.index), label)
 
 

@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from siftwell.operators import sizes
 from siftwell.session import get_session
+from siftwell.sources import keyed_table, sizes
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -37,12 +38,13 @@ def small_data_dir():
 
 @pytest.fixture
 def at_scale(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: nothing is broadcast, and no partitions are merged."""
+    """Make small inputs take the paths of large ones: nothing is broadcast or coalesced, and tables are bucketed."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     monkeypatch.setattr(sizes, "MAX_RULE_BYTES", -1)
+    monkeypatch.setattr(keyed_table, "MIN_BUCKETS", 1)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -14,8 +14,8 @@ from siftwell.maintenance.refresh import changed_rows, refresh_copies
 from siftwell.operators.catalog import definitions_of
 from siftwell.operators.changes import compact_changes
 from siftwell.operators.postings import postings
+from siftwell.sources.keyed_table import KeyedTable
 from siftwell.sources.logs import follow
-from siftwell.sources.table import KeyedTable
 from siftwell.streaming.alerts import SearchAlerts
 from siftwell.streaming.live_index import DerivedTable, LiveAggregate, LiveIndex
 from siftwell.streaming.rebuild_requests import RebuildWorker

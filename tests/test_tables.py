@@ -7,10 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from siftwell.sources import keyed_table
+from siftwell.sources.keyed_table import KeyedTable
 from siftwell.sources.logs import replay
 from siftwell.sources.scratch import materialize, shared_folder
-from siftwell.sources.table import KeyedTable, Table
-from tests.support import assert_same_rows, column, frame
+from siftwell.sources.table import Table
+from tests.support import assert_same_rows, column, frame, plan_of
 
 
 def test_only_complete_writes_count_and_a_label_counts_once(spark, tmp_path):
@@ -42,6 +44,21 @@ def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path, compact_after):
     assert_same_rows(table.read(), [(1, "i"), (2, "f"), (2, "g"), (3, "d"), (5, "j")])
 
 
+def test_a_large_table_is_not_shuffled_to_meet_its_changes(spark, tmp_path, at_scale, monkeypatch):
+    monkeypatch.setattr(keyed_table, "scan_tasks", lambda rows: 7)
+    path, changes = f"{tmp_path}/it's here", spark.range(90, 110).selectExpr("id", "array(-1L) AS value")
+    KeyedTable(spark, path, ["id"]).replace(spark.range(100).selectExpr("id", "array(id) AS value")).upsert(changes)
+    # A restart empties the catalog.
+    for entry in spark.catalog.listTables(pattern="siftwell_*"):
+        spark.sql(f"DROP TABLE {entry.name}")
+
+    table = KeyedTable(spark, path, ["id"])
+    assert_same_rows(table.read(), [(key, [key if key < 90 else -1]) for key in range(110)])
+    assert_same_rows(table.versions_of(spark.range(89, 91)), [(89, [89]), (90, [90]), (90, [-1])])
+    for rows in (table.read(), table.versions_of(changes)):
+        assert "Bucketed: true" in plan_of(rows) and "SortMergeJoin" not in plan_of(rows)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
