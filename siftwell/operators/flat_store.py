@@ -16,6 +16,7 @@ from siftwell.operators.documents import documents, indexed_rows
 from siftwell.operators.net_writes import net_writes
 from siftwell.plans.scope import presence_column
 from siftwell.schema import DOC_KEY, Field, Index, Kind
+from siftwell.sources.sizes import fits_broadcast
 
 SOURCE_ID = "source_id"
 
@@ -82,8 +83,18 @@ def merge_pushes(store: DataFrame, pushes: DataFrame) -> DataFrame:
     """
     if "push_id" not in store.schema[PAIRS].dataType.elementType.names:
         store = store.withColumn(PAIRS, F.arrays_zip(f"{PAIRS}.name", f"{PAIRS}.value", F.array()))
+    store = store.select(DOC_KEY, F.col(PAIRS).cast(_PUSHED_PAIRS_TYPE))
+    keys = pushes.select(DOC_KEY).distinct()
+    if not fits_broadcast(keys):
+        return _merged(store, pushes)
+    # With few pushes, the documents that they do not touch go straight from the scan to the result.
+    touched, untouched = (store.join(F.broadcast(keys), DOC_KEY, how) for how in ("left_semi", "left_anti"))
+    return untouched.unionByName(_merged(touched, pushes))
+
+
+def _merged(store: DataFrame, pushes: DataFrame) -> DataFrame:
     net = net_writes(pushes, [DOC_KEY], "push_id", F.expr("op = 'delete'"), F.col(PAIRS))
-    both = store.select(DOC_KEY, F.col(PAIRS).cast(_PUSHED_PAIRS_TYPE).alias("_old")).join(
+    both = store.withColumnRenamed(PAIRS, "_old").join(
         net.select(DOC_KEY, "last_delete", F.col("fields").cast(_PUSHED_PAIRS_TYPE).alias("_new")), DOC_KEY, "full"
     )
     kept = """IF(_new IS NULL, _old, filter(coalesce(_old, array()), old ->

@@ -39,6 +39,7 @@ def take_page(rows: DataFrame, order: Order, page: Page, total: Column | None =
     if page.end > MAX_KEPT_PER_TASK or page.end * scan_tasks(rows) > MAX_MERGED_ROWS:
         return numbered(rows, order).where(F.col("pos").between(page.offset + 1, page.end))
     on_page = rows.orderBy(*order).offset(page.offset).limit(page.size)
+    # This window sees only the page, which is already in one task.
     pos = F.row_number().over(Window.orderBy(*order)).cast("bigint") + page.offset
     return on_page.withColumns({"pos": pos, "total": total_of(rows) if total is None else total})
 

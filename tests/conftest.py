@@ -50,3 +50,10 @@ def at_scale(spark, monkeypatch):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(params=["small", "large"])
+def at_any_scale(request):
+    """Run a test twice: as it is, and `at_scale`."""
+    if request.param == "large":
+        request.getfixturevalue("at_scale")

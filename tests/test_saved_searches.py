@@ -19,11 +19,7 @@ from tests.support import assert_same_rows, frame
 
 TEXTS = ["a", "A  b", "b a", "a a", "c++ the É", "ab, x*y", "th x*", "the a b", "absent a", "é", "a\xa0", "", " ", None]
 
-
-@pytest.fixture(autouse=True, params=["small", "large"])
-def size(request):
-    if request.param == "large":
-        request.getfixturevalue("at_scale")
+pytestmark = pytest.mark.usefixtures("at_any_scale")
 
 
 @pytest.fixture(scope="module")

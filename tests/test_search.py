@@ -115,10 +115,7 @@ def test_first_always_gives_one_row(users):
     assert_same_rows(users.first(Query().where(Int("n").any_of(8))).select("found", "id"), [(False, None)])
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_references_of_a_page_and_of_all_matches(request, users, teams, large):
-    if large:
-        request.getfixturevalue("at_scale")
+def test_references_of_a_page_and_of_all_matches(users, teams, at_any_scale):
     references = [
         Reference("own", "team", teams, "team_id"),
         Reference("foe", "own.rival", teams, "team_id"),

@@ -117,7 +117,7 @@ def test_a_sync_carries_out_its_plan_and_then_finds_nothing(spark, tmp_path, dum
     assert store.pending_requests() == ["new", "town"] and contents(store.documents.read()) == {"t_other": {}}
 
 
-def test_pushes_equal_a_replay_and_can_be_applied_again(spark, dump):
+def test_pushes_equal_a_replay_and_can_be_applied_again(spark, dump, at_any_scale):
     rng, keys = random.Random(4), [*DUMP, *(f"new:{number}" for number in range(25))]
     pushes, expected = [], {key: dict(fields) for key, fields in DUMP.items()}
     for push_id in range(90):
