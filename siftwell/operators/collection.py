@@ -16,7 +16,7 @@ from siftwell.functions.keys import document_key
 from siftwell.functions.times import from_epoch_seconds
 from siftwell.operators import documents
 from siftwell.operators.evaluation import evaluate_once, where_last
-from siftwell.operators.presentation import present, summary_columns
+from siftwell.operators.presentation import present
 from siftwell.operators.ranking import at_least_one_row, numbered, take_page, total_of
 from siftwell.operators.references import Reference, load_page_references
 from siftwell.operators.scoring import WORKINGS, Scorer, comparable
@@ -195,12 +195,10 @@ class _Search:
 
     def shown(self, rows: DataFrame, *extra: str) -> DataFrame:
         """What the query asks to see, explained, summarized and highlighted, and the `extra` columns."""
-        presented = present(rows, self._query, self.scope, self._terms)
-        added = [*summary_columns(self._query, self.scope), *extra]
+        rows = rows.select(*self.wanted_columns, *extra)
         if self._query.explained:
-            presented = evaluate_once(presented, explanation=self._scorer.explanation())
-            added.insert(0, "explanation")
-        return presented.select(*self.wanted_columns, *added).drop(*WORKINGS)
+            rows = evaluate_once(rows, explanation=self._scorer.explanation()).drop(*WORKINGS)
+        return present(rows, self._query, self.scope, self._terms)
 
     def _sort_keys(self) -> list[tuple[Column, bool]]:
         row_id, order = F.col(self._index.id_column), self._query.order

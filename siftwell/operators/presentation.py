@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from siftwell.errors import InvalidSearchError
 from siftwell.functions import snippets
 from siftwell.functions.terms import Term
 from siftwell.functions.text import words
@@ -17,10 +19,12 @@ from siftwell.schema import Field
 
 
 def present(rows: DataFrame, query: Query, scope: Scope, terms: Sequence[tuple[Field, Term]]) -> DataFrame:
-    """Summarize and highlight the text fields as the query asks. Of several requests for a field, the last counts."""
+    """Summarize and highlight the rows' text fields as the query asks. Of two requests for a field, the last counts."""
     summaries = {field: summary for summary in query.summaries for field in scope.text_fields(summary.fields)}
     highlights = {field: tags for tags in query.highlights for field in scope.text_fields(tags.fields)}
-    for field in {**summaries, **highlights}:
+    for field in (field for field in {**summaries, **highlights} if field.column in rows.columns):
+        if not isinstance(scope.data_type(field), StringType):
+            raise InvalidSearchError(f"field {field.name} is held as tokens, so its text cannot be shown")
         sought = [term for searched, term in terms if searched == field]
         if field in summaries:
             rows = _summarize(rows, field, sought, summaries[field], highlights.get(field))
@@ -31,12 +35,6 @@ def present(rows: DataFrame, query: Query, scope: Scope, terms: Sequence[tuple[F
     return rows
 
 
-def summary_columns(query: Query, scope: Scope) -> list[str]:
-    """The columns that `present` adds."""
-    fields = dict.fromkeys(field for summary in query.summaries for field in scope.text_fields(summary.fields))
-    return [f"{field.name}_{suffix}" for field in fields for suffix in ("hits", "passages")]
-
-
 def _summarize(rows: DataFrame, field: Field, terms: list[Term], summary: Summary, tags: Highlight | None) -> DataFrame:
     rows = evaluate_once(rows, _words=words(field.column))
     rows = evaluate_once(rows, _hits=snippets.hit_positions(F.col("_words"), terms))

@@ -70,7 +70,6 @@ def _load_list(rows: DataFrame, id_column: str, reference: Reference) -> DataFra
     ).withColumn("_owner", F.expr("IF(_place > 0, NULL, _owner)"))
     loaded = skew_safe_join(entries, reference.targets(), ["_target"], [id_column], "left")
     found = F.when(F.col(reference.name).isNotNull(), F.struct("_place", F.col(reference.name).alias("row")))
-    owners = loaded.groupBy(id_column).agg(
-        F.any_value("_owner", True).alias("_owner"), F.sort_array(F.collect_list(found))["row"].alias(reference.name)
-    )
+    in_order = F.array_sort(F.collect_list(found), lambda first, second: first["_place"] - second["_place"])["row"]
+    owners = loaded.groupBy(id_column).agg(F.any_value("_owner", True).alias("_owner"), in_order.alias(reference.name))
     return owners.select("_owner.*", reference.name)

@@ -9,8 +9,8 @@ MAX_RULE_BYTES = 16 * 2**20
 
 # A compressed input below this size per core cannot keep the cores busy, as a scan never splits a row group.
 _SMALL_BYTES_PER_CORE = 4 * 2**20
-# Below this size, one core is done before a shuffle would be.
-_TINY_BYTES = 2**18
+# A task with less than this is not worth starting.
+_MIN_BYTES_PER_TASK = 2**17
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -39,5 +39,6 @@ def scan_tasks(rows: DataFrame) -> int:
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input over the cores before costly work on each row. A large input is left where it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _TINY_BYTES < estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else rows

@@ -14,7 +14,7 @@ def unseen(batch: DataFrame, ledger: Table, id_column: str) -> DataFrame:
     Ids rise over time, so only the ledger's files that overlap the batch's range of ids are read; the Parquet
     statistics rule out the others. The batch is read twice, so cache it.
     """
-    distinct = batch.distinct()
+    distinct = batch.dropDuplicates([id_column])
     if not ledger.exists():
         return distinct
     low, high = batch.agg(F.min(id_column), F.max(id_column)).first()

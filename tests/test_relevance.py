@@ -12,6 +12,7 @@ import pytest
 
 from siftwell import Collection, InvalidSearchError, Page, Query, Text
 from siftwell.functions.proximity import Proximity
+from siftwell.operators.documents import tokenized
 from siftwell.operators.postings import InvertedIndex, term_dictionary, widespread_terms
 from siftwell.operators.proximity import proximity_matches
 from siftwell.operators.weights import click_cells, fit_field_weights, with_learned_weights
@@ -66,6 +67,16 @@ def test_highlights_change_nothing_but_the_hits(spark):
     assert (marked.title, marked.body) == (None, " $1[Café\\]\tcafé, $1[CAFÉ\\]  cafés\n$1[teapot\\] x\xa0café ")
 
 
+def test_only_returned_fields_are_presented(spark):
+    collection = Collection(INDEX, frame(spark, SCHEMA, [(1, "a x", "x b")]))
+    query = Query().matching("x").returning("title").highlight().summarize("body").explain_scores()
+    page = collection.search(query, Page(1, 1))
+    assert page.columns == ["doc_key", "id", "title", "text_score", "score", "pos", "total", "explanation"]
+    assert page.first().title == "a <b>x</b>"
+    with pytest.raises(InvalidSearchError, match="tokens"):
+        Collection(INDEX, tokenized(INDEX, collection.rows)).matches(query)
+
+
 def test_summaries(spark):
     text = "0 X 2 3 4 5 6 x x 9 10 11 x 13 14 15 16 x"
     collection = Collection(INDEX, frame(spark, SCHEMA, [(1, "no hit in here at all", text), (2, None, "x")]))

@@ -1,4 +1,4 @@
-"""Administering a store of flat documents."""
+"""Administering a store of flat documents. The documents, faulty ones included, are made up for the tests."""
 
 from __future__ import annotations
 

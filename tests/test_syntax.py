@@ -1,4 +1,4 @@
-"""Searches and expressions that are given as text."""
+"""Searches and expressions that are given as text. The malformed ones are made up for the tests."""
 
 from __future__ import annotations
 
