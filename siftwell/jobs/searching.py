@@ -13,6 +13,7 @@ from siftwell.functions.keys import id_from_key
 from siftwell.jobs import indexes
 from siftwell.jobs.indexes import PROFILE, PROFILE_PLACES
 from siftwell.jobs.tables import output_folder, read_table
+from siftwell.operators.catalog import definition_named, index_of
 from siftwell.operators.documents import build_index
 from siftwell.operators.facets import facet_counts
 from siftwell.operators.flat_store import stored_collection
@@ -108,7 +109,7 @@ def index_search_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_geo_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the paying profiles within 25 miles of a point from the stored joined index alone, with their distance."""
-    index = PROFILE_PLACES.only("tier", "city", "geo")
+    index = index_of(definition_named(read_table(spark, data_dir, "stored_indexes"), PROFILE_PLACES.name))
     lon, lat = 12.5, 47.25
     query = Query().where(Geo("geo").within(lon, lat, 25, "mi"), Tag("tier").any_of("plus", "pro", "team"))
     matches = stored_collection(index, read_table(spark, data_dir, "stored_documents")).matches(query)

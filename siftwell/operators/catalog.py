@@ -13,7 +13,7 @@ from siftwell.functions.parsing import NULL_WORD, parse_integer, parse_number
 from siftwell.functions.text import tokens
 from siftwell.operators.evaluation import evaluate_once
 from siftwell.operators.joins import join_by_prefix
-from siftwell.schema import DOC_KEY, Field, FieldType, Index
+from siftwell.schema import DOC_KEY, Field, FieldType, Index, Kind
 from siftwell.sources.sizes import use_all_cores
 
 DEFINITION_SCHEMA = (
@@ -22,6 +22,13 @@ DEFINITION_SCHEMA = (
 )
 DEFINITION_COLUMNS = ("index_name", "key_prefix", "stop_words", "default_score", "field_defs")
 
+_GENERAL_TYPES = {
+    Kind.TEXT: FieldType.TEXT,
+    Kind.NUMERIC: FieldType.FLOAT,
+    Kind.TAG: FieldType.TAG,
+    Kind.GEO: FieldType.POINT,
+}
+
 _DIFFERENCES = """sort_array(array_compact(concat(
     array(
         IF(declared.key_prefix != stored.key_prefix, 'different prefixes', NULL),
@@ -62,6 +69,19 @@ def definition_named(definitions: DataFrame, name: str) -> Row:
     return definition
 
 
+def index_of(definition: Row) -> Index:
+    """The index that a stored definition describes, for searching documents that no code declares.
+
+    A definition has only the kinds of its fields, so all numbers are floats and all tags single ones.
+    """
+    fields = [
+        Field(f.name, _GENERAL_TYPES[f.kind], f.sortable, not f.noindex, 1.0 if f.weight is None else f.weight)
+        for f in definition.field_defs
+    ]
+    options = {"stop_words": definition.stop_words or (), "default_score": definition.default_score or 1.0}
+    return Index(definition.index_name, DOC_KEY, fields, definition.key_prefix, **options)
+
+
 def as_stored(declared: DataFrame) -> DataFrame:
     """Declared definitions as the store keeps them: a default score that is null or 0 becomes 1."""
     score = F.expr("coalesce(nullif(default_score, 0), 1)")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.logic import any_of
-from siftwell.operators.ranking import SLICE, join_slices, range_slices, slice_offsets, top_per_group
+from siftwell.operators.ranking import SLICE, Order, join_slices, range_slices, slice_offsets, top_per_group
 from siftwell.plans.reducers import Combining, FirstValue, Quantile, Reducer, Sample, ValueList
 
 
@@ -70,7 +70,7 @@ def _first_value(first: FirstValue, identity: Sequence[str]) -> Column:
     return pick(first.field, F.struct(first.by.name, *identity))
 
 
-def _first_rows(rows: DataFrame, keys: Sequence[str], firsts: Mapping[str, FirstValue], order: list) -> DataFrame:
+def _first_rows(rows: DataFrame, keys: Sequence[str], firsts: Mapping[str, FirstValue], order: Order) -> DataFrame:
     winners = top_per_group(rows, keys, order, 1)
     return winners.groupBy(*keys).agg(*(F.first(first.field).alias(name) for name, first in firsts.items()))
 

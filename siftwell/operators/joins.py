@@ -53,16 +53,17 @@ def join_rules(
     spread_by: Sequence[str],
     how: str = "inner",
     sized_like: DataFrame | None = None,
+    copies: int = 1,
 ) -> DataFrame:
     """`skew_safe_join` for a side that does not grow with the documents, such as saved searches or definitions.
 
     Shuffling every document, or every token, to meet a few rules would be out of all proportion. So they have a size
     limit of their own, which also holds in a session that has automatic broadcasts turned off.
 
-    `sized_like` stands in for the rules in the size check. Give it where they come out of a join, and so have no useful
-    estimate, but are known to have about one row for each row of some table.
+    Rules that come out of a join or an explode have no useful estimate. For those, `sized_like` names a table of which
+    each row gives at most `copies` of theirs, and that is checked instead.
     """
-    if rules_fit_broadcast(rules if sized_like is None else sized_like):
+    if rules_fit_broadcast(rules if sized_like is None else sized_like, copies):
         return rows.join(F.broadcast(rules), list(on), how)
     return skew_safe_join(rows, rules, on, spread_by, how)
 

@@ -12,6 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Numbers fall into four buckets per doubling of their magnitude up to 2^40, on either side of the bucket of zero.
+_PER_DOUBLING = 4
+_DOUBLINGS = 40
+MAX_BUCKETS = 2 * _PER_DOUBLING * _DOUBLINGS + 1
+
 _LOWEST = "double('-inf')"
 _HIGHEST = "double('inf')"
 # Adding this share of a double's magnitude gives the next double (Rump, Zimmermann, Boldo and Melquiond, 2009).
@@ -96,5 +101,5 @@ def _with_entries(searches: DataFrame, name: str) -> DataFrame:
 
 
 def _bucket(number: str) -> str:
-    """Four buckets per doubling of the magnitude, up to 2^40. The bucket never falls as the number rises."""
-    return f"bigint(signum({number}) * floor(4 * log2(1 + least(abs({number}), {2.0**40}D))))"
+    """The bucket of a number, which never falls as the number rises."""
+    return f"bigint(signum({number}) * floor({_PER_DOUBLING} * log2(1 + least(abs({number}), {2.0**_DOUBLINGS}D))))"

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from siftwell.operators.joins import join_rules
 from siftwell.operators.ranking import SLICE, range_slices, slice_offsets
-from siftwell.operators.saved.boxes import Boxes
+from siftwell.operators.saved.boxes import MAX_BUCKETS, Boxes
 from siftwell.operators.saved.validation import HAS_VALID_PAGE, PAGE_BOUNDS
 from siftwell.sources.scratch import materialize
 
+_HOLDS_PAGE = "_before < _end AND _skip < _before + _size"
+
 
 def filter_searches(
     searches: DataFrame, rows: DataFrame, row_id: str, numeric: Sequence[str], tags: Sequence[str]
@@ -38,25 +40,31 @@ def filter_searches(
     # Most searches want an early page. Cutting each slice into parts of doubling size keeps their parts small.
     sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} * 64L + floor(log2(_row + 256))")).drop("_row")
 
-    offers = sliced.select("*", F.posexplode(boxes.row_buckets()).alias("_axis", "_bucket"))
-    anchored = shapes.selectExpr("* EXCEPT (_anchor)", "_anchor.axis AS _axis", "explode(_anchor.buckets) AS _bucket")
-    matches = join_rules(offers, anchored, ["_axis", "_bucket"], ["_id"]).where(boxes.holds())
-    sizes = matches.groupBy("search_id", "_skip", "_end", SLICE).agg(F.expr("count(*) AS _size"))
-    on_page = "_before < _end AND _skip < _before + _size"
-    slices = materialize(slice_offsets(sizes, ["search_id"]).where(f"_before = 0 OR {on_page}"))
-
-    wanted = shapes.drop("_anchor").join(slices.where(on_page).select("search_id", SLICE, "_before"), "search_id")
-    place = F.col("_before") + F.row_number().over(Window.partitionBy("search_id", SLICE).orderBy("_id"))
-    listed = (
-        join_rules(sliced, wanted, [SLICE], ["_id"], sized_like=shapes)
-        .where(boxes.holds())
-        .withColumn("_place", place)
-        .where("_skip < _place AND _place <= _end")
-        .select("search_id", "_id")
-    )
+    slices = _slices_of_pages(sliced, shapes, boxes)
     return (
-        listed.unionByName(slices.select("search_id", "total"), allowMissingColumns=True)
+        _ids_on_pages(sliced, shapes, slices, boxes)
+        .unionByName(slices.select("search_id", "total"), allowMissingColumns=True)
         .unionByName(answerable.selectExpr("search_id", "0L AS total"), allowMissingColumns=True)
         .groupBy("search_id")
         .agg(F.expr("max(total) AS total"), F.expr("sort_array(collect_list(_id)) AS page_ids"))
     )
+
+
+def _slices_of_pages(sliced: DataFrame, shapes: DataFrame, boxes: Boxes) -> DataFrame:
+    """The slices that hold each search's page, and its first slice, which carries the `total` if the page is empty."""
+    offers = sliced.select("*", F.posexplode(boxes.row_buckets()).alias("_axis", "_bucket"))
+    anchored = shapes.selectExpr("* EXCEPT (_anchor)", "_anchor.axis AS _axis", "explode(_anchor.buckets) AS _bucket")
+    candidates = join_rules(offers, anchored, ["_axis", "_bucket"], ["_id"], sized_like=shapes, copies=MAX_BUCKETS)
+    matches = candidates.where(boxes.holds())
+    sizes = matches.groupBy("search_id", "_skip", "_end", SLICE).agg(F.expr("count(*) AS _size"))
+    return materialize(slice_offsets(sizes, ["search_id"]).where(f"_before = 0 OR {_HOLDS_PAGE}"))
+
+
+def _ids_on_pages(sliced: DataFrame, shapes: DataFrame, slices: DataFrame, boxes: Boxes) -> DataFrame:
+    """Each `search_id` with every `_id` on its page."""
+    wanted = slices.where(_HOLDS_PAGE).select("search_id", SLICE, "_before")
+    in_slices = join_rules(sliced, wanted, [SLICE], ["_id"])
+    candidates = join_rules(in_slices, shapes.drop("_anchor"), ["search_id"], ["_id"])
+    place = F.col("_before") + F.row_number().over(Window.partitionBy("search_id", SLICE).orderBy("_id"))
+    placed = candidates.where(boxes.holds()).withColumn("_place", place)
+    return placed.where("_skip < _place AND _place <= _end").select("search_id", "_id")

@@ -16,6 +16,7 @@ from siftwell.operators.ranking import best_with_totals
 from siftwell.plans.paging import SortKey
 
 _CELL = ["_edge", "_cell_x", "_cell_y", "_cell_z"]
+_MAX_CELLS = 27
 _AXES = {
     "x": "cos(radians({0}.lat)) * cos(radians({0}.lon))",
     "y": "cos(radians({0}.lat)) * sin(radians({0}.lon))",
@@ -56,7 +57,7 @@ def radius_searches(searches: DataFrame, rows: DataFrame, row_id: str, location:
         .selectExpr(f"`{row_id}`", "_point", "_edge", *(f"floor(_{axis} / _edge) AS _cell_{axis}" for axis in _AXES))
     )
     matches = (
-        join_rules(cells, covered, _CELL, [row_id])
+        join_rules(cells, covered, _CELL, [row_id], sized_like=circles, copies=_MAX_CELLS)
         .withColumn("distance_m", geo.distance_m(F.col("_point"), F.col("_centre")))
         .where("distance_m <= _radius_m")
         .select("search_id", row_id, "distance_m")

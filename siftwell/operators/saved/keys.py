@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from siftwell.operators.joins import join_rules
 from siftwell.schema import DOC_KEY
 
+_SHARDS = 64
+
 
 def key_searches(searches: DataFrame, matches: DataFrame) -> DataFrame:
     """One row per search and match whose `doc_key` is in the search's `doc_keys`, with `search_id`.
@@ -16,10 +18,9 @@ def key_searches(searches: DataFrame, matches: DataFrame) -> DataFrame:
     matches, which spreads their output evenly.
     """
     listed = searches.select("search_id", F.explode(F.array_distinct("doc_keys")).alias(DOC_KEY))
-    shards = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    unrestricted = searches.where("coalesce(array_size(doc_keys), 0) = 0").selectExpr(
-        "search_id", f"explode(sequence(0, {shards - 1})) AS _shard"
-    )
-    sharded = matches.withColumn("_shard", F.pmod(F.hash(DOC_KEY), F.lit(shards)))
-    every = join_rules(sharded, unrestricted, ["_shard"], [DOC_KEY]).drop("_shard")
-    return join_rules(matches, listed, [DOC_KEY], [DOC_KEY]).unionByName(every).select("search_id", *matches.columns)
+    unrestricted = searches.where("coalesce(array_size(doc_keys), 0) = 0").select("search_id")
+    per_shard = unrestricted.selectExpr("*", f"explode(sequence(0, {_SHARDS - 1})) AS _shard")
+    sharded = matches.withColumn("_shard", F.pmod(F.hash(DOC_KEY), F.lit(_SHARDS)))
+    every = join_rules(sharded, per_shard, ["_shard"], [DOC_KEY], sized_like=unrestricted, copies=_SHARDS)
+    named = join_rules(matches, listed, [DOC_KEY], [DOC_KEY], sized_like=searches)
+    return named.unionByName(every.drop("_shard")).select("search_id", *matches.columns)

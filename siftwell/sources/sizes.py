@@ -14,7 +14,7 @@ _MIN_BYTES_PER_TASK = 2**17
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The estimated size. It is close for scans and written tables, and far too high after joins."""
+    """The estimated size. It is close for scans, far too high after a join, and ignores what an explode adds."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -24,9 +24,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def rules_fit_broadcast(rules: DataFrame) -> bool:
-    """Whether a table of rules is within `MAX_RULE_BYTES`."""
-    return estimated_bytes(rules) <= MAX_RULE_BYTES
+def rules_fit_broadcast(rules: DataFrame, copies: int = 1) -> bool:
+    """Whether this many copies of a table of rules are within `MAX_RULE_BYTES`."""
+    return estimated_bytes(rules) * copies <= MAX_RULE_BYTES
 
 
 def scan_tasks(rows: DataFrame) -> int:

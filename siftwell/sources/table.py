@@ -7,6 +7,7 @@ or deleted.
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -127,11 +128,12 @@ class Table:
         return Folder(self.spark, self._folder(write)).full_path()
 
 
-def union_of_present(path: str, first: DataFrame | None, second: DataFrame | None) -> DataFrame:
-    """The rows of the two parts of the table at `path`, of which at least one must exist."""
-    if first is None and second is None:
+def union_of_present(path: str, *parts: DataFrame | None) -> DataFrame:
+    """The rows of those parts of the table at `path` that exist. At least one must."""
+    present = [part for part in parts if part is not None]
+    if not present:
         raise FileNotFoundError(f"nothing has been written to {path}")
-    return second if first is None else first if second is None else first.unionByName(second)
+    return functools.reduce(lambda upper, lower: upper.unionByName(lower), present)
 
 
 def _catalog_name(write: _Write) -> str:

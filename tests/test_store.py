@@ -7,7 +7,7 @@ from dataclasses import replace
 
 import pytest
 
-from siftwell import Field, FieldType, Index, StalledRebuildError, UnknownIndexError
+from siftwell import Field, FieldType, Index, Query, StalledRebuildError, UnknownIndexError
 from siftwell.maintenance.rebuild import RebuildCheckpoint, even_batches, rebuild
 from siftwell.maintenance.store import SearchStore
 from siftwell.operators import catalog, flat_store
@@ -149,6 +149,11 @@ def test_drift(dump, towns):
     assert_same_rows(flat_store.drift(TOWN, towns.where("id IN (1, 5, 8, 9)"), dump), expected)
 
 
+def test_a_stored_definition_is_enough_to_search_an_index(dump, declared):
+    stored = flat_store.stored_collection(catalog.index_of(catalog.definition_named(declared, "town")), dump)
+    assert column(stored.matches(Query().where_raw("@id:[2 9] | town")), "doc_key") == ["t:1", "t:5"]
+
+
 def test_statistics(spark, dump):
     definitions = catalog.definitions_of(spark, [replace(TOWN, stop_words=["town"]), Index("none", "id", TOWN.fields)])
     expected = [("town", 3, 1, 77, 2, 2, 0, 1.5), ("none", 0, 0, None, 0, 0, None, None)]
