@@ -105,13 +105,24 @@ class Wildcard(_PatternTerm):
     @property
     def pattern(self) -> str:
         start, *parts = re.split(r"\*+", self.text)
-        return _whole_tokens(start, "".join(r"\S*" + re.escape(part) for part in parts) + r"(?<=\S)")
+        return _whole_tokens(start, _after_stars(parts) + r"(?<=\S)")
 
     def occurs_in(self, lowered: Column) -> Column:
         if not self.text.startswith("*") or not self.text.strip("*"):
             return super().occurs_in(lowered)
         # After a leading star it does not matter where the token starts, so the search can skip to the first literal.
-        return lowered.rlike(r"\S*".join(map(re.escape, re.split(r"\*+", self.text)[1:])) + r"(?!\S)")
+        first, *parts = re.split(r"\*+", self.text.lstrip("*"))
+        return lowered.rlike(re.escape(first) + _after_stars(parts) + r"(?!\S)")
+
+
+def _after_stars(parts: Sequence[str]) -> str:
+    """A pattern for literals that each follow a star.
+
+    All but the last take their earliest place and never give it up. That loses no match, and keeps a pattern with many
+    stars from trying every combination of places.
+    """
+    inner = "".join(rf"(?>\S*?{re.escape(part)})" for part in parts[:-1])
+    return inner + "".join(rf"\S*{re.escape(part)}" for part in parts[-1:])
 
 
 @dataclass(frozen=True)

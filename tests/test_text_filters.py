@@ -55,6 +55,11 @@ def test_wildcards(notes):
         assert found[pattern] == bodies_where(lambda tokens: any(map(whole.fullmatch, tokens))), pattern
 
 
+def test_many_stars_on_a_long_token(spark):
+    collection = Collection(INDEX, frame(spark, SCHEMA, [(1, None, "a" * 300), (2, None, "a" * 300 + "b")]))
+    assert run(collection, {"stars": Query().where(Text().wildcard("*a" * 20 + "*b"))}) == {"stars": {2}}
+
+
 def test_prefixes_are_literal_and_count_in_bytes(notes):
     needs = {"th x*": ["th", "x*"], "É b": ["é"], "a* c": ["a*"], "ab ab,": ["ab,"]}
     found = run(notes, {value: Query().where(Text("body").word_prefixes(value)) for value in needs})
