@@ -49,9 +49,15 @@ class Table:
         """
         return self._write(rows, label, True, **layout)
 
-    def append(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> Table:
+    def append(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        partition_by: Sequence[str] = (),
+        properties: Mapping[str, Any] | None = None,
+    ) -> Table:
         """Add these rows to the table."""
-        return self._write(rows, label, False, partition_by)
+        return self._write(rows, label, False, partition_by, properties=properties)
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not change the result."""
@@ -62,9 +68,9 @@ class Table:
         full = [write for write in self._current() if write["full"]]
         return self._scan(full) if full else self._initial
 
-    def appended(self) -> DataFrame | None:
-        """The rows added since; None if there was no append."""
-        appends = [write for write in self._current() if not write["full"]]
+    def appended(self, wanted: Callable[[Mapping[str, Any]], bool] = lambda properties: True) -> DataFrame | None:
+        """The rows of the appends since, or of those whose properties are `wanted`; None if there is no such append."""
+        appends = [write for write in self._current() if not write["full"] and wanted(write["properties"])]
         return self._scan(appends) if appends else None
 
     def written(self, label: str) -> DataFrame:

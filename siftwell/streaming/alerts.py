@@ -11,10 +11,8 @@ from siftwell.operators import changes
 from siftwell.operators.saved.words import having_all_words, wanted_words
 from siftwell.schema import Index
 from siftwell.sources.keyed_table import KeyedTable
-from siftwell.sources.scratch import cached
-from siftwell.sources.table import Table
 from siftwell.streaming.consumer import Consumer
-from siftwell.streaming.ledger import unseen
+from siftwell.streaming.ledger import Ledger
 
 
 class SearchAlerts(Consumer):
@@ -28,7 +26,7 @@ class SearchAlerts(Consumer):
         super().__init__(path)
         self._index = index
         self._searches = wanted_words(searches, token_set("query_text"))
-        self._texts = Table(spark, f"{path}/texts")
+        self._texts = Ledger(spark, f"{path}/texts", "seq")
         self._alerts = KeyedTable(spark, f"{path}/alerts", ["search_id", index.id_column])
 
     def read(self) -> DataFrame:
@@ -44,8 +42,7 @@ class SearchAlerts(Consumer):
         return written.select("seq", F.col("entity_id").alias(index.id_column), text.alias("text")).where("text != ''")
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            self._texts.append(unseen(batch, self._texts, "seq"), label)
+        self._texts.admit(batch, label)
         key = self._alerts.key
         texts = self._texts.written(label).withColumn("text", token_set("text"))
         facts = having_all_words(texts, "text", "seq", self._searches).selectExpr(*key, "seq", "1 AS new", "0L AS old")

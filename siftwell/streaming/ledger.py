@@ -2,21 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwell.sources.scratch import cached
 from siftwell.sources.table import Table
 
 
-def unseen(batch: DataFrame, ledger: Table, id_column: str) -> DataFrame:
-    """The batch's events, each once, without those whose id is already in the ledger.
+class Ledger(Table):
+    """A table that holds each event once, by an integer id that only its redelivered copies share.
 
-    Ids rise over time, so only the ledger's files that overlap the batch's range of ids are read; the Parquet
-    statistics rule out the others. The batch is read twice, so cache it.
+    Every write notes its range of ids. As ids rise over time, a batch is compared with just the few earlier writes
+    whose range overlaps its own, however long the stream has run.
     """
-    distinct = batch.dropDuplicates([id_column])
-    if not ledger.exists():
-        return distinct
-    low, high = batch.agg(F.min(id_column), F.max(id_column)).first()
-    seen = ledger.read().select(id_column).where(F.col(id_column).between(low, high))
-    return distinct.join(seen, id_column, "left_anti").select(*batch.columns)
+
+    def __init__(self, spark: SparkSession, path: str, id_column: str) -> None:
+        super().__init__(spark, path)
+        self._id = id_column
+
+    def admit(
+        self,
+        batch: DataFrame,
+        label: str,
+        enrich: Callable[[DataFrame], DataFrame] | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Append the batch's events that are new, with any columns that `enrich` adds to them."""
+        if self.has(label):
+            return
+        with cached(batch):
+            low, high = batch.agg(F.min(self._id), F.max(self._id)).first()
+            fresh = batch if low is None else self._unseen(batch, low, high)
+            noted = {} if low is None else {"low": low, "high": high}
+            self.append(enrich(fresh) if enrich else fresh, label, partition_by, noted)
+
+    def _unseen(self, batch: DataFrame, low: int, high: int) -> DataFrame:
+        distinct = batch.dropDuplicates([self._id])
+        earlier = self.appended(lambda noted: bool(noted) and noted["low"] <= high and low <= noted["high"])
+        if earlier is None:
+            return distinct
+        seen = earlier.select(self._id).where(F.col(self._id).between(low, high))
+        return distinct.join(seen, self._id, "left_anti").select(*batch.columns)

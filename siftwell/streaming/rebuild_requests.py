@@ -7,10 +7,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.sources.scratch import cached
 from siftwell.sources.table import Table
 from siftwell.streaming.consumer import Consumer
-from siftwell.streaming.ledger import unseen
+from siftwell.streaming.ledger import Ledger
 
 
 class RebuildWorker(Consumer):
@@ -23,7 +22,7 @@ class RebuildWorker(Consumer):
     def __init__(self, spark: SparkSession, path: str, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
         super().__init__(path)
         self._builders = builders
-        self._requests = Table(spark, f"{path}/requests")
+        self._requests = Ledger(spark, f"{path}/requests", "request_id")
         self._indexes = {name: Table(spark, f"{path}/indexes/{name}") for name in builders}
 
     def requests(self) -> DataFrame:
@@ -38,7 +37,6 @@ class RebuildWorker(Consumer):
         return events.where(F.col("index_name").isin(*self._builders))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            self._requests.append(unseen(batch, self._requests, "request_id"), label)
+        self._requests.admit(batch, label)
         for name in sorted(self._requests.written(label).select(F.collect_set("index_name")).first()[0]):
             self._indexes[name].replace(self._builders[name](), label)

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from siftwell.operators.changes import route_changes
-from siftwell.sources.scratch import cached
-from siftwell.sources.table import Table
 from siftwell.streaming.consumer import Consumer
-from siftwell.streaming.ledger import unseen
+from siftwell.streaming.ledger import Ledger
 
 
 class ChangeRouter(Consumer):
@@ -17,7 +15,7 @@ class ChangeRouter(Consumer):
     def __init__(self, spark: SparkSession, path: str, definitions: DataFrame) -> None:
         super().__init__(path)
         self._definitions = definitions
-        self._routed = Table(spark, f"{path}/routed")
+        self._routed = Ledger(spark, f"{path}/routed", "seq")
 
     def read(self) -> DataFrame:
         """All events so far, with their `route`."""
@@ -25,6 +23,4 @@ class ChangeRouter(Consumer):
         return self._routed.read().fillna("", ["entity"])
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            routed = route_changes(unseen(batch, self._routed, "seq"), self._definitions)
-            self._routed.append(routed, label, partition_by=["entity", "route"])
+        self._routed.admit(batch, label, lambda events: route_changes(events, self._definitions), ["entity", "route"])

@@ -17,6 +17,7 @@ from siftwell.operators.postings import postings
 from siftwell.sources.keyed_table import KeyedTable
 from siftwell.sources.logs import follow
 from siftwell.streaming.alerts import SearchAlerts
+from siftwell.streaming.ledger import Ledger
 from siftwell.streaming.live_index import DerivedTable, LiveAggregate, LiveIndex
 from siftwell.streaming.rebuild_requests import RebuildWorker
 from siftwell.streaming.routing import ChangeRouter
@@ -142,6 +143,19 @@ def test_every_event_is_routed_once(spark, tmp_path, stream):
     assert folders == {"entity=visit/route=no_index", *(f"entity=note/route={route}" for route in routes)}
 
 
+def test_a_ledger_compares_a_batch_only_with_writes_of_its_own_range(spark, tmp_path):
+    ledger, opened = Ledger(spark, str(tmp_path), "id"), []
+
+    def note_files(fresh):
+        opened.append({path.split("/")[-2] for path in fresh.inputFiles()})
+        return fresh
+
+    for label, ids in enumerate([[1, 3, 3], [], [10, 12], [12, 11, 20], [2, 3, 20]]):
+        ledger.admit(frame(spark, "id long", zip(ids)), str(label), note_files)
+    assert column(ledger.read(), "id") == [1, 2, 3, 10, 11, 12, 20]
+    assert list(map(len, opened)) == [0, 0, 0, 1, 3]
+
+
 def test_alerts_count_each_event_once(spark, tmp_path, stream):
     texts = ["red", "HEN red", "red hen", "fox hen", "null", " "]
     searches = frame(spark, "search_id long, query_text string", enumerate(texts))
