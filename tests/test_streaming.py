@@ -127,6 +127,23 @@ def test_a_live_aggregate_equals_the_aggregate_of_the_final_rows(spark, tmp_path
     assert_same_rows(live.read(), Counter(n for _, _, n in replayed(strict=False)[0]).items())
 
 
+def test_a_running_consumer_picks_up_files_as_they_arrive(spark, tmp_path):
+    def arrive(*events):
+        frame(spark, EVENTS, events).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+
+    arrive((5, "note", 1, "update", '{"title":"newer"}'))
+    live = LiveIndex(spark, f"{tmp_path}/out", INDEX)
+    running = live.start(follow(spark, f"{tmp_path}/log", EVENTS))
+    try:
+        running.processAllAvailable()
+        assert_same_rows(live.documents(), [(1, "newer", None, 5)])
+        arrive((3, "note", 1, "insert", '{"title":"older","n":"2"}'))
+        running.processAllAvailable()
+        assert_same_rows(live.documents(), [(1, "newer", 2, 5)])
+    finally:
+        running.stop()
+
+
 def test_a_batch_writes_only_the_documents_whose_tracked_fields_it_names(spark, tmp_path):
     events = [(1, "note", 1, "update", '{"other":"x"}'), (2, "note", 2, "update", '{"n":"9"}')]
     seeded(spark, LiveIndex(spark, str(tmp_path), INDEX)).load(frame(spark, EVENTS, events), "load")
