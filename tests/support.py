@@ -63,11 +63,13 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(left) == len(right), f"found {len(left)} rows, expected {len(right)}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str, may_be_empty: bool = False) -> None:
     """The DataFrame has the columns and the rows that DuckDB gives for the SQL."""
     expected = open_tables(data_dir).sql(sql)
     assert actual.columns == list(expected.columns), f"{actual.columns} are not {expected.columns}"
-    assert_same_rows(actual, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows or may_be_empty, "the SQL gives no rows, so the comparison would prove nothing"
+    assert_same_rows(actual, rows)
 
 
 def _row_key(row: tuple) -> tuple:
