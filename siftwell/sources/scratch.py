@@ -5,11 +5,13 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @functools.cache
 def _own_temporary_folder() -> tempfile.TemporaryDirectory:
@@ -34,7 +36,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into Parquet. This cuts their lineage and gives later joins their true size."""
-    folder = scratch_folder(rows.sparkSession, "intermediate")
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "intermediate"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for large steps. Each frees its shuffle files when done, and all tables go with the block."""
+    folder = scratch_folder(spark, "workspace")
+
+    def write(rows: DataFrame) -> DataFrame:
+        before = spark.conf.get(_SHUFFLE_CLEANUP)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            return _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+    try:
+        yield write
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
