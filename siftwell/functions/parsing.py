@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"((?:[^"\\]|\\.)*+)"'
+
 # The usual spelling of a list of references, whose ids can be picked out without a JSON parser.
 _REFERENCE = r'\{"ID":[1-9][0-9]{0,17}\}'
 _PLAIN_REFERENCES = rf"\A\[(?:{_REFERENCE}(?:,{_REFERENCE})*+)?\]\z"
@@ -39,17 +44,47 @@ def parse_time(text: Column) -> Column:
 
 
 def parse_object(text: Column | str) -> Column:
-    """A JSON object as a map of its members' texts."""
-    # Spark stops reading after the first value. Inside an array, text that trails the object is an error.
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.get(F.from_json(wrapped, "array<map<string,string>>", {"allowSingleQuotes": "false"}), 0)
+    """A text that is exactly one JSON object, as a map of its members' texts. Of a repeated name, the last counts."""
+
+    def last_of_each(members: Column) -> Column:
+        names = F.map_keys(members)
+
+        def is_last(member: Column, place: Column) -> Column:
+            return F.array_position(F.reverse(names), member["key"]) == F.size(names) - place
+
+        repeats = F.size(F.array_distinct(names)) < F.size(names)
+        return F.when(repeats, F.map_from_entries(F.filter(F.map_entries(members), is_last))).otherwise(members)
+
+    return _whole_json(text, "map<string,string>", '{"seal":"%s"}', lambda seal: seal["seal"], last_of_each)
 
 
 def parse_reference_ids(text: Column) -> Column:
-    """The integer `ID` members of the objects in a JSON array, in order. Other elements are skipped."""
-    # Wrapped for the same reason as in `parse_object`.
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"list":'), text, F.lit("}]")))
-    members = F.try_variant_get(wrapped, "$[0].list", "array<struct<ID:variant>>")["ID"]
-    parsed = F.array_compact(F.transform(members, lambda member: F.to_json(member).try_cast("bigint")))
+    """The integer `ID` members of the objects in exactly one JSON array, in order. Other elements are skipped."""
+
+    def ids_of(elements: Column) -> Column:
+        return F.array_compact(F.transform(elements, lambda element: F.from_json(element, "_ID bigint")["_ID"]))
+
+    # Elements come back as text. A mark in every string keeps one that quotes an object from passing as it.
+    marked = F.regexp_replace(text, _JSON_STRING, '"_$1"')
+    parsed = _whole_json(marked, "array<string>", '["%s"]', lambda seal: F.get(seal, 0), ids_of)
     digits = F.regexp_extract_all(text, F.lit("[0-9]+"), 0).cast("array<bigint>")
     return F.when(text.rlike(_PLAIN_REFERENCES), digits).otherwise(parsed)
+
+
+def _whole_json(
+    text: Column | str, kind: str, seal: str, read_seal: Callable[[Column], Column], convert: Callable[[Column], Column]
+) -> Column:
+    """Convert the JSON value of this type, if it is all that the text holds.
+
+    Spark stops reading after the first value. So the text goes into an array, followed by a seal: a value that holds
+    the text's hash. Text that ends early, trails on or closes the array cannot leave that seal in second place.
+    """
+    digest = F.xxhash64(text).cast("string")
+    before, after = seal.split("%s")
+    sealed = F.concat(F.lit("["), text, F.lit(f",{before}"), digest, F.lit(f"{after}]"))
+
+    def unseal(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & (read_seal(F.get(pair, 1)) == digest), convert(F.get(pair, 0)))
+
+    # Passing the result through a lambda parses the text once instead of once for each use.
+    return F.transform(F.array(F.from_json(sealed, f"array<{kind}>", _STRICT_JSON)), unseal)[0]

@@ -35,11 +35,17 @@ CONVERSIONS = {
         "{}": {},
         **dict.fromkeys(['{"a":"1"', '{"a":"1",', '{"a":"1"}x', "{'a':'1'}"]),
         **dict.fromkeys(['[{"a":"1"}]', "[]", "null", '"a"', "", None]),
+        **dict.fromkeys(['{"name":"a"},{"name":"b"}', '{"name":"a"}]', '{"name":"a"}] junk', '{"age":NaN}']),
+        **dict.fromkeys(['{"a":"1"},{"seal":"0"}]', '{"a":"\\q}', '{"a":"x\\q"}', '{"a":x}', '{"a":"1",}', '""']),
+        '{"a":"1","b":"2","a":"3"}': {"a": "3", "b": "2"},
     },
     parsing.parse_reference_ids: {
         '[{"ID":4}, {"ID":4,"Title":"x"},{"ID":-1}]': [4, 4, -1],
         '[1,null,"x",[{"ID":5}],{"id":6},{"ID":"7"},{"ID":1.5},{"x":{"ID":8}},{"ID":9}]': [9],
         '[{"ID":99999999999999999999}]': [],
+        '[{"ID":1,"x":1,"x":2}]': [1],
+        '["{\\"ID\\":5}", {"ID": 6, "x": "\\"]"}]': [6],
+        **dict.fromkeys(['[{"ID":1}],"x":2', '[{"ID":1}]}]', '[{"ID":1}],[]', '[{"ID":NaN}]', '[x]']),
         "[]": [],
         **dict.fromkeys(['[{"ID":1}', '[{"ID":1},]', '[{"ID":01}]', '[{"ID":1}]]', '{"ID":1}', "null", "", None]),
     },
