@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from siftwell.errors import InvalidSearchError
 
 _MIN_STEM = 3
+_SHORT_SYLLABLE = re.compile("(?:^[aeiouy][^aeiouy]|[^aeiouy][aeiouy][^aeiouywxY])$")
 
 
 @dataclass(frozen=True)
@@ -30,28 +31,68 @@ class Language:
     def other_forms(self, word: str) -> tuple[str, ...]:
         """All other spellings with the same stem, sorted."""
         stem = self.stem(word)
-        candidates = {base + ending for base in self._bases(stem) for ending in ("", *self.endings)}
-        return tuple(sorted(form for form in candidates - {word} if self.stem(form) == stem))
+        return tuple(sorted(form for form in self._candidates(stem) - {word} if self.stem(form) == stem))
 
-    def _bases(self, stem: str) -> set[str]:
-        """The spellings that the stem may take before an ending."""
-        return {stem}
+    def _candidates(self, stem: str) -> set[str]:
+        """At least all spellings that have this stem."""
+        return {stem + ending for ending in ("", *self.endings)}
 
 
 class _English(Language):
-    """English also changes the stem's spelling: carry, carries; stop, stopped."""
+    """The steps for inflection, 1 and 5, of the revised Porter stemmer (Porter, 2002).
+
+    They keep a silent e where it tells words apart, as in hop and hope, and undo the doubling in hopping.
+    """
 
     def stem(self, word: str) -> str:
-        stem = word if word.endswith("ss") else super().stem(word)
-        stem = re.sub(r"(?<=..)([bdgmnprt])\1$", r"\1", stem)
-        return re.sub(r"(?<=.[^aeiou])y$", "i", stem)
+        if len(word) < _MIN_STEM:
+            return word
+        # A capital Y stands for a y that is a consonant.
+        word = re.sub("(^|[aeiouy])y", r"\1Y", word)
+        word = _without_verb_ending(_without_plural(word))
+        word = re.sub("(?<=.[^aeiouy])[yY]$", "i", word)
+        return _without_silent_letter(word).replace("Y", "y")
+
+    def _candidates(self, stem: str) -> set[str]:
+        whole = {stem, f"{stem}e", f"{stem}l", f"{stem[:-1]}y"}
+        bases = {base for word in whole for base in (word, word[:-1], word + word[-1:])}
+        return {base + ending for base in bases for ending in ("", *self.endings)}
+
+
+def _without_plural(word: str) -> str:
+    if word.endswith(("ies", "ied")):
+        return word[:-2] if len(word) > 4 else word[:-1]
+    if word.endswith("sses"):
+        return word[:-2]
+    return word[:-1] if re.search("[aeiouy].*[^su]s$", word) else word
+
+
+def _without_verb_ending(word: str) -> str:
+    if word.endswith("eed"):
+        return word[:-1] if _syllables(word[:-3]) else word
+    if not (found := re.fullmatch("(.*[aeiouy].*)(?:ed|ing)", word)):
+        return word
+    stem = found[1]
+    if re.search(r"([bdfgmnprt])\1$", stem):
+        return stem if len(stem) == 3 and stem[0] in "aeo" else stem[:-1]
+    is_short = _syllables(stem) == 1 and _SHORT_SYLLABLE.search(stem)
+    return f"{stem}e" if is_short or stem.endswith(("at", "bl", "iz")) else stem
+
+
+def _without_silent_letter(word: str) -> str:
+    rest = word[:-1]
+    if word.endswith("e") and _syllables(rest) > bool(_SHORT_SYLLABLE.search(rest)):
+        return rest
+    return rest if word.endswith("ll") and _syllables(rest) > 1 else word
+
 
-    def _bases(self, stem: str) -> set[str]:
-        return {stem, stem + stem[-1:], re.sub("i$", "y", stem)}
+def _syllables(stem: str) -> int:
+    """How often a consonant follows a vowel."""
+    return len(re.findall("[aeiouy][^aeiouy]", stem))
 
 
 # The regular endings of nouns, adjectives and verbs in each language.
-_ENGLISH = "e ed es ing ings s"
+_ENGLISH = "d ds ed eds es ing ings s"
 _GERMAN = "e em en er ern es est et s"
 _FRENCH = "aient ais ait ant e ent er es ez s x é ée ées és"
 _SPANISH = "a aba ada adas ado ados amos an ando ar aron as e emos en er es ida idas ido idos iendo ir o os"
