@@ -74,7 +74,8 @@ def rebuild(
     """Write the rows' fields into their flat documents, which keep any other fields that they have.
 
     It starts after the checkpoint's id, or else after `start_after`. `batch_ends` is given the remaining ids and
-    returns the last id of each batch. Every batch is one parallel job, and writing one twice does no harm.
+    returns the last id of each batch. Every batch is one parallel job, and writing one twice does no harm. At the
+    end the batches are folded into the store, so that readers need not merge them.
     """
     recorded = checkpoint.last_id()
     last_id = start_after if recorded is None else recorded
@@ -90,6 +91,7 @@ def rebuild(
         batch = documents.where(in_batch).join(before.where(in_batch).drop(SOURCE_ID), DOC_KEY, "left")
         store.upsert(batch.withColumn(PAIRS, overlay_pairs(F.col("_before"), F.col(PAIRS))).drop("_before"))
         checkpoint.record(last_id := end)
+    store.compact()
     checkpoint.clear()
 
 

@@ -52,8 +52,9 @@ def tokenized(index: Index, built: DataFrame) -> DataFrame:
 def build_index(index: Index, rows: DataFrame, table: Table, quarantine: Table) -> DataFrame:
     """Replace a written index by the valid rows' documents and return it. The other rows' faults go to quarantine."""
     checked = checked_documents(index, rows)
-    quarantine.replace(checked.select(index.id_column, F.inline(FAULTS)))
-    return table.replace(checked.where(F.size(FAULTS) == 0).drop(FAULTS)).read()
+    faulty = table.replace_except(checked, F.size(FAULTS) > 0, checked.drop(FAULTS).columns)
+    quarantine.replace(faulty.select(index.id_column, F.inline(FAULTS)))
+    return table.read()
 
 
 def screen_rows(index: Index, rows: DataFrame, accepted: Table, rejected: Table, strict: bool = False) -> DataFrame:
@@ -62,10 +63,9 @@ def screen_rows(index: Index, rows: DataFrame, accepted: Table, rejected: Table,
     In strict mode a single faulty value raises RejectedRowsError, and nothing is written.
     """
     checked = _with_faults(index, rows)[0].select(*rows.columns, FAULTS)
-    faulty = checked.where(F.size(FAULTS) > 0)
-    if strict and (example := faulty.select(index.id_column, F.inline(FAULTS)).first()):
+    if strict and (example := checked.select(index.id_column, F.inline(FAULTS)).first()):
         raise RejectedRowsError(f"index {index.name} cannot take {example.asDict()}")
-    accepted.replace(checked.where(F.size(FAULTS) == 0).drop(FAULTS))
+    faulty = accepted.replace_except(checked, F.size(FAULTS) > 0, rows.columns)
     return rejected.replace(faulty).read().select(index.id_column, F.inline(FAULTS))
 
 

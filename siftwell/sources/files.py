@@ -19,6 +19,10 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    def make(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._path)
+
     def read(self, name: str) -> bytes | None:
         """A file's content; None if there is no such file."""
         path = self._make_path(self._path, name)

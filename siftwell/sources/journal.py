@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 from siftwell.sources.files import Folder
 
+# So many records are also kept together in one file, which spares a restart reading them one by one.
+BUNDLE_RECORDS = 100
+
 
 class Journal:
     """Numbered files in a folder, which are only ever added. There is one writer at a time."""
@@ -19,8 +22,8 @@ class Journal:
 
     def records(self) -> list[dict[str, Any]]:
         """All records, oldest first."""
-        while (content := self._folder.read(self._next_name())) is not None:
-            self._known.append(json.loads(content))
+        while more := self._read_on():
+            self._known += more
         return list(self._known)
 
     def last(self) -> dict[str, Any]:
@@ -30,9 +33,19 @@ class Journal:
 
     def add(self, **record: Any) -> None:
         """Append a record."""
-        self.records()
-        self._folder.create(self._next_name(), json.dumps(record).encode())
+        count = len(self.records()) + 1
+        self._folder.create(_name(count), json.dumps(record).encode())
         self._known.append(record)
+        if count % BUNDLE_RECORDS == 0:
+            self._folder.create(f"bundle-{_name(count)}", json.dumps(self._known[-BUNDLE_RECORDS:]).encode())
+
+    def _read_on(self) -> list[dict[str, Any]]:
+        count = len(self._known)
+        if count % BUNDLE_RECORDS == 0 and (bundle := self._folder.read(f"bundle-{_name(count + BUNDLE_RECORDS)}")):
+            return json.loads(bundle)
+        record = self._folder.read(_name(count + 1))
+        return [] if record is None else [json.loads(record)]
+
 
-    def _next_name(self) -> str:
-        return f"{len(self._known) + 1:08d}.json"
+def _name(number: int) -> str:
+    return f"{number:08d}.json"

@@ -1,20 +1,23 @@
-"""A table whose rows are replaced or deleted by key, without rewriting or shuffling the rows that stay."""
+"""A table whose rows are replaced or deleted by key, at a cost that follows the change and not the table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftwell.sources.scratch import materialize
-from siftwell.sources.sizes import fits_broadcast, scan_tasks
-from siftwell.sources.table import Table, union_of_present
+from siftwell.sources.sizes import fits_broadcast, rules_fit_broadcast, scan_tasks
+from siftwell.sources.table import PART, Table, in_parts, union_of_present
 
-# A table is bucketed, with one bucket per task that scans its sources, once that gives at least the first number.
-MIN_BUCKETS = 32
-MAX_BUCKETS = 100_000
+# A table has a part for each task that scans its sources, once that gives at least the first number.
+MIN_PARTS = 32
+MAX_PARTS = 4096
+# Keys that differ only in this many last digits stay together, so changes to recent ids fall into few parts.
+RUN_DIGITS = 4
 
+_MAX_PREFIXES = 1024
 _VERSION = "_version"
 _GONE = "_gone"
 
@@ -22,8 +25,9 @@ _GONE = "_gone"
 class KeyedTable:
     """An upsert appends the new rows of its keys, and reading keeps each key's newest rows.
 
-    A large table is bucketed by its key. Changed keys that are too many to broadcast then travel to their buckets, and
-    the table stays where it is. After `compact_after` upserts it is written whole again, which bounds readers' work.
+    A large table is partitioned by runs of ids, taken from its last key column, and keys such as `post:17` also by
+    what precedes their colon. Lookups open only the parts of their keys. After `compact_after` upserts, just the parts
+    that they touched are written again, which bounds readers' work.
     """
 
     def __init__(
@@ -36,7 +40,16 @@ class KeyedTable:
     ) -> None:
         self.key = list(key)
         self._compact_after = compact_after
-        self._table = Table(spark, path, None if initial is None else _stamped(initial, 0))
+        self._table = Table(spark, path)
+        self._first_parts = 1
+        if initial is not None:
+            self._first_parts = _parts_for(initial)
+            self._table = Table(spark, path, self._stamped(initial, self.n_parts))
+
+    @property
+    def n_parts(self) -> int:
+        """Into how many parts the keys of one prefix are dealt."""
+        return self._table.properties().get("n_parts", self._first_parts)
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -44,25 +57,37 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> KeyedTable:
         """Make these rows the whole table."""
-        buckets = min(scan_tasks(rows), MAX_BUCKETS)
-        layout = {"bucket_by": self.key, "buckets": buckets} if buckets >= MIN_BUCKETS else {}
-        self._table.replace(_stamped(rows, 0), label, **layout)
+        n_parts = _parts_for(rows)
+        self._table.replace(self._laid_out(rows, n_parts), label, partition_by=[PART], properties={"n_parts": n_parts})
         return self
 
     def upsert(self, rows: DataFrame, label: str | None = None, cleared: DataFrame | None = None) -> KeyedTable:
         """Replace all rows of the keys in `rows`, and delete those of the other keys in `cleared`."""
-        if len(self._table.folders()) > self._compact_after:
-            self.replace(self.read())
-        version = len(self._table.folders()) + 1
-        change = _stamped(rows, version)
+        if len(self._table.append_properties()) >= self._compact_after:
+            self.compact()
+        version, n_parts = len(self._table.append_properties()) + 1, self.n_parts
+        change = self._stamped(rows, n_parts, version)
         if cleared is not None:
-            change = change.unionByName(_stamped(cleared.select(*self.key), version, True), allowMissingColumns=True)
-        self._table.append(change, label)
+            deletes = self._stamped(cleared.select(*self.key), n_parts, version, gone=True)
+            change = change.unionByName(deletes, allowMissingColumns=True)
+        self._table.append(change, label, properties={"n_parts": n_parts})
+        return self
+
+    def compact(self, dropping: Column | None = None) -> KeyedTable:
+        """Fold the upserts into their parts, and leave out the keys that meet `dropping`. Other parts stay as they are.
+
+        A table that has never been written, or has outgrown its number of parts, is written whole.
+        """
+        stays = F.lit(True) if dropping is None else ~dropping
+        if not self.exists() or _parts_for(self._table.read()) > 4 * self.n_parts:
+            return self.replace(self.read().where(stays))
+        parts = _listed(union_of_present(self._table.path, self._table.read().where(~stays), self._table.appended()))
+        self._table.replace_parts(self._laid_out(self.read(parts).where(stays), self.n_parts), parts)
         return self
 
-    def read(self) -> DataFrame:
-        """The table's rows as of now."""
-        base, upserts = self._table.base(), self._table.appended()
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows as of now, of all parts or of the given ones."""
+        base, upserts = self._stored(parts)
         if upserts is not None:
             base = self._filtered(base, upserts.select(*self.key), "left_anti")
             newest = F.max(_VERSION).over(Window.partitionBy(*self.key))
@@ -74,28 +99,55 @@ class KeyedTable:
 
         A small table is returned whole, which is cheaper than looking anything up.
         """
-        everything = self._table.read()
-        if fits_broadcast(everything):
+        if self.n_parts == 1 and fits_broadcast(everything := self._table.read()):
             return _unstamped(everything)
         wanted = materialize(keys.select(*self.key).distinct())
-        parts = (self._filtered(part, wanted, "left_semi") for part in (self._table.base(), self._table.appended()))
-        return _unstamped(union_of_present(self._table.path, *parts))
+        found = (self._filtered(rows, wanted, "left_semi") for rows in self._stored(self.parts_of(wanted)))
+        return _unstamped(union_of_present(self._table.path, *found))
 
     def written(self, label: str) -> DataFrame:
         """The rows of one labelled write."""
         return _unstamped(self._table.written(label))
 
+    def part(self, n_parts: int | None = None) -> Column:
+        """The part that a row's key belongs to."""
+        key = f"string(`{self.key[-1]}`)"
+        prefix = f"pmod(hash(left({key}, instr({key}, ':'))), {_MAX_PREFIXES})"
+        run = f"pmod(hash(left({key}, length({key}) - {RUN_DIGITS})), {n_parts or self.n_parts})"
+        return F.expr(f"{prefix} * {MAX_PARTS} + {run}").alias(PART)
+
+    def parts_of(self, keys: DataFrame) -> list[int]:
+        """The parts that these keys belong to."""
+        return _listed(keys.select(self.part()))
+
+    def _stored(self, parts: Collection[int] | None) -> list[DataFrame | None]:
+        both = (self._table.base(), self._table.appended())
+        return [rows if rows is None or parts is None else rows.where(in_parts(parts)) for rows in both]
+
     def _filtered(self, rows: DataFrame | None, keys: DataFrame, how: str) -> DataFrame | None:
         """A hash join, so that the rows are only streamed past the keys and never sorted."""
         if rows is None:
             return None
-        side = F.broadcast(keys) if fits_broadcast(keys) else keys.hint("shuffle_hash")
+        side = F.broadcast(keys) if rules_fit_broadcast(keys) else keys.hint("shuffle_hash")
         return rows.join(side, self.key, how).select(*rows.columns)
 
+    def _stamped(self, rows: DataFrame, n_parts: int, version: int = 0, gone: bool = False) -> DataFrame:
+        return rows.select("*", F.lit(version).alias(_VERSION), F.lit(gone).alias(_GONE), self.part(n_parts))
+
+    def _laid_out(self, rows: DataFrame, n_parts: int) -> DataFrame:
+        """Rows gathered by part, so that no task writes a small file into every folder."""
+        stamped = self._stamped(rows, n_parts)
+        return stamped.hint("rebalance", PART) if n_parts > 1 else stamped
+
+
+def _parts_for(rows: DataFrame) -> int:
+    tasks = scan_tasks(rows)
+    return min(tasks, MAX_PARTS) if tasks >= MIN_PARTS else 1
+
 
-def _stamped(rows: DataFrame, version: int, gone: bool = False) -> DataFrame:
-    return rows.selectExpr("*", f"{version} AS {_VERSION}", f"{gone} AS {_GONE}")
+def _listed(rows: DataFrame) -> list[int]:
+    return sorted(row[0] for row in rows.select(PART).distinct().collect())
 
 
 def _unstamped(rows: DataFrame) -> DataFrame:
-    return rows.where(f"NOT {_GONE}").drop(_VERSION, _GONE)
+    return rows.where(f"NOT {_GONE}").drop(_VERSION, _GONE, PART)

@@ -5,12 +5,18 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from siftwell.sources.journal import Journal
 from siftwell.sources.table import Table
 
 MAX_FILES_PER_BATCH = 10_000
 
 _MIN_SEGMENT_ROWS = 5_000
+# Tells a file from all others, and from a later one of the same name.
+_FILE_VERSION = (
+    "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time))"
+)
 
 
 def follow(spark: SparkSession, folder: str, schema: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
@@ -19,23 +25,34 @@ def follow(spark: SparkSession, folder: str, schema: str, files_per_batch: int =
 
 
 def replay(spark: SparkSession, path: str, schema: str, work_dir: str, batches: int) -> DataFrame:
-    """Stream a finished log in about `batches` batches, or in more if it is very large.
+    """Stream all that a log holds now, in about `batches` batches, or in more if it is very large.
 
-    A file is the least that a stream can take, so a log with too few files is first cut into segments under
-    `work_dir`. That happens once; a restart finds the same segments. Any other log is read where it lies.
+    A file is the least that a stream can take. So a log that begins with too few files is read through segments under
+    `work_dir`, and every call cuts the files that have come or changed since the last one. Any other log is read where
+    it lies. A stream's position belongs to one path, so the first choice holds. Every event comes at least once.
     """
-    log = spark.read.schema(schema).parquet(path)
+    log, choice = spark.read.schema(schema).parquet(path), Journal(spark, f"{work_dir}/_choice")
     files = len(log.inputFiles())
-    if files < batches:
+    if not choice.last():
+        choice.add(in_place=files >= batches)
+    if choice.last()["in_place"]:
+        # A stream takes a single file only in the form of a pattern.
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        pattern = f"{parent}{slash}{{{name}}}"
+    else:
         segments = Table(spark, work_dir)
-        if not segments.exists():
-            segments.replace(log, options={"maxRecordsPerFile": _segment_rows(spark, log.count(), batches)})
-        (path,) = segments.folders()
-        files = len(segments.read().inputFiles())
-    files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(files / batches)))
-    # A stream takes a single file only in the form of a pattern.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return follow(spark, f"{parent}{slash}{{{name}}}", schema, files_per_batch)
+        _cut_new_files(log, segments, batches)
+        pattern, files = segments.folder_pattern(), len(segments.read().inputFiles())
+    return follow(spark, pattern, schema, min(MAX_FILES_PER_BATCH, max(1, math.ceil(files / batches))))
+
+
+def _cut_new_files(log: DataFrame, segments: Table, batches: int) -> None:
+    cut = [version for noted in segments.append_properties() for version in noted["files"]]
+    new = log.where(~F.expr(_FILE_VERSION).isin(cut))
+    sizes = dict(new.groupBy(F.expr(_FILE_VERSION)).count().collect())
+    if sizes or not segments.exists():
+        options = {"maxRecordsPerFile": _segment_rows(log.sparkSession, sum(sizes.values()), batches)}
+        segments.append(new, options=options, properties={"files": sorted(sizes)})
 
 
 def _segment_rows(spark: SparkSession, rows: int, batches: int) -> int:

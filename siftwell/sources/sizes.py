@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
-# Tables of rules, such as saved searches and index definitions, are broadcast up to this size.
+# Tables of rules or keys, such as saved searches and index definitions, are broadcast up to this size.
 MAX_RULE_BYTES = 16 * 2**20
 
 # A compressed input below this size per core cannot keep the cores busy, as a scan never splits a row group.
@@ -12,10 +14,24 @@ _SMALL_BYTES_PER_CORE = 4 * 2**20
 # A task with less than this is not worth starting.
 _MIN_BYTES_PER_TASK = 2**17
 
+_UNBOUNDED_TYPE = re.compile(r"\b(string|binary|array|map)\b")
+_COSTLY_STEP = re.compile(r"(?m)^[ :+-]*(Aggregate|Generate|GlobalLimit|Join|Sort|Window|\w+In(Arrow|Pandas))\b")
+
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The estimated size. It is close for scans, far too high after a join, and ignores what an explode adds."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """The estimated size. It is far too high after a join, and ignores what an explode adds.
+
+    Spark takes every text or list for a few bytes. So a scan that reads one counts as large as its files.
+    """
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if any(_UNBOUNDED_TYPE.search(kind) for _, kind in rows.dtypes) and is_plain_scan(rows):
+        return max(estimate, sum(_source_sizes(rows)))
+    return estimate
+
+
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows come from their sources by nothing but filters and projections, so a second pass is cheap."""
+    return not _COSTLY_STEP.search(rows._jdf.queryExecution().optimizedPlan().toString())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -32,9 +48,8 @@ def rules_fit_broadcast(rules: DataFrame, copies: int = 1) -> bool:
 def scan_tasks(rows: DataFrame) -> int:
     """About how many tasks it takes to scan the tables behind the rows. Sources of unknown size do not count."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size())]
-    return sum(size // settings.filesMaxPartitionBytes() + 1 for size in sizes if size < settings.defaultSizeInBytes())
+    known = [size for size in _source_sizes(rows) if size < settings.defaultSizeInBytes()]
+    return sum(size // settings.filesMaxPartitionBytes() + 1 for size in known)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -42,3 +57,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else rows
+
+
+def _source_sizes(rows: DataFrame) -> list[int]:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size())]

@@ -9,15 +9,19 @@ from __future__ import annotations
 
 import functools
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siftwell.sources.files import Folder
 from siftwell.sources.journal import Journal
 
+# The integer column that numbers the parts of a table whose parts can be replaced one by one.
+PART = "_part"
+
 _WRITE = "write_id"
 
 _Write = dict[str, Any]
@@ -36,102 +40,113 @@ class Table:
         """Whether anything has been written."""
         return bool(self._journal.records())
 
-    def has(self, label: str) -> bool:
-        """Whether the write with this label is complete."""
-        return any(write["label"] == label for write in self._journal.records())
+    def has(self, label: str | None) -> bool:
+        """Whether a write with this label is complete. Writes without a label never count as done."""
+        return label is not None and any(write["label"] == label for write in self._journal.records())
 
     def replace(self, rows: DataFrame, label: str | None = None, **layout: Any) -> Table:
         """Make these rows the whole table.
 
-        `layout` takes `partition_by`, `bucket_by` with the number of `buckets`, Parquet `options`, and `properties`
-        to keep for readers. Spark knows buckets only through its catalog, so a bucketed write is also registered there,
-        as an external table.
+        `layout` takes `partition_by`, Parquet `options`, and `properties` to keep for readers.
         """
-        return self._write(rows, label, True, **layout)
-
-    def append(
-        self,
-        rows: DataFrame,
-        label: str | None = None,
-        partition_by: Sequence[str] = (),
-        properties: Mapping[str, Any] | None = None,
-    ) -> Table:
-        """Add these rows to the table."""
-        return self._write(rows, label, False, partition_by, properties=properties)
+        return self._write(rows, {"label": label, "full": True}, **layout)
+
+    def append(self, rows: DataFrame, label: str | None = None, **layout: Any) -> Table:
+        """Add these rows to the table. `layout` is as for `replace`."""
+        return self._write(rows, {"label": label, "full": False}, **layout)
+
+    def replace_parts(self, rows: DataFrame, parts: Collection[int], label: str | None = None) -> Table:
+        """Make these rows all of these parts, and leave the files of the others alone. Any appends end with it."""
+        return self._write(rows, {"label": label, "full": False, "parts": sorted(parts)}, partition_by=[PART])
+
+    def replace_except(self, rows: DataFrame, is_left_out: Column, columns: Sequence[str]) -> DataFrame:
+        """Make these columns of all but some rows the whole table. Gives the others, written in the same pass."""
+        kept, others = ({"id": _new_id(), "schema": some.schema.jsonValue()} for some in (rows.select(*columns), rows))
+        for write in (kept, others):
+            Folder(self.spark, self._folder(write)).make()
+        sorted_out = rows.withColumn(_WRITE, F.when(is_left_out, others["id"]).otherwise(kept["id"]))
+        sorted_out.write.parquet(self.path, mode="append", partitionBy=_WRITE)
+        self._journal.add(**kept, label=None, full=True, properties={})
+        return self._scan([others]).drop(_WRITE)
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not change the result."""
         return union_of_present(self.path, self.base(), self.appended())
 
     def base(self) -> DataFrame | None:
-        """The rows of the last full write, or else the initial ones."""
-        full = [write for write in self._current() if write["full"]]
-        return self._scan(full) if full else self._initial
+        """The rows of the last full write, or else the initial ones, with the parts that were replaced since."""
+        full, partial, _ = self._current()
+        rows = self._scan(full).drop(_WRITE) if full else self._initial
+        if not partial:
+            return rows
+        owners = {part: write["id"] for write in partial for part in write["parts"]}
+        owned = ", ".join(f"'{part} {owner}'" for part, owner in owners.items()) or "NULL"
+        replaced = self._scan(partial).where(f"concat({PART}, ' ', {_WRITE}) IN ({owned})").drop(_WRITE)
+        return union_of_present(self.path, None if rows is None else rows.where(~in_parts(owners)), replaced)
 
     def appended(self, wanted: Callable[[Mapping[str, Any]], bool] = lambda properties: True) -> DataFrame | None:
         """The rows of the appends since, or of those whose properties are `wanted`; None if there is no such append."""
-        appends = [write for write in self._current() if not write["full"] and wanted(write["properties"])]
-        return self._scan(appends) if appends else None
+        appends = [write for write in self._current()[2] if wanted(write["properties"])]
+        return self._scan(appends).drop(_WRITE) if appends else None
 
     def written(self, label: str) -> DataFrame:
         """The rows of one labelled write."""
-        return self._scan([write for write in self._journal.records() if write["label"] == label])
+        return self._scan([write for write in self._journal.records() if write["label"] == label]).drop(_WRITE)
 
     def properties(self) -> dict[str, Any]:
-        """What the last full write noted about its layout."""
-        return self._current()[0]["properties"]
+        """What the last full write, or else the first write, noted about its layout."""
+        writes = self._current()[0] or self._journal.records()
+        return writes[0]["properties"] if writes else {}
+
+    def append_properties(self) -> list[dict[str, Any]]:
+        """What each of the appends that count noted, oldest first."""
+        return [write["properties"] for write in self._current()[2]]
 
     def folders(self) -> list[str]:
         """The folders that make up the table now. A retention job may remove the table's other data folders."""
-        return [self._folder(write) for write in self._current()]
+        return [self._folder(write) for writes in self._current() for write in writes]
+
+    def folder_pattern(self) -> str:
+        """A pattern for all data folders, present and future. It also fits a write whose record was never made."""
+        return self._folder({"id": "*"})
 
     def _write(
         self,
         rows: DataFrame,
-        label: str | None,
-        full: bool,
+        write: _Write,
         partition_by: Sequence[str] = (),
-        bucket_by: Sequence[str] = (),
-        buckets: int = 0,
         options: Mapping[str, Any] | None = None,
         properties: Mapping[str, Any] | None = None,
     ) -> Table:
-        if label is not None and self.has(label):
-            return self
-        write = {"id": f"w{uuid.uuid4().hex}", "label": label, "full": full, "bucket_by": bucket_by, "buckets": buckets}
-        writer = (rows.repartition(buckets, *bucket_by) if buckets else rows).write.options(**(options or {}))
-        if buckets:
-            writer.bucketBy(buckets, *bucket_by).saveAsTable(_catalog_name(write), "parquet", path=self._uri(write))
-        else:
-            writer.parquet(self._folder(write), partitionBy=partition_by or None)
-        self._journal.add(**write, schema=rows.schema.jsonValue(), properties=dict(properties or {}))
+        if not self.has(write["label"]):
+            write = {**write, "id": _new_id(), "schema": rows.schema.jsonValue(), "properties": dict(properties or {})}
+            rows.write.options(**(options or {})).parquet(self._folder(write), partitionBy=partition_by or None)
+            self._journal.add(**write)
         return self
 
-    def _current(self) -> list[_Write]:
-        writes = self._journal.records()
-        return writes[max((place for place, write in enumerate(writes) if write["full"]), default=0) :]
+    def _current(self) -> tuple[list[_Write], list[_Write], list[_Write]]:
+        """The writes that count: the full one, if any, those that replaced parts, and the appends."""
+        full, partial, appends = [], [], []
+        for write in self._journal.records():
+            if write["full"]:
+                full, partial, appends = [write], [], []
+            elif "parts" in write:
+                partial, appends = [*partial, write], []
+            else:
+                appends.append(write)
+        return full, partial, appends
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
-        last = writes[-1]
-        schema = StructType.fromJson(last["schema"])
-        if not last["buckets"]:
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            return reader.parquet(*map(self._folder, writes)).drop(_WRITE)
-        # A catalog that lives in memory has forgotten the write after a restart.
-        columns = ", ".join(f"`{name}`" for name in last["bucket_by"])
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_catalog_name(last)} ({schema.toNullable().toDDL()}) USING parquet "
-            f"CLUSTERED BY ({columns}) INTO {last['buckets']} BUCKETS LOCATION :location",
-            {"location": self._uri(last)},
-        )
-        return self.spark.table(_catalog_name(last))
+        schema = StructType.fromJson(writes[-1]["schema"]).add(_WRITE, "string")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, writes))
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{_WRITE}={write['id']}"
 
-    def _uri(self, write: _Write) -> str:
-        """The folder in full, as the catalog would take a relative path to lie in its warehouse."""
-        return Folder(self.spark, self._folder(write)).full_path()
+
+def in_parts(parts: Collection[int]) -> Column:
+    """Whether a row lies in one of these parts. Spark opens only their folders."""
+    return F.expr(f"{PART} IN ({', '.join(map(str, parts))})" if parts else "false")
 
 
 def union_of_present(path: str, *parts: DataFrame | None) -> DataFrame:
@@ -142,5 +157,5 @@ def union_of_present(path: str, *parts: DataFrame | None) -> DataFrame:
     return functools.reduce(lambda upper, lower: upper.unionByName(lower), present)
 
 
-def _catalog_name(write: _Write) -> str:
-    return f"siftwell_{write['id']}"
+def _new_id() -> str:
+    return f"w{uuid.uuid4().hex}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from typing import Any
 
@@ -23,9 +24,12 @@ class Consumer(ABC):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         """Apply one prepared batch. Doing so again under the same label must change nothing."""
 
-    def load(self, events: DataFrame, label: str) -> None:
-        """Apply events that come as a plain DataFrame, such as a periodic load."""
-        self.write_batch(self.prepare(events), label)
+    def load(self, events: DataFrame, label: str | None = None) -> None:
+        """Apply events that come as a plain DataFrame, such as a periodic load.
+
+        Events that were applied before change nothing. A `label` must name this very load, as a known one is skipped.
+        """
+        self.write_batch(self.prepare(events), label or f"load-{uuid.uuid4().hex}")
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Consume a stream in the background, from where the last run stopped. `trigger` is as for `writeStream`."""

@@ -36,7 +36,7 @@ class Ledger(Table):
             low, high = batch.agg(F.min(self._id), F.max(self._id)).first()
             fresh = batch if low is None else self._unseen(batch, low, high)
             noted = {} if low is None else {"low": low, "high": high}
-            self.append(enrich(fresh) if enrich else fresh, label, partition_by, noted)
+            self.append(enrich(fresh) if enrich else fresh, label, partition_by=partition_by, properties=noted)
 
     def _unseen(self, batch: DataFrame, low: int, high: int) -> DataFrame:
         distinct = batch.dropDuplicates([self._id])

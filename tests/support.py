@@ -7,10 +7,12 @@ import io
 import math
 import os
 from collections.abc import Iterable
+from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,6 +32,13 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> Dat
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Write all of the application's tables into a folder. Those that are not given are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def open_tables(data_dir: str):
     """An in-memory DuckDB connection with a view for each of the application's tables."""
     connection = duckdb.connect()

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from siftwell.sources import keyed_table
+from siftwell.sources import journal, keyed_table
+from siftwell.sources.files import Folder
+from siftwell.sources.journal import Journal
 from siftwell.sources.keyed_table import KeyedTable
 from siftwell.sources.logs import replay
-from siftwell.sources.scratch import materialize, shared_folder
+from siftwell.sources.scratch import materialize, shared_folder, workspace
+from siftwell.sources.sizes import estimated_bytes
 from siftwell.sources.table import Table
-from tests.support import assert_same_rows, column, frame, plan_of
+from tests.support import arrow_table, assert_same_rows, column, frame, plan_of
 
 
 def test_only_complete_writes_count_and_a_label_counts_once(spark, tmp_path):
@@ -31,7 +38,7 @@ def test_only_complete_writes_count_and_a_label_counts_once(spark, tmp_path):
 
 
 @pytest.mark.parametrize("compact_after", [2, 50])
-def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path, compact_after):
+def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path, compact_after, at_any_scale):
     def rows(*pairs):
         return frame(spark, "key long, value string", pairs)
 
@@ -44,19 +51,54 @@ def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path, compact_after):
     assert_same_rows(table.read(), [(1, "i"), (2, "f"), (2, "g"), (3, "d"), (5, "j")])
 
 
-def test_a_large_table_is_not_shuffled_to_meet_its_changes(spark, tmp_path, at_scale, monkeypatch):
-    monkeypatch.setattr(keyed_table, "scan_tasks", lambda rows: 7)
-    path, changes = f"{tmp_path}/it's here", spark.range(90, 110).selectExpr("id", "array(-1L) AS value")
-    KeyedTable(spark, path, ["id"]).replace(spark.range(100).selectExpr("id", "array(id) AS value")).upsert(changes)
-    # A restart empties the catalog.
-    for entry in spark.catalog.listTables(pattern="siftwell_*"):
-        spark.sql(f"DROP TABLE {entry.name}")
+def files_read(rows) -> set[str]:
+    """The folders, by write and part, from which the scans of a computed DataFrame took files."""
+    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    found = set()
+    for scan in (scans.apply(place) for place in range(scans.size())):
+        partitions = scan.inputRDD().filePartitions()
+        for files in (partitions.apply(place).files() for place in range(partitions.size())):
+            found |= {"/".join(file.urlEncodedPath().split("/")[-3:-1]) for file in files}
+    return {folder for folder in found if "_part=" in folder}
+
+
+def test_a_small_change_reads_and_rewrites_only_its_own_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "scan_tasks", lambda rows: 40)
+    path, start = f"{tmp_path}/it's here", spark.range(0, 1_000_000, 1000).selectExpr("id", "0 AS value")
+    changes = spark.range(21_000, 23_000, 500).selectExpr("id", "1 AS value")
+    before = files_read(KeyedTable(spark, path, ["id"]).replace(start).read())
 
     table = KeyedTable(spark, path, ["id"])
-    assert_same_rows(table.read(), [(key, [key if key < 90 else -1]) for key in range(110)])
-    assert_same_rows(table.versions_of(spark.range(89, 91)), [(89, [89]), (90, [90]), (90, [-1])])
-    for rows in (table.read(), table.versions_of(changes)):
-        assert "Bucketed: true" in plan_of(rows) and "SortMergeJoin" not in plan_of(rows)
+    assert len(before) > 30 and len(files_read(table.versions_of(changes))) == 1
+    assert_same_rows(table.versions_of(changes), [(21_000, 0), (22_000, 0)])
+    for value in (1, 2):
+        table.upsert(changes.withColumn("value", F.lit(value))).compact()
+        after = files_read(table.read())
+        assert len(after - before) == len(before - after) == 1 and "Join" not in plan_of(table.read())
+        assert dict(table.read().collect()) == dict(start.collect()) | {row.id: value for row in changes.collect()}
+    assert table.read().count() == 1002 and table.compact(dropping=F.col("id") >= 0).read().isEmpty()
+
+
+def test_a_long_journal_is_read_in_bundles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "BUNDLE_RECORDS", 10)
+    writer, reads, read = Journal(spark, str(tmp_path)), [], Folder.read
+    for number in range(32):
+        writer.add(number=number)
+    monkeypatch.setattr(Folder, "read", lambda folder, name: reads.append(name) or read(folder, name))
+    assert Journal(spark, str(tmp_path)).records() == [{"number": number} for number in range(32)] and len(reads) < 8
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
+    with workspace(spark) as write:
+        inner = write(spark.range(9).repartition(2))
+        kept, folder = materialize(inner), Path(urlparse(inner.inputFiles()[0]).path).parent
+        assert folder.exists()
+    assert not folder.exists() and kept.count() == 9
+
+
+def test_a_scan_of_texts_counts_as_large_as_its_files(spark):
+    columns = ["repeat(sha2(string(id), 512), 3) AS text", *(f"'' AS empty_{number}" for number in range(20))]
+    assert estimated_bytes(materialize(spark.range(2000).selectExpr(*columns)).select("text")) > 2000 * 128
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -73,12 +115,28 @@ def test_only_a_local_session_may_go_without_a_shared_folder():
         shared_folder(session("yarn"))
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_log_is_replayed_in_several_batches(spark, tmp_path, files):
-    spark.range(0, 30, 1, files).write.parquet(f"{tmp_path}/log")
+def replayed(spark, tmp_path, log: str) -> list[list[int]]:
+    """The ids in each batch that has not been streamed before."""
     batches = []
-    writer = replay(spark, f"{tmp_path}/log", "id long", f"{tmp_path}/segments", batches=3).writeStream
+    writer = replay(spark, f"{tmp_path}/{log}", "id long", f"{tmp_path}/segments", batches=3).writeStream
     writer = writer.foreachBatch(lambda batch, _: batches.append(column(batch, "id")))
     writer.option("checkpointLocation", f"{tmp_path}/position").trigger(availableNow=True).start().awaitTermination()
-    assert len(batches) == 3 and sorted(sum(batches, [])) == list(range(30))
-    assert (tmp_path / "segments").exists() == (files == 1)
+    return batches
+
+
+@pytest.mark.parametrize("files", [1, 2, 3, 6])
+def test_a_log_is_replayed_in_several_batches_and_followed_as_it_grows(spark, tmp_path, files):
+    spark.range(0, 30, 1, files).write.parquet(f"{tmp_path}/log")
+    batches = replayed(spark, tmp_path, "log")
+    assert len(batches) > 1 and sorted(sum(batches, [])) == list(range(30))
+    assert any(tmp_path.glob("segments/*/*.parquet")) == (files < 3)
+
+    assert replayed(spark, tmp_path, "log") == []
+    spark.range(30, 40, 1, 2).write.mode("append").parquet(f"{tmp_path}/log")
+    assert sorted(sum(replayed(spark, tmp_path, "log"), [])) == list(range(30, 40))
+
+
+def test_a_log_of_one_file_that_is_written_again_is_delivered_again(spark, tmp_path):
+    for count in (0, 5, 9):
+        pq.write_table(arrow_table("id long", zip(range(count))), tmp_path / "log.parquet")
+        assert sorted(sum(replayed(spark, tmp_path, "log.parquet"), [])) == list(range(count))
