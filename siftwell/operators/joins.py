@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.sources.sizes import fits_broadcast, rules_fit_broadcast
+from siftwell.sources.scratch import materialize
+from siftwell.sources.sizes import fits_broadcast, is_plain_scan, rules_fit_broadcast, scan_tasks
 
 # Keys with at least this share of the rows are salted. Adaptive execution splits the milder skew that remains.
 HOT_KEY_SHARE = 0.005
 # Salts are hashed to partitions, so a handful of them would land unevenly.
 _MIN_SALTS = 64
+# Hot keys are looked for in a sample of about as many rows as this many scan tasks read.
+_SAMPLED_TASKS = 8
 
 
 def skew_safe_join(
@@ -32,9 +35,14 @@ def skew_safe_join(
 
 
 def _salted_join(rows: DataFrame, side: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str) -> DataFrame:
-    """One pass finds the hot keys, at most 1 / HOT_KEY_SHARE. Only their rows are spread and their side repeated."""
+    """A look at the key column finds the hot keys, at most 1 / HOT_KEY_SHARE. Only those are spread and repeated.
+
+    Rows that take more than a scan to make are written down first, so that no join or text filter runs twice.
+    """
+    rows = rows if is_plain_scan(rows) else materialize(rows)
     key = F.xxhash64(*on)
-    hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    sample = rows.select(key.alias("key")).sample(min(1.0, _SAMPLED_TASKS / max(scan_tasks(rows), 1)), seed=0)
+    hot_keys = sample.freqItems(["key"], HOT_KEY_SHARE).first()[0]
     salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     is_hot = F.expr(f"_key_hash IN ({', '.join(f'{hashed}L' for hashed in hot_keys)})" if hot_keys else "false")
     side_key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
