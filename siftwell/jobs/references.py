@@ -68,6 +68,6 @@ def reference_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_tree_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every circle, its own live members and those of its whole subtree."""
-    lineages = hierarchy.lineages(read_table(spark, data_dir, "circles"), "circle_id", "parent_id")
-    counts = hierarchy.subtree_counts(_memberships(spark, data_dir), "profile_id", "circle_refs", lineages)
+    lists = _memberships(spark, data_dir).select("circle_refs")
+    counts = hierarchy.subtree_counts(read_table(spark, data_dir, "circles"), "circle_id", "parent_id", lists)
     return counts.toDF("circle_id", "subtree_circles", "direct_profiles", "subtree_profiles")

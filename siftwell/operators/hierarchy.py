@@ -6,10 +6,11 @@ takes twenty joins, and every pass is written down so that a lost executor repea
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftwell.operators.joins import skew_safe_join
+from siftwell.operators.joins import join_rules, skew_safe_join
+from siftwell.operators.ranking import SLICE, join_slices, range_slices, slice_offsets
 from siftwell.sources.scratch import materialize
 
 
@@ -45,38 +46,94 @@ def chain_roots(rows: DataFrame, id_column: str, parent_column: str) -> DataFram
     )
 
 
-def lineages(rows: DataFrame, id_column: str, parent_column: str) -> DataFrame:
-    """Each `node` with its `lineage`: itself and all distinct rows that its parents lead to, loops included."""
-    walking = materialize(_links(rows, id_column, parent_column).selectExpr("*", "array(node) AS lineage"))
-    while not walking.where("ahead IS NOT NULL").isEmpty():
-        hops = walking.selectExpr("node AS ahead", "struct(ahead, lineage) AS hop")
-        joined = skew_safe_join(walking, hops, ["ahead"], ["node"], "left")
-        longer = joined.selectExpr("node", "hop.ahead", "array_union(lineage, nvl(hop.lineage, array())) AS lineage")
-        # A walk that comes back into its own lineage has seen its whole loop.
-        walking = materialize(longer.withColumn("ahead", F.expr("IF(array_contains(lineage, ahead), NULL, ahead)")))
-    return walking.select("node", "lineage")
+def subtree_counts(tree: DataFrame, id_column: str, parent_column: str, lists: DataFrame) -> DataFrame:
+    """Count members for every `node` of the tree. `lists` has one column, with each member's array of nodes.
 
+    `subtree_nodes` is the size of the node's subtree, in which the nodes of a loop are all below each other.
+    `direct_members` list the node itself and `subtree_members` any node of the subtree; a member counts once in each.
+
+    No node's ancestors are ever listed. A member counts 1 at each of its nodes and -1 where each meets the one before
+    it in depth-first order, so that it sums to 1 in every subtree that it touches (Hui, 1992).
+    """
+    links = materialize(_links(tree, id_column, parent_column))
+    tops = materialize(links.join(_loops(links), "node", "left").selectExpr("node", "nvl(top, node) AS top", "ahead"))
+    above = tops.selectExpr("node AS ahead", "top AS parent")
+    forest = skew_safe_join(tops.where("node = top"), above, ["ahead"], ["node"], "left")
+    forest = materialize(forest.selectExpr("node", "nullif(parent, node) AS ahead"))
+    jumps = _jumps(forest)
+    order = materialize(_depth_first_order(forest, jumps))
+
+    placed = materialize(skew_safe_join(tops.drop("ahead"), order.toDF("top", "place"), ["top"], ["node"]))
+    sets = lists.groupBy(F.sort_array(F.array_distinct(lists.columns[0])).alias("nodes")).count()
+    entries = sets.selectExpr("md5(to_json(nodes)) AS set", "count", "nodes").withColumn("node", F.explode("nodes"))
+    listed = materialize(skew_safe_join(entries.drop("nodes"), placed, ["node"], ["set"]))
+
+    marks = tops.selectExpr("top AS node", "1L AS subtree_nodes", "0L AS subtree_members")
+    marks = marks.union(listed.selectExpr("top", "0L", "count"))
+    marks = marks.union(_meetings(listed, order, jumps).selectExpr("node", "0L", "-count"))
+    sums = materialize(_sum_along(marks, forest, jumps, "node", "ahead")).withColumnRenamed("node", "top")
+    direct = listed.groupBy("node").agg(F.sum("count").alias("direct_members"))
+    counted = skew_safe_join(tops, sums, ["top"], ["node"]).join(direct, "node", "left").fillna(0, "direct_members")
+    return counted.select("node", "subtree_nodes", "direct_members", "subtree_members")
 
-def subtree_counts(members: DataFrame, member_id: str, nodes_column: str, lineage: DataFrame) -> DataFrame:
-    """Count members, each of which lists any number of nodes, for every `node` in the result of `lineages`.
 
-    `subtree_nodes` is the size of the node's subtree. `direct_members` list the node itself and `subtree_members`
-    any node of the subtree; a member counts once in each.
+def _loops(links: DataFrame) -> DataFrame:
+    """Each `node` that lies on a loop, with the loop's least node as `top`.
+
+    Walks remember the least node that they pass. Once doubling them changes neither that nor the number of nodes at
+    which they end, they all end on loops, and those that began on one have been all around it.
     """
-    listed = members.select(F.col(member_id).alias("member"), F.explode(F.array_distinct(nodes_column)).alias("listed"))
-    reached = skew_safe_join(listed, lineage.withColumnRenamed("node", "listed"), ["listed"], ["member"])
-    memberships = (
-        reached.selectExpr("member", "listed", "explode(lineage) AS node")
-        .groupBy("node", "member")
-        .agg(F.expr("bool_or(listed = node) AS direct"))
-    )
-    descendants = lineage.selectExpr("explode(lineage) AS node")
-    return (
-        memberships.unionByName(descendants, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.expr("count_if(direct IS NULL) AS subtree_nodes"),
-            F.expr("count_if(direct) AS direct_members"),
-            F.expr("count(direct) AS subtree_members"),
-        )
-    )
+    walks, ends = links.where("ahead IS NOT NULL").selectExpr("*", "node AS top"), None
+    while True:
+        hops = walks.selectExpr("node AS ahead", "struct(ahead, top) AS hop")
+        doubled = ["node", "hop.ahead", "least(top, hop.top) AS top", "hop.top < top AS changed"]
+        walks = materialize(skew_safe_join(walks, hops, ["ahead"], ["node"]).selectExpr(*doubled))
+        before, (ends, changed) = ends, walks.selectExpr("count(DISTINCT ahead)", "bool_or(changed)").first()
+        if not ends or (ends == before and not changed):
+            return walks.join(walks.selectExpr("ahead AS node").distinct(), "node", "left_semi").select("node", "top")
+
+
+def _jumps(forest: DataFrame) -> list[DataFrame]:
+    """For 1, 2, 4 and so on levels, each `node` with the one that far `ahead`, where there is one."""
+    jumps = [forest.where("ahead IS NOT NULL")]
+    while True:
+        doubled = skew_safe_join(jumps[-1], jumps[-1].toDF("ahead", "further"), ["ahead"], ["node"])
+        if (longer := materialize(doubled.selectExpr("node", "further AS ahead"))).isEmpty():
+            return jumps
+        jumps.append(longer)
+
+
+def _sum_along(values: DataFrame, forest: DataFrame, jumps: list[DataFrame], source: str, target: str) -> DataFrame:
+    """Sum the figures of each `node` over its subtree (from node to ahead) or its way to the root (the reverse)."""
+    sums = [F.sum(name).alias(name) for name in values.columns if name != "node"]
+    values = values.groupBy("node").agg(*sums)
+    for jump in jumps:
+        moves = jump.union(forest.select("node", "node"))
+        moved = skew_safe_join(moves, values.withColumnRenamed("node", source), [source], [target])
+        values = moved.groupBy(F.col(target).alias("node")).agg(*sums)
+    return values
+
+
+def _depth_first_order(forest: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """Each `node` with its `place`: that of its parent, plus one, plus the subtrees of its earlier siblings."""
+    sizes = _sum_along(forest.selectExpr("node", "1L AS size"), forest, jumps, "node", "ahead")
+    siblings = range_slices(forest.join(sizes, "node"), ["ahead", "node"])
+    slices = slice_offsets(siblings.groupBy("ahead", SLICE).agg(F.sum("size").alias("_size")), ["ahead"])
+    earlier = F.col("_before") + F.sum("size").over(Window.partitionBy("ahead", SLICE).orderBy("node")) - F.col("size")
+    steps = join_slices(siblings, slices, ["ahead"]).select("node", (earlier + 1).alias("place"))
+    return _sum_along(steps, forest, jumps, "ahead", "node")
+
+
+def _meetings(listed: DataFrame, order: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """The lowest common ancestor, as `node`, of each set's neighbours in depth-first order, with the set's `count`."""
+    before = F.lag("place").over(Window.partitionBy("set").orderBy("place"))
+    pairs = listed.select(F.col("top").alias("node"), "place", before.alias("before"), "count")
+    pairs = materialize(pairs.groupBy("node", "place", "before").agg(F.sum("count").alias("count")))
+    # The later node climbs as far as it can while it still comes after the earlier one. They meet at its parent.
+    climbing = pairs.where("before < place")
+    for jump in reversed(jumps):
+        ahead = skew_safe_join(jump, order.toDF("ahead", "there"), ["ahead"], ["node"])
+        moved = join_rules(climbing, ahead, ["node"], ["before"], "left", sized_like=jump, copies=2)
+        climbing = moved.selectExpr("IF(before < there, ahead, node) AS node", "before", "count")
+    met = join_rules(climbing, jumps[0], ["node"], ["before"]).select("ahead", "count")
+    return pairs.where("before = place").select("node", "count").union(met)
