@@ -1,8 +1,8 @@
-"""Lists of numeric and tag filters, rewritten as disjoint boxes.
+"""Lists of numeric and tag filters, rewritten as boxes.
 
-A box has one range per numeric field, and the allowed and the forbidden tags per tag field. All the work on the
-lists is done once per search. Checking a row against a box then takes a few comparisons, and as a search's boxes do
-not overlap, no match is found twice.
+A box has the allowed ranges per numeric field, and the allowed and the forbidden tags per tag field. All the work on
+the lists is done once per search, which has one box however many alternatives it lists. Checking a row against a box
+then takes a few comparisons.
 """
 
 from __future__ import annotations
@@ -69,20 +69,21 @@ class Boxes:
 
     def holds(self) -> str:
         """Whether a row lies in a box."""
-        numbers = [f"{axis}_range.start <= {axis} AND {axis} < {axis}_range.stop" for axis in self._numeric]
+        numbers = [f"exists({axis}_ranges, r -> r.start <= {axis} AND {axis} < r.stop)" for axis in self._numeric]
         tags = [
             f"({axis}_in IS NULL OR array_contains({axis}_in, {axis})) AND NOT array_contains({axis}_out, {axis})"
             for axis in self._tags
         ]
-        return " AND ".join([*numbers, *tags])
+        return " AND ".join([*tags, *numbers])
 
     def of(self, searches: DataFrame) -> DataFrame:
-        """One row per search and box, with `_anchor`: the axis on which it spans the fewest buckets, and those."""
+        """Each search's box, with `_anchor`: the axis on which it spans the fewest buckets, and those."""
         boxes, spans = searches, []
         for axis, name in self._numeric.items():
             boxes = _with_entries(boxes, name).withColumn("_cuts", F.expr(_CUTS))
-            boxes = boxes.withColumn(f"{axis}_range", F.explode(F.expr(_ALLOWED_RANGES)))
-            spans.append(f"sequence({_bucket(f'{axis}_range.start')}, {_bucket(f'{axis}_range.stop')})")
+            boxes = boxes.withColumn(f"{axis}_ranges", F.expr(_ALLOWED_RANGES))
+            buckets = f"transform({axis}_ranges, r -> sequence({_bucket('r.start')}, {_bucket('r.stop')}))"
+            spans.append(f"array_distinct(flatten({buckets}))")
         for axis, name in self._tags.items():
             lists = {f"{axis}_in": F.expr(_ALLOWED_TAGS), f"{axis}_out": F.expr(_FORBIDDEN_TAGS)}
             boxes = _with_entries(boxes, name).withColumns(lists)

@@ -1,6 +1,6 @@
 """Saved searches made of numeric and tag filters, each of which asks for a page of ids.
 
-Every search is rewritten as `Boxes`. Rows meet a box on the buckets of whichever field it restricts most.
+Every search is rewritten as one of the `Boxes`. Rows meet it only on the buckets of the field that it restricts most.
 """
 
 from __future__ import annotations
@@ -52,10 +52,7 @@ def filter_searches(
 
 def _slices_of_pages(sliced: DataFrame, shapes: DataFrame, boxes: Boxes) -> DataFrame:
     """The slices that hold each search's page, and its first slice, which carries the `total` if the page is empty."""
-    offers = sliced.select("*", F.posexplode(boxes.row_buckets()).alias("_axis", "_bucket"))
-    anchored = shapes.selectExpr("* EXCEPT (_anchor)", "_anchor.axis AS _axis", "explode(_anchor.buckets) AS _bucket")
-    candidates = join_rules(offers, anchored, ["_axis", "_bucket"], ["_id"], sized_like=shapes, copies=MAX_BUCKETS)
-    matches = candidates.where(boxes.holds())
+    matches = _candidates(sliced, shapes, boxes).where(boxes.holds())
     sizes = matches.groupBy("search_id", "_skip", "_end", SLICE).agg(F.expr("count(*) AS _size"))
     return materialize(slice_offsets(sizes, ["search_id"]).where(f"_before = 0 OR {_HOLDS_PAGE}"))
 
@@ -63,8 +60,14 @@ def _slices_of_pages(sliced: DataFrame, shapes: DataFrame, boxes: Boxes) -> Data
 def _ids_on_pages(sliced: DataFrame, shapes: DataFrame, slices: DataFrame, boxes: Boxes) -> DataFrame:
     """Each `search_id` with every `_id` on its page."""
     wanted = slices.where(_HOLDS_PAGE).select("search_id", SLICE, "_before")
-    in_slices = join_rules(sliced, wanted, [SLICE], ["_id"])
-    candidates = join_rules(in_slices, shapes.drop("_anchor"), ["search_id"], ["_id"])
+    candidates = _candidates(sliced, materialize(join_rules(wanted, shapes, ["search_id"], [SLICE])), boxes, SLICE)
     place = F.col("_before") + F.row_number().over(Window.partitionBy("search_id", SLICE).orderBy("_id"))
     placed = candidates.where(boxes.holds()).withColumn("_place", place)
     return placed.where("_skip < _place AND _place <= _end").select("search_id", "_id")
+
+
+def _candidates(sliced: DataFrame, shapes: DataFrame, boxes: Boxes, *also_on: str) -> DataFrame:
+    """Pair each written box with the rows in the buckets of its anchor."""
+    offers = sliced.select("*", F.posexplode(boxes.row_buckets()).alias("_axis", "_bucket"))
+    anchored = shapes.selectExpr("* EXCEPT (_anchor)", "_anchor.axis AS _axis", "explode(_anchor.buckets) AS _bucket")
+    return join_rules(offers, anchored, ["_axis", "_bucket", *also_on], ["_id"], sized_like=shapes, copies=MAX_BUCKETS)

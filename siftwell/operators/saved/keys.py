@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from siftwell.operators.joins import join_rules
 from siftwell.schema import DOC_KEY
+from siftwell.sources.scratch import materialize
 
 _SHARDS = 64
 
@@ -17,10 +18,10 @@ def key_searches(searches: DataFrame, matches: DataFrame) -> DataFrame:
     A search without keys is not restricted and gets every match. Such searches are handed to every shard of the
     matches, which spreads their output evenly.
     """
-    listed = searches.select("search_id", F.explode(F.array_distinct("doc_keys")).alias(DOC_KEY))
+    listed = materialize(searches.select("search_id", F.explode(F.array_distinct("doc_keys")).alias(DOC_KEY)))
     unrestricted = searches.where("coalesce(array_size(doc_keys), 0) = 0").select("search_id")
     per_shard = unrestricted.selectExpr("*", f"explode(sequence(0, {_SHARDS - 1})) AS _shard")
     sharded = matches.withColumn("_shard", F.pmod(F.hash(DOC_KEY), F.lit(_SHARDS)))
     every = join_rules(sharded, per_shard, ["_shard"], [DOC_KEY], sized_like=unrestricted, copies=_SHARDS)
-    named = join_rules(matches, listed, [DOC_KEY], [DOC_KEY], sized_like=searches)
+    named = join_rules(matches, listed, [DOC_KEY], [DOC_KEY])
     return named.unionByName(every.drop("_shard")).select("search_id", *matches.columns)
