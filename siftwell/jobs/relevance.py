@@ -7,40 +7,56 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell import Page, Query, Text
-from siftwell.functions.proximity import Proximity
+from siftwell import Int, Page, Query, Tag, Text
 from siftwell.jobs import indexes
 from siftwell.jobs.indexes import COMMON_WORDS, POST
 from siftwell.jobs.tables import output_folder, read_table
 from siftwell.operators import postings
+from siftwell.operators.inverted import InvertedIndex
 from siftwell.operators.stacking import stacked
 from siftwell.operators.weights import click_cells, fit_field_weights
+from siftwell.sources.sizes import use_all_cores
 from siftwell.sources.table import Table
 
 # A term that this share of all posts has is a candidate for the stop-word list.
 STOP_WORD_SHARE = 0.045
 
-
-def _write_postings(spark: SparkSession, data_dir: str, out_dir: str | None) -> postings.InvertedIndex:
-    table = Table(spark, f"{output_folder(spark, out_dir)}/postings")
-    inverted = postings.InvertedIndex(replace(POST, stop_words=COMMON_WORDS), table)
-    return inverted.build(indexes.live_rows(spark, data_dir, "posts"))
+_WITHOUT_COMMON_WORDS = replace(POST, stop_words=COMMON_WORDS)
 
 
 def term_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the inverted index of titles and bodies, with frequencies and positions, for lookups by term."""
-    return _write_postings(spark, data_dir, out_dir).read()
+    """Write the postings of titles and bodies, with frequencies and positions, for lookups by term."""
+    texts = use_all_cores(indexes.live_rows(spark, data_dir, "posts").select("post_id", "title", "body"))
+    table = postings.PostingsTable(Table(spark, f"{output_folder(spark, out_dir)}/postings"))
+    return table.replace(postings.postings(_WITHOUT_COMMON_WORDS, texts), texts).read()
 
 
 def postings_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the inverted index, then answer a word, a phrase and a proximity search from it without reading text."""
-    inverted = _write_postings(spark, data_dir, out_dir)
-    results = {
-        "words": inverted.all_words("winter garden"),
-        "phrase": inverted.phrase("old stone bridge"),
-        "near": inverted.near("copper kettle", Proximity(2)),
-    }
-    return stacked(results, "search_name")
+    inverted = InvertedIndex(spark, output_folder(spark, out_dir), _WITHOUT_COMMON_WORDS.only("title", "body"))
+    inverted.build(read_table(spark, data_dir, "posts"))
+    found = inverted.collection(Query().where(Text().all_words("winter garden", "old stone bridge", "copper kettle")))
+
+    def matches_in(field: Text) -> DataFrame:
+        searches = {
+            "words": Query().where(field.all_words("winter garden")),
+            "phrase": Query().where(field.phrase("old stone bridge")),
+            "near": Query().where(field.all_words("copper kettle")).near(2),
+        }
+        return found.label(searches, "search_name")
+
+    by_field = stacked({name: matches_in(Text(name)) for name in ("title", "body")}, "field_name")
+    return by_field.select("search_name", "post_id", "field_name")
+
+
+def ranked_index_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the inverted index, then rank the matches of a phrase, a prefix and typed filters without reading text."""
+    index = _WITHOUT_COMMON_WORDS.only("body", "status", "view_count")
+    inverted = InvertedIndex(spark, output_folder(spark, out_dir), index).build(read_table(spark, data_dir, "posts"))
+    body = Text("body")
+    wanted = body.phrase("edge of the forest") | (body.all_words("river") & ~body.word_prefixes("lant"))
+    query = Query().where(wanted, Tag("status").any_of("published"), Int("view_count").above(9)).with_scores()
+    return inverted.search(query, Page(1, 50)).select("post_id", "pos", "score", "view_count", "total")
 
 
 def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

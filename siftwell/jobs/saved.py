@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell import Flag, Query
+from siftwell import Flag, Int, Query, Tag
 from siftwell.jobs import indexes
-from siftwell.jobs.indexes import POST, live_rows
-from siftwell.jobs.tables import read_table
+from siftwell.jobs.indexes import COMMON_WORDS, POST, live_rows
+from siftwell.jobs.tables import output_folder, read_table
+from siftwell.operators.inverted import InvertedIndex
 from siftwell.operators.saved.filters import filter_searches
 from siftwell.operators.saved.geo import radius_searches
+from siftwell.operators.saved.indexed import indexed_searches
 from siftwell.operators.saved.keys import key_searches
 from siftwell.operators.saved.phrases import phrase_counts
 from siftwell.operators.saved.raw import raw_searches
@@ -18,8 +22,8 @@ from siftwell.operators.saved.validation import validate_searches
 from siftwell.operators.saved.words import prefix_searches, ranked_word_searches
 
 
-def _saved(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return read_table(spark, data_dir, "saved_searches").where(F.col("kind") == kind)
+def _saved(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+    return read_table(spark, data_dir, "saved_searches").where(F.col("kind").isin(*kinds))
 
 
 def search_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +38,14 @@ def batch_ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_word_searches(_saved(spark, data_dir, "terms"), posts, "post_id", "body", top=10)
 
 
+def indexed_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Index the post bodies, then rank the well-read published matches of every saved word and phrase search."""
+    index = replace(POST.only("body", "status", "view_count"), stop_words=COMMON_WORDS)
+    inverted = InvertedIndex(spark, output_folder(spark, out_dir), index).build(read_table(spark, data_dir, "posts"))
+    query = Query().where(Tag("status").any_of("published"), Int("view_count").above(9)).with_scores()
+    return indexed_searches(_saved(spark, data_dir, "terms", "phrase"), inverted, query)
+
+
 def batch_phrase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved phrase, the number of posts that have it in the title, in the body and in either."""
     posts = live_rows(spark, data_dir, "posts")

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from siftwell import Collection, Date, DateTime, Flag, Geo, Int, Page, Query, Reference, References, Tag, Text
 from siftwell.functions import geo
 from siftwell.functions.keys import id_from_key
+from siftwell.functions.parsing import NULL_WORD
 from siftwell.jobs import indexes
-from siftwell.jobs.indexes import PROFILE, PROFILE_PLACES
+from siftwell.jobs.indexes import POST, PROFILE, PROFILE_PLACES
 from siftwell.jobs.tables import output_folder, read_table
+from siftwell.maintenance.store import SearchStore
 from siftwell.operators.catalog import definition_named, index_of
 from siftwell.operators.documents import build_index
 from siftwell.operators.facets import facet_counts
@@ -53,8 +55,8 @@ def entity_search_one(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_search_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages of profile ids in several orders. A page past the end still reports the total."""
     searches = {
-        "karma_up": (Query().sort_by("karma"), Page(2, 25)),
-        "karma_down": (Query().sort_by("karma", descending=True), Page(3, 25)),
+        "age_up": (Query().sort_by("age"), Page(2, 25)),
+        "age_down": (Query().sort_by("age", descending=True), Page(3, 25)),
         "name_up": (Query().sort_by("name"), Page(1, 10_000)),
         "unsorted": (Query(), Page(2, 50)),
         "deep": (Query().sort_by("balance", descending=True), Page(150, 100)),
@@ -114,18 +116,39 @@ def index_geo_search(spark: SparkSession, data_dir: str) -> DataFrame:
     query = Query().where(Geo("geo").within(lon, lat, 25, "mi"), Tag("tier").any_of("plus", "pro", "team"))
     matches = stored_collection(index, read_table(spark, data_dir, "stored_documents")).matches(query)
     distance = geo.distance_m(F.col("geo"), geo.point(lon, lat))
-    return matches.select("doc_key", "tier", "city", distance.alias("distance_m"))
+    as_stored = [F.array_join(name, ",", NULL_WORD).alias(name) for name in ("tier", "city")]
+    return matches.select("doc_key", *as_stored, distance.alias("distance_m"))
+
+
+def stored_tag_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the posts as flat documents, then search their tag lists by index name. An empty page has its total too."""
+    declared = read_table(spark, data_dir, "declared_indexes")
+    store = SearchStore.empty(spark, output_folder(spark, out_dir))
+    store.force_rebuild(declared, POST.name)
+    store.serve_requests(lambda _: (POST.uncleaned(), read_table(spark, data_dir, "posts")))
+
+    tags, newest = Tag("tags"), Query().sort_by("published_at", descending=True).returning("tags")
+    searches = {
+        "any": (newest.where(tags.any_of("sci-fi", "open source")), Page(1, 100)),
+        "all": (newest.where(tags.any_of("howto"), tags.any_of("travel"), tags.none_of("spam")), Page(2, 10)),
+        "null_tag": (newest.where(tags.any_of(NULL_WORD)), Page(1, 50)),
+        "far": (newest.where(tags.any_of("news")), Page(5000, 10_000)),
+    }
+    posts = store.collection(POST.name)
+    pages = stacked({name: posts.search(*search, keep_total=True) for name, search in searches.items()}, "search_name")
+    spelled = f"IF(pos IS NULL, NULL, transform(nvl(tags, array(NULL)), tag -> nvl(tag, '{NULL_WORD}'))) AS tags"
+    return pages.selectExpr("search_name", "pos", "doc_key", spelled, "total")
 
 
 def written_index_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build a profile index, find in it the circle members who renew next, and load their full rows from the table."""
+    """Build a profile index, find in it the circle members seen this year, and load their rows from the table."""
     out = output_folder(spark, out_dir)
-    index = PROFILE.only("renews_on", "circle_refs", "soft_delete")
+    index = PROFILE.only("last_seen_at", "circle_refs", "soft_delete")
     profiles = read_table(spark, data_dir, "profiles")
     written = build_index(index, profiles, Table(spark, f"{out}/index"), Table(spark, f"{out}/quarantine"))
-    query = Query().where(References("circle_refs").any_of(1, 2), Date("renews_on").at_least(date(2025, 6, 1)))
+    query = Query().where(References("circle_refs").any_of(1, 2), Date("last_seen_at").at_least(date(2025, 1, 1)))
     full_row = Reference("row", "profile_id", profiles, "profile_id")
-    page = Collection(index, written).search(query.sort_by("renews_on"), Page(1, 500), [full_row])
+    page = Collection(index, written).search(query.sort_by("last_seen_at"), Page(1, 500), [full_row])
     return page.select("profile_id", "pos", "total", "row.name", "row.renews_on", "row.login_count")
 
 

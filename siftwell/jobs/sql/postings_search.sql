@@ -5,7 +5,8 @@ WITH fields AS (
 SELECT 'words' AS search_name, post_id, field_name FROM fields
 WHERE regexp_matches(text, '\swinter\s') AND regexp_matches(text, '\sgarden\s')
 UNION ALL
-SELECT 'phrase', post_id, field_name FROM fields WHERE regexp_matches(text, '\sold\s+stone\s+bridge\s')
+SELECT 'phrase', post_id, field_name FROM fields
+WHERE regexp_matches(text, '\sold\s+((a|and|in|of|the|to)\s+)*stone\s+((a|and|in|of|the|to)\s+)*bridge\s')
 UNION ALL
 SELECT 'near', post_id, field_name FROM fields
 WHERE regexp_matches(text, '\scopper(\s+\S+){0,2}\s+kettle\s|\skettle(\s+\S+){0,2}\s+copper\s')

@@ -1,6 +1,6 @@
-SELECT profile_id, row_number() OVER (ORDER BY try_cast(renews_on AS TIMESTAMP), profile_id) AS pos,
+SELECT profile_id, row_number() OVER (ORDER BY date_trunc('second', last_seen_at), profile_id) AS pos,
     count(*) OVER () AS total, name, renews_on, login_count
 FROM profiles
-WHERE soft_delete = 0 AND try_cast(renews_on AS TIMESTAMP) >= '2025-06-01'
+WHERE soft_delete = 0 AND last_seen_at >= '2025-01-01'
     AND list_has_any([id::VARCHAR FOR id IN json_extract(try_cast(circle_refs AS JSON), '$[*].ID')], ['1', '2'])
 QUALIFY pos <= 500

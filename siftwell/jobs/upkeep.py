@@ -9,6 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwell import Query, Tag
+from siftwell.functions.flat import sent_as
 from siftwell.functions.times import time_literal, wall_clock_seconds
 from siftwell.jobs import indexes
 from siftwell.jobs.indexes import ADDRESS, CITY, POST, PROFILE, PROFILE_PLACES
@@ -17,6 +19,7 @@ from siftwell.maintenance.refresh import changed_rows, refresh_copies
 from siftwell.operators.changes import compact_changes, decode_changes
 from siftwell.operators.documents import documents
 from siftwell.operators.postings import postings
+from siftwell.operators.saved.indexed import indexed_searches
 from siftwell.plans import reducers
 from siftwell.plans.aggregation import Aggregation
 from siftwell.schema import Field, FieldType, Index
@@ -24,7 +27,8 @@ from siftwell.sources.keyed_table import KeyedTable
 from siftwell.sources.table import Table
 from siftwell.streaming.alerts import SearchAlerts
 from siftwell.streaming.consumer import Consumer
-from siftwell.streaming.live_index import DerivedTable, LiveAggregate, LiveIndex
+from siftwell.streaming.live_index import DerivedTable, LiveAggregate, LiveIndex, LiveSearchIndex
+from siftwell.streaming.live_store import LiveStore
 from siftwell.streaming.rebuild_requests import RebuildWorker
 from siftwell.streaming.routing import ChangeRouter
 
@@ -89,6 +93,27 @@ def term_postings_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return live.read()
 
 
+def stream_index_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the posts' inverted index current, and find in it each saved word or phrase search's twenty newest posts."""
+    live = LiveSearchIndex(spark, output_folder(spark, out_dir), POST.only("id", "title", "body", "status"))
+    _follow(spark, data_dir, "posts", live)
+    searches = read_table(spark, data_dir, "saved_searches").where("kind IN ('terms', 'phrase')")
+    first_pages = searches.withColumns({"page_no": F.lit(1), "page_size": F.lit(20)})
+    query = Query().where(Tag("status").none_of("draft")).sort_by("id", descending=True)
+    answers = indexed_searches(first_pages, live.inverted, query).groupBy("search_id", "total")
+    return answers.agg(F.expr("sort_array(collect_list(post_id), false) AS page_ids"))
+
+
+def store_change_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the flat documents of all declared indexes current from one stream, and list every stored field."""
+    encoders = {name: sent_as(PROFILE.find(name)) for name in ("verified", "newsletter", "bio", "circle_refs")}
+    encoders["soft_delete"] = lambda marker: marker.rlike(r"\A\+?0*[1-9][0-9]*\z").cast("string")
+    store = LiveStore(spark, output_folder(spark, out_dir), read_table(spark, data_dir, "declared_indexes"), encoders)
+    store.seed(read_table(spark, data_dir, "stored_documents"))
+    _catch_up(spark, data_dir, store)
+    return store.documents().select("doc_key", F.inline("pairs").alias("field_name", "field_value"))
+
+
 def aggregate_change_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the number of profiles, their total balance and their greatest balance current for each tier."""
     per_tier = Aggregation().group_by(
@@ -162,8 +187,8 @@ def address_change_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     addresses, changes = (read_table(spark, data_dir, name) for name in ("addresses", "entity_changes"))
     in_first_load = F.col("logged_at") < time_literal(wall_clock_seconds(SECOND_LOAD_FROM))
     live.seed(addresses)
-    live.load(changes.where(in_first_load), "first load")
-    live.load(changes.where(~in_first_load), "second load")
+    live.load(changes.where(in_first_load))
+    live.load(changes.where(~in_first_load))
     known = addresses.selectExpr("address_id", "false AS is_new")
     return live.documents().join(known, "address_id", "left").fillna(True, ["is_new"])
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import functools
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siftwell.operators import patches
 from siftwell.operators.collection import Collection
-from siftwell.plans.aggregation import Aggregation
+from siftwell.operators.inverted import InvertedIndex
+from siftwell.operators.steps import Report
+from siftwell.plans.aggregation import Aggregation, Step
 from siftwell.schema import Index
 from siftwell.sources.keyed_table import KeyedTable
 from siftwell.sources.scratch import cached
-from siftwell.sources.table import Table
+from siftwell.sources.table import PART, Table
 from siftwell.streaming.consumer import Consumer
 
 _SEED = "seed"
@@ -56,6 +59,9 @@ class LiveIndex(Consumer):
             stored = self._state.versions_of(accepted) if self._state.exists() else accepted.limit(0)
             self._state.upsert(patches.merge_patches(stored, accepted, self.index), label)
 
+    def _written_documents(self, label: str) -> DataFrame:
+        return patches.patched_documents(self._state.written(label), self.index)
+
 
 class DerivedTable(LiveIndex):
     """A table computed document by document from an entity, such as a joined index or the postings of a field.
@@ -75,35 +81,65 @@ class DerivedTable(LiveIndex):
 
     def seed(self, documents: DataFrame) -> None:
         super().seed(documents)
-        self._table.replace(self._derived_from(_SEED), _SEED)
+        self._table.replace(self._derive(self._written_documents(_SEED)), _SEED)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         super().write_batch(batch, label)
-        self._table.upsert(self._derived_from(label), label, cleared=self._state.written(label))
+        self._table.upsert(self._derive(self._written_documents(label)), label, cleared=self._state.written(label))
+
+
+class LiveSearchIndex(LiveIndex):
+    """An `inverted` index that can be searched after every batch. A batch adds only its own documents' postings."""
 
-    def _derived_from(self, label: str) -> DataFrame:
-        return self._derive(patches.patched_documents(self._state.written(label), self.index))
+    def __init__(self, spark: SparkSession, path: str, index: Index) -> None:
+        super().__init__(spark, path, index)
+        self.inverted = InvertedIndex(spark, f"{path}/inverted", index.uncleaned())
+
+    def seed(self, documents: DataFrame) -> None:
+        super().seed(documents)
+        self.inverted.build(self._written_documents(_SEED), _SEED)
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        super().write_batch(batch, label)
+        self.inverted.update(self._written_documents(label), self._state.written(label), label)
 
 
 class LiveAggregate(LiveIndex):
     """An aggregation over an entity, refreshed after each batch.
 
-    A maximum or a quantile cannot be corrected by differences when a row leaves its group. So the result is computed
-    again from the index, which should track no more than the fields that the aggregation uses.
+    A maximum cannot be corrected by differences when a row leaves its group. So counts, totals, minima and maxima are
+    kept for each part of the index, and a batch computes those of the parts that it touches again. An aggregation with
+    other reducers is computed from the whole index, which should track no more than the fields that it uses.
     """
 
     def __init__(self, spark: SparkSession, path: str, index: Index, aggregation: Aggregation) -> None:
         super().__init__(spark, path, index)
         self._aggregation = aggregation
+        self._partials = Table(spark, f"{path}/partials")
         self._result = Table(spark, f"{path}/result")
 
     def read(self) -> DataFrame:
         """The result as of the last batch, or of the seed if there has been none."""
-        return self._result.read() if self._result.exists() else self._compute()
+        return self._result.read() if self._result.exists() else self._from_all_rows()
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         super().write_batch(batch, label)
-        self._result.replace(self._compute(), label)
+        split = self._aggregation.split(PART) if self._state.n_parts > 1 else None
+        self._result.replace(self._merged(*split, label) if split else self._from_all_rows(), label)
 
-    def _compute(self) -> DataFrame:
+    def _from_all_rows(self) -> DataFrame:
         return Collection(self.index, self.documents()).aggregate(self._aggregation)
+
+    def _merged(self, by_part: Aggregation, rest: Sequence[Step], label: str) -> DataFrame:
+        layout = {"n_parts": self._state.n_parts}
+        if self._partials.properties() == layout:
+            touched = self._state.parts_of(self._state.written(label))
+            self._partials.replace_parts(self._compute(by_part, touched), touched, label)
+        else:
+            self._partials.replace(self._compute(by_part), label, partition_by=[PART], properties=layout)
+        partials = self._partials.read()
+        return functools.reduce(Report.after, rest, Report(partials, [PART], partials.columns)).all_rows()
+
+    def _compute(self, aggregation: Aggregation, parts: Sequence[int] | None = None) -> DataFrame:
+        rows = patches.patched_documents(self._state.read(parts), self.index)
+        return Collection(self.index, rows.select("*", self._state.part())).aggregate(aggregation)
