@@ -6,6 +6,8 @@ import os
 
 import pytest
 
+from siftwell.operators import pages, ranking
+from siftwell.operators.saved import words
 from siftwell.session import get_session
 from siftwell.sources import keyed_table, sizes
 
@@ -26,25 +28,38 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture
 def at_scale(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: nothing is broadcast or coalesced, and tables are bucketed."""
+    """Make small inputs take the paths of large ones: no broadcasts, tables in parts, pages merged in levels."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     monkeypatch.setattr(sizes, "MAX_RULE_BYTES", -1)
-    monkeypatch.setattr(keyed_table, "MIN_BUCKETS", 1)
+    monkeypatch.setattr(keyed_table, "RUN_DIGITS", 1)
+    monkeypatch.setattr(keyed_table, "MIN_PARTS", 1)
+    monkeypatch.setattr(keyed_table, "scan_tasks", lambda rows: 3)
+    monkeypatch.setattr(pages, "scan_tasks", lambda rows: 9)
+    monkeypatch.setattr(pages, "MAX_MERGED_ROWS", 3)
+    monkeypatch.setattr(pages, "MAX_KEPT_PER_TASK", 60)
+    monkeypatch.setattr(ranking, "PILOT_SHARE", 3)
+    monkeypatch.setattr(words, "MAX_LISTED_WORDS", 1)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

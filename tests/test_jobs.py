@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from siftwell.__main__ import main
 from siftwell.jobs import expected_sql
 from siftwell.jobs.registry import JOBS
+from siftwell.jobs.tables import SCHEMAS
 from tests.support import assert_matches_sql, plan_of
 
 # No SQL can state these results. They are checked in test_open_results.py.
@@ -24,6 +26,23 @@ OPEN_RESULTS = {
     "text_stemmed_search",
 }
 
+# Jobs whose plan depends on sizes. Others are covered for large inputs in test_job_examples.py.
+SWITCH_BY_SIZE = """
+    aggregate_change_stream aggregate_computed_rows batch_filter_search batch_ranked_search document_push_merge
+    entity_aggregate entity_search entity_search_ids entity_search_one filter_combined force_reindex index_search_load
+    index_search_rows joined_index_reference_refresh load_reference_lists load_references post_change_stream
+    reference_tree_facets reindex_resume score_explanation score_ranking search_alert_stream store_change_stream
+    stored_tag_search stream_index_search written_index_search
+""".split()
+
+# Jobs on the change log, each with the number of files that the log has at its first run.
+FOLLOW_THE_LOG = [
+    *(("change_routing", files) for files in (1, 2, 3)),
+    *((name, 1) for name in ("address_change_merge", "profile_change_stream", "search_alert_stream")),
+    *((name, 2) for name in ("aggregate_change_stream", "joined_index_change_stream", "store_change_stream")),
+    *((name, 3) for name in ("post_change_stream", "term_postings_stream")),
+]
+
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in OPEN_RESULTS])
 def test_job_matches_its_sql(spark, small_data_dir, name):
@@ -32,6 +51,26 @@ def test_job_matches_its_sql(spark, small_data_dir, name):
     assert_matches_sql(result, small_data_dir, expected_sql(name))
 
 
+@pytest.mark.parametrize("name", SWITCH_BY_SIZE)
+def test_job_matches_its_sql_on_the_plan_for_large_inputs(spark, small_data_dir, name, at_scale):
+    assert_matches_sql(JOBS[name](spark, small_data_dir), small_data_dir, expected_sql(name))
+
+
+@pytest.mark.parametrize(("name", "files"), FOLLOW_THE_LOG)
+def test_a_job_that_runs_again_after_more_events_equals_a_fresh_run(spark, small_data_dir, tmp_path, name, files):
+    for table in SCHEMAS.keys() - {"entity_changes"}:
+        (tmp_path / f"{table}.parquet").symlink_to(f"{small_data_dir}/{table}.parquet")
+    events, log = pq.read_table(f"{small_data_dir}/entity_changes.parquet"), tmp_path / "entity_changes.parquet"
+    log.mkdir()
+    per_file = len(events) // 2 // files
+    for number in range(files):
+        pq.write_table(events.slice(number * per_file, per_file), log / f"{number}.parquet")
+    JOBS[name](spark, str(tmp_path), f"{tmp_path}/out")
+
+    pq.write_table(events.slice(files * per_file), log / "later.parquet")
+    assert_matches_sql(JOBS[name](spark, str(tmp_path), f"{tmp_path}/out"), small_data_dir, expected_sql(name))
+
+
 @pytest.mark.parametrize(
     "name", ["reindex_resume", "force_reindex", "document_push_merge", "address_change_merge", "change_routing"]
 )

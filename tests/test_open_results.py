@@ -8,14 +8,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
-from siftwell.functions.inflection import language_named
 from siftwell.jobs import relevance, reports, saved, text_search
-from siftwell.jobs.tables import SCHEMAS
 from tests.brute_force import has_run, split
-from tests.support import arrow_table, assert_same_rows, open_tables
+from tests.support import assert_same_rows, open_tables, write_tables
 
 # The posts, searches and clicks below are made up for the test.
 WORDS = "Stone stone, BRIDGE bridges repairs repairer gardens Gardening river rover boat NULL é x\xa0y".split(" ")
@@ -65,10 +62,7 @@ def odd_tables() -> dict[str, list[dict]]:
 def data_dir(request, spark, tmp_path_factory, data_dir):
     if request.param == "sample":
         return data_dir
-    folder, tables = tmp_path_factory.mktemp("odd"), odd_tables()
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
-    return str(folder)
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
 @pytest.fixture(scope="module")
@@ -136,13 +130,24 @@ def test_summaries_of_posts(spark, data_dir, posts):
     assert_same_rows(relevance.summarize_matches(spark, data_dir), expected)
 
 
-def test_stemmed_searches_equal_stemming_every_token(spark, data_dir, posts):
+# The endings that may follow "repair" and "garden" in each language, written out by hand.
+FORMS = {
+    "en": "|s|ed|ing|ings",
+    "fr": "|s|e|es|er|ent|ez",
+    "es": "s",
+    None: "s",
+}
+SEARCHED_FORMS = {language: [f"repair({ends})", f"garden({ends})"] for language, ends in FORMS.items()}
+SEARCHED_FORMS["de"] = ["repair(|s|e|es|er|en)", "garden(s|e|es|er|en)"]
+
+
+def test_stemmed_searches_find_the_forms_of_each_language(spark, data_dir, posts):
     expected = []
     for post in posts:
+        tokens = split(post["title"]) + split(post["body"])
         languages = {"document_language": post["lang"] or "en", "english": "en", "german": "de", "verbatim": None}
         for name, language in languages.items():
-            stem = language_named(language).stem if language else str
-            if {stem("repairs"), stem("gardens")} <= set(map(stem, split(post["title"]) + split(post["body"]))):
+            if all(any(re.fullmatch(forms, token) for token in tokens) for forms in SEARCHED_FORMS[language]):
                 expected.append((name, post["post_id"], post["lang"]))
     assert_same_rows(text_search.text_stemmed_search(spark, data_dir), expected)
 

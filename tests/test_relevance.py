@@ -13,11 +13,10 @@ import pytest
 from siftwell import Collection, InvalidSearchError, Page, Query, Text
 from siftwell.functions.proximity import Proximity
 from siftwell.operators.documents import tokenized
-from siftwell.operators.postings import InvertedIndex, term_dictionary, widespread_terms
+from siftwell.operators.postings import postings, term_dictionary, widespread_terms
 from siftwell.operators.proximity import proximity_matches
 from siftwell.operators.weights import click_cells, fit_field_weights, with_learned_weights
-from siftwell.sources.table import Table
-from tests.brute_force import bm25, has_run, smallest_gap, split
+from tests.brute_force import bm25, smallest_gap, split
 from tests.notes import INDEX, NOTES, SCHEMA
 from tests.support import assert_same_rows, column, frame, plan_of
 
@@ -87,38 +86,17 @@ def test_summaries(spark):
     )
 
 
-@pytest.fixture(scope="module")
-def inverted(spark, notes, tmp_path_factory):
-    table = Table(spark, str(tmp_path_factory.mktemp("postings")))
-    return InvertedIndex(replace(INDEX, stop_words=["the"]), table).build(notes)
-
-
-def test_postings_give_back_every_token_but_the_stop_words(inverted):
-    rows = inverted.read().collect()
+def test_postings_give_back_every_token_but_the_stop_words(notes):
+    index = replace(INDEX, stop_words=["the"])
+    rows = postings(index, notes, with_steps=True).collect()
     assert all(row.tf == len(row.positions) and row.positions == sorted(row.positions) for row in rows)
-    assert_same_rows(
-        [(row.id, row.field_name, place, row.term) for row in rows for place in row.positions],
-        [(i, name, place, t) for i, name, tokens in TEXTS for place, t in enumerate(tokens, 1) if t != "the"],
-    )
-
-
-def test_searches_that_read_the_postings(inverted):
-    def fields_where(holds):
-        return [(row_id, name) for row_id, name, tokens in TEXTS if holds(tokens)]
-
-    assert_same_rows(inverted.all_words("B the c++"), fields_where({"b", "c++"}.issubset))
-    assert_same_rows(inverted.phrase("a A b"), fields_where(lambda held: has_run(held, ["a", "a", "b"])))
-    assert_same_rows(inverted.phrase("b the c"), fields_where(lambda held: ("b", "c") in zip(held, held[2:])))
-    for in_order in (False, True):
-        expected = fields_where(lambda held: smallest_gap(held, ["a", "b", "c"], in_order) <= 2)
-        assert_same_rows(inverted.near("a b c", Proximity(2, in_order)), expected)
-    with pytest.raises(InvalidSearchError):
-        inverted.phrase("The")
-
-
-def test_a_lookup_opens_only_the_folder_of_its_term(inverted):
-    plan = plan_of(inverted.lookup(["ab"]))
-    assert "PartitionFilters: [isnotnull(bucket" in plan and "EqualTo(term,ab)" in plan
+    expected = []
+    for row_id, name, tokens in TEXTS:
+        indexed = [(place, token) for place, token in enumerate(tokens, 1) if token != "the"]
+        expected += [(row_id, name, token, place, step) for step, (place, token) in enumerate(indexed, 1)]
+    found = [(row.id, row.field_name, row.term, *at) for row in rows for at in zip(row.positions, row.steps)]
+    assert_same_rows(found, expected)
+    assert_same_rows(postings(index, notes), [row[:-1] for row in rows])
 
 
 def test_term_dictionary(notes):

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from siftwell.jobs.tables import SCHEMAS
-from siftwell.operators.saved import raw
+from siftwell.operators.saved import filters, raw
 from siftwell.operators.saved.filters import filter_searches
 from siftwell.operators.saved.geo import radius_searches
 from siftwell.operators.saved.keys import key_searches
@@ -129,6 +129,18 @@ def test_filters(spark):
     assert_same_rows(filter_searches(saved(spark, searches + left_out), table, "id", ["n", "x"], ["tag"]), expected)
 
 
+def test_selective_filters_meet_few_rows(spark, monkeypatch):
+    paired, pair = [], filters._candidates
+    monkeypatch.setattr(filters, "_candidates", lambda *sides: paired.append(pair(*sides)) or paired[-1])
+    alternatives = [dict(field=name, kind="numeric", negate=False, lo=n, hi=n) for name in "nx" for n in (0, 9)]
+    own_tags = [{"field": "tag", "kind": "tag", "negate": False, "terms": [str(n)]} for n in range(1000)]
+    searches = saved(spark, [{"filters": [tag, *alternatives], "page_no": 1, "page_size": 9} for tag in own_tags])
+    rows = spark.range(5000).selectExpr("id", "0 AS n", "9D AS x", "string(id % 1000) AS tag")
+    found = filter_searches(searches, rows, "id", ["n", "x"], ["tag"])
+    assert_same_rows(found, [(n, 5, list(range(n, 5000, 1000))) for n in range(1000)])
+    assert [pairs.count() for pairs in paired] == [5000, 5000]
+
+
 def test_radii(spark):
     rng = random.Random(8)
     centres = [(0, 0), (180, 0), (-179.999, 45), (30, 90), (0, -89.99), (12.5, 47.25)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 import pytest
@@ -23,11 +24,13 @@ from siftwell import (
     Tag,
     Text,
 )
-from siftwell.operators import ranking
+from siftwell.operators import collection, pages
 from siftwell.operators.facets import facet_counts
 from siftwell.operators.page_export import export_pages, read_page
 from siftwell.operators.references import load_references
+from siftwell.plans.paging import SortKey, descending
 from siftwell.schema import entity_key_prefix
+from siftwell.sources.scratch import materialize, pin
 from siftwell.sources.table import Table
 from tests.support import assert_same_rows, column, frame, plan_of
 
@@ -74,17 +77,57 @@ def test_a_page_knows_its_places_and_the_total(users):
     assert users.search(Query(), Page(3, 3)).isEmpty()
 
 
-def test_a_very_deep_page_is_sorted_in_parallel(spark):
+def test_a_page_past_the_end_can_keep_its_total(users, at_any_scale):
+    query = Query().returning("n")
+    assert_same_rows(users.search(query, Page(3, 3), keep_total=True), [(None, None, None, None, 4)])
+    assert_same_rows(users.search(query, Page(2, 3), keep_total=True), users.search(query, Page(2, 3)))
+    assert_same_rows(users.keys(query, Page(9000, 3), keep_total=True), [(None, None, 4)])
+
+
+@pytest.fixture
+def written_sizes(monkeypatch):
+    """The number of rows in each table that paging writes down."""
+    sizes = []
+
+    def counting(rows):
+        written = materialize(rows)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(pages, "materialize", counting)
+    return sizes
+
+
+def test_a_very_deep_page_sorts_only_the_range_that_holds_it(spark, written_sizes):
     rows = spark.range(70_000).selectExpr("id", "id % 7 AS n")
     page = Collection(INDEX, rows).search(Query().sort_by("n", descending=True), Page(20_001, 3))
     assert_same_rows(page.select("pos", "id", "total"), [(60_001 + k, 69_993 - 7 * k, 70_000) for k in range(3)])
+    assert 0 < sum(written_sizes) < 2000
+
+
+@pytest.mark.parametrize("number", [1, 40, 286, 287])
+def test_pages_in_mixed_directions_with_nulls_equal_a_full_sort(spark, at_scale, number):
+    rows = spark.range(2000).selectExpr("id", "nullif(id % 5, 0) AS n", "nullif(string(id % 3), '1') AS name")
+    page = pages.take_page(rows, [descending("n"), SortKey("name"), descending("id")], Page(number, 7))
+    expected = [row.id for row in rows.orderBy(F.desc("n"), "name", F.desc("id")).collect()]
+    assert column(page, "id", "pos") == expected[(number - 1) * 7 : number * 7]
+
+
+def test_the_first_page_of_a_huge_table_is_merged_in_levels_from_ids(spark, monkeypatch, written_sizes):
+    plans = []
+    monkeypatch.setattr(pages, "scan_tasks", lambda rows: 800_000)
+    monkeypatch.setattr(collection, "pin", lambda rows: plans.append(plan_of(rows)) or pin(rows))
+    rows = materialize(spark.range(3000).selectExpr("id", "id % 7 AS n", "'text ' || id AS note"))
+    page = Collection(INDEX, rows).search(Query().sort_by("n").returning("note"), Page(1, 10))
+    assert_same_rows(page.drop("doc_key"), [(7 * k, f"text {7 * k}", k + 1, 3000) for k in range(10)])
+    assert not written_sizes and "rangepartitioning" not in plans[0] and "note" not in plans[0]
+    assert re.search(r"hashpartitioning\(.*, 40\)", plans[0])
 
 
-def test_a_page_of_too_many_tasks_is_sorted_in_parallel(users, monkeypatch):
-    monkeypatch.setattr(ranking, "MAX_MERGED_ROWS", 3)
-    page = users.keys(Query().sort_by("n"), Page(2, 2))
-    assert "TakeOrderedAndProject" not in plan_of(page)
-    assert_same_rows(page, [("u:1", 3, 4), ("u:3", 4, 4)])
+def test_a_field_and_its_column_are_the_same_alternative(spark):
+    index = Index("user", "user_id", [Field("id", FieldType.INTEGER, column="user_id")])
+    query = Query().where(Int("id").any_of(1), Int("user_id").any_of(2))
+    assert column(Collection(index, spark.range(5).toDF("user_id")).matches(query), "user_id") == [1, 2]
 
 
 def test_soft_deleted_rows_by_scope(users):

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from siftwell.operators import hierarchy
 from siftwell.operators.joins import join_by_prefix, skew_safe_join
-from siftwell.operators.ranking import numbered, top_per_group
+from siftwell.operators.ranking import contenders, numbered, on_pages, top_per_group
+from siftwell.plans.paging import SortKey, descending
+from siftwell.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, plan_of
 
 
@@ -94,8 +96,9 @@ def test_chain_roots(spark, at_scale):
 
 def test_subtree_counts(spark):
     members = [(member, RNG.choices([*PARENTS, 999], k=RNG.randint(0, 4))) for member in range(300)]
-    lineages = hierarchy.lineages(frame(spark, "id long, parent long", PARENTS.items()), "id", "parent")
-    counts = hierarchy.subtree_counts(frame(spark, "id long, nodes array<long>", members), "id", "nodes", lineages)
+    tree = frame(spark, "id long, parent long", PARENTS.items())
+    listed = frame(spark, "id long, n array<long>", members)
+    counts = hierarchy.subtree_counts(tree, "id", "parent", listed.select("n"))
     paths = {node: walk(PARENTS, node)[0] for node in PARENTS}
     expected = []
     for top in PARENTS:
@@ -103,3 +106,31 @@ def test_subtree_counts(spark):
         lists = [nodes for _, nodes in members]
         expected.append((top, len(below), sum(top in nodes for nodes in lists), sum(bool(below & {*n}) for n in lists)))
     assert_same_rows(counts, expected)
+
+
+def test_a_long_chain_needs_no_list_of_ancestors(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(hierarchy, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
+    chain = spark.range(5000).selectExpr("id", "id - 1 AS parent")
+    counts = hierarchy.subtree_counts(chain, "id", "parent", chain.selectExpr("array(id, id DIV 2) AS nodes"))
+    assert_same_rows(counts.drop("direct_members"), [(node, 5000 - node, 5000 - node) for node in range(5000)])
+    assert max(rows.count() for rows in written) <= 2 * 5000
+
+
+def test_a_chain_of_salted_joins_runs_each_join_once(spark, hot, at_scale):
+    side = spark.range(300).selectExpr("id AS key", "id % 3 AS next")
+    first = skew_safe_join(hot, side, ["key"], ["id"], "left")
+    second = skew_safe_join(first, side.toDF("next", "last"), ["next"], ["id"], "left")
+    assert plan_of(second).count("Join type") == 1 and second.count() == 8000
+
+
+def test_only_few_rows_contend_for_a_page_however_many_tie(spark):
+    rows = spark.range(60_000).selectExpr("id % 3 AS search", "id", "id % 2 AS merit")
+    keys, depths = [descending("merit"), SortKey("id")], frame(spark, "search long, _depth long", [(0, 5), (1, 20)])
+    deep = depths.union(frame(spark, "search long, _depth long", [(2, 15_000)]))
+    reduced = materialize(contenders(rows, "search", keys, deep))
+    sizes = dict(reduced.groupBy("search").count().collect())
+    assert sizes[0] + sizes[1] < 1500 and sizes[2] == 20_000
+    found = on_pages(reduced, "search", keys, deep.selectExpr("search", "_depth - 1 AS _skip", "_depth AS _end"))
+    expected = [(0, 5, 27, 20_000), (1, 20, 115, 20_000), (2, 15_000, 29_996, 20_000)]
+    assert_same_rows(found.select("search", "pos", "id", "total"), expected)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from siftwell import Field, FieldType, Index, Query, StalledRebuildError, UnknownIndexError
@@ -12,7 +14,7 @@ from siftwell.maintenance.rebuild import RebuildCheckpoint, even_batches, rebuil
 from siftwell.maintenance.store import SearchStore
 from siftwell.operators import catalog, flat_store
 from siftwell.sources.scratch import materialize
-from tests.support import assert_same_rows, column, frame
+from tests.support import assert_same_rows, column, frame, plan_of
 
 STORE = "doc_key string, pairs array<struct<name:string,value:string>>"
 TOWN = Index("town", "id", [Field("id", FieldType.INTEGER), Field("name", FieldType.TEXT)], key_prefix="t:")
@@ -98,6 +100,28 @@ def test_a_forced_rebuild_leaves_nothing_old(spark, tmp_path, dump, towns, decla
         assert contents(store.documents.read()) == {"t_other": {}} | written(*range(1, 10))
 
 
+def test_a_forced_rebuild_leaves_the_files_of_other_indexes_alone(spark, tmp_path, dump, towns, declared):
+    store = SearchStore(spark, str(tmp_path), dump, declared)
+    store.documents.compact()
+    before = set(tmp_path.glob("documents/*/*/*.parquet"))
+    store.force_rebuild(declared, "town")
+    store.serve_requests(lambda _: (TOWN, towns))
+    added = set(tmp_path.glob("documents/**/*.parquet")) - before
+    assert {key for path in added for key in pq.read_table(path)["doc_key"].to_pylist()} == set(written(*range(1, 10)))
+    assert not re.search("Join|Window", plan_of(store.documents.read()))
+    assert contents(store.documents.read()) == {"t_other": {}} | written(*range(1, 10))
+
+
+def test_a_stored_tag_field_holds_several_tags(spark, tmp_path):
+    index = Index("town", "id", [Field("tags", FieldType.TAG)], key_prefix="t:")
+    texts = {"t:1": "a,b", "t:2": "a;b", "t:3": "NULL", "t:4": ",a,"}
+    flat = frame(spark, STORE, [(key, pairs([("tags", text)])) for key, text in texts.items()])
+    store = SearchStore(spark, str(tmp_path), flat, catalog.definitions_of(spark, [index]))
+    query = Query().where_raw("@tags:{a}")
+    assert column(store.collection("town").matches(query), "doc_key") == ["t:1", "t:4"]
+    assert column(store.collection("town", {"tags": ";"}).matches(query), "doc_key") == ["t:2"]
+
+
 def test_a_sync_carries_out_its_plan_and_then_finds_nothing(spark, tmp_path, dump):
     same, old = replace(TOWN, name="same", key_prefix="s:"), replace(TOWN, name="old", key_prefix="t_")
     fields = [Field("id", FieldType.TAG, searchable=False), Field("name", FieldType.TEXT, sortable=True, weight=2)]

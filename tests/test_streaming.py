@@ -5,20 +5,23 @@ from __future__ import annotations
 import json
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from siftwell import Aggregation, Field, FieldType, Index, reducers
+from siftwell import Aggregation, Collection, Field, FieldType, Index, Page, Query, reducers
 from siftwell.maintenance.refresh import changed_rows, refresh_copies
 from siftwell.operators.catalog import definitions_of
-from siftwell.operators.changes import compact_changes
+from siftwell.operators.changes import compact_changes, route_changes
 from siftwell.operators.postings import postings
 from siftwell.sources.keyed_table import KeyedTable
 from siftwell.sources.logs import follow
 from siftwell.streaming.alerts import SearchAlerts
 from siftwell.streaming.ledger import Ledger
-from siftwell.streaming.live_index import DerivedTable, LiveAggregate, LiveIndex
+from siftwell.streaming.live_index import DerivedTable, LiveAggregate, LiveIndex, LiveSearchIndex
+from siftwell.streaming.live_store import LiveStore
 from siftwell.streaming.rebuild_requests import RebuildWorker
 from siftwell.streaming.routing import ChangeRouter
 from tests.brute_force import split
@@ -121,10 +124,67 @@ def test_derived_postings_equal_a_bulk_build(spark, tmp_path, stream, at_scale):
     assert_same_rows(run_with_a_stop(make, stream).read(), in_bulk)
 
 
-def test_a_live_aggregate_equals_the_aggregate_of_the_final_rows(spark, tmp_path, stream):
-    report = Aggregation().group_by("n", notes=reducers.count())
+def test_a_live_aggregate_equals_the_aggregate_of_the_final_rows(spark, tmp_path, stream, at_any_scale):
+    report = Aggregation().group_by("n", notes=reducers.count(), last=reducers.maximum("id")).keep("notes > 1")
     live = run_with_a_stop(lambda: seeded(spark, LiveAggregate(spark, str(tmp_path), INDEX, report)), stream)
-    assert_same_rows(live.read(), Counter(n for _, _, n in replayed(strict=False)[0]).items())
+    notes = replayed(strict=False)[0]
+    counts, last = Counter(n for _, _, n in notes), {n: row_id for row_id, _, n in sorted(notes)}
+    assert_same_rows(live.read(), [(n, count, last[n]) for n, count in counts.items() if count > 1])
+
+
+def test_a_batch_aggregates_only_the_parts_that_it_touches(spark, tmp_path, at_scale):
+    live = seeded(spark, LiveAggregate(spark, str(tmp_path), INDEX, Aggregation().group_by(n=reducers.maximum("n"))))
+    live.load(frame(spark, EVENTS, [(1, "note", 7, "update", '{"n":"99"}')]))
+    before = set(tmp_path.glob("partials/*/_part=*"))
+    assert column(live.read(), "n") == [99]
+    live.load(frame(spark, EVENTS, [(2, "note", 7, "delete", None)]))
+    assert column(live.read(), "n") == [4]
+    assert len(before) > 1 and len(set(tmp_path.glob("partials/*/_part=*")) - before) == 1
+
+
+def test_a_kept_inverted_index_answers_like_a_scan_of_the_final_rows(spark, tmp_path, stream):
+    inverted = run_with_a_stop(lambda: seeded(spark, LiveSearchIndex(spark, str(tmp_path), INDEX)), stream).inverted
+    final = frame(spark, DOCUMENTS, replayed(strict=False)[0])
+    query = Query().where_raw('("red hen" | old) -@n:[2 2]').with_scores().returning("n")
+    expected = Collection(INDEX, final).search(query, Page(1, 100)).collect()
+    assert expected and inverted.postings.read().count() > postings(INDEX, final).count()
+    assert_same_rows(inverted.search(query, Page(1, 100)), expected)
+    assert_same_rows(inverted.compact().search(query, Page(1, 100)), expected)
+    assert inverted.postings.read().count() == postings(INDEX, final).count()
+
+
+def test_a_flat_store_survives_disorder_repeats_and_a_stop(spark, tmp_path, stream):
+    index = replace(INDEX.plus(Field("id", FieldType.INTEGER)), key_prefix="n:")
+    expected = {f"n:{row_id}": {"title": title, "zone": "z"} for row_id, title, _ in START} | {"other": {}}
+    pairs = [(key, list(fields.items())) for key, fields in expected.items()]
+    for _, entity, row_id, op, payload in LOG:
+        values = values_of(payload)
+        if entity == "note" and (op == "delete" or (values or {}).get("soft_delete", "0") != "0"):
+            expected.pop(f"n:{row_id}", None)
+        elif entity == "note" and values is not None and (op == "insert" or values.keys() & {"title", "n"}):
+            fields = expected.setdefault(f"n:{row_id}", {})
+            fields["id"] = str(row_id)
+            if "title" in values:
+                fields["title"] = values["title"].upper()
+            if "n" in values:
+                fields["n"] = values["n"].replace("NULL", "-9223372036854775807")
+
+    def make():
+        store = LiveStore(spark, str(tmp_path), definitions_of(spark, [index]), {"title": F.upper})
+        store.seed(frame(spark, "doc_key string, pairs array<struct<name:string,value:string>>", pairs))
+        return store
+
+    assert {row.doc_key: dict(row.pairs) for row in run_with_a_stop(make, stream).documents().collect()} == expected
+
+
+def test_text_around_an_object_is_rejected_and_a_repeated_name_counts_last(spark, tmp_path):
+    payloads = ['{"title":"a"},{"title":"b"}', '{"title":"a"}] junk', '{"n":NaN}', '{"title":"first","title":"last"}']
+    events = frame(spark, EVENTS, [(seq, "note", seq, "update", payload) for seq, payload in enumerate(payloads)])
+    live = LiveIndex(spark, str(tmp_path), INDEX, strict=True)
+    live.load(events)
+    assert_same_rows(live.quarantine().select("seq", "reason"), [(seq, "bad_payload") for seq in range(3)])
+    assert column(route_changes(events, definitions_of(spark, [INDEX])), "route") == ["rejected"] * 3 + ["write"]
+    assert [column(live.documents(), "title")] == column(compact_changes(events), "field_values") == [["last"]]
 
 
 def test_a_running_consumer_picks_up_files_as_they_arrive(spark, tmp_path):

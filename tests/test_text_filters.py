@@ -121,6 +121,44 @@ def test_widening_a_word_equals_stemming_every_token(language):
         assert {word, *language.other_forms(word)} & tokens == same_stem
 
 
+ENGLISH_FAMILIES = [
+    "use uses used using",
+    "us",
+    "speed speeds speeding",
+    "agree agrees agreed agreeing",
+    "car cars",
+    "care cares cared caring",
+    "carry carries carried carrying",
+    "plan plans planned planning",
+    "plane planes",
+    "hop hops hopped hopping",
+    "hope hopes hoped hoping",
+    "pass passes passed passing",
+    "box boxes boxed",
+    "add adds added adding",
+    "play plays played playing",
+    "tie ties tied",
+    "garden gardens gardening",
+    "control controls controlled",
+    "bridge bridges bridged",
+    "sing sings singing",
+]
+
+
+def test_english_words_match_their_own_forms_and_no_others():
+    everything = set(" ".join(ENGLISH_FAMILIES).split())
+    for family in map(str.split, ENGLISH_FAMILIES):
+        for word in family:
+            assert {word, *language_named("en").other_forms(word)} & everything == set(family)
+
+
+def test_an_escaped_star_stands_for_itself(spark):
+    rows = frame(spark, SCHEMA, [(1, "a*bc", None), (2, "axbc", None), (3, "a\\x", None)])
+    texts = {"escaped": r"a\*b*", "plain": "a*b*", "backslash": r"a\\*"}
+    found = run(Collection(INDEX, rows), {name: Query().where_raw(text) for name, text in texts.items()})
+    assert found == {"escaped": {1}, "plain": {1, 2}, "backslash": {3}}
+
+
 def test_stemming_follows_the_query_or_else_each_document(spark):
     rows = [(1, "kinder", "x", "de"), (2, "kinder", "x", "en"), (3, "kinds", "x", None), (4, "x", "kinds", "en")]
     fields = [Field("title", FieldType.TEXT, stem=True), Field("body", FieldType.TEXT)]
