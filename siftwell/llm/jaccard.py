@@ -85,8 +85,9 @@ class JaccardJoin:
         huge = groups.where(F.col("n_parts") > _MAX_PARTS_COMPARED)
         if huge.isEmpty():
             return self._all_links(groups, write)
-        with_first = huge.where("part > 0").selectExpr("family AS query_family", "0L AS query_part", "family", "part")
-        early = write(find_links(huge, write(with_first), self.percent))
+        first = ("family AS query_family", "min(part) OVER (PARTITION BY family) AS query_part")
+        with_first = write(huge.selectExpr(*first, "family", "part").where("query_part < part"))
+        early = write(find_links(huge, with_first, self.percent))
         roots = connected_components(early, write)
         clusters = write(roots.groupBy("root").count().where(F.col("count") > self.group_size).select("root"))
         settled = join_rules(roots, clusters, ["root"], spread_by=["node"], how="left_semi")
