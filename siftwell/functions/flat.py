@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from siftwell.functions.cleaning import blank_to_null, null_word_to_null
-from siftwell.functions.decoding import from_text
+from siftwell.functions.decoding import cleaned, from_text
 from siftwell.functions.geo import STORED_DECIMALS
-from siftwell.functions.parsing import NULL_NUMBER, NULL_WORD, parse_integer, parse_number
+from siftwell.functions.parsing import NULL_NUMBER, NULL_WORD, parse_integer, parse_number, parse_time
 from siftwell.schema import Field, FieldType, Kind
 
 PAIRS = "pairs"
@@ -60,6 +61,16 @@ def to_flat(field: Field, value: Column, escaped: bool = False) -> Column:
     return F.coalesce(text, F.lit(str(NULL_NUMBER) if field.kind is Kind.NUMERIC else NULL_WORD))
 
 
+def sent_number(text: Column) -> Column:
+    """A payload's text for a numeric field as flat text: null and times become numbers, and the rest stays as sent."""
+    return F.when(text == NULL_WORD, str(NULL_NUMBER)).otherwise(F.coalesce(parse_time(text).cast("string"), text))
+
+
+def sent_as(field: Field) -> Callable[[Column], Column]:
+    """From a payload's text to the flat text of its typed and cleaned value."""
+    return lambda text: to_flat(field, cleaned(field, from_text(field, text)))
+
+
 def stored_number(field: Field, text: Column) -> Column:
     """The number that a numeric field's text spells, the stored null included; null if it does not parse."""
     return parse_number(text) if field.type is FieldType.FLOAT else parse_integer(text)

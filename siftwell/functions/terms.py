@@ -45,6 +45,11 @@ class Term(ABC):
     def accepts(self, token: Column) -> Column:
         """Whether a single token matches."""
 
+    @property
+    def spellings(self) -> tuple[str, ...] | None:
+        """All tokens that can match, in whichever document; None if they cannot be listed."""
+        return None
+
     def occurs_in(self, lowered: Column) -> Column:
         """Whether any token of the text matches."""
         return F.exists(words(lowered), self.accepts)
@@ -78,15 +83,18 @@ class Word(_PatternTerm):
 
     other_forms: tuple[str, ...] = ()
 
+    @property
+    def spellings(self) -> tuple[str, ...]:
+        return self.text, *self.other_forms
+
     @property
     def pattern(self) -> str:
-        forms = [self.text, *self.other_forms]
-        start = os.path.commonprefix(forms)
-        endings = "|".join(re.escape(form[len(start) :]) for form in forms)
+        start = os.path.commonprefix(self.spellings)
+        endings = "|".join(re.escape(form[len(start) :]) for form in self.spellings)
         return _whole_tokens(start, f"(?:{endings})" if endings else "")
 
     def accepts(self, token: Column) -> Column:
-        return token.isin(self.text, *self.other_forms)
+        return token.isin(*self.spellings)
 
 
 @dataclass(frozen=True)
@@ -97,22 +105,37 @@ class Prefix(_PatternTerm):
     def pattern(self) -> str:
         return _whole_tokens(self.text, r"\S*")
 
+    def accepts(self, token: Column) -> Column:
+        return token.startswith(self.text)
+
 
 @dataclass(frozen=True)
 class Wildcard(_PatternTerm):
-    """A token that fits a pattern in which `*` is any run of characters and all else stands for itself."""
+    """A token that fits a pattern in which `*` is any run of characters and all else stands for itself.
+
+    If the pattern is `escaped`, a backslash makes the next character stand for itself, be it a star.
+    """
+
+    escaped: bool = False
 
     @property
     def pattern(self) -> str:
-        start, *parts = re.split(r"\*+", self.text)
+        start, *parts = self._literals()
         return _whole_tokens(start, _after_stars(parts) + r"(?<=\S)")
 
     def occurs_in(self, lowered: Column) -> Column:
-        if not self.text.startswith("*") or not self.text.strip("*"):
+        start, *parts = self._literals()
+        if start or not any(parts):
             return super().occurs_in(lowered)
         # After a leading star it does not matter where the token starts, so the search can skip to the first literal.
-        first, *parts = re.split(r"\*+", self.text.lstrip("*"))
-        return lowered.rlike(re.escape(first) + _after_stars(parts) + r"(?!\S)")
+        return lowered.rlike(re.escape(parts[0]) + _after_stars(parts[1:]) + r"(?!\S)")
+
+    def _literals(self) -> list[str]:
+        """What stands before, between and after the stars."""
+        literals = [""]
+        for stars, character in re.findall(r"(\*+)|\\?(.)" if self.escaped else r"(\*+)|(.)", self.text, re.DOTALL):
+            literals[-1:] = [literals[-1], ""] if stars else [literals[-1] + character]
+        return literals
 
 
 def _after_stars(parts: Sequence[str]) -> str:
@@ -149,6 +172,11 @@ class PerLanguage(Term):
     variants: tuple[tuple[tuple[str, ...], Term], ...]
     fallback: Term
 
+    @property
+    def spellings(self) -> tuple[str, ...]:
+        terms = [self.fallback, *(term for _, term in self.variants)]
+        return tuple(dict.fromkeys(form for term in terms for form in term.spellings))
+
     def accepts(self, token: Column) -> Column:
         return self._choose(lambda term: term.accepts(token))
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwell.functions.flat import PAIRS
 from siftwell.functions.logic import any_of
 from siftwell.maintenance.rebuild import RebuildCheckpoint, rebuild
 from siftwell.operators import catalog
-from siftwell.operators.flat_store import SOURCE_ID
+from siftwell.operators.collection import Collection
+from siftwell.operators.flat_store import SOURCE_ID, stored_collection
 from siftwell.schema import DOC_KEY, Index
 from siftwell.sources.journal import Journal
 from siftwell.sources.keyed_table import KeyedTable
@@ -25,7 +27,8 @@ log = logging.getLogger(__name__)
 class SearchStore:
     """The store under `path`. It starts out as the given dump, which is only ever read.
 
-    Every document has `doc_key`, `pairs` and `source_id`: the row that it was last rebuilt from, if it was.
+    Every document has `doc_key`, `pairs` and `source_id`: the row that it was last rebuilt from, if it was. The first
+    rebuild copies the dump into a table that is partitioned by key prefix. Later ones write only their own index.
     """
 
     def __init__(self, spark: SparkSession, path: str, documents: DataFrame, definitions: DataFrame) -> None:
@@ -36,6 +39,19 @@ class SearchStore:
         self.definitions = Table(spark, f"{path}/definitions", initial=definitions.select(*catalog.DEFINITION_COLUMNS))
         self._requests = Journal(spark, f"{path}/requests")
 
+    @classmethod
+    def empty(cls, spark: SparkSession, path: str) -> SearchStore:
+        """The store under `path`, which starts out with no documents and no definitions."""
+        dump = f"{DOC_KEY} string, {PAIRS} array<struct<name:string,value:string>>"
+        # The limit tells the optimizer that there are no rows.
+        tables = (spark.createDataFrame([], schema).limit(0) for schema in (dump, catalog.DEFINITION_SCHEMA))
+        return cls(spark, path, *tables)
+
+    def collection(self, name: str, separators: Mapping[str, str] | None = None) -> Collection:
+        """An index's documents, searchable by its stored definition alone. See `catalog.index_of` for `separators`."""
+        index = catalog.index_of(catalog.definition_named(self.definitions.read(), name), separators)
+        return stored_collection(index, self.documents.read())
+
     def checkpoint(self, name: str) -> RebuildCheckpoint:
         """How far the rebuild of an index has come."""
         return RebuildCheckpoint(self._spark, f"{self._path}/checkpoints/{name.encode().hex()}")
@@ -88,4 +104,4 @@ class SearchStore:
             self.checkpoint(name).clear()
             self._requests.add(index_name=name, served=False)
         is_dropped = any_of(F.col(DOC_KEY).startswith(prefix) for prefix in prefixes)
-        self.documents.replace(self.documents.read().where(~is_dropped))
+        self.documents.compact(dropping=is_dropped)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ DEFINITION_COLUMNS = ("index_name", "key_prefix", "stop_words", "default_score",
 _GENERAL_TYPES = {
     Kind.TEXT: FieldType.TEXT,
     Kind.NUMERIC: FieldType.FLOAT,
-    Kind.TAG: FieldType.TAG,
+    Kind.TAG: FieldType.TAG_LIST,
     Kind.GEO: FieldType.POINT,
 }
 
@@ -69,15 +70,17 @@ def definition_named(definitions: DataFrame, name: str) -> Row:
     return definition
 
 
-def index_of(definition: Row) -> Index:
+def index_of(definition: Row, separators: Mapping[str, str] | None = None) -> Index:
     """The index that a stored definition describes, for searching documents that no code declares.
 
-    A definition has only the kinds of its fields, so all numbers are floats and all tags single ones.
+    A definition has only the kinds of its fields, so all numbers are floats and all tags are lists. These are split at
+    commas, unless `separators` has another character for the field.
     """
     fields = [
         Field(f.name, _GENERAL_TYPES[f.kind], f.sortable, not f.noindex, 1.0 if f.weight is None else f.weight)
         for f in definition.field_defs
     ]
+    fields = [replace(field, separator=(separators or {}).get(field.name, field.separator)) for field in fields]
     options = {"stop_words": definition.stop_words or (), "default_score": definition.default_score or 1.0}
     return Index(definition.index_name, DOC_KEY, fields, definition.key_prefix, **options)
 

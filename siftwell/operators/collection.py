@@ -16,17 +16,20 @@ from siftwell.functions.keys import document_key
 from siftwell.functions.times import from_epoch_seconds
 from siftwell.operators import documents
 from siftwell.operators.evaluation import evaluate_once, where_last
+from siftwell.operators.joins import join_to_page
+from siftwell.operators.pages import at_least_one_row, is_merged_at_once, take_page
 from siftwell.operators.presentation import present
-from siftwell.operators.ranking import at_least_one_row, numbered, take_page, total_of
+from siftwell.operators.ranking import numbered, order_by, total_of
 from siftwell.operators.references import Reference, load_page_references
 from siftwell.operators.scoring import WORKINGS, Scorer, comparable
 from siftwell.operators.steps import Report
 from siftwell.plans.aggregation import Aggregation
 from siftwell.plans.filters import AllOf
-from siftwell.plans.paging import Page
+from siftwell.plans.paging import Page, SortKey
 from siftwell.plans.query import Query
 from siftwell.plans.scope import Scope, presence_column
 from siftwell.schema import DOC_KEY, FieldType, Index
+from siftwell.sources.scratch import pin
 
 
 class Collection:
@@ -56,21 +59,29 @@ class Collection:
         """One row with `total`, the number of matches."""
         return _Search(self, replace(query, scored=False)).found.selectExpr("count(*) AS total")
 
-    def search(self, query: Query, page: Page, references: Sequence[Reference] = ()) -> DataFrame:
-        """One page of `matches`, in order, with the rows that they refer to."""
+    def search(
+        self, query: Query, page: Page, references: Sequence[Reference] = (), keep_total: bool = False
+    ) -> DataFrame:
+        """One page of `matches`, in order, with the rows that they refer to.
+
+        With `keep_total`, a page past the end is one row with nothing but the `total`.
+        """
         search = _Search(self, query)
         on_page = search.shown(search.page(page, search.wanted_columns), "pos", "total")
-        return load_page_references(on_page, self.index.id_column, references).orderBy("pos").limit(page.size)
+        loaded = load_page_references(on_page, self.index.id_column, references)
+        return (search.never_empty(loaded) if keep_total else loaded).orderBy("pos").limit(page.size + keep_total)
 
     def ids(self, query: Query, page: Page) -> DataFrame:
         """One page of the matches' ids. A page past the end is one row with nothing but the `total`."""
         search = _Search(self, query)
-        on_page = search.page(page, [self.index.id_column]).select("pos", self.index.id_column)
-        return at_least_one_row(on_page).withColumn("total", total_of(search.found))
+        on_page = search.page(page, [self.index.id_column])
+        return search.never_empty(on_page.select("pos", self.index.id_column, "total"))
 
-    def keys(self, query: Query, page: Page) -> DataFrame:
-        """One page of the matches' document keys."""
-        return _Search(self, query).page(page, [DOC_KEY])
+    def keys(self, query: Query, page: Page, keep_total: bool = False) -> DataFrame:
+        """One page of the matches' document keys. `keep_total` is as for `search`."""
+        search = _Search(self, query)
+        on_page = search.page(page, [DOC_KEY])
+        return search.never_empty(on_page) if keep_total else on_page
 
     def first(self, query: Query, references: Sequence[Reference] = ()) -> DataFrame:
         """Always one row: the first match with `found` true, or nulls with `found` false."""
@@ -80,8 +91,8 @@ class Collection:
     def ranked(self, query: Query) -> DataFrame:
         """All `matches` with their `pos` and `total`, however many there are."""
         search = _Search(self, query)
-        rows, order = search.sortable(search.wanted_columns)
-        return search.shown(numbered(rows, order), "pos", "total")
+        rows, keys = search.sortable(search.wanted_columns)
+        return search.shown(numbered(rows, order_by(keys)), "pos", "total")
 
     def condition(self, query: Query) -> Column:
         """Whether a `prepared` row matches, for use in DataFrame code of one's own."""
@@ -116,6 +127,8 @@ class Collection:
     def columns(self) -> list[str]:
         """The rows' columns without the ones that only serve the search."""
         hidden = {presence_column(field) for field in self.index.fields}
+        texts = {field.column for field in self.index.text_fields}
+        hidden |= {name for name, kind in self.rows.dtypes if name in texts and kind.startswith("struct")}
         return [name for name in self.rows.columns if name not in hidden]
 
     @functools.cached_property
@@ -134,6 +147,21 @@ class Collection:
         return functools.reduce(Report.after, aggregation.steps, start)
 
 
+def with_sort_keys(
+    matches: DataFrame, columns: Sequence[str], query: Query, scope: Scope
+) -> tuple[DataFrame, list[SortKey]]:
+    """These columns of a query's matches next to their sort keys, and the total order over those keys."""
+    row_id, order = F.col(scope.index.id_column), query.order
+    if order is not None:
+        field = scope.field(order.name)
+        present = [value for value in (scope.presence(field), scope.value(field), row_id) if value is not None]
+        values = [(value, order.descending) for value in present]
+    else:
+        values = [(comparable("score"), True), (row_id, False)] if query.scored else [(row_id, False)]
+    keys = {SortKey(f"_key_{place}", descending): value for place, (value, descending) in enumerate(values)}
+    return matches.select(*dict.fromkeys(columns), *(value.alias(key.name) for key, value in keys.items())), list(keys)
+
+
 class _Search:
     """One query resolved against one collection."""
 
@@ -143,7 +171,7 @@ class _Search:
         self._index = collection.index
         self.scope = Scope(collection.index, collection.rows.schema, query.text)
 
-        conditions = query.conditions()
+        conditions = query.conditions(self.scope)
         self._terms = AllOf(tuple(conditions)).terms(self.scope)
         self._scorer = Scorer(self.scope, self._terms)
         self.costly, cheap = [], []
@@ -179,20 +207,30 @@ class _Search:
         names += WORKINGS if query.explained else []
         return list(dict.fromkeys(names))
 
-    def sortable(self, columns: Sequence[str]) -> tuple[DataFrame, list[Column]]:
-        """These columns of the matches next to their sort keys, and the total order over those keys."""
-        keys = {f"_key_{place}": key for place, key in enumerate(self._sort_keys())}
-        rows = self.found.select(*dict.fromkeys(columns), *(value.alias(name) for name, (value, _) in keys.items()))
-        return rows, [F.desc(name) if descending else F.asc(name) for name, (_, descending) in keys.items()]
+    def sortable(self, columns: Sequence[str]) -> tuple[DataFrame, list[SortKey]]:
+        return with_sort_keys(self.found, columns, self._query, self.scope)
 
     def page(self, page: Page, columns: Sequence[str]) -> DataFrame:
-        """These columns of one page. Scoring has already counted the matches, which saves a scan."""
+        """These columns of one page. Where many rows would move, only ids do, and the page's rows are loaded after."""
+        row_id, stored = self._index.id_column, self._collection.rows
+        late = [name for name in columns if name in stored.columns and name != row_id]
+        if is_merged_at_once(stored, page):
+            late = []
+        moving = [row_id, *(name for name in columns if name not in late)]
         if self._query.scored:
-            on_page = take_page(*self.sortable([*columns, "_statistics"]), page, F.col("_statistics.matches"))
+            # Scoring has already counted the matches, which saves a scan.
+            on_page = take_page(*self.sortable([*moving, "_statistics"]), page, F.col("_statistics.matches"))
         else:
-            on_page = take_page(*self.sortable(columns), page)
+            on_page = take_page(*self.sortable(moving), page)
+        if late:
+            on_page = join_to_page(pin(on_page), stored.select(row_id, *late), row_id)
         return on_page.select(*columns, "pos", "total")
 
+    def never_empty(self, on_page: DataFrame) -> DataFrame:
+        """The page's rows, or else one row of nulls, with the `total`."""
+        filled = at_least_one_row(on_page.drop("total")).withColumn("total", total_of(self.found))
+        return filled.select(*on_page.columns)
+
     def shown(self, rows: DataFrame, *extra: str) -> DataFrame:
         """What the query asks to see, explained, summarized and highlighted, and the `extra` columns."""
         rows = rows.select(*self.wanted_columns, *extra)
@@ -200,14 +238,6 @@ class _Search:
             rows = evaluate_once(rows, explanation=self._scorer.explanation()).drop(*WORKINGS)
         return present(rows, self._query, self.scope, self._terms)
 
-    def _sort_keys(self) -> list[tuple[Column, bool]]:
-        row_id, order = F.col(self._index.id_column), self._query.order
-        if order is not None:
-            field = self.scope.field(order.name)
-            values = [self.scope.presence(field), self.scope.value(field), row_id]
-            return [(value, order.descending) for value in values if value is not None]
-        return [(comparable("score"), True), (row_id, False)] if self._query.scored else [(row_id, False)]
-
     def _key_condition(self) -> list[Column]:
         keys, schema, id_column = self._query.keys, self._collection.rows.schema, self._index.id_column
         if not keys:

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.errors import InvalidSearchError
-from siftwell.functions.proximity import Proximity, smallest_gap
-from siftwell.functions.text import run_edges, token_set, tokenize, tokens
+from siftwell.functions.logic import any_of
+from siftwell.functions.terms import Term
+from siftwell.functions.text import run_edges, token_set, tokens
+from siftwell.operators.joins import join_rules
 from siftwell.operators.ranking import total_of
 from siftwell.schema import Index
-from siftwell.sources.sizes import estimated_bytes, use_all_cores
+from siftwell.sources.sizes import scan_tasks, use_all_cores
 from siftwell.sources.table import Table
 
 _MIN_BUCKETS = 16
 _MAX_BUCKETS = 16_384
-_SOURCE_BYTES_PER_BUCKET = 2**30
+_SCAN_TASKS_PER_BUCKET = 8
 
 
 def _group_tokens(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
@@ -36,20 +36,30 @@ def _group_tokens(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
     )
 
 
-def postings(index: Index, rows: DataFrame) -> DataFrame:
-    """One row per `term`, `field_name` and document, with `tf` and the ascending `positions`.
+def postings(index: Index, rows: DataFrame, with_steps: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per `term`, `field_name` and document, with `tf`, the ascending `positions` and the columns to `keep`.
 
-    Positions count all tokens of the field from 1. Stop words get no rows but keep their places.
+    Positions count all tokens of the field from 1. Stop words get no rows but keep their places. `steps` count
+    without them, which is how a phrase sees the text.
     """
     texts = [F.struct(F.lit(f.name).alias("field_name"), F.col(f.column).alias("_text")) for f in index.text_fields]
-    kept = ["field_name", index.id_column]
+    kept, counting = ["field_name", index.id_column, *keep], "slice(sequence(1, size(_tokens) + 1), 1, size(_tokens))"
     split = (
-        rows.select(index.id_column, F.inline(F.array(*texts)))
+        rows.select(index.id_column, *keep, F.inline(F.array(*texts)))
         .select(*kept, tokens("_text").alias("_tokens"))
-        .selectExpr("*", "slice(sequence(1, size(_tokens) + 1), 1, size(_tokens)) AS _marks")
+        .selectExpr("*", f"{counting} AS _marks")
     )
-    grouped = _group_tokens(split, kept).where(~F.col("term").isin(*index.stop_words))
-    return grouped.selectExpr("term", *kept, "size(marks) AS tf", "marks AS positions")
+    if not with_steps:
+        grouped = _group_tokens(split, kept).where(~F.col("term").isin(*index.stop_words))
+        return grouped.selectExpr("term", *kept, "size(marks) AS tf", "marks AS positions")
+    indexed = F.filter(F.arrays_zip("_tokens", "_marks"), lambda token: ~token["_tokens"].isin(*index.stop_words))
+    stepped = (
+        split.select(*kept, indexed.alias("_indexed"))
+        .selectExpr(*kept, "_indexed._tokens", "_indexed._marks AS positions")
+        .selectExpr("*", f"{counting} AS steps")
+        .selectExpr(*kept, "_tokens", "arrays_zip(positions, steps) AS _marks")
+    )
+    return _group_tokens(stepped, kept).selectExpr("term", *kept, "size(marks) AS tf", "marks.positions", "marks.steps")
 
 
 def term_dictionary(index: Index, rows: DataFrame) -> DataFrame:
@@ -84,75 +94,53 @@ def widespread_terms(rows: DataFrame, column: str, share: float) -> DataFrame:
     return figures.where(F.col("documents") >= F.col("total") * share)
 
 
-class InvertedIndex:
+class PostingsTable:
     """Postings in a table that is laid out for lookups by term.
 
     Terms are hashed into folders and sorted within each, so a search opens one folder per term and skips most of
-    it by the Parquet statistics. Searches give the id and `field_name` of each field that matches.
+    it by the Parquet statistics.
     """
 
-    def __init__(self, index: Index, table: Table) -> None:
-        self.index = index
-        self._table = table
-
-    def build(self, rows: DataFrame) -> InvertedIndex:
-        """Replace the postings by those of these rows."""
-        texts = rows.select(self.index.id_column, *(field.column for field in self.index.text_fields))
-        buckets = min(_MAX_BUCKETS, max(_MIN_BUCKETS, estimated_bytes(texts) // _SOURCE_BYTES_PER_BUCKET))
-        bucketed = postings(self.index, use_all_cores(texts)).withColumn("bucket", _bucket(F.col("term"), buckets))
-        # Rebalancing, unlike repartitioning, spreads the bucket of a very frequent term over several tasks.
-        laid_out = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term")
-        self._table.replace(laid_out, partition_by=["bucket"], properties={"buckets": buckets})
+    def __init__(self, table: Table) -> None:
+        self.table = table
+
+    def replace(self, rows: DataFrame, source: DataFrame, label: str | None = None) -> PostingsTable:
+        """Make these postings the whole table. The size of their `source` decides the number of folders."""
+        buckets = min(_MAX_BUCKETS, max(_MIN_BUCKETS, scan_tasks(source) // _SCAN_TASKS_PER_BUCKET))
+        self.table.replace(_laid_out(rows, buckets), label, partition_by=["bucket"], properties={"buckets": buckets})
+        return self
+
+    def append(self, rows: DataFrame, label: str | None = None) -> PostingsTable:
+        """Add these postings."""
+        self.table.append(_laid_out(rows, self._buckets), label, partition_by=["bucket"])
         return self
 
     def read(self) -> DataFrame:
         """All postings."""
-        return self._table.read().drop("bucket")
-
-    def lookup(self, terms: Sequence[str]) -> DataFrame:
-        """The postings of these terms."""
-        buckets = [_bucket(F.lit(term), self._table.properties()["buckets"]) for term in terms]
-        return self._table.read().where(F.col("bucket").isin(*buckets) & F.col("term").isin(*terms)).drop("bucket")
-
-    def all_words(self, text: str) -> DataFrame:
-        """The fields that have every word of the text."""
-        return self._positions(self._words(text))[0].select(self.index.id_column, "field_name")
-
-    def phrase(self, text: str) -> DataFrame:
-        """The fields that have the words in a row. A stop word, not being indexed, stands for any one token."""
-        found, positions = self._positions(self._words(text))
-
-        def starts(offset: int, word: str) -> Column:
-            return F.transform(positions[word], lambda place: place - offset)
-
-        implied = [starts(offset, word) for offset, word in enumerate(tokenize(text)) if word in positions]
-        agreed = functools.reduce(F.array_intersect, implied)
-        return found.where(F.array_max(agreed) >= 1).select(self.index.id_column, "field_name")
-
-    def near(self, text: str, proximity: Proximity) -> DataFrame:
-        """The fields in which the words stand close together."""
-        wanted = self._words(text)
-        found, positions = self._positions(wanted)
-        sequence = wanted if proximity.in_order else list(positions)
-        gap = smallest_gap([positions[word] for word in sequence], proximity.in_order)
-        return found.where(proximity.allows(gap)).select(self.index.id_column, "field_name")
-
-    def _words(self, text: str) -> list[str]:
-        wanted = [word for word in tokenize(text) if word not in self.index.stop_words]
-        if not wanted:
-            raise InvalidSearchError(f"no word of {text!r} is indexed")
-        return wanted
-
-    def _positions(self, wanted: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
-        """The fields that have all the words, and each word's column of positions."""
-        names = {word: f"_positions_{place}" for place, word in enumerate(dict.fromkeys(wanted))}
-        picks = [
-            F.any_value(F.when(F.col("term") == word, F.col("positions")), True).alias(name)
-            for word, name in names.items()
-        ]
-        fields = self.lookup(list(names)).groupBy(self.index.id_column, "field_name")
-        found = fields.agg(F.expr("count(*) AS _words"), *picks).where(f"_words = {len(names)}")
-        return found, {word: F.col(name) for word, name in names.items()}
+        return self.table.read().drop("bucket")
+
+    def lookup(self, terms: Sequence[Term]) -> DataFrame:
+        """The postings that these terms can match. Only a term that is a pattern has to look into every folder."""
+        words, buckets = sorted({word for term in terms for word in term.spellings or ()}), self._buckets
+        exact = F.col("bucket").isin(*(_bucket(F.lit(word), buckets) for word in words)) & F.col("term").isin(*words)
+        patterns = [term.accepts(F.col("term")) for term in dict.fromkeys(terms) if term.spellings is None]
+        return self.table.read().where(any_of([exact, *patterns])).drop("bucket")
+
+    def lookup_all(self, words: DataFrame, sized_like: DataFrame) -> DataFrame:
+        """The postings of every distinct `term` of a table, which is no larger than `sized_like`."""
+        buckets = words.select(F.collect_set(_bucket(F.col("term"), self._buckets))).first()[0]
+        opened = self.table.read().where(F.col("bucket").isin(buckets)).drop("bucket")
+        return join_rules(opened, words, ["term"], opened.columns, "left_semi", sized_like)
+
+    @property
+    def _buckets(self) -> int:
+        return self.table.properties().get("buckets", _MIN_BUCKETS)
+
+
+def _laid_out(rows: DataFrame, buckets: int) -> DataFrame:
+    # Rebalancing, unlike repartitioning, spreads the bucket of a very frequent term over several tasks.
+    bucketed = rows.withColumn("bucket", _bucket(F.col("term"), buckets))
+    return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term")
 
 
 def _bucket(term: Column, buckets: int) -> Column:

@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftwell.errors import InvalidSearchError
 from siftwell.operators.joins import join_rules
-from siftwell.plans.paging import Page, SortKey
+from siftwell.plans.paging import SortKey
 from siftwell.sources.scratch import materialize
-from siftwell.sources.sizes import fits_broadcast, scan_tasks
+from siftwell.sources.sizes import fits_broadcast
 
 SLICE = "_slice"
 
-# For a page, every task keeps its own best rows and one task merges them. If each would have to keep more than the
-# first limit, or all together would send more than the second, the rows are sorted in parallel instead.
-MAX_KEPT_PER_TASK = 50_000
-MAX_MERGED_ROWS = 100_000_000
-
-_LOTS_PER_PLACE = 4
+# One row in so many sets the bar that the others must reach to be ranked at all.
+PILOT_SHARE = 32
 
 Order = Sequence[Column | str]
 
@@ -30,23 +25,22 @@ def total_of(rows: DataFrame) -> Column:
     return rows.selectExpr("count(*)").scalar()
 
 
-def take_page(rows: DataFrame, order: Order, page: Page, total: Column | None = None) -> DataFrame:
-    """One page of the rows in a total order, with `pos`, the place from 1, and `total`, the number of all rows."""
-    if not isinstance(page, Page):
-        raise InvalidSearchError("a search needs a page")
-    if taken := {"pos", "total"}.intersection(rows.columns):
-        raise InvalidSearchError(f"a page adds pos and total, so the result cannot have a column {taken.pop()}")
-    if page.end > MAX_KEPT_PER_TASK or page.end * scan_tasks(rows) > MAX_MERGED_ROWS:
-        return numbered(rows, order).where(F.col("pos").between(page.offset + 1, page.end))
-    on_page = rows.orderBy(*order).offset(page.offset).limit(page.size)
-    # This window sees only the page, which is already in one task.
-    pos = F.row_number().over(Window.orderBy(*order)).cast("bigint") + page.offset
-    return on_page.withColumns({"pos": pos, "total": total_of(rows) if total is None else total})
+def order_by(keys: Sequence[SortKey]) -> list[Column]:
+    """The sort expressions for the columns that the keys name."""
+    return [key.direct(F.col(key.name)) for key in keys]
+
+
+def not_after(one: Callable[[str], Column], other: Callable[[str], Column], keys: Sequence[SortKey]) -> Column:
+    """Whether one row sorts no later than another. Each is given as a function from a key's name to its value."""
+    # Structs compare member by member with null lowest, so a descending key only has to change sides.
+    pairs = [(other(key.name), one(key.name)) if key.descending else (one(key.name), other(key.name)) for key in keys]
+    left, right = (F.struct(*(value.alias(f"key{n}") for n, value in enumerate(side))) for side in zip(*pairs))
+    return left <= right
 
 
-def at_least_one_row(page: DataFrame) -> DataFrame:
-    """The rows of a page, or a single row of nulls if it is empty."""
-    return page.selectExpr("inline_outer(collect_list(struct(*)))")
+def row_in_task() -> Column:
+    """A row's place, from 0, among the rows of its task."""
+    return F.expr("monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)")
 
 
 def range_slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -56,8 +50,7 @@ def range_slices(rows: DataFrame, order: Order) -> DataFrame:
     also after a retry.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    row = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) AS _row"
-    return materialize(in_order.selectExpr("*", f"spark_partition_id() AS {SLICE}", row))
+    return materialize(in_order.select("*", F.spark_partition_id().alias(SLICE), row_in_task().alias("_row")))
 
 
 def slice_offsets(sizes: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -97,29 +90,61 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, count: i
     For a short list, Spark applies the limit in every task before the shuffle, so a hot group sends at most `count`
     rows from each. A list too long for that goes through `numbered`.
     """
-    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if count > _longest_short_list(rows):
         return numbered(rows, order, groups).where(F.col("pos") <= count).drop("total")
     ranked = rows.withColumn("pos", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     return ranked.where(f"pos <= {count}").withColumn("pos", F.expr("CAST(pos AS BIGINT)"))
 
 
-def best_with_totals(
-    rows: DataFrame, group: str, merit: Column, tie: SortKey, count: int, groups: DataFrame
-) -> DataFrame:
-    """The `count` rows of highest merit in each group, ties by a unique column, with `pos` and the group's `total`.
+def best_with_totals(rows: DataFrame, group: str, keys: Sequence[SortKey], count: int, groups: DataFrame) -> DataFrame:
+    """The first `count` rows of each group, with `pos` and the group's `total`. The last key is the rows' id.
 
-    The pass that counts the rows also hashes them into a few lots per group and keeps each lot's best merit. A row
-    below the `count` best of those cannot be on the list, so the second pass has almost nothing left to sort.
-    `groups` is a table with a row for every group, for the size check.
+    See `contenders` for the method. `groups` is a table with a row for every group, for the size check.
     """
-    rated = rows.withColumn("_merit", merit)
-    lot = F.pmod(F.hash(tie.name), F.lit(_LOTS_PER_PLACE * count))
-    bars = (
-        rated.groupBy(group, lot.alias("_lot"))
-        .agg(F.expr("count(*) AS _size"), F.expr("max(_merit) AS _best"))
-        .groupBy(group)
-        .agg(F.expr("sum(_size) AS total"), F.expr(f"get(sort_array(collect_list(_best), false), {count - 1}) AS _bar"))
-    )
-    contenders = join_rules(rated, bars, [group], [tie.name], sized_like=groups).where("nvl(_merit >= _bar, true)")
-    order = [F.desc("_merit"), tie.direct(F.col(tie.name))]
-    return top_per_group(contenders, [group], order, count).drop("_merit", "_bar")
+    pilot = top_per_group(_pilot_rows(rows, keys), [group], order_by(keys), count).where(f"pos = {count}")
+    reduced = _reduce(rows, group, keys, pilot, groups)
+    whole = Window.partitionBy(group)
+    pos = F.row_number().over(whole.orderBy(F.desc("_contends"), *order_by(keys))).cast("bigint")
+    placed = reduced.withColumns({"pos": pos, "total": F.sum("_size").over(whole)})
+    return placed.where(f"_contends AND pos <= {count}").select(*rows.columns, "pos", "total")
+
+
+def contenders(rows: DataFrame, group: str, keys: Sequence[SortKey], depths: DataFrame) -> DataFrame:
+    """Reduce each group to what `on_pages` needs for pages down to its `_depth`, given in the written table `depths`.
+
+    The row at that depth in a small pilot sample is a bar: what sorts after it is on no page. One pass then keeps the
+    rows that reach the bar, about `PILOT_SHARE` times the depth, and merely counts the others within their tasks. A
+    group that is too deep for a bar keeps all its rows, which does not affect the other groups.
+    """
+    pilot = top_per_group(_pilot_rows(rows, keys), [group], order_by(keys), _longest_short_list(rows))
+    return _reduce(rows, group, keys, join_rules(pilot, depths, [group], ["pos"]).where("pos = _depth"), depths)
+
+
+def on_pages(reduced: DataFrame, group: str, keys: Sequence[SortKey], pages: DataFrame) -> DataFrame:
+    """Each of the pages (the group, `_skip` and `_end`) with the group's `total` and its `contenders` there by `pos`.
+
+    An empty page is one row with nulls for all but the total.
+    """
+    totals = reduced.groupBy(group).agg(F.sum("_size").alias("total"))
+    ranked = numbered(reduced.where("_contends").drop("_contends", "_size"), order_by(keys), [group]).drop("total")
+    places = F.expr("explode_outer(IF(_skip < total, sequence(_skip + 1, least(_end, total)), NULL))")
+    wanted = pages.join(totals, group, "left").fillna(0, "total").withColumn("pos", places)
+    return wanted.join(ranked, [group, "pos"], "left")
+
+
+def _pilot_rows(rows: DataFrame, keys: Sequence[SortKey]) -> DataFrame:
+    """A sample by id, which Spark takes before any join or costly expression that makes the rows."""
+    return rows.where(F.pmod(F.xxhash64(keys[-1].name), F.lit(PILOT_SHARE)) == 0)
+
+
+def _reduce(rows: DataFrame, group: str, keys: Sequence[SortKey], pilot: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows that reach their group's bar, for which `_contends` holds, and one row with the `_size` of the rest."""
+    bars = pilot.select(group, F.struct(*(key.name for key in keys)).alias("_bar"))
+    barred = join_rules(rows, bars, [group], [keys[-1].name], "left", sized_like=groups)
+    judged = barred.withColumn("_contends", F.isnull("_bar") | not_after(F.col, F.col("_bar").getField, keys))
+    shown = [F.when(F.col("_contends"), F.col(name)).alias(name) for name in rows.columns if name != group]
+    return judged.groupBy(group, "_contends", *shown).agg(F.count("*").alias("_size"))
+
+
+def _longest_short_list(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))

@@ -60,8 +60,7 @@ def radius_searches(searches: DataFrame, rows: DataFrame, row_id: str, location:
         join_rules(cells, covered, _CELL, [row_id], sized_like=circles, copies=_MAX_CELLS)
         .withColumn("distance_m", geo.distance_m(F.col("_point"), F.col("_centre")))
         .where("distance_m <= _radius_m")
-        .select("search_id", row_id, "distance_m")
+        .select("search_id", row_id, "distance_m", F.expr("floor(distance_m * 1000 + 0.5D) AS _millimetres"))
     )
-    closeness = F.expr("-floor(distance_m * 1000 + 0.5D)")
-    nearest = best_with_totals(matches, "search_id", closeness, SortKey(row_id), top, groups=circles)
+    nearest = best_with_totals(matches, "search_id", [SortKey("_millimetres"), SortKey(row_id)], top, groups=circles)
     return nearest.select("search_id", "pos", row_id, "distance_m", "total")

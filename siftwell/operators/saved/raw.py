@@ -1,7 +1,8 @@
 """Saved searches in the search syntax.
 
 Free-form conditions share no key that they could be joined on. Instead, their distinct texts are compiled into
-filters, a bounded number at a time, and each such chunk is one scan of the documents.
+filters, a bounded number at a time, and each such chunk is one scan of the documents. A scan keeps only each search's
+count and the few matches that may be on its page.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 
 from siftwell.errors import InvalidSearchError
 from siftwell.functions.logic import any_of
-from siftwell.operators.ranking import top_per_group
+from siftwell.operators.ranking import contenders, on_pages
 from siftwell.operators.saved.validation import HAS_VALID_PAGE, PAGE_BOUNDS
+from siftwell.plans.paging import SortKey, descending
 from siftwell.plans.scope import Scope
 from siftwell.plans.syntax import read_search
 from siftwell.schema import Index
-from siftwell.sources.scratch import scratch_folder
+from siftwell.sources.scratch import materialize, scratch_folder
 from siftwell.sources.sizes import use_all_cores
 from siftwell.sources.table import Table
 
@@ -34,38 +36,39 @@ def raw_searches(searches: DataFrame, index: Index, rows: DataFrame) -> DataFram
     row_id = index.id_column
     asked = searches.selectExpr("search_id", f"IF({HAS_VALID_PAGE}, nvl(query_text, ''), NULL) AS _text", *PAGE_BOUNDS)
     with_page = asked.where("_text IS NOT NULL")
-    matches, errors = _scan(with_page.select("_text").distinct(), index, rows)
-
-    deepest = with_page.selectExpr("coalesce(max(_end), 1)").first()[0]
-    pages = (
-        with_page.selectExpr("search_id", "_text", "explode(sequence(_skip + 1, _end)) AS pos")
-        .join(top_per_group(matches, ["_text"], [F.desc("_rank"), row_id], deepest), ["_text", "pos"])
-        .groupBy("search_id")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", row_id)))[row_id].alias("page_ids"))
-    )
-    totals = matches.groupBy("_text").agg(F.expr("count(*) AS total"))
+    depths = materialize(with_page.groupBy("_text").agg(F.max("_end").alias("_depth")))
+    keys = [descending("_rank"), SortKey(row_id)]
+    reduced, errors = _scan(depths, index, rows, keys)
+
+    in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("pos"), F.struct("pos", row_id))))[row_id]
+    pages = on_pages(reduced, "_text", keys, with_page).groupBy("search_id", "total").agg(in_order.alias("page_ids"))
     return (
-        asked.join(totals.unionByName(errors, allowMissingColumns=True), "_text", "left")
+        asked.join(errors, "_text", "left")
         .join(pages, "search_id", "left")
         .withColumn("error", F.expr("IF(_text IS NULL, 'the page is missing or not valid', error)"))
         .selectExpr(
             "search_id",
-            "IF(error IS NULL, coalesce(total, 0), NULL) AS total",
-            "IF(error IS NULL, coalesce(page_ids, array()), NULL) AS page_ids",
+            "IF(error IS NULL, total, NULL) AS total",
+            "IF(error IS NULL, page_ids, NULL) AS page_ids",
             "error",
         )
     )
 
 
-def _scan(texts: DataFrame, index: Index, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The matches of the texts that can be run, with their `_rank`, and the `error` of each other text."""
+def _scan(depths: DataFrame, index: Index, rows: DataFrame, keys: list[SortKey]) -> tuple[DataFrame, DataFrame]:
+    """The `contenders` of the texts that can be run, with their `_rank`, and the `error` of each other text."""
     spark, scope = rows.sparkSession, Scope(index, rows.schema)
     prepared = scope.with_derived(use_all_cores(rows))
+
+    def reduced(ranks: dict[str, Column]) -> DataFrame:
+        return contenders(_matches(prepared, index.id_column, ranks), "_text", keys, depths)
+
     folder = scratch_folder(spark, "raw-searches")
-    matches = Table(spark, f"{folder}/matches", initial=_matches(prepared, index.id_column, {}).limit(0))
+    nothing = _matches(prepared, index.id_column, {}).limit(0).selectExpr("*", "true AS _contends", "0L AS _size")
+    matches = Table(spark, f"{folder}/matches", initial=nothing)
     errors = Table(spark, f"{folder}/errors", initial=_errors(spark, {}).limit(0))
 
-    for chunk in itertools.batched(texts.toLocalIterator(), SEARCHES_PER_SCAN):
+    for chunk in itertools.batched(depths.select("_text").toLocalIterator(), SEARCHES_PER_SCAN):
         ranks, refused = {}, {}
         for (text,) in chunk:
             try:
@@ -73,7 +76,7 @@ def _scan(texts: DataFrame, index: Index, rows: DataFrame) -> tuple[DataFrame, D
             except InvalidSearchError as error:
                 refused[text] = str(error)
         if ranks:
-            matches.append(_matches(prepared, index.id_column, ranks))
+            matches.append(reduced(ranks))
         if refused:
             errors.append(_errors(spark, refused))
     return matches.read(), errors.read()
@@ -84,7 +87,7 @@ def _rank(scope: Scope, text: str) -> Column:
     search = read_search(text)
     places = defaultdict(list)
     for field, term in search.terms(scope):
-        places[term.text].append(term.occurs_in(scope.lowered(field)))
+        places[term.text].append(scope.text(field).has(term))
     held = F.array(F.lit(False), *map(any_of, places.values()))
     return F.when(search.column(scope), F.size(F.array_remove(held, False)))
 

@@ -14,6 +14,9 @@ from siftwell.plans.paging import SortKey, descending
 from siftwell.sources.scratch import materialize
 from siftwell.sources.sizes import rules_fit_broadcast, use_all_cores
 
+# Up to this many searched words are written into the plan, so that rows can drop all their other words at once.
+MAX_LISTED_WORDS = 20_000
+
 # A loop over the words of a search is written out up to this length. Spark compiles that, but interprets a lambda.
 _MAX_UNROLLED = 8
 
@@ -28,13 +31,13 @@ def having_all_words(documents: DataFrame, held: str, row_id: str, wanted: DataF
 
     A row meets only the documents that have its longest word, and its other words are checked within the pair.
     """
-    paired = _candidates(documents, held, row_id, wanted.withColumn("_anchor", longest("_wanted")), wanted)
+    paired = candidates(documents, held, row_id, wanted.withColumn("_anchor", longest("_wanted")), wanted)
     # Most searches have one or two words. Testing those directly spares them the hash set of `array_except`.
     has_ends = f"array_contains(`{held}`, _wanted[0]) AND array_contains(`{held}`, element_at(_wanted, -1))"
     return paired.where(f"{has_ends} AND (size(_wanted) <= 2 OR size(array_except(_wanted, `{held}`)) = 0)")
 
 
-def _candidates(documents: DataFrame, held: str, row_id: str, anchored: DataFrame, sized_like: DataFrame) -> DataFrame:
+def candidates(documents: DataFrame, held: str, row_id: str, anchored: DataFrame, sized_like: DataFrame) -> DataFrame:
     """Pair each document with the `anchored` rows whose `_anchor` word is among its distinct words `held`."""
     if rules_fit_broadcast(sized_like):
         return documents.withColumn("_anchor", F.explode_outer(held)).join(F.broadcast(anchored), "_anchor")
@@ -64,26 +67,25 @@ def ranked_word_searches(searches: DataFrame, rows: DataFrame, row_id: str, text
     and their occurrences of searched words are kept. A search then meets only the rows that have its rarest word.
     """
     wanted = _WordSets(searches, token_set("query_text"))
-    documents = materialize(_occurrences(use_all_cores(rows.select(row_id, text)), row_id, text, wanted.vocabulary))
-    most_words = wanted.searches.selectExpr("coalesce(max(size(_wanted)), 1)").first()[0]
+    listed = wanted.searches.selectExpr("explode(_wanted) AS term", "size(_wanted) AS words").groupBy("term").max()
+    most_words = dict(listed.limit(MAX_LISTED_WORDS + 1).collect())
+    vocabulary = list(most_words) if len(most_words) <= MAX_LISTED_WORDS else None
+    documents = materialize(_occurrences(use_all_cores(rows.select(row_id, text)), row_id, text, vocabulary))
     # Slicing copies the terms out of the scan's buffers, where every access would decode them again.
     decoded = documents.withColumn("_terms", F.expr("slice(_terms, 1, size(_terms))"))
-    paired = _candidates(decoded, "_terms", row_id, _weighted_sets(wanted, documents), wanted.searches)
-    scored = evaluate_once(paired, score=_score(most_words)).where("score IS NOT NULL")
-    best = best_with_totals(scored, "word_set", comparable("score"), SortKey(row_id), top, wanted.searches)
+    paired = candidates(decoded, "_terms", row_id, _weighted_sets(wanted, documents), wanted.searches)
+    score = _score(None if vocabulary is None else max(most_words.values(), default=1))
+    scored = evaluate_once(paired, score=score).where("score IS NOT NULL")
+    rated = scored.select("word_set", row_id, "score", comparable("score").alias("_merit"))
+    best = best_with_totals(rated, "word_set", [descending("_merit"), SortKey(row_id)], top, wanted.searches)
     return wanted.per_search(best).select("search_id", "pos", row_id, "score", "total")
 
 
-def _occurrences(rows: DataFrame, row_id: str, text: str, vocabulary: DataFrame) -> DataFrame:
-    """Every row's `_length` in tokens and its distinct `_terms` from the vocabulary, with their `_counts`."""
-    split = rows.select(row_id, tokens(text).alias("_tokens")).selectExpr(
-        f"`{row_id}`", "size(_tokens) AS _length", "posexplode_outer(_tokens) AS (_place, term)"
-    )
-    searched = vocabulary.distinct().selectExpr("term", "term AS _searched")
-    marked = join_rules(split, searched, ["term"], [row_id], "left")
-    # The first token stays in any case, so that a text without searched words still counts for the mean length.
-    kept = marked.where("_searched IS NOT NULL OR coalesce(_place, 0) = 0")
-    gathered = kept.groupBy(row_id, "_length").agg(F.expr("sort_array(collect_list(_searched)) AS _sorted"))
+def _occurrences(rows: DataFrame, row_id: str, text: str, vocabulary: list[str] | None) -> DataFrame:
+    """Every row's `_length` in tokens and its distinct `_terms`, all or from a vocabulary, with their `_counts`."""
+    searched = "_tokens" if vocabulary is None else F.filter("_tokens", lambda token: token.isin(vocabulary))
+    split = rows.select(row_id, tokens(text).alias("_tokens"))
+    gathered = split.select(row_id, F.size("_tokens").alias("_length"), F.sort_array(searched).alias("_sorted"))
     counts = "transform(slice(_edges, 2, size(_edges)), (edge, run) -> edge - _edges[run]) AS _counts"
     return gathered.withColumn("_edges", run_edges("_sorted")).selectExpr(
         f"`{row_id}`", "_length", "array_distinct(_sorted) AS _terms", counts
@@ -109,14 +111,14 @@ def _weighted_sets(wanted: _WordSets, documents: DataFrame) -> DataFrame:
     )
 
 
-def _score(most_words: int) -> Column:
-    """The BM25 score of a row for a set; null if the row lacks one of its words."""
+def _score(most_words: int | None) -> Column:
+    """The BM25 score of a row for a set of at most so many words; null if the row lacks one of them."""
 
     def part(weight: str) -> str:
         tf = f"get(_counts, int(array_position(_terms, {weight}.term)) - 1)"
         return f"{weight}.idf * {saturation_sql(tf, '_length', '_mean_length')}"
 
-    if most_words > _MAX_UNROLLED:
+    if most_words is None or most_words > _MAX_UNROLLED:
         return F.expr(f"aggregate(_weights, 0D, (sum, weight) -> sum + {part('weight')})")
     # The anchor is known to be there. It comes last, so that a missing word ends the sum early.
     places = [*range(1, most_words), 0]
@@ -134,5 +136,5 @@ def prefix_searches(searches: DataFrame, rows: DataFrame, row_id: str, text: str
     starts = F.flatten(F.transform(token_set(text), lambda token: F.transform("_lengths", lambda n: F.left(token, n))))
     documents = evaluate_once(rows, _lengths=lengths).select(*rows.columns, F.array_distinct(starts).alias("_starts"))
     matches = having_all_words(documents, "_starts", row_id, wanted.sets).select("word_set", *rows.columns)
-    best = best_with_totals(matches, "word_set", F.col(merit), descending(row_id), top, wanted.searches)
+    best = best_with_totals(matches, "word_set", [descending(merit), descending(row_id)], top, wanted.searches)
     return wanted.per_search(best)

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.terms import Term
-from siftwell.functions.text import words
 from siftwell.operators.evaluation import evaluate_once
 from siftwell.plans.scope import Scope
-from siftwell.schema import Field
+from siftwell.schema import Field, Index
 
 # How quickly repeats of a term stop adding to a score, and how much a long text is discounted.
 K1 = 1.2
@@ -33,6 +32,12 @@ def saturation_sql(tf: str, length: str, mean_length: str) -> str:
     return f"({K1 + 1}D / (1 + {K1}D * ({1 - B}D + {B}D * {length} / {mean_length}) / {tf}))"
 
 
+def document_factor(index: Index) -> Column:
+    """What a document's text score is multiplied by."""
+    default = F.lit(float(index.default_score or 1))
+    return F.coalesce(index.score_column, default) if index.score_column else default
+
+
 def comparable(score: str) -> Column:
     """A score to nine decimals, for ordering: scores that differ only by floating-point noise count as equal."""
     return F.expr(f"rint({score} * 1e9)")
@@ -55,7 +60,7 @@ class Scorer:
         figures = [F.expr("count(*) AS documents"), F.count_if(is_match).alias("matches")]
         figures += [F.avg(self._length(field)).alias(f"length_{slot}") for slot, field in enumerate(self._fields)]
         for place, (field, term) in enumerate(self._terms):
-            figures.append(F.count_if(term.occurs_in(self._scope.lowered(field))).alias(f"df_{place}"))
+            figures.append(F.count_if(self._scope.text(field).has(term)).alias(f"df_{place}"))
         rarities = [f"{idf_sql(f'df_{place}', 'documents')} AS idf_{place}" for place in range(len(self._terms))]
         return collection.select(*figures).selectExpr("*", *rarities).selectExpr("struct(*)").scalar()
 
@@ -63,11 +68,12 @@ class Scorer:
         """Add `text_score`, `score` and the `WORKINGS` to the matches."""
         counts = [self._length(field).alias(f"length_{slot}") for slot, field in enumerate(self._fields)]
         for place, (field, term) in enumerate(self._terms):
-            counts.append(F.size(term.found_in(self._scope.lowered(field))).alias(f"tf_{place}"))
+            counts.append(self._scope.text(field).count(term).alias(f"tf_{place}"))
         text_score = F.expr(" + ".join(["0D", *map(self._contribution, range(len(self._terms)))]))
         # The constant keeps the struct from being empty when a search has no terms.
         counted = evaluate_once(matches, _statistics=statistics, _counts=F.struct(F.lit(0), *counts))
-        return evaluate_once(counted, text_score=text_score).withColumn("score", F.col("text_score") * self._factor())
+        score = F.col("text_score") * document_factor(self._scope.index)
+        return evaluate_once(counted, text_score=text_score).withColumn("score", score)
 
     def explanation(self) -> Column:
         """From the `WORKINGS`, what each term that occurs in a field contributes there."""
@@ -80,15 +86,10 @@ class Scorer:
         return F.filter(F.array(*parts).cast(f"array<{_PART_TYPE}>"), lambda part: part["tf"] > 0)
 
     def _length(self, field: Field) -> Column:
-        return F.size(words(self._scope.lowered(field)))
+        return self._scope.text(field).length()
 
     def _contribution(self, place: int) -> str:
         field, _ = self._terms[place]
         tf, slot = f"_counts.tf_{place}", self._fields.index(field)
         worth = saturation_sql(tf, f"_counts.length_{slot}", f"_statistics.length_{slot}")
         return f"IF({tf} > 0, {float(field.weight)}D * _statistics.idf_{place} * {worth}, 0D)"
-
-    def _factor(self) -> Column:
-        index = self._scope.index
-        default = F.lit(float(index.default_score or 1))
-        return F.coalesce(index.score_column, default) if index.score_column else default

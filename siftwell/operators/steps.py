@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.cleaning import distinct_tags
 from siftwell.operators.grouping import reduce_groups
-from siftwell.operators.ranking import take_page
+from siftwell.operators.pages import take_page
+from siftwell.operators.ranking import order_by
 from siftwell.plans.aggregation import Compute, EachTag, GroupBy, Keep, Load, Sort, Step
-from siftwell.plans.paging import Page
+from siftwell.plans.paging import Page, SortKey
 
 _SORT_COPY = "_sort_"
 
@@ -33,7 +34,7 @@ class Report:
     identity: Sequence[str]
     available: Sequence[str]
     loaded: Sequence[str] | None = None
-    order: Sequence[Column] = ()
+    order: Sequence[SortKey] = ()
 
     def after(self, step: Step) -> Report:
         """The report after one more step."""
@@ -50,25 +51,25 @@ class Report:
             case EachTag(field, name):
                 return replace(self._with({name: F.explode(distinct_tags(field))}), identity=[*self.identity, name])
             case GroupBy(keys, reducers):
-                groups = reduce_groups(self.rows, keys, reducers, self.identity, self.order)
+                groups = reduce_groups(self.rows, keys, reducers, self.identity, order_by(self.order))
                 return Report(groups, keys or list(reducers), [*keys, *reducers])
             case Sort(keys):
                 # Copies, so that the order survives a later step that overwrites one of its fields.
                 copies = {f"{_SORT_COPY}{place}": key for place, key in enumerate(keys)}
                 rows = self.rows.withColumns({copy: F.col(key.name) for copy, key in copies.items()})
-                return replace(self, rows=rows, order=[key.direct(F.col(copy)) for copy, key in copies.items()])
+                return replace(self, rows=rows, order=[SortKey(copy, key.descending) for copy, key in copies.items()])
         raise TypeError(f"not an aggregation step: {step!r}")
 
     def all_rows(self) -> DataFrame:
         """The whole report."""
-        rows = self.rows.orderBy(*self.order, *self.identity) if self.order else self.rows
+        rows = self.rows.orderBy(*order_by(self.order), *self.identity) if self.order else self.rows
         return rows.select(*self._shown)
 
     def page(self, page: Page) -> DataFrame:
         """One page of the report, with `pos` and `total`."""
         sort_copies = [name for name in self.rows.columns if name.startswith(_SORT_COPY)]
         rows = self.rows.select(*dict.fromkeys([*self._shown, *self.identity, *sort_copies]))
-        return take_page(rows, [*self.order, *self.identity], page).select("pos", *self._shown, "total")
+        return take_page(rows, [*self.order, *map(SortKey, self.identity)], page).select("pos", *self._shown, "total")
 
     @property
     def _shown(self) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -9,7 +10,7 @@ from siftwell.errors import InvalidSearchError
 from siftwell.plans.expressions import field_name, to_sql
 from siftwell.plans.paging import SortKey
 from siftwell.plans.query import Query
-from siftwell.plans.reducers import Reducer
+from siftwell.plans.reducers import Combining, Reducer
 
 
 @dataclass(frozen=True)
@@ -103,5 +104,20 @@ class Aggregation:
         given = [SortKey(key) if isinstance(key, str) else key for key in keys]
         return self._then(Sort(tuple(SortKey(field_name(key.name), key.descending) for key in given)))
 
+    def split(self, part: str) -> tuple[Aggregation, tuple[Step, ...]] | None:
+        """An aggregation by one more key, `part`, and the steps that make this one's result from its rows.
+
+        None unless all reducers of the first grouping can be merged: counts, totals, minima and maxima.
+        """
+        place = next((place for place, step in enumerate(self.steps) if isinstance(step, GroupBy)), None)
+        if place is None:
+            return None
+        keys, reducers = self.steps[place].keys, self.steps[place].reducers
+        if not all(isinstance(reducer, Combining) and reducer.merge for reducer in reducers.values()):
+            return None
+        merging = {name: Combining(functools.partial(reducer.merge, name)) for name, reducer in reducers.items()}
+        by_part = replace(self, steps=(*self.steps[:place], GroupBy((*keys, part), reducers)))
+        return by_part, (GroupBy(keys, merging), *self.steps[place + 1 :])
+
     def _then(self, *steps: Step) -> Aggregation:
         return replace(self, steps=self.steps + steps)

@@ -31,6 +31,15 @@ class Filter(ABC):
         """The terms that the filter looks for, by field. They are what gets scored and highlighted."""
         return []
 
+    def tested_terms(self, scope: Scope) -> list[tuple[Field, Term]]:
+        """All terms that the filter depends on, the unwanted ones too. They are what an inverted index looks up."""
+        return self.terms(scope)
+
+    @property
+    def needs_a_term(self) -> bool:
+        """Whether only a document with one of the filter's terms can match."""
+        return False
+
     @property
     def is_costly(self) -> bool:
         """Whether the filter looks through a text. It then reads `Scope.with_derived` columns and is applied last."""
@@ -53,6 +62,9 @@ class _Combination(Filter):
     def terms(self, scope: Scope) -> list[tuple[Field, Term]]:
         return list(dict.fromkeys(term for part in self.parts for term in part.terms(scope)))
 
+    def tested_terms(self, scope: Scope) -> list[tuple[Field, Term]]:
+        return list(dict.fromkeys(term for part in self.parts for term in part.tested_terms(scope)))
+
     @property
     def is_costly(self) -> bool:
         return any(part.is_costly for part in self.parts)
@@ -64,6 +76,10 @@ class AllOf(_Combination):
     def column(self, scope: Scope) -> Column:
         return logic.all_of(part.column(scope) for part in self.parts)
 
+    @property
+    def needs_a_term(self) -> bool:
+        return any(part.needs_a_term for part in self.parts)
+
 
 class AnyOf(_Combination):
     """At least one part holds."""
@@ -71,6 +87,10 @@ class AnyOf(_Combination):
     def column(self, scope: Scope) -> Column:
         return logic.any_of(part.column(scope) for part in self.parts)
 
+    @property
+    def needs_a_term(self) -> bool:
+        return all(part.needs_a_term for part in self.parts)
+
 
 EVERYTHING = AllOf(())
 
@@ -90,6 +110,9 @@ class Not(Filter):
     def column(self, scope: Scope) -> Column:
         return ~self.part.column(scope)
 
+    def tested_terms(self, scope: Scope) -> list[tuple[Field, Term]]:
+        return self.part.tested_terms(scope)
+
     @property
     def is_costly(self) -> bool:
         return self.part.is_costly

@@ -11,7 +11,7 @@ from siftwell.functions.inflection import language_named
 from siftwell.functions.proximity import Proximity
 from siftwell.plans.filters import AnyOf, FieldTest, Filter, SqlCondition
 from siftwell.plans.paging import SortKey
-from siftwell.plans.scope import TextOptions
+from siftwell.plans.scope import Scope, TextOptions
 from siftwell.plans.syntax import read_search
 from siftwell.plans.text_filters import Text
 from siftwell.schema import Kind
@@ -125,17 +125,17 @@ class Query:
             raise InvalidSearchError("a summary needs at least one passage of at least one word")
         return replace(self, summaries=(*self.summaries, Summary(names, count, length, separator)))
 
-    def conditions(self) -> list[Filter]:
-        """The filters as conditions that must all hold."""
+    def conditions(self, scope: Scope) -> list[Filter]:
+        """The filters as conditions that must all hold. A field is the same whether its name or its column is given."""
         alternatives: dict[str, list[Filter]] = defaultdict(list)
         circles: dict[str, Filter] = {}
         others = []
         for part in self.filters:
             match part:
                 case FieldTest(name=name, alternative=True):
-                    alternatives[name].append(part)
+                    alternatives[scope.field(name).name].append(part)
                 case FieldTest(name=name, kind=Kind.GEO):
-                    circles[name] = part
+                    circles[scope.field(name).name] = part
                 case _:
                     others.append(part)
         return [*(AnyOf(tuple(parts)) for parts in alternatives.values()), *others, *circles.values()]

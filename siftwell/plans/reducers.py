@@ -18,9 +18,13 @@ _SKETCH_SIZE_LOG2 = 14
 
 @dataclass(frozen=True)
 class Combining:
-    """A reducer with a state of fixed size, which Spark combines within each task before the shuffle."""
+    """A reducer with a state of fixed size, which Spark combines within each task before the shuffle.
+
+    `merge`, if there is one, gives the result for all rows from a column of the results for parts of them.
+    """
 
     aggregate: Callable[[], Column]
+    merge: Callable[[str], Column] | None = None
 
 
 @dataclass(frozen=True)
@@ -58,8 +62,8 @@ class Sample:
 Reducer = Combining | FirstValue | Quantile | ValueList | Sample
 
 
-def _built_in(function: Callable[[str], Column], field: str) -> Reducer:
-    return Combining(lambda: function(field_name(field)))
+def _built_in(function: Callable[[str], Column], field: str, merges: bool = False) -> Reducer:
+    return Combining(lambda: function(field_name(field)), function if merges else None)
 
 
 def _checked_share(share: float) -> float:
@@ -70,7 +74,7 @@ def _checked_share(share: float) -> float:
 
 def count() -> Reducer:
     """The number of rows."""
-    return Combining(lambda: F.count(F.lit(1)))
+    return Combining(lambda: F.count(F.lit(1)), lambda counts: F.coalesce(F.sum(counts), F.lit(0)))
 
 
 def count_distinct(field: str) -> Reducer:
@@ -90,17 +94,17 @@ def count_distinct_approx(field: str) -> Reducer:
 
 def total(field: str) -> Reducer:
     """The sum."""
-    return _built_in(F.sum, field)
+    return _built_in(F.sum, field, merges=True)
 
 
 def minimum(field: str) -> Reducer:
     """The least value."""
-    return _built_in(F.min, field)
+    return _built_in(F.min, field, merges=True)
 
 
 def maximum(field: str) -> Reducer:
     """The greatest value."""
-    return _built_in(F.max, field)
+    return _built_in(F.max, field, merges=True)
 
 
 def mean(field: str) -> Reducer:

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from siftwell.errors import InvalidSearchError
 from siftwell.functions.decoding import from_column
+from siftwell.functions.field_text import FieldText, PostedText, ScannedText
 from siftwell.functions.inflection import LANGUAGES, language_named
 from siftwell.functions.proximity import Proximity
 from siftwell.functions.terms import PerLanguage, Term, Word
@@ -91,16 +92,19 @@ class Scope:
         return chosen or available
 
     def with_derived(self, rows: DataFrame) -> DataFrame:
-        """Add the columns behind `lowered` and `reference_ids`, shared by all filters. Spark drops the unused ones."""
-        derived = {_derived_column(field): self._lower(field) for field in self._available_text_fields()}
+        """Add the columns behind `text` and `reference_ids`, shared by all filters. Spark drops the unused ones."""
+        scanned = [field for field in self._available_text_fields() if not self._is_posted(field)]
+        derived = {_derived_column(field): self._lower(field) for field in scanned}
         for field in self.index.fields:
             if field.type is FieldType.REFERENCE_LIST and field.column in self._types:
                 derived[_derived_column(field)] = self.value(field)
         return rows.withColumns(derived)
 
-    def lowered(self, field: Field) -> Column:
-        """A text field in lower case, empty for null."""
-        return F.col(_derived_column(field))
+    def text(self, field: Field) -> FieldText:
+        """A text field, whether the rows hold the text itself or what an inverted index found in it."""
+        if self._is_posted(field):
+            return PostedText(F.col(field.column))
+        return ScannedText(F.col(_derived_column(field)), self.stop_words)
 
     def reference_ids(self, field: Field) -> Column:
         """The ids in a list of references."""
@@ -128,6 +132,9 @@ class Scope:
     def _available_text_fields(self) -> list[Field]:
         return [field for field in self.index.text_fields if field.column in self._types]
 
+    def _is_posted(self, field: Field) -> bool:
+        return isinstance(self.data_type(field), StructType)
+
     def _lower(self, field: Field) -> Column:
         if isinstance(self.data_type(field), ArrayType):
             return F.concat_ws(" ", field.column)

@@ -38,7 +38,7 @@ _PIECE = re.compile(
     re.VERBOSE | re.ASCII | re.DOTALL,
 )
 _FUZZY = re.compile(r"(%{1,3})([^%]+)\1")
-_STAR = re.compile(r"(?<!\\)\*")
+_STAR = re.compile(r"(?<!\\)(?:\\\\)*\*")
 
 _Pieces = deque[tuple[str, str]]
 
@@ -115,7 +115,7 @@ def _word(text: Text, word: str) -> Filter:
         return EVERYTHING
     if fuzzy := _FUZZY.fullmatch(word):
         return text.fuzzy(_unescaped(fuzzy[2]), edits=len(fuzzy[1]))
-    return text.wildcard(_unescaped(word)) if _STAR.search(word) else text.all_words(_unescaped(word))
+    return text.wildcard(word, escaped=True) if _STAR.search(word) else text.all_words(_unescaped(word))
 
 
 def _range(name: str, bounds: list[str]) -> Filter:

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from siftwell.errors import InvalidSearchError
 from siftwell.functions import logic
-from siftwell.functions.proximity import smallest_gap
-from siftwell.functions.terms import Fuzzy, Prefix, Term, Wildcard, Word, phrase_pattern, positions_where
-from siftwell.functions.text import MIN_PREFIX_BYTES, tokenize, words
+from siftwell.functions.terms import Fuzzy, Prefix, Term, Wildcard, Word
+from siftwell.functions.text import MIN_PREFIX_BYTES, tokenize
 from siftwell.plans.filters import AllOf, Filter, any_given
 from siftwell.plans.scope import Scope
 from siftwell.schema import Field
@@ -28,6 +27,10 @@ class _TextFilter(Filter):
     def is_costly(self) -> bool:
         return True
 
+    @property
+    def needs_a_term(self) -> bool:
+        return True
+
 
 @dataclass(frozen=True)
 class _HasNoText(Filter):
@@ -46,7 +49,7 @@ class _HasTerm(_TextFilter):
     term: Term
 
     def column(self, scope: Scope) -> Column:
-        return logic.any_of(self.term.occurs_in(scope.lowered(field)) for field in scope.text_fields(self.fields))
+        return logic.any_of(scope.text(field).has(self.term) for field in scope.text_fields(self.fields))
 
     def terms(self, scope: Scope) -> list[tuple[Field, Term]]:
         return [(field, self.term) for field in scope.text_fields(self.fields)]
@@ -60,8 +63,7 @@ class _HasPhrase(_TextFilter):
         fields, phrase = scope.text_fields(self.fields), scope.search_words(self.text)
         if not phrase:
             return F.lit(False)
-        pattern = phrase_pattern(phrase, scope.stop_words)
-        return logic.any_of(scope.lowered(field).rlike(pattern) for field in fields)
+        return logic.any_of(scope.text(field).has_phrase(phrase) for field in fields)
 
     def terms(self, scope: Scope) -> list[tuple[Field, Term]]:
         phrase = scope.search_words(self.text)
@@ -79,7 +81,7 @@ class _HasWords(_TextFilter):
 
         def has_all(among: list[Field]) -> Column:
             return logic.all_of(
-                logic.any_of(scope.term(field, word).occurs_in(scope.lowered(field)) for field in among)
+                logic.any_of(scope.text(field).has(scope.term(field, word)) for field in among)
                 for word in dict.fromkeys(wanted)
             )
 
@@ -98,12 +100,7 @@ class _HasWords(_TextFilter):
 def word_gap(scope: Scope, field: Field, wanted: list[str], in_order: bool) -> Column:
     """The fewest other tokens between the words in a field; null if they are missing or not in the required order."""
     terms = [scope.term(field, word) for word in (wanted if in_order else dict.fromkeys(wanted))]
-
-    def gap(tokens: Column) -> Column:
-        return smallest_gap([positions_where(tokens, term.accepts) for term in terms], in_order)
-
-    # Passing the tokens through a lambda splits the text once instead of once per place that is tested.
-    return F.transform(F.array(words(scope.lowered(field))), gap)[0]
+    return scope.text(field).gap(terms, in_order)
 
 
 class Text:
@@ -139,9 +136,9 @@ class Text:
 
         return self._any(values, all_prefixes)
 
-    def wildcard(self, *patterns: str) -> Filter:
-        """Some whole token fits the pattern, in which `*` is any run of characters."""
-        return self._any(patterns, lambda pattern: _HasTerm(self._fields, Wildcard(_single_word(pattern))))
+    def wildcard(self, *patterns: str, escaped: bool = False) -> Filter:
+        """Some whole token fits the pattern, in which `*` is any run of characters. See `Wildcard` for `escaped`."""
+        return self._any(patterns, lambda pattern: _HasTerm(self._fields, Wildcard(_single_word(pattern), escaped)))
 
     def fuzzy(self, *values: str, edits: int = 1) -> Filter:
         """Some token differs from the word by at most `edits` inserted, deleted or replaced characters."""
