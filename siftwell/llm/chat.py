@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftwell.operators.joins import join_rules
 from siftwell.sources.scratch import materialize
 
 # 0 escapes nothing, 1 whole control strings and what looks like an escape, 2 all characters that begin or end them.
@@ -150,30 +151,28 @@ def conversation_digests(rows: DataFrame, template: Template, turns_per_part: in
     `loss_sha256` (of all text under the loss mask), and `formatted_chars`. SHA-256 cannot be combined from pieces, so
     the parts of a long conversation meet here, after all other work on them. Other conversations do not move again.
     """
+    keyed = rows.select("conv_id", "turn", "role", "text", F.struct("conv_id").alias("conversation"))
+    long = materialize(keyed.where(part_of_turn(turns_per_part) != 0).select("conversation").distinct())
     transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    parts = read_back(format_conversations(rows, template, turns_per_part), template).select(
-        F.struct("conv_id").alias("conversation"),
-        "part",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.array_join(transcript, "").alias("transcript"),
-        "loss_text",
-        F.length("text").cast("bigint").alias("formatted_chars"),
-    )
+
+    def parts(how: str) -> DataFrame:
+        chosen = join_rules(keyed, long, ["conversation"], ["turn"], how)
+        return read_back(format_conversations(chosen, template, turns_per_part), template).select(
+            "conv_id",
+            "part",
+            F.size("turns").cast("bigint").alias("n_turns"),
+            F.array_join(transcript, "").alias("transcript"),
+            "loss_text",
+            F.length("text").cast("bigint").alias("formatted_chars"),
+        )
 
     def in_order(name: str) -> Column:
         return F.expr(f"array_join(sort_array(collect_list(struct(part, {name}))).{name}, '') AS {name}")
 
-    later = rows.where(part_of_turn(turns_per_part) != 0)
-    long = materialize(later.select(F.struct("conv_id").alias("conversation")).distinct())
-    joined = parts.join(long, "conversation", "left_semi").groupBy("conversation")
-    joined = joined.agg(
-        F.sum("n_turns").alias("n_turns"),
-        in_order("transcript"),
-        in_order("loss_text"),
-        F.sum("formatted_chars").alias("formatted_chars"),
-    )
-    return joined.unionByName(parts.join(long, "conversation", "left_anti").drop("part")).selectExpr(
-        "conversation.conv_id",
+    totals = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    joined = parts("left_semi").groupBy("conv_id").agg(*totals, in_order("transcript"), in_order("loss_text"))
+    return joined.unionByName(parts("left_anti").drop("part")).selectExpr(
+        "conv_id",
         "n_turns",
         "sha2(transcript, 256) AS turns_sha256",
         "bigint(length(loss_text)) AS loss_chars",
