@@ -83,7 +83,7 @@ def ngram_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 def pack(values: np.ndarray, dtype: type) -> bytes:
     """An array as one compressed binary cell, which Spark moves without touching its elements."""
-    return zstandard.compress(values.astype(dtype, copy=False).tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(values, dtype).ravel().data, 1)
 
 
 def unpack(cell: bytes, dtype: type) -> np.ndarray:

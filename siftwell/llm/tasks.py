@@ -19,6 +19,7 @@ from siftwell.llm.texts import byte_sizes
 PIECE_BYTES = 2**20
 # What a row counts for besides its text, so that a piece of empty texts is bounded too.
 _ROW_BYTES = 2**10
+_FAN_IN = 8
 
 Columns = Mapping[str, Any]
 Batches = Iterable[pa.RecordBatch]
@@ -59,17 +60,20 @@ def map_batches(rows: DataFrame, produce: Callable[[Batches], Iterable[Columns]]
 def sum_over_tasks(rows: DataFrame, summarize: Callable[[Batches], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """Add up one array of this shape from each task. They meet in a tree, so that no process gets all of them."""
 
-    def packed(batches: Batches) -> Iterator[Columns]:
-        yield {"cell": [pack(summarize(batches), np.float64)]}
+    def add_up(batches: Batches) -> np.ndarray:
+        total = np.zeros(shape)
+        for row in rows_of(batches):
+            total += unpack(row["cell"], np.float64).reshape(shape)
+        return total
 
-    def add(left: bytes, right: bytes) -> bytes:
-        if not (left and right):
-            return left or right
-        return pack(unpack(left, np.float64) + unpack(right, np.float64), np.float64)
+    def cell_per_task(source: DataFrame, reduce: Callable[[Batches], np.ndarray]) -> DataFrame:
+        return map_batches(source, lambda batches: [{"cell": [pack(reduce(batches), np.float64)]}], "cell binary")
 
-    cells = map_batches(rows, packed, "cell binary").rdd
-    total = cells.treeAggregate(b"", lambda so_far, row: add(so_far, row.cell), add, depth=3)
-    return unpack(total, np.float64).reshape(shape) if total else np.zeros(shape)
+    cells, count = cell_per_task(rows, summarize), rows.rdd.getNumPartitions()
+    while count > _FAN_IN:
+        count = -(-count // _FAN_IN)
+        cells = cell_per_task(cells.repartition(count), add_up)
+    return add_up(cells.toArrow().to_batches())
 
 
 def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
