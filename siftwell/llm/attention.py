@@ -7,6 +7,8 @@ positions or more. Windows of many sequences are stacked and go through masked a
 
 from __future__ import annotations
 
+import itertools
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,7 +22,7 @@ WINDOW = 2 * STRIDE
 
 # How far each position of a window lies behind each position that the window predicts. Negative is the future.
 _DISTANCE = STRIDE + np.arange(STRIDE)[:, None] - np.arange(WINDOW)
-_MAX_LOGIT = 20
+_MAX_LOGIT = 35
 _SQUARINGS = 8
 
 
@@ -53,14 +55,18 @@ class Weights(NamedTuple):
     """Views into one flat array of parameters, or of their gradients."""
 
     embeddings: np.ndarray
-    projections: np.ndarray
+    query: np.ndarray
+    value: np.ndarray
     distance_bias: np.ndarray
     output: np.ndarray
 
 
 @dataclass(frozen=True)
 class AttentionNetwork:
-    """Embedding, one attention head with a learned bias by distance, a residual connection and a softmax."""
+    """Embedding, one attention head with a learned bias by distance, a residual connection and a softmax.
+
+    With one head, the projections of queries and keys act only through their product, so one matrix stands for both.
+    """
 
     n_inputs: int
     width: int
@@ -68,15 +74,14 @@ class AttentionNetwork:
 
     def initial_parameters(self, seed: int) -> np.ndarray:
         """Small random values."""
-        size = sum(np.prod(shape) for shape in self._shapes())
-        return np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
+        return np.random.default_rng(seed).normal(0, 0.1, sum(map(math.prod, self._shapes()))).astype(np.float32)
 
     def weights(self, parameters: np.ndarray) -> Weights:
         """The parts of the flat array."""
-        parts = np.split(parameters, np.cumsum([np.prod(shape) for shape in self._shapes()])[:-1])
-        return Weights(*map(np.reshape, parts, self._shapes()))
+        bounds = itertools.pairwise(itertools.accumulate(map(math.prod, self._shapes()), initial=0))
+        return Weights(*(parameters[start:end].reshape(shape) for (start, end), shape in zip(bounds, self._shapes())))
 
-    def log_probabilities(self, parameters: np.ndarray, chunks: Chunks, batch_chunks: int = 1024) -> np.ndarray:
+    def log_probabilities(self, parameters: np.ndarray, chunks: Chunks, batch_chunks: int = 2048) -> np.ndarray:
         """The natural logarithm of the probability of each chunk's targets."""
         weights, result = self.weights(parameters), np.zeros(len(chunks.opens))
         for start in range(0, len(result), batch_chunks):
@@ -99,63 +104,61 @@ class AttentionNetwork:
         gradient.output[:] = forward.hidden.T @ d_logits
         d_embedded = d_logits @ weights.output.T
 
-        d_mixed = d_embedded.reshape(-1, STRIDE, self.width)
-        d_scores = d_mixed @ forward.values.mT
-        d_scores -= _row_sums(d_mixed * forward.mixed)[..., None]
+        gradient.value[:] = forward.mixed.T @ d_embedded
+        d_mixed = d_embedded @ weights.value.T
+        d_scores = _in_chunks(d_mixed) @ forward.windows.mT
+        d_scores -= _row_sums(d_mixed * forward.mixed).reshape(-1, STRIDE, 1)
         d_scores *= forward.attention
         np.add.at(gradient.distance_bias, _DISTANCE, d_scores.sum(axis=0))
-        d_queries = (d_scores @ forward.keys).reshape(-1, self.width)
-        d_keys, d_values = _add_windows(d_scores.mT @ forward.queries), _add_windows(forward.attention.mT @ d_mixed)
 
-        for number, d_projected in enumerate((d_queries, d_keys, d_values)):
-            gradient.projections[number] = forward.embedded.T @ d_projected
-            d_embedded += d_projected @ weights.projections[number].T
+        d_queries = (d_scores @ forward.windows).reshape(-1, self.width)
+        gradient.query[:] = forward.embedded.T @ d_queries
+        d_embedded += d_queries @ weights.query.T
+        # A window serves as keys and as values. One product gives the sum of both gradients.
+        by_window = np.hstack((d_scores, forward.attention)).mT @ np.hstack((forward.queries, _in_chunks(d_mixed)))
+        _in_chunks(d_embedded)[:] += by_window[:, STRIDE:]
+        _in_chunks(d_embedded)[:-1] += by_window[1:, :STRIDE]
+
         inputs = batch.inputs.ravel().astype(np.intp)
         for axis in range(self.width):
             np.add.at(gradient.embeddings[:, axis], inputs, d_embedded[:, axis])
         return flat
 
     def _shapes(self) -> tuple[tuple[int, ...], ...]:
-        return (self.n_inputs, self.width), (3, self.width, self.width), (WINDOW,), (self.width, self.n_outputs)
+        square = (self.width, self.width)
+        return (self.n_inputs, self.width), square, square, (WINDOW,), (self.width, self.n_outputs)
 
 
 class _Pass:
     """The forward pass over a batch, with all that the backward pass needs. `odds` are not yet normalized."""
 
     def __init__(self, weights: Weights, batch: Chunks) -> None:
-        self.embedded = weights.embeddings.take(batch.inputs.ravel(), axis=0)
-        self.queries = (self.embedded @ weights.projections[0]).reshape(len(batch.opens), STRIDE, -1)
-        self.keys, self.values = (_windows(self.embedded, projection) for projection in weights.projections[1:])
+        padded = weights.embeddings.take(np.append(np.zeros(STRIDE, np.intp), batch.inputs), axis=0)
+        shape = (len(batch.opens), WINDOW, padded.shape[1])
+        self.embedded = padded[STRIDE:]
+        self.windows = as_strided(padded, shape, (STRIDE * padded.strides[0], *padded.strides), writeable=False)
+        self.queries = _in_chunks(self.embedded @ weights.query)
 
-        self.attention = _exponentiate(self.queries @ self.keys.mT)
+        self.attention = _exponentiate(self.queries @ self.windows.mT)
         self.attention *= np.exp(weights.distance_bias[_DISTANCE]) * (_DISTANCE >= 0)
         self.attention[batch.opens, :, :STRIDE] = 0
         self.attention *= (1 / _row_sums(self.attention))[..., None]
-        self.mixed = self.attention @ self.values
-        self.hidden = self.embedded + self.mixed.reshape(self.embedded.shape)
+        self.mixed = (self.attention @ self.windows).reshape(self.embedded.shape)
+        self.hidden = self.embedded + self.mixed @ weights.value
         self.odds = _exponentiate(self.hidden @ weights.output)
 
 
-def _windows(embedded: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    """Project every position once, and view the result as overlapping windows."""
-    padded = np.zeros((STRIDE + len(embedded), embedded.shape[1]), embedded.dtype)
-    np.matmul(embedded, projection, out=padded[STRIDE:])
-    shape = (len(embedded) // STRIDE, WINDOW, embedded.shape[1])
-    return as_strided(padded, shape, (STRIDE * padded.strides[0], *padded.strides), writeable=False)
-
-
-def _add_windows(windows: np.ndarray) -> np.ndarray:
-    """For each position, the sum of what the two windows that hold it have there."""
-    positions = windows[:, STRIDE:].copy()
-    positions[:-1] += windows[1:, :STRIDE]
-    return positions.reshape(-1, windows.shape[2])
+def _in_chunks(positions: np.ndarray) -> np.ndarray:
+    return positions.reshape(-1, STRIDE, positions.shape[1])
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
     """The network's exponential, (1 + x/256)^256, in place. It is three times faster than a scalar `exp`.
 
-    Clipping guards against overflow. Results are divided by their own sum, so probabilities still add up to 1.
+    Results are divided by their row's sum, so probabilities still add up to 1, and an extreme row may be shifted.
     """
+    if logits.max() > _MAX_LOGIT:
+        logits -= np.maximum(logits.max(axis=-1, keepdims=True) - _MAX_LOGIT, 0)
     np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
     logits *= 2.0**-_SQUARINGS
     logits += 1

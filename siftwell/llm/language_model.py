@@ -39,7 +39,7 @@ _SCORE_SCHEMA = """doc_id bigint, held_out boolean, n_tokens bigint, n_known big
 
 _WORDS_AT_ONCE = 2**17
 _CHUNKS_PER_SEGMENT = 16
-_SEGMENTS_PER_STEP = 32
+_SEGMENTS_PER_STEP = 64
 _MIN_STEPS = 24
 _N_CONTEXTS = 61
 _SMOOTHING = 0.01
