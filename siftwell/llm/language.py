@@ -2,7 +2,7 @@
 
 Every language gets a codeword, and one logistic classifier over hashed byte n-grams predicts each bit. A text goes to
 the codeword with the least loss, where a bit's loss is weighted by how often that bit is right for the language
-(Escalera, Pujol and Radeva, 2010). Fitting uses a bounded sample; predicting is one pass without a shuffle.
+(Escalera, Pujol and Radeva, 2010). One task fits a bounded sample; predicting is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -77,15 +77,21 @@ def fit_identifier(labelled: DataFrame, max_examples: int = 8000, seed: int = 0)
     Rows without a language or without a letter teach nothing. The sample is chosen by a hash of the texts, so it does
     not depend on how the table is partitioned. More than `MAX_LANGUAGES` different labels are refused.
     """
-    labels, examples = _examples(_balanced_sample(labelled, max_examples, seed))
-    languages, classes = np.unique(np.array(labels, object), return_inverse=True)
-    codewords = make_codewords(len(languages))
-    weights = _fit_bits(examples, codewords[classes], np.random.default_rng(seed))
 
-    right = np.ones(codewords.shape)
-    for example, language in zip(examples, classes):
-        right[language] += unpack(example, np.float32) @ weights * codewords[language] > 0
-    return LanguageIdentifier(tuple(languages), codewords, right / right.sum(axis=1, keepdims=True), weights)
+    def fit(batches: Batches) -> Iterator[Columns]:
+        fitted = _fit(sorted(_examples(batches)), np.random.default_rng(seed))
+        cells = (list(fitted.languages), fitted.reliability.ravel(), fitted.weights.ravel())
+        yield {name: [cell] for name, cell in zip(("languages", "reliability", "weights"), cells)}
+
+    # Each text also gives a short excerpt, which teaches how to judge short texts.
+    excerpt = F.expr(f"substring(text, int(length(text) / 2), {_EXCERPT_CHARS})")
+    sample = _balanced_sample(labelled, max_examples, seed).withColumn("text", F.explode(F.array("text", excerpt)))
+    schema = "languages array<string>, reliability array<double>, weights array<float>"
+    languages, reliability, weights = next(iter(map_batches(sample.coalesce(1), fit, schema).collect()), ([], [], []))
+
+    codewords = make_codewords(len(languages))
+    weights = np.array(weights, np.float32).reshape(2**_HASH_BITS, codewords.shape[1])
+    return LanguageIdentifier(tuple(languages), codewords, np.reshape(reliability, codewords.shape), weights)
 
 
 def make_codewords(count: int) -> np.ndarray:
@@ -109,19 +115,23 @@ def _balanced_sample(labelled: DataFrame, max_examples: int, seed: int) -> DataF
     return chosen.select(rank.alias("rank"), "lang", "text").distinct().orderBy("rank", "lang").limit(max_examples)
 
 
-def _examples(sample: DataFrame) -> tuple[list[str], list[bytes]]:
-    """Labels and packed features. Each text also gives a short excerpt, which teaches how to judge short texts."""
+def _examples(batches: Batches) -> Iterator[tuple[str, bytes]]:
+    """Each row's label and packed features."""
+    for batch in batches:
+        for piece in text_pieces(batch["text"]):
+            features = (pack(row, np.float32) for row in _features(batch["text"][piece]))
+            yield from zip(batch["lang"][piece].to_pylist(), features)
 
-    def featurize(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            for piece in text_pieces(batch["text"]):
-                features = [pack(row, np.float32) for row in _features(batch["text"][piece])]
-                yield {"lang": batch["lang"][piece], "features": features}
 
-    excerpt = F.expr(f"substring(text, int(length(text) / 2), {_EXCERPT_CHARS})")
-    texts = sample.select("lang", F.explode(F.array("text", excerpt)).alias("text"))
-    rows = sorted(map_batches(texts, featurize, "lang string, features binary").collect())
-    return [row.lang for row in rows], [row.features for row in rows]
+def _fit(labelled: list[tuple[str, bytes]], random: np.random.Generator) -> LanguageIdentifier:
+    languages, classes = np.unique(np.array([label for label, _ in labelled], object), return_inverse=True)
+    examples, codewords = [features for _, features in labelled], make_codewords(len(languages))
+    weights = _fit_bits(examples, codewords[classes], random)
+
+    right = np.ones(codewords.shape)
+    for example, language in zip(examples, classes):
+        right[language] += unpack(example, np.float32) @ weights * codewords[language] > 0
+    return LanguageIdentifier(tuple(languages), codewords, right / right.sum(axis=1, keepdims=True), weights)
 
 
 def _features(strings: pa.Array) -> np.ndarray:
