@@ -83,7 +83,9 @@ def ngram_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 def pack(values: np.ndarray, dtype: type) -> bytes:
     """An array as one compressed binary cell, which Spark moves without touching its elements."""
-    return zstandard.compress(np.ascontiguousarray(values, dtype).ravel().data, 1)
+    compressed = zstandard.compress(np.ascontiguousarray(values, dtype).ravel().data, 1)
+    # The compressor's result holds on to as much memory as its input took. A copy has its true size.
+    return bytes(memoryview(compressed))
 
 
 def unpack(cell: bytes, dtype: type) -> np.ndarray:
