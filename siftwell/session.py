@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Every step of adaptive execution describes its whole plan again, and the default form of that is slow.
+    "spark.sql.ui.explainMode": "simple",
     # A job compiles more classes than the default cache holds, so every stream batch would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs a dozen calls into the JVM each.

@@ -15,11 +15,19 @@ from siftwell.sources import keyed_table, sizes
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # Hundreds of tiny queries are over before the JVM's optimizing compiler could pay off.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=512m"
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", options)
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Setting up memory pages, compressors and checksum files would take longer than the work on such small data.
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
+        "spark.broadcast.compress": "false",
+        "spark.shuffle.checksum.enabled": "false",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
