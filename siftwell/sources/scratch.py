@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# By default, Parquet gathers 100 rows before it looks at the size of a page or a row group.
+_FOR_LARGE_ROWS = {"parquet.page.size.row.check.min": "1"}
 
 
 @functools.cache
@@ -48,7 +50,7 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         before = spark.conf.get(_SHUFFLE_CLEANUP)
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
         try:
-            return _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+            return _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}", **_FOR_LARGE_ROWS)
         finally:
             spark.conf.set(_SHUFFLE_CLEANUP, before)
 
@@ -59,8 +61,8 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write_and_read(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
