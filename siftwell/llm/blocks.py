@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.llm.arrays import offsets_of, pack, run_offsets, unpack
-from siftwell.llm.tasks import Batches, Columns, map_batches, rows_of, text_pieces
+from siftwell.llm.tasks import Batches, Columns, map_batches, rows_of, text_blocks
 
 _KEYS_PER_BUCKET = 2**20
 
@@ -33,10 +33,9 @@ def make_blocks(docs: DataFrame, encode: Callable[[pa.RecordBatch], Block], sche
 
     def produce(batches: Batches) -> Iterator[Columns]:
         number = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            for piece in text_pieces(batch["text"], block_bytes):
-                yield {name: [cell] for name, cell in {"block": number, **encode(batch[piece])}.items()}
-                number += piece.stop - piece.start
+        for rows in text_blocks(batches, block_bytes):
+            yield {name: [cell] for name, cell in {"block": number, **encode(rows)}.items()}
+            number += len(rows)
 
     return map_batches(docs, produce, f"block bigint, {schema}")
 

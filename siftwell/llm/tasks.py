@@ -7,7 +7,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ PIECE_BYTES = 2**20
 # What a row counts for besides its text, so that a piece of empty texts is bounded too.
 _ROW_BYTES = 2**10
 _FAN_IN = 8
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 Batches = Iterable[pa.RecordBatch]
@@ -30,6 +31,17 @@ def text_pieces(strings: pa.Array, budget: int = PIECE_BYTES) -> Iterator[slice]
     return bounded_slices(byte_sizes(strings) + _ROW_BYTES, budget)
 
 
+def text_blocks(batches: Batches, budget: int) -> Iterator[pa.RecordBatch]:
+    """Rows with a `text`, gathered into batches like `text_pieces`, whatever the size of those that Spark sends."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pa.concat_batches([rest, batch])
+        *full, rest = (rows[piece] for piece in text_pieces(rows["text"], budget))
+        yield from full
+    if rest is not None:
+        yield rest
+
+
 def rows_of(batches: Batches) -> Iterator[dict[str, Any]]:
     """The rows as dicts, one at a time. This suits tables whose cells are packed arrays."""
     for batch in batches:
@@ -46,6 +58,7 @@ def text_function(measure: Callable[[pa.Array], Columns], schema: str) -> Callab
         parts = [_batch(measure(strings[piece]), fields).to_struct_array() for piece in text_pieces(strings)]
         return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
 
+    _bound_batches(SparkSession.active())
     # Unmarked, the call would be copied into every filter on its result and run once for each.
     return F.arrow_udf(apply, struct).asNondeterministic()
 
@@ -54,7 +67,15 @@ def map_batches(rows: DataFrame, produce: Callable[[Batches], Iterable[Columns]]
     """`mapInArrow` for a function that yields columns by name, as NumPy arrays, Arrow arrays or lists."""
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
-    return rows.mapInArrow(lambda batches: (_batch(columns, fields) for columns in produce(batches)), struct)
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, fields) for columns in produce(batches))
+        # Workers outlive their tasks, and would keep the memory that they have freed from the stages that follow.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(run, struct)
 
 
 def sum_over_tasks(rows: DataFrame, summarize: Callable[[Batches], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
@@ -76,5 +97,11 @@ def sum_over_tasks(rows: DataFrame, summarize: Callable[[Batches], np.ndarray],
     return add_up(cells.toArrow().to_batches())
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, have Spark send small batches: it keeps copies of each outside its heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * PIECE_BYTES)
+
+
 def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in fields], schema=fields)
