@@ -24,7 +24,7 @@ def present(rows: DataFrame, query: Query, scope: Scope, terms: Sequence[tuple[F
     highlights = {field: tags for tags in query.highlights for field in scope.text_fields(tags.fields)}
     for field in (field for field in {**summaries, **highlights} if field.column in rows.columns):
         if not isinstance(scope.data_type(field), StringType):
-            raise InvalidSearchError(f"field {field.name} is not held as text, so it cannot be shown")
+            raise InvalidSearchError(f"field {field.name} is held as tokens or postings, so its text cannot be shown")
         sought = [term for searched, term in terms if searched == field]
         if field in summaries:
             rows = _summarize(rows, field, sought, summaries[field], highlights.get(field))
