@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.llm.arrays import covered, ngram_hashes, offsets_of, run_offsets
-from siftwell.llm.documents import DOCUMENT_TYPE, document_key, without_documents
+from siftwell.llm.documents import DOCUMENT_TYPE, WORD, document_key, without_documents
 from siftwell.llm.tasks import Batches, Columns, map_batches, rows_of, text_function, text_pieces
-from siftwell.llm.texts import WORD, Texts
+from siftwell.llm.texts import Texts
 from siftwell.llm.wand import BlockMaxIndex
 from siftwell.sources.scratch import materialize
 

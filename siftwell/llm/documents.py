@@ -1,4 +1,4 @@
-"""Finding a document's row again, even where ids are null or shared."""
+"""Rows of documents: what a word is, and how a row is found again even where ids are null or shared."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from siftwell.sources.sizes import rules_fit_broadcast
 
+# A word is a run of anything but ASCII white space.
+SPACE = r"[\x20\x09-\x0D]"
+WORD = r"[^\x20\x09-\x0D]+"
+
 DOCUMENT_TYPE = "struct<doc_id:bigint,content:bigint>"
 
 

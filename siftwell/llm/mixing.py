@@ -17,9 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from siftwell.llm.documents import document_key
+from siftwell.llm.documents import SPACE, WORD, document_key
 from siftwell.llm.offsets import lay_end_to_end
-from siftwell.llm.texts import SPACE, WORD
 from siftwell.operators.joins import join_rules
 from siftwell.sources.scratch import materialize
 

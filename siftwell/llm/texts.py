@@ -10,10 +10,6 @@ import pyarrow.compute as pc
 
 from siftwell.llm.arrays import offsets_of, ranges, scramble, segment_sums
 
-# A word is a run of anything but ASCII white space. Spark's and Arrow's regular expressions both read these.
-SPACE = r"[\x20\x09-\x0D]"
-WORD = r"[^\x20\x09-\x0D]+"
-
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _BLANK_ASCII_SIGNS = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 
