@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -11,6 +13,8 @@ from siftwell.operators.saved import words
 from siftwell.session import get_session
 from siftwell.sources import keyed_table, sizes
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -80,3 +84,21 @@ def at_any_scale(request):
     """Run a test twice: as it is, and `at_scale`."""
     if request.param == "large":
         request.getfixturevalue("at_scale")
+
+
+@pytest.fixture
+def side_by_side(request):
+    """Call a check with the test's parameters. Its first case runs all selected cases, several at a time.
+
+    A job on tiny tables mostly waits for planning, which uses one core. Each case still reports its own outcome.
+    """
+
+    def run(check: Callable[..., None]) -> None:
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(4) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(check, **case.callspec.params)
+        request.node.stash[_OUTCOME].result()
+
+    return run

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import math
 import os
 from collections.abc import Iterable
@@ -56,9 +54,7 @@ def column(rows: DataFrame, name: str, order: str | None = None) -> list:
 
 def plan_of(rows: DataFrame) -> str:
     """The formatted physical plan."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:

@@ -40,43 +40,52 @@ FOLLOW_THE_LOG = [
     *(("change_routing", files) for files in (1, 2, 3)),
     *((name, 1) for name in ("address_change_merge", "profile_change_stream", "search_alert_stream")),
     *((name, 2) for name in ("aggregate_change_stream", "joined_index_change_stream", "store_change_stream")),
-    *((name, 3) for name in ("post_change_stream", "term_postings_stream")),
+    *((name, 3) for name in ("post_change_stream", "stream_index_search", "term_postings_stream")),
 ]
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in OPEN_RESULTS])
-def test_job_matches_its_sql(spark, small_data_dir, name):
-    result = JOBS[name](spark, small_data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan_of(result))
-    assert_matches_sql(result, small_data_dir, expected_sql(name))
+def test_job_matches_its_sql(spark, small_data_dir, side_by_side, name):
+    def check(name):
+        result = JOBS[name](spark, small_data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan_of(result))
+        assert_matches_sql(result, small_data_dir, expected_sql(name))
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", SWITCH_BY_SIZE)
-def test_job_matches_its_sql_on_the_plan_for_large_inputs(spark, small_data_dir, name, at_scale):
-    assert_matches_sql(JOBS[name](spark, small_data_dir), small_data_dir, expected_sql(name))
+def test_job_matches_its_sql_on_the_plan_for_large_inputs(spark, small_data_dir, side_by_side, at_scale, name):
+    side_by_side(lambda name: assert_matches_sql(JOBS[name](spark, small_data_dir), small_data_dir, expected_sql(name)))
 
 
 @pytest.mark.parametrize(("name", "files"), FOLLOW_THE_LOG)
-def test_a_job_that_runs_again_after_more_events_equals_a_fresh_run(spark, small_data_dir, tmp_path, name, files):
-    for table in SCHEMAS.keys() - {"entity_changes"}:
-        (tmp_path / f"{table}.parquet").symlink_to(f"{small_data_dir}/{table}.parquet")
-    events, log = pq.read_table(f"{small_data_dir}/entity_changes.parquet"), tmp_path / "entity_changes.parquet"
-    log.mkdir()
-    per_file = len(events) // 2 // files
-    for number in range(files):
-        pq.write_table(events.slice(number * per_file, per_file), log / f"{number}.parquet")
-    JOBS[name](spark, str(tmp_path), f"{tmp_path}/out")
+def test_running_again_after_more_events_equals_a_fresh_run(spark, small_data_dir, tmp_path, side_by_side, name, files):
+    def check(name, files):
+        folder, events = tmp_path / f"{name}-{files}", pq.read_table(f"{small_data_dir}/entity_changes.parquet")
+        (log := folder / "entity_changes.parquet").mkdir(parents=True)
+        for table in SCHEMAS.keys() - {"entity_changes"}:
+            (folder / f"{table}.parquet").symlink_to(f"{small_data_dir}/{table}.parquet")
+        per_file = len(events) // 2 // files
+        for number in range(files):
+            pq.write_table(events.slice(number * per_file, per_file), log / f"{number}.parquet")
+        JOBS[name](spark, str(folder), f"{folder}/out")
+
+        pq.write_table(events.slice(files * per_file), log / "later.parquet")
+        assert_matches_sql(JOBS[name](spark, str(folder), f"{folder}/out"), small_data_dir, expected_sql(name))
 
-    pq.write_table(events.slice(files * per_file), log / "later.parquet")
-    assert_matches_sql(JOBS[name](spark, str(tmp_path), f"{tmp_path}/out"), small_data_dir, expected_sql(name))
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(
     "name", ["reindex_resume", "force_reindex", "document_push_merge", "address_change_merge", "change_routing"]
 )
-def test_running_a_job_again_on_its_own_output_changes_nothing(spark, small_data_dir, tmp_path, name):
-    JOBS[name](spark, small_data_dir, str(tmp_path))
-    assert_matches_sql(JOBS[name](spark, small_data_dir, str(tmp_path)), small_data_dir, expected_sql(name))
+def test_running_a_job_again_on_its_own_output_changes_nothing(spark, small_data_dir, tmp_path, side_by_side, name):
+    def check(name):
+        JOBS[name](spark, small_data_dir, f"{tmp_path}/{name}")
+        assert_matches_sql(JOBS[name](spark, small_data_dir, f"{tmp_path}/{name}"), small_data_dir, expected_sql(name))
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(
