@@ -36,8 +36,8 @@ def indexed_searches(searches: DataFrame, inverted: InvertedIndex, query: Query)
     Each posting of a searched word is read once, and a search meets only the documents that have its rarest word.
     """
     row_id, scope = inverted.index.id_column, inverted.scope(query)
-    if AllOf(query.filters).tested_terms(scope):
-        raise InvalidSearchError("the searches give the text, so the query can only have other filters")
+    if AllOf(query.filters).tested_terms(scope) or query.text.proximity:
+        raise InvalidSearchError("the searches give the text condition, so the query can only have other filters")
     fields = scope.text_fields()
     asked = materialize(_read_searches(searches, inverted.index.stop_words))
     shapes = materialize(asked.groupBy("_shape", "_wanted", "_phrase").agg(F.max("_end").alias("_depth")))
