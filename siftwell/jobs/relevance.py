@@ -14,6 +14,7 @@ from siftwell.jobs.tables import output_folder, read_table
 from siftwell.operators import postings
 from siftwell.operators.inverted import InvertedIndex
 from siftwell.operators.stacking import stacked
+from siftwell.operators.term_estimates import widespread_terms
 from siftwell.operators.weights import click_cells, fit_field_weights
 from siftwell.sources.sizes import use_all_cores
 from siftwell.sources.table import Table
@@ -66,7 +67,7 @@ def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stop-word candidates among the terms of the bodies, and the size of their vocabulary."""
-    terms = postings.widespread_terms(indexes.live_rows(spark, data_dir, "posts"), "body", STOP_WORD_SHARE)
+    terms = widespread_terms(indexes.live_rows(spark, data_dir, "posts"), "body", STOP_WORD_SHARE)
     return terms.toDF("term", "documents_estimate", "total_documents", "vocabulary_estimate")
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.logic import any_of
 from siftwell.functions.terms import Term
-from siftwell.functions.text import run_edges, token_set, tokens
+from siftwell.functions.text import run_edges, tokens
 from siftwell.operators.joins import join_rules
-from siftwell.operators.ranking import total_of
 from siftwell.schema import Index
 from siftwell.sources.sizes import scan_tasks, use_all_cores
 from siftwell.sources.table import Table
@@ -81,19 +80,6 @@ def term_dictionary(index: Index, rows: DataFrame) -> DataFrame:
     return terms.groupBy("term").agg(*map(F.expr, figures))
 
 
-def widespread_terms(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """The terms that at least this share of the texts has, with their `documents`, the `total` and the `vocabulary`.
-
-    Each task sends one count per term, however many documents have it.
-    """
-    terms = use_all_cores(rows.select(column)).select(F.explode(token_set(column)).alias("term"))
-    counts = terms.groupBy("term").agg(F.expr("count(*) AS documents"))
-    # Referring to the counts keeps both uses of the aggregation identical, so Spark runs it once.
-    vocabulary = counts.selectExpr("count_if(documents > 0)").scalar()
-    figures = counts.withColumns({"total": total_of(rows), "vocabulary": vocabulary})
-    return figures.where(F.col("documents") >= F.col("total") * share)
-
-
 class PostingsTable:
     """Postings in a table that is laid out for lookups by term.
 

@@ -13,7 +13,8 @@ import pytest
 from siftwell import Collection, InvalidSearchError, Page, Query, Text
 from siftwell.functions.proximity import Proximity
 from siftwell.operators.documents import tokenized
-from siftwell.operators.postings import postings, term_dictionary, widespread_terms
+from siftwell.operators.postings import postings, term_dictionary
+from siftwell.operators.term_estimates import widespread_terms
 from siftwell.operators.proximity import proximity_matches
 from siftwell.operators.weights import click_cells, fit_field_weights, with_learned_weights
 from tests.brute_force import bm25, smallest_gap, split
