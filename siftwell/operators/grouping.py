@@ -51,7 +51,8 @@ def reduce_groups(
         parts.append(_quantiles(rows, keys, quantiles))
     if lists := of_type(ValueList):
         parts.append(_value_lists(rows, keys, lists))
-    parts += [_sample(rows, keys, name, sample, identity) for name, sample in of_type(Sample).items()]
+    if samples := of_type(Sample):
+        parts.append(_samples(rows, keys, samples, identity))
     return _side_by_side(parts, keys, list(reducers))
 
 
@@ -118,10 +119,26 @@ def _quantiles(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Qua
     return walked.groupBy(*keys).agg(*picks)
 
 
-def _sample(rows: DataFrame, keys: Sequence[str], name: str, sample: Sample, identity: Sequence[str]) -> DataFrame:
-    """The rows with the lowest hashes of their identity: an even draw that no row order or retry can change."""
-    tickets = rows.select(
-        *keys, F.col(sample.field).alias("_drawn"), F.xxhash64(F.lit(sample.seed), *identity).alias("_ticket")
-    )
-    drawn = top_per_group(tickets, keys, [F.isnull("_drawn"), "_ticket"], sample.size)
-    return drawn.groupBy(*keys).agg(F.sort_array(F.collect_list("_drawn")).alias(name))
+def _samples(rows: DataFrame, keys: Sequence[str], samples: Mapping[str, Sample], identity: Sequence[str]) -> DataFrame:
+    """The rows with the lowest hashes of their identity: an even draw that no row order or retry can change.
+
+    All samples share one pass, in which a row has a ticket for each.
+    """
+    slots = {name: f"_value_{place}" for place, name in enumerate(samples)}
+    tickets = [
+        F.struct(
+            F.lit(name).alias("_sample"),
+            F.isnull(sample.field).alias("_is_null"),
+            F.xxhash64(F.lit(sample.seed), *identity).alias("_ticket"),
+        )
+        for name, sample in samples.items()
+    ]
+    values = [F.col(sample.field).alias(slots[name]) for name, sample in samples.items()]
+    entered = rows.select(*keys, *values, F.inline(F.array(*tickets)))
+    drawn = top_per_group(entered, [*keys, "_sample"], ["_is_null", "_ticket"], max(s.size for s in samples.values()))
+
+    def listed(name: str) -> Column:
+        belongs = (F.col("_sample") == name) & (F.col("pos") <= samples[name].size)
+        return F.sort_array(F.collect_list(F.when(belongs, F.col(slots[name])))).alias(name)
+
+    return drawn.groupBy(*keys).agg(*map(listed, samples))
