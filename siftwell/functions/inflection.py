@@ -8,6 +8,8 @@ cover regular endings and no irregular forms.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from siftwell.errors import InvalidSearchError
@@ -18,15 +20,17 @@ _SHORT_SYLLABLE = re.compile("(?:^[aeiouy][^aeiouy]|[^aeiouy][aeiouy][^aeiouywxY
 
 @dataclass(frozen=True)
 class Language:
-    """The names of a language and its regular endings."""
+    """The names of a language, its regular endings, and for some endings what takes their place in the stem."""
 
     names: tuple[str, ...]
     endings: tuple[str, ...]
+    replacements: tuple[tuple[str, str], ...] = ()
 
     def stem(self, word: str) -> str:
         """The word without its longest ending that leaves enough of it."""
         fitting = [end for end in self.endings if word.endswith(end) and len(word) - len(end) >= _MIN_STEM]
-        return word.removesuffix(max(fitting, key=len, default=""))
+        ending = max(fitting, key=len, default="")
+        return word.removesuffix(ending) + dict(self.replacements).get(ending, "")
 
     def other_forms(self, word: str) -> tuple[str, ...]:
         """All other spellings with the same stem, sorted."""
@@ -35,7 +39,8 @@ class Language:
 
     def _candidates(self, stem: str) -> set[str]:
         """At least all spellings that have this stem."""
-        return {stem + ending for ending in ("", *self.endings)}
+        restored = {stem.removesuffix(replacement) + ending for ending, replacement in self.replacements}
+        return restored | {stem + ending for ending in ("", *self.endings)}
 
 
 class _English(Language):
@@ -105,9 +110,22 @@ LANGUAGES = (
 )
 
 
-def language_named(name: str) -> Language:
+def with_endings(rules: Iterable[tuple[str, str, str]]) -> tuple[Language, ...]:
+    """`LANGUAGES`, in which rules of (language, ending, replacement) redefine the languages they name, or add them.
+
+    Of several replacements for one ending, the one that sorts last counts.
+    """
+    names_of = {name: language.names for language in LANGUAGES for name in language.names}
+    endings = defaultdict(dict)
+    for name, ending, replacement in sorted(rules, key=lambda rule: rule[1:]):
+        endings[names_of.get(name.lower(), (name.lower(),))][ending] = replacement
+    defined = [Language(names, tuple(some), tuple(some.items())) for names, some in endings.items()]
+    return (*(language for language in LANGUAGES if language.names not in endings), *defined)
+
+
+def language_named(name: str, languages: Sequence[Language] = LANGUAGES) -> Language:
     """The language with this code or English name, in any case."""
-    for language in LANGUAGES:
+    for language in languages:
         if name.lower() in language.names:
             return language
     raise InvalidSearchError(f"no inflection rules for language {name}")

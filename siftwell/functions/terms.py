@@ -120,17 +120,17 @@ class Wildcard(_PatternTerm):
 
     @property
     def pattern(self) -> str:
-        start, *parts = self._literals()
+        start, *parts = self.literals()
         return _whole_tokens(start, _after_stars(parts) + r"(?<=\S)")
 
     def occurs_in(self, lowered: Column) -> Column:
-        start, *parts = self._literals()
+        start, *parts = self.literals()
         if start or not any(parts):
             return super().occurs_in(lowered)
         # After a leading star it does not matter where the token starts, so the search can skip to the first literal.
         return lowered.rlike(re.escape(parts[0]) + _after_stars(parts[1:]) + r"(?!\S)")
 
-    def _literals(self) -> list[str]:
+    def literals(self) -> list[str]:
         """What stands before, between and after the stars."""
         literals = [""]
         for stars, character in re.findall(r"(\*+)|\\?(.)" if self.escaped else r"(\*+)|(.)", self.text, re.DOTALL):
@@ -158,10 +158,12 @@ class Fuzzy(Term):
         return F.levenshtein(token, F.lit(self.text), self.edits) >= 0
 
     def occurs_in(self, lowered: Column) -> Column:
-        # Of n + 1 pieces of the word, n edits leave one whole. Texts without any piece need no closer look.
+        return lowered.rlike("|".join(map(re.escape, self.pieces()))) & super().occurs_in(lowered)
+
+    def pieces(self) -> list[str]:
+        """The word in n + 1 pieces, of which n edits leave one whole. Texts without any need no closer look."""
         cuts = [len(self.text) * piece // (self.edits + 1) for piece in range(self.edits + 2)]
-        pieces = "|".join(re.escape(self.text[start:stop]) for start, stop in zip(cuts, cuts[1:]))
-        return lowered.rlike(pieces) & super().occurs_in(lowered)
+        return [self.text[start:stop] for start, stop in zip(cuts, cuts[1:])]
 
 
 @dataclass(frozen=True)

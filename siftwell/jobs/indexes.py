@@ -62,6 +62,13 @@ POST = Index(
     ],
 )
 
+ARTICLE = Index(
+    "article",
+    id_column="article_id",
+    fields=[Field("title", FieldType.TEXT, stem=True), Field("body", FieldType.TEXT, stem=True)],
+    language_column="lang",
+)
+
 ADDRESS = Index(
     "address",
     id_column="address_id",

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell import Flag, Int, Query, Tag
+from siftwell.errors import InvalidIndexError
+from siftwell.functions.inflection import with_endings
 from siftwell.jobs import indexes
-from siftwell.jobs.indexes import COMMON_WORDS, POST, live_rows
+from siftwell.jobs.indexes import ARTICLE, COMMON_WORDS, POST, live_rows
 from siftwell.jobs.tables import output_folder, read_table
 from siftwell.operators.inverted import InvertedIndex
 from siftwell.operators.saved.filters import filter_searches
@@ -21,6 +23,9 @@ from siftwell.operators.saved.raw import raw_searches
 from siftwell.operators.saved.validation import validate_searches
 from siftwell.operators.saved.words import prefix_searches, ranked_word_searches
 
+# The endings are part of an index's definition, which every task gets. A longer list is refused.
+MAX_ENDINGS = 10_000
+
 
 def _saved(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_searches").where(F.col("kind").isin(*kinds))
@@ -81,3 +86,23 @@ def batch_key_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_query_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every search saved in the search syntax, its total and its page of post ids, or why it cannot be run."""
     return raw_searches(_saved(spark, data_dir, "raw"), POST, live_rows(spark, data_dir, "posts"))
+
+
+def nested_query_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every unchecked search that users typed, however nested, its total and page of post ids, or its mistake."""
+    return raw_searches(read_table(spark, data_dir, "raw_searches"), POST, live_rows(spark, data_dir, "posts"))
+
+
+def stemmed_article_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word search on articles, its total and first twenty ids, counting inflected forms as matches.
+
+    A word is inflected in the search's language, or else in each article's own, and not at all in a verbatim search.
+    The table of endings sets the rules of the languages that it names. Articles in no known language count as English.
+    """
+    endings = read_table(spark, data_dir, "word_endings").select("lang", "ending", "replacement").dropna()
+    rules = endings.take(MAX_ENDINGS + 1)
+    if len(rules) > MAX_ENDINGS:
+        raise InvalidIndexError(f"an index takes at most {MAX_ENDINGS} word endings")
+    searches = read_table(spark, data_dir, "article_searches").selectExpr("*", "1 AS page_no", "20 AS page_size")
+    index = replace(ARTICLE, languages=with_endings(rules))
+    return raw_searches(searches, index, read_table(spark, data_dir, "articles"))

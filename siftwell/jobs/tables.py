@@ -30,6 +30,10 @@ SCHEMAS = {
         filters array<struct<field:string,kind:string,negate:boolean,lo:double,hi:double,terms:array<string>>>,
         lon double, lat double, radius double, unit string, doc_keys array<string>, page_no int, page_size int""",
     "search_feedback": "feedback_id bigint, search_id bigint, post_id bigint, clicked boolean, shown_at timestamp_ntz",
+    "raw_searches": "search_id bigint, query_text string, page_no int, page_size int",
+    "articles": "article_id bigint, lang string, title string, body string",
+    "article_searches": "search_id bigint, query_text string, lang string, verbatim boolean",
+    "word_endings": "ending_id bigint, lang string, ending string, replacement string",
 }
 
 # The change log is replayed in this many batches, unless it is too large for that.

@@ -1,51 +1,62 @@
 """Saved searches in the search syntax.
 
-Free-form conditions share no key that they could be joined on. Instead, their distinct texts are compiled into
-filters, a bounded number at a time, and each such chunk is one scan of the documents. A scan keeps only each search's
-count and the few matches that may be on its page.
+Tasks turn the distinct searches into rows of `conditions`, which are joined to the documents by a term or tag that they
+require. Of the matches, only each search's count and the few that may be on its page are kept.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections import defaultdict
+import json
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+import siftwell
 from siftwell.errors import InvalidSearchError
-from siftwell.functions.logic import any_of
 from siftwell.operators.ranking import contenders, on_pages
+from siftwell.operators.saved.conditions import CONDITION_SCHEMA, condition_row, matching_pairs
 from siftwell.operators.saved.validation import HAS_VALID_PAGE, PAGE_BOUNDS
 from siftwell.plans.paging import SortKey, descending
-from siftwell.plans.scope import Scope
+from siftwell.plans.scope import Scope, TextOptions
 from siftwell.plans.syntax import read_search
 from siftwell.schema import Index
-from siftwell.sources.scratch import materialize, scratch_folder
+from siftwell.sources.scratch import materialize
 from siftwell.sources.sizes import use_all_cores
-from siftwell.sources.table import Table
 
-SEARCHES_PER_SCAN = 64
+# The tasks that read the searches carry their code, so executors work without the library being installed on them.
+cloudpickle.register_pickle_by_value(siftwell)
 
 
 def raw_searches(searches: DataFrame, index: Index, rows: DataFrame) -> DataFrame:
     """For each search (`query_text`, `page_no`, `page_size`), its `total` and `page_ids`, or else an `error`.
 
-    Matches that have more of the search's terms, optional ones included, come first, and ties go by id.
+    Matches that have more of the search's terms, optional ones included, come first, and ties go by id. The optional
+    columns `lang` and `verbatim` act on stemmed fields as `Query.in_language` and `Query.verbatim` do.
     """
     row_id = index.id_column
-    asked = searches.selectExpr("search_id", f"IF({HAS_VALID_PAGE}, nvl(query_text, ''), NULL) AS _text", *PAGE_BOUNDS)
-    with_page = asked.where("_text IS NOT NULL")
-    depths = materialize(with_page.groupBy("_text").agg(F.max("_end").alias("_depth")))
-    keys = [descending("_rank"), SortKey(row_id)]
-    reduced, errors = _scan(depths, index, rows, keys)
+    options = "".join(f", {name}" for name in ("lang", "verbatim") if name in searches.columns)
+    search = f"IF({HAS_VALID_PAGE}, to_json(struct(query_text{options})), NULL) AS _search"
+    asked = searches.selectExpr("search_id", search, *PAGE_BOUNDS)
+    with_page = asked.where("_search IS NOT NULL")
+    distinct = with_page.groupBy("_search").agg(F.max("_end").alias("_depth"))
+    conditions = materialize(distinct.select("*", F.inline(F.array(_condition("_search", index, rows.schema)))))
+
+    keys = [descending("terms"), SortKey(row_id)]
+    runnable = conditions.drop("_depth", "error")
+    matches = matching_pairs(runnable, "_search", Scope(index, rows.schema), use_all_cores(rows))
+    reduced = materialize(contenders(matches, "_search", keys, conditions.select("_search", "_depth")))
 
     in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("pos"), F.struct("pos", row_id))))[row_id]
-    pages = on_pages(reduced, "_text", keys, with_page).groupBy("search_id", "total").agg(in_order.alias("page_ids"))
+    pages = on_pages(reduced, "_search", keys, with_page).groupBy("search_id", "total").agg(in_order.alias("page_ids"))
     return (
-        asked.join(errors, "_text", "left")
+        asked.join(conditions.select("_search", "error"), "_search", "left")
         .join(pages, "search_id", "left")
-        .withColumn("error", F.expr("IF(_text IS NULL, 'the page is missing or not valid', error)"))
+        .withColumn("error", F.expr("IF(_search IS NULL, 'the page is missing or not valid', error)"))
         .selectExpr(
             "search_id",
             "IF(error IS NULL, total, NULL) AS total",
@@ -55,49 +66,19 @@ def raw_searches(searches: DataFrame, index: Index, rows: DataFrame) -> DataFram
     )
 
 
-def _scan(depths: DataFrame, index: Index, rows: DataFrame, keys: list[SortKey]) -> tuple[DataFrame, DataFrame]:
-    """The `contenders` of the texts that can be run, with their `_rank`, and the `error` of each other text."""
-    spark, scope = rows.sparkSession, Scope(index, rows.schema)
-    prepared = scope.with_derived(use_all_cores(rows))
-
-    def reduced(ranks: dict[str, Column]) -> DataFrame:
-        return contenders(_matches(prepared, index.id_column, ranks), "_text", keys, depths)
-
-    folder = scratch_folder(spark, "raw-searches")
-    nothing = _matches(prepared, index.id_column, {}).limit(0).selectExpr("*", "true AS _contends", "0L AS _size")
-    matches = Table(spark, f"{folder}/matches", initial=nothing)
-    errors = Table(spark, f"{folder}/errors", initial=_errors(spark, {}).limit(0))
-
-    for chunk in itertools.batched(depths.select("_text").toLocalIterator(), SEARCHES_PER_SCAN):
-        ranks, refused = {}, {}
-        for (text,) in chunk:
-            try:
-                ranks[text] = _rank(scope, text)
-            except InvalidSearchError as error:
-                refused[text] = str(error)
-        if ranks:
-            matches.append(reduced(ranks))
-        if refused:
-            errors.append(_errors(spark, refused))
-    return matches.read(), errors.read()
-
-
-def _rank(scope: Scope, text: str) -> Column:
-    """The number of the search's terms that a matching row has; null for a row that does not match."""
-    search = read_search(text)
-    places = defaultdict(list)
-    for field, term in search.terms(scope):
-        places[term.text].append(scope.text(field).has(term))
-    held = F.array(F.lit(False), *map(any_of, places.values()))
-    return F.when(search.column(scope), F.size(F.array_remove(held, False)))
-
-
-def _matches(rows: DataFrame, row_id: str, ranks: dict[str, Column]) -> DataFrame:
-    texts = F.lit(list(ranks)).cast("array<string>")
-    ranked = rows.select(row_id, F.array(*ranks.values()).cast("array<int>").alias("_ranks"))
-    return ranked.select(row_id, F.inline(F.arrays_zip(texts, "_ranks")).alias("_text", "_rank")).where("_rank >= 0")
-
-
-def _errors(spark: SparkSession, refused: dict[str, str]) -> DataFrame:
-    messages = F.create_map(*map(F.lit, itertools.chain.from_iterable(refused.items()))).cast("map<string,string>")
-    return spark.range(1).select(F.explode(messages).alias("_text", "error"))
+def _condition(search: str, index: Index, schema: StructType) -> Column:
+    """From a search with its options, as JSON, to a struct of `CONDITION_SCHEMA` and `error`."""
+    struct = StructType.fromDDL(f"{CONDITION_SCHEMA}, error string")
+    arrow_type = to_arrow_type(struct)
+
+    def read_one(search: dict[str, Any]) -> dict[str, Any]:
+        options = TextOptions(language=search.get("lang"), verbatim=bool(search.get("verbatim")))
+        try:
+            return condition_row(read_search(search.get("query_text") or ""), Scope(index, schema, options))
+        except InvalidSearchError as error:
+            return {"error": str(error)}
+
+    def read_all(searches: pa.Array) -> pa.Array:
+        return pa.array([read_one(json.loads(text)) for text in searches.to_pylist()], arrow_type)
+
+    return F.arrow_udf(read_all, struct)(search)

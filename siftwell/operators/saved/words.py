@@ -37,9 +37,11 @@ def having_all_words(documents: DataFrame, held: str, row_id: str, wanted: DataF
     return paired.where(f"{has_ends} AND (size(_wanted) <= 2 OR size(array_except(_wanted, `{held}`)) = 0)")
 
 
-def candidates(documents: DataFrame, held: str, row_id: str, anchored: DataFrame, sized_like: DataFrame) -> DataFrame:
+def candidates(
+    documents: DataFrame, held: str, row_id: str, anchored: DataFrame, sized_like: DataFrame, copies: int = 1
+) -> DataFrame:
     """Pair each document with the `anchored` rows whose `_anchor` word is among its distinct words `held`."""
-    if rules_fit_broadcast(sized_like):
+    if rules_fit_broadcast(sized_like, copies):
         return documents.withColumn("_anchor", F.explode_outer(held)).join(F.broadcast(anchored), "_anchor")
     # A shuffle would copy a document's words once for each of them. So the words travel alone, and it follows once.
     offers = documents.select(row_id, F.explode_outer(held).alias("_anchor"))

@@ -135,7 +135,8 @@ class Preferred(Filter):
 class FieldTest(Filter):
     """A test of one field's value. A document that lacks the field fails it.
 
-    In a query, the tests of one field that are marked `alternative` are joined by OR.
+    In a query, the tests of one field that are marked `alternative` are joined by OR. A test that the search syntax
+    can express has the method and the arguments that made it as its `call`, so that it can be stored in a table.
     """
 
     name: str
@@ -143,6 +144,7 @@ class FieldTest(Filter):
     test: Callable[[Scope, Field], Column]
     alternative: bool = False
     costly: bool = False
+    call: tuple = ()
 
     def column(self, scope: Scope) -> Column:
         field = scope.field(self.name, self.kind)

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from siftwell.errors import InvalidSearchError
 from siftwell.functions.decoding import from_column
 from siftwell.functions.field_text import FieldText, PostedText, ScannedText
-from siftwell.functions.inflection import LANGUAGES, language_named
+from siftwell.functions.inflection import Language, language_named
 from siftwell.functions.proximity import Proximity
 from siftwell.functions.terms import PerLanguage, Term, Word
 from siftwell.functions.text import tokenize
@@ -122,13 +122,19 @@ class Scope:
         """What a search word matches in this field: itself and, where the field is stemmed, its inflected forms."""
         if not field.stem or self.options.verbatim:
             return Word(word)
-        language = language_named(self.options.language or self.index.language)
+        language = language_named(self.options.language or self.index.language, self.index.languages)
         term = Word(word, language.other_forms(word))
         if self.options.language or not self.index.language_column:
             return term
-        variants = tuple((other.names, Word(word, other.other_forms(word))) for other in LANGUAGES if other != language)
+        variants = tuple((other.names, Word(word, other.other_forms(word))) for other in self.other_languages)
         return PerLanguage(word, self.index.language_column, variants, term)
 
+    @property
+    def other_languages(self) -> list[Language]:
+        """The languages that a document may name instead of the index's own."""
+        own = language_named(self.index.language, self.index.languages)
+        return [language for language in self.index.languages if language != own]
+
     def _available_text_fields(self) -> list[Field]:
         return [field for field in self.index.text_fields if field.column in self._types]
 

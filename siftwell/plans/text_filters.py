@@ -33,7 +33,9 @@ class _TextFilter(Filter):
 
 
 @dataclass(frozen=True)
-class _HasNoText(Filter):
+class HasNoText(Filter):
+    """One of the fields is null."""
+
     fields: tuple[str, ...]
 
     def column(self, scope: Scope) -> Column:
@@ -45,7 +47,9 @@ class _HasNoText(Filter):
 
 
 @dataclass(frozen=True)
-class _HasTerm(_TextFilter):
+class HasTerm(_TextFilter):
+    """One of the fields has a token that the term accepts."""
+
     term: Term
 
     def column(self, scope: Scope) -> Column:
@@ -56,7 +60,9 @@ class _HasTerm(_TextFilter):
 
 
 @dataclass(frozen=True)
-class _HasPhrase(_TextFilter):
+class HasPhrase(_TextFilter):
+    """See `Text.phrase`."""
+
     text: str
 
     def column(self, scope: Scope) -> Column:
@@ -71,7 +77,9 @@ class _HasPhrase(_TextFilter):
 
 
 @dataclass(frozen=True)
-class _HasWords(_TextFilter):
+class HasWords(_TextFilter):
+    """See `Text.all_words`."""
+
     text: str
 
     def column(self, scope: Scope) -> Column:
@@ -115,7 +123,7 @@ class Text:
 
     def phrase(self, *phrases: str) -> Filter:
         """A field has the phrase's tokens in a row. Phrases are never stemmed."""
-        return self._any(phrases, lambda phrase: _HasPhrase(self._fields, phrase))
+        return self._any(phrases, lambda phrase: HasPhrase(self._fields, phrase))
 
     def no_phrase(self, *phrases: str) -> Filter:
         """None of the phrases matches."""
@@ -123,7 +131,7 @@ class Text:
 
     def all_words(self, *values: str) -> Filter:
         """Every word of the value is in some field. Under `Query.near`, all stand close together in one field."""
-        return self._any(values, lambda value: _HasWords(self._fields, value))
+        return self._any(values, lambda value: HasWords(self._fields, value))
 
     def word_prefixes(self, *values: str) -> Filter:
         """Every word of the value starts some token. Words that are too short are dropped; one must remain."""
@@ -132,20 +140,20 @@ class Text:
             prefixes = [word for word in tokenize(value) if len(word.encode()) >= MIN_PREFIX_BYTES]
             if not prefixes:
                 raise InvalidSearchError(f"a prefix search needs a word of {MIN_PREFIX_BYTES} bytes or more: {value!r}")
-            return AllOf(tuple(_HasTerm(self._fields, Prefix(prefix)) for prefix in prefixes))
+            return AllOf(tuple(HasTerm(self._fields, Prefix(prefix)) for prefix in prefixes))
 
         return self._any(values, all_prefixes)
 
     def wildcard(self, *patterns: str, escaped: bool = False) -> Filter:
         """Some whole token fits the pattern, in which `*` is any run of characters. See `Wildcard` for `escaped`."""
-        return self._any(patterns, lambda pattern: _HasTerm(self._fields, Wildcard(_single_word(pattern), escaped)))
+        return self._any(patterns, lambda pattern: HasTerm(self._fields, Wildcard(_single_word(pattern), escaped)))
 
     def fuzzy(self, *values: str, edits: int = 1) -> Filter:
         """Some token differs from the word by at most `edits` inserted, deleted or replaced characters."""
-        return self._any(values, lambda value: _HasTerm(self._fields, Fuzzy(_single_word(value), edits)))
+        return self._any(values, lambda value: HasTerm(self._fields, Fuzzy(_single_word(value), edits)))
 
     def _any(self, values: tuple[str, ...], make: Callable[[str], Filter]) -> Filter:
-        return any_given(make(value) if value else _HasNoText(self._fields) for value in values)
+        return any_given(make(value) if value else HasNoText(self._fields) for value in values)
 
 
 def _single_word(value: str) -> str:

@@ -66,12 +66,14 @@ class _Numeric(ABC):
     def _among(self, axis: _Axis, values: Sequence[Any]) -> Column:
         return logic.any_of(self._spans(axis, value, value) for value in values)
 
-    def _filter(self, holds: Callable[[_Axis], Column], for_null: bool, alternative: bool = True) -> Filter:
+    def _filter(
+        self, holds: Callable[[_Axis], Column], for_null: bool, alternative: bool = True, call: tuple = ()
+    ) -> Filter:
         def test(scope: Scope, field: Field) -> Column:
             axis = self._axis(scope, field)
             return axis.column.isNull() | holds(axis) if for_null else axis.column.isNotNull() & holds(axis)
 
-        return FieldTest(self.name, Kind.NUMERIC, test, alternative)
+        return FieldTest(self.name, Kind.NUMERIC, test, alternative, call=call)
 
     def between(self, low: Any, high: Any) -> Filter:
         """From `low` to `high`, both included."""
@@ -89,19 +91,19 @@ class _Numeric(ABC):
 
     def at_least(self, bound: Any) -> Filter:
         """Equal to the bound or higher."""
-        return self._filter(lambda axis: self._reaches(axis, bound), for_null=False)
+        return self._filter(lambda axis: self._reaches(axis, bound), for_null=False, call=("at_least", bound))
 
     def above(self, bound: Any) -> Filter:
         """Higher than the bound."""
-        return self._filter(lambda axis: self._exceeds(axis, bound), for_null=False)
+        return self._filter(lambda axis: self._exceeds(axis, bound), for_null=False, call=("above", bound))
 
     def at_most(self, bound: Any) -> Filter:
         """Null, or equal to the bound or lower."""
-        return self._filter(lambda axis: ~self._exceeds(axis, bound), for_null=True)
+        return self._filter(lambda axis: ~self._exceeds(axis, bound), for_null=True, call=("at_most", bound))
 
     def below(self, bound: Any) -> Filter:
         """Null, or lower than the bound."""
-        return self._filter(lambda axis: ~self._reaches(axis, bound), for_null=True)
+        return self._filter(lambda axis: ~self._reaches(axis, bound), for_null=True, call=("below", bound))
 
     def is_null(self) -> Filter:
         """Null."""
@@ -204,7 +206,7 @@ class Tag:
                 has_null = value.isNull()
             return has_named | has_null if len(named) < len(tags) else has_named
 
-        return FieldTest(self.name, Kind.TAG, test) if tags else EVERYTHING
+        return FieldTest(self.name, Kind.TAG, test, call=("any_of", *tags)) if tags else EVERYTHING
 
     def none_of(self, *tags: str) -> Filter:
         """Has none of the tags. Null passes unless it is asked for."""
@@ -238,8 +240,10 @@ class Geo:
         """At most `radius` (in m, km, mi or ft) from the centre, also across the antimeridian and the poles."""
         if unit not in geo.METRES_PER_UNIT or not (abs(lon) <= 180 and abs(lat) <= 90 and radius >= 0):
             raise InvalidSearchError(f"{radius} {unit} around ({lon}, {lat}) is no circle on the earth")
-        metres = radius * geo.METRES_PER_UNIT[unit]
-        return FieldTest(self.name, Kind.GEO, lambda scope, field: geo.within(scope.value(field), lon, lat, metres))
+        circle = (lon, lat, radius * geo.METRES_PER_UNIT[unit])
+        return FieldTest(
+            self.name, Kind.GEO, lambda scope, field: geo.within(scope.value(field), *circle), call=("within", *circle)
+        )
 
 
 @dataclass(frozen=True)

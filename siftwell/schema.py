@@ -10,6 +10,7 @@ from enum import Enum, StrEnum, auto
 from pyspark.sql import Column
 
 from siftwell.errors import InvalidIndexError
+from siftwell.functions.inflection import LANGUAGES, Language
 
 DOC_KEY = "doc_key"
 
@@ -109,6 +110,7 @@ class Index:
         score_column: The column with each document's own factor.
         language: The language of inflected forms where neither the query nor `language_column` names one.
         language_column: The column with each document's language.
+        languages: The rules for inflected forms. `inflection.with_endings` makes them from a list of endings.
     """
 
     name: str
@@ -121,6 +123,7 @@ class Index:
     score_column: str | None = None
     language: str = "en"
     language_column: str | None = None
+    languages: tuple[Language, ...] = LANGUAGES
 
     def __post_init__(self) -> None:
         names = [field.name for field in self.fields]

@@ -14,14 +14,16 @@ from siftwell.jobs.registry import JOBS
 from siftwell.jobs.tables import SCHEMAS
 from tests.support import assert_matches_sql, plan_of
 
-# No SQL can state these results. They are checked in test_open_results.py.
+# No SQL can state these results. They are checked in test_open_results.py and test_conditions.py.
 OPEN_RESULTS = {
     "aggregate_count_distinct_approx",
     "aggregate_quantiles_approx",
     "aggregate_random_sample",
     "field_weight_fit",
     "frequent_terms_approx",
+    "nested_query_search",
     "raw_query_search",
+    "stemmed_article_search",
     "summarize_matches",
     "text_stemmed_search",
 }

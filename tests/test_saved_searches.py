@@ -168,8 +168,7 @@ def test_keys(spark):
     assert_same_rows(found, [(0, "a"), (1, "a"), (1, "b"), (2, "a"), (2, "b")])
 
 
-def test_raw_searches_over_several_scans(spark, notes, monkeypatch):
-    monkeypatch.setattr(raw, "SEARCHES_PER_SCAN", 2)
+def test_raw_searches_give_pages_totals_and_errors(spark, notes):
     asked = [("@title:b ~c++ -the", 1, 4), ("@title:b ~c++ -the", 3, 5), ("*", 4, 300), ("absent", 1, 5)]
     refused = [("(a", 1, 5), ("@height:[1 2]", 1, 5), (None, 1, 5), ("a", None, 5)]
     searches = saved(spark, [dict(zip(("query_text", "page_no", "page_size"), row)) for row in asked + refused])

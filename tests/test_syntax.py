@@ -20,6 +20,7 @@ INDEX = Index(
         Field("geo", FieldType.POINT),
     ],
 )
+SCHEMA = "id long, title string, body string, tags array<string>, views long, geo struct<lon:double,lat:double>"
 ROWS = [
     (1, "Copper kettle", "by the river", ["news", "q&a"], 100, {"lon": 1.0, "lat": 1.0}),
     (2, "Kettle", "copper boat on the river-side", ["open source"], 200, {"lon": 9.0, "lat": 9.0}),
@@ -59,8 +60,7 @@ SEARCHES = {
 
 @pytest.fixture(scope="module")
 def posts(spark):
-    schema = "id long, title string, body string, tags array<string>, views long, geo struct<lon:double,lat:double>"
-    return Collection(INDEX, frame(spark, schema, ROWS))
+    return Collection(INDEX, frame(spark, SCHEMA, ROWS))
 
 
 @pytest.fixture(scope="module")
