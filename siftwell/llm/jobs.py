@@ -10,7 +10,7 @@ import datetime
 import os
 from importlib import resources
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.llm import warc
@@ -22,6 +22,7 @@ from siftwell.llm.mixing import mix_sources
 from siftwell.llm.quality import document_statistics, fit_quality
 from siftwell.llm.repetition import check_repetition
 from siftwell.llm.sharding import assign_shards
+from siftwell.operators.ranking import numbered
 from siftwell.sources.scratch import materialize, scratch_folder
 from siftwell.sources.sizes import use_all_cores
 
@@ -122,9 +123,9 @@ def in_fold(fold: int, of: int) -> Column:
 
 def source_weights(docs: DataFrame) -> DataFrame:
     """`SOURCE_WEIGHTS`, dealt to the sources in the order of their code points, with null last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.lit(list(SOURCE_WEIGHTS))[place % len(SOURCE_WEIGHTS)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = numbered(docs.select("source").distinct(), [F.col("source").asc_nulls_last()])
+    weight = F.lit(list(SOURCE_WEIGHTS))[(F.col("pos") - 1) % len(SOURCE_WEIGHTS)]
+    return sources.select("source", weight.alias("weight"))
 
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,14 @@ Only counts move until the texts are asked for. The same rows and seed give the
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from siftwell.llm.documents import SPACE, WORD, document_key
-from siftwell.llm.offsets import lay_end_to_end
+from siftwell.llm.offsets import lay_end_to_end, spread
 from siftwell.operators.joins import join_rules
 from siftwell.sources.scratch import materialize
 
@@ -117,7 +118,7 @@ def mix_sources(
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     sized = materialize(docs.select(document_key(), _stream(), size.alias("size")))
     placed = lay_end_to_end(sized, F.col("size"), ["document"], F.col("stream"), seed).select("row.*", "start")
-    sources = materialize(_targets(sized, weights, share, max_epochs))
+    sources = _targets(sized, weights, share, max_epochs)
     counts = _shard_counts(_quotas(sources, block_words), slots_per_shard, seed)
     return Mixture(docs, materialize(placed), sources, materialize(_slots(counts, block_words, seed)), block_words)
 
@@ -138,23 +139,30 @@ def permute(index: Column, size: Column, *key: Column) -> Column:
 
 
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Water-filling: each source gives `level` words per unit of weight, or all that it may.
-
-    Sources run dry in the order of cap per weight. Assuming that the first k do gives a level that is never too high,
-    and right for the true k, so the level is the largest of these. The windows see one row per source.
-    """
+    """Water-filling: each source gives the same number of words per unit of weight, or all that it may."""
     sizes = sized.groupBy("stream").agg(F.sum("size").alias("source_size"))
     weighted = weights.where("weight > 0").groupBy(_stream()).agg(F.sum("weight").cast("double").alias("weight"))
-    sources = sizes.join(weighted, "stream", "left").withColumn("cap", F.col("source_size") * max_epochs)
-
-    everything = Window.partitionBy()
-    by_dryness = everything.orderBy((F.col("cap") / F.col("weight")).asc_nulls_last(), "stream")
-    wanted = share * F.sum("source_size").over(everything) - _sum_before("cap", by_dryness)
-    weight_left = F.sum("weight").over(by_dryness.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    target = F.least("cap", F.max("level").over(everything) * F.col("weight"))
-    return sources.withColumn("level", wanted / weight_left).select(
-        "stream", "source_size", F.when(F.col("weight").isNull(), 0.0).otherwise(target).alias("target")
-    )
+    sources = materialize(sizes.join(weighted, "stream", "left").withColumn("cap", F.col("source_size") * max_epochs))
+    target = F.least("cap", _water_level(sources, share) * F.col("weight"))
+    return sources.select("stream", "source_size", F.when(F.isnull("weight"), 0.0).otherwise(target).alias("target"))
+
+
+def _water_level(sources: DataFrame, share: float) -> float:
+    """The words per unit of weight; infinite if all sources run dry.
+
+    What the dry sources cannot give is shared by the others, until that dries no further one. Each round is one sum
+    over the sources, so there may be as many of them as there are documents.
+    """
+    level, n_dry_before = 0.0, -1
+    while True:
+        is_dry = F.col("cap") <= level * F.col("weight")
+        sums = (F.sum("source_size"), F.sum(F.when(is_dry, F.col("cap"))), F.sum(F.when(~is_dry, F.col("weight"))))
+        n_dry, total, given, weight_left = sources.select(F.count_if(is_dry), *sums).first()
+        if weight_left is None:
+            return math.inf
+        if n_dry <= n_dry_before:
+            return level
+        level, n_dry_before = (share * total - (given or 0)) / weight_left, n_dry
 
 
 def _quotas(sources: DataFrame, words: int) -> DataFrame:
@@ -167,18 +175,14 @@ def _quotas(sources: DataFrame, words: int) -> DataFrame:
 
 def _shard_counts(quotas: DataFrame, slots_per_shard: int, seed: int) -> DataFrame:
     """The `count` of slots per source and `shard`: all tickets go into one urn, and each shard draws its fill."""
-    everything = Window.partitionBy()
-    urn = quotas.select(
-        F.struct(*quotas.columns).alias("source"),
-        _sum_before("tickets", everything.orderBy("stream")).alias("first"),
-        F.sum("tickets").over(everything).alias("total"),
-    )
+    total = quotas.groupBy().sum("tickets").first()[0] or 0
+    urn = lay_end_to_end(quotas, F.col("tickets"), ["stream"], group=F.lit(0), seed=seed).toDF("source", "first")
     # Tickets are made in two steps, so that those of a large source come from many tasks.
     bundles = urn.withColumn("bundle", F.expr(f"explode(sequence(0, source.tickets - 1, {_TICKETS_PER_ROW}))"))
-    tickets = _spread(bundles, "first", "bundle").withColumn(
+    tickets = spread(bundles, "first", "bundle").withColumn(
         "ticket", F.expr(f"explode(sequence(bundle, least(bundle + {_TICKETS_PER_ROW}, source.tickets) - 1))")
     )
-    drawn = tickets.withColumn("turn", permute(F.expr("first + ticket"), F.col("total"), F.lit(seed), F.lit("urn")))
+    drawn = tickets.withColumn("turn", permute(F.expr("first + ticket"), F.lit(total), F.lit(seed), F.lit("urn")))
     counts = drawn.groupBy("source", F.expr(f"turn DIV {slots_per_shard} AS shard")).count()
     return counts.select("source.*", "shard", "count")
 
@@ -192,7 +196,7 @@ def _slots(counts: DataFrame, words: int, seed: int) -> DataFrame:
         _sum_before("count", in_shard.orderBy("stream")).alias("first_slot"),
         F.sum("count").over(in_shard).alias("n_slots"),
     )
-    draws = _spread(runs, "stream", "shard").withColumn("step", F.expr("explode(sequence(0, count - 1))"))
+    draws = spread(runs, "stream", "shard").withColumn("step", F.expr("explode(sequence(0, count - 1))"))
     draws = draws.selectExpr("*", "first_draw + step AS draw", "draw DIV n_blocks AS epoch", "draw % n_blocks AS place")
 
     place, full_blocks = F.col("place"), F.expr(f"source_size DIV {words}")
@@ -207,11 +211,6 @@ def _slots(counts: DataFrame, words: int, seed: int) -> DataFrame:
     )
 
 
-def _spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal out few rows that each stand for much work. With a count given, Spark does not merge them by size again."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
-
-
 def _sum_before(column: str, window: WindowSpec) -> Column:
     return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(column)
 

@@ -1,4 +1,4 @@
-"""Running totals over a whole table or a huge group, with DataFrame functions only."""
+"""Spreading a whole table or a huge group over tasks, and running totals over it, with DataFrame functions only."""
 
 from __future__ import annotations
 
@@ -31,6 +31,11 @@ def lay_end_to_end(rows: DataFrame, length: Column, key: Sequence[str], group: C
     return placed.select("row", (F.col("lot_start") + F.col("in_lot")).alias("start"))
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal out few rows that each stand for much work. With a count given, Spark does not merge them by size again."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def _length_before(partition: str, order: str) -> Column:
     so_far = Window.partitionBy(partition).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("length").over(so_far) - F.col("length")

@@ -60,6 +60,16 @@ def test_each_source_gives_its_target_to_the_word(mixture):
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
 
 
+def test_thousands_of_sources_meet_their_targets(spark, at_scale):
+    sizes = {f"host{n:04d}": 1 + n % 7 for n in range(2000)} | {"hot": 20_000, "warm": 900}
+    rows = [{"doc_id": n, "source": source, "text": "w " * size} for n, (source, size) in enumerate(sizes.items())]
+    docs = documents(spark, rows)
+    targets = water_filled(sizes, {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(sizes))})
+    usage = mix_sources(docs, source_weights(docs), **OPTIONS).usage().collect()
+    assert {row.source: row.target for row in usage} == pytest.approx(targets)
+    assert all(abs(row.taken - row.target) <= 0.5 for row in usage)
+
+
 def test_blocks_fill_gapless_slots_with_the_words_that_usage_reports(mixture, blocks):
     assert [(row.shard, row.slot) for row in blocks] == [divmod(place, 25) for place in range(len(blocks))]
     short = Counter((row.source, row.epoch) for row in blocks if len(row.words) != 16)
