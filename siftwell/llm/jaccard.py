@@ -21,6 +21,8 @@ from siftwell.sources.scratch import materialize, workspace
 
 # Up to this many groups of a family, comparing them all is cheaper than first finding out what can be skipped.
 _MAX_PARTS_COMPARED = 16
+# A group is copied to every group that meets it, all by one task. In a huge family, about this many do.
+FAN_OUT = 512
 
 Write = Callable[[DataFrame], DataFrame]
 
@@ -74,20 +76,21 @@ class JaccardJoin:
             return materialize(alone.union(linked.select(alone.columns)))
 
     def _all_links(self, groups: DataFrame, write: Write) -> DataFrame:
-        return write(find_links(groups, write(group_pairs(groups, related_families(groups))), self.percent))
+        return write(find_links(groups, write(group_pairs(groups, related_families(groups, write))), self.percent))
 
     def _enough_links(self, sets: DataFrame, groups: DataFrame, write: Write) -> DataFrame:
         """Links that connect what all links do.
 
-        The groups of a huge family first meet just its first group. Each large cluster that this reveals becomes a
-        family of its own, whose groups meet those of other families but not each other.
+        The groups of a huge family form a wide tree, and each first meets just its parent. Each large cluster that this
+        reveals becomes a family of its own, whose groups meet those of other families but not each other.
         """
         huge = groups.where(F.col("n_parts") > _MAX_PARTS_COMPARED)
         if huge.isEmpty():
             return self._all_links(groups, write)
-        first = ("family AS query_family", "min(part) OVER (PARTITION BY family) AS query_part")
-        with_first = write(huge.selectExpr(*first, "family", "part").where("query_part < part"))
-        early = write(find_links(huge, with_first, self.percent))
+        firsts = huge.groupBy("family").agg(F.min("part").alias("first_part"))
+        parent = ("family AS query_family", f"greatest(part DIV {FAN_OUT}, first_part) AS query_part")
+        with_parent = huge.join(firsts, "family").selectExpr(*parent, "family", "part").where("query_part < part")
+        early = write(find_links(huge, write(with_parent), self.percent))
         roots = connected_components(early, write)
         clusters = write(roots.groupBy("root").count().where(F.col("count") > self.group_size).select("root"))
         settled = join_rules(roots, clusters, ["root"], spread_by=["node"], how="left_semi")
@@ -95,7 +98,7 @@ class JaccardJoin:
         # Roots are never negative, so the sign bit keeps all other families apart from the clusters.
         moved = sets.join(settled, "node", "left").withColumn("family", F.expr("nvl(root, family | shiftleft(1L, 63))"))
         groups = build_groups(write(moved.drop("root")), self.percent, self.group_size, write)
-        families = related_families(groups).subtract(clusters.select("root", "root"))
+        families = related_families(groups, write).subtract(clusters.select("root", "root"))
         return early.union(write(find_links(groups, write(group_pairs(groups, families)), self.percent)))
 
 

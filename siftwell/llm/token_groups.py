@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from siftwell.llm.arrays import owners_of, pack, unpack
 from siftwell.llm.components import least_connected
+from siftwell.llm.offsets import spread
 from siftwell.llm.shingles import prefix_length
 from siftwell.llm.tasks import Batches, Columns, map_batches, rows_of
 from siftwell.operators.joins import join_rules
@@ -28,6 +29,8 @@ from siftwell.operators.joins import join_rules
 _TOKENS_PER_PLACE = 2048
 _COLUMNS_PER_PRODUCT = 2048
 _GROUPS_PER_BATCH = 16
+# The families that share a token meet in tiles of about this many a side, so a frequent token is spread over tasks.
+FAMILIES_PER_TILE = 256
 
 
 @dataclass(frozen=True)
@@ -124,12 +127,30 @@ def build_groups(sets: DataFrame, percent: int, group_size: int, write: Callable
     return write(map_batches(together, build, schema))
 
 
-def related_families(groups: DataFrame) -> DataFrame:
+def related_families(groups: DataFrame, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each `query_family` and `family` whose groups have to meet, once. A family of several parts meets itself."""
-    postings = groups.select("family", F.explode("prefix").alias("token")).repartition("token").distinct()
-    pairs = postings.withColumnRenamed("family", "query_family").join(postings, "token").where("query_family < family")
+    postings = groups.select("family", "part", F.explode("prefix").alias("token"))
+    holders = join_rules(postings, write(bridging_tokens(postings)), ["token"], spread_by=["family", "part"])
+    own, every = "pmod(xxhash64(family), n_tiles)", "explode(sequence(0, n_tiles - 1))"
+    tiled, tile = holders.drop("part").distinct().selectExpr("family", "token", own, every), ["token", "row", "column"]
+    queries = spread(tiled.toDF("query_family", "token", "row", "column"), *tile)
+    pairs = queries.join(spread(tiled.toDF("family", "token", "column", "row"), *tile), tile)
     split = groups.where("n_parts > 1").selectExpr("family AS query_family", "family")
-    return pairs.drop("token").union(split).distinct()
+    return pairs.where("query_family < family").select(split.columns).union(split).distinct()
+
+
+def bridging_tokens(postings: DataFrame) -> DataFrame:
+    """Each `token` that several families have, with the `n_tiles` that they are dealt into.
+
+    Tokens that just the same groups have, like those of one passage, relate the same families. One stands for them all.
+    """
+    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "family", "part")).alias(f"h{half}") for half in range(2)))
+    tokens = postings.groupBy("token").agg(
+        signature.alias("signature"),
+        F.ceil(F.count("*") / FAMILIES_PER_TILE).alias("n_tiles"),
+        (F.min("family") < F.max("family")).alias("bridges"),
+    )
+    return tokens.where("bridges").groupBy("signature", "n_tiles").agg(F.min("token").alias("token")).drop("signature")
 
 
 def group_pairs(groups: DataFrame, families: DataFrame) -> DataFrame:

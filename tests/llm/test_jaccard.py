@@ -6,10 +6,10 @@ import random
 import numpy as np
 import pytest
 
-from siftwell.llm import jaccard, jobs
+from siftwell.llm import jaccard, jobs, token_groups
 from siftwell.llm.components import connected_components
 from siftwell.llm.jaccard import JaccardJoin
-from siftwell.llm.token_groups import TokenGroup
+from siftwell.llm.token_groups import TokenGroup, bridging_tokens, related_families
 from siftwell.sources.scratch import materialize
 from tests.llm.corpus import documents, lowered_words, odd_rows, prose
 from tests.support import assert_same_rows, frame
@@ -65,7 +65,9 @@ def test_other_settings_and_tiny_groups_are_exact_too(spark, at_scale):
     assert_same_rows(join.classes(documents(spark, rows).repartition(3)), all_pairs(rows, 2, 60))
 
 
-def test_skipping_settled_clusters_keeps_the_classes_and_saves_comparisons(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [jaccard.FAN_OUT, 8])
+def test_skipping_settled_clusters_keeps_the_classes_and_saves_comparisons(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(jaccard, "FAN_OUT", fan_out)
     chance = random.Random(2)
     rows = clustered_rows() + [{"doc_id": 5000 + n, "text": edited(prose(7, 300), 1, chance)} for n in range(300)]
     compared, find_links = [], jaccard.find_links
@@ -81,6 +83,18 @@ def test_skipping_settled_clusters_keeps_the_classes_and_saves_comparisons(spark
     assert sum(compared) < 700
 
 
+def test_the_families_of_a_frequent_token_meet_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(token_groups, "FAMILIES_PER_TILE", 5)
+    prefixes = {family: [*range(50 if family < 30 else 0), 100 + family // 4, 200 + family] for family in range(40)}
+    schema = "family bigint, part bigint, n_parts bigint, prefix array<bigint>"
+    groups = frame(spark, schema, [(family, 0, 1, prefix) for family, prefix in prefixes.items()])
+    expected = [(a, b) for a, b in itertools.combinations(prefixes, 2) if set(prefixes[a]) & set(prefixes[b])]
+    assert_same_rows(related_families(groups, materialize), expected)
+
+    bridges = bridging_tokens(groups.selectExpr("family", "part", "explode(prefix) AS token"))
+    assert_same_rows(bridges.select("token", "n_tiles"), [(0, 6), *((100 + n, 1) for n in range(10))])
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(1, 100)
     rows = [{"doc_id": 9, "text": text}, {"doc_id": 3, "text": f"{text} more"}, {"text": text}, *odd_rows()]
