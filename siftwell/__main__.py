@@ -22,7 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     if options.job is None:
         for name, job in JOBS.items():
-            print(f"{name:32}{inspect.getdoc(job)}")
+            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
     job = JOBS[options.job]
     if options.data_dir is None:
