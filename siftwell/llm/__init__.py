@@ -12,8 +12,11 @@
 | `jaccard`         | Joins documents by the Jaccard similarity of their shingles              |
 | `decontamination` | Finds documents that quote the items of a benchmark                      |
 | `language_model`  | Trains a causal self-attention model and scores texts with it            |
+| `periodic`        | Finds and collapses stretches of words that loop, by block convolution   |
+| `spelling`        | Groups misspellings under frequent words, with a bidirectional FM-index  |
+| `simhash`         | Finds near duplicates by bit-sliced comparison of SimHash fingerprints   |
 
-`jobs` applies each of them to a folder of tables. Nothing else in the library imports this package.
+`jobs` applies them to a folder of tables. Nothing else in the library imports this package.
 """
 
 import sys

@@ -22,6 +22,7 @@ from siftwell.llm.mixing import mix_sources
 from siftwell.llm.quality import document_statistics, fit_quality
 from siftwell.llm.repetition import check_repetition
 from siftwell.llm.sharding import assign_shards
+from siftwell.llm.simhash import SimHash
 from siftwell.operators.ranking import numbered
 from siftwell.sources.scratch import materialize, scratch_folder
 from siftwell.sources.sizes import use_all_cores
@@ -111,6 +112,12 @@ def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return score_corpus(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))[0]
 
 
+def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint, in hex, and its class of near duplicates by that."""
+    classes = SimHash().classes(use_all_cores(read_table(spark, data_dir, "documents")))
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
