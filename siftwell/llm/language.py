@@ -16,10 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.llm.arrays import owners_of, pack, unpack
+from siftwell.llm.arrays import offsets_of, owners_of, pack, unpack
 from siftwell.llm.optimizer import Adam
-from siftwell.llm.tasks import Batches, Columns, map_batches, text_function, text_pieces
+from siftwell.llm.tasks import PIECE_BYTES, Batches, Columns, map_batches, text_function, text_pieces
 from siftwell.llm.texts import Texts
+from siftwell.operators.ranking import top_per_group
+from siftwell.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
@@ -46,12 +48,12 @@ class LanguageIdentifier:
 
         A text is ambiguous if the runner-up's score is less than `min_lead` behind. A tie goes to the language that
         sorts first. Null, a text without a letter, and any text if no language was learned, are `und` with the score
-        0, and ambiguous.
+        0, and ambiguous. N-grams are counted a megabyte at a time, so a task needs under ten times its longest text.
         """
 
         def predict(strings: pa.Array) -> Columns:
             readable = pc.match_substring_regex(strings, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
-            scores = self.decode(_features(strings) @ self.weights) * readable[:, None]
+            scores = self.decode(ngram_features(strings) @ self.weights) * readable[:, None]
             # Two leading columns of zeros stand for "undetermined", so that there is always a runner-up.
             scores = np.pad(scores, ((0, 0), (2, 0)))
             second, best = np.sort(scores, axis=1)[:, -2:].T
@@ -72,10 +74,11 @@ class LanguageIdentifier:
 
 
 def fit_identifier(labelled: DataFrame, max_examples: int = 8000, seed: int = 0) -> LanguageIdentifier:
-    """Learn from the `text` and `lang` of at most `max_examples` rows, about equally many for each language.
+    """Learn from the `text` and `lang` of at most `max_examples` rows, shared equally between the languages.
 
-    Rows without a language or without a letter teach nothing. The sample is chosen by a hash of the texts, so it does
-    not depend on how the table is partitioned. More than `MAX_LANGUAGES` different labels are refused.
+    Rows without a language or without a letter teach nothing, and copies count once. Each language gives its texts
+    with the lowest hashes, so every one with a readable text is learned, however the table is partitioned. More labels
+    than `MAX_LANGUAGES` or `max_examples` are refused. Other columns are ignored, and no rows teach no language.
     """
 
     def fit(batches: Batches) -> Iterator[Columns]:
@@ -105,21 +108,21 @@ def make_codewords(count: int) -> np.ndarray:
 
 
 def _balanced_sample(labelled: DataFrame, max_examples: int, seed: int) -> DataFrame:
-    sizes = labelled.where(F.col("lang").isNotNull()).groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    size_of = F.create_map(*(F.lit(cell) for row in sizes for cell in row)).cast("map<string,bigint>")
-    # The rank that a row can expect within its language, were the rows sorted by their hashes.
-    rank = (F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5) * size_of[F.col("lang")]
-    chosen = labelled.where((rank < max_examples / max(len(sizes), 1)) & F.col("text").rlike(_LETTER))
-    return chosen.select(rank.alias("rank"), "lang", "text").distinct().orderBy("rank", "lang").limit(max_examples)
+    hashed = labelled.where(F.isnotnull("lang")).select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("hash"))
+    distinct = materialize(hashed.where(F.col("text").rlike(_LETTER)).drop("text").distinct())
+    n_languages, most = distinct.select("lang").distinct().count(), min(MAX_LANGUAGES, max_examples)
+    if n_languages > most:
+        raise ValueError(f"lang has more than {most} different values")
+    chosen = top_per_group(distinct, ["lang"], ["hash"], max_examples // max(n_languages, 1))
+    # No more than `max_examples` hashes are chosen.
+    return hashed.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").drop("hash").distinct()
 
 
 def _examples(batches: Batches) -> Iterator[tuple[str, bytes]]:
     """Each row's label and packed features."""
     for batch in batches:
         for piece in text_pieces(batch["text"]):
-            features = (pack(row, np.float32) for row in _features(batch["text"][piece]))
+            features = (pack(row, np.float32) for row in ngram_features(batch["text"][piece]))
             yield from zip(batch["lang"][piece].to_pylist(), features)
 
 
@@ -134,24 +137,32 @@ def _fit(labelled: list[tuple[str, bytes]], random: np.random.Generator) -> Lang
     return LanguageIdentifier(tuple(languages), codewords, right / right.sum(axis=1, keepdims=True), weights)
 
 
-def _features(strings: pa.Array) -> np.ndarray:
+def ngram_features(strings: pa.Array) -> np.ndarray:
     """A unit vector per text: the square roots of the relative frequencies of its hashed byte n-grams."""
     texts = Texts.folded(strings)
     blank = texts.data <= ord("9")
     kept = ~(blank & np.append(True, blank[:-1]))
-    data = np.where(blank, 32, texts.data)[kept].astype(np.uint32)
-    owner = owners_of(np.diff(texts.offsets))[kept]
+    data = np.where(blank, 32, texts.data)[kept]
+    offsets = offsets_of(np.array([np.count_nonzero(some) for some in np.split(kept, texts.offsets[1:-1])]))
 
     counts = np.zeros(len(strings) << _HASH_BITS, np.float32)
+    for start in range(0, len(data), PIECE_BYTES):
+        first, stop = max(start - _LONGEST_NGRAM + 1, 0), start + PIECE_BYTES
+        for cells in _ngram_cells(data[first:stop].astype(np.uint32), owners_of(np.diff(offsets.clip(first, stop)))):
+            np.add.at(counts, cells[start - first :], np.float32(1))
+    counts = counts.reshape(len(strings), -1)
+    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+
+
+def _ngram_cells(data: np.ndarray, owner: np.ndarray) -> Iterator[np.ndarray]:
+    """For each length, the cell of the n-gram that ends at each byte, among those of the text that owns the byte."""
     first_cell, grams = owner << _HASH_BITS, data
     first_bytes = np.flatnonzero(np.diff(owner, prepend=-1))
     for _ in range(_LONGEST_NGRAM):
-        np.add.at(counts, first_cell + ((grams * 0x9E3779B1) >> (32 - _HASH_BITS)), np.float32(1))
+        yield first_cell + ((grams * 0x9E3779B1) >> (32 - _HASH_BITS))
         before = np.roll(grams, 1)
         before[first_bytes] = 32
         grams = (before << 8) | data
-    counts = counts.reshape(len(strings), -1)
-    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
 def _fit_bits(examples: list[bytes], bits: np.ndarray, random: np.random.Generator) -> np.ndarray:

@@ -1,12 +1,17 @@
 """Language identification: the code, the decoding, and accuracy on texts that were not learned from."""
 
 import itertools
+import math
+import re
+import tracemalloc
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from siftwell.llm import jobs
-from siftwell.llm.language import MAX_LANGUAGES, LanguageIdentifier, fit_identifier, make_codewords
+from siftwell.llm.language import MAX_LANGUAGES, LanguageIdentifier, fit_identifier, make_codewords, ngram_features
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose
 
 
@@ -66,6 +71,51 @@ def test_one_language_or_none_is_enough_to_run(spark):
     assert identified(spark, single, []) == []
 
 
+def test_copies_and_unreadable_rows_cost_no_language_its_examples(spark):
+    rows = [{"text": prose(seed, 40, lang), "lang": lang} for lang in ("aa", "bb") for seed in range(40)]
+    rare = [{"text": text, "lang": "cc"} for text in (prose(1, 40, "cc"), prose(2, 40, "cc"), None, "123")]
+    once, repeated = (fit_identifier(documents(spark, rows + rare * copies), max_examples=30) for copies in (1, 2000))
+    assert repeated.languages == ("aa", "bb", "cc") and np.array_equal(once.weights, repeated.weights)
+    assert [row.lang_pred for row in identified(spark, repeated, [prose(3, 40, "cc")])] == ["cc"]
+
+
+def plain_scores(identifier, text):
+    """Each language's score, from n-grams that are counted and bits that are weighed one by one."""
+    data = b" " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower())).encode()
+    grams = Counter(data[max(end - size, 0) : end] for end in range(2, len(data) + 1) for size in range(1, 5))
+    counts = np.zeros(len(identifier.weights))
+    for gram, count in grams.items():
+        counts[int.from_bytes(gram) * 0x9E3779B1 % 2**32 * len(counts) >> 32] += count
+    margins = np.sqrt(counts / counts.sum()) @ identifier.weights
+    losses = [
+        sum(weight * math.log1p(math.exp(-bit * margin)) for weight, bit, margin in zip(weights, bits, margins))
+        for weights, bits in zip(identifier.reliability, identifier.codewords)
+    ]
+    return [math.exp(-2 * loss) / sum(math.exp(-2 * other) for other in losses) for loss in losses]
+
+
+def test_predictions_equal_a_plain_computation(spark, identifier):
+    texts = [f"{prose(1, share, 'aa')}, 12 {prose(2, 9 - share, 'cc').upper()}!" for share in range(10)]
+    texts.append(f"{prose(3, 90_000, 'bb')} {prose(4, 60_000, 'aa')}")
+    for text, row in zip(texts, identified(spark, identifier, texts), strict=True):
+        score, language = max(zip(plain_scores(identifier, text), identifier.languages))
+        assert (row.lang_pred, row.score) == (language, pytest.approx(score, abs=1e-4))
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, identifier):
+    undecided = LanguageIdentifier(("xx", "yy"), make_codewords(2), np.ones((2, 1)), 0 * identifier.weights[:, :1])
+    assert identified(spark, undecided, ["kalo"]) == [("xx", 0.5, True)]
+
+
+def test_a_long_text_takes_a_few_times_its_size():
+    text = pa.array(["kalo mina " * 2_000_000])
+    tracemalloc.start()
+    ngram_features(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * text.nbytes
+
+
 def test_free_text_in_the_label_column_is_refused(spark):
     labelled = spark.range(MAX_LANGUAGES + 1).selectExpr("string(id) AS lang", "'kalo' AS text")
     with pytest.raises(ValueError, match="different values"):
