@@ -6,6 +6,7 @@ for around the passage. Case, punctuation and spacing do not count.
 
 Documents have `doc_id` and `text`; items have `item_id`, `question` and `answer`. A null text, question or answer is
 empty, and an item of fewer than two words never matches. Repeated items count once, and ids may be null or repeated.
+Other columns are ignored, and an empty table of either kind gives no leaks. A task holds one text whole, however long.
 
 The corpus is never shuffled. The index goes to the tasks in shards of bounded size, with one pass for each shard.
 """
@@ -76,9 +77,13 @@ class Leak(NamedTuple):
 class Matcher:
     """What counts as a leak.
 
-    A passage retrieves an item if it scores `min_score` of what the item's own text would. A word of the item is found
-    if a run of `run_words` words around it is in the document. The item has leaked if `min_overlap` of its question or
-    of its answer is found, and `min_words` words in all; a shorter item must be there whole.
+    A passage retrieves an item if it scores `min_score` of what the item's own text would. Question and answer are
+    then looked for separately, so labels may stand between them: a word is found if a run of `run_words` words around
+    it, or all of a shorter question or answer, is near the passage.
+
+    The item has leaked if `min_overlap` of its question is found, and `min_words` words in all; a shorter item must be
+    there whole. `min_overlap` of the answer will do instead if `min_words` of the question, or all that it has, are
+    found too. So an answer alone is no leak unless the item has no question.
     """
 
     min_score: float = 0.25
@@ -87,11 +92,16 @@ class Matcher:
     run_words: int = 4
 
     def pieces(self, question: bytes, answer: bytes) -> list[np.ndarray]:
-        """The terms to index. Question and answer stand apart if either could leak alone, and are otherwise one."""
+        """The terms to index. A short question or answer says little alone, so it shares its pieces with the other.
+
+        No term spans the two, unless each is a single word. Only such an item must be quoted without a label between.
+        """
         fields = [np.frombuffer(field, np.uint64) for field in (question, answer)]
-        if min(map(len, fields)) < self.min_words:
-            fields = [np.concatenate(fields)]
         terms = [ngram_hashes(field, _TERM_WORDS).view(np.int64) for field in fields]
+        if max(map(len, fields)) < _TERM_WORDS:
+            terms = [ngram_hashes(np.concatenate(fields), _TERM_WORDS).view(np.int64)]
+        elif min(map(len, fields)) < self.min_words:
+            terms = [np.concatenate(terms)]
         return [piece for some in terms if len(some) for piece in np.array_split(some, -(-len(some) // _PIECE_TERMS))]
 
     def leaks(self, strings: pa.Array, shard: Shard) -> Iterator[Leak]:
@@ -124,14 +134,22 @@ class Matcher:
 
     def _verify(self, item: Item, words: np.ndarray) -> tuple[float, float, int, int] | None:
         """The overlaps of question and answer with the words, and the span of the matches; None if that is no leak."""
-        width = min(self.run_words, len(item.words))
-        item_runs, runs = ngram_hashes(item.words, width), ngram_hashes(words, width)
-        found = covered(np.flatnonzero(np.isin(item_runs, runs)), width, len(item.words))
-        question, answer = (part.sum() / max(len(part), 1) for part in np.split(found, [item.n_question]))
-        if max(question, answer) < self.min_overlap or found.sum() < max(min(self.min_words, len(found)), 1):
+        fields = np.split(item.words, [item.n_question])
+        (asked, at_question), (answered, at_answer) = (self._find(field, words) for field in fields)
+        question, answer = (found / max(len(field), 1) for found, field in zip((asked, answered), fields))
+        by_answer = answer >= self.min_overlap and asked >= min(self.min_words, item.n_question)
+        is_enough = asked + answered >= max(min(self.min_words, len(item.words)), 1)
+        if not (is_enough and (question >= self.min_overlap or by_answer)):
             return None
-        places = np.flatnonzero(np.isin(runs, item_runs))
-        return question, answer, places[0], places[-1] + width - places[0]
+        places = np.flatnonzero(at_question | at_answer)
+        return question, answer, places[0], places[-1] + 1 - places[0]
+
+    def _find(self, field: np.ndarray, words: np.ndarray) -> tuple[int, np.ndarray]:
+        """How many words of a question or an answer are found, and which of the document's words they are."""
+        width = max(min(self.run_words, len(field)), 1)
+        own_runs, runs = ngram_hashes(field, width), ngram_hashes(words, width)
+        found = covered(np.flatnonzero(np.isin(own_runs, runs)), width, len(field))
+        return found.sum(), covered(np.flatnonzero(np.isin(runs, own_runs)), width, len(words))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, matcher: Matcher, shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -145,7 +163,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, matcher: Matcher, shard_words:
 
 
 def leak_report(docs: DataFrame, items: DataFrame, matcher: Matcher) -> DataFrame:
-    """For each row: `doc_id`, `contaminated`, its `n_items`, and the id, score and overlaps of the best match."""
+    """For each row: `doc_id`, `contaminated`, its `n_items`, and the id, score and overlaps of the best match.
+
+    That has the most of its question, then of its answer, then the highest score. A tie goes to the greatest `item_id`.
+    """
     figures = ("question_overlap", "answer_overlap", "score")
     best = F.max(F.struct(*figures, "item_id")).alias("best")
     found = find_leaks(docs, items, matcher).groupBy("document").agg(F.count("*").alias("n_items"), best)

@@ -1,11 +1,17 @@
 """Benchmark leaks: retrieval against full scoring, and planted quotes. All items are made up for the tests."""
 
+import itertools
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from siftwell.llm import jobs
 from siftwell.llm.decontamination import Matcher, completion_items, drop_contaminated, find_leaks, leak_report
 from siftwell.llm.wand import BlockMaxIndex
+from tests.brute_force import has_run
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, frame
 
@@ -19,6 +25,8 @@ ITEMS = [
     (None, None, prose(4, 20, "cc")),
     (5, None, None),
     (6, "one", ""),
+    (7, "What is the capital city of Upper Velm?", "Oskarin"),
+    (8, prose(5, 10, "cc"), prose(6, 3, "cc")),
 ]
 
 
@@ -35,7 +43,11 @@ PLANTED = [
     (around(f"{QUESTION} {ANSWER}"), [(1, True, True)]),
     (around(f"{QUESTION} {ANSWER}", before=200_000), [(1, True, True)]),
     (around(f"“{QUESTION}”".upper().replace(" ", ",\n")), [(1, True, False)]),
-    (around(ANSWER), [(1, False, True)]),
+    (around(ANSWER), []),
+    (around(f"{' '.join(QUESTION.split()[-12:])} {ANSWER}"), [(1, False, True)]),
+    (around("Q: What is the capital city of Upper Velm? A: Oskarin"), [(7, True, True)]),
+    (around(f"Question: {prose(5, 10, 'cc')}\nThe right answer: {prose(6, 3, 'cc')}"), [(8, True, True)]),
+    (around("What is the capital city of Upper Velm? Nobody knows."), []),
     (around(reworded(f"{QUESTION} {ANSWER}")), [(1, True, True)]),
     (around(f"{LONG} b"), [(2, True, True)]),
     (f"which moon is blue {prose(4, 20, 'cc')}", [(3, True, False), (None, False, True)]),
@@ -78,6 +90,51 @@ def test_a_quote_is_found_wherever_the_passages_cut_it(spark):
     assert_same_rows(found, [(skip, 1.0, skip, 44) for skip in range(140)])
 
 
+def plain_leaks(items, texts):
+    """For short items and texts of one passage: BM25 of every item against every text, and then the overlaps."""
+    terms = [Counter([*itertools.pairwise(question), *itertools.pairwise(answer)]) for question, answer in items]
+    spread, mean = Counter(term for own in terms for term in own), sum(own.total() for own in terms) / len(terms)
+
+    def weight(term, own):
+        rarity = math.log(1 + (len(terms) - spread[term] + 0.5) / (spread[term] + 0.5))
+        return rarity * own[term] * 2.2 / (own[term] + 1.2 * (0.25 + 0.75 * own.total() / mean))
+
+    def found(field, text):
+        width = min(4, len(field))
+        starts = [start for start in range(len(field) - width + 1) if has_run(text, field[start : start + width])]
+        return len({start + step for start in starts for step in range(width)})
+
+    for (doc_id, text), (item_id, own) in itertools.product(enumerate(texts), enumerate(terms)):
+        question, answer = items[item_id]
+        score = sum(weight(term, own) for term in own.keys() & itertools.pairwise(text))
+        score /= sum(weight(term, own) for term in own)
+        asked, answered = found(question, text), found(answer, text)
+        if score >= 0.25 and 2 * asked >= len(question) and asked + answered >= min(12, len(question + answer)):
+            yield doc_id, item_id, asked / len(question), answered / len(answer), score
+
+
+def test_leaks_equal_a_plain_scoring_and_comparison_of_every_item(spark):
+    chance = random.Random(5)
+
+    def some(least, most):
+        return chance.choices("abcdefghij", k=chance.randint(least, most))
+
+    items = [(some(3, 22), some(1, 8)) for _ in range(40)]
+    quotes = [[*question, *some(0, 2), *answer] for question, answer in items * 4]
+    texts = [some(0, 12) + [word for word in quote if chance.random() > 0.08] + some(0, 12) for quote in quotes]
+    docs = documents(spark, [{"doc_id": n, "text": " ".join(text)} for n, text in enumerate(texts)])
+    table = frame(spark, ITEM_SCHEMA, [(n, *map(" ".join, item)) for n, item in enumerate(items)])
+    figures = ("document.doc_id", "item_id", "question_overlap", "answer_overlap", "score")
+    found, expected = sorted(find_leaks(docs, table, Matcher()).select(*figures).collect()), [*plain_leaks(items, texts)]
+    assert 40 < len(expected) < 160 and np.array(found) == pytest.approx(np.array(expected), abs=1e-4)
+
+
+def test_of_equally_good_items_the_greatest_id_is_reported(spark):
+    items = frame(spark, ITEM_SCHEMA, [(item_id, QUESTION, ANSWER) for item_id in (4, 9, None)])
+    report = leak_report(documents(spark, [{"doc_id": 1, "text": QUESTION}]), items, Matcher())
+    assert report.select("n_items", "item_id").collect() == [(3, 9)]
+
+
 def test_only_the_quoting_rows_go_even_if_ids_are_shared(spark, at_scale):
     leaking = [{"doc_id": 2000, "text": QUESTION}, {"text": QUESTION}, {"text": QUESTION}]
     kept = drop_contaminated(documents(spark, odd_rows() + leaking), frame(spark, ITEM_SCHEMA, ITEMS), Matcher())
