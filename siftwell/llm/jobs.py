@@ -108,8 +108,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Score every document with a model trained on six sevenths of them. `tokenizer_dir` defaults to $TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"give tokenizer_dir, or set TOKENIZER_DIR, to name the folder with {VOCABULARY_FILE}")
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(2, of=7))
-    return score_corpus(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))[0]
+    return score_corpus(docs, os.path.join(folder, VOCABULARY_FILE))[0]
 
 
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,16 @@
 
 The softmax has two levels (Goodman, 2001). Subwords are clustered by what precedes them; the network predicts the next
 subword's class from its context, and the corpus counts give its share within the class. Training is one pass over every
-training token, by local gradient descent in each task, with the tasks' parameters averaged after each round.
+training token, by local gradient descent in groups of texts whose parameters are averaged after each round. A hash of
+its id and text gives a text its round, its group and its place there, so the model does not depend on partitioning.
 
 Beside the model's score stands an add-one unigram score over words, from exact counts, as a yardstick.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.llm.arrays import bounded_slices, offsets_of, owners_of, ranges, scramble, segment_sums
+from siftwell.llm.arrays import bounded_slices, offsets_of, owners_of, ranges, segment_sums
 from siftwell.llm.attention import AttentionNetwork, Chunks
 from siftwell.llm.blocks import Block, corpus_counts, make_blocks, unpack_counts, with_counts
 from siftwell.llm.optimizer import Adam
@@ -28,16 +30,21 @@ from siftwell.sources.scratch import materialize, workspace
 SMALL_NETWORK = AttentionNetwork(n_inputs=2048, width=8, n_outputs=32)
 
 # Texts are hashed into sixteenths. Each round trains on a range of these, with its own learning rate. The first is
-# short, so that the tasks agree on a common solution before they work apart for long.
+# short, so that the groups agree on a common solution before they work apart for long.
 _LOTS = 16
 _ROUNDS = ((range(0, 1), 0.03), (range(1, 5), 0.01), (range(5, _LOTS), 0.004))
 
 _BLOCK_BYTES = 2**23
-_BLOCK_SCHEMA = f"doc_ids array<bigint>, held_out array<boolean>, train_words bigint, n_keys bigint, {ENCODED_SCHEMA}"
+_BLOCK_SCHEMA = f"""doc_ids array<bigint>, hashes binary, held_out array<boolean>, train_words bigint, n_keys bigint,
+    {ENCODED_SCHEMA}"""
 _SCORE_SCHEMA = """doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,
     base_score double, score double, n_subwords bigint"""
 
+# Over all rounds, a group has between so many tokens. Only a corpus for `_FEW_GROUPS` or fewer makes them small.
+_MIN_GROUP_TOKENS, _MAX_GROUP_TOKENS, _FEW_GROUPS = 2**16, 2**21, 32
+
 _WORDS_AT_ONCE = 2**17
+_SUBWORDS_AT_ONCE = 2**18
 _CHUNKS_PER_SEGMENT = 16
 _SEGMENTS_PER_STEP = 64
 _MIN_STEPS = 24
@@ -86,7 +93,8 @@ def score_corpus(
     - `base_score` sums log10((c + 1) / (N + V + 1)) over them, for V distinct training tokens and a token's count c.
 
     A-Z count as lower case. Null is the empty text, which is scored by its end alone, and a null `held_out` is false.
-    Repeated rows all count. With nothing to learn from, the model stays as it was initialized.
+    Repeated rows all count. With nothing to learn from, the model stays as it was initialized. Other columns are
+    ignored, an empty table gives no rows, and a task holds one text whole, however long.
     """
     subwords = Subwords.load(vocabulary_path)
     with workspace(docs.sparkSession) as write:
@@ -98,7 +106,7 @@ def score_corpus(
 
         model = _untrained_model(_context_counts(blocks, subwords.end), network, seed)
         for lots, rate in _ROUNDS:
-            model = _train_round(model, blocks, lots, rate, seed)
+            model = _train_round(model, blocks, n_ends + n_words, lots, rate, seed)
 
         def score(batches: Batches) -> Iterator[Columns]:
             for block in rows_of(batches):
@@ -117,9 +125,10 @@ def _encode(docs: DataFrame, subwords: Subwords) -> DataFrame:
     def encode(rows: pa.RecordBatch) -> Block:
         texts, held_out = EncodedTexts.of(rows["text"], subwords), rows["held_out"].to_pylist()
         sizes = {"train_words": texts.lengths[~np.array(held_out)].sum(), "n_keys": len(texts.keys)}
-        return {"doc_ids": rows["doc_id"].to_pylist(), "held_out": held_out, **sizes, **texts.to_block()}
+        names = {"doc_ids": rows["doc_id"].to_pylist(), "hashes": rows["hash"].to_numpy().tobytes()}
+        return {**names, "held_out": held_out, **sizes, **texts.to_block()}
 
-    rows = docs.select("doc_id", "text", F.expr("held_out <=> true AS held_out"))
+    rows = docs.selectExpr("doc_id", "text", "xxhash64(doc_id, text) AS hash", "held_out <=> true AS held_out")
     return make_blocks(rows, encode, _BLOCK_SCHEMA, _BLOCK_BYTES)
 
 
@@ -144,12 +153,12 @@ def _few_at_a_time(texts: EncodedTexts, numbers: np.ndarray) -> Iterator[np.ndar
     return (numbers[piece] for piece in bounded_slices(texts.lengths[numbers], _WORDS_AT_ONCE))
 
 
-def _training_sequences(batches: Batches, lots: range, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _training_sequences(batches: Batches, lots: range, end: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The hashes, subword ids and lengths of the training texts in these lots."""
     for block in rows_of(batches):
-        texts = EncodedTexts.from_block(block)
-        lot = scramble(block["block"] + np.arange(len(texts.lengths), dtype=np.uint64)) % _LOTS
-        chosen = ~np.array(block["held_out"]) & (lot >= lots.start) & (lot < lots.stop)
-        yield from (texts.sequences(some, end) for some in _few_at_a_time(texts, np.flatnonzero(chosen)))
+        texts, hashes = EncodedTexts.from_block(block), np.frombuffer(block["hashes"], np.int64)
+        chosen = np.flatnonzero(~np.array(block["held_out"]) & np.isin(hashes % _LOTS, lots))
+        yield from ((hashes[some], *texts.sequences(some, end)) for some in _few_at_a_time(texts, chosen))
 
 
 def _context_counts(blocks: DataFrame, end: int) -> np.ndarray:
@@ -158,7 +167,7 @@ def _context_counts(blocks: DataFrame, end: int) -> np.ndarray:
 
     def count(batches: Batches) -> np.ndarray:
         counts = np.zeros(shape)
-        for ids, _ in _training_sequences(batches, range(_LOTS), end):
+        for _, ids, _ in _training_sequences(batches, range(_LOTS), end):
             np.add.at(counts.ravel(), ids * _N_CONTEXTS + np.roll(ids, 1) % _N_CONTEXTS, 1.0)
         return counts
 
@@ -190,22 +199,55 @@ def _cluster(contexts: np.ndarray, n_classes: int, rounds: int = 25) -> np.ndarr
     return classes
 
 
-def _train_round(model: LanguageModel, blocks: DataFrame, lots: range, rate: float, seed: int) -> LanguageModel:
-    """Each task trains a copy on its texts of these lots. The copies are averaged by the tokens that they saw."""
+def _train_round(
+    model: LanguageModel, blocks: DataFrame, n_tokens: int, lots: range, rate: float, seed: int
+) -> LanguageModel:
+    """Each group trains a copy on its texts of these lots. The copies are averaged by the subwords that they saw."""
+    n_groups = max(n_tokens // _MAX_GROUP_TOKENS, min(n_tokens // _MIN_GROUP_TOKENS, _FEW_GROUPS), 1)
+    id_type, end = np.min_scalar_type(model.end), model.end
+
+    def deal(batches: Batches) -> Iterator[Columns]:
+        for hashes, ids, lengths in _training_sequences(batches, lots, end):
+            cells = [some.tobytes() for some in np.split(ids.astype(id_type), np.cumsum(lengths)[:-1])]
+            yield {"group": hashes // _LOTS % n_groups, "hash": hashes, "ids": cells}
 
     def train(batches: Batches) -> np.ndarray:
-        parameters, n_seen, random = model.parameters.copy(), 0, np.random.default_rng(seed)
-        optimizer = Adam(parameters, rate)
-        for ids, lengths in _training_sequences(batches, lots, model.end):
-            for batch in _shuffled_batches(model.chunks(ids, lengths), random):
-                optimizer.step(model.network.gradient(parameters, batch))
-            n_seen += len(ids)
-        return np.append(parameters.astype(np.float64), 1) * n_seen
-
-    total = sum_over_tasks(blocks, train, (len(model.parameters) + 1,))
+        total = np.zeros(len(model.parameters) + 1)
+        for _, rows in itertools.groupby(rows_of(batches), lambda row: row["group"]):
+            parameters, n_seen = _train_copy(model, (np.frombuffer(row["ids"], id_type) for row in rows), rate, seed)
+            # Whole numbers add up to the same in any order.
+            total += np.rint(np.append(parameters.astype(np.float64), 1) * (n_seen * 2.0**36 / n_tokens))
+        return total
+
+    dealt = map_batches(blocks, deal, "group bigint, hash bigint, ids binary").repartition(n_groups, "group")
+    total = sum_over_tasks(dealt.sortWithinPartitions("group", "hash"), train, (len(model.parameters) + 1,), n_groups)
     return replace(model, parameters=(total[:-1] / total[-1]).astype(np.float32)) if total[-1] else model
 
 
+def _train_copy(model: LanguageModel, texts: Iterable[np.ndarray], rate: float, seed: int) -> tuple[np.ndarray, int]:
+    """The parameters after one pass over these closed sequences, and the number of their subwords."""
+    parameters, n_seen, random = model.parameters.copy(), 0, np.random.default_rng(seed)
+    optimizer = Adam(parameters, rate)
+    for some in _gathered(texts):
+        ids = np.concatenate(some)
+        for batch in _shuffled_batches(model.chunks(ids, np.array(list(map(len, some)))), random):
+            optimizer.step(model.network.gradient(parameters, batch))
+        n_seen += len(ids)
+    return parameters, n_seen
+
+
+def _gathered(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    some, size = [], 0
+    for text in texts:
+        if some and size + len(text) > _SUBWORDS_AT_ONCE:
+            yield some
+            some, size = [], 0
+        some.append(text)
+        size += len(text)
+    if some:
+        yield some
+
+
 def _shuffled_batches(chunks: Chunks, random: np.random.Generator) -> Iterator[Chunks]:
     """All chunks once, in shuffled segments, so that each step sees many texts."""
     starts = random.permutation(np.arange(0, len(chunks.opens), _CHUNKS_PER_SEGMENT))

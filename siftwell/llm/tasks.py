@@ -78,8 +78,13 @@ def map_batches(rows: DataFrame, produce: Callable[[Batches], Iterable[Columns]]
     return rows.mapInArrow(run, struct)
 
 
-def sum_over_tasks(rows: DataFrame, summarize: Callable[[Batches], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """Add up one array of this shape from each task. They meet in a tree, so that no process gets all of them."""
+def sum_over_tasks(
+    rows: DataFrame, summarize: Callable[[Batches], np.ndarray], shape: tuple[int, ...], n_tasks: int | None = None
+) -> np.ndarray:
+    """Add up one array of this shape from each task. They meet in a tree, so that no process gets all of them.
+
+    Give `n_tasks` for rows that come from a shuffle, which Spark would otherwise run just to tell their number.
+    """
 
     def add_up(batches: Batches) -> np.ndarray:
         total = np.zeros(shape)
@@ -90,7 +95,7 @@ def sum_over_tasks(rows: DataFrame, summarize: Callable[[Batches], np.ndarray],
     def cell_per_task(source: DataFrame, reduce: Callable[[Batches], np.ndarray]) -> DataFrame:
         return map_batches(source, lambda batches: [{"cell": [pack(reduce(batches), np.float64)]}], "cell binary")
 
-    cells, count = cell_per_task(rows, summarize), rows.rdd.getNumPartitions()
+    cells, count = cell_per_task(rows, summarize), n_tasks or rows.rdd.getNumPartitions()
     while count > _FAN_IN:
         count = -(-count // _FAN_IN)
         cells = cell_per_task(cells.repartition(count), add_up)

@@ -11,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from siftwell.llm.attention import STRIDE, AttentionNetwork, Chunks
-from siftwell.llm.jobs import VOCABULARY_FILE
+from siftwell.llm.jobs import VOCABULARY_FILE, language_model_scores
 from siftwell.llm.language_model import score_corpus
 from siftwell.llm.optimizer import Adam
 from siftwell.llm.subwords import EncodedTexts, Subwords
 from tests.llm.corpus import ODD_TEXTS, documents, lowered_words, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, column
 
 NETWORK = AttentionNetwork(n_inputs=6, width=8, n_outputs=6)
 ROWS = [{"doc_id": n, "text": prose(n, 300, "aa" if n % 2 else "bb")} for n in range(200)] + odd_rows()
@@ -107,6 +107,19 @@ def test_a_score_depends_on_its_text_alone(trained, subwords):
     assert [row.score for row in rows if row.doc_id == 14] == [pytest.approx(alone, rel=1e-5)]
 
 
+def test_the_model_depends_neither_on_partitions_nor_on_the_held_out_rows(spark, trained, vocabulary):
+    learned = documents(spark, ROWS[::-1]).where("NOT doc_id % 7 <=> 0").withColumn("held_out", F.lit(False))
+    scores, model = score_corpus(learned.repartition(32), vocabulary)
+    assert np.array_equal(model.parameters, trained[1].parameters)
+    assert column(scores, "score") == pytest.approx(column(trained[0].where("NOT held_out"), "score"), rel=1e-5)
+
+
+def test_a_missing_vocabulary_folder_is_named(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        language_model_scores(spark, "unread")
+
+
 def test_new_text_is_likelier_than_its_garbled_forms(trained, subwords):
     first, second = prose(900, 300, "aa").split(), prose(901, 300, "bb").split()
     interleaved = [word for pair in zip(first, second) for word in pair]
