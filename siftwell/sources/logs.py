@@ -8,51 +8,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.sources.journal import Journal
+from siftwell.sources.scratch import cached
 from siftwell.sources.table import Table
 
 MAX_FILES_PER_BATCH = 10_000
 
 _MIN_SEGMENT_ROWS = 5_000
 # Tells a file from all others, and from a later one of the same name.
-_FILE_VERSION = (
-    "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time))"
-)
+_FILE_VERSION = ["file_path", "file_size", "file_modification_time"]
 
 
 def follow(spark: SparkSession, folder: str, schema: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """Stream the files that are in a folder, and those that arrive in it later."""
+    """Stream the files that are in a folder, and those that arrive in it later. Spark reads each name only once."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(spark: SparkSession, path: str, schema: str, work_dir: str, batches: int) -> DataFrame:
     """Stream all that a log holds now, in about `batches` batches, or in more if it is very large.
 
-    A file is the least that a stream can take. So a log that begins with too few files is read through segments under
-    `work_dir`, and every call cuts the files that have come or changed since the last one. Any other log is read where
-    it lies. A stream's position belongs to one path, so the first choice holds. Every event comes at least once.
+    Every event comes at least once: a file is read when it is new, and again if its size or time has changed since the
+    last call. A stream takes only whole files, and each name once. So changed files are first cut into segments under
+    `work_dir`, as are all files of a log that began with too few. The others are read where they lie.
     """
     log, choice = spark.read.schema(schema).parquet(path), Journal(spark, f"{work_dir}/_choice")
-    files = len(log.inputFiles())
     if not choice.last():
-        choice.add(in_place=files >= batches)
-    if choice.last()["in_place"]:
-        # A stream takes a single file only in the form of a pattern.
-        parent, slash, name = path.rstrip("/").rpartition("/")
-        pattern = f"{parent}{slash}{{{name}}}"
-    else:
-        segments = Table(spark, work_dir)
-        _cut_new_files(log, segments, batches)
-        pattern, files = segments.folder_pattern(), len(segments.read().inputFiles())
-    return follow(spark, pattern, schema, min(MAX_FILES_PER_BATCH, max(1, math.ceil(files / batches))))
+        choice.add(in_place=len(log.inputFiles()) >= batches)
+    in_place = choice.last()["in_place"]
+
+    segments, known = Table(spark, work_dir), Table(spark, f"{work_dir}/files")
+    with cached(_changed_files(spark, path, known)) as changed:
+        uncut = [file.file_path for file in changed.where(F.col("replaced") | (not in_place)).collect()]
+        events = log.where(F.col("_metadata.file_path").isin(uncut))
+        if uncut and (count := events.count()):
+            segments.append(events, options={"maxRecordsPerFile": _segment_rows(spark, count, batches)})
+        known.append(changed.select(_FILE_VERSION))
+
+    cut = _in_batches(spark, segments.folder_pattern(), schema, segments.appended(), batches)
+    # A stream takes a single file only in the form of a pattern.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return cut.union(_in_batches(spark, f"{parent}{slash}{{{name}}}", schema, log, batches)) if in_place else cut
 
 
-def _cut_new_files(log: DataFrame, segments: Table, batches: int) -> None:
-    cut = [version for noted in segments.append_properties() for version in noted["files"]]
-    new = log.where(~F.expr(_FILE_VERSION).isin(cut))
-    sizes = dict(new.groupBy(F.expr(_FILE_VERSION)).count().collect())
-    if sizes or not segments.exists():
-        options = {"maxRecordsPerFile": _segment_rows(log.sparkSession, sum(sizes.values()), batches)}
-        segments.append(new, options=options, properties={"files": sorted(sizes)})
+def _changed_files(spark: SparkSession, path: str, known: Table) -> DataFrame:
+    """The versions of files that are not known yet, and whether each `replaced` another. No file is opened."""
+    files = spark.read.format("binaryFile").load(path).select(*(f"_metadata.{name}" for name in _FILE_VERSION))
+    if not known.exists():
+        return files.withColumn("replaced", F.lit(False))
+    paths = known.read().select("file_path", F.lit(True).alias("replaced")).distinct()
+    return files.join(known.read(), _FILE_VERSION, "left_anti").join(paths, "file_path", "left")
+
+
+def _in_batches(spark: SparkSession, pattern: str, schema: str, present: DataFrame | None, batches: int) -> DataFrame:
+    files = 0 if present is None else len(present.inputFiles())
+    return follow(spark, pattern, schema, min(MAX_FILES_PER_BATCH, max(1, math.ceil(files / batches))))
 
 
 def _segment_rows(spark: SparkSession, rows: int, batches: int) -> int:
