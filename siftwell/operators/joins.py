@@ -25,11 +25,12 @@ def skew_safe_join(
 
     A side that passes the size check is broadcast, so the rows do not move. If instead the rows pass it, their keys are
     broadcast, so only the part of the side that they need moves. Otherwise the hot keys are salted by a hash of the
-    `spread_by` columns, which a retried task computes the same.
+    `spread_by` columns, which a retried task computes the same. A stream cannot be searched for hot keys beforehand, so
+    all its keys are salted.
     """
     if fits_broadcast(side):
         return rows.join(F.broadcast(side), list(on), how)
-    if fits_broadcast(rows):
+    if not rows.isStreaming and fits_broadcast(rows):
         return rows.join(side.join(F.broadcast(rows.select(*on).distinct()), list(on), "left_semi"), list(on), how)
     return _salted_join(rows, side, on, spread_by, how)
 
@@ -39,12 +40,15 @@ def _salted_join(rows: DataFrame, side: DataFrame, on: Sequence[str], spread_by:
 
     Rows that take more than a scan to make are written down first, so that no join or text filter runs twice.
     """
-    rows = rows if is_plain_scan(rows) else materialize(rows)
-    key = F.xxhash64(*on)
-    sample = rows.select(key.alias("key")).sample(min(1.0, _SAMPLED_TASKS / max(scan_tasks(rows), 1)), seed=0)
-    hot_keys = sample.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    if rows.isStreaming:
+        is_hot = F.lit(True)
+    else:
+        rows = rows if is_plain_scan(rows) else materialize(rows)
+        share = min(1.0, _SAMPLED_TASKS / max(scan_tasks(rows), 1))
+        sample = rows.select(F.xxhash64(*on).alias("key")).sample(share, seed=0)
+        hot_keys = sample.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+        is_hot = F.expr(f"_key_hash IN ({', '.join(f'{hashed}L' for hashed in hot_keys)})" if hot_keys else "false")
     salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    is_hot = F.expr(f"_key_hash IN ({', '.join(f'{hashed}L' for hashed in hot_keys)})" if hot_keys else "false")
     side_key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
 
     salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)

@@ -9,6 +9,8 @@ document within each task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,14 @@ from siftwell.operators.evaluation import evaluate_once
 from siftwell.schema import Field, Index
 
 REASON = "reason"
+BEFORE = "_before"
+# The `seq` of what was there from the start.
+INITIAL_SEQ = -(2**63)
 
-_BEFORE_ANY_EVENT = f"{-(2**63)}L"
+_BEFORE_ANY_EVENT = f"{INITIAL_SEQ}L"
 
 
-def _tracked(index: Index) -> dict[str, Field]:
+def stamped_fields(index: Index) -> dict[str, Field]:
     """The fields that events can set, by the name of the column that holds the `seq` of their value."""
     return {f"_seq_{place}": field for place, field in enumerate(index.fields) if field.column != index.id_column}
 
@@ -31,7 +36,7 @@ def _tracked(index: Index) -> dict[str, Field]:
 def initial_patches(documents: DataFrame, index: Index) -> DataFrame:
     """Typed documents as patches that every event overrides."""
     columns = [f"`{index.id_column}`", f"{_BEFORE_ANY_EVENT} AS _written", "CAST(NULL AS BIGINT) AS _removed"]
-    for stamp, field in _tracked(index).items():
+    for stamp, field in stamped_fields(index).items():
         columns += [f"`{field.column}`", f"{_BEFORE_ANY_EVENT} AS {stamp}"]
     return documents.selectExpr(*columns)
 
@@ -43,9 +48,14 @@ def read_events(changes: DataFrame, index: Index, strict: bool) -> DataFrame:
     that it names, and creates the document if it names one or is an insert. An unreadable payload rejects the event.
     So does a faulty value if `strict` is set; otherwise text that does not parse sets null. Works on streams too.
     """
-    fields = _tracked(index)
+    return decode_events(with_values(changes.where(F.col("entity") == index.name)), index, strict)
+
+
+def decode_events(parsed: DataFrame, index: Index, strict: bool) -> DataFrame:
+    """`read_events` for events `with_values` that are all meant for this index."""
+    fields = stamped_fields(index)
     values = {f"_value{stamp}": decoding.from_text(field, text_of(field.name)) for stamp, field in fields.items()}
-    events = with_values(changes.where(F.col("entity") == index.name)).withColumns(values)
+    events = parsed.withColumns(values)
 
     removes = is_delete()
     if index.drops_soft_deleted:
@@ -68,34 +78,68 @@ def read_events(changes: DataFrame, index: Index, strict: bool) -> DataFrame:
     )
 
 
+def is_accepted() -> Column:
+    """Whether a row of the result of `read_events` is a patch."""
+    return F.isnull(f"_event.{REASON}")
+
+
 def accepted_patches(events: DataFrame) -> DataFrame:
     """The patches among the result of `read_events`."""
-    return events.where(f"_event.{REASON} IS NULL").drop("_event")
+    return events.where(is_accepted()).drop("_event")
 
 
 def rejected_events(events: DataFrame, index: Index) -> DataFrame:
     """The rejected ones among the result of `read_events`: the id, `seq`, `op`, `payload` and `reason`."""
-    return events.where(f"_event.{REASON} IS NOT NULL").select(index.id_column, "_event.*")
+    return events.where(~is_accepted()).select(index.id_column, "_event.*")
 
 
-def merge_patches(stored: DataFrame, new: DataFrame, index: Index) -> DataFrame:
-    """One merged patch for each document that `new` touches.
+def combine_patches(patches: DataFrame, index: Index, also_by: Sequence[str] = (), **figures: str) -> DataFrame:
+    """One merged patch for each document, with further aggregates in SQL. Works on streams too.
 
-    A removed document keeps a patch, which stops older events from bringing it back.
+    A removed document keeps a patch without values, which stops older events from bringing it back.
     """
-    patches = stored.selectExpr("*", "false AS _touched").unionByName(new.selectExpr("*", "true AS _touched"))
-    latest = ["bool_or(_touched) AS _touched", "max(_written) AS _written", "max(_removed) AS _removed"]
+    latest = ["max(_written) AS _written", "max(_removed) AS _removed"]
     surviving = [f"`{index.id_column}`", "_written", "_removed"]
-    for stamp, field in _tracked(index).items():
-        name = f"`{field.column}`"
-        latest += [f"max_by({name}, {stamp}) AS {name}", f"max({stamp}) AS {stamp}"]
-        surviving += [f"IF({stamp} <= _removed, NULL, {kept}) AS {kept}" for kept in (name, stamp)]
-    return patches.groupBy(index.id_column).agg(*map(F.expr, latest)).where("_touched").selectExpr(*surviving)
+    for stamp, field in stamped_fields(index).items():
+        name, decided_at = f"`{field.column}`", f"greatest({stamp}, _removed)"
+        latest += [f"max_by(IF({stamp} <= _removed, NULL, {name}), {decided_at}) AS {name}", f"max({stamp}) AS {stamp}"]
+        surviving += [name, f"IF({stamp} <= _removed, NULL, {stamp}) AS {stamp}"]
+    latest += [f"{sql} AS {name}" for name, sql in figures.items()]
+    return patches.groupBy(index.id_column, *also_by).agg(*map(F.expr, latest)).selectExpr(*surviving, *figures)
+
+
+def merge_patches(stored: DataFrame, new: DataFrame, index: Index) -> DataFrame:
+    """One merged patch for each document that `new` touches."""
+    patches = stored.selectExpr("*", "false AS _touched").unionByName(new.selectExpr("*", "true AS _touched"))
+    return combine_patches(patches, index, _touched="bool_or(_touched)").where("_touched").drop("_touched")
+
+
+def revised_patches(stored: DataFrame, events: DataFrame, index: Index, with_before: bool = False) -> DataFrame:
+    """The merged patches that differ from their newest stored version, and each rejected event once.
+
+    `events` come from `read_events`, and the result is split in the same way. With `with_before`, the column `BEFORE`
+    has that stored version, for `earlier_patches`. Works on streams too.
+    """
+    fields = stamped_fields(index)
+    # Merging never lowers a `seq` except by a later removal, so the newest version has the greatest of these.
+    version = ["_removed", "_written", *fields]
+    values = [field.column for field in fields.values() if with_before]
+    known = stored.withColumn(BEFORE, F.struct(*version, *values))
+    new = events.withColumn("_event", F.when(~is_accepted(), F.col("_event")))
+    both = known.unionByName(new.withColumn("_rejected", F.col("_event.seq")), allowMissingColumns=True)
+    merged = combine_patches(both, index, ["_rejected"], **{BEFORE: f"max({BEFORE})", "_event": "max(_event)"})
+    revised = merged.where(" OR ".join(f"NOT {name} <=> {BEFORE}.{name}" for name in version))
+    return revised if with_before else revised.drop(BEFORE)
+
+
+def earlier_patches(revised: DataFrame, index: Index) -> DataFrame:
+    """What these `revised_patches` replace."""
+    return revised.select(index.id_column, f"{BEFORE}.*")
 
 
 def patched_documents(merged: DataFrame, index: Index) -> DataFrame:
     """The documents that merged patches describe, with `last_seq`, the last event that set one of their fields."""
-    fields = _tracked(index)
+    fields = stamped_fields(index)
     return merged.where("_written IS NOT NULL AND (_removed IS NULL OR _written > _removed)").select(
         index.id_column, *(field.column for field in fields.values()), _last_event(list(fields)).alias("last_seq")
     )

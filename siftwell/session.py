@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # A job compiles more classes than the default cache holds, so every stream batch would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream has a session of its own, for which the executors would compile all classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,3 +24,13 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("siftwell").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session that has these settings, so that other jobs never see them."""
+    spark = rows.sparkSession
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        own.conf.set(name, value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(own._jsparkSession, rows._jdf.queryExecution().analyzed()), own)

@@ -6,7 +6,9 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from siftwell.operators.joins import join_rules
 from siftwell.sources.scratch import materialize
 from siftwell.sources.sizes import fits_broadcast, rules_fit_broadcast, scan_tasks
 from siftwell.sources.table import PART, Table, in_parts, union_of_present
@@ -55,6 +57,10 @@ class KeyedTable:
         """Whether anything has been written."""
         return self._table.exists()
 
+    def has(self, label: str | None) -> bool:
+        """Whether a write with this label is complete."""
+        return self._table.has(label)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> KeyedTable:
         """Make these rows the whole table."""
         n_parts = _parts_for(rows)
@@ -105,6 +111,16 @@ class KeyedTable:
         found = (self._filtered(rows, wanted, "left_semi") for rows in self._stored(self.parts_of(wanted)))
         return _unstamped(union_of_present(self._table.path, *found))
 
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose last key column has one of its values in a written table. Only their parts are read."""
+        last = self.key[-1:]
+        return join_rules(self.read(self.parts_of(wanted)), wanted.select(last), last, self.key, "left_semi")
+
+    def follow(self, schema: StructType) -> DataFrame:
+        """A stream of every version of every row, as it is written. The table must not delete keys."""
+        reader = self._table.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+        return reader.parquet(self._table.folder_pattern())
+
     def written(self, label: str) -> DataFrame:
         """The rows of one labelled write."""
         return _unstamped(self._table.written(label))
@@ -120,6 +136,13 @@ class KeyedTable:
         """The parts that these keys belong to."""
         return _listed(keys.select(self.part()))
 
+    def parts_under(self, prefix: str) -> range | None:
+        """The parts of the keys that start like this; None if any part may have some, as the prefix has no colon."""
+        if ":" not in prefix:
+            return None
+        first = self._table.spark.range(1).select(F.lit(prefix).alias(self.key[-1])).select(self.part(1)).first()[0]
+        return range(first, first + self.n_parts)
+
     def _stored(self, parts: Collection[int] | None) -> list[DataFrame | None]:
         both = (self._table.base(), self._table.appended())
         return [rows if rows is None or parts is None else rows.where(in_parts(parts)) for rows in both]

@@ -41,10 +41,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "intermediate"))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A `scratch_folder` that goes with the block."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `materialize` for large steps. Each frees its shuffle files when done, and all tables go with the block."""
-    folder = scratch_folder(spark, "workspace")
 
     def write(rows: DataFrame) -> DataFrame:
         before = spark.conf.get(_SHUFFLE_CLEANUP)
@@ -54,11 +64,8 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         finally:
             spark.conf.set(_SHUFFLE_CLEANUP, before)
 
-    try:
+    with temporary_folder(spark, "workspace") as folder:
         yield write
-    finally:
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _write_and_read(rows: DataFrame, folder: str, **options: str) -> DataFrame:

@@ -10,16 +10,19 @@ from siftwell.functions.text import token_set
 from siftwell.operators import changes
 from siftwell.operators.saved.words import having_all_words, wanted_words
 from siftwell.schema import Index
-from siftwell.sources.keyed_table import KeyedTable
+from siftwell.sources.table import Table
 from siftwell.streaming.consumer import Consumer
 from siftwell.streaming.ledger import Ledger
 
+# After so many batches, their alerts are added up for good.
+_COMPACT_AFTER = 200
+
 
 class SearchAlerts(Consumer):
     """Keeps one alert per search and document: `first_seq`, the first matching event, and `events`, their number.
 
     An event matches a search if the text fields in its own payload have all words of the search's `query_text`.
-    Later edits and deletes do not withdraw an alert.
+    Later edits and deletes do not withdraw an alert. A batch only appends its own alerts, and reading adds them up.
     """
 
     def __init__(self, spark: SparkSession, path: str, index: Index, searches: DataFrame) -> None:
@@ -27,11 +30,11 @@ class SearchAlerts(Consumer):
         self._index = index
         self._searches = wanted_words(searches, token_set("query_text"))
         self._texts = Ledger(spark, f"{path}/texts", "seq")
-        self._alerts = KeyedTable(spark, f"{path}/alerts", ["search_id", index.id_column])
+        self._alerts = Table(spark, f"{path}/alerts")
 
     def read(self) -> DataFrame:
         """The alerts so far."""
-        return self._alerts.read()
+        return self._added_up(self._alerts.read())
 
     def prepare(self, events: DataFrame) -> DataFrame:
         index = self._index
@@ -43,12 +46,12 @@ class SearchAlerts(Consumer):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self._texts.admit(batch, label)
-        key = self._alerts.key
+        if len(self._alerts.append_properties()) >= _COMPACT_AFTER:
+            self._alerts.replace(self.read())
         texts = self._texts.written(label).withColumn("text", token_set("text"))
-        facts = having_all_words(texts, "text", "seq", self._searches).selectExpr(*key, "seq", "1 AS new", "0L AS old")
-        if self._alerts.exists():
-            earlier = self._alerts.versions_of(facts)
-            facts = facts.unionByName(earlier.selectExpr(*key, "first_seq AS seq", "0 AS new", "events AS old"))
-        # An alert's count only ever rises, so the greatest one among its versions is the current one.
-        merged = facts.groupBy(*key).agg(*map(F.expr, ["min(seq) AS first_seq", "sum(new) AS new", "max(old) AS old"]))
-        self._alerts.upsert(merged.where("new > 0").selectExpr(*key, "first_seq", "old + new AS events"), label)
+        matches = having_all_words(texts, "text", "seq", self._searches)
+        self._alerts.append(self._added_up(matches.selectExpr("*", "seq AS first_seq", "1 AS events")), label)
+
+    def _added_up(self, alerts: DataFrame) -> DataFrame:
+        figures = (F.min("first_seq").alias("first_seq"), F.sum("events").alias("events"))
+        return alerts.groupBy("search_id", self._index.id_column).agg(*figures)

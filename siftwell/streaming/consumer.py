@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 class Consumer(ABC):
@@ -15,6 +15,7 @@ class Consumer(ABC):
 
     def __init__(self, path: str) -> None:
         self.path = path
+        self._position = f"{path}/position"
 
     def prepare(self, events: DataFrame) -> DataFrame:
         """The work that needs no other rows. It is part of the stream's own plan, so its filters reach the source."""
@@ -28,12 +29,13 @@ class Consumer(ABC):
         """Apply events that come as a plain DataFrame, such as a periodic load.
 
         Events that were applied before change nothing. A `label` must name this very load, as a known one is skipped.
+        A load that failed midway is finished by repeating it under its label.
         """
-        self.write_batch(self.prepare(events), label or f"load-{uuid.uuid4().hex}")
+        self._load(self.prepare(events), label or f"load-{uuid.uuid4().hex}")
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Consume a stream in the background, from where the last run stopped. `trigger` is as for `writeStream`."""
-        writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.path}/position")
+        writer = self._writer(self.prepare(stream)).option("checkpointLocation", self._position)
         writer = writer.foreachBatch(lambda batch, number: self.write_batch(batch, f"batch-{number}"))
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -44,3 +46,9 @@ class Consumer(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _load(self, prepared: DataFrame, label: str) -> None:
+        self.write_batch(prepared, label)
+
+    def _writer(self, prepared: DataFrame) -> DataStreamWriter:
+        return prepared.writeStream

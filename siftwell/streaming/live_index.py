@@ -6,6 +6,7 @@ import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from siftwell.operators import patches
 from siftwell.operators.collection import Collection
@@ -14,53 +15,57 @@ from siftwell.operators.steps import Report
 from siftwell.plans.aggregation import Aggregation, Step
 from siftwell.schema import Index
 from siftwell.sources.keyed_table import KeyedTable
-from siftwell.sources.scratch import cached
 from siftwell.sources.table import PART, Table
-from siftwell.streaming.consumer import Consumer
+from siftwell.streaming.keyed_state import StatefulConsumer
 
 _SEED = "seed"
 
 
-class LiveIndex(Consumer):
+class LiveIndex(StatefulConsumer):
     """The documents of one entity, changed column by column. `siftwell.operators.patches` has the rules.
 
-    A batch is merged with the stored state of just the documents that it touches, and only those are written. With
-    `strict`, an event with a faulty value is rejected whole, and all rejected events go to `quarantine`.
+    A batch is merged with the state of just the documents that it touches, and only those are written. With `strict`,
+    an event with a faulty value is rejected whole, and all rejected events go to `quarantine`.
     """
 
     def __init__(self, spark: SparkSession, path: str, index: Index, strict: bool = False) -> None:
-        super().__init__(path)
+        super().__init__(spark, path, KeyedTable(spark, f"{path}/index", [index.id_column]))
         self.index = index
         self._strict = strict
-        self._state = KeyedTable(spark, f"{path}/index", [index.id_column])
         self._quarantine = Table(spark, f"{path}/quarantine")
 
     def seed(self, documents: DataFrame) -> None:
         """Write the typed documents that exist before any event. A later call changes nothing."""
-        self._state.replace(patches.initial_patches(documents, self.index), _SEED)
+        self._table.replace(patches.initial_patches(documents, self.index), _SEED)
 
     def documents(self) -> DataFrame:
         """The current documents: the id, the fields and `last_seq`."""
-        return patches.patched_documents(self._state.read(), self.index)
+        return patches.patched_documents(self._table.read(), self.index)
 
     def quarantine(self) -> DataFrame:
         """The rejected events of a strict index, each once and with its `reason`."""
-        return self._quarantine.read().distinct()
+        if self._quarantine.exists():
+            return self._quarantine.read().distinct()
+        evidence = ["bigint(NULL) AS seq", *(f"string(NULL) AS {name}" for name in ("op", "payload", patches.REASON))]
+        return self._table.read().selectExpr(f"`{self.index.id_column}`", *evidence).limit(0)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return patches.read_events(events, self.index, self._strict)
+        decoded = patches.read_events(events, self.index, self._strict)
+        return decoded if self._strict else decoded.where(patches.is_accepted())
 
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            if self._strict:
-                self._quarantine.append(patches.rejected_events(batch, self.index), label)
-            accepted = patches.accepted_patches(batch)
-            # Superseded versions lose the merge anyway, so they need not be sorted out first.
-            stored = self._state.versions_of(accepted) if self._state.exists() else accepted.limit(0)
-            self._state.upsert(patches.merge_patches(stored, accepted, self.index), label)
+    def revise(self, stored: DataFrame, prepared: DataFrame) -> DataFrame:
+        return patches.revised_patches(stored, prepared, self.index, self.needs_before)
+
+    def _row_schema(self, prepared: DataFrame) -> StructType:
+        return patches.accepted_patches(prepared).schema
+
+    def _write_revised(self, revised: DataFrame, label: str) -> None:
+        if self._strict:
+            self._quarantine.append(patches.rejected_events(revised, self.index), label)
+        self._table.upsert(patches.accepted_patches(revised).drop(patches.BEFORE), label)
 
     def _written_documents(self, label: str) -> DataFrame:
-        return patches.patched_documents(self._state.written(label), self.index)
+        return patches.patched_documents(self._table.written(label), self.index)
 
 
 class DerivedTable(LiveIndex):
@@ -73,23 +78,28 @@ class DerivedTable(LiveIndex):
     def __init__(self, spark: SparkSession, path: str, index: Index, derive: Callable[[DataFrame], DataFrame]) -> None:
         super().__init__(spark, path, index)
         self._derive = derive
-        self._table = KeyedTable(spark, f"{path}/derived", [index.id_column])
+        self._derived = KeyedTable(spark, f"{path}/derived", [index.id_column])
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._table.read()
+        return self._derived.read()
 
     def seed(self, documents: DataFrame) -> None:
         super().seed(documents)
-        self._table.replace(self._derive(self._written_documents(_SEED)), _SEED)
+        self._derived.replace(self._derive(self._written_documents(_SEED)), _SEED)
 
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        super().write_batch(batch, label)
-        self._table.upsert(self._derive(self._written_documents(label)), label, cleared=self._state.written(label))
+    def _write_revised(self, revised: DataFrame, label: str) -> None:
+        super()._write_revised(revised, label)
+        self._derived.upsert(self._derive(self._written_documents(label)), label, cleared=self._table.written(label))
 
 
 class LiveSearchIndex(LiveIndex):
-    """An `inverted` index that can be searched after every batch. A batch adds only its own documents' postings."""
+    """An `inverted` index that can be searched after every batch.
+
+    A batch adds only its own documents' postings, and corrects the statistics by what their texts were and now are.
+    """
+
+    needs_before = True
 
     def __init__(self, spark: SparkSession, path: str, index: Index) -> None:
         super().__init__(spark, path, index)
@@ -99,9 +109,11 @@ class LiveSearchIndex(LiveIndex):
         super().seed(documents)
         self.inverted.build(self._written_documents(_SEED), _SEED)
 
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        super().write_batch(batch, label)
-        self.inverted.update(self._written_documents(label), self._state.written(label), label)
+    def _write_revised(self, revised: DataFrame, label: str) -> None:
+        # The table comes last. Until it has the batch, a repeated load still finds what the batch replaces.
+        versions = (revised, patches.earlier_patches(revised, self.index))
+        self.inverted.update(*(patches.patched_documents(rows, self.index) for rows in versions), label)
+        super()._write_revised(revised, label)
 
 
 class LiveAggregate(LiveIndex):
@@ -122,18 +134,18 @@ class LiveAggregate(LiveIndex):
         """The result as of the last batch, or of the seed if there has been none."""
         return self._result.read() if self._result.exists() else self._from_all_rows()
 
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        super().write_batch(batch, label)
-        split = self._aggregation.split(PART) if self._state.n_parts > 1 else None
+    def _write_revised(self, revised: DataFrame, label: str) -> None:
+        super()._write_revised(revised, label)
+        split = self._aggregation.split(PART) if self._table.n_parts > 1 else None
         self._result.replace(self._merged(*split, label) if split else self._from_all_rows(), label)
 
     def _from_all_rows(self) -> DataFrame:
         return Collection(self.index, self.documents()).aggregate(self._aggregation)
 
     def _merged(self, by_part: Aggregation, rest: Sequence[Step], label: str) -> DataFrame:
-        layout = {"n_parts": self._state.n_parts}
+        layout = {"n_parts": self._table.n_parts}
         if self._partials.properties() == layout:
-            touched = self._state.parts_of(self._state.written(label))
+            touched = self._table.parts_of(self._table.written(label))
             self._partials.replace_parts(self._compute(by_part, touched), touched, label)
         else:
             self._partials.replace(self._compute(by_part), label, partition_by=[PART], properties=layout)
@@ -141,5 +153,5 @@ class LiveAggregate(LiveIndex):
         return functools.reduce(Report.after, rest, Report(partials, [PART], partials.columns)).all_rows()
 
     def _compute(self, aggregation: Aggregation, parts: Sequence[int] | None = None) -> DataFrame:
-        rows = patches.patched_documents(self._state.read(parts), self.index)
-        return Collection(self.index, rows.select("*", self._state.part())).aggregate(aggregation)
+        rows = patches.patched_documents(self._table.read(parts), self.index)
+        return Collection(self.index, rows.select("*", self._table.part())).aggregate(aggregation)

@@ -11,39 +11,38 @@ from siftwell.functions.flat import PAIRS, sent_number
 from siftwell.operators.changes import VALUES, is_delete, soft_deletes, with_values
 from siftwell.operators.evaluation import evaluate_once
 from siftwell.operators.joins import join_rules
-from siftwell.operators.net_writes import net_writes
+from siftwell.operators.patches import INITIAL_SEQ
 from siftwell.schema import DOC_KEY
 from siftwell.sources.keyed_table import KeyedTable
-from siftwell.sources.scratch import cached
-from siftwell.streaming.consumer import Consumer
+from siftwell.streaming.keyed_state import StatefulConsumer
 
-_BEFORE_ANY_EVENT = f"{-(2**63)}L"
-
-# A stored document as the writes that would make it: its last one, its last delete, and one for each field.
-_AS_WRITES = """inline(filter(concat(
-    array(
-        named_struct('seq', last_write, 'removes', last_write <=> last_delete, 'pairs', array()),
-        named_struct('seq', last_delete, 'removes', true, 'pairs', array())),
-    transform(fields, f -> named_struct('seq', f.written_by, 'removes', false, 'pairs', array(struct(f.name, f.value))))
-), write -> write.seq IS NOT NULL))"""
+_ROW_SCHEMA = f"""{DOC_KEY} string, last_write bigint, last_delete bigint,
+    fields array<struct<name:string,value:string,written_by:bigint>>"""
+# Every change to a document makes this greater.
+_VERSION = "named_struct('deleted', last_delete, 'written', last_write, 'fields', sort_array(fields.written_by, false))"
+_NOT_SET_SINCE = """filter(nvl(_stored.fields, array()),
+    old -> NOT exists(_set, new -> new.name = old.name AND new.written_by > old.written_by))"""
+_SURVIVING = """filter(concat(_kept, filter(_set, new -> NOT array_contains(_kept.name, new.name))),
+    field -> last_delete IS NULL OR field.written_by > last_delete)"""
 
 Encoders = Mapping[str, Callable[[Column], Column]]
 
 
-class LiveStore(Consumer):
+class LiveStore(StatefulConsumer):
     """Applies each event to the index that is named after its entity in a table of definitions.
 
     A delete removes the document, as does a soft delete by the column `flag` if the index lacks that field. Any other
     event with a readable payload sets the indexed fields that it names, and the field `id` if it names one or is an
     insert. Values are stored as sent, but for numeric fields (see `sent_number`) and those with one of the `encoders`.
 
-    Every field remembers the event that set it, so the order and repeats of events do not matter.
+    Every field remembers the event that set it, so the order and repeats of events do not matter. The stream's state
+    has a place for each field of a definition, so changed definitions need a new `path`.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, definitions: DataFrame, encoders: Encoders, flag: str = "soft_delete"
     ) -> None:
-        super().__init__(path)
+        super().__init__(spark, path, KeyedTable(spark, f"{path}/documents", [DOC_KEY]))
         self._rules = definitions.selectExpr(
             "index_name AS entity",
             "key_prefix",
@@ -52,43 +51,59 @@ class LiveStore(Consumer):
         )
         self._encoders = encoders
         self._flag = flag
-        self._state = KeyedTable(spark, f"{path}/documents", [DOC_KEY])
 
     def seed(self, store: DataFrame) -> None:
         """Write the flat documents that exist before any event. A later call changes nothing."""
-        fields = f"transform({PAIRS}, pair -> struct(pair.name, pair.value, {_BEFORE_ANY_EVENT} AS written_by))"
-        stamps = [f"{_BEFORE_ANY_EVENT} AS last_write", "bigint(NULL) AS last_delete", f"{fields} AS fields"]
-        self._state.replace(store.selectExpr(DOC_KEY, *stamps), "seed")
+        fields = f"transform({PAIRS}, pair -> struct(pair.name, pair.value, {INITIAL_SEQ}L AS written_by))"
+        stamps = [f"{INITIAL_SEQ}L AS last_write", "bigint(NULL) AS last_delete", f"{fields} AS fields"]
+        self._table.replace(store.selectExpr(DOC_KEY, *stamps), "seed")
 
     def documents(self) -> DataFrame:
         """The current documents, as `doc_key` and `pairs`."""
-        present = self._state.read().where("NOT last_write <=> last_delete")
+        present = self._table.read().where("NOT last_write <=> last_delete")
         return present.select(DOC_KEY, F.arrays_zip("fields.name", "fields.value").alias(PAIRS))
 
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        with cached(self._writes(batch)) as writes:
-            every, keys = writes, writes.select(DOC_KEY).distinct()
-            if self._state.exists():
-                stored = self._state.versions_of(keys).join(keys, DOC_KEY, "left_semi")
-                every = writes.unionByName(stored.selectExpr(DOC_KEY, _AS_WRITES))
-            net = net_writes(every, [DOC_KEY], "seq", F.col("removes"), F.col(PAIRS))
-            self._state.upsert(net.drop("writes"), label)
-
-    def _writes(self, events: DataFrame) -> DataFrame:
-        """The events that change a document: `doc_key`, `seq`, whether it `removes` it, and else the `pairs` to set."""
+    def revise(self, stored: DataFrame, prepared: DataFrame) -> DataFrame:
+        known = stored.selectExpr("* EXCEPT (fields)", f"struct({_VERSION} AS version, fields) AS _stored")
+        places = range(self._rules.selectExpr("greatest(max(size(_indexed)), 1)").first()[0])
+        latest = ", ".join(f"max_by(get(_set, {place}), get(_set, {place}).written_by)" for place in places)
+        figures = [f"max({name}) AS {name}" for name in ("last_write", "last_delete", "_stored")]
+        merged = known.unionByName(prepared, allowMissingColumns=True).groupBy(DOC_KEY)
+        merged = merged.agg(*map(F.expr, figures), F.expr(f"array({latest}) AS _set"))
+        return (
+            merged.where(f"last_write > {INITIAL_SEQ}L")
+            .transform(evaluate_once, _set=F.array_compact("_set"))
+            .transform(evaluate_once, _kept=F.expr(_NOT_SET_SINCE))
+            .transform(evaluate_once, fields=F.expr(_SURVIVING))
+            .where(f"NOT {_VERSION} <=> _stored.version")
+            .select(stored.columns)
+        )
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        """The events that change a document. `_set` has the fields that one sets, at their places in the definition."""
         ruled = with_values(join_rules(events, self._rules, ["entity"], ["seq"]))
         removes = is_delete() | (soft_deletes(self._flag) & ~F.array_contains("_indexed", self._flag)).eqNullSafe(True)
-        named = F.map_filter(VALUES, lambda name, _: F.array_contains("_indexed", name))
-        judged = evaluate_once(ruled, removes=removes, _named=F.map_entries(F.transform_values(named, self._encode)))
-
-        own_id = "IF(array_contains(_indexed, 'id'), map_entries(map('id', string(entity_id))), array())"
-        return judged.where("removes OR size(_named) > 0 OR (op = 'insert' AND _named IS NOT NULL)").selectExpr(
-            f"key_prefix || entity_id AS {DOC_KEY}",
-            "seq",
-            "removes",
-            f"CAST(concat(_named, {own_id}) AS array<struct<name:string,value:string>>) AS {PAIRS}",
+        matters = F.expr(f"op = 'insert' AND {VALUES} IS NOT NULL OR arrays_overlap(map_keys({VALUES}), _indexed)")
+
+        def field_named(name: Column) -> Column:
+            sent = F.when(F.map_contains_key(VALUES, name), self._encode(name, F.try_element_at(VALUES, name)))
+            value = F.when(name == "id", F.col("entity_id").cast("string")).otherwise(sent)
+            field = F.struct(name.alias("name"), value.alias("value"), F.col("seq").alias("written_by"))
+            return F.when((name == "id") | F.map_contains_key(VALUES, name), field)
+
+        return ruled.where(removes | matters).select(
+            F.expr(f"key_prefix || entity_id AS {DOC_KEY}"),
+            F.col("seq").alias("last_write"),
+            F.when(removes, F.col("seq")).alias("last_delete"),
+            F.when(~removes, F.transform("_indexed", field_named)).alias("_set"),
         )
 
+    def _row_schema(self, prepared: DataFrame) -> str:
+        return _ROW_SCHEMA
+
+    def _write_revised(self, revised: DataFrame, label: str) -> None:
+        self._table.upsert(revised, label)
+
     def _encode(self, name: Column, text: Column) -> Column:
         encoded = F.when(F.array_contains("_numeric", name), sent_number(text)).otherwise(text)
         for field, encode in self._encoders.items():
