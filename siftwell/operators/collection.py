@@ -23,11 +23,12 @@ from siftwell.operators.ranking import numbered, order_by, total_of
 from siftwell.operators.references import Reference, load_page_references
 from siftwell.operators.scoring import WORKINGS, Scorer, comparable
 from siftwell.operators.steps import Report
+from siftwell.operators.term_statistics import TermStatistics
 from siftwell.plans.aggregation import Aggregation
 from siftwell.plans.filters import AllOf
 from siftwell.plans.paging import Page, SortKey
 from siftwell.plans.query import Query
-from siftwell.plans.scope import Scope, presence_column
+from siftwell.plans.scope import Scope, curve_column, presence_column
 from siftwell.schema import DOC_KEY, FieldType, Index
 from siftwell.sources.scratch import pin
 
@@ -38,17 +39,21 @@ class Collection:
     The rows may be the entity's own table, a written index, or decoded flat documents. Every method checks its
     query against the index, raises InvalidSearchError before any data is read, and returns a DataFrame.
 
-    Results with a page have `pos`, the place in the order from 1, and `total`, the number of all matches.
+    Results with a page have `pos`, the place in the order from 1, and `total`, the number of all matches. Scores
+    count the rows themselves, unless there are written `statistics`.
     """
 
-    def __init__(self, index: Index, rows: DataFrame, hide_deleted: bool = True) -> None:
+    def __init__(
+        self, index: Index, rows: DataFrame, hide_deleted: bool = True, statistics: TermStatistics | None = None
+    ) -> None:
         self.index = index
         self.rows = rows
         self.hide_deleted = hide_deleted
+        self.statistics = statistics
 
     def by_index_name(self) -> Collection:
         """The collection as a plain index sees it: documents flagged as soft-deleted match like any other."""
-        return Collection(self.index, self.rows, hide_deleted=False)
+        return Collection(self.index, self.rows, hide_deleted=False, statistics=self.statistics)
 
     def matches(self, query: Query) -> DataFrame:
         """All matches, in no order: `doc_key`, and the rows' columns or the id and the returned fields."""
@@ -126,7 +131,7 @@ class Collection:
     @functools.cached_property
     def columns(self) -> list[str]:
         """The rows' columns without the ones that only serve the search."""
-        hidden = {presence_column(field) for field in self.index.fields}
+        hidden = {name_of(field) for field in self.index.fields for name_of in (presence_column, curve_column)}
         texts = {field.column for field in self.index.text_fields}
         hidden |= {name for name, kind in self.rows.dtypes if name in texts and kind.startswith("struct")}
         return [name for name in self.rows.columns if name not in hidden]
@@ -193,7 +198,9 @@ class _Search:
         if self.costly:
             found = where_last(found, logic.all_of(self.costly))
         if self._query.scored:
-            statistics = self._scorer.statistics(rows.where(logic.all_of(self._visible)), self.condition)
+            written = self._collection.statistics
+            known = written and written.counts(self._scorer.plain_words, with_deleted=not self._visible)
+            statistics = self._scorer.statistics(rows.where(logic.all_of(self._visible)), self.condition, known)
             found = self._scorer.score(found, statistics)
         return found if DOC_KEY in self._collection.columns else found.withColumn(DOC_KEY, document_key(self._index))
 

@@ -9,17 +9,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.errors import InvalidSearchError
+from siftwell.functions.terms import Term
 from siftwell.operators.collection import Collection
-from siftwell.operators.documents import documents
+from siftwell.operators.documents import documents, is_live
 from siftwell.operators.joins import join_rules
+from siftwell.operators.patterns import PATTERN_TYPE, TermDictionary, pattern_of
 from siftwell.operators.postings import PostingsTable, postings
 from siftwell.operators.references import Reference
+from siftwell.operators.term_statistics import LIVE, SIGN, WHOLE_FIELD, TermStatistics
 from siftwell.plans.filters import AllOf
 from siftwell.plans.paging import Page
 from siftwell.plans.query import Query
 from siftwell.plans.scope import Scope
 from siftwell.schema import DOC_KEY, Field, FieldType, Index
 from siftwell.sources.keyed_table import KeyedTable
+from siftwell.sources.literals import literal_rows
 from siftwell.sources.scratch import materialize
 from siftwell.sources.sizes import use_all_cores
 from siftwell.sources.table import Table
@@ -32,14 +36,20 @@ class InvertedIndex:
 
     Postings are only ever added. Each belongs to an edition of its document, and the document's row names the current
     one, so a search drops outdated postings as it joins the two. After `compact_after` updates they are removed.
+
+    The `statistics` follow every update, so a scored search reads no document without a hit. The `dictionary` turns a
+    prefix, wildcard or fuzzy word into its terms, so a pattern reads no other term's postings.
     """
 
     def __init__(self, spark: SparkSession, path: str, index: Index, compact_after: int = 200) -> None:
         extra = {index.score_column: FieldType.FLOAT, index.language_column: FieldType.TAG}
         self.index = index
+        self._spark = spark
         self._stored = index.plus(*(Field(name, kind) for name, kind in extra.items() if name and not index.find(name)))
         self._compact_after = compact_after
         self.postings = PostingsTable(Table(spark, f"{path}/postings"))
+        self.statistics = TermStatistics(spark, f"{path}/statistics")
+        self.dictionary = TermDictionary(spark, f"{path}/dictionary")
         self._documents = KeyedTable(spark, f"{path}/documents", [index.id_column])
 
     def build(self, rows: DataFrame, label: str | None = None) -> InvertedIndex:
@@ -47,20 +57,31 @@ class InvertedIndex:
         built = self._edition(rows, label)
         self.postings.replace(self._postings_of(built), built, label)
         self._documents.replace(self._without_texts(built), label)
+        self.statistics.replace(self._countable(self.postings.read(), self._documents.read()), label)
+        self.dictionary.replace(self.statistics.vocabulary(), label)
         return self
 
-    def update(self, rows: DataFrame, touched: DataFrame, label: str | None = None) -> InvertedIndex:
-        """Index these rows anew, and remove the other `touched` ids. A search sees all of the change or none."""
+    def update(self, rows: DataFrame, replaced: DataFrame, label: str | None = None) -> InvertedIndex:
+        """Index these rows in place of the `replaced` ones, which must be given as they were indexed.
+
+        A search finds all of the change or none, but may score by the new statistics a moment earlier.
+        """
         if len(self.postings.table.append_properties()) >= self._compact_after and not self.postings.table.has(label):
             self.compact()
-        built = self._edition(rows, label)
+        built, outdated = self._edition(rows, label), self._edition(replaced, label)
         self.postings.append(self._postings_of(built), label)
-        self._documents.upsert(self._without_texts(built), label, cleared=touched)
+        signed = built.withColumn(SIGN, F.lit(1)).unionByName(outdated.withColumn(SIGN, F.lit(-1)))
+        counted = postings(self.index, signed, keep=[LIVE, SIGN])
+        self.statistics.correct(self._countable(counted, self._without_texts(signed), SIGN), label)
+        self._documents.upsert(self._without_texts(built), label, cleared=replaced)
         return self
 
     def compact(self) -> InvertedIndex:
-        """Remove the postings of outdated editions."""
+        """Remove the postings of outdated editions, add up the statistics, and file the new terms in the dictionary."""
         stored = self.postings.read()
+        # Until the statistics are added up, they tell which terms the dictionary lacks.
+        self.dictionary.replace(self.statistics.vocabulary())
+        self.statistics.compact()
         self.postings.replace(stored.join(self._documents.read(), self._key, "left_semi"), stored)
         return self
 
@@ -74,16 +95,38 @@ class InvertedIndex:
         Texts cannot be sorted by or returned, and stop words cannot be searched for.
         """
         scope, condition = self.scope(query), AllOf(query.filters)
-        found = self.postings.lookup([term for _, term in condition.tested_terms(scope)])
-        # Scores take the statistics of all documents. Otherwise, only those with a hit may be needed.
-        rows = self.with_hits(found, "inner" if condition.needs_a_term and not query.scored else "left")
+        found = self.lookup([term for _, term in condition.tested_terms(scope)])
+        rows = self.with_hits(found, "inner" if condition.needs_a_term else "left")
 
         def posted(field: Field) -> Column:
             own = F.filter("_hits", lambda hit: hit["field_name"] == field.name)
             return F.col(field.column).withField("hits", own)
 
         texts = {field.column: posted(field) for field in self.index.text_fields}
-        return Collection(self.index, rows.withColumns(texts).drop("_hits"))
+        return Collection(self.index, rows.withColumns(texts).drop("_hits"), statistics=self.statistics)
+
+    def lookup(self, terms: Sequence[Term]) -> DataFrame:
+        """The postings that these terms can match, outdated ones included, and no others."""
+        listed = [term for term in terms if term.spellings is not None]
+        patterns = [{"pattern": pattern_of(term)} for term in dict.fromkeys(terms) if term.spellings is None]
+        if not patterns:
+            return self.postings.lookup(listed)
+        spelled = [{"term": word} for term in listed for word in term.spellings]
+        fitting = self.expand(literal_rows(self._spark, f"pattern {PATTERN_TYPE}", patterns))
+        words = materialize(fitting.select("term").union(literal_rows(self._spark, "term string", spelled)))
+        return self.postings.lookup_all(words, words)
+
+    def expand(self, patterns: DataFrame) -> DataFrame:
+        """Each `pattern` with each `term` that fits it. Terms whose last document has gone may still be among them."""
+        return self.dictionary.expand(patterns, self.statistics.changed_terms())
+
+    def holders(self, words: DataFrame) -> DataFrame:
+        """Each live document with any `term` of a written table, as its id and those distinct `terms`."""
+        found = self.postings.lookup_all(words, words).where(LIVE)
+        held = found.groupBy(self._key).agg(F.collect_set("term").alias("terms"))
+        if self.postings.table.appended() is not None:
+            held = held.join(self._documents.read(), self._key, "left_semi")
+        return held.drop(_EDITION)
 
     def scope(self, query: Query) -> Scope:
         """How the query resolves against the documents. Raises InvalidSearchError if it needs what is not stored."""
@@ -96,14 +139,14 @@ class InvertedIndex:
 
     def documents(self) -> DataFrame:
         """The current documents. A text is a struct of its `length`, or null."""
-        return self._documents.read().drop(_EDITION)
+        return self._documents.read().drop(_EDITION, LIVE)
 
     def with_hits(self, found: DataFrame, how: str = "inner") -> DataFrame:
         """The `documents` with `_hits`, their current postings among those found, in order of field and term."""
         steps = F.col("steps" if self.index.stop_words else "positions").alias("steps")
         hit = F.struct("field_name", "term", "positions", steps)
         hits = materialize(found.groupBy(self._key).agg(F.sort_array(F.collect_list(hit)).alias("_hits")))
-        return join_rules(self._documents.read(), hits, self._key, self._key, how).drop(_EDITION)
+        return join_rules(self._documents.read(), hits, self._key, self._key, how).drop(_EDITION, LIVE)
 
     @property
     def _key(self) -> list[str]:
@@ -111,11 +154,19 @@ class InvertedIndex:
 
     def _edition(self, rows: DataFrame, label: str | None) -> DataFrame:
         built = use_all_cores(documents(self._stored, rows).drop(DOC_KEY))
-        return built.withColumn(_EDITION, F.xxhash64(F.lit(label or uuid.uuid4().hex)))
+        edition = F.xxhash64(F.lit(label or uuid.uuid4().hex))
+        return built.withColumns({_EDITION: edition, LIVE: is_live(self.index, built)})
+
+    def _countable(self, posted: DataFrame, measured: DataFrame, *keep: str) -> DataFrame:
+        """What the statistics count, from postings and from documents `_without_texts`."""
+        lengths = [F.struct(F.lit(f.name), F.zeroifnull(F.col(f.column)["length"])) for f in self.index.text_fields]
+        fields = F.inline(F.array(*lengths).cast("array<struct<field_name:string,tf:int>>"))
+        wholes = measured.select(F.lit(WHOLE_FIELD).alias("term"), fields, LIVE, *keep)
+        return posted.select(wholes.columns).union(wholes)
 
     def _postings_of(self, built: DataFrame) -> DataFrame:
         # Without stop words, the steps would repeat the positions.
-        return postings(self.index, built, with_steps=bool(self.index.stop_words), keep=[_EDITION])
+        return postings(self.index, built, with_steps=bool(self.index.stop_words), keep=[_EDITION, LIVE])
 
     def _without_texts(self, built: DataFrame) -> DataFrame:
         scope = Scope(self.index, built.schema)

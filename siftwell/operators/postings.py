@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.logic import any_of
 from siftwell.functions.terms import Term
 from siftwell.functions.text import run_edges, tokens
 from siftwell.operators.joins import join_rules
@@ -18,6 +17,8 @@ from siftwell.sources.table import Table
 _MIN_BUCKETS = 16
 _MAX_BUCKETS = 16_384
 _SCAN_TASKS_PER_BUCKET = 8
+# Up to so many keys are handed to the scan, which can then skip within a folder too. More are joined to the folders.
+_MAX_LISTED_KEYS = 100
 
 
 def _group_tokens(rows: DataFrame, kept: Sequence[str]) -> DataFrame:
@@ -84,21 +85,24 @@ class PostingsTable:
     """Postings in a table that is laid out for lookups by term.
 
     Terms are hashed into folders and sorted within each, so a search opens one folder per term and skips most of
-    it by the Parquet statistics.
+    it by the Parquet statistics. Any other rows can be kept in this way by naming their text column `key`.
     """
 
-    def __init__(self, table: Table) -> None:
+    def __init__(self, table: Table, key: str = "term", min_buckets: int = _MIN_BUCKETS) -> None:
         self.table = table
+        self._key = key
+        self._min_buckets = min_buckets
 
     def replace(self, rows: DataFrame, source: DataFrame, label: str | None = None) -> PostingsTable:
         """Make these postings the whole table. The size of their `source` decides the number of folders."""
-        buckets = min(_MAX_BUCKETS, max(_MIN_BUCKETS, scan_tasks(source) // _SCAN_TASKS_PER_BUCKET))
-        self.table.replace(_laid_out(rows, buckets), label, partition_by=["bucket"], properties={"buckets": buckets})
+        buckets = min(_MAX_BUCKETS, max(self._min_buckets, scan_tasks(source) // _SCAN_TASKS_PER_BUCKET))
+        laid_out = self._laid_out(rows, buckets)
+        self.table.replace(laid_out, label, partition_by=["bucket"], properties={"buckets": buckets})
         return self
 
     def append(self, rows: DataFrame, label: str | None = None) -> PostingsTable:
         """Add these postings."""
-        self.table.append(_laid_out(rows, self._buckets), label, partition_by=["bucket"])
+        self.table.append(self._laid_out(rows, self._buckets), label, partition_by=["bucket"])
         return self
 
     def read(self) -> DataFrame:
@@ -106,27 +110,37 @@ class PostingsTable:
         return self.table.read().drop("bucket")
 
     def lookup(self, terms: Sequence[Term]) -> DataFrame:
-        """The postings that these terms can match. Only a term that is a pattern has to look into every folder."""
-        words, buckets = sorted({word for term in terms for word in term.spellings or ()}), self._buckets
-        exact = F.col("bucket").isin(*(_bucket(F.lit(word), buckets) for word in words)) & F.col("term").isin(*words)
-        patterns = [term.accepts(F.col("term")) for term in dict.fromkeys(terms) if term.spellings is None]
-        return self.table.read().where(any_of([exact, *patterns])).drop("bucket")
+        """The postings of terms that list their spellings. A `TermDictionary` lists those of a pattern."""
+        return self.of_keys(word for term in terms for word in term.spellings)
+
+    def of_keys(self, keys: Iterable[str]) -> DataFrame:
+        """The rows of a few keys."""
+        keys, buckets = sorted(set(keys)), self._buckets
+        opened = self.table.read().where(F.col("bucket").isin(*(_bucket(F.lit(key), buckets) for key in keys)))
+        return opened.where(F.col(self._key).isin(keys)).drop("bucket")
 
     def lookup_all(self, words: DataFrame, sized_like: DataFrame) -> DataFrame:
-        """The postings of every distinct `term` of a table, which is no larger than `sized_like`."""
-        buckets = words.select(F.collect_set(_bucket(F.col("term"), self._buckets))).first()[0]
-        opened = self.table.read().where(F.col("bucket").isin(buckets)).drop("bucket")
-        return join_rules(opened, words, ["term"], opened.columns, "left_semi", sized_like)
+        """The rows of every key in a table, which is no larger than `sized_like`."""
+        keys = words.select(self._key)
+        bucketed = keys.withColumn("bucket", _bucket(F.col(self._key), self._buckets))
+        listed = dict(bucketed.distinct().take(_MAX_LISTED_KEYS + 1))
+        if len(listed) <= _MAX_LISTED_KEYS:
+            return self._folders(listed.values()).where(F.col(self._key).isin(*listed))
+        opened = self._folders(bucketed.select(F.collect_set("bucket")).first()[0])
+        return join_rules(opened, keys, [self._key], opened.columns, "left_semi", sized_like)
 
     @property
     def _buckets(self) -> int:
-        return self.table.properties().get("buckets", _MIN_BUCKETS)
+        return self.table.properties().get("buckets", self._min_buckets)
 
+    def _folders(self, buckets: Iterable[int]) -> DataFrame:
+        listed = ", ".join(map(str, sorted(set(buckets))))
+        return self.table.read().where(f"bucket IN ({listed or 'NULL'})").drop("bucket")
 
-def _laid_out(rows: DataFrame, buckets: int) -> DataFrame:
-    # Rebalancing, unlike repartitioning, spreads the bucket of a very frequent term over several tasks.
-    bucketed = rows.withColumn("bucket", _bucket(F.col("term"), buckets))
-    return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term")
+    def _laid_out(self, rows: DataFrame, buckets: int) -> DataFrame:
+        # Rebalancing, unlike repartitioning, spreads the bucket of a very frequent term over several tasks.
+        bucketed = rows.withColumn("bucket", _bucket(F.col(self._key), buckets))
+        return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self._key)
 
 
 def _bucket(term: Column, buckets: int) -> Column:

@@ -18,7 +18,7 @@ from siftwell.operators.joins import join_rules
 from siftwell.operators.ranking import contenders, on_pages
 from siftwell.operators.saved.validation import HAS_VALID_PAGE, PAGE_BOUNDS
 from siftwell.operators.saved.words import candidates
-from siftwell.operators.scoring import document_factor, idf_sql, saturation_sql
+from siftwell.operators.scoring import CorpusCounts, document_factor, idf_sql, saturation_sql
 from siftwell.plans.filters import AllOf
 from siftwell.plans.query import Query
 from siftwell.schema import Field
@@ -42,13 +42,16 @@ def indexed_searches(searches: DataFrame, inverted: InvertedIndex, query: Query)
     asked = materialize(_read_searches(searches, inverted.index.stop_words))
     shapes = materialize(asked.groupBy("_shape", "_wanted", "_phrase").agg(F.max("_end").alias("_depth")))
 
-    found = inverted.postings.lookup_all(shapes.select(F.explode("_wanted").alias("term")).distinct(), shapes)
-    rows = inverted.with_hits(found.where(F.col("field_name").isin([field.name for field in fields])))
+    words = shapes.select(F.explode("_wanted").alias("term"))
+    in_fields = F.col("field_name").isin([field.name for field in fields])
+    rows = inverted.with_hits(inverted.postings.lookup_all(words, shapes).where(in_fields))
     rows = materialize(_visible(rows, inverted, query))
     hit = Collection(inverted.index, rows)
     passing = hit.prepared.where(hit.condition(query)).withColumn("_terms", F.array_distinct("_hits.term"))
 
-    anchored = materialize(_anchored(shapes, _term_statistics(rows, inverted, query, fields)))
+    counted = inverted.statistics.of_terms(words, shapes, query.include_deleted).where(in_fields)
+    corpus = inverted.statistics.counts((), query.include_deleted)
+    anchored = materialize(_anchored(shapes, _weighted(counted, corpus, fields)))
     paired = candidates(passing, "_terms", row_id, anchored, anchored)
     has_phrase = (F.size("_phrase") == 0) | any_of(map(_has_phrase, fields))
     matches = where_last(paired, F.forall("_wanted", lambda word: F.array_contains("_terms", word)) & has_phrase)
@@ -79,18 +82,15 @@ def _read_searches(searches: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     return join_rules(read, shapes, ["_wanted", "_phrase"], ["search_id"])
 
 
-def _term_statistics(rows: DataFrame, inverted: InvertedIndex, query: Query, fields: Sequence[Field]) -> DataFrame:
+def _weighted(counted: DataFrame, corpus: CorpusCounts, fields: Sequence[Field]) -> DataFrame:
     """For each `term` and field: `df`, and the `weight` that scoring needs."""
-    lengths = [F.avg(F.coalesce(F.col(field.column)["length"], F.lit(0))) for field in fields]
-    count, *means = _visible(inverted.documents(), inverted, query).agg(F.count("*"), *lengths).first()
-
-    idf = F.expr(idf_sql("df", f"{count}L"))
+    idf = F.expr(idf_sql("df", f"{corpus.documents}L"))
     weights = []
-    for slot, (field, mean) in enumerate(zip(fields, means)):
-        figures = {"slot": F.lit(slot), "factor": idf * field.weight, "mean_length": F.lit(mean or 1.0)}
+    for slot, field in enumerate(fields):
+        mean = corpus.mean_lengths.get(field.name) or 1.0
+        figures = {"slot": F.lit(slot), "factor": idf * field.weight, "mean_length": F.lit(mean)}
         weight = F.struct("field_name", "term", *(value.alias(name) for name, value in figures.items()))
         weights.append(F.when(F.col("field_name") == field.name, weight))
-    counted = rows.select(F.inline("_hits")).groupBy("field_name", "term").agg(F.count("*").alias("df"))
     return counted.select("term", "df", F.coalesce(*weights).alias("weight"))
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,15 @@ WORKINGS = ("_statistics", "_counts")
 _PART_TYPE = "struct<field:string,term:string,tf:bigint,df:bigint,len:bigint,idf:double,contribution:double>"
 
 
+@dataclass(frozen=True)
+class CorpusCounts:
+    """What is known about all documents without reading them. Frequencies go by the name of a field and a word."""
+
+    documents: int
+    mean_lengths: Mapping[str, float]
+    frequencies: Mapping[tuple[str, str], int]
+
+
 def idf_sql(df: str, documents: str) -> str:
     """SQL for the rarity of a term that `df` of all `documents` have."""
     return f"ln(1 + ({documents} - {df} + 0.5D) / ({df} + 0.5D))"
@@ -55,12 +65,27 @@ class Scorer:
         self._terms = list(dict.fromkeys(terms))
         self._fields = list(dict.fromkeys(field for field, _ in self._terms))
 
-    def statistics(self, collection: DataFrame, is_match: Column) -> Column:
-        """The number of `matches`, each field's mean length, and each term's frequency and rarity, as one struct."""
-        figures = [F.expr("count(*) AS documents"), F.count_if(is_match).alias("matches")]
-        figures += [F.avg(self._length(field)).alias(f"length_{slot}") for slot, field in enumerate(self._fields)]
+    @property
+    def plain_words(self) -> list[str]:
+        """The terms that match nothing but their own spelling."""
+        return [term.text for _, term in self._terms if _is_plain(term)]
+
+    def statistics(self, collection: DataFrame, is_match: Column, known: CorpusCounts | None = None) -> Column:
+        """The number of `matches`, each field's mean length, and each term's frequency and rarity, as one struct.
+
+        If the counts of the `plain_words` are `known`, the collection need only hold the documents with a term or a match.
+        """
+        documents = F.lit(known.documents).cast("bigint") if known else F.count("*")
+        figures = [documents.alias("documents"), F.count_if(is_match).alias("matches")]
+        for slot, field in enumerate(self._fields):
+            mean = F.lit(known.mean_lengths.get(field.name, 0.0)) if known else F.avg(self._length(field))
+            figures.append(mean.alias(f"length_{slot}"))
         for place, (field, term) in enumerate(self._terms):
-            figures.append(F.count_if(self._scope.text(field).has(term)).alias(f"df_{place}"))
+            if known and _is_plain(term):
+                frequency = F.lit(known.frequencies.get((field.name, term.text), 0)).cast("bigint")
+            else:
+                frequency = F.count_if(self._scope.text(field).has(term))
+            figures.append(frequency.alias(f"df_{place}"))
         rarities = [f"{idf_sql(f'df_{place}', 'documents')} AS idf_{place}" for place in range(len(self._terms))]
         return collection.select(*figures).selectExpr("*", *rarities).selectExpr("struct(*)").scalar()
 
@@ -93,3 +118,7 @@ class Scorer:
         tf, slot = f"_counts.tf_{place}", self._fields.index(field)
         worth = saturation_sql(tf, f"_counts.length_{slot}", f"_statistics.length_{slot}")
         return f"IF({tf} > 0, {float(field.weight)}D * _statistics.idf_{place} * {worth}, 0D)"
+
+
+def _is_plain(term: Term) -> bool:
+    return term.spellings == (term.text,)

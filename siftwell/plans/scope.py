@@ -24,6 +24,11 @@ def presence_column(field: Field) -> str:
     return f"_has_{field.name}"
 
 
+def curve_column(field: Field) -> str:
+    """The optional column with the place of a point on the curve along which the documents are written."""
+    return f"_curve_{field.name}"
+
+
 @dataclass(frozen=True)
 class TextOptions:
     """The settings of a query that apply to all its text filters."""
@@ -82,6 +87,11 @@ class Scope:
         name = presence_column(field)
         return F.col(name) if name in self._types else None
 
+    def curve_key(self, field: Field) -> Column | None:
+        """The key of a point on the space-filling curve; None unless the documents are written in that order."""
+        name = curve_column(field)
+        return F.col(name) if name in self._types else None
+
     def text_fields(self, names: Sequence[str] = ()) -> list[Field]:
         """The named text fields, or else the query's choice of fields, or else all of them."""
         chosen = [self.field(name, Kind.TEXT) for name in names or self.options.fields]
