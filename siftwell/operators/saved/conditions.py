@@ -3,12 +3,13 @@
 A filter is broken into checks of one field each. They are listed in the order in which they are made, and each names
 the one that follows if it passes and if it fails, so nested groups need no expansion and a decided filter stops early.
 
-The join key is an anchor: a token, the first or last letters of one, or a tag. Every match has one of its filter's
-anchors. A filter that requires none of these, such as a bare range or negation, is checked against every document.
+A filter meets only the documents that have one of its `anchors`. Usually every match has one. But a filter such as a
+negation matches `_by_default`: then every document has one that does not match, or that has one of the filter's terms.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
@@ -19,24 +20,26 @@ from pyspark.sql import functions as F
 from siftwell.functions import geo
 from siftwell.functions.terms import Fuzzy, PerLanguage, Term, Wildcard, Word, phrase_pattern
 from siftwell.functions.text import words
-from siftwell.operators.evaluation import evaluate_once
-from siftwell.operators.saved.words import candidates
+from siftwell.operators.evaluation import evaluate_once, where_last
+from siftwell.operators.joins import join_rules
+from siftwell.operators.patterns import PATTERN_TYPE, fits, fitting_terms, pattern_of
+from siftwell.operators.saved import anchors
+from siftwell.operators.saved.anchors import Anchor, Cover, Pattern, Span, null_key
 from siftwell.plans.filters import EVERYTHING, AllOf, AnyOf, FieldTest, Filter, Not, Preferred
 from siftwell.plans.scope import Scope
 from siftwell.plans.text_filters import HasNoText, HasPhrase, HasTerm, HasWords
 from siftwell.plans.value_filters import NULL_TAGS, Int, Tag
 from siftwell.schema import Field, FieldType, Kind
 from siftwell.sources.scratch import materialize
+from siftwell.sources.sizes import rules_fit_broadcast, use_all_cores
 
 _CHECK = "struct<kind:string,field:string,words:array<string>,whole:bigint,numbers:array<double>>"
-CONDITION_SCHEMA = f"""_anchors array<string>, _fields array<string>, _first int,
+CONDITION_SCHEMA = f"""_anchors array<string>, _patterns array<{PATTERN_TYPE}>, _by_default boolean,
+    _fields array<string>, _first int,
     _steps array<struct<number:int,test:{_CHECK},passed:int,failed:int>>,
     _terms array<struct<term:string,test:{_CHECK}>>"""
 
-# The anchor that every document has, and the number of a token's first or last letters that make one.
-_EVERY_DOCUMENT = ""
-_END_LETTERS = 3
-# A guess at the share of the documents with a tag. It only decides which required part gives the anchors.
+# A guess at the share of the documents with a tag or a null. It only decides which part gives the anchors.
 _TAG_SHARE = 0.3
 # Parquet packs the repeated names in the checks about so many times tighter than a broadcast does.
 _UNPACKED = 16
@@ -45,14 +48,18 @@ _MATCH, _NO_MATCH = -1, -2
 
 @dataclass(frozen=True)
 class _Check:
-    """One test of one field, with its arguments. Only a document with one of the `anchors` can pass."""
+    """One test of one field, with its arguments.
+
+    Only a document with one of the `anchors` can pass, and only one in the span `failing`, if there is one, can fail.
+    """
 
     kind: str
     field: str
+    anchors: tuple[Anchor, ...]
     words: tuple[str, ...] = ()
     whole: int | None = None
     numbers: tuple[float, ...] = ()
-    anchors: tuple[str, ...] = (_EVERY_DOCUMENT,)
+    failing: Span | None = None
 
 
 _Condition = _Check | AllOf | AnyOf | Not
@@ -65,13 +72,18 @@ def condition_row(search: Filter, scope: Scope) -> dict[str, Any]:
     """
     condition, steps = _checks(search, scope), []
     first = _link(condition, _MATCH, _NO_MATCH, steps)
-    terms = [
-        {"term": term.text, "test": vars(check)}
-        for field, term in search.terms(scope)
-        for check in _term_checks(field, term)
-    ]
+    term_checks = [(term.text, check) for field, term in search.terms(scope) for check in _term_checks(field, term)]
+    terms = [{"term": text, "test": vars(check)} for text, check in term_checks]
+
+    matching = _cover(condition, True)
+    exceptional = _cover(_any([Not(condition), *(check for _, check in term_checks)]), True)
+    by_default = anchors.share_of(matching) >= max(1, anchors.share_of(exceptional))
+    cover = exceptional if by_default else matching
+    cells = {cell for anchor in cover if isinstance(anchor, Span) for cell in anchor.cells()}
     return {
-        "_anchors": list(_anchors(AllOf((condition,)))),
+        "_anchors": sorted(cells.union(anchor for anchor in cover if isinstance(anchor, str))),
+        "_patterns": [vars(anchor) for anchor in cover if isinstance(anchor, Pattern)],
+        "_by_default": by_default,
         "_fields": list({entry["test"]["field"] for entry in steps + terms}),
         "_first": first,
         "_steps": steps[::-1],
@@ -79,38 +91,75 @@ def condition_row(search: Filter, scope: Scope) -> dict[str, Any]:
     }
 
 
-def matching_pairs(conditions: DataFrame, key: str, scope: Scope, rows: DataFrame) -> DataFrame:
-    """Every match of a written table of `conditions`: their `key`, the document's id, and its number of `terms`."""
-    used = conditions.select(F.explode("_fields").alias("name")).select(F.collect_set("name")).first()[0]
-    fields = [scope.field(name) for name in sorted(used)]
-
-    def advance(due: Column, step: Column) -> Column:
-        following = F.when(_passes(step["test"], scope, fields), step["passed"]).otherwise(step["failed"])
-        return F.when(due == step["number"], following).otherwise(due)
-
-    held = F.filter("_terms", lambda entry: _passes(entry["test"], scope, fields))
-    terms = F.when(F.aggregate("_steps", "_first", advance) == _MATCH, F.size(F.array_distinct(held["term"])))
-    checked = evaluate_once(anchored_pairs(conditions, scope, fields, rows), _held_terms=terms)
-    return checked.where("_held_terms IS NOT NULL").select(key, scope.index.id_column, F.expr("_held_terms AS terms"))
-
-
-def anchored_pairs(conditions: DataFrame, scope: Scope, fields: list[Field], rows: DataFrame) -> DataFrame:
-    """Each document beside each condition of which it has an anchor in these fields, once."""
-    held = {_held(field): _words_of(scope, field) for field in fields if field.kind in (Kind.TEXT, Kind.TAG)}
-    ends = [
-        F.regexp_extract_all(scope.text(field).lowered, F.lit(pattern), 0)
-        for field in fields
-        if field.kind is Kind.TEXT
-        for pattern in (rf"(?<!\S)\S{{{_END_LETTERS}}}", rf"\S{{{_END_LETTERS}}}(?!\S)")
-    ]
-    offered = F.array_distinct(F.concat(F.array(F.lit(_EVERY_DOCUMENT)), *held, *ends))
-    documents = scope.with_derived(rows).withColumns(held).withColumn("_offered", offered)
-
-    places = conditions.select("*", F.posexplode("_anchors").alias("_place", "_anchor"))
-    anchored = places.withColumn("_earlier", F.expr("slice(_anchors, 1, _place)")).drop("_anchors", "_fields", "_place")
-    anchored = materialize(anchored)
-    pairs = candidates(documents, "_offered", scope.index.id_column, anchored, anchored, copies=_UNPACKED)
-    return pairs.where("arrays_overlap(_earlier, _offered) IS NOT TRUE")
+class ConditionJoin:
+    """A written table of `conditions`, ready to meet the documents. Patterns cost one more scan, for the vocabulary."""
+
+    def __init__(self, conditions: DataFrame, scope: Scope, rows: DataFrame) -> None:
+        used = conditions.selectExpr("explode_outer(_fields) AS name", "_by_default", "size(_patterns) > 0 AS expands")
+        names, self.has_defaults, expands = used.agg(F.collect_set("name"), *map(F.bool_or, used.columns[1:])).first()
+        self._scope, self._fields = scope, [scope.field(name) for name in sorted(names)]
+        self._documents = _with_offers(scope, self._fields, rows)
+
+        # Conditions with the same anchors share their rows in the join.
+        anchoring = ["_anchors", "_patterns", "_by_default"]
+        self._conditions = conditions.withColumn("_anchoring", F.xxhash64(F.to_json(F.struct(*anchoring))))
+        shared, kept = self._conditions.select("_anchoring", *anchoring).distinct(), ["_anchoring", "_by_default"]
+        listed = shared.select(*kept, F.posexplode("_anchors").alias("_place", "_anchor"))
+        if expands:
+            patterns = materialize(shared.selectExpr(*kept, "size(_anchors) AS _place", "explode(_patterns) AS pattern"))
+            vocabulary = materialize(self._documents.select(F.explode_outer("_words").alias("term")).distinct())
+            fitting = fitting_terms(patterns.select("pattern").distinct(), use_all_cores(vocabulary))
+            listed = listed.union(join_rules(fitting, patterns, ["pattern"], ["term"]).select(*kept, "_place", "term"))
+        self._anchors = materialize(listed)
+
+    def pairs(self, by_default: bool = False) -> DataFrame:
+        """Each document beside each condition of one kind of which it has an anchor, once."""
+        chosen, row_id = F.col("_by_default") == by_default, self._scope.index.id_column
+        listed, conditions = (side.where(chosen).drop("_by_default") for side in (self._anchors, self._conditions))
+        # A shuffle would copy a document once for each of its keys. There the keys travel alone, and it follows once.
+        stays = rules_fit_broadcast(listed, _UNPACKED) and rules_fit_broadcast(conditions, _UNPACKED)
+        pairs = self._documents.select("*" if stays else row_id, F.explode_outer("_offered").alias("_anchor"))
+        for side, on in ((listed, "_anchor"), (conditions, "_anchoring")):
+            pairs = join_rules(pairs, side, [on], [row_id], copies=_UNPACKED)
+
+        def is_earlier_fit(word: Column) -> Column:
+            return (word < F.col("_anchor")) & F.exists("_patterns", lambda pattern: fits(word, pattern))
+
+        has_earlier_key = F.expr("arrays_overlap(slice(_anchors, 1, _place), _offered)")
+        has_earlier_fit = F.expr("_place = size(_anchors)") & F.exists("_words", is_earlier_fit)
+        is_first = ~(has_earlier_key | has_earlier_fit).eqNullSafe(True)
+        return where_last(pairs if stays else pairs.join(self._documents, row_id), is_first)
+
+    def outcomes(self, key: str, by_default: bool = False) -> DataFrame:
+        """For each of the `pairs`: the condition's `key`, the document's id, and its number of `terms` if it matches."""
+
+        def passes(entry: Column) -> Column:
+            return _passes(entry["test"], self._scope, self._fields)
+
+        def advance(due: Column, step: Column) -> Column:
+            following = F.when(passes(step), step["passed"]).otherwise(step["failed"])
+            return F.when(due == step["number"], following).otherwise(due)
+
+        held = F.size(F.array_distinct(F.filter("_terms", passes)["term"]))
+        terms = F.when(F.aggregate("_steps", "_first", advance) == _MATCH, held)
+        checked = evaluate_once(self.pairs(by_default), _held_terms=terms)
+        return checked.select(key, self._scope.index.id_column, F.expr("_held_terms AS terms"))
+
+
+def _with_offers(scope: Scope, fields: list[Field], rows: DataFrame) -> DataFrame:
+    """The documents with `_words`, the tokens and tags of these fields, and `_offered`, all their keys."""
+    held, others = {}, []
+    for field in fields:
+        if field.kind in (Kind.TEXT, Kind.TAG):
+            held[_held(field)] = _words_of(scope, field)
+            others.append(F.array(F.when(_is_null(scope, field), null_key(field.name))))
+        else:
+            value = scope.value(field)
+            others.append(anchors.cells_of(field.name, value["lat"] if field.kind is Kind.GEO else value))
+    nothing = F.array().cast("array<string>")
+    documents = scope.with_derived(rows).withColumns(held)
+    documents = documents.withColumn("_words", F.array_distinct(F.concat(nothing, *held)))
+    return documents.withColumn("_offered", F.array_union("_words", F.concat(nothing, *others)))
 
 
 def _checks(search: Filter, scope: Scope) -> _Condition:
@@ -125,7 +174,7 @@ def _checks(search: Filter, scope: Scope) -> _Condition:
         case FieldTest(name=name, kind=kind, call=call):
             return _value_checks(scope.field(name, kind).name, *call)
         case HasNoText(names):
-            return _any(_Check("null", field.name) for field in scope.text_fields(names))
+            return _any(_null_check(field.name) for field in scope.text_fields(names))
         case HasTerm(names, term):
             return _any(check for field in scope.text_fields(names) for check in _term_checks(field, term))
         case HasPhrase(names, text):
@@ -145,40 +194,43 @@ def _any(parts: Iterable[_Condition]) -> AnyOf:
     return AnyOf(tuple(parts))
 
 
+def _null_check(field: str) -> _Check:
+    return _Check("null", field, (null_key(field),))
+
+
 def _value_checks(field: str, method: str, *arguments: Any) -> _Condition:
     if method == "any_of":
         named = tuple(tag for tag in arguments if tag not in NULL_TAGS)
-        nulls = [_Check("null", field)] if len(named) < len(arguments) else []
-        return _any([_Check("tags", field, named, anchors=named), *nulls])
+        nulls = [_null_check(field)] if len(named) < len(arguments) else []
+        return _any([_Check("tags", field, named, named), *nulls])
     if opposite := {"at_most": "above", "below": "at_least"}.get(method):
         return Not(_value_checks(field, opposite, *arguments))
-    if method != "within" and isinstance(arguments[0], int):
-        return _Check(method, field, whole=arguments[0])
-    return _Check(method, field, numbers=tuple(map(float, arguments)))
+    if method == "within":
+        lat, height = arguments[1], math.degrees((arguments[2] + 1) / geo.EARTH_RADIUS_M)
+        return _Check(method, field, (Span(field, lat - height, lat + height),), numbers=tuple(map(float, arguments)))
+    (bound,) = arguments
+    argument = {"whole": bound} if isinstance(bound, int) else {"numbers": (bound,)}
+    return _Check(method, field, (Span(field, low=bound),), failing=Span(field, high=bound), **argument)
 
 
 def _phrase_check(field: Field, phrase: list[str], scope: Scope) -> _Check:
     longest = max(phrase, key=len)
-    return _Check("pattern", field.name, (longest, phrase_pattern(phrase, scope.stop_words)), anchors=(longest,))
+    return _Check("pattern", field.name, (longest,), (longest, phrase_pattern(phrase, scope.stop_words)))
 
 
 def _term_checks(field: Field, term: Term) -> list[_Check]:
     """Checks of which one passes if the field has the term."""
     match term:
         case Word():
-            return [_Check("words", field.name, term.spellings, anchors=term.spellings)]
+            return [_Check("words", field.name, term.spellings, term.spellings)]
         case PerLanguage(variants=variants, fallback=fallback):
             forms = enumerate([fallback.spellings, *(variant.spellings for _, variant in variants)])
-            return [_Check("forms", field.name, some, whole=language, anchors=some) for language, some in forms]
+            return [_Check("forms", field.name, some, some, whole=language) for language, some in forms]
         case Wildcard():
-            literals = term.literals()
-            ends = (literals[0][:_END_LETTERS], literals[-1][-_END_LETTERS:])
-            anchors = (next((end for end in ends if len(end) == _END_LETTERS), _EVERY_DOCUMENT),)
-            return [_Check("pattern", field.name, (max(literals, key=len), term.pattern), anchors=anchors)]
+            longest = max(term.literals(), key=len)
+            return [_Check("pattern", field.name, (Pattern(**pattern_of(term)),), (longest, term.pattern))]
         case Fuzzy(text, edits):
-            keeps_an_end = edits == 1 and len(text) >= 2 * _END_LETTERS
-            anchors = (text[:_END_LETTERS], text[-_END_LETTERS:]) if keeps_an_end else (_EVERY_DOCUMENT,)
-            return [_Check("fuzzy", field.name, (text, *term.pieces()), whole=edits, anchors=anchors)]
+            return [_Check("fuzzy", field.name, (Pattern(**pattern_of(term)),), (text, *term.pieces()), whole=edits)]
     raise TypeError(f"{term} is no term of the search syntax")
 
 
@@ -199,17 +251,27 @@ def _link(condition: _Condition, passed: int, failed: int, steps: list[dict]) ->
     return len(steps) - 1
 
 
-def _anchors(condition: _Condition) -> dict[str, float]:
-    """Keys of which every match has one, each with a guess at its share of the documents: long words are rarer."""
-    everything = {_EVERY_DOCUMENT: 1.0}
+def _cover(condition: _Condition, outcome: bool) -> Cover:
+    """The anchors of the documents for which the condition has this outcome. At least one outcome has any."""
     match condition:
-        case Not():
-            return everything
-        case AllOf(parts):
-            return min([everything, *map(_anchors, parts)], key=lambda anchors: sum(anchors.values()))
-        case AnyOf(parts):
-            return {anchor: share for part in parts for anchor, share in _anchors(part).items()}
-    return {key: _TAG_SHARE if condition.kind == "tags" else (len(key) + 1) ** -2 for key in condition.anchors}
+        case Not(part):
+            return _cover(part, not outcome)
+        case AllOf(parts) | AnyOf(parts):
+            combine = anchors.cover_of_all if isinstance(condition, AllOf) == outcome else anchors.cover_of_any
+            return combine(_cover(part, outcome) for part in parts)
+    if outcome:
+        return {anchor: _share(anchor, condition) for anchor in condition.anchors}
+    return condition.failing and {condition.failing: condition.failing.share}
+
+
+def _share(anchor: Anchor, check: _Check) -> float:
+    """A guess at the share of the documents with an anchor: long words are rarer."""
+    match anchor:
+        case Span():
+            return anchor.share
+        case Pattern(literals, edits):
+            return max(sum(map(len, literals)) - edits, 1) ** -2
+    return _TAG_SHARE if check.kind in ("tags", "null") else (len(anchor) + 1) ** -2
 
 
 def _passes(check: Column, scope: Scope, fields: list[Field]) -> Column:
@@ -245,7 +307,7 @@ def _tests(check: Column, scope: Scope, field: Field) -> dict[str, Column]:
     # `arrays_overlap` hashes every token, which does not pay for a single word.
     has_one = F.when(F.size(wanted) == 1, F.array_contains(held, wanted[0])).otherwise(F.arrays_overlap(held, wanted))
     if field.kind is Kind.TAG:
-        return {"tags": if_present(has_one), "null": Tag(field.name).any_of("").column(scope)}
+        return {"tags": if_present(has_one), "null": _is_null(scope, field)}
 
     text, edits = scope.text(field).lowered, whole.cast("int")
     is_close = F.exists(held, lambda word: F.call_function("levenshtein", word, wanted[0], edits) >= 0)
@@ -254,10 +316,14 @@ def _tests(check: Column, scope: Scope, field: Field) -> dict[str, Column]:
         "forms": (_language_number(scope) == whole) & has_one,
         "pattern": text.contains(wanted[0]) & F.regexp_like(text, wanted[1]),
         "fuzzy": F.exists(wanted, lambda piece: text.contains(piece)) & is_close,
-        "null": HasNoText((field.name,)).column(scope),
+        "null": _is_null(scope, field),
     }
 
 
+def _is_null(scope: Scope, field: Field) -> Column:
+    return (Tag(field.name).any_of("") if field.kind is Kind.TAG else HasNoText((field.name,))).column(scope)
+
+
 def _language_number(scope: Scope) -> Column:
     """The place, from 1, of a document's language among the index's other ones. Any other document has 0."""
     named = F.lower(scope.index.language_column or F.lit(""))

@@ -1,7 +1,7 @@
 """Saved searches in the search syntax.
 
-Tasks turn the distinct searches into rows of `conditions`, which are joined to the documents by a term or tag that they
-require. Of the matches, only each search's count and the few that may be on its page are kept.
+Tasks turn the distinct searches into rows of `conditions`, which are joined to the documents by their `anchors`.
+Of the matches, only each search's count and the few that may be on its page are kept.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 import siftwell
 from siftwell.errors import InvalidSearchError
 from siftwell.operators.ranking import contenders, on_pages
-from siftwell.operators.saved.conditions import CONDITION_SCHEMA, condition_row, matching_pairs
+from siftwell.operators.saved.complements import all_but
+from siftwell.operators.saved.conditions import CONDITION_SCHEMA, ConditionJoin, condition_row
 from siftwell.operators.saved.validation import HAS_VALID_PAGE, PAGE_BOUNDS
 from siftwell.plans.paging import SortKey, descending
 from siftwell.plans.scope import Scope, TextOptions
@@ -47,9 +48,15 @@ def raw_searches(searches: DataFrame, index: Index, rows: DataFrame) -> DataFram
     conditions = materialize(distinct.select("*", F.inline(F.array(_condition("_search", index, rows.schema)))))
 
     keys = [descending("terms"), SortKey(row_id)]
-    runnable = conditions.drop("_depth", "error")
-    matches = matching_pairs(runnable, "_search", Scope(index, rows.schema), use_all_cores(rows))
-    reduced = materialize(contenders(matches, "_search", keys, conditions.select("_search", "_depth")))
+    join = ConditionJoin(conditions.drop("_depth", "error"), Scope(index, rows.schema), use_all_cores(rows))
+    matches, counted = join.outcomes("_search"), conditions.selectExpr("_search", "0L AS _size").limit(0)
+    if join.has_defaults:
+        exceptions = materialize(join.outcomes("_search", by_default=True).where("NOT terms <=> 0"))
+        wanted = with_page.join(conditions.where("_by_default"), "_search", "left_semi")
+        listed, counted = all_but(exceptions, wanted, "_search", rows.select(row_id))
+        matches = matches.union(exceptions).union(listed.withColumn("terms", F.lit(0)))
+    reduced = contenders(matches.dropna(), "_search", keys, conditions.select("_search", "_depth"))
+    reduced = materialize(reduced.unionByName(counted, allowMissingColumns=True))
 
     in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("pos"), F.struct("pos", row_id))))[row_id]
     pages = on_pages(reduced, "_search", keys, with_page).groupBy("search_id", "total").agg(in_order.alias("page_ids"))
