@@ -35,6 +35,12 @@ def stored_point(location: Column) -> Column:
     return F.when(is_valid(location), point(lon, lat))
 
 
+def in_metres(length: Column, unit: Column) -> Column:
+    """A length in one of the units; null for any other unit."""
+    metres_per_unit = F.create_map(*(F.lit(part) for entry in METRES_PER_UNIT.items() for part in entry))
+    return length * F.try_element_at(metres_per_unit, unit)
+
+
 def distance_m(first: Column, second: Column) -> Column:
     """The great-circle distance in metres, by the haversine formula."""
     across = F.sin(F.radians(second["lon"] - first["lon"]) / 2)

@@ -10,10 +10,12 @@ from pyspark.sql.types import StringType
 
 from siftwell.errors import RejectedRowsError
 from siftwell.functions import decoding
+from siftwell.functions.curve import curve_key
 from siftwell.functions.keys import document_key
 from siftwell.functions.text import tokens
 from siftwell.operators.evaluation import evaluate_once
-from siftwell.schema import Field, FieldType, Index
+from siftwell.plans.scope import Scope, curve_column
+from siftwell.schema import Field, FieldType, Index, Kind
 from siftwell.sources.table import Table
 
 FAULTS = "faults"
@@ -49,6 +51,17 @@ def tokenized(index: Index, built: DataFrame) -> DataFrame:
     return built.withColumns({field.column: tokens(field.column) for field in index.text_fields})
 
 
+def in_spatial_order(index: Index, built: DataFrame, name: str) -> DataFrame:
+    """Documents sorted along a space-filling curve through one of their point fields, to be written in that order.
+
+    A radius search of the written rows then skips the files, row groups and pages that lie outside its ranges of the
+    curve. Documents that share a point go by id, so any number of them is spread over tasks.
+    """
+    field = Scope(index, built.schema).field(name, Kind.GEO)
+    keyed = built.withColumn(curve_column(field), curve_key(F.col(field.column)))
+    return keyed.orderBy(curve_column(field), index.id_column)
+
+
 def build_index(index: Index, rows: DataFrame, table: Table, quarantine: Table) -> DataFrame:
     """Replace a written index by the valid rows' documents and return it. The other rows' faults go to quarantine."""
     checked = checked_documents(index, rows)

@@ -32,12 +32,11 @@ def radius_searches(searches: DataFrame, rows: DataFrame, row_id: str, location:
     The result has `search_id`, `pos`, the id, `distance_m` and `total`. Distances that agree to the millimetre go by
     id. Searches that describe no circle are left out.
     """
-    metres_per_unit = F.create_map(*(F.lit(part) for unit in geo.METRES_PER_UNIT.items() for part in unit))
     circles = (
         searches.select(
             "search_id",
             geo.point(F.col("lon"), F.col("lat")).alias("_centre"),
-            (F.col("radius") * F.try_element_at(metres_per_unit, "unit")).alias("_radius_m"),
+            geo.in_metres(F.col("radius"), F.col("unit")).alias("_radius_m"),
         )
         .where(geo.is_valid(F.col("_centre")) & F.expr("_radius_m > 0"))
         .selectExpr("*", f"2 * sin(least(_radius_m / {geo.EARTH_RADIUS_M}D, pi()) / 2) + {_MARGIN}D AS _chord")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -135,8 +136,9 @@ class Preferred(Filter):
 class FieldTest(Filter):
     """A test of one field's value. A document that lacks the field fails it.
 
-    In a query, the tests of one field that are marked `alternative` are joined by OR. A test that the search syntax
-    can express has the method and the arguments that made it as its `call`, so that it can be stored in a table.
+    In a query, the tests of one field that are marked `alternative` are joined by OR. The method and arguments that
+    made a test are its `call`, so that it can be stored in a table. For a numeric test, `equal_to` gives the lowest and
+    the highest stored number that count as equal to an argument.
     """
 
     name: str
@@ -145,6 +147,7 @@ class FieldTest(Filter):
     alternative: bool = False
     costly: bool = False
     call: tuple = ()
+    equal_to: Callable[[Any], tuple[float, float]] | None = None
 
     def column(self, scope: Scope) -> Column:
         field = scope.field(self.name, self.kind)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time
 from decimal import Decimal
 from typing import Any
 
@@ -15,6 +16,7 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from siftwell.errors import InvalidSearchError
 from siftwell.functions import geo, logic
+from siftwell.functions.curve import may_be_within
 from siftwell.functions.parsing import NULL_WORD
 from siftwell.functions.times import time_literal, wall_clock_seconds
 from siftwell.plans.filters import EVERYTHING, FieldTest, Filter
@@ -57,6 +59,10 @@ class _Numeric(ABC):
     def _exceeds(self, axis: _Axis, bound: Any) -> Column:
         """The value is higher than the bound."""
 
+    @abstractmethod
+    def _equal_to(self, value: Any) -> tuple[float, float]:
+        """The lowest and the highest stored number that count as equal to the value."""
+
     def _axis(self, scope: Scope, field: Field) -> _Axis:
         return _Axis(scope.value(field))
 
@@ -66,28 +72,29 @@ class _Numeric(ABC):
     def _among(self, axis: _Axis, values: Sequence[Any]) -> Column:
         return logic.any_of(self._spans(axis, value, value) for value in values)
 
-    def _filter(
-        self, holds: Callable[[_Axis], Column], for_null: bool, alternative: bool = True, call: tuple = ()
-    ) -> Filter:
+    def _filter(self, holds: Callable[[_Axis], Column], for_null: bool, call: tuple, alternative: bool = True) -> Filter:
         def test(scope: Scope, field: Field) -> Column:
             axis = self._axis(scope, field)
             return axis.column.isNull() | holds(axis) if for_null else axis.column.isNotNull() & holds(axis)
 
-        return FieldTest(self.name, Kind.NUMERIC, test, alternative, call=call)
+        return FieldTest(self.name, Kind.NUMERIC, test, alternative, call=call, equal_to=self._equal_to)
 
     def between(self, low: Any, high: Any) -> Filter:
         """From `low` to `high`, both included."""
-        return self._filter(lambda axis: self._spans(axis, low, high), for_null=False)
+        return self._filter(lambda axis: self._spans(axis, low, high), for_null=False, call=("between", low, high))
 
     def any_of(self, *values: Any) -> Filter:
         """Equal to one of the values. Without values it is no condition."""
-        return self._filter(lambda axis: self._among(axis, values), for_null=False) if values else EVERYTHING
+        if not values:
+            return EVERYTHING
+        return self._filter(lambda axis: self._among(axis, values), for_null=False, call=("any_of", *values))
 
     def none_of(self, *values: Any) -> Filter:
         """Null, or different from all the values."""
         if not values:
             return EVERYTHING
-        return self._filter(lambda axis: ~self._among(axis, values), for_null=True, alternative=False)
+        call = ("none_of", *values)
+        return self._filter(lambda axis: ~self._among(axis, values), for_null=True, call=call, alternative=False)
 
     def at_least(self, bound: Any) -> Filter:
         """Equal to the bound or higher."""
@@ -107,11 +114,11 @@ class _Numeric(ABC):
 
     def is_null(self) -> Filter:
         """Null."""
-        return self._filter(lambda axis: F.lit(False), for_null=True)
+        return self._filter(lambda axis: F.lit(False), for_null=True, call=("is_null",))
 
     def not_null(self) -> Filter:
         """Any number."""
-        return self._filter(lambda axis: F.lit(True), for_null=False, alternative=False)
+        return self._filter(lambda axis: F.lit(True), for_null=False, call=("not_null",), alternative=False)
 
 
 class Int(_Numeric):
@@ -123,6 +130,9 @@ class Int(_Numeric):
     def _exceeds(self, axis: _Axis, bound: Any) -> Column:
         return axis.column > _whole(bound)
 
+    def _equal_to(self, value: Any) -> tuple[float, float]:
+        return value, value
+
     def _among(self, axis: _Axis, values: Sequence[Any]) -> Column:
         return axis.column.isin(*map(_whole, values))
 
@@ -141,6 +151,9 @@ class Float(_Numeric):
     def _exceeds(self, axis: _Axis, bound: float) -> Column:
         return axis.column > bound + FLOAT_TOLERANCE
 
+    def _equal_to(self, value: float) -> tuple[float, float]:
+        return value - FLOAT_TOLERANCE, value + FLOAT_TOLERANCE
+
 
 class DateTime(_Numeric):
     """Filters on times at a precision of one second. An argument counts by its clock reading, in any zone."""
@@ -163,6 +176,9 @@ class DateTime(_Numeric):
     def _exceeds(self, axis: _Axis, bound: date) -> Column:
         return axis.column >= axis.literal(self._second(bound) + 1)
 
+    def _equal_to(self, value: date) -> tuple[float, float]:
+        return self._second(value), math.nextafter(self._second(value) + 1, -math.inf)
+
 
 class Date(DateTime):
     """Filters on times by date arguments, each of which stands for the midnight that starts its day."""
@@ -172,10 +188,7 @@ class Date(DateTime):
 
     def on_day(self, day: date) -> Filter:
         """At any time of that day, where `any_of` matches only its midnight."""
-        next_midnight = self._second(day) + _SECONDS_PER_DAY
-        return self._filter(
-            lambda axis: self._reaches(axis, day) & (axis.column < axis.literal(next_midnight)), for_null=False
-        )
+        return DateTime(self.name).between(datetime.combine(day, time.min), datetime.combine(day, time.max))
 
 
 def _overlaps(elements: Column, wanted: Sequence[Any]) -> Column:
@@ -227,7 +240,7 @@ class Flag:
                 return scope.value(field).eqNullSafe(wanted)
             return Tag(self.name).any_of(str(wanted).lower()).column(scope)
 
-        return FieldTest(self.name, Kind.TAG, test)
+        return FieldTest(self.name, Kind.TAG, test, call=("any_of", str(wanted).lower()))
 
 
 @dataclass(frozen=True)
@@ -241,9 +254,12 @@ class Geo:
         if unit not in geo.METRES_PER_UNIT or not (abs(lon) <= 180 and abs(lat) <= 90 and radius >= 0):
             raise InvalidSearchError(f"{radius} {unit} around ({lon}, {lat}) is no circle on the earth")
         circle = (lon, lat, radius * geo.METRES_PER_UNIT[unit])
-        return FieldTest(
-            self.name, Kind.GEO, lambda scope, field: geo.within(scope.value(field), *circle), call=("within", *circle)
-        )
+
+        def test(scope: Scope, field: Field) -> Column:
+            is_inside, key = geo.within(scope.value(field), *circle), scope.curve_key(field)
+            return is_inside if key is None else may_be_within(key, *circle) & is_inside
+
+        return FieldTest(self.name, Kind.GEO, test, call=("within", *circle))
 
 
 @dataclass(frozen=True)
