@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from siftwell.functions.flat import PAIRS
 from siftwell.functions.keys import document_key
 from siftwell.functions.parsing import NULL_NUMBER, parse_number
 from siftwell.operators.collection import Collection
+from siftwell.operators.digests import at_positions, differing_keys
 from siftwell.operators.documents import documents, indexed_rows
 from siftwell.operators.net_writes import net_writes
 from siftwell.plans.scope import presence_column
@@ -43,14 +45,14 @@ def encode_pairs(index: Index, rows: DataFrame, escaped: bool = False) -> DataFr
     return documents(index, rows).select(DOC_KEY, F.array(*pairs).alias(PAIRS), F.col(index.id_column).alias(SOURCE_ID))
 
 
-def stored_collection(index: Index, store: DataFrame, escaped: bool = False) -> Collection:
-    """The index's flat documents, typed, for searching by index name.
+def stored_collection(index: Index, store: DataFrame, escaped: bool = False, keep: Sequence[str] = ()) -> Collection:
+    """The index's flat documents, typed, for searching by index name. Of further columns, those to `keep` stay.
 
     Documents are identified by their keys, and those flagged as soft-deleted are not hidden. A field that a document
     lacks, or whose number does not parse, shows as null but, unlike a stored null, matches no filter and sorts lowest.
     """
-    texts = _field_texts(index, store)
-    columns = []
+    texts = _field_texts(index, store, *keep)
+    columns = list(keep)
     for field in index.fields:
         text = F.col(field.name)
         readable = flat.stored_number(field, text) if field.kind is Kind.NUMERIC else text
@@ -132,9 +134,22 @@ def drift(index: Index, rows: DataFrame, store: DataFrame) -> DataFrame:
     return compared.where("state != 'changed' OR size(changed_fields) > 0")
 
 
-def _field_texts(index: Index, store: DataFrame) -> DataFrame:
+def drift_by_digests(index: Index, rows: DataFrame, store: DataFrame) -> DataFrame:
+    """The same as `drift`, for a store that is mostly in step: it reads both twice, but joins only what differs."""
+    expected, stored = [], []
+    for field in index.fields:
+        value, text, is_number = F.col(field.column), F.col(field.name), field.kind is Kind.NUMERIC
+        expected.append(F.coalesce(value, F.lit(NULL_NUMBER)) if is_number else flat.to_flat(field, value))
+        stored.append(flat.stored_number(field, text) if is_number else text)
+    sides = (documents(index, rows).select(DOC_KEY, *expected), _field_texts(index, store).select(DOC_KEY, *stored))
+    suspects = differing_keys(*(side.toDF(DOC_KEY, *(f.name for f in index.fields)) for side in sides), DOC_KEY)
+    keyed = rows.withColumn(DOC_KEY, document_key(index))
+    return drift(index, *(at_positions(side, suspects, DOC_KEY) for side in (keyed, store)))
+
+
+def _field_texts(index: Index, store: DataFrame, *keep: str) -> DataFrame:
     texts = [flat.pair_value(field.name).alias(field.name) for field in index.fields]
-    return under_prefix(store, index.key_prefix).select(DOC_KEY, *texts)
+    return under_prefix(store, index.key_prefix).select(DOC_KEY, *keep, *texts)
 
 
 def _agrees(field: Field, value: Column, text: Column) -> Column:
