@@ -14,6 +14,7 @@ from siftwell.functions.logic import any_of
 from siftwell.maintenance.rebuild import RebuildCheckpoint, rebuild
 from siftwell.operators import catalog
 from siftwell.operators.collection import Collection
+from siftwell.operators.field_index import FieldIndex
 from siftwell.operators.flat_store import SOURCE_ID, stored_collection
 from siftwell.schema import DOC_KEY, Index
 from siftwell.sources.journal import Journal
@@ -50,7 +51,12 @@ class SearchStore:
     def collection(self, name: str, separators: Mapping[str, str] | None = None) -> Collection:
         """An index's documents, searchable by its stored definition alone. See `catalog.index_of` for `separators`."""
         index = catalog.index_of(catalog.definition_named(self.definitions.read(), name), separators)
-        return stored_collection(index, self.documents.read())
+        return stored_collection(index, self.documents.read(self.documents.parts_under(index.key_prefix)))
+
+    def field_index(self, separators: Mapping[str, str] | None = None) -> FieldIndex:
+        """Index the numbers, tags and points of the store as it is now, for searches that decode only their pages."""
+        index = FieldIndex(self._spark, f"{self._path}/fields")
+        return index.build(self.documents.read(), self.definitions.read(), separators)
 
     def checkpoint(self, name: str) -> RebuildCheckpoint:
         """How far the rebuild of an index has come."""
