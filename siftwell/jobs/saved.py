@@ -11,15 +11,18 @@ from siftwell import Flag, Int, Query, Tag
 from siftwell.errors import InvalidIndexError
 from siftwell.functions.inflection import with_endings
 from siftwell.jobs import indexes
-from siftwell.jobs.indexes import ARTICLE, COMMON_WORDS, POST, live_rows
+from siftwell.jobs.indexes import ARTICLE, COMMON_WORDS, GEO, POST, PROFILE_PLACES, live_rows
 from siftwell.jobs.tables import output_folder, read_table
+from siftwell.operators.field_index import FieldIndex
 from siftwell.operators.inverted import InvertedIndex
+from siftwell.operators.saved.fields import field_searches, filter_clauses, radius_clauses
 from siftwell.operators.saved.filters import filter_searches
 from siftwell.operators.saved.geo import radius_searches
 from siftwell.operators.saved.indexed import indexed_searches
 from siftwell.operators.saved.keys import key_searches
 from siftwell.operators.saved.phrases import phrase_counts
 from siftwell.operators.saved.raw import raw_searches
+from siftwell.operators.saved.suggestions import pattern_searches, typed_patterns
 from siftwell.operators.saved.validation import validate_searches
 from siftwell.operators.saved.words import prefix_searches, ranked_word_searches
 
@@ -51,6 +54,14 @@ def indexed_search(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return indexed_searches(_saved(spark, data_dir, "terms", "phrase"), inverted, query)
 
 
+def pattern_index_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Index the posts, then give every wildcard and fuzzy word that users typed its suggestions, total and first page."""
+    inverted = InvertedIndex(spark, output_folder(spark, out_dir), POST.only("title", "body"))
+    inverted.build(read_table(spark, data_dir, "posts"))
+    words = typed_patterns(read_table(spark, data_dir, "raw_searches"))
+    return pattern_searches(words, inverted, suggested=10, page_size=20)
+
+
 def batch_phrase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved phrase, the number of posts that have it in the title, in the body and in either."""
     posts = live_rows(spark, data_dir, "posts")
@@ -77,6 +88,16 @@ def batch_geo_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return radius_searches(_saved(spark, data_dir, "geo"), indexes.places(spark, data_dir), "address_id", "geo", top=20)
 
 
+def field_index_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Index the store's numbers, tags and points, then give every saved filter and radius search its total and page."""
+    declared = read_table(spark, data_dir, "declared_indexes")
+    index = FieldIndex(spark, output_folder(spark, out_dir))
+    index.build(read_table(spark, data_dir, "stored_documents"), declared)
+    filters = filter_clauses(_saved(spark, data_dir, "filter").where("entity = 'profile'"), declared)
+    circles = radius_clauses(_saved(spark, data_dir, "geo"), PROFILE_PLACES.name, GEO.name)
+    return field_searches(filters.union(circles), index, shown="name").withColumnRenamed("page_values", "page_names")
+
+
 def batch_key_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved set of document keys, the keys and names of the verified live profiles in it."""
     verified = indexes.profiles(spark, data_dir).matches(Query().where(Flag("verified").equals(True)))

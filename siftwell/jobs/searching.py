@@ -16,7 +16,7 @@ from siftwell.jobs.indexes import POST, PROFILE, PROFILE_PLACES
 from siftwell.jobs.tables import output_folder, read_table
 from siftwell.maintenance.store import SearchStore
 from siftwell.operators.catalog import definition_named, index_of
-from siftwell.operators.documents import build_index
+from siftwell.operators.documents import build_index, documents, in_spatial_order
 from siftwell.operators.facets import facet_counts
 from siftwell.operators.flat_store import stored_collection
 from siftwell.operators.page_export import export_pages
@@ -120,6 +120,17 @@ def index_geo_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("doc_key", *as_stored, distance.alias("distance_m"))
 
 
+def spatial_index_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the joined index along a space-filling curve, then search circles in it that read only their stretches."""
+    index, rows = indexes.source_of(spark, data_dir, PROFILE_PLACES.name)
+    table = Table(spark, f"{output_folder(spark, out_dir)}/index")
+    table.replace(in_spatial_order(index, documents(index, rows), "geo"))
+    circles = {"town": (12.5, 47.25, 5, "km"), "antimeridian": (180, -17, 60, "mi"), "pole": (0, 90, 900, "km")}
+    searches = {name: Query().where(Geo("geo").within(*circle)) for name, circle in circles.items()}
+    found = Collection(index, table.read()).label(searches, "search_name")
+    return found.select("search_name", "doc_key", "name", "geo.lon", "geo.lat")
+
+
 def stored_tag_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the posts as flat documents, then search their tag lists by index name. An empty page has its total too."""
     declared = read_table(spark, data_dir, "declared_indexes")
@@ -134,8 +145,7 @@ def stored_tag_search(spark: SparkSession, data_dir: str, out_dir: str | None =
         "null_tag": (newest.where(tags.any_of(NULL_WORD)), Page(1, 50)),
         "far": (newest.where(tags.any_of("news")), Page(5000, 10_000)),
     }
-    posts = store.collection(POST.name)
-    pages = stacked({name: posts.search(*search, keep_total=True) for name, search in searches.items()}, "search_name")
+    pages = stacked(store.field_index().search_all(POST.name, searches, keep_total=True), "search_name")
     spelled = f"IF(pos IS NULL, NULL, transform(nvl(tags, array(NULL)), tag -> nvl(tag, '{NULL_WORD}'))) AS tags"
     return pages.selectExpr("search_name", "pos", "doc_key", spelled, "total")
 

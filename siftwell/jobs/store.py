@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 # A resumed rebuild records its progress at least this many times.
 RESUME_BATCHES = 3
 
+# The fields by which a stored profile is in or out of step.
+_COMPARED = PROFILE.only("age", "balance", "name", "points", "soft_delete", "tier").uncleaned()
+
 
 def _open_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> SearchStore:
     dump, definitions = (read_table(spark, data_dir, name) for name in ("stored_documents", "stored_indexes"))
@@ -117,11 +120,17 @@ def rebuild_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the stored profile documents that are missing, extra or changed, and log and write how many of each."""
     out = output_folder(spark, out_dir)
-    compared = as_stored(spark, data_dir, PROFILE.only("age", "balance", "name", "points", "soft_delete", "tier"))
+    compared = as_stored(spark, data_dir, _COMPARED)
     profiles, dump = (read_table(spark, data_dir, name) for name in ("profiles", "stored_documents"))
-    drift = Table(spark, f"{out}/drift").replace(flat_store.drift(compared.uncleaned(), profiles, dump)).read()
+    drift = Table(spark, f"{out}/drift").replace(flat_store.drift(compared, profiles, dump)).read()
     states = ("missing", "extra", "changed")
     summary = drift.selectExpr(*(f"count_if(state = '{state}') AS {state}" for state in states))
     counts = Table(spark, f"{out}/summary").replace(summary).read().first()
     log.info("documents out of step in index %s: %s", compared.name, counts.asDict())
     return drift
+
+
+def digest_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored profile documents that are out of step, joining only the ranges of keys whose digests differ."""
+    profiles, dump = (read_table(spark, data_dir, name) for name in ("profiles", "stored_documents"))
+    return flat_store.drift_by_digests(as_stored(spark, data_dir, _COMPARED), profiles, dump)

@@ -28,6 +28,8 @@ from siftwell.sources.table import Table
 from siftwell.streaming.alerts import SearchAlerts
 from siftwell.streaming.consumer import Consumer
 from siftwell.streaming.live_index import DerivedTable, LiveAggregate, LiveIndex, LiveSearchIndex
+from siftwell.streaming.live_join import Children, LiveJoinedIndex, Referred
+from siftwell.streaming.live_rebuild import RebuildingStore, with_requests
 from siftwell.streaming.live_store import LiveStore
 from siftwell.streaming.rebuild_requests import RebuildWorker
 from siftwell.streaming.routing import ChangeRouter
@@ -80,6 +82,26 @@ def joined_index_change_stream(spark: SparkSession, data_dir: str, out_dir: str
     return live.read()
 
 
+def multi_table_index_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the index of authors current, whether a profile, its address or one of its posts changes."""
+    counts = "status = 'published' AND nvl(soft_delete, 0) = 0"
+    sums = {"posts": f"IF({counts}, 1, 0)", "total_views": f"IF({counts}, view_count, 0)"}
+    posts = POST.only("profile_id", "status", "view_count").plus(Field("soft_delete", FieldType.INTEGER))
+    authors = PROFILE_PLACES.only("name", "line1", "city").plus(*(Field(name, FieldType.INTEGER) for name in sums))
+    live = LiveJoinedIndex(
+        spark,
+        output_folder(spark, out_dir),
+        replace(authors, name="authors", key_prefix="authors:"),
+        main=_profile_columns("name", "address_id"),
+        referred=[Referred(ADDRESS.only("line1", "city"), "address_id")],
+        children=[Children(posts, "profile_id", sums)],
+    )
+    tables = {"profile": "profiles", "address": "addresses", "post": "posts"}
+    live.seed({entity: read_table(spark, data_dir, table) for entity, table in tables.items()})
+    _catch_up(spark, data_dir, live)
+    return live.documents().drop("profile_id")
+
+
 def term_postings_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the postings of the post titles current, so that no term of a replaced or deleted title remains."""
     titles = POST.only("title")
@@ -104,6 +126,13 @@ def stream_index_search(spark: SparkSession, data_dir: str, out_dir: str | None
     return answers.agg(F.expr("sort_array(collect_list(post_id), false) AS page_ids"))
 
 
+def score_statistics_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the counts behind the posts' relevance scores current by differences, and list them for every term."""
+    live = LiveSearchIndex(spark, output_folder(spark, out_dir), POST.only("title", "body"))
+    _follow(spark, data_dir, "posts", live)
+    return live.inverted.statistics.report().drop("num_records")
+
+
 def store_change_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the flat documents of all declared indexes current from one stream, and list every stored field."""
     encoders = {name: sent_as(PROFILE.find(name)) for name in ("verified", "newsletter", "bio", "circle_refs")}
@@ -166,6 +195,16 @@ def reindex_request_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
 
+def live_rebuild_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the post index whenever that is requested, while it keeps taking changes and can be searched by name."""
+    out, index = output_folder(spark, out_dir), POST.only("title", "status")
+    store = RebuildingStore(spark, out, {index: functools.partial(read_table, spark, data_dir, "posts")})
+    store.seed()
+    logs = (stream_table(spark, data_dir, name, f"{out}/{name}") for name in ("entity_changes", "reindex_requests"))
+    store.catch_up(with_requests(*logs))
+    return store.collection(index.name).matches(Query()).drop("doc_key")
+
+
 def change_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the text values of profile events into typed fields, telling a null from a column left alone."""
     index = PROFILE.only("age", "balance", "bio", "newsletter", "last_seen_at", "renews_on", "circle_refs")
