@@ -109,7 +109,8 @@ class ConditionJoin:
             patterns = materialize(shared.selectExpr(*kept, "size(_anchors) AS _place", "explode(_patterns) AS pattern"))
             vocabulary = materialize(self._documents.select(F.explode_outer("_words").alias("term")).distinct())
             fitting = fitting_terms(patterns.select("pattern").distinct(), use_all_cores(vocabulary))
-            listed = listed.union(join_rules(fitting, patterns, ["pattern"], ["term"]).select(*kept, "_place", "term"))
+            expanded = join_rules(fitting, patterns, ["pattern"], ["term"]).select(*kept, "_place", "term")
+            listed = listed.union(expanded.distinct())
         self._anchors = materialize(listed)
 
     def pairs(self, by_default: bool = False) -> DataFrame:
