@@ -1,6 +1,6 @@
 """A bidirectional FM-index of a list of words (Lam and others, 2009), searched for many words at once.
 
-The words are laid out with a delimiter between them. A pattern is an interval of suffix ranks in that text and one in its
+The words are laid out between delimiters. A pattern is an interval of suffix ranks in that text and one in its
 mirror image, so it can grow at either end. To find a word with one error, one side of its middle is matched exactly, up
 to the delimiter. The match is then extended across the other side, which is allowed the error. Two such searches, one
 for each side, find everything, and both begin with the part that narrows the intervals fastest.

@@ -17,7 +17,6 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from siftwell.llm.arrays import bounded_slices, offsets_of, owners_of, ranges, segment_sums
 from siftwell.llm.attention import AttentionNetwork, Chunks

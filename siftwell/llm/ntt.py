@@ -47,7 +47,7 @@ def squared_differences(patterns: np.ndarray, windows: np.ndarray, prime: int, g
 
 
 def transform(rows: np.ndarray, root: int, prime: int) -> np.ndarray:
-    """Each row of uint64 as a polynomial, evaluated at the powers of a root of unity whose order is the row's length."""
+    """Each row of uint64 as a polynomial, evaluated at the powers of a root of unity whose order is its length."""
     count, size = rows.shape
     powers = np.ones(1, np.uint64)
     while len(powers) < size // 2:

@@ -42,7 +42,10 @@ _BIN_EDGES = np.linspace(-0.5, 1.5, 401)
 
 
 def document_statistics(text: Column | str) -> Column:
-    """A struct of the `STATISTICS` of the whole text. Null counts as the empty text."""
+    """A struct of the `STATISTICS` of the whole text. Null counts as the empty text.
+
+    A task needs about 26 times its longest text in memory.
+    """
     return text_function(_measure, ", ".join(f"{name} double" for name in STATISTICS))(text)
 
 
@@ -93,7 +96,8 @@ def fit_quality(
     """Learn from all rows of `statistics` (see `document_statistics`) and `label`. Labels but 0 and 1 are ignored.
 
     `bandwidth` is the kernel's width in standard deviations of each statistic. Rows with equal statistics share a
-    fold, so copies cannot vouch for each other. Without any label, every score is 0.5.
+    fold, so copies cannot vouch for each other, but each copy counts as an example. Other columns are ignored. Without
+    any label, as in an empty table, every score is 0.5.
     """
     fold = F.pmod(F.xxhash64(F.lit(seed), "statistics"), F.lit(_FOLDS)).alias("fold")
     examples = materialize(examples.where(F.col("label").isin(0, 1)).select("statistics", "label", fold))

@@ -1,7 +1,7 @@
 """Grouping the misspellings in a corpus under the much more frequent words that they are one edit away from.
 
 The vocabulary is never in one place. Words of one length form a bucket, together with the longer words that search for
-them. A crowded bucket is split by where the error may be: words that differ only in one half of that stretch agree in all
+them. A crowded bucket halves the stretch where the error may be: words that differ only in one half agree in all
 the rest, which is their new key. Each task builds FM-indexes of its buckets' words and runs the searches of `fm_index`.
 """
 
@@ -64,8 +64,8 @@ class VariantGrouper:
     def groups(self, occurrences: DataFrame) -> DataFrame:
         """From a row per occurrence of a `word`, one per word of the vocabulary. Null is no word.
 
-        It has the word's `form` or null, its `root`, the last word reached by following forms, its count `n`, its number
-        of near words `n_near`, and its form's count `form_n`. No occurrences give no rows. Other columns are ignored.
+        It has the word's `form` or null, its `root`, the last word reached by following forms, its count `n`, its
+        `n_near` near words, and its form's count `form_n`. No occurrences give no rows. Other columns are ignored.
         """
         counted = occurrences.where(F.length("word") >= self.min_length).groupBy("word").agg(F.count("*").alias("n"))
         with workspace(occurrences.sparkSession) as write:
@@ -76,7 +76,7 @@ class VariantGrouper:
             return materialize(rooted.selectExpr("word", "form", "nvl(root, word) AS root", "n", "n_near", "form_n"))
 
     def near_pairs(self, vocabulary: DataFrame, write: Write = materialize) -> DataFrame:
-        """Every two near words of a written table of distinct `word`s and their `n`, once: also `other` and `other_n`."""
+        """Each near pair in a written table of distinct `word`s and their `n`, once, with `other` and `other_n`."""
         # A word searches among the words of each `length`, for an error at a place from `low` up to `high`.
         lengths = vocabulary.selectExpr("word", "n", "explode(array(length(word), length(word) - 1)) AS length")
         searches = lengths.where(F.col("length") >= self.min_length).selectExpr("*", "0 AS low", "length + 1 AS high")
@@ -114,7 +114,7 @@ def _search(searches: pa.RecordBatch) -> Iterator[Columns]:
 
 
 def _roots(links: DataFrame, write: Write) -> DataFrame:
-    """Follow each `word`'s `root` to the end by pointer doubling. Counts multiply along a chain, so chains are short."""
+    """Follow each `word`'s `root` to the end by pointer doubling. Chains are short, as counts multiply along them."""
     while True:
         moved = write(join_rules(links, links.toDF("root", "further"), ["root"], ["word"], "left"))
         if moved.where("further IS NOT NULL").isEmpty():

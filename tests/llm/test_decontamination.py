@@ -125,7 +125,8 @@ def test_leaks_equal_a_plain_scoring_and_comparison_of_every_item(spark):
     docs = documents(spark, [{"doc_id": n, "text": " ".join(text)} for n, text in enumerate(texts)])
     table = frame(spark, ITEM_SCHEMA, [(n, *map(" ".join, item)) for n, item in enumerate(items)])
     figures = ("document.doc_id", "item_id", "question_overlap", "answer_overlap", "score")
-    found, expected = sorted(find_leaks(docs, table, Matcher()).select(*figures).collect()), [*plain_leaks(items, texts)]
+    found = sorted(find_leaks(docs, table, Matcher()).select(*figures).collect())
+    expected = list(plain_leaks(items, texts))
     assert 40 < len(expected) < 160 and np.array(found) == pytest.approx(np.array(expected), abs=1e-4)
 
 

@@ -1,12 +1,17 @@
 """The quality classifier: its kernel, its calibration, and accuracy on documents that were not learned from."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from siftwell.llm import jobs
+from siftwell.llm import jobs, quality
 from siftwell.llm.quality import FourierFeatures, document_statistics, fit_quality, isotonic_fit
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, words
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -18,6 +23,41 @@ def examples(spark):
     return docs.withColumns({"statistics": document_statistics("text"), "label": label}).drop("text").cache()
 
 
+def plain_statistics(text):
+    tokens, lines = words(text), [line for line in text.split("\n") if words(line)]
+    n_words, n_chars = max(len(tokens), 1), max(sum(map(len, tokens)), 1)
+    triples = list(zip(tokens, tokens[1:], tokens[2:]))
+    times = Counter(triples)
+    repeated = {start + step for start, triple in enumerate(triples) if times[triple] > 1 for step in range(3)}
+    signs = [len(re.findall(f"[{kind}]", text)) / n_chars for kind in ("#*$%&|<>", "A-Z", "0-9", ".,;:", "!?")]
+    return (
+        *(math.log1p(len(tokens)), n_words**-0.5, math.log(n_chars / n_words), math.log(n_words / max(len(lines), 1))),
+        *(sum(len(token.encode()) <= 3 for token in tokens) / n_words, *signs, len(repeated) / n_words),
+        sum((count - 1) * len("".join(words(line))) for line, count in Counter(lines).items()) / n_chars,
+    )
+
+
+def test_statistics_equal_a_plain_count(spark):
+    measured = documents(spark, odd_rows()).select(document_statistics("text").alias("all")).select("all.*")
+    assert_same_rows(measured, [plain_statistics(row.get("text") or "") for row in odd_rows()])
+
+
+def test_calibration_scores_each_row_and_its_copy_by_the_other_folds(examples, monkeypatch):
+    histograms, twice = [], examples.union(examples).where("label <= 1")
+    monkeypatch.setattr(quality, "isotonic_fit", lambda *sums: histograms.append(sums) or isotonic_fit(*sums))
+    model = fit_quality(twice, ridge=0.5)
+    rows = twice.selectExpr("statistics", "label", "pmod(xxhash64(0, statistics), 5)").collect()
+    points, labels, folds = map(np.array, zip(*rows))
+    mapped, scores = model.features(points), []
+    for fold in range(5):
+        seen = mapped[folds != fold]
+        weights = np.linalg.solve(seen.T @ seen + 0.5 * np.eye(seen.shape[1]), seen.T @ labels[folds != fold])
+        scores.extend(mapped[folds == fold] @ weights)
+    counts, score_sums, _ = histograms[0]
+    in_bins = np.split(np.sort(scores), np.cumsum(counts).astype(int)[:-1])
+    assert counts.sum() == 120 and score_sums == pytest.approx([some.sum() for some in in_bins], abs=1e-8)
+
+
 def test_features_approximate_the_gaussian_kernel():
     points, widths = np.random.default_rng(1).normal(size=(20, 3)), np.array([1.0, 2.0, 3.0])
     mapped = FourierFeatures.draw(np.zeros(3), widths, 4000, seed=0)(points)[:, :-1]

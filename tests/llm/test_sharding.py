@@ -22,6 +22,22 @@ def test_the_permutation_is_one_and_can_be_undone(size):
     assert np.array_equal(np.sort(places), numbers) and np.array_equal(permutation.backward(places), numbers)
 
 
+def plain_place(number, size, seed):
+    """One number through the network and along its cycle, in Python's own integers."""
+    keys, side = np.random.SeedSequence(seed).generate_state(8, np.uint64).tolist(), 1
+    while side * side < size:
+        side *= 2
+    while True:
+        left, right = divmod(number, side)
+        for key in keys:
+            mixed = (right + key) % 2**64
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+                mixed = (mixed ^ mixed >> shift) * factor % 2**64
+            left, right = right, left ^ mixed % side
+        if (number := right * side + left) < size:
+            return number
+
+
 def test_places_look_random_and_follow_the_seed():
     numbers = np.arange(5000)
     first, second = (FeistelPermutation(10**13, seed).forward(numbers) for seed in (0, 1))
@@ -35,7 +51,7 @@ def test_every_row_gets_the_place_that_its_number_gives(spark):
     docs = documents(spark, ROWS)
     assigned = assign_shards(docs.withColumn("slot", F.lit("replaced")), 7, seed=5)
     assert_same_rows(assigned.drop("row_number", "shard", "slot"), docs)
-    places = FeistelPermutation(len(ROWS), 5).forward(np.arange(len(ROWS)))
+    places = [plain_place(number, len(ROWS), 5) for number in range(len(ROWS))]
     expected = [(number, place % 7, place // 7) for number, place in enumerate(places)]
     assert_same_rows(assigned.select("row_number", "shard", "slot"), expected)
 
