@@ -1,4 +1,4 @@
-"""What Spark's bitmap functions lack. A bitmap holds one block of the numbers from 1 on, and blocks count from 1 too."""
+"""What Spark's bitmap functions lack. A bitmap holds one block of numbers. Numbers and blocks count from 1."""
 
 from __future__ import annotations
 

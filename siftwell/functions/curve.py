@@ -1,7 +1,7 @@
 """A space-filling curve over the earth: near points mostly have near keys, and a circle lies in eight ranges of keys.
 
-The curve is the Z-order (Morton, 1966) of a cubic grid around the globe, with cells of about 100 m. In three dimensions,
-the antimeridian and the poles are places like any other.
+The curve is the Z-order (Morton, 1966) of a cubic grid around the globe, with cells of about 100 m. In three
+dimensions, the antimeridian and the poles are places like any other.
 """
 
 from __future__ import annotations

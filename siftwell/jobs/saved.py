@@ -55,7 +55,7 @@ def indexed_search(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def pattern_index_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Index the posts, then give every wildcard and fuzzy word that users typed its suggestions, total and first page."""
+    """Index the posts, then give every typed wildcard and fuzzy word its suggestions, total and first page."""
     inverted = InvertedIndex(spark, output_folder(spark, out_dir), POST.only("title", "body"))
     inverted.build(read_table(spark, data_dir, "posts"))
     words = typed_patterns(read_table(spark, data_dir, "raw_searches"))

@@ -1,7 +1,7 @@
 """Finding the few keys at which two large tables differ, by a tree of digests (Merkle, 1987).
 
 Keys are hashed onto a line, and a range of that line has the XOR of its rows' hashes on both sides, in which equal rows
-cancel. A task sends one digest per range, not its rows. Only the ranges that differ are cut finer, until they are short.
+cancel. A task sends one digest per range, not its rows. Only the ranges that differ are cut finer, while long.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.operators.joins import join_rules
-from siftwell.sources.scratch import materialize, workspace
+from siftwell.sources.scratch import materialize, temporary_tables
 from siftwell.sources.sizes import rules_fit_broadcast
 
 # Each level cuts a range into 2 to the power of this many.
@@ -20,9 +20,9 @@ LEVEL_BITS = 8
 def differing_keys(one: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The `position`, a 64-bit hash, of each key that only one table has or whose columns differ, as a written table.
 
-    Both tables need the same columns and types, and each key once. They are read once, and no row of theirs is shuffled.
+    Both tables need the same columns and types, and each key once. They are read once, and never shuffled.
     """
-    with workspace(one.sparkSession) as write:
+    with temporary_tables(one.sparkSession) as write:
         entries = write(_entries(one, key).union(_entries(other, key)))
         for bits in range(LEVEL_BITS, 64, LEVEL_BITS):
             ranges = write(_differing(entries, _range(bits)))

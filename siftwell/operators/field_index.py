@@ -57,7 +57,9 @@ class FieldIndex:
         self._path = path
         self._builds = Journal(spark, f"{path}/_builds")
 
-    def build(self, store: DataFrame, definitions: DataFrame, separators: Mapping[str, str] | None = None) -> FieldIndex:
+    def build(
+        self, store: DataFrame, definitions: DataFrame, separators: Mapping[str, str] | None = None
+    ) -> FieldIndex:
         """Index the documents under each definition's prefix. Searches use the previous build until this one is whole.
 
         Tags are split at commas, unless `separators` has another character for their field. A number or point that does
@@ -188,7 +190,8 @@ def _search_row(key: str, scope: Scope, query: Query, page: Page) -> dict:
     for name in [*query.returned, *([query.order.name] if query.order else [])]:
         scope.field(name)
     clauses = clauses_of(AllOf(tuple(query.conditions(scope))), scope)
-    return {"search_id": key, "index_name": scope.index.name, "clauses": clauses, "_skip": page.offset, "_end": page.end}
+    bounds = {"_skip": page.offset, "_end": page.end}
+    return {"search_id": key, "index_name": scope.index.name, "clauses": clauses, **bounds}
 
 
 def _on_pages(blocks: DataFrame, searches: DataFrame) -> DataFrame:

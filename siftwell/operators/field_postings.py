@@ -1,8 +1,8 @@
 """Sets of numbered documents by tag, number and point, and the matches of any number of searches among them.
 
 A tag has a bitmap for each block of documents. The numbers of a field, or the curve keys of its points, are sorted and
-cut into bands of equal size, each with such bitmaps, and into small leaves that list the exact values. A range takes the
-bitmaps of the bands that it covers, and checks only the leaves in which it ends (Stockinger, Wu and Shoshani, 2004). A
+cut into bands of equal size, each with such bitmaps, and into small leaves that list the exact values. A range takes
+the bitmaps of the bands that it covers, and checks only the leaves at its ends (Stockinger, Wu and Shoshani, 2004). A
 circle checks the leaves of its ranges of keys. Everything after that works on bitmaps, 32,768 documents at a time.
 """
 
@@ -44,7 +44,7 @@ class FieldPostings:
         self._leaves = Table(spark, f"{path}/leaves")
 
     def replace(self, tags: DataFrame, values: DataFrame) -> None:
-        """Both have `index_name`, `field` and a document's `number`. One adds a `tag`, the other `value` and `point`."""
+        """Index rows of `index_name`, `field` and a document's `number`, with a `tag` or a `value` and `point`."""
         # Equal values go by document, so even a value that most documents share is spread over bands and tasks.
         ranked = numbered(values, ["value", "number"], _FIELD)
         ranked = ranked.selectExpr("*", f"(pos - 1) * {BANDS} DIV total AS band", f"pos DIV {LEAF_VALUES} AS leaf")
@@ -58,7 +58,7 @@ class FieldPostings:
         self._bitmaps.replace(bitmaps, self._leaves.read())
 
     def matches(self, searches: DataFrame) -> DataFrame:
-        """For searches with `search_id`, `index_name` and `clauses`, the `bitmap` and `size` of each `block` of matches."""
+        """For rows of `search_id`, `index_name` and `clauses`, the `bitmap` and `size` of each `block` of matches."""
         lookups = materialize(self._lookups(_tests(searches)))
         keyed, edges = lookups.where("key IS NOT NULL").select(*_CLAUSE, "key"), lookups.where("key IS NULL")
         stored = join_rules(self._bitmaps.lookup_all(keyed, lookups), keyed, ["key"], ["block"]).drop("key")
@@ -101,7 +101,7 @@ class FieldPostings:
 
 
 def _tests(searches: DataFrame) -> DataFrame:
-    """A row for each test, with its `clause` and the search's number of `required` ones, of which there is always one."""
+    """A row for each test, with its `clause` and the search's number of `required` ones, which is at least 1."""
     everything = F.from_json(F.lit(json.dumps({"negated": False, "tests": [EVERY_DOCUMENT]})), CLAUSE_TYPE)
     restricts = F.array_contains("clauses.negated", False)
     clauses = F.when(restricts, F.col("clauses")).otherwise(F.array_append("clauses", everything))

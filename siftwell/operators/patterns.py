@@ -1,7 +1,7 @@
 """From wildcard and fuzzy patterns to all terms that fit them, without testing the vocabulary term by term.
 
 A term is filed under its runs of one to three characters, with a space at either end (Zobel, Moffat and Sacks-Davis,
-1993), and under itself with any one character left out (Mor and Fraenkel, 1982). Whatever fits a wildcard has all of its
+1993), and under itself with any one character left out (Mor and Fraenkel, 1982). What fits a wildcard has all of its
 runs, so the rarest run gives the candidates. Two words that are one edit apart share one of their shortened forms. And
 n edits leave one of n + 1 pieces of a word whole, which is then looked up like a wildcard. Each candidate is checked.
 

@@ -106,7 +106,8 @@ class ConditionJoin:
         shared, kept = self._conditions.select("_anchoring", *anchoring).distinct(), ["_anchoring", "_by_default"]
         listed = shared.select(*kept, F.posexplode("_anchors").alias("_place", "_anchor"))
         if expands:
-            patterns = materialize(shared.selectExpr(*kept, "size(_anchors) AS _place", "explode(_patterns) AS pattern"))
+            after_all_keys = F.size("_anchors").alias("_place")
+            patterns = materialize(shared.select(*kept, after_all_keys, F.explode("_patterns").alias("pattern")))
             vocabulary = materialize(self._documents.select(F.explode_outer("_words").alias("term")).distinct())
             fitting = fitting_terms(patterns.select("pattern").distinct(), use_all_cores(vocabulary))
             expanded = join_rules(fitting, patterns, ["pattern"], ["term"]).select(*kept, "_place", "term")
@@ -132,7 +133,7 @@ class ConditionJoin:
         return where_last(pairs if stays else pairs.join(self._documents, row_id), is_first)
 
     def outcomes(self, key: str, by_default: bool = False) -> DataFrame:
-        """For each of the `pairs`: the condition's `key`, the document's id, and its number of `terms` if it matches."""
+        """For each of the `pairs`: the condition's `key`, the document's id, and a match's number of `terms`."""
 
         def passes(entry: Column) -> Column:
             return _passes(entry["test"], self._scope, self._fields)

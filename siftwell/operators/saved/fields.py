@@ -58,7 +58,7 @@ def filter_clauses(searches: DataFrame, definitions: DataFrame) -> DataFrame:
 
 
 def radius_clauses(searches: DataFrame, index_name: str, field: str) -> DataFrame:
-    """Searches with `lon`, `lat`, `radius` and `unit` as clauses on one point field. What is no circle matches nothing."""
+    """Searches with `lon`, `lat`, `radius` and `unit` as clauses on a point. What is no circle matches nothing."""
     centre, metres = geo.point(F.col("lon"), F.col("lat")), geo.in_metres(F.col("radius"), F.col("unit"))
     circle = _test(field, circle=F.struct("lon", "lat", metres))
     clause = _clause(False, F.when(geo.is_valid(centre) & (metres >= 0), F.array(circle)))
@@ -66,7 +66,7 @@ def radius_clauses(searches: DataFrame, index_name: str, field: str) -> DataFram
 
 
 def field_searches(asked: DataFrame, index: FieldIndex, shown: str) -> DataFrame:
-    """For each search that was turned into clauses: `total`, its `page_keys`, and the `page_values` of a stored field."""
+    """For each search in the form of clauses: `total`, its `page_keys`, and the `page_values` of a stored field."""
     pages = index.pages(materialize(asked))
     on_page = F.when(F.isnotnull("pos"), F.struct("pos", DOC_KEY, pair_value(shown).alias("value")))
     gathered = pages.groupBy("search_id", "total").agg(F.sort_array(F.collect_list(on_page)).alias("page"))
@@ -84,4 +84,5 @@ def _clause(negated: Column | bool, tests: Column) -> Column:
 
 
 def _test(field: Column | str, **given: Column | float) -> Column:
-    return F.struct(F.lit(field), *(F.lit(given.get(name)) for name in ("tag", "low", "high", "circle"))).cast(TEST_TYPE)
+    cells = [field, *map(given.get, ("tag", "low", "high", "circle"))]
+    return F.struct(*map(F.lit, cells)).cast(TEST_TYPE)

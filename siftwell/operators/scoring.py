@@ -73,7 +73,7 @@ class Scorer:
     def statistics(self, collection: DataFrame, is_match: Column, known: CorpusCounts | None = None) -> Column:
         """The number of `matches`, each field's mean length, and each term's frequency and rarity, as one struct.
 
-        If the counts of the `plain_words` are `known`, the collection need only hold the documents with a term or a match.
+        If the `plain_words` are `known`, the collection need only hold the matches and the documents with a term.
         """
         documents = F.lit(known.documents).cast("bigint") if known else F.count("*")
         figures = [documents.alias("documents"), F.count_if(is_match).alias("matches")]

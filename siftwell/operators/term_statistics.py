@@ -68,7 +68,7 @@ class TermStatistics:
         return None if corrections is None else _terms(corrections)
 
     def fields(self, with_deleted: bool = False) -> DataFrame:
-        """For each `field_name`: `num_terms`, `num_docs`, `avg_len`, and `num_records`, the pairs of term and document."""
+        """For each `field_name`: `num_terms`, `num_docs`, `avg_len`, and `num_records`, its number of postings."""
         whole = f"term = '{WHOLE_FIELD}'"
         figures = (
             f"count_if(NOT {whole}) AS num_terms",

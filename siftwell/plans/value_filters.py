@@ -72,7 +72,9 @@ class _Numeric(ABC):
     def _among(self, axis: _Axis, values: Sequence[Any]) -> Column:
         return logic.any_of(self._spans(axis, value, value) for value in values)
 
-    def _filter(self, holds: Callable[[_Axis], Column], for_null: bool, call: tuple, alternative: bool = True) -> Filter:
+    def _filter(
+        self, holds: Callable[[_Axis], Column], for_null: bool, call: tuple, alternative: bool = True
+    ) -> Filter:
         def test(scope: Scope, field: Field) -> Column:
             axis = self._axis(scope, field)
             return axis.column.isNull() | holds(axis) if for_null else axis.column.isNotNull() & holds(axis)

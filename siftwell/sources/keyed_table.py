@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftwell.operators.joins import join_rules
 from siftwell.sources.scratch import materialize
 from siftwell.sources.sizes import fits_broadcast, rules_fit_broadcast, scan_tasks
 from siftwell.sources.table import PART, Table, in_parts, union_of_present
@@ -112,9 +111,8 @@ class KeyedTable:
         return _unstamped(union_of_present(self._table.path, *found))
 
     def rows_of(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose last key column has one of its values in a written table. Only their parts are read."""
-        last = self.key[-1:]
-        return join_rules(self.read(self.parts_of(wanted)), wanted.select(last), last, self.key, "left_semi")
+        """The current rows that share their last key column with a row of a written table, from their parts alone."""
+        return self._filtered(self.read(self.parts_of(wanted)), wanted.select(self.key[-1]), "left_semi")
 
     def follow(self, schema: StructType) -> DataFrame:
         """A stream of every version of every row, as it is written. The table must not delete keys."""
@@ -152,7 +150,7 @@ class KeyedTable:
         if rows is None:
             return None
         side = F.broadcast(keys) if rules_fit_broadcast(keys) else keys.hint("shuffle_hash")
-        return rows.join(side, self.key, how).select(*rows.columns)
+        return rows.join(side, keys.columns, how).select(*rows.columns)
 
     def _stamped(self, rows: DataFrame, n_parts: int, version: int = 0, gone: bool = False) -> DataFrame:
         return rows.select("*", F.lit(version).alias(_VERSION), F.lit(gone).alias(_GONE), self.part(n_parts))

@@ -38,15 +38,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into Parquet. This cuts their lineage and gives later joins their true size."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "intermediate"))
+    return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "intermediate"))
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A `scratch_folder` that goes with the block."""
-    folder = scratch_folder(spark, purpose)
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` whose tables belong to this session and go with the block."""
+    folder = scratch_folder(spark, "workspace")
     try:
-        yield folder
+        yield lambda rows: _write_and_read(spark, rows, f"{folder}/{uuid.uuid4().hex}", **_FOR_LARGE_ROWS)
     finally:
         path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
@@ -54,23 +54,23 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `materialize` for large steps. Each frees its shuffle files when done, and all tables go with the block."""
+    """`temporary_tables` for large steps, each of which frees its shuffle files when done."""
 
     def write(rows: DataFrame) -> DataFrame:
         before = spark.conf.get(_SHUFFLE_CLEANUP)
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
         try:
-            return _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}", **_FOR_LARGE_ROWS)
+            return write_table(rows)
         finally:
             spark.conf.set(_SHUFFLE_CLEANUP, before)
 
-    with temporary_folder(spark, "workspace") as folder:
+    with temporary_tables(spark) as write_table:
         yield write
 
 
-def _write_and_read(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str, **options: str) -> DataFrame:
     rows.write.options(**options).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def pin(rows: DataFrame) -> DataFrame:

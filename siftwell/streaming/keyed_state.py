@@ -1,9 +1,9 @@
 """Upserts whose cost follows the batch, however large the table is and however scattered the batch's keys are.
 
 Finding a batch's rows in Parquet files means scanning them. Instead, the events are merged with the table's rows by a
-streaming aggregation in update mode. Spark keeps one row per key in RocksDB, fetches just those that a batch touches, and
-hands them over merged, ready to be appended. The table's own files are a second source of that stream, which is how the
-state learns the rows that the table starts with, and those of any bulk load.
+streaming aggregation in update mode. Spark keeps one row per key in RocksDB, fetches just those that a batch touches,
+and hands them over merged, ready to be appended. The table's own files are a second source of that stream, which is how
+the state learns the rows that the table starts with, and those of any bulk load.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ from pyspark.sql.types import StructType
 from siftwell.session import with_settings
 from siftwell.sources.files import Folder
 from siftwell.sources.keyed_table import KeyedTable
-from siftwell.sources.scratch import cached, temporary_folder
-from siftwell.sources.sizes import scan_tasks
+from siftwell.sources.scratch import cached, temporary_tables
 from siftwell.streaming.consumer import Consumer
 
 _STORE = "spark.sql.streaming.stateStore"
@@ -35,8 +34,8 @@ _STATE_SETTINGS = {
 class StatefulConsumer(Consumer):
     """Keeps a keyed table current without reading it.
 
-    The state gets a partition for each core or for each task that scans the table, whichever is more, when the stream
-    first starts. A `load` has no state and is joined with the table, which suits a large share of its rows.
+    The state gets a partition for each core or for each part of the table, whichever is more, when the stream first
+    starts. A `load` has no state and is joined with the table, which suits a large share of its rows.
 
     With `needs_before`, `revise` is always given each row as it was last written, so it can tell what a batch undoes.
     That takes a stream that sees its own writes while it runs, so it rules out `availableNow`, and loads once it began.
@@ -54,10 +53,9 @@ class StatefulConsumer(Consumer):
         """By one aggregation, the rows that the events change. `stored` may hold several versions of a row."""
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        with temporary_folder(self._spark, "batch") as folder:
+        with temporary_tables(self._spark) as write:
             # Written down, the batch passes the state only once, and the joins that follow know its size.
-            batch.write.parquet(folder)
-            revised = self._spark.read.schema(batch.schema).parquet(folder)
+            revised = write(batch)
             # Even an empty write to the table would come back as a further batch.
             if not revised.isEmpty() or not self._table.exists() or self._table.has(label):
                 self._write_revised(revised, label)
@@ -95,7 +93,7 @@ class StatefulConsumer(Consumer):
         rows = self._no_rows(prepared)
         if self._table.exists():
             rows = rows.unionByName(self._table.read())
-        partitions = max(self._spark.sparkContext.defaultParallelism, scan_tasks(rows))
+        partitions = max(self._spark.sparkContext.defaultParallelism, self._table.n_parts)
         revised = self.revise(self._table.follow(rows.schema), prepared)
         settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
         return with_settings(revised, settings).writeStream.outputMode("update")

@@ -22,7 +22,7 @@ from siftwell.operators.evaluation import evaluate_once
 from siftwell.operators.joins import skew_safe_join
 from siftwell.schema import Index
 from siftwell.sources.keyed_table import KeyedTable
-from siftwell.sources.scratch import temporary_folder
+from siftwell.sources.scratch import temporary_tables
 from siftwell.sources.table import Table
 from siftwell.streaming.keyed_state import StatefulConsumer
 
@@ -129,25 +129,22 @@ class LiveJoinedIndex(StatefulConsumer):
     def _write_revised(self, revised: DataFrame, label: str) -> None:
         before = patches.earlier_patches(revised, self._all_rows)
         stale = [_ids(self._main, revised)]
-        with temporary_folder(self._spark, "join") as folder:
-
-            def written(rows: DataFrame) -> DataFrame:
-                return Table(self._spark, folder).replace(rows).read()
-
+        with temporary_tables(self._spark) as write:
             for link, referrers in self._referrers:
                 referrers.upsert(self._references(link, revised), label, cleared=self._references(link, before))
                 stale.append(referrers.rows_of(_ids(link.entity, revised).toDF(link.column)).select(self._id))
             for link, sums in self._sums:
                 moved = self._added_up(self._shares(link, revised).union(self._shares(link, before, sign=-1)))
-                moved = written(moved.where(" OR ".join(f"`{name}` != 0" for name in link.sums)))
+                moved = write(moved.where(" OR ".join(f"`{name}` != 0" for name in link.sums)))
                 sums.upsert(self._added_up(moved.unionByName(sums.rows_of(moved)) if sums.exists() else moved), label)
                 stale.append(moved.select(self._id))
             # Whatever needs the earlier rows is written before the table forgets them.
             ids = self._stale.replace(functools.reduce(DataFrame.union, stale).distinct(), label).written(label)
             self._table.upsert(patches.accepted_patches(revised).drop(patches.BEFORE), label)
 
-            mains = written(self._look_up(self._main, ids, self._id))
-            targets = [self._look_up(link.entity, mains, link.column) for link, _ in self._referrers]
+            mains = write(self._look_up(self._main, ids))
+            named = [(link.entity, write(mains.select(link.column).dropna().distinct())) for link, _ in self._referrers]
+            targets = [self._look_up(entity, target_ids) for entity, target_ids in named]
             fresh = self._joined(mains, targets, [sums.rows_of(ids) for _, sums in self._sums])
             self._documents.upsert(fresh, label, cleared=ids)
 
@@ -166,8 +163,8 @@ class LiveJoinedIndex(StatefulConsumer):
         fields = [F.col(_shared_column(entity, field.column)).alias(field.column) for field in entity.fields]
         return own.select(_id(entity), *fields)
 
-    def _look_up(self, entity: Index, naming: DataFrame, column: str) -> DataFrame:
-        return self._rows(entity, self._table.rows_of(naming.select(_key(entity, column)).dropna()))
+    def _look_up(self, entity: Index, ids: DataFrame) -> DataFrame:
+        return self._rows(entity, self._table.rows_of(ids.select(_key(entity, *ids.columns))))
 
     def _references(self, link: Referred, merged: DataFrame) -> DataFrame:
         return self._rows(self._main, merged).select(self._id, link.column).dropna()

@@ -49,7 +49,7 @@ def with_requests(changes: DataFrame, requests: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Generation:
-    """A snapshot. It holds the first `batches` as they were split by its `first_mark`, and its ids are cut at `cuts`."""
+    """A snapshot of the first `batches` as its `first_mark` splits them, written in ranges of ids up to the `cuts`."""
 
     number: int
     requested_at: str
@@ -85,7 +85,7 @@ class RebuildableIndex:
         self._progress = Journal(spark, f"{path}/_progress")
 
     def documents(self) -> DataFrame:
-        """The id and fields of each document, and whether it is `rebuilt`: made by the last rebuild and not removed since."""
+        """Each document's id and fields, and whether it is `rebuilt`: made by the last build and not removed since."""
         serving = self._generations()["serving"]
         mark, removed = F.lit(serving.mark), F.greatest("_removed", "_dropped")
         was_live = F.zeroifnull(parse_integer(F.col(_FLAG))) == 0 if self.index.drops_soft_deleted else F.lit(True)
@@ -95,7 +95,8 @@ class RebuildableIndex:
         judged = self._merged(serving, F.lit(True)).withColumns({"rebuilt": rebuilt, "_cleared": cleared})
         columns = [field.column for field in patches.stamped_fields(self.index).values()]
         fields = [f"IF({self._stamps[name]} <= _cleared, NULL, `{name}`) AS `{name}`" for name in columns]
-        return judged.where("rebuilt OR _indexed > _cleared").selectExpr(f"`{self.index.id_column}`", *fields, "rebuilt")
+        present = judged.where("rebuilt OR _indexed > _cleared")
+        return present.selectExpr(f"`{self.index.id_column}`", *fields, "rebuilt")
 
     def is_searchable(self) -> bool:
         """Whether the first build is finished."""
@@ -115,7 +116,8 @@ class RebuildableIndex:
         own = patches.read_events(batch, self._as_table, strict=False).withColumn("_op", F.col("_event.op"))
         # The mark of a later request takes the times of all entities' events.
         kept = patches.accepted_patches(own).unionByName(batch.select("seq", "logged_at"), allowMissingColumns=True)
-        noted = {"number": len(self._events.append_properties()), "low": low, "high": high, "requested_at": requested_at}
+        number = len(self._events.append_properties())
+        noted = {"number": number, "low": low, "high": high, "requested_at": requested_at}
         self._events.append(kept, label, properties=noted)
         self._record(**{role: replace(old, mark=mark) for (role, old), mark in zip(generations.items(), marks)})
 
@@ -248,6 +250,6 @@ class RebuildingStore(Consumer):
 
 
 def _mark(requested_at: str, at_least: int = INITIAL_SEQ) -> Column:
-    """The greatest `seq` that was logged before a request, whose time is given as text and is empty if there is none."""
+    """The greatest `seq` that was logged before a request, whose time is text, and empty if there is none."""
     is_earlier = F.col("logged_at") < requested_at if requested_at else F.lit(False)
     return F.greatest(F.max(F.when(is_earlier, F.col("seq"))), F.lit(at_least))

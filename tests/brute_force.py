@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import json
 import math
+import re
 
 
 def split(text: str | None) -> list[str]:
@@ -35,3 +37,30 @@ def haversine_m(lon, lat, other_lon, other_lat) -> float:
     lon, lat, other_lon, other_lat = map(math.radians, (lon, lat, other_lon, other_lat))
     across = math.cos(lat) * math.cos(other_lat) * math.sin((lon - other_lon) / 2) ** 2
     return 2 * 6371008.8 * math.asin(math.sqrt(min(1, math.sin((lat - other_lat) / 2) ** 2 + across)))
+
+
+def edit_distance(one: str, other: str) -> int:
+    """The fewest inserted, deleted or replaced characters between two words."""
+    costs = list(range(len(other) + 1))
+    for row, letter in enumerate(one, 1):
+        above, costs = costs, [row]
+        for place, other_letter in enumerate(other):
+            costs.append(min(above[place] + (letter != other_letter), above[place + 1] + 1, costs[-1] + 1))
+    return costs[-1]
+
+
+def replayed_rows(start: dict[int, dict], entity: str, events: list[tuple], texts: list[str]) -> dict[int, dict]:
+    """A table after its entity's events, taken once each and in order. All columns but the `texts` are integers."""
+    rows, columns = {row_id: dict(row) for row_id, row in start.items()}, list(next(iter(start.values())))
+    for _, _, row_id, op, payload in sorted({event for event in events if event[1] == entity}):
+        if op == "delete":
+            rows.pop(row_id, None)
+        elif payload.endswith("}"):
+            named = {name: text for name, text in json.loads(payload).items() if name in columns}
+            row = rows.setdefault(row_id, dict.fromkeys(columns)) if named or op == "insert" else {}
+            for name, text in named.items():
+                if name in texts:
+                    row[name] = None if text == "NULL" else text
+                else:
+                    row[name] = int(text) if re.fullmatch("-?[0-9]+", text) else None
+    return rows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 from collections.abc import Iterable
 from pathlib import Path
 from typing import Any
@@ -37,6 +38,16 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, schema: str, rows: Iterable[tuple | dict]) -> str:
+    """Add a file to a log, at once and after all earlier ones."""
+    folder.mkdir(parents=True, exist_ok=True)
+    number, draft = len(list(folder.iterdir())), folder / ".draft"
+    pq.write_table(arrow_table(schema, rows), draft)
+    os.utime(draft, (0, time.time() + number))
+    draft.rename(folder / f"{number}.parquet")
+    return str(folder)
+
+
 def open_tables(data_dir: str):
     """An in-memory DuckDB connection with a view for each of the application's tables."""
     connection = duckdb.connect()
@@ -57,6 +68,14 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a plan without a shuffle takes from its files, after skipping what it can."""
+    fresh = rows.select("*")
+    fresh.collect()
+    scans = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Both hold the same rows in any order. Floats may differ by the noise of summing in another order."""
     left, right = (

@@ -11,11 +11,12 @@ from siftwell import Collection, Field, FieldType, Index, Query
 from siftwell.functions.inflection import language_named, with_endings
 from siftwell.jobs import saved
 from siftwell.jobs.tables import SCHEMAS
-from siftwell.operators.saved.conditions import CONDITION_SCHEMA, anchored_pairs, condition_row
+from siftwell.operators.saved.conditions import CONDITION_SCHEMA, ConditionJoin, condition_row
 from siftwell.operators.saved.raw import raw_searches
 from siftwell.plans.scope import Scope
 from siftwell.plans.syntax import read_search
 from tests import notes, test_syntax
+from tests.brute_force import split
 from tests.support import frame, write_tables
 
 # The searches, posts and articles below are made up for the tests.
@@ -76,11 +77,49 @@ def test_null_lists_and_null_tags_hide_no_document(spark):
     assert answers(spark, list(expected), index, table) == expected
 
 
+def pairs_met(spark, texts, index, rows):
+    scope = Scope(index, rows.schema)
+    conditions = frame(spark, CONDITION_SCHEMA, [condition_row(read_search(text), scope) for text in texts])
+    join = ConditionJoin(conditions, scope, rows)
+    return join.pairs().count() + join.pairs(by_default=True).count()
+
+
 def test_a_thousand_selective_searches_meet_only_their_own_documents(spark):
     rows = frame(spark, notes.SCHEMA, [(n, "the", f"the word{n % 1000}") for n in range(3000)])
-    scope = Scope(notes.INDEX, rows.schema)
-    searches = [condition_row(read_search(f"the (word{n} | other{n}) -rare"), scope) for n in range(1000)]
-    assert anchored_pairs(frame(spark, CONDITION_SCHEMA, searches), scope, scope.text_fields(), rows).count() == 3000
+    assert pairs_met(spark, [f"the (word{n} | other{n}) -rare" for n in range(1000)], notes.INDEX, rows) == 3000
+
+
+def test_a_thousand_ranges_negations_and_short_patterns_meet_only_their_own_documents(spark):
+    index, words = notes.INDEX.plus(Field("n", FieldType.INTEGER)), [chr(0x4E00 + n) * 3 for n in range(1000)]
+    rows = frame(spark, f"{notes.SCHEMA}, n long", [(n, "the", words[n % 1000], n) for n in range(3000)])
+    shapes = ["-{0}", "%{0}%", "*{0:.2}*", "@n:[{1} {2}]", "-@n:[{1} {2}]", "-%{0}% ~{0}", "-absent | {0}"]
+    texts = [shapes[n % len(shapes)].format(word, 3 * n, 3 * n + 2) for n, word in enumerate(words)]
+    assert pairs_met(spark, texts, index, rows) == 3000
+
+
+def test_pages_of_negations_and_ranges_equal_a_test_of_every_document(spark, at_any_scale):
+    index, rng = notes.INDEX.plus(Field("n", FieldType.INTEGER)), random.Random(6)
+    rows = [(3 * n - 50, *texts, rng.choice([None, rng.randint(-9, 9), 10**n % 977])) for n, *texts in notes.NOTES]
+    # Each search with what it asks of a document's tokens and number, and with the words that count as its terms.
+    searches = {
+        "*": (lambda held, n: True, ""),
+        "-a": (lambda held, n: "a" not in held, ""),
+        "-absent ~b ~c": (lambda held, n: True, "bc"),
+        "c | -(a b)": (lambda held, n: "c" in held or not {"a", "b"} <= held, "c"),
+        "-*b*": (lambda held, n: not any("b" in token for token in held), ""),
+        "-@n:[-3 (4]": (lambda held, n: n is None or not -3 <= n < 4, ""),
+        "@n:[-inf 0] -a": (lambda held, n: (n is None or n <= 0) and "a" not in held, ""),
+        "@n:[(8.5 +inf] | a": (lambda held, n: (n or 0) > 8.5 or "a" in held, "a"),
+    }
+    asked = [(text, *page) for text in searches for page in ((1, 5), (2 + len(text) % 7, 40), (5000, 10_000))]
+    expected = []
+    for search_id, (text, number, size) in enumerate(asked):
+        holds, terms = searches[text]
+        tokens = {row_id: ({*split(title), *split(body)}, n) for row_id, title, body, n in rows}
+        ranked = sorted((-len(held & set(terms)), row_id) for row_id, (held, n) in tokens.items() if holds(held, n))
+        expected.append((search_id, len(ranked), [row_id for _, row_id in ranked[(number - 1) * size :][:size]], None))
+    typed = frame(spark, SCHEMAS["raw_searches"], [(n, *search) for n, search in enumerate(asked)])
+    assert sorted(raw_searches(typed, index, frame(spark, f"{notes.SCHEMA}, n long", rows)).collect()) == expected
 
 
 @pytest.mark.parametrize("texts", [[], [None, "(a"]])

@@ -43,6 +43,7 @@ FOLLOW_THE_LOG = [
     *((name, 1) for name in ("address_change_merge", "profile_change_stream", "search_alert_stream")),
     *((name, 2) for name in ("aggregate_change_stream", "joined_index_change_stream", "store_change_stream")),
     *((name, 3) for name in ("post_change_stream", "stream_index_search", "term_postings_stream")),
+    *(("live_rebuild_stream", 1), ("multi_table_index_stream", 3), ("score_statistics_stream", 3)),
 ]
 
 

@@ -167,10 +167,11 @@ def test_deleting_and_purging(spark, dump, towns):
     assert column(purged, "doc_key") == ["t:1", "t:8", "t_other"]
 
 
-def test_drift(dump, towns):
+@pytest.mark.parametrize("drift", [flat_store.drift, flat_store.drift_by_digests])
+def test_drift(dump, towns, drift):
     expected = [("t:1", "changed", ["name"]), ("t:8", "changed", ["id", "name"])]
     expected += [("t:9", "missing", []), ("t:077", "extra", [])]
-    assert_same_rows(flat_store.drift(TOWN, towns.where("id IN (1, 5, 8, 9)"), dump), expected)
+    assert_same_rows(drift(TOWN, towns.where("id IN (1, 5, 8, 9)"), dump), expected)
 
 
 def test_a_stored_definition_is_enough_to_search_an_index(dump, declared):

@@ -145,11 +145,15 @@ def test_a_batch_aggregates_only_the_parts_that_it_touches(spark, tmp_path, at_s
 def test_a_kept_inverted_index_answers_like_a_scan_of_the_final_rows(spark, tmp_path, stream):
     inverted = run_with_a_stop(lambda: seeded(spark, LiveSearchIndex(spark, str(tmp_path), INDEX)), stream).inverted
     final = frame(spark, DOCUMENTS, replayed(strict=False)[0])
-    query = Query().where_raw('("red hen" | old) -@n:[2 2]').with_scores().returning("n")
+    query = Query().where_raw('("red hen" | old | *ox) -@n:[2 2]').with_scores().returning("n")
     expected = Collection(INDEX, final).search(query, Page(1, 100)).collect()
     assert expected and inverted.postings.read().count() > postings(INDEX, final).count()
-    assert_same_rows(inverted.search(query, Page(1, 100)), expected)
-    assert_same_rows(inverted.compact().search(query, Page(1, 100)), expected)
+    texts = [split(title) for _, title, _ in replayed(strict=False)[0]]
+    spread, tokens = (Counter(token for text in texts for token in kind(text)) for kind in (set, list))
+    recount = [(term, spread[term], tokens[term], len(texts), tokens.total() / len(texts)) for term in spread]
+    for step in (lambda: inverted, inverted.compact):
+        assert_same_rows(step().search(query, Page(1, 100)), expected)
+        assert_same_rows(inverted.statistics.report().drop("field_name", "num_terms", "num_records"), recount)
     assert inverted.postings.read().count() == postings(INDEX, final).count()
 
 

@@ -19,7 +19,7 @@ from siftwell.sources.logs import replay
 from siftwell.sources.scratch import materialize, shared_folder, workspace
 from siftwell.sources.sizes import estimated_bytes
 from siftwell.sources.table import Table
-from tests.support import arrow_table, assert_same_rows, column, frame, plan_of
+from tests.support import arrow_table, assert_same_rows, column, deliver, frame, plan_of
 
 
 def test_only_complete_writes_count_and_a_label_counts_once(spark, tmp_path):
@@ -140,3 +140,14 @@ def test_a_log_of_one_file_that_is_written_again_is_delivered_again(spark, tmp_p
     for count in (0, 5, 9):
         pq.write_table(arrow_table("id long", zip(range(count))), tmp_path / "log.parquet")
         assert sorted(sum(replayed(spark, tmp_path, "log.parquet"), [])) == list(range(count))
+
+
+@pytest.mark.parametrize("files", [1, 2, 3, 4])
+def test_a_replaced_file_is_delivered_again_however_many_there_are(spark, tmp_path, files):
+    for number in range(files):
+        deliver(tmp_path / "a log", "id long", [(number,)])
+    assert sorted(sum(replayed(spark, tmp_path, "a log"), [])) == list(range(files))
+    pq.write_table(arrow_table("id long", [(0,), (10,)]), tmp_path / "a log" / "0.parquet")
+    deliver(tmp_path / "a log", "id long", [(20,)])
+    assert sorted(sum(replayed(spark, tmp_path, "a log"), [])) == [0, 10, 20]
+    assert replayed(spark, tmp_path, "a log") == []
