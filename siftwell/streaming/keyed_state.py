@@ -29,6 +29,12 @@ _STATE_SETTINGS = {
     # Counting the keys would cost a second lookup for each.
     f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted file system, Spark's default way to put a file in place starts several processes for each file.
+_MOUNT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 class StatefulConsumer(Consumer):
@@ -96,6 +102,8 @@ class StatefulConsumer(Consumer):
         partitions = max(self._spark.sparkContext.defaultParallelism, self._table.n_parts)
         revised = self.revise(self._table.follow(rows.schema), prepared)
         settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+        if Folder(self._spark, self.path).full_path().startswith("file:"):
+            settings |= _MOUNT_SETTINGS
         return with_settings(revised, settings).writeStream.outputMode("update")
 
     def _no_rows(self, prepared: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ _OUTCOME = pytest.StashKey[Future]()
 def spark(tmp_path_factory):
     # Hundreds of tiny queries are over before the JVM's optimizing compiler could pay off.
     options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=512m"
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", options)
+    # Hadoop starts a process to set the permissions of each file.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", f"{options} -Djdk.lang.Process.launchMechanism=VFORK")
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

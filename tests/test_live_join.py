@@ -65,7 +65,7 @@ def seeded(spark, folder) -> LiveJoinedIndex:
     return live
 
 
-def test_after_every_batch_and_a_stop_the_index_equals_a_bulk_build(spark, tmp_path, at_any_scale):
+def test_after_every_batch_and_a_stop_the_index_equals_a_bulk_build(spark, tmp_path):
     batches, seen = [DELIVERED[:200], DELIVERED[200:480], DELIVERED[480:]], {}
     for batch in batches:
         deliver(tmp_path / "log", EVENTS, batch)
@@ -86,7 +86,7 @@ def test_after_every_batch_and_a_stop_the_index_equals_a_bulk_build(spark, tmp_p
         assert_same_rows(seen[f"batch-{number}"], bulk_build(DELIVERED[:end]))
 
 
-def test_only_the_documents_that_a_change_bears_on_are_written(spark, tmp_path):
+def test_only_the_documents_that_a_change_bears_on_are_written(spark, tmp_path, at_scale):
     events = [(1, "town", 2, "update", '{"label":"new"}'), (2, "book", 8, "update", '{"writer_id":"9"}')]
     live = seeded(spark, tmp_path)
     for path in tmp_path.glob("index/*/*/*.parquet"):
