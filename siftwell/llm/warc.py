@@ -209,12 +209,14 @@ def read_records(stream: io.BufferedReader, chunk_bytes: int) -> Iterator[Chunk]
 
 
 def _read_head(stream: io.BufferedReader, limit: int) -> bytes:
-    """Lines up to and including the first empty one, but at most `limit` bytes."""
+    """Lines up to and including the first empty one, but at most `limit` bytes. A huge head is refused."""
     head = bytearray()
     while line := stream.readline(limit - len(head)):
         head += line
         if line in (b"\r\n", b"\n"):
-            break
+            return bytes(head)
+    if len(head) >= _MAX_HEAD_BYTES:
+        raise ValueError(f"the head that begins with {bytes(head[:40])!r} is longer than {_MAX_HEAD_BYTES} bytes")
     return bytes(head)
 
 

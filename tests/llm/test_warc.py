@@ -102,6 +102,13 @@ def test_a_damaged_archive_is_an_error(content):
         list(warc.read_records(io.BufferedReader(io.BytesIO(content)), 2))
 
 
+def test_a_huge_http_head_is_not_taken_for_payload():
+    block = b"HTTP/1.1 200 OK\r\nFiller: " + b"x" * 2**20 + b"\r\n\r\nbody"
+    head = f"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n".encode()
+    with pytest.raises(ValueError, match="is longer than"):
+        list(warc.read_records(io.BufferedReader(io.BytesIO(head + block + b"\r\n\r\n")), 1000))
+
+
 def test_a_record_with_a_missing_chunk_is_not_written():
     chunks = [{"record_id": "a", "chunk_no": n, "is_last": n == 2, "head": b"", "data": b""} for n in (0, 2)]
     with pytest.raises(ValueError, match="lacks its chunk 1"):
