@@ -33,13 +33,14 @@ def pattern_searches(words: DataFrame, inverted: InvertedIndex, suggested: int,
     fitting = materialize(join_rules(inverted.expand(asked), asked, ["pattern"], ["term"]).drop("pattern"))
     holders = materialize(inverted.holders(fitting))
 
-    held = holders.select(row_id, F.explode("terms").alias("term"))
-    spread = held.groupBy("term").agg(F.count("*").alias("documents"))
+    held = F.explode("terms").alias("term")
+    spread = holders.select(held).groupBy("term").agg(F.count("*").alias("documents"))
     terms = join_rules(spread, fitting, ["term"], ["term"])
     best = top_per_group(terms, ["word"], [F.desc("documents"), "term"], suggested)
 
-    # A document's terms are in one row, so its repeats of a word are gone before anything is shuffled.
-    matches = join_rules(held, fitting, ["term"], [row_id]).select("word", row_id).distinct()
+    # Dealt out by id, a document moves once, and its pairs with the words are made distinct where they arise.
+    pairs = join_rules(holders.repartition(row_id).select(row_id, held), fitting, ["term"], [row_id])
+    matches = pairs.select("word", row_id).distinct()
     first = best_with_totals(matches, "word", [SortKey(row_id)], page_size, asked)
 
     answers = (

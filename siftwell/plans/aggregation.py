@@ -10,7 +10,9 @@ from siftwell.errors import InvalidSearchError
 from siftwell.plans.expressions import field_name, to_sql
 from siftwell.plans.paging import SortKey
 from siftwell.plans.query import Query
-from siftwell.plans.reducers import Combining, Reducer
+from siftwell.plans.reducers import Combining, Reducer, count
+
+GROUP_SIZE = "_group_size"
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,7 @@ class Aggregation:
         return self._then(Sort(tuple(SortKey(field_name(key.name), key.descending) for key in given)))
 
     def split(self, part: str) -> tuple[Aggregation, tuple[Step, ...]] | None:
-        """An aggregation by one more key, `part`, and the steps that make this one's result from its rows.
+        """An aggregation by one more key, `part`, with each `GROUP_SIZE`, and the steps from its rows to this result.
 
         None unless all reducers of the first grouping can be merged: counts, totals, minima and maxima.
         """
@@ -116,7 +118,7 @@ class Aggregation:
         if not all(isinstance(reducer, Combining) and reducer.merge for reducer in reducers.values()):
             return None
         merging = {name: Combining(functools.partial(reducer.merge, name)) for name, reducer in reducers.items()}
-        by_part = replace(self, steps=(*self.steps[:place], GroupBy((*keys, part), reducers)))
+        by_part = replace(self, steps=(*self.steps[:place], GroupBy((*keys, part), {**reducers, GROUP_SIZE: count()})))
         return by_part, (GroupBy(keys, merging), *self.steps[place + 1 :])
 
     def _then(self, *steps: Step) -> Aggregation:

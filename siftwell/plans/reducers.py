@@ -14,17 +14,24 @@ from siftwell.plans.paging import SortKey
 
 # A sketch of 2^14 hashes is exact up to that many values, and has a standard error of 0.8% beyond.
 _SKETCH_SIZE_LOG2 = 14
+# Taking away so many times more than remains of a sum would leave too much rounding error.
+_MAX_CANCELLATION = 1024.0
+
+Correction = Callable[[Column, Column, Column], tuple[Column, Column]]
 
 
 @dataclass(frozen=True)
 class Combining:
     """A reducer with a state of fixed size, which Spark combines within each task before the shuffle.
 
-    `merge`, if there is one, gives the result for all rows from a column of the results for parts of them.
+    `merge`, if there is one, gives the result for all rows from a column of the results for parts of them. Then
+    `correct` takes a result, that of rows that came and that of rows that went, and gives the new result and whether
+    it is certain.
     """
 
     aggregate: Callable[[], Column]
     merge: Callable[[str], Column] | None = None
+    correct: Correction | None = None
 
 
 @dataclass(frozen=True)
@@ -62,8 +69,22 @@ class Sample:
 Reducer = Combining | FirstValue | Quantile | ValueList | Sample
 
 
-def _built_in(function: Callable[[str], Column], field: str, merges: bool = False) -> Reducer:
-    return Combining(lambda: function(field_name(field)), function if merges else None)
+def _built_in(function: Callable[[str], Column], field: str, correct: Correction | None = None) -> Reducer:
+    return Combining(lambda: function(field_name(field)), function if correct else None, correct)
+
+
+def _correct_sum(old: Column, came: Column, went: Column) -> tuple[Column, Column]:
+    rest = F.coalesce(old - went, old)
+    is_accurate = (F.abs(went) / _MAX_CANCELLATION < F.abs(rest)) & ~F.isnan(rest)
+    return F.coalesce(rest + came, rest, came), went.isNull() | is_accurate
+
+
+def _correct_extreme(pick: Callable[..., Column]) -> Correction:
+    def correct(old: Column, came: Column, went: Column) -> tuple[Column, Column]:
+        extreme = pick(old, came)
+        return extreme, ~extreme.eqNullSafe(went) | extreme.eqNullSafe(came)
+
+    return correct
 
 
 def _checked_share(share: float) -> float:
@@ -74,7 +95,7 @@ def _checked_share(share: float) -> float:
 
 def count() -> Reducer:
     """The number of rows."""
-    return Combining(lambda: F.count(F.lit(1)), lambda counts: F.coalesce(F.sum(counts), F.lit(0)))
+    return Combining(lambda: F.count(F.lit(1)), lambda counts: F.coalesce(F.sum(counts), F.lit(0)), _correct_sum)
 
 
 def count_distinct(field: str) -> Reducer:
@@ -94,17 +115,17 @@ def count_distinct_approx(field: str) -> Reducer:
 
 def total(field: str) -> Reducer:
     """The sum."""
-    return _built_in(F.sum, field, merges=True)
+    return _built_in(F.sum, field, _correct_sum)
 
 
 def minimum(field: str) -> Reducer:
     """The least value."""
-    return _built_in(F.min, field, merges=True)
+    return _built_in(F.min, field, _correct_extreme(F.least))
 
 
 def maximum(field: str) -> Reducer:
     """The greatest value."""
-    return _built_in(F.max, field, merges=True)
+    return _built_in(F.max, field, _correct_extreme(F.greatest))
 
 
 def mean(field: str) -> Reducer:

@@ -6,16 +6,19 @@ import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siftwell.operators import patches
 from siftwell.operators.collection import Collection
+from siftwell.operators.corrections import IN_DOUBT, corrected
 from siftwell.operators.inverted import InvertedIndex
 from siftwell.operators.steps import Report
-from siftwell.plans.aggregation import Aggregation, Step
+from siftwell.plans.aggregation import Aggregation
 from siftwell.schema import Index
 from siftwell.sources.keyed_table import KeyedTable
-from siftwell.sources.table import PART, Table
+from siftwell.sources.scratch import materialize
+from siftwell.sources.table import PART, Table, in_parts
 from siftwell.streaming.keyed_state import StatefulConsumer
 
 _SEED = "seed"
@@ -119,11 +122,13 @@ class LiveSearchIndex(LiveIndex):
 class LiveAggregate(LiveIndex):
     """An aggregation over an entity, refreshed after each batch.
 
-    A maximum cannot be corrected by differences when a row leaves its group. So counts, totals, minima and maxima are
-    kept for each part of the index, and a batch computes those of the parts that it touches again. An aggregation with
-    other reducers is computed from the whole index, which should track no more than the fields that it uses.
+    In a large index, counts, totals, minima and maxima are kept for each part and corrected by the documents that a
+    batch changes. Only a part that may have lost an extreme is read again, which is the rarer the larger the parts are.
+    Other reducers are computed from the whole index, which should track no more than the fields that they use.
     """
 
+    needs_before = True
+
     def __init__(self, spark: SparkSession, path: str, index: Index, aggregation: Aggregation) -> None:
         super().__init__(spark, path, index)
         self._aggregation = aggregation
@@ -135,23 +140,36 @@ class LiveAggregate(LiveIndex):
         return self._result.read() if self._result.exists() else self._from_all_rows()
 
     def _write_revised(self, revised: DataFrame, label: str) -> None:
+        is_repeated = self._table.has(label)
         super()._write_revised(revised, label)
         split = self._aggregation.split(PART) if self._table.n_parts > 1 else None
-        self._result.replace(self._merged(*split, label) if split else self._from_all_rows(), label)
+        if split is None:
+            self._result.replace(self._from_all_rows(), label)
+            return
+        (by_part, rest), layout = split, {"n_parts": self._table.n_parts}
+        if self._partials.properties() != layout:
+            self._partials.replace(self._compute(by_part), label, partition_by=[PART], properties=layout)
+        elif not self._partials.has(label):
+            touched = self._table.parts_of(self._table.written(label))
+            # A repeated load no longer finds the rows that it replaced.
+            fresh = self._compute(by_part, touched) if is_repeated else self._corrected(by_part, revised, touched)
+            self._partials.replace_parts(fresh, touched, label)
+        partials = self._partials.read()
+        report = functools.reduce(Report.after, rest, Report(partials, [PART], partials.columns))
+        self._result.replace(report.all_rows(), label)
 
     def _from_all_rows(self) -> DataFrame:
         return Collection(self.index, self.documents()).aggregate(self._aggregation)
 
-    def _merged(self, by_part: Aggregation, rest: Sequence[Step], label: str) -> DataFrame:
-        layout = {"n_parts": self._table.n_parts}
-        if self._partials.properties() == layout:
-            touched = self._table.parts_of(self._table.written(label))
-            self._partials.replace_parts(self._compute(by_part, touched), touched, label)
-        else:
-            self._partials.replace(self._compute(by_part), label, partition_by=[PART], properties=layout)
-        partials = self._partials.read()
-        return functools.reduce(Report.after, rest, Report(partials, [PART], partials.columns)).all_rows()
+    def _corrected(self, by_part: Aggregation, revised: DataFrame, parts: Sequence[int]) -> DataFrame:
+        came, went = (self._figures(by_part, rows) for rows in (revised, patches.earlier_patches(revised, self.index)))
+        figures = materialize(corrected(self._partials.read().where(in_parts(parts)), came, went, by_part.steps[-1]))
+        doubtful = figures.where(IN_DOUBT).select(F.collect_set(PART)).first()[0]
+        return figures.where(~in_parts(doubtful)).drop(IN_DOUBT).unionByName(self._compute(by_part, doubtful))
+
+    def _compute(self, by_part: Aggregation, parts: Sequence[int] | None = None) -> DataFrame:
+        return self._figures(by_part, self._table.read(parts))
 
-    def _compute(self, aggregation: Aggregation, parts: Sequence[int] | None = None) -> DataFrame:
-        rows = patches.patched_documents(self._table.read(parts), self.index)
-        return Collection(self.index, rows.select("*", self._table.part())).aggregate(aggregation)
+    def _figures(self, by_part: Aggregation, merged: DataFrame) -> DataFrame:
+        rows = patches.patched_documents(merged, self.index)
+        return Collection(self.index, rows.select("*", self._table.part())).aggregate(by_part)

@@ -142,6 +142,20 @@ def test_a_batch_aggregates_only_the_parts_that_it_touches(spark, tmp_path, at_s
     assert len(before) > 1 and len(set(tmp_path.glob("partials/*/_part=*")) - before) == 1
 
 
+def test_a_part_is_read_again_only_if_it_loses_an_extreme_or_most_of_a_sum(spark, tmp_path, at_scale, monkeypatch):
+    figures = {"notes": reducers.count(), "total": reducers.total("n"), "least": reducers.minimum("n")}
+    live = seeded(spark, LiveAggregate(spark, str(tmp_path), INDEX, Aggregation().group_by("title", **figures)))
+    live.load(frame(spark, EVENTS, [(1, "note", 3, "update", '{"n":"-9"}'), (2, "note", 4, "update", '{"n":"99999"}')]))
+    parts_read, read = [], KeyedTable.read
+    monkeypatch.setattr(KeyedTable, "read", lambda table, parts=None: parts_read.append(parts) or read(table, parts))
+
+    live.load(frame(spark, EVENTS, [(n, "note", n, "update", '{"title":"new","n":"5"}') for n in range(9, 60, 10)]))
+    live.load(frame(spark, EVENTS, [(100, "note", 3, "delete", None), (101, "note", 59, "delete", None)]))
+    live.load(frame(spark, EVENTS, [(102, "note", 4, "update", '{"n":"NULL"}')]))
+    assert list(map(len, parts_read)) == [0, 1, 1]
+    assert_same_rows(live.read(), live.documents().groupBy("title").agg(F.count("*"), F.sum("n"), F.min("n")))
+
+
 def test_a_kept_inverted_index_answers_like_a_scan_of_the_final_rows(spark, tmp_path, stream):
     inverted = run_with_a_stop(lambda: seeded(spark, LiveSearchIndex(spark, str(tmp_path), INDEX)), stream).inverted
     final = frame(spark, DOCUMENTS, replayed(strict=False)[0])
