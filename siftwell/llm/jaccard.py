@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.llm.components import connected_components
+from siftwell.llm.cores import core_sets
 from siftwell.llm.documents import distinct_documents, only_documents, without_documents
 from siftwell.llm.shingles import shingle_sets
 from siftwell.llm.token_groups import build_groups, find_links, group_pairs, related_families
@@ -33,7 +34,8 @@ class JaccardJoin:
 
     A text's set is its distinct runs of `width` words, with A-Z in lower case. A shorter text is one shingle. Null or a
     text without words has the empty set, which links with nothing. Every row is a document, also if its id is null or
-    repeated. `group_size` bounds the sets that a task compares at once and does not change the result.
+    repeated. `group_size` bounds the sets that a task compares at once and does not change the result. An empty table
+    gives no rows, other columns are ignored or passed on, and a task holds one text whole, however long.
     """
 
     width: int = 5
@@ -47,9 +49,9 @@ class JaccardJoin:
     def classes(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
         """For each row: `doc_id`, `n_shingles`, `component_id` (the least id that links reach) and `n_links`.
 
-        `n_links` counts the other rows that it links with, copies included. That takes comparing all different texts
-        of a cluster with each other. Without `count_links` there is no such column, and sets that are known to be
-        connected are not compared, so even a huge cluster of near copies takes linear time.
+        `n_links` counts the other rows that it links with, copies included. Those within the core of a huge
+        cluster are counted without comparisons (see `cores`); any looser text is compared with all of the cluster.
+        Without `count_links` there is no such column, and no sets are compared that are known to be connected.
         """
         columns = ["document.doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id")]
         return self._members(docs, count_links).select(*columns, *(["n_links"] if count_links else []))
@@ -68,7 +70,11 @@ class JaccardJoin:
             members = shingle_sets(docs, self.width, self.percent, write)
             sets = write(_distinct_sets(members))
             groups = build_groups(sets, self.percent, self.group_size, write)
-            links = self._all_links(groups, write) if count_links else self._enough_links(sets, groups, write)
+            huge = groups.where(F.col("n_parts") > _MAX_PARTS_COMPARED)
+            if huge.isEmpty():
+                links = self._all_links(groups, write)
+            else:
+                links = (self._counted_links if count_links else self._enough_links)(sets, groups, huge, write)
             classes = write(_set_classes(sets, links, write))
 
             linked = join_rules(members.where("linkable"), classes, ["fingerprint"], spread_by=["node"])
@@ -78,15 +84,20 @@ class JaccardJoin:
     def _all_links(self, groups: DataFrame, write: Write) -> DataFrame:
         return write(find_links(groups, write(group_pairs(groups, related_families(groups, write))), self.percent))
 
-    def _enough_links(self, sets: DataFrame, groups: DataFrame, write: Write) -> DataFrame:
+    def _counted_links(self, sets: DataFrame, groups: DataFrame, huge: DataFrame, write: Write) -> DataFrame:
+        """The same classes and counts as all links give. A set of a core links with all others of that core."""
+        members = write(core_sets(groups, huge, self.percent, write))
+        cores = write(members.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total")))
+        settled = write(join_rules(members, cores, ["core"], spread_by=["node"]))
+        within = settled.selectExpr("node", "root AS other", "total - copies AS n_links")
+        return within.union(self._other_links(sets, settled.select("node", "root"), cores, write))
+
+    def _enough_links(self, sets: DataFrame, groups: DataFrame, huge: DataFrame, write: Write) -> DataFrame:
         """Links that connect what all links do.
 
         The groups of a huge family form a wide tree, and each first meets just its parent. Each large cluster that this
-        reveals becomes a family of its own, whose groups meet those of other families but not each other.
+        reveals is settled.
         """
-        huge = groups.where(F.col("n_parts") > _MAX_PARTS_COMPARED)
-        if huge.isEmpty():
-            return self._all_links(groups, write)
         firsts = huge.groupBy("family").agg(F.min("part").alias("first_part"))
         parent = ("family AS query_family", f"greatest(part DIV {FAN_OUT}, first_part) AS query_part")
         with_parent = huge.join(firsts, "family").selectExpr(*parent, "family", "part").where("query_part < part")
@@ -94,12 +105,15 @@ class JaccardJoin:
         roots = connected_components(early, write)
         clusters = write(roots.groupBy("root").count().where(F.col("count") > self.group_size).select("root"))
         settled = join_rules(roots, clusters, ["root"], spread_by=["node"], how="left_semi")
+        return early.union(self._other_links(sets, settled, clusters, write))
 
+    def _other_links(self, sets: DataFrame, settled: DataFrame, clusters: DataFrame, write: Write) -> DataFrame:
+        """All links but those within the `clusters`. Each becomes a family whose groups meet only other families'."""
         # Roots are never negative, so the sign bit keeps all other families apart from the clusters.
         moved = sets.join(settled, "node", "left").withColumn("family", F.expr("nvl(root, family | shiftleft(1L, 63))"))
         groups = build_groups(write(moved.drop("root")), self.percent, self.group_size, write)
         families = related_families(groups, write).subtract(clusters.select("root", "root"))
-        return early.union(write(find_links(groups, write(group_pairs(groups, families)), self.percent)))
+        return write(find_links(groups, write(group_pairs(groups, families)), self.percent, within="family < 0"))
 
 
 def _distinct_sets(members: DataFrame) -> DataFrame:

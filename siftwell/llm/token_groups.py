@@ -160,8 +160,8 @@ def group_pairs(groups: DataFrame, families: DataFrame) -> DataFrame:
     return pairs.where("query_family != family OR query_part < part")
 
 
-def find_links(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Compare the sets within each group, and across each of the written pairs of groups.
+def find_links(groups: DataFrame, pairs: DataFrame, percent: int, within: str = "true") -> DataFrame:
+    """Compare the sets `within` each group that meets this condition, and across each of the written pairs of groups.
 
     Links are not listed one by one. A comparison gives a row for each `node` that it links: an `other` node, such that
     these rows connect just what the links do, and `n_links`, the number of documents on the links' far ends.
@@ -175,8 +175,8 @@ def find_links(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     stored = groups.select("family", "part", "group")
     asked = pairs.join(stored.toDF("query_family", "query_part", "queries"), ["query_family", "query_part"])
     across = asked.join(stored, ["family", "part"]).select("queries", "group")
-    within = stored.selectExpr("binary(NULL) AS queries", "group")
-    return map_batches(within.union(across), compare, "node bigint, other bigint, n_links bigint")
+    alone = stored.where(within).selectExpr("binary(NULL) AS queries", "group")
+    return map_batches(alone.union(across), compare, "node bigint, other bigint, n_links bigint")
 
 
 def _compare(packed_queries: bytes | None, packed_group: bytes, percent: int) -> np.ndarray:

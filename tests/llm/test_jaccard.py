@@ -65,20 +65,23 @@ def test_other_settings_and_tiny_groups_are_exact_too(spark, at_scale):
     assert_same_rows(join.classes(documents(spark, rows).repartition(3)), all_pairs(rows, 2, 60))
 
 
-@pytest.mark.parametrize("fan_out", [jaccard.FAN_OUT, 8])
-def test_skipping_settled_clusters_keeps_the_classes_and_saves_comparisons(spark, monkeypatch, fan_out):
+@pytest.mark.parametrize(("count_links", "fan_out"), [(False, jaccard.FAN_OUT), (False, 8), (True, jaccard.FAN_OUT)])
+def test_skipping_settled_clusters_keeps_the_result_and_saves_comparisons(spark, monkeypatch, count_links, fan_out):
     monkeypatch.setattr(jaccard, "FAN_OUT", fan_out)
     chance = random.Random(2)
     rows = clustered_rows() + [{"doc_id": 5000 + n, "text": edited(prose(7, 300), 1, chance)} for n in range(300)]
+    if count_links:
+        # Copies of some of the cluster's texts, and texts on its fringe that link with only some of them.
+        rows += rows[-5:] + [{"doc_id": 6000 + n, "text": edited(prose(7, 300), 4 + n, chance)} for n in range(7)]
     compared, find_links = [], jaccard.find_links
 
-    def counting(groups, pairs, percent):
+    def counting(groups, pairs, percent, **options):
         compared.append(pairs.count())
-        return find_links(groups, pairs, percent)
+        return find_links(groups, pairs, percent, **options)
 
     monkeypatch.setattr(jaccard, "find_links", counting)
-    found = JaccardJoin(group_size=4).classes(documents(spark, rows), count_links=False)
-    assert_same_rows(found, [row[:3] for row in all_pairs(rows)])
+    found = JaccardJoin(group_size=4).classes(documents(spark, rows), count_links)
+    assert_same_rows(found, [row[: 3 + count_links] for row in all_pairs(rows)])
     # The 75 groups of the large cluster alone would make 2,775 pairs.
     assert sum(compared) < 700
 
