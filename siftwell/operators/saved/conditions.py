@@ -9,6 +9,7 @@ negation matches `_by_default`: then every document has one that does not match,
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -31,7 +32,7 @@ from siftwell.plans.text_filters import HasNoText, HasPhrase, HasTerm, HasWords
 from siftwell.plans.value_filters import NULL_TAGS, Int, Tag
 from siftwell.schema import Field, FieldType, Kind
 from siftwell.sources.scratch import materialize
-from siftwell.sources.sizes import rules_fit_broadcast, use_all_cores
+from siftwell.sources.sizes import rules_fit_broadcast
 
 _CHECK = "struct<kind:string,field:string,words:array<string>,whole:bigint,numbers:array<double>>"
 CONDITION_SCHEMA = f"""_anchors array<string>, _patterns array<{PATTERN_TYPE}>, _by_default boolean,
@@ -106,12 +107,11 @@ class ConditionJoin:
         shared, kept = self._conditions.select("_anchoring", *anchoring).distinct(), ["_anchoring", "_by_default"]
         listed = shared.select(*kept, F.posexplode("_anchors").alias("_place", "_anchor"))
         if expands:
-            after_all_keys = F.size("_anchors").alias("_place")
-            patterns = materialize(shared.select(*kept, after_all_keys, F.explode("_patterns").alias("pattern")))
-            vocabulary = materialize(self._documents.select(F.explode_outer("_words").alias("term")).distinct())
-            fitting = fitting_terms(patterns.select("pattern").distinct(), use_all_cores(vocabulary))
-            expanded = join_rules(fitting, patterns, ["pattern"], ["term"]).select(*kept, "_place", "term")
-            listed = listed.union(expanded.distinct())
+            patterns = shared.selectExpr(*kept, "size(_anchors) AS _place", "explode(_patterns) AS pattern")
+            vocabulary = self._documents.select(F.explode_outer("_words").alias("term")).distinct()
+            fitting = fitting_terms(conditions.selectExpr("explode(_patterns) AS pattern").distinct(), vocabulary)
+            expanded = join_rules(fitting, patterns, ["pattern"], ["term"], sized_like=conditions, copies=_UNPACKED)
+            listed = listed.union(expanded.select(*kept, "_place", "term").distinct())
         self._anchors = materialize(listed)
 
     def pairs(self, by_default: bool = False) -> DataFrame:
@@ -134,7 +134,11 @@ class ConditionJoin:
 
     def outcomes(self, key: str, by_default: bool = False) -> DataFrame:
         """For each of the `pairs`: the condition's `key`, the document's id, and a match's number of `terms`."""
+        checked = evaluate_once(self.pairs(by_default), _held_terms=self._terms_if_matching)
+        return checked.select(key, self._scope.index.id_column, F.expr("_held_terms AS terms"))
 
+    @functools.cached_property
+    def _terms_if_matching(self) -> Column:
         def passes(entry: Column) -> Column:
             return _passes(entry["test"], self._scope, self._fields)
 
@@ -143,9 +147,7 @@ class ConditionJoin:
             return F.when(due == step["number"], following).otherwise(due)
 
         held = F.size(F.array_distinct(F.filter("_terms", passes)["term"]))
-        terms = F.when(F.aggregate("_steps", "_first", advance) == _MATCH, held)
-        checked = evaluate_once(self.pairs(by_default), _held_terms=terms)
-        return checked.select(key, self._scope.index.id_column, F.expr("_held_terms AS terms"))
+        return F.when(F.aggregate("_steps", "_first", advance) == _MATCH, held)
 
 
 def _with_offers(scope: Scope, fields: list[Field], rows: DataFrame) -> DataFrame:
