@@ -13,7 +13,7 @@ from siftwell.functions.terms import Term
 from siftwell.operators.collection import Collection
 from siftwell.operators.documents import documents, is_live
 from siftwell.operators.joins import join_rules
-from siftwell.operators.patterns import PATTERN_TYPE, TermDictionary, pattern_of
+from siftwell.operators.patterns import PATTERN_TYPE, TermDictionary, fitting_terms, pattern_of
 from siftwell.operators.postings import PostingsTable, postings
 from siftwell.operators.references import Reference
 from siftwell.operators.term_statistics import LIVE, SIGN, WHOLE_FIELD, TermStatistics
@@ -118,6 +118,8 @@ class InvertedIndex:
 
     def expand(self, patterns: DataFrame) -> DataFrame:
         """Each `pattern` with each `term` that fits it. Terms whose last document has gone may still be among them."""
+        if not self.dictionary.exists():
+            return fitting_terms(patterns, self.statistics.vocabulary())
         return self.dictionary.expand(patterns, self.statistics.changed_terms())
 
     def holders(self, words: DataFrame) -> DataFrame:

@@ -75,20 +75,24 @@ class TermDictionary:
     """A written vocabulary in which a pattern opens only the folders of its keys."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.entries = PostingsTable(Table(spark, path), key="key", min_buckets=1)
+        self._entries = PostingsTable(Table(spark, path), key="key", min_buckets=1)
+
+    def exists(self) -> bool:
+        """Whether a vocabulary has been written."""
+        return self._entries.table.exists()
 
     def replace(self, terms: DataFrame, label: str | None = None) -> TermDictionary:
         """Make the distinct `term`s the vocabulary."""
         keys = F.when(F.length("term") > LONGEST_FILED, F.lit([_UNFILED])).otherwise(_keys(F.col("term")))
-        self.entries.replace(use_all_cores(terms).select(F.explode(keys).alias("key"), "term"), terms, label)
+        self._entries.replace(use_all_cores(terms).select(F.explode(keys).alias("key"), "term"), terms, label)
         return self
 
     def expand(self, patterns: DataFrame, newer: DataFrame | None = None) -> DataFrame:
         """Each `pattern` with each `term` that fits it, however many. `newer` may have terms that are not filed yet."""
-        probes, unfiled = materialize(_probes(patterns)), self.entries.of_keys([_UNFILED]).select("term")
+        probes, unfiled = materialize(_probes(patterns)), self._entries.of_keys([_UNFILED]).select("term")
         if newer is not None:
             unfiled = unfiled.union(newer.select("term")).distinct()
-        filed = self.entries.lookup_all(probes.select("key"), probes)
+        filed = self._entries.lookup_all(probes.select("key"), probes)
         return _expand(probes, filed.unionByName(_entries_for(probes, unfiled)))
 
 

@@ -12,7 +12,7 @@ from siftwell.__main__ import main
 from siftwell.jobs import expected_sql
 from siftwell.jobs.registry import JOBS
 from siftwell.jobs.tables import SCHEMAS
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, write_tables
 
 # No SQL can state these results. They are checked in test_open_results.py and test_conditions.py.
 OPEN_RESULTS = {
@@ -62,6 +62,14 @@ def test_job_matches_its_sql_on_the_plan_for_large_inputs(spark, small_data_dir,
     side_by_side(lambda name: assert_matches_sql(JOBS[name](spark, small_data_dir), small_data_dir, expected_sql(name)))
 
 
+@pytest.mark.parametrize(
+    "name", ["field_index_search", "live_rebuild_stream", "multi_table_index_stream", "pattern_index_search"]
+)
+def test_empty_tables_give_no_rows(spark, tmp_path, side_by_side, name):
+    data_dir = write_tables(tmp_path, {})
+    side_by_side(lambda name: assert_matches_sql(JOBS[name](spark, data_dir), data_dir, expected_sql(name), True))
+
+
 @pytest.mark.parametrize(("name", "files"), FOLLOW_THE_LOG)
 def test_running_again_after_more_events_equals_a_fresh_run(spark, small_data_dir, tmp_path, side_by_side, name, files):
     def check(name, files):

@@ -74,6 +74,12 @@ def test_suggestions_totals_and_pages_follow_an_update(spark, tmp_path):
     assert_same_rows(pattern_searches(frame(spark, "pattern string", zip(words)), inverted, 3, 5), expected)
 
 
+def test_an_index_that_has_only_been_updated_takes_patterns_too(spark, tmp_path):
+    rows = frame(spark, notes.SCHEMA, [(1, "Miravel", "other")])
+    inverted = InvertedIndex(spark, str(tmp_path), notes.INDEX).update(rows, rows.limit(0))
+    assert column(inverted.lookup([Wildcard("*rav*")]), "term") == ["miravel"]
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [("@title:(Gär*|-*side) %rivar% *ant*,gär*", ["%rivar%", "*ant*", "*side", "gär*"]), ("a*b %%c%% ** d** %e*", [])],
