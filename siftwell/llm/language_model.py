@@ -46,7 +46,8 @@ _WORDS_AT_ONCE = 2**17
 _SUBWORDS_AT_ONCE = 2**18
 _CHUNKS_PER_SEGMENT = 16
 _SEGMENTS_PER_STEP = 64
-_MIN_STEPS = 24
+# The least steps for a group's first subwords in a round, which may be all that it has, and for each later piece.
+_FIRST_STEPS, _MIN_STEPS = 256, 24
 _N_CONTEXTS = 61
 _SMOOTHING = 0.01
 
@@ -228,8 +229,8 @@ def _train_copy(model: LanguageModel, texts: Iterable[np.ndarray], rate: float,
     parameters, n_seen, random = model.parameters.copy(), 0, np.random.default_rng(seed)
     optimizer = Adam(parameters, rate)
     for some in _gathered(texts):
-        ids = np.concatenate(some)
-        for batch in _shuffled_batches(model.chunks(ids, np.array(list(map(len, some)))), random):
+        ids, lengths = np.concatenate(some), np.array(list(map(len, some)))
+        for batch in _shuffled_batches(model.chunks(ids, lengths), _MIN_STEPS if n_seen else _FIRST_STEPS, random):
             optimizer.step(model.network.gradient(parameters, batch))
         n_seen += len(ids)
     return parameters, n_seen
@@ -247,9 +248,9 @@ def _gathered(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
         yield some
 
 
-def _shuffled_batches(chunks: Chunks, random: np.random.Generator) -> Iterator[Chunks]:
+def _shuffled_batches(chunks: Chunks, min_steps: int, random: np.random.Generator) -> Iterator[Chunks]:
     """All chunks once, in shuffled segments, so that each step sees many texts."""
     starts = random.permutation(np.arange(0, len(chunks.opens), _CHUNKS_PER_SEGMENT))
-    n_steps = min(len(starts), max(_MIN_STEPS, len(starts) // _SEGMENTS_PER_STEP))
+    n_steps = min(len(starts), max(min_steps, len(starts) // _SEGMENTS_PER_STEP))
     for some in np.array_split(starts, n_steps):
         yield chunks.take(ranges(some, np.minimum(_CHUNKS_PER_SEGMENT, len(chunks.opens) - some)))
