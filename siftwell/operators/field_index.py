@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import replace
@@ -12,31 +11,25 @@ from pyspark.sql import functions as F
 
 from siftwell.errors import InvalidSearchError
 from siftwell.functions.bitmaps import has_number, to_numbers
-from siftwell.functions.curve import curve_key
-from siftwell.functions.decoding import from_text
 from siftwell.functions.flat import PAIRS
 from siftwell.functions.logic import any_of
-from siftwell.functions.parsing import parse_number
 from siftwell.operators import catalog
 from siftwell.operators.collection import with_sort_keys
-from siftwell.operators.evaluation import evaluate_once
-from siftwell.operators.field_postings import FieldPostings
+from siftwell.operators.field_segments import Segment, Segments
 from siftwell.operators.flat_store import stored_collection
-from siftwell.operators.joins import join_by_prefix, join_rules
+from siftwell.operators.joins import join_rules
 from siftwell.operators.pages import at_least_one_row, check_page, take_page
 from siftwell.operators.ranking import SLICE, numbered, slice_offsets
 from siftwell.operators.stacking import stacked
-from siftwell.plans.clauses import CLAUSE_TYPE, EVERY_DOCUMENT, clauses_of
+from siftwell.plans.clauses import CLAUSE_TYPE, clauses_of
 from siftwell.plans.filters import AllOf
 from siftwell.plans.paging import Page
 from siftwell.plans.query import Query
 from siftwell.plans.scope import Scope
-from siftwell.schema import DOC_KEY, Field, FieldType, Index
+from siftwell.schema import DOC_KEY, Index
 from siftwell.sources.journal import Journal
 from siftwell.sources.literals import literal_rows
 from siftwell.sources.scratch import materialize
-from siftwell.sources.sizes import use_all_cores
-from siftwell.sources.table import Table
 
 _SEARCH_SCHEMA = f"search_id string, index_name string, clauses array<{CLAUSE_TYPE}>, _skip bigint, _end bigint"
 # Up to so many blocks of pages are named to the scan of the documents, which then skips the others.
@@ -50,35 +43,54 @@ class FieldIndex:
 
     Bitmaps give the matches and their number. In the order of the keys they give the page too, however deep; any other
     order takes the matches' sortable fields. Only the documents on the page are loaded.
+
+    There is one writer at a time. A search sees the index as it was after one whole build or update.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        self._builds = Journal(spark, f"{path}/_builds")
+        self._states = Journal(spark, f"{path}/_states")
 
     def build(
-        self, store: DataFrame, definitions: DataFrame, separators: Mapping[str, str] | None = None
+        self,
+        store: DataFrame,
+        definitions: DataFrame,
+        separators: Mapping[str, str] | None = None,
+        label: str | None = None,
     ) -> FieldIndex:
-        """Index the documents under each definition's prefix. Searches use the previous build until this one is whole.
+        """Index the documents under each definition's prefix. A `label` that is already known changes nothing.
 
         Tags are split at commas, unless `separators` has another character for their field. A number or point that does
         not parse, or lies off the earth, counts as absent.
         """
-        build, separators = uuid.uuid4().hex, dict(separators or {})
-        self._table("definitions", build).replace(definitions.select(*catalog.DEFINITION_COLUMNS))
-        documents = self._table("documents", build).replace(_numbered_documents(store, definitions)).read()
-        self.postings(build).replace(*_field_values(use_all_cores(documents), definitions, separators))
-        self._builds.add(build=build, separators=separators)
+        if not self._has(label):
+            build, separators = f"build-{uuid.uuid4().hex}", dict(separators or {})
+            built = Segments(self._spark, f"{self._path}/{build}", separators).built_from(store, definitions)
+            self._states.add(build=build, separators=separators, segments=built.listed, label=label)
         return self
 
+    def update(self, changes: DataFrame, label: str | None = None) -> FieldIndex:
+        """Add or replace whole documents, and delete those whose `pairs` are null. A known `label` changes nothing.
+
+        Of the other documents just the keys are read, unless their segment is due to be merged. Equal rows count once,
+        and a row without a key is ignored. Raises ValueError for different rows with one key.
+        """
+        if not self._has(label):
+            changed = self.segments().with_changes(changes)
+            self._states.add(**self._states.last() | {"segments": changed.listed, "label": label})
+        return self
+
+    def segments(self) -> Segments:
+        """The index as of now."""
+        if not (state := self._states.last()):
+            raise FileNotFoundError(f"no field index has been built in {self._path}")
+        listed = tuple(map(Segment._make, state["segments"]))
+        return Segments(self._spark, f"{self._path}/{state['build']}", state["separators"], listed)
+
     def definitions(self) -> DataFrame:
         """The definitions of the indexes."""
-        return self._table("definitions").read()
-
-    def postings(self, build: str | None = None) -> FieldPostings:
-        """The sets of documents by value."""
-        return FieldPostings(self._spark, self._folder(build))
+        return self.segments().definitions()
 
     def pages(self, searches: DataFrame) -> DataFrame:
         """Answer a written table of searches: `search_id`, `index_name`, `clauses`, and a page from `_skip` to `_end`.
@@ -86,10 +98,11 @@ class FieldIndex:
         Gives each one's `total`, and the `pos`, `doc_key` and `pairs` of the documents on its page, in the order of the
         keys. An empty page is one row with nothing but the total.
         """
-        blocks = materialize(self.postings().matches(searches))
+        segments = self.segments()
+        blocks = materialize(segments.postings().matches(searches))
         totals = blocks.groupBy("search_id").agg(F.sum("size").alias("total"))
         counted = searches.select("search_id").join(totals, "search_id", "left").fillna(0, "total")
-        return counted.join(self._load(_on_pages(blocks, searches)), "search_id", "left")
+        return counted.join(_load(segments, _on_pages(segments, blocks, searches)), "search_id", "left")
 
     def search(self, name: str, query: Query, page: Page, keep_total: bool = False) -> DataFrame:
         """What `Collection.search` gives on the flat documents of the index with this name.
@@ -102,19 +115,20 @@ class FieldIndex:
         self, name: str, searches: Mapping[str, tuple[Query, Page]], keep_total: bool = False
     ) -> dict[str, DataFrame]:
         """Several `search`es, which share their lookups and the loading of their pages."""
-        index = catalog.index_of(catalog.definition_named(self.definitions(), name), self._builds.last()["separators"])
-        scope = Scope(index, stored_collection(index, self._table("documents").read()).rows.schema)
+        segments = self.segments()
+        index = catalog.index_of(catalog.definition_named(segments.definitions(), name), segments.separators)
+        scope = Scope(index, stored_collection(index, segments.documents()).rows.schema)
         rows = [_search_row(key, scope, *search) for key, search in searches.items()]
         asked = materialize(literal_rows(self._spark, _SEARCH_SCHEMA, rows))
-        blocks = materialize(self.postings().matches(asked))
+        blocks = materialize(segments.postings().matches(asked))
         totals = dict(blocks.groupBy("search_id").sum("size").collect())
 
         places = {}
         for key, (query, page) in searches.items():
             own = blocks.where((F.col("search_id") == key) & F.lit(page.offset < totals.get(key, 0)))
-            on_page = self._sorted_page(index, own, query, page) if query.order else _on_pages(own, asked)
-            places[key] = on_page.select(F.lit(name).alias("index_name"), "number", "pos")
-        loaded = materialize(self._load(stacked(places, "search_id")))
+            found = _sorted_page(segments, index, own, query, page) if query.order else _on_pages(segments, own, asked)
+            places[key] = found.select(F.lit(name).alias("index_name"), "number", "pos")
+        loaded = materialize(_load(segments, stacked(places, "search_id")))
 
         results = {}
         for key, (query, page) in searches.items():
@@ -125,62 +139,8 @@ class FieldIndex:
             results[key] = placed.withColumn("total", F.lit(totals.get(key, 0)).cast("bigint"))
         return results
 
-    def _sorted_page(self, index: Index, blocks: DataFrame, query: Query, page: Page) -> DataFrame:
-        field = index.find(query.order.name)
-        pairs = F.col("sortable" if field.sortable else PAIRS).alias(PAIRS)
-        documents = self._table("documents").read().where(F.col("index_name") == index.name)
-        narrow = documents.select(DOC_KEY, pairs, "block", "number")
-        near = join_rules(narrow, blocks.select("block", "bitmap"), ["block"], ["number"], copies=_UNPACKED)
-        matches = near.where(has_number(F.col("bitmap"), F.col("number")))
-        typed = stored_collection(index.only(field.name), matches, keep=["number"])
-        sortable = with_sort_keys(typed.rows, ["number"], query, Scope(typed.index, typed.rows.schema))
-        return take_page(*sortable, page, total=F.lit(None))
-
-    def _load(self, places: DataFrame) -> DataFrame:
-        places, documents = materialize(places), self._table("documents").read()
-        blocks = places.select(F.bitmap_bucket_number("number")).distinct().take(_MAX_LISTED_BLOCKS + 1)
-        if len(blocks) <= _MAX_LISTED_BLOCKS:
-            documents = documents.where(any_of(F.col("block") == block for (block,) in blocks))
-        loaded = join_rules(documents, places, ["index_name", "number"], ["number"])
-        return loaded.select("search_id", "pos", DOC_KEY, PAIRS)
-
-    def _table(self, name: str, build: str | None = None) -> Table:
-        return Table(self._spark, f"{self._folder(build)}/{name}")
-
-    def _folder(self, build: str | None) -> str:
-        if build is None and not self._builds.last():
-            raise FileNotFoundError(f"no field index has been built in {self._path}")
-        return f"{self._path}/build-{build or self._builds.last()['build']}"
-
-
-def _numbered_documents(store: DataFrame, definitions: DataFrame) -> DataFrame:
-    rules = definitions.selectExpr("index_name", "key_prefix", "filter(field_defs, f -> f.sortable).name AS _sortable")
-    owned = join_by_prefix(store.select(DOC_KEY, PAIRS), rules, DOC_KEY, "key_prefix")
-    sortable = F.filter(PAIRS, lambda pair: F.array_contains("_sortable", pair["name"])).alias("sortable")
-    placed = numbered(owned.select("index_name", DOC_KEY, PAIRS, sortable), [DOC_KEY], ["index_name"])
-    return placed.selectExpr("* EXCEPT (pos, total)", "pos AS number", "bitmap_bucket_number(pos) AS block")
-
-
-def _field_values(
-    documents: DataFrame, definitions: DataFrame, separators: Mapping[str, str]
-) -> tuple[DataFrame, DataFrame]:
-    """The tags, and the numbers and points, of all fields that can be searched."""
-    fields = definitions.selectExpr("index_name", "inline(field_defs)").where("NOT noindex")
-    pairs = documents.select("index_name", "number", F.inline(PAIRS).alias("field", "text"))
-    kinds = fields.selectExpr("index_name", "name AS field", "kind")
-    cells = join_rules(pairs, kinds, ["index_name", "field"], ["number"], sized_like=definitions)
-    owner, text, kind = ["index_name", "field", "number"], F.col("text"), F.col("kind")
-
-    split = [F.when(F.col("field") == name, F.split(text, re.escape(sign))) for name, sign in separators.items()]
-    pieces = F.array_remove(F.coalesce(*split, F.split(text, ",")), "")
-    tags = cells.where(kind == "tag").select(*owner, F.explode(pieces).alias("tag"))
-    everyone = documents.withColumns({name: F.lit(value) for name, value in EVERY_DOCUMENT.items()})
-
-    point = F.when(kind == "geo", from_text(Field("point", FieldType.POINT), text))
-    located = evaluate_once(cells.where(kind.isin("numeric", "geo")), point=point)
-    value = F.when(kind == "geo", curve_key(F.col("point"))).otherwise(parse_number(text) + 0.0)
-    values = evaluate_once(located, value=value).where("value IS NOT NULL").select(*owner, "value", "point")
-    return tags.union(everyone.select(tags.columns)), values
+    def _has(self, label: str | None) -> bool:
+        return label is not None and any(state["label"] == label for state in self._states.records())
 
 
 def _search_row(key: str, scope: Scope, query: Query, page: Page) -> dict:
@@ -194,12 +154,53 @@ def _search_row(key: str, scope: Scope, query: Query, page: Page) -> dict:
     return {"search_id": key, "index_name": scope.index.name, "clauses": clauses, **bounds}
 
 
-def _on_pages(blocks: DataFrame, searches: DataFrame) -> DataFrame:
-    """The `number` and `pos` of the matches on each search's page. Only the blocks that hold it are taken apart."""
-    sizes = slice_offsets(blocks.selectExpr("search_id", f"block AS {SLICE}", "size AS _size"), ["search_id"])
-    bounded = join_rules(sizes, searches.select("search_id", "_skip", "_end"), ["search_id"], [SLICE])
-    holding = bounded.where("_before < _end AND _skip < _before + _size").withColumnRenamed(SLICE, "block")
+def _sorted_page(segments: Segments, index: Index, blocks: DataFrame, query: Query, page: Page) -> DataFrame:
+    field = index.find(query.order.name)
+    pairs = F.col("sortable" if field.sortable else PAIRS).alias(PAIRS)
+    narrow = segments.documents().where(F.col("index_name") == index.name).select(DOC_KEY, pairs, "block", "number")
+    near = join_rules(narrow, blocks.select("block", "bitmap"), ["block"], ["number"], copies=_UNPACKED)
+    matches = near.where(has_number(F.col("bitmap"), F.col("number")))
+    typed = stored_collection(index.only(field.name), matches, keep=["number"])
+    sortable = with_sort_keys(typed.rows, ["number"], query, Scope(typed.index, typed.rows.schema))
+    return take_page(*sortable, page, total=F.lit(None))
+
+
+def _on_pages(segments: Segments, blocks: DataFrame, searches: DataFrame) -> DataFrame:
+    """The `number` and `pos` of the matches on each search's page. Several segments' matches are merged by key."""
+    near = _near_pages(segments, blocks, searches)
+    if len(segments.listed) > 1:
+        keyed = _with_documents(segments, near).select(*near.drop("pos").columns, DOC_KEY)
+        near = numbered(keyed, [DOC_KEY], ["search_id"]).withColumn("pos", F.col("pos") + F.col("_passed"))
+    return near.where("_skip < pos AND pos <= _end").select("search_id", "index_name", "number", "pos")
+
+
+def _near_pages(segments: Segments, blocks: DataFrame, searches: DataFrame) -> DataFrame:
+    """The matches that may be on the page, with their `pos` in their segment. Only their blocks are taken apart.
+
+    A match is `_passed` over if it would precede the page even behind all matches of the other segments.
+    """
+    own, search = ["search_id", "_segment"], Window.partitionBy("search_id")
+    sizes = blocks.withColumn("_segment", segments.segment_of(F.col("block")))
+    sizes = slice_offsets(sizes.selectExpr(*own, f"block AS {SLICE}", "size AS _size"), own)
+    bounded = (
+        join_rules(sizes, searches.select("search_id", "_skip", "_end"), ["search_id"], [SLICE])
+        .withColumn("_from", F.greatest(F.col("_skip") + F.col("total") - F.sum("_size").over(search), F.lit(0)))
+        .withColumn("_passed", F.sum(F.expr("IF(_before = 0, _from, 0)")).over(search))
+    )
+    holding = bounded.where("_before < _end AND _from < _before + _size").withColumnRenamed(SLICE, "block")
     listed = to_numbers(holding.join(blocks, ["search_id", "block"]))
     pos = F.col("_before") + F.row_number().over(Window.partitionBy("search_id", "block").orderBy("number"))
-    on_page = listed.withColumn("pos", pos).where("_skip < pos AND pos <= _end")
-    return on_page.select("search_id", "index_name", "number", "pos")
+    near = listed.withColumn("pos", pos).where("_from < pos AND pos <= _end")
+    return near.select("search_id", "index_name", "number", "pos", "_passed", "_skip", "_end")
+
+
+def _load(segments: Segments, places: DataFrame) -> DataFrame:
+    return _with_documents(segments, places).select("search_id", "pos", DOC_KEY, PAIRS)
+
+
+def _with_documents(segments: Segments, places: DataFrame) -> DataFrame:
+    places, documents = materialize(places), segments.documents()
+    blocks = places.select(F.bitmap_bucket_number("number")).distinct().take(_MAX_LISTED_BLOCKS + 1)
+    if len(blocks) <= _MAX_LISTED_BLOCKS:
+        documents = documents.where(any_of(F.col("block") == block for (block,) in blocks))
+    return join_rules(documents, places, ["index_name", "number"], ["number"])

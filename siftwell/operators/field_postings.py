@@ -8,7 +8,9 @@ circle checks the leaves of its ranges of keys. Everything after that works on b
 
 from __future__ import annotations
 
+import functools
 import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from siftwell.sources.table import Table
 
 BANDS = 32
 LEAF_VALUES = 256
+# The tag that a segment gives to the copies in earlier ones that it replaces or deletes.
+SUPERSEDED = {"field": "", "tag": "superseded"}
 
 _FIELD = ["index_name", "field"]
 _BAND = [*_FIELD, "band"]
@@ -36,32 +40,34 @@ _OVERLAPS = "greatest(low, first) <= least(high, last)"
 
 
 class FieldPostings:
-    """The bitmaps, bands and leaves of any number of indexes."""
+    """The bitmaps, bands and leaves of any number of indexes. Each path holds a segment, with bands of its own."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._bitmaps = PostingsTable(Table(spark, f"{path}/bitmaps"), key="key", min_buckets=1)
-        self._bands = Table(spark, f"{path}/bands")
-        self._leaves = Table(spark, f"{path}/leaves")
+    def __init__(self, spark: SparkSession, paths: Sequence[str]) -> None:
+        self._bitmaps = [PostingsTable(Table(spark, f"{path}/bitmaps"), key="key", min_buckets=1) for path in paths]
+        self._bands = [Table(spark, f"{path}/bands") for path in paths]
+        self._leaves = [Table(spark, f"{path}/leaves") for path in paths]
 
-    def replace(self, tags: DataFrame, values: DataFrame) -> None:
-        """Index rows of `index_name`, `field` and a document's `number`, with a `tag` or a `value` and `point`."""
+    def write_last(self, tags: DataFrame, values: DataFrame) -> None:
+        """Fill the last segment from rows of `index_name`, `field`, `number`, and a `tag` or a `value` and `point`."""
         # Equal values go by document, so even a value that most documents share is spread over bands and tasks.
         ranked = numbered(values, ["value", "number"], _FIELD)
-        ranked = ranked.selectExpr("*", f"(pos - 1) * {BANDS} DIV total AS band", f"pos DIV {LEAF_VALUES} AS leaf")
+        band = f"{BANDS * (len(self._bands) - 1)} + (pos - 1) * {BANDS} DIV total AS band"
+        ranked = ranked.selectExpr("*", band, f"pos DIV {LEAF_VALUES} AS leaf")
         leaf, entries = [*_BAND, "leaf"], F.collect_list(F.struct("value", "number", "point")).alias("entries")
         leaves = ranked.repartitionByRange(*leaf).groupBy(leaf).agg(*_ends("value", "value"), entries)
-        self._leaves.replace(leaves.sortWithinPartitions(leaf))
-        self._bands.replace(self._leaves.read().groupBy(_BAND).agg(*_ends("first", "last")))
+        leaves = self._leaves[-1].replace(leaves.sortWithinPartitions(leaf)).read()
+        self._bands[-1].replace(leaves.groupBy(_BAND).agg(*_ends("first", "last")))
 
         members = tags.unionByName(ranked.select(*_FIELD, "number", F.expr("string(band) AS tag")))
         bitmaps = to_bitmaps(members, *_FIELD, "tag").select(_key(F.col("tag")), "block", "bitmap")
-        self._bitmaps.replace(bitmaps, self._leaves.read())
+        self._bitmaps[-1].replace(bitmaps, leaves)
 
     def matches(self, searches: DataFrame) -> DataFrame:
         """For rows of `search_id`, `index_name` and `clauses`, the `bitmap` and `size` of each `block` of matches."""
         lookups = materialize(self._lookups(_tests(searches)))
         keyed, edges = lookups.where("key IS NOT NULL").select(*_CLAUSE, "key"), lookups.where("key IS NULL")
-        stored = join_rules(self._bitmaps.lookup_all(keyed, lookups), keyed, ["key"], ["block"]).drop("key")
+        opened = _union(bitmaps.lookup_all(keyed, lookups) for bitmaps in self._bitmaps)
+        stored = join_rules(opened, keyed, ["key"], ["block"]).drop("key")
         passing = stored.unionByName(to_bitmaps(self.candidates(edges).where(_passes()), *_CLAUSE))
 
         held = passing.groupBy(*_CLAUSE, "block").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
@@ -75,13 +81,18 @@ class FieldPostings:
         """Each range that covers only a part of its band, beside the entries of the leaves that it overlaps."""
         # There is a row for each band at most. As leaves are written in order, these bounds skip all other files.
         reach = edges.groupBy(_BAND).agg(F.min("low"), F.max("high")).collect()
-        is_reached = any_of(
-            (F.col("index_name") == name)
-            & (F.col("field") == field)
-            & F.expr(f"band = {band} AND last >= double('{low}') AND first <= double('{high}')")
-            for name, field, band, low, high in reach
-        )
-        near = join_rules(self._leaves.read().where(is_reached), edges, _BAND, ["leaf"]).where(_OVERLAPS)
+
+        def is_reached(segment: int) -> Column:
+            return any_of(
+                (F.col("index_name") == name)
+                & (F.col("field") == field)
+                & F.expr(f"band = {band} AND last >= double('{low}') AND first <= double('{high}')")
+                for name, field, band, low, high in reach
+                if band // BANDS == segment
+            )
+
+        reached = _union(leaves.read().where(is_reached(segment)) for segment, leaves in enumerate(self._leaves))
+        near = join_rules(reached, edges, _BAND, ["leaf"]).where(_OVERLAPS)
         return near.select(*edges.columns, F.inline("entries"))
 
     def _lookups(self, tests: DataFrame) -> DataFrame:
@@ -90,7 +101,7 @@ class FieldPostings:
         lows = F.when(F.isnull("circle"), F.array("low")).otherwise(F.array_distinct(F.array(*starts)))
         ranges = tests.withColumn("low", F.explode_outer(lows))
         ranges = ranges.withColumn("high", F.coalesce("high", F.col("low") + length - 1))
-        bands = self._bands.read()
+        bands = _union(table.read() for table in self._bands)
         touched = join_rules(ranges, bands, _FIELD, ["search_id"], "left")
         touched = touched.where(f"IF(tag IS NULL, band IS NOT NULL AND {_OVERLAPS}, band IS NULL)")
         label = F.expr("nvl(tag, IF(circle IS NULL AND low <= first AND last <= high, string(band), NULL))")
@@ -102,11 +113,14 @@ class FieldPostings:
 
 def _tests(searches: DataFrame) -> DataFrame:
     """A row for each test, with its `clause` and the search's number of `required` ones, which is at least 1."""
-    everything = F.from_json(F.lit(json.dumps({"negated": False, "tests": [EVERY_DOCUMENT]})), CLAUSE_TYPE)
+    everything, current = (
+        F.from_json(F.lit(json.dumps({"negated": negated, "tests": [test]})), CLAUSE_TYPE)
+        for negated, test in ((False, EVERY_DOCUMENT), (True, SUPERSEDED))
+    )
     restricts = F.array_contains("clauses.negated", False)
     clauses = F.when(restricts, F.col("clauses")).otherwise(F.array_append("clauses", everything))
     return (
-        searches.select("search_id", "index_name", clauses.alias("clauses"))
+        searches.select("search_id", "index_name", F.array_append(clauses, current).alias("clauses"))
         .selectExpr("*", "size(array_remove(clauses.negated, true)) AS required", "posexplode(clauses) AS (place, one)")
         .selectExpr(*_CLAUSE[:-1], f"IF(one.negated, {_EXCLUDED}, place) AS clause", "inline(one.tests)")
     )
@@ -117,6 +131,10 @@ def _passes() -> Column:
     return F.expr("value BETWEEN low AND high") & (F.isnull("circle") | is_near)
 
 
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def _ends(lowest: str, highest: str) -> list[Column]:
     return [F.min(lowest).alias("first"), F.max(highest).alias("last")]
 
