@@ -7,9 +7,14 @@ continues where it stopped. `sql/<job>.sql` restates a job's result in DuckDB SQ
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def expected_sql(job: str) -> str:
-    """The DuckDB SQL that gives the same rows as the job of this name, over views named like the tables."""
-    return (resources.files(__name__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")
+    """The DuckDB SQL that gives the same rows as the job of this name, over views named like the tables.
+
+    In a file, `${name}` stands for the SQL of another job.
+    """
+    text = (resources.files(__name__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)}", lambda named: expected_sql(named[1]), text)

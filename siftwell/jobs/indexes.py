@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from siftwell.errors import UnknownIndexError
 from siftwell.functions.cleaning import blank_to_null, blanks_to_nulls, null_word_to_null, optional_text
+from siftwell.functions.flat import sent_as
 from siftwell.jobs.tables import read_table
 from siftwell.operators.catalog import definition_named
 from siftwell.operators.collection import Collection
 from siftwell.operators.joins import skew_safe_join
 from siftwell.operators.references import Reference
 from siftwell.schema import Field, FieldType, Index
+from siftwell.streaming.live_store import Encoders
 
 PROFILE = Index(
     "profile",
@@ -158,3 +160,9 @@ def as_stored(spark: SparkSession, data_dir: str, index: Index) -> Index:
     """The index under the key prefix that the store has for it."""
     stored = definition_named(read_table(spark, data_dir, "stored_indexes"), index.name)
     return replace(index, key_prefix=stored.key_prefix)
+
+
+def store_encoders() -> Encoders:
+    """How the flat store holds those fields that it does not keep just as a change event sends them."""
+    encoders = {name: sent_as(PROFILE.find(name)) for name in ("verified", "newsletter", "bio", "circle_refs")}
+    return encoders | {"soft_delete": lambda marker: marker.rlike(r"\A\+?0*[1-9][0-9]*\z").cast("string")}

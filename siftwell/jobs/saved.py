@@ -12,7 +12,7 @@ from siftwell.errors import InvalidIndexError
 from siftwell.functions.inflection import with_endings
 from siftwell.jobs import indexes
 from siftwell.jobs.indexes import ARTICLE, COMMON_WORDS, GEO, POST, PROFILE_PLACES, live_rows
-from siftwell.jobs.tables import output_folder, read_table
+from siftwell.jobs.tables import output_folder, read_table, stream_table
 from siftwell.operators.field_index import FieldIndex
 from siftwell.operators.inverted import InvertedIndex
 from siftwell.operators.saved.fields import field_searches, filter_clauses, radius_clauses
@@ -25,6 +25,7 @@ from siftwell.operators.saved.raw import raw_searches
 from siftwell.operators.saved.suggestions import pattern_searches, typed_patterns
 from siftwell.operators.saved.validation import validate_searches
 from siftwell.operators.saved.words import prefix_searches, ranked_word_searches
+from siftwell.streaming.live_store import IndexedStore
 
 # The endings are part of an index's definition, which every task gets. A longer list is refused.
 MAX_ENDINGS = 10_000
@@ -90,10 +91,22 @@ def batch_geo_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_index_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Index the store's numbers, tags and points, then give every saved filter and radius search its total and page."""
-    declared = read_table(spark, data_dir, "declared_indexes")
     index = FieldIndex(spark, output_folder(spark, out_dir))
-    index.build(read_table(spark, data_dir, "stored_documents"), declared)
-    filters = filter_clauses(_saved(spark, data_dir, "filter").where("entity = 'profile'"), declared)
+    index.build(*(read_table(spark, data_dir, name) for name in ("stored_documents", "declared_indexes")))
+    return _field_answers(spark, data_dir, index)
+
+
+def field_index_change_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the store's field index current under the change stream, then answer saved filter and radius searches."""
+    declared = read_table(spark, data_dir, "declared_indexes")
+    store = IndexedStore(spark, output_folder(spark, out_dir), declared, indexes.store_encoders())
+    store.seed(read_table(spark, data_dir, "stored_documents"))
+    store.catch_up(stream_table(spark, data_dir, "entity_changes", store.path))
+    return _field_answers(spark, data_dir, store.fields)
+
+
+def _field_answers(spark: SparkSession, data_dir: str, index: FieldIndex) -> DataFrame:
+    filters = filter_clauses(_saved(spark, data_dir, "filter").where("entity = 'profile'"), index.definitions())
     circles = radius_clauses(_saved(spark, data_dir, "geo"), PROFILE_PLACES.name, GEO.name)
     return field_searches(filters.union(circles), index, shown="name").withColumnRenamed("page_values", "page_names")
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell import Query, Tag
-from siftwell.functions.flat import sent_as
 from siftwell.functions.times import time_literal, wall_clock_seconds
 from siftwell.jobs import indexes
 from siftwell.jobs.indexes import ADDRESS, CITY, POST, PROFILE, PROFILE_PLACES
@@ -135,9 +134,8 @@ def score_statistics_stream(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def store_change_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the flat documents of all declared indexes current from one stream, and list every stored field."""
-    encoders = {name: sent_as(PROFILE.find(name)) for name in ("verified", "newsletter", "bio", "circle_refs")}
-    encoders["soft_delete"] = lambda marker: marker.rlike(r"\A\+?0*[1-9][0-9]*\z").cast("string")
-    store = LiveStore(spark, output_folder(spark, out_dir), read_table(spark, data_dir, "declared_indexes"), encoders)
+    declared = read_table(spark, data_dir, "declared_indexes")
+    store = LiveStore(spark, output_folder(spark, out_dir), declared, indexes.store_encoders())
     store.seed(read_table(spark, data_dir, "stored_documents"))
     _catch_up(spark, data_dir, store)
     return store.documents().select("doc_key", F.inline("pairs").alias("field_name", "field_value"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from siftwell.functions.flat import PAIRS, sent_number
 from siftwell.operators.changes import VALUES, is_delete, soft_deletes, with_values
 from siftwell.operators.evaluation import evaluate_once
+from siftwell.operators.field_index import FieldIndex
 from siftwell.operators.joins import join_rules
 from siftwell.operators.patches import INITIAL_SEQ
 from siftwell.schema import DOC_KEY
@@ -60,8 +61,7 @@ class LiveStore(StatefulConsumer):
 
     def documents(self) -> DataFrame:
         """The current documents, as `doc_key` and `pairs`."""
-        present = self._table.read().where("NOT last_write <=> last_delete")
-        return present.select(DOC_KEY, F.arrays_zip("fields.name", "fields.value").alias(PAIRS))
+        return _flat_documents(self._table.read()).dropna(subset=PAIRS)
 
     def revise(self, stored: DataFrame, prepared: DataFrame) -> DataFrame:
         known = stored.selectExpr("* EXCEPT (fields)", f"struct({_VERSION} AS version, fields) AS _stored")
@@ -109,3 +109,30 @@ class LiveStore(StatefulConsumer):
         for field, encode in self._encoders.items():
             encoded = F.when(name == field, encode(text)).otherwise(encoded)
         return encoded
+
+
+class IndexedStore(LiveStore):
+    """A `LiveStore` whose `fields` answer numeric, tag and radius searches by index name, current after every batch."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, definitions: DataFrame, encoders: Encoders, flag: str = "soft_delete"
+    ) -> None:
+        super().__init__(spark, path, definitions, encoders, flag)
+        self.fields = FieldIndex(spark, f"{path}/fields")
+        self._definitions = definitions
+
+    def seed(self, store: DataFrame) -> None:
+        """Write and index the flat documents that exist before any event. It must come first, even without any."""
+        super().seed(store)
+        self.fields.build(self.documents(), self._definitions, label="seed")
+
+    def _write_revised(self, revised: DataFrame, label: str) -> None:
+        super()._write_revised(revised, label)
+        # A load that is repeated after a stop at this point finds nothing left to revise, so the write is read back.
+        self.fields.update(_flat_documents(self._table.written(label)), label)
+
+
+def _flat_documents(rows: DataFrame) -> DataFrame:
+    """The `doc_key` and `pairs` of a store's rows. A deleted document has null for its pairs."""
+    pairs = F.when(F.expr("NOT last_write <=> last_delete"), F.arrays_zip("fields.name", "fields.value"))
+    return rows.select(DOC_KEY, pairs.alias(PAIRS))

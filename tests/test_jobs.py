@@ -44,6 +44,7 @@ FOLLOW_THE_LOG = [
     *((name, 2) for name in ("aggregate_change_stream", "joined_index_change_stream", "store_change_stream")),
     *((name, 3) for name in ("post_change_stream", "stream_index_search", "term_postings_stream")),
     *(("live_rebuild_stream", 1), ("multi_table_index_stream", 3), ("score_statistics_stream", 3)),
+    ("field_index_change_stream", 3),
 ]
 
 
