@@ -4,6 +4,10 @@ A row per token would shuffle many times the corpus. Instead, documents are pack
 block counts its own keys and sends them, as packed arrays, to buckets that each own a range of hashes. The buckets add
 up and answer. A key moves once per block however frequent it is, nothing is broadcast, and the number of buckets grows
 with the corpus.
+
+With very many buckets, a block would send each only a key or two, and a common key's bucket would hear from all blocks.
+So the blocks are then dealt into sections. Each section first adds up wider ranges of its own keys in relays, which ask
+the buckets in the same way and pass the answers back. Both the rows sent and those received stay near `FAN_OUT`.
 """
 
 from __future__ import annotations
@@ -14,15 +18,20 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.llm.arrays import offsets_of, pack, run_offsets, unpack
 from siftwell.llm.tasks import Batches, Columns, map_batches, rows_of, text_blocks
 
-_KEYS_PER_BUCKET = 2**20
+KEYS_PER_BUCKET = 2**20
+# A block or a relay sends to about this many ranges at most. One level takes 100 GB of text, and two over a petabyte.
+FAN_OUT = 2**14
+
+_ANSWER_SCHEMA = "block bigint, bucket bigint, counts binary, n_distinct bigint"
 
 Block = dict[str, Any]
+CountKeys = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
 
 def make_blocks(docs: DataFrame, encode: Callable[[pa.RecordBatch], Block], schema: str, block_bytes: int) -> DataFrame:
@@ -40,9 +49,7 @@ def make_blocks(docs: DataFrame, encode: Callable[[pa.RecordBatch], Block], sche
     return map_batches(docs, produce, f"block bigint, {schema}")
 
 
-def corpus_counts(
-    blocks: DataFrame, count_keys: Callable[[Block], tuple[np.ndarray, np.ndarray]], n_keys: int, key_type: type
-) -> DataFrame:
+def corpus_counts(blocks: DataFrame, count_keys: CountKeys, n_keys: int, key_type: type) -> DataFrame:
     """For every `block`, the `counts` of its keys in all blocks, to be read with `unpack_counts`.
 
     `count_keys` gives a block's distinct 64-bit hashes in rising order and their counts there. `n_keys` is about how
@@ -52,43 +59,83 @@ def corpus_counts(
     Over all rows, `n_distinct` sums to the number of different keys with a positive count.
     """
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(partitions, n_keys // _KEYS_PER_BUCKET)
+    n_buckets = max(partitions, n_keys // KEYS_PER_BUCKET)
+
+    def exchange(senders: DataFrame, keys_of: CountKeys, origin: Column, n_ranges: int) -> DataFrame:
+        if n_ranges >= n_buckets:
+            asked = _ask(senders, keys_of, n_buckets, key_type).groupBy("bucket")
+            return _by_sender(asked.applyInArrow(lambda rows: _answer(rows, key_type), _ANSWER_SCHEMA))
+        relay = F.pmod(origin, F.lit(-(-n_buckets // n_ranges))) * n_ranges + F.col("bucket")
+        asked = _ask(senders, keys_of, n_ranges, np.uint64).withColumn("relay", relay).groupBy("relay")
+        relays = asked.applyInArrow(_add_up, "block bigint, keys binary, counts binary")
+        totals = exchange(relays, _relayed_keys, F.expr(f"block DIV {n_ranges}"), n_ranges * FAN_OUT)
+        return _by_sender(asked.cogroup(totals.groupBy("block")).applyInArrow(_pass_back, _ANSWER_SCHEMA))
+
+    return exchange(blocks, count_keys, F.xxhash64("block"), FAN_OUT)
+
+
+def with_counts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
+    """The blocks with their `counts`. Spark cannot tell the size of packed cells, so it is told not to broadcast."""
+    return blocks.join(counts.select("block", "counts").hint("merge"), "block", "left")
+
+
+def unpack_counts(cells: Sequence[bytes] | None) -> np.ndarray:
+    """A block's `counts`, in the order of its keys."""
+    return np.concatenate([np.zeros(0, np.int64), *(unpack(cell, np.int64) for cell in cells or ())])
+
+
+def _ask(senders: DataFrame, keys_of: CountKeys, n_ranges: int, key_type: type) -> DataFrame:
+    """A row for each sender and `bucket`, a range of hashes, with the sender's `keys` there and their `counts`."""
 
     def ask(batches: Batches) -> Iterator[Columns]:
-        for block in rows_of(batches):
-            keys, counts = count_keys(block)
-            buckets = ((keys >> 32) * n_buckets >> 32).astype(np.int64)
+        for sender in rows_of(batches):
+            keys, counts = keys_of(sender)
+            buckets = ((keys >> 32) * n_ranges >> 32).astype(np.int64)
             offsets = run_offsets(buckets)
             runs = list(map(slice, offsets, offsets[1:]))
             yield {
-                "block": [block["block"]] * len(runs),
+                "block": [sender["block"]] * len(runs),
                 "bucket": buckets[offsets[:-1]],
                 "keys": [keys[run].astype(key_type).tobytes() for run in runs],
-                "counts": [pack(counts[run], np.uint32) for run in runs],
+                "counts": [pack(counts[run], np.uint32 if counts[run].max() < 2**32 else np.uint64) for run in runs],
             }
 
-    def answer(asked: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(cell, key_type) for cell in asked["keys"].to_pylist()]
-        counts = np.concatenate([unpack(cell, np.uint32) for cell in asked["counts"].to_pylist()])
-        kinds = np.unique(np.concatenate(keys), return_inverse=True)[1]
-        totals = np.bincount(kinds, counts)
-        answers = np.split(totals[kinds], offsets_of(np.array(list(map(len, keys))))[1:-1])
-        n_distinct = [np.count_nonzero(totals)] + [0] * (len(keys) - 1)
-        columns = [asked["block"], asked["bucket"], [pack(some, np.int64) for some in answers], n_distinct]
-        return pa.table(columns, ["block", "bucket", "counts", "n_distinct"])
-
-    asked = map_batches(blocks, ask, "block bigint, bucket bigint, keys binary, counts binary")
-    answer_schema = "block bigint, bucket bigint, counts binary, n_distinct bigint"
-    answers = asked.groupBy("bucket").applyInArrow(answer, answer_schema)
-    in_order = F.expr("sort_array(collect_list(struct(bucket, counts))).counts AS counts")
-    return answers.groupBy("block").agg(in_order, F.sum("n_distinct").alias("n_distinct"))
+    return map_batches(senders, ask, "block bigint, bucket bigint, keys binary, counts binary")
 
 
-def with_counts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
-    """The blocks with their `counts`. Spark cannot tell the size of packed cells, so it is told not to broadcast."""
-    return blocks.join(counts.select("block", "counts").hint("merge"), "block", "left")
+def _sums(asked: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys in rising order, their summed counts, and for each row the places of its keys among them."""
+    keys = [np.frombuffer(cell, key_type) for cell in asked["keys"].to_pylist()]
+    cells = (unpack(cell, np.uint8) for cell in asked["counts"].to_pylist())
+    counts = np.concatenate([cell.view(f"u{len(cell) // len(own)}") for cell, own in zip(cells, keys)])
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(places, counts), np.split(places, offsets_of(np.array(list(map(len, keys))))[1:-1])
 
 
-def unpack_counts(cells: Sequence[bytes] | None) -> np.ndarray:
-    """A block's `counts`, in the order of its keys."""
-    return np.concatenate([np.zeros(0, np.int64), *(unpack(cell, np.int64) for cell in cells or ())])
+def _answer(asked: pa.Table, key_type: type) -> pa.Table:
+    _, totals, places = _sums(asked, key_type)
+    return _replies(asked, totals, places, np.count_nonzero(totals))
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    keys, sums, _ = _sums(asked, np.uint64)
+    return pa.table({"block": asked["relay"][:1], "keys": [keys.tobytes()], "counts": [pack(sums, np.int64)]})
+
+
+def _relayed_keys(relay: Block) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(relay["keys"], np.uint64), unpack(relay["counts"], np.int64)
+
+
+def _pass_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+    (answer,) = answered.to_pylist()
+    return _replies(asked, unpack_counts(answer["counts"]), _sums(asked, np.uint64)[2], answer["n_distinct"])
+
+
+def _replies(asked: pa.Table, totals: np.ndarray, places: list[np.ndarray], n_distinct: int) -> pa.Table:
+    counts, once = [pack(totals[own], np.int64) for own in places], [n_distinct] + [0] * (len(places) - 1)
+    return pa.table({"block": asked["block"], "bucket": asked["bucket"], "counts": counts, "n_distinct": once})
+
+
+def _by_sender(answers: DataFrame) -> DataFrame:
+    in_order = F.expr("sort_array(collect_list(struct(bucket, counts))).counts AS counts")
+    return answers.groupBy("block").agg(in_order, F.sum("n_distinct").alias("n_distinct"))
