@@ -154,9 +154,14 @@ def bridging_tokens(postings: DataFrame) -> DataFrame:
 
 
 def group_pairs(groups: DataFrame, families: DataFrame) -> DataFrame:
-    """For pairs of families, the pairs of their groups: `query_family`, `query_part`, `family` and `part`."""
-    parts = groups.select("family", "part")
-    pairs = families.join(parts.toDF("query_family", "query_part"), "query_family").join(parts, "family")
+    """For pairs of families, the pairs of their groups: `query_family`, `query_part`, `family` and `part`.
+
+    The query groups are dealt out first, so no task makes all pairs of a family. A part that got no set may be named.
+    """
+    sized = families.join(groups.select("family", "n_parts").distinct(), "family")
+    queries = sized.join(groups.selectExpr("family AS query_family", "part AS query_part"), "query_family")
+    asking = ["query_family", "query_part", "family"]
+    pairs = spread(queries, *asking).selectExpr(*asking, "explode(sequence(0L, n_parts - 1)) AS part")
     return pairs.where("query_family != family OR query_part < part")
 
 

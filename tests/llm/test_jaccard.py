@@ -135,3 +135,13 @@ def test_a_long_path_is_one_component(spark):
 def test_the_job_equals_all_pairs_on_the_sample(spark, small_data_dir):
     rows = [row.asDict() for row in jobs.read_table(spark, small_data_dir, "documents").collect()]
     assert_same_rows(jobs.near_duplicate_classes(spark, small_data_dir), all_pairs(rows))
+
+
+def test_no_task_makes_all_pairs_of_a_family(spark):
+    rows = [(1, part, 40) for part in range(40)] + [(2, 0, 1)]
+    groups = frame(spark, "family bigint, part bigint, n_parts bigint", rows)
+    families = frame(spark, "query_family bigint, family bigint", [(1, 1), (1, 2)])
+    pairs = token_groups.group_pairs(groups, families).selectExpr("*", "spark_partition_id() AS task").collect()
+    within = [(1, one, 1, other) for one, other in itertools.combinations(range(40), 2)]
+    assert_same_rows([pair[:-1] for pair in pairs], within + [(1, part, 2, 0) for part in range(40)])
+    assert np.bincount([pair.task for pair in pairs]).max() < len(pairs) / 2
