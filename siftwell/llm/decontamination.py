@@ -8,18 +8,21 @@ Documents have `doc_id` and `text`; items have `item_id`, `question` and `answer
 empty, and an item of fewer than two words never matches. Repeated items count once, and ids may be null or repeated.
 Other columns are ignored, and an empty table of either kind gives no leaks. A task holds one text whole, however long.
 
-The corpus is never shuffled. The index goes to the tasks in shards of bounded size, with one pass for each shard.
+The corpus is never shuffled. The index goes to the executors' disks in shards of bounded size. A task cuts a block of
+texts into words once, and then takes it through the shards, so one scan serves up to `SHARDS_PER_SCAN` of them.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,10 @@ from siftwell.sources.scratch import materialize
 
 # The words of the items in one shard of the index, which takes about 80 bytes for each.
 SHARD_WORDS = 2**20
+# The shards that are broadcast at a time. A benchmark with more takes further scans.
+SHARDS_PER_SCAN = 16
+# A task gathers this many words of the corpus, so that it pays to load each shard for them.
+BLOCK_WORDS = 2**21
 
 # Items are indexed in pieces of at most this many terms. Passages are twice as long and overlap by half, so a quoted
 # piece lies wholly within one of them.
@@ -61,6 +68,14 @@ class Shard(NamedTuple):
     item_of: np.ndarray
 
 
+class HashedTexts(NamedTuple):
+    """Some `documents` with the hashes of their `words`, which start at the `offsets`."""
+
+    documents: pa.Array
+    words: np.ndarray
+    offsets: np.ndarray
+
+
 class Leak(NamedTuple):
     """An item in the text of a `row`. The span counts words without punctuation, from 0, and holds all matches."""
 
@@ -104,9 +119,9 @@ class Matcher:
             terms = [np.concatenate(terms)]
         return [piece for some in terms if len(some) for piece in np.array_split(some, -(-len(some) // _PIECE_TERMS))]
 
-    def leaks(self, strings: pa.Array, shard: Shard) -> Iterator[Leak]:
+    def leaks(self, texts: HashedTexts, shard: Shard) -> Iterator[Leak]:
         """The shard's items in these texts, each at most once per text."""
-        words, offsets = _word_hashes(strings)
+        words, offsets = texts.words, texts.offsets
         rows, starts, pieces, scores = self._retrieve(words, offsets, shard.pieces)
         suspects = rows * len(shard.items) + shard.item_of[pieces]
         order = np.argsort(suspects)
@@ -158,8 +173,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, matcher: Matcher, shard_words:
     postings = materialize(_postings(items, matcher))
     n_shards = (items.selectExpr("sum(length(question) + length(answer)) DIV 8").first()[0] or 0) // shard_words + 1
     in_shard = [F.pmod("item", F.lit(n_shards)) == number for number in range(n_shards)]
-    passes = [_search(docs, _load_shard(items.where(chosen), postings.where(chosen)), matcher) for chosen in in_shard]
-    return functools.reduce(DataFrame.union, passes).distinct()
+    send = docs.sparkSession.sparkContext.broadcast
+    shards = (send(_load_shard(items.where(chosen), postings.where(chosen))) for chosen in in_shard)
+    scans = [_search(docs, some, matcher, BLOCK_WORDS) for some in itertools.batched(shards, SHARDS_PER_SCAN)]
+    return functools.reduce(DataFrame.union, scans).distinct()
 
 
 def leak_report(docs: DataFrame, items: DataFrame, matcher: Matcher) -> DataFrame:
@@ -248,12 +265,41 @@ def _load_shard(items: DataFrame, postings: DataFrame) -> Shard:
     return Shard([loaded[key] for key in known], index, pieces >> 32)
 
 
-def _search(docs: DataFrame, shard: Shard, matcher: Matcher) -> DataFrame:
+def _search(docs: DataFrame, shards: Sequence[Broadcast], matcher: Matcher, block_words: int) -> DataFrame:
+    """The leaks of all these shards, from one scan of the documents. The shards are destroyed afterwards."""
+
     def search(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            for piece in text_pieces(batch["text"]):
-                if leaks := list(matcher.leaks(batch["text"][piece], shard)):
-                    documents = batch["document"][piece].take([leak.row for leak in leaks])
+        read = functools.lru_cache(maxsize=1)(_read_shard)
+        for block in _hashed_blocks(batches, block_words):
+            for shard, texts in itertools.product(shards, block):
+                if leaks := list(matcher.leaks(texts, read(shard))):
+                    documents = texts.documents.take([leak.row for leak in leaks])
                     yield {"document": documents.to_pylist(), **dict(zip(Leak._fields, zip(*leaks)))}
 
-    return materialize(map_batches(docs.select(document_key(), "text"), search, _LEAK_SCHEMA))
+    try:
+        return materialize(map_batches(docs.select(document_key(), "text"), search, _LEAK_SCHEMA))
+    finally:
+        for shard in shards:
+            shard.destroy()
+
+
+def _hashed_blocks(batches: Batches, block_words: int) -> Iterator[list[HashedTexts]]:
+    """The texts in blocks of about this many words, each valid until the next. An empty text counts as one word."""
+    block, size = [], 0
+    for batch in batches:
+        for piece in text_pieces(batch["text"]):
+            # A mere slice of the keys would keep the whole batch in memory, texts included.
+            texts = HashedTexts(pa.concat_arrays([batch["document"][piece]]), *_word_hashes(batch["text"][piece]))
+            block.append(texts)
+            size += len(texts.words) + len(texts.documents)
+            if size >= block_words:
+                yield block
+                block.clear()
+                size = 0
+    yield block
+
+
+def _read_shard(shard: Broadcast) -> Shard:
+    """Read the executor's copy, as `value` would keep every shard in memory. Encrypted ones come without a file."""
+    path = getattr(shard, "_path", None)
+    return shard.load_from_path(path) if path else shard.value

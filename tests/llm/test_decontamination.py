@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from siftwell.llm import jobs
+from siftwell.llm import decontamination, jobs
 from siftwell.llm.decontamination import Matcher, completion_items, drop_contaminated, find_leaks, leak_report
 from siftwell.llm.wand import BlockMaxIndex
 from tests.brute_force import has_run
@@ -83,6 +83,24 @@ def test_planted_quotes_are_found_and_nothing_else(spark, shard_words):
     assert_same_rows(found, [(n, *leak) for n, (_, some) in enumerate(PLANTED) for leak in some])
 
 
+@pytest.mark.parametrize(("shards_per_scan", "block_words", "scans"), [(16, 2**21, 1), (2, 1, 2)])
+def test_shards_share_a_scan_of_the_corpus(spark, monkeypatch, shards_per_scan, block_words, scans):
+    monkeypatch.setattr(decontamination, "SHARDS_PER_SCAN", shards_per_scan)
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [{"doc_id": n, "text": text} for n, (text, _) in enumerate(PLANTED)]).coalesce(1)
+    leaks = find_leaks(docs.mapInArrow(counted, docs.schema), frame(spark, ITEM_SCHEMA, ITEMS), Matcher(), 200)
+    expected = [(n, item_id) for n, (_, some) in enumerate(PLANTED) for item_id, *_ in some]
+    assert_same_rows(leaks.select("document.doc_id", "item_id"), expected)
+    assert rows_read.value == scans * len(PLANTED)
+
+
 def test_a_quote_is_found_wherever_the_passages_cut_it(spark):
     rows = [{"doc_id": skip, "text": around(f"{QUESTION} {ANSWER}", skip)} for skip in range(140)]
     leaks = find_leaks(documents(spark, rows), frame(spark, ITEM_SCHEMA, ITEMS), Matcher())
