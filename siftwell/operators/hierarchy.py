@@ -13,6 +13,9 @@ from siftwell.operators.joins import join_rules, skew_safe_join
 from siftwell.operators.ranking import SLICE, join_slices, range_slices, slice_offsets
 from siftwell.sources.scratch import materialize
 
+# Ancestors are listed for this many doublings, so a list holds at most 32 nodes.
+LISTED_DOUBLINGS = 5
+
 
 def _links(rows: DataFrame, id_column: str, parent_column: str) -> DataFrame:
     """`node` and `ahead`, its parent; null if the reference is null or names no row."""
@@ -52,10 +55,47 @@ def subtree_counts(tree: DataFrame, id_column: str, parent_column: str, lists: D
     `subtree_nodes` is the size of the node's subtree, in which the nodes of a loop are all below each other.
     `direct_members` list the node itself and `subtree_members` any node of the subtree; a member counts once in each.
 
-    No node's ancestors are ever listed. A member counts 1 at each of its nodes and -1 where each meets the one before
-    it in depth-first order, so that it sums to 1 in every subtree that it touches (Hui, 1992).
+    Most trees of categories are shallow, and take a few passes with a short list of ancestors for each node. Deeper
+    ones are counted without any such list.
     """
     links = materialize(_links(tree, id_column, parent_column))
+    sets = lists.groupBy(F.sort_array(F.array_distinct(lists.columns[0])).alias("nodes")).count()
+    named = sets.selectExpr("md5(to_json(nodes)) AS set", "count", "nodes")
+    entries = named.withColumn("node", F.explode("nodes")).drop("nodes")
+    lineages = _lineages(links)
+    return _count_by_order(links, entries) if lineages is None else _count_by_lineage(lineages, entries)
+
+
+def _lineages(links: DataFrame) -> DataFrame | None:
+    """Each `node` with its `lineage`: itself and every node above it. None if any lineage is too long to list."""
+    walks = links.selectExpr("*", "array(node) AS lineage")
+    for _ in range(LISTED_DOUBLINGS):
+        hops = walks.selectExpr("node AS ahead", "struct(ahead, lineage) AS hop")
+        doubled = ["node", "hop.ahead", "array_union(lineage, nvl(hop.lineage, array())) AS lineage"]
+        walks = materialize(skew_safe_join(walks, hops, ["ahead"], ["node"], "left").selectExpr(*doubled))
+        if walks.where("ahead IS NOT NULL AND NOT array_contains(lineage, ahead)").isEmpty():
+            return walks.drop("ahead")
+    return None
+
+
+def _count_by_lineage(lineages: DataFrame, entries: DataFrame) -> DataFrame:
+    """The members with one `set` of nodes count at each node in the union of its lineages."""
+    above = F.array_distinct(F.flatten(F.collect_list("lineage")))
+    listed = skew_safe_join(entries, lineages, ["node"], ["set"])
+    sets = listed.groupBy("set", "count").agg(F.array(F.collect_list("node"), above).alias("lists"))
+    lists = sets.select("count", F.posexplode("lists").alias("is_above", "nodes"))
+    marks = lists.selectExpr("explode(nodes)", "0L", "count * (1 - is_above)", "count * is_above")
+    figures = ("subtree_nodes", "direct_members", "subtree_members")
+    marks = marks.union(lineages.selectExpr("explode(lineage)", "1L", "0L", "0L")).toDF("node", *figures)
+    return marks.groupBy("node").agg(*(F.sum(name).alias(name) for name in figures))
+
+
+def _count_by_order(links: DataFrame, entries: DataFrame) -> DataFrame:
+    """Count in a tree of any depth, with one row for each node in every pass.
+
+    A member counts 1 at each of its nodes and -1 where each meets the one before it in depth-first order, so that it
+    sums to 1 in every subtree that it touches (Hui, 1992).
+    """
     tops = materialize(links.join(_loops(links), "node", "left").selectExpr("node", "nvl(top, node) AS top", "ahead"))
     above = tops.selectExpr("node AS ahead", "top AS parent")
     forest = skew_safe_join(tops.where("node = top"), above, ["ahead"], ["node"], "left")
@@ -64,9 +104,7 @@ def subtree_counts(tree: DataFrame, id_column: str, parent_column: str, lists: D
     order = materialize(_depth_first_order(forest, jumps))
 
     placed = materialize(skew_safe_join(tops.drop("ahead"), order.toDF("top", "place"), ["top"], ["node"]))
-    sets = lists.groupBy(F.sort_array(F.array_distinct(lists.columns[0])).alias("nodes")).count()
-    entries = sets.selectExpr("md5(to_json(nodes)) AS set", "count", "nodes").withColumn("node", F.explode("nodes"))
-    listed = materialize(skew_safe_join(entries.drop("nodes"), placed, ["node"], ["set"]))
+    listed = materialize(skew_safe_join(entries, placed, ["node"], ["set"]))
 
     marks = tops.selectExpr("top AS node", "1L AS subtree_nodes", "0L AS subtree_members")
     marks = marks.union(listed.selectExpr("top", "0L", "count"))

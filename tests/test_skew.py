@@ -94,20 +94,29 @@ def test_chain_roots(spark, at_scale):
     assert_same_rows(hierarchy.chain_roots(links, "id", "parent"), expected)
 
 
-def test_subtree_counts(spark):
-    members = [(member, RNG.choices([*PARENTS, 999], k=RNG.randint(0, 4))) for member in range(300)]
-    tree = frame(spark, "id long, parent long", PARENTS.items())
-    listed = frame(spark, "id long, n array<long>", members)
+def check_subtree_counts(spark, parents):
+    members = [(member, RNG.choices([*parents, 999], k=RNG.randint(0, 4))) for member in range(300)]
+    tree = frame(spark, "id long, parent long", parents.items())
+    listed = frame(spark, "id long, n array<long>", [*members, (300, None), (301, [None])])
     counts = hierarchy.subtree_counts(tree, "id", "parent", listed.select("n"))
-    paths = {node: walk(PARENTS, node)[0] for node in PARENTS}
+    paths = {node: walk(parents, node)[0] for node in parents}
     expected = []
-    for top in PARENTS:
+    for top in parents:
         below = {node for node, path in paths.items() if top in path}
         lists = [nodes for _, nodes in members]
         expected.append((top, len(below), sum(top in nodes for nodes in lists), sum(bool(below & {*n}) for n in lists)))
     assert_same_rows(counts, expected)
 
 
+def test_subtree_counts(spark):
+    check_subtree_counts(spark, PARENTS)
+
+
+def test_a_shallow_tree_with_loops_is_counted_without_ordering_it(spark, at_any_scale, monkeypatch):
+    monkeypatch.delattr(hierarchy, "_count_by_order")
+    check_subtree_counts(spark, {node: parent for node, parent in PARENTS.items() if node < 7 or 100 <= node < 200})
+
+
 def test_a_long_chain_needs_no_list_of_ancestors(spark, monkeypatch):
     written = []
     monkeypatch.setattr(hierarchy, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
