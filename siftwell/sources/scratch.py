@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,6 +15,10 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # By default, Parquet gathers 100 rows before it looks at the size of a page or a row group.
 _FOR_LARGE_ROWS = {"parquet.page.size.row.check.min": "1"}
 
+# For each session that frees its shuffle files just now: how many writes want that, and the setting before the first.
+_cleaning: dict[SparkSession, tuple[int, str]] = {}
+_cleaning_lock = threading.Lock()
+
 
 @functools.cache
 def _own_temporary_folder() -> tempfile.TemporaryDirectory:
@@ -57,17 +62,31 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     """`temporary_tables` for large steps, each of which frees its shuffle files when done."""
 
     def write(rows: DataFrame) -> DataFrame:
-        before = spark.conf.get(_SHUFFLE_CLEANUP)
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with _freeing_shuffles(spark):
             return write_table(rows)
-        finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
 
     with temporary_tables(spark) as write_table:
         yield write
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this setting only for a whole session. Of writes that overlap, the last to end puts it back."""
+    with _cleaning_lock:
+        writes, before = _cleaning.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _cleaning[spark] = writes + 1, before
+    try:
+        yield
+    finally:
+        with _cleaning_lock:
+            writes, before = _cleaning.pop(spark)
+            if writes > 1:
+                _cleaning[spark] = writes - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str, **options: str) -> DataFrame:
     rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,7 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from siftwell.sources import journal, keyed_table
+from siftwell.sources import journal, keyed_table, scratch
 from siftwell.sources.files import Folder
 from siftwell.sources.journal import Journal
 from siftwell.sources.keyed_table import KeyedTable
@@ -96,6 +97,15 @@ def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
     assert not folder.exists() and kept.count() == 9
 
 
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    with ExitStack() as first:
+        first.enter_context(scratch._freeing_shuffles(spark))
+        with scratch._freeing_shuffles(spark):
+            first.close()
+            assert spark.conf.get(scratch._SHUFFLE_CLEANUP) == "true"
+    assert spark.conf.get(scratch._SHUFFLE_CLEANUP) == "false"
+
+
 def test_a_scan_of_texts_counts_as_large_as_its_files(spark):
     columns = ["repeat(sha2(string(id), 512), 3) AS text", *(f"'' AS empty_{number}" for number in range(20))]
     assert estimated_bytes(materialize(spark.range(2000).selectExpr(*columns)).select("text")) > 2000 * 128
