@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.operators.joins import join_rules
+from siftwell.sources.key_sets import with_keys
 from siftwell.sources.scratch import materialize, temporary_tables
-from siftwell.sources.sizes import rules_fit_broadcast
 
 # Each level cuts a range into 2 to the power of this many.
 LEVEL_BITS = 8
@@ -26,9 +25,7 @@ def differing_keys(one: DataFrame, other: DataFrame, key: str) -> DataFrame:
         entries = write(_entries(one, key).union(_entries(other, key)))
         for bits in range(LEVEL_BITS, 64, LEVEL_BITS):
             ranges = write(_differing(entries, _range(bits)))
-            if not rules_fit_broadcast(ranges):
-                break
-            entries = entries.join(F.broadcast(ranges.select("range")), _range(bits) == F.col("range"), "left_semi")
+            entries = with_keys(entries.withColumn("range", _range(bits)), ranges.select("range")).drop("range")
             if (ranges.agg(F.avg("size")).first()[0] or 0) < 2**LEVEL_BITS:
                 break
         return materialize(_differing(entries, F.col("position")).selectExpr("range AS position"))
@@ -37,7 +34,7 @@ def differing_keys(one: DataFrame, other: DataFrame, key: str) -> DataFrame:
 def at_positions(rows: DataFrame, positions: DataFrame, key: str) -> DataFrame:
     """The rows whose key is among the `differing_keys`."""
     placed = rows.withColumn("_position", F.xxhash64(key))
-    return join_rules(placed, positions.toDF("_position"), ["_position"], [key], "left_semi").select(rows.columns)
+    return with_keys(placed, positions.toDF("_position")).select(rows.columns)
 
 
 def _entries(rows: DataFrame, key: str) -> DataFrame:

@@ -29,6 +29,7 @@ from siftwell.operators.joins import join_by_prefix, join_rules
 from siftwell.operators.ranking import numbered
 from siftwell.plans.clauses import EVERY_DOCUMENT
 from siftwell.schema import DOC_KEY, Field, FieldType
+from siftwell.sources.key_sets import with_keys
 from siftwell.sources.scratch import temporary_tables
 from siftwell.sources.sizes import use_all_cores
 from siftwell.sources.table import Table
@@ -73,7 +74,7 @@ class Segments:
                 return self
             kept, merged = self._split(size)
 
-            replaced = join_rules(self.documents(), write(changes.select(DOC_KEY)), [DOC_KEY], _COPY, "left_semi")
+            replaced = with_keys(self.documents(), write(changes.select(DOC_KEY)))
             earlier = [table.read() for table in merged._tables("superseded") if table.exists()]
             superseded = write(functools.reduce(DataFrame.union, earlier, replaced.select(_COPY)).distinct())
             documents = self._owned(changes.dropna(subset=PAIRS))

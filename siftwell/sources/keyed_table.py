@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siftwell.sources.key_sets import with_keys, without_keys
 from siftwell.sources.scratch import materialize
-from siftwell.sources.sizes import fits_broadcast, rules_fit_broadcast, scan_tasks
+from siftwell.sources.sizes import fits_broadcast, scan_tasks
 from siftwell.sources.table import PART, Table, in_parts, union_of_present
 
 # A table has a part for each task that scans its sources, once that gives at least the first number.
@@ -94,7 +95,7 @@ class KeyedTable:
         """The rows as of now, of all parts or of the given ones."""
         base, upserts = self._stored(parts)
         if upserts is not None:
-            base = self._filtered(base, upserts.select(*self.key), "left_anti")
+            base = None if base is None else without_keys(base, upserts.select(*self.key))
             newest = F.max(_VERSION).over(Window.partitionBy(*self.key))
             upserts = upserts.withColumn("_newest", newest).where(f"{_VERSION} = _newest").drop("_newest")
         return _unstamped(union_of_present(self._table.path, base, upserts))
@@ -107,12 +108,12 @@ class KeyedTable:
         if self.n_parts == 1 and fits_broadcast(everything := self._table.read()):
             return _unstamped(everything)
         wanted = materialize(keys.select(*self.key).distinct())
-        found = (self._filtered(rows, wanted, "left_semi") for rows in self._stored(self.parts_of(wanted)))
+        found = (with_keys(rows, wanted) for rows in self._stored(self.parts_of(wanted)) if rows is not None)
         return _unstamped(union_of_present(self._table.path, *found))
 
     def rows_of(self, wanted: DataFrame) -> DataFrame:
         """The current rows that share their last key column with a row of a written table, from their parts alone."""
-        return self._filtered(self.read(self.parts_of(wanted)), wanted.select(self.key[-1]), "left_semi")
+        return with_keys(self.read(self.parts_of(wanted)), wanted.select(self.key[-1]))
 
     def follow(self, schema: StructType) -> DataFrame:
         """A stream of every version of every row, as it is written. The table must not delete keys."""
@@ -145,13 +146,6 @@ class KeyedTable:
         both = (self._table.base(), self._table.appended())
         return [rows if rows is None or parts is None else rows.where(in_parts(parts)) for rows in both]
 
-    def _filtered(self, rows: DataFrame | None, keys: DataFrame, how: str) -> DataFrame | None:
-        """A hash join, so that the rows are only streamed past the keys and never sorted."""
-        if rows is None:
-            return None
-        side = F.broadcast(keys) if rules_fit_broadcast(keys) else keys.hint("shuffle_hash")
-        return rows.join(side, keys.columns, how).select(*rows.columns)
-
     def _stamped(self, rows: DataFrame, n_parts: int, version: int = 0, gone: bool = False) -> DataFrame:
         return rows.select("*", F.lit(version).alias(_VERSION), F.lit(gone).alias(_GONE), self.part(n_parts))
 
