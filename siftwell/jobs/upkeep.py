@@ -132,15 +132,31 @@ def score_statistics_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     return live.inverted.statistics.report().drop("num_records")
 
 
-def store_change_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the flat documents of all declared indexes current from one stream, and list every stored field."""
+def _current_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> LiveStore:
+    """Start from the dump of the store and apply the change log."""
     declared = read_table(spark, data_dir, "declared_indexes")
     store = LiveStore(spark, output_folder(spark, out_dir), declared, indexes.store_encoders())
     store.seed(read_table(spark, data_dir, "stored_documents"))
     _catch_up(spark, data_dir, store)
+    return store
+
+
+def _stored_fields(store: LiveStore) -> DataFrame:
     return store.documents().select("doc_key", F.inline("pairs").alias("field_name", "field_value"))
 
 
+def store_change_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the flat documents of all declared indexes current from one stream, and list every stored field."""
+    return _stored_fields(_current_store(spark, data_dir, out_dir))
+
+
+def store_rebuild_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the half-built address index of a store that follows the stream, keeping all changes since the table."""
+    store = _current_store(spark, data_dir, out_dir)
+    store.rebuild(ADDRESS, read_table(spark, data_dir, "addresses"))
+    return _stored_fields(store)
+
+
 def aggregate_change_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the number of profiles, their total balance and their greatest balance current for each tier."""
     per_tier = Aggregation().group_by(

@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.functions.flat import PAIRS, sent_number
+from siftwell.functions.flat import PAIRS, pair_value, sent_number
+from siftwell.operators.catalog import definition_named
 from siftwell.operators.changes import VALUES, is_delete, soft_deletes, with_values
+from siftwell.operators.digests import at_positions, differing_keys
 from siftwell.operators.evaluation import evaluate_once
 from siftwell.operators.field_index import FieldIndex
+from siftwell.operators.flat_store import encode_pairs, under_prefix
 from siftwell.operators.joins import join_rules
 from siftwell.operators.patches import INITIAL_SEQ
 from siftwell.schema import DOC_KEY
+from siftwell.sources.journal import Journal
 from siftwell.sources.keyed_table import KeyedTable
 from siftwell.streaming.keyed_state import StatefulConsumer
 
-_ROW_SCHEMA = f"""{DOC_KEY} string, last_write bigint, last_delete bigint,
-    fields array<struct<name:string,value:string,written_by:bigint>>"""
+# The mark of a table that is newer than the store's first documents, and older than every event.
+BEFORE_THE_LOG = INITIAL_SEQ + 1
+
+_FIELDS_TYPE = "array<struct<name:string,value:string,written_by:bigint>>"
+_ROW_SCHEMA = f"{DOC_KEY} string, last_write bigint, last_delete bigint, fields {_FIELDS_TYPE}"
 # Every change to a document makes this greater.
 _VERSION = "named_struct('deleted', last_delete, 'written', last_write, 'fields', sort_array(fields.written_by, false))"
 _NOT_SET_SINCE = """filter(nvl(_stored.fields, array()),
@@ -50,6 +58,8 @@ class LiveStore(StatefulConsumer):
             "field_defs.name AS _indexed",
             "filter(field_defs, field -> field.kind = 'numeric').name AS _numeric",
         )
+        self._definitions = definitions
+        self._rebuilds = Journal(spark, f"{path}/_rebuilds")
         self._encoders = encoders
         self._flag = flag
 
@@ -63,6 +73,32 @@ class LiveStore(StatefulConsumer):
         """The current documents, as `doc_key` and `pairs`."""
         return _flat_documents(self._table.read()).dropna(subset=PAIRS)
 
+    def rebuild(self, index: Index, rows: DataFrame, mark: int = BEFORE_THE_LOG, by_digests: bool = False) -> None:
+        """Replace an index's documents by those of its `rows`, taken right after the event whose `seq` is the `mark`.
+
+        Later events keep their effect, whether they came before the rebuild or come after it. Earlier ones are ignored
+        from now on. Searches go on meanwhile, but stop the stream first: the store has one writer at a time.
+
+        `by_digests` gives the same result and writes only the documents that differ, which pays if most are in step.
+        The same mark again only finishes what was left undone. Raises ValueError for an earlier one, and
+        UnknownIndexError for an index without a definition.
+        """
+        definition, done = definition_named(self._definitions, index.name), self._marks().get(index.name, INITIAL_SEQ)
+        if mark < done:
+            raise ValueError(f"index {index.name} has been rebuilt from later rows, as of event {done}")
+        if mark == done:
+            return
+        prefix = definition.key_prefix
+        stored = _flat_documents(self._table.read(self._table.parts_under(prefix))).dropna(subset=PAIRS)
+        sides = [encode_pairs(replace(index, key_prefix=prefix), rows), under_prefix(stored, prefix)]
+        if by_digests:
+            comparable = (side.select(DOC_KEY, F.sort_array(PAIRS).alias(PAIRS)) for side in sides)
+            differing = differing_keys(*comparable, DOC_KEY)
+            sides = [at_positions(side, differing, DOC_KEY) for side in sides]
+        names = [field.name for field in definition.field_defs]
+        self._load(_replacing(*sides, names, mark), f"rebuild-{index.name}-{mark}")
+        self._rebuilds.add(index_name=index.name, mark=mark)
+
     def revise(self, stored: DataFrame, prepared: DataFrame) -> DataFrame:
         known = stored.selectExpr("* EXCEPT (fields)", f"struct({_VERSION} AS version, fields) AS _stored")
         places = range(self._rules.selectExpr("greatest(max(size(_indexed)), 1)").first()[0])
@@ -81,6 +117,8 @@ class LiveStore(StatefulConsumer):
 
     def prepare(self, events: DataFrame) -> DataFrame:
         """The events that change a document. `_set` has the fields that one sets, at their places in the definition."""
+        for name, mark in self._marks().items():
+            events = events.where((F.col("entity") != name) | (F.col("seq") > mark))
         ruled = with_values(join_rules(events, self._rules, ["entity"], ["seq"]))
         removes = is_delete() | (soft_deletes(self._flag) & ~F.array_contains("_indexed", self._flag)).eqNullSafe(True)
         matters = F.expr(f"op = 'insert' AND {VALUES} IS NOT NULL OR arrays_overlap(map_keys({VALUES}), _indexed)")
@@ -98,6 +136,9 @@ class LiveStore(StatefulConsumer):
             F.when(~removes, F.transform("_indexed", field_named)).alias("_set"),
         )
 
+    def _marks(self) -> dict[str, int]:
+        return {rebuild["index_name"]: rebuild["mark"] for rebuild in self._rebuilds.records()}
+
     def _row_schema(self, prepared: DataFrame) -> str:
         return _ROW_SCHEMA
 
@@ -119,7 +160,6 @@ class IndexedStore(LiveStore):
     ) -> None:
         super().__init__(spark, path, definitions, encoders, flag)
         self.fields = FieldIndex(spark, f"{path}/fields")
-        self._definitions = definitions
 
     def seed(self, store: DataFrame) -> None:
         """Write and index the flat documents that exist before any event. It must come first, even without any."""
@@ -132,6 +172,16 @@ class IndexedStore(LiveStore):
         self.fields.update(_flat_documents(self._table.written(label)), label)
 
 
+def _replacing(built: DataFrame, stored: DataFrame, names: Sequence[str], mark: int) -> DataFrame:
+    """Prepared events at the mark that clear and set each built document, and delete every other stored one."""
+    at_mark = F.lit(mark).cast("bigint")
+    values = {name: pair_value(name) for name in names}
+    fields = [F.when(value.isNotNull(), F.struct(F.lit(name), value, at_mark)) for name, value in values.items()]
+    written = built.select(DOC_KEY, at_mark, at_mark - 1, F.array(*fields).cast(_FIELDS_TYPE))
+    deleted = stored.join(built, DOC_KEY, "left_anti").select(DOC_KEY, at_mark, at_mark, F.lit(None))
+    return written.union(deleted).toDF(DOC_KEY, "last_write", "last_delete", "_set")
+
+
 def _flat_documents(rows: DataFrame) -> DataFrame:
     """The `doc_key` and `pairs` of a store's rows. A deleted document has null for its pairs."""
     pairs = F.when(F.expr("NOT last_write <=> last_delete"), F.arrays_zip("fields.name", "fields.value"))
