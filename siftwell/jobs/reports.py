@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from siftwell import Aggregation, Collection, Geo, Int, Page, Query, Tag, Text, descending, reducers
 from siftwell.jobs import indexes
 from siftwell.jobs.indexes import POST, PROFILE
-from siftwell.jobs.tables import read_table
+from siftwell.jobs.tables import output_folder, read_table
+from siftwell.operators.field_index import FieldIndex
 from siftwell.operators.flat_store import stored_collection
 from siftwell.operators.joins import skew_safe_join
 
@@ -47,6 +48,20 @@ def index_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.aggregate_page(by_origin, Page(1, 20)).drop("total")
 
 
+def field_index_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored profiles by decade of age, where bitmaps select by age and tier, and only those have their name tested."""
+    declared = read_table(spark, data_dir, "declared_indexes").where(f"index_name = '{PROFILE.name}'")
+    fields = FieldIndex(spark, output_folder(spark, out_dir))
+    fields.build(read_table(spark, data_dir, "stored_documents"), declared)
+    query = Query().where(Int("age").between(20, 59), Tag("tier").none_of("staff"), Text("name").word_prefixes("ma"))
+    by_decade = (
+        Aggregation(query)
+        .compute(decade="floor(@age / 10) * 10")
+        .group_by("decade", documents=reducers.count(), avg_balance=reducers.mean("balance"))
+    )
+    return fields.collection(PROFILE.name, query).aggregate(by_decade)
+
+
 def aggregate_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the live profiles for each tier, channel and verification state."""
     statistics = Aggregation().group_by(

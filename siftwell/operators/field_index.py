@@ -14,14 +14,14 @@ from siftwell.functions.bitmaps import has_number, to_numbers
 from siftwell.functions.flat import PAIRS
 from siftwell.functions.logic import any_of
 from siftwell.operators import catalog
-from siftwell.operators.collection import with_sort_keys
+from siftwell.operators.collection import Collection, with_sort_keys
 from siftwell.operators.field_segments import Segment, Segments
 from siftwell.operators.flat_store import stored_collection
 from siftwell.operators.joins import join_rules
 from siftwell.operators.pages import at_least_one_row, check_page, take_page
 from siftwell.operators.ranking import SLICE, numbered, slice_offsets
 from siftwell.operators.stacking import stacked
-from siftwell.plans.clauses import CLAUSE_TYPE, clauses_of
+from siftwell.plans.clauses import CLAUSE_TYPE, clauses_of, implied_clauses
 from siftwell.plans.filters import AllOf
 from siftwell.plans.paging import Page
 from siftwell.plans.query import Query
@@ -107,7 +107,8 @@ class FieldIndex:
     def search(self, name: str, query: Query, page: Page, keep_total: bool = False) -> DataFrame:
         """What `Collection.search` gives on the flat documents of the index with this name.
 
-        Raises InvalidSearchError for text filters and whatever else `siftwell.plans.clauses` cannot express.
+        Raises InvalidSearchError for text filters and whatever else `siftwell.plans.clauses` cannot express. Such
+        queries go through `collection`.
         """
         return self.search_all(name, {name: (query, page)}, keep_total)[name]
 
@@ -116,8 +117,7 @@ class FieldIndex:
     ) -> dict[str, DataFrame]:
         """Several `search`es, which share their lookups and the loading of their pages."""
         segments = self.segments()
-        index = catalog.index_of(catalog.definition_named(segments.definitions(), name), segments.separators)
-        scope = Scope(index, stored_collection(index, segments.documents()).rows.schema)
+        index, scope = _resolved(segments, name)
         rows = [_search_row(key, scope, *search) for key, search in searches.items()]
         asked = materialize(literal_rows(self._spark, _SEARCH_SCHEMA, rows))
         blocks = materialize(segments.postings().matches(asked))
@@ -139,10 +139,33 @@ class FieldIndex:
             results[key] = placed.withColumn("total", F.lit(totals.get(key, 0)).cast("bigint"))
         return results
 
+    def collection(self, name: str, query: Query) -> Collection:
+        """The documents that the bitmaps leave for this query, for any `Collection` method with that query.
+
+        So texts are matched, and reports made, on only those that pass the numeric, tag and radius filters. Blocks
+        without any are not read. Raises InvalidSearchError for a scored query, as scores count all documents.
+        """
+        if query.scored:
+            raise InvalidSearchError("a field index has no counts to score by")
+        segments = self.segments()
+        index, scope = _resolved(segments, name)
+        clauses = implied_clauses(AllOf(tuple(query.conditions(scope))), scope)
+        search = {"search_id": name, "index_name": name, "clauses": clauses}
+        asked = materialize(literal_rows(self._spark, _SEARCH_SCHEMA, [search]))
+        blocks = materialize(segments.postings().matches(asked))
+        documents = _in_blocks(segments.documents(), blocks.select("block")).where(F.col("index_name") == name)
+        # Unless these are written down, Spark moves the query's filters, and so the decoding, ahead of the bitmaps.
+        return stored_collection(index, materialize(_in_bitmaps(documents, blocks).select(DOC_KEY, PAIRS)))
+
     def _has(self, label: str | None) -> bool:
         return label is not None and any(state["label"] == label for state in self._states.records())
 
 
+def _resolved(segments: Segments, name: str) -> tuple[Index, Scope]:
+    index = catalog.index_of(catalog.definition_named(segments.definitions(), name), segments.separators)
+    return index, Scope(index, stored_collection(index, segments.documents()).rows.schema)
+
+
 def _search_row(key: str, scope: Scope, query: Query, page: Page) -> dict:
     check_page(page)
     if replace(query, filters=(), order=None, returned=(), include_deleted=False) != Query():
@@ -158,9 +181,7 @@ def _sorted_page(segments: Segments, index: Index, blocks: DataFrame, query: Que
     field = index.find(query.order.name)
     pairs = F.col("sortable" if field.sortable else PAIRS).alias(PAIRS)
     narrow = segments.documents().where(F.col("index_name") == index.name).select(DOC_KEY, pairs, "block", "number")
-    near = join_rules(narrow, blocks.select("block", "bitmap"), ["block"], ["number"], copies=_UNPACKED)
-    matches = near.where(has_number(F.col("bitmap"), F.col("number")))
-    typed = stored_collection(index.only(field.name), matches, keep=["number"])
+    typed = stored_collection(index.only(field.name), _in_bitmaps(narrow, blocks), keep=["number"])
     sortable = with_sort_keys(typed.rows, ["number"], query, Scope(typed.index, typed.rows.schema))
     return take_page(*sortable, page, total=F.lit(None))
 
@@ -199,8 +220,19 @@ def _load(segments: Segments, places: DataFrame) -> DataFrame:
 
 
 def _with_documents(segments: Segments, places: DataFrame) -> DataFrame:
-    places, documents = materialize(places), segments.documents()
-    blocks = places.select(F.bitmap_bucket_number("number")).distinct().take(_MAX_LISTED_BLOCKS + 1)
-    if len(blocks) <= _MAX_LISTED_BLOCKS:
-        documents = documents.where(any_of(F.col("block") == block for (block,) in blocks))
+    places = materialize(places)
+    documents = _in_blocks(segments.documents(), places.select(F.bitmap_bucket_number("number")))
     return join_rules(documents, places, ["index_name", "number"], ["number"])
+
+
+def _in_blocks(documents: DataFrame, blocks: DataFrame) -> DataFrame:
+    """At least the documents of the blocks in a table of one column."""
+    listed = blocks.distinct().take(_MAX_LISTED_BLOCKS + 1)
+    if len(listed) > _MAX_LISTED_BLOCKS:
+        return documents
+    return documents.where(any_of(F.col("block") == block for (block,) in listed))
+
+
+def _in_bitmaps(documents: DataFrame, blocks: DataFrame) -> DataFrame:
+    near = join_rules(documents, blocks.select("block", "bitmap"), ["block"], ["number"], copies=_UNPACKED)
+    return near.where(has_number(F.col("bitmap"), F.col("number")))

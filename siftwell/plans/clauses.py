@@ -42,6 +42,17 @@ def clauses_of(search: Filter, scope: Scope) -> list[dict[str, Any]]:
     return [{"negated": False, "tests": _tests(search, scope)}]
 
 
+def implied_clauses(search: Filter, scope: Scope) -> list[dict[str, Any]]:
+    """The clauses of those required parts of a filter that have this form. Every match meets them, and others may."""
+    try:
+        return clauses_of(search, scope)
+    except InvalidSearchError:
+        match search:
+            case AllOf(parts):
+                return [clause for part in parts for clause in implied_clauses(part, scope)]
+        return []
+
+
 def _tests(search: Filter, scope: Scope) -> list[_Test]:
     match search:
         case AllOf([]):

@@ -9,7 +9,7 @@ from datetime import date, datetime
 
 import pytest
 
-from siftwell import Date, DateTime, Field, FieldType, Flag, Float, Geo, Index, Int, Page, Query, Tag
+from siftwell import Date, DateTime, Field, FieldType, Flag, Float, Geo, Index, Int, Page, Query, Tag, Text
 from siftwell.errors import InvalidSearchError
 from siftwell.functions.geo import METRES_PER_UNIT
 from siftwell.jobs.tables import SCHEMAS
@@ -120,6 +120,23 @@ def test_what_the_postings_cannot_answer_is_refused(fields, query):
         fields.search("item", query, Page(1, 1))
 
 
+def test_bitmaps_narrow_a_query_that_they_cannot_answer_alone(fields, scanned):
+    typed, either = Int("n").between(0, 7), Text("name").phrase("x") | Tag("tags").any_of("c")
+    query = Query().where(typed, either & Tag("tags").none_of("a"))
+    narrowed = fields.collection("item", query)
+    passing = scanned.matches(Query().where(typed, Tag("tags").none_of("a"))).select("doc_key").collect()
+    assert_same_rows(narrowed.rows.select("doc_key"), passing)
+    assert_same_rows(narrowed.matches(query), expected := scanned.matches(query).collect())
+    assert 0 < len(expected) < len(passing) < len(DOCUMENTS) / 2
+    with pytest.raises(InvalidSearchError, match="score"):
+        fields.collection("item", query.with_scores())
+
+
+def test_a_query_of_nothing_but_text_keeps_all_documents_of_its_index(fields):
+    kept = fields.collection("other", Query().matching("x")).rows.select("doc_key")
+    assert_same_rows(kept, [(key,) for key in DOCUMENTS if key.startswith("i:1")])
+
+
 def passes(document, entries):
     alternatives = {}
     for place, (name, kind, negate, low, high, terms) in enumerate(entries):
