@@ -7,6 +7,7 @@ the rest, which is their new key. Each task builds FM-indexes of its buckets' wo
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.llm.buckets import deal, map_buckets
+from siftwell.llm.documents import document_key
 from siftwell.llm.fm_index import FmIndex, Words
 from siftwell.llm.tasks import Columns
 from siftwell.operators.joins import join_rules
@@ -27,6 +29,8 @@ from siftwell.sources.scratch import materialize, workspace
 LETTER = r"[A-Za-zÀ-ÿ]"
 
 _PAIR_SCHEMA = "word string, n bigint, other string, other_n bigint"
+_TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_TO_UPPER = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
 
 Write = Callable[[DataFrame], DataFrame]
 
@@ -75,6 +79,20 @@ class VariantGrouper:
             rooted = join_rules(words, roots, ["word"], ["word"], "left")
             return materialize(rooted.selectExpr("word", "form", "nvl(root, word) AS root", "n", "n_near", "form_n"))
 
+    def respell(self, docs: DataFrame, groups: DataFrame) -> DataFrame:
+        """The rows with each variant in `text` replaced by its root in `groups`, which may be those of another corpus.
+
+        The root takes the variant's case, if that is all capitals or a capital first. Everything between the words,
+        null texts, repeated rows and other columns stay as they are. A task gets only the variants of its own texts.
+        """
+        variants = materialize(groups.where("root != word").select("word", "root"))
+        occurrences = self.occurrences(docs.select(document_key().alias("doc_id"), "text")).toDF("document", "word")
+        found = join_rules(occurrences, variants, ["word"], ["document"]).groupBy("document")
+        roots = materialize(found.agg(F.map_from_entries(F.collect_set(F.struct("word", "root"))).alias("roots")))
+        rows = docs.select(document_key(), F.struct("*").alias("row")).join(roots, "document", "left")
+        text = F.arrow_udf(_respelled, "string")("row.text", "roots")
+        return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
     def near_pairs(self, vocabulary: DataFrame, write: Write = materialize) -> DataFrame:
         """Each near pair in a written table of distinct `word`s and their `n`, once, with `other` and `other_n`."""
         # A word searches among the words of each `length`, for an error at a place from `low` up to `high`.
@@ -113,6 +131,21 @@ def _search(searches: pa.RecordBatch) -> Iterator[Columns]:
         yield {"word": own["word"], "n": own["n"], "other": other["word"], "other_n": other["n"]}
 
 
+def _respelled(texts: pa.Array, roots: pa.Array) -> pa.Array:
+    def respell(text: str, own_roots: dict[str, str]) -> str:
+        return re.sub(f"{LETTER}+", lambda run: _root_in_its_case(run[0], own_roots), text)
+
+    rows = zip(texts.to_pylist(), roots.to_pylist())
+    return pa.array([respell(text, dict(own)) if own else text for text, own in rows], texts.type)
+
+
+def _root_in_its_case(word: str, roots: dict[str, str]) -> str:
+    if (root := roots.get(word.translate(_TO_LOWER))) is None:
+        return word
+    capitals = len(root) if word.isupper() else int(word[0].isupper())
+    return root[:capitals].translate(_TO_UPPER) + root[capitals:]
+
+
 def _roots(links: DataFrame, write: Write) -> DataFrame:
     """Follow each `word`'s `root` to the end by pointer doubling. Chains are short, as counts multiply along them."""
     while True:
