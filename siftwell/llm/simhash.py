@@ -10,6 +10,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,8 @@ class SimHash:
 
     def fingerprint(self, text: Column | str) -> Column:
         """The 64 bits of a whole text, as a bigint."""
-        return text_function(lambda strings: {"bits": self.fingerprints(strings)}, "bits bigint")(text)["bits"]
+        width, seed = self.width, self.seed
+        return text_function(lambda strings: {"bits": _fingerprints(strings, width, seed)}, "bits bigint")(text)["bits"]
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `fingerprint` and `component_id`, the least id that links reach. Other columns go."""
@@ -76,32 +78,11 @@ class SimHash:
         entries = distinct.select("fingerprint", F.explode(signed).alias("mask"))
         key = ["mask", F.expr("fingerprint & mask")]
         dealt = deal(entries, "fingerprint", key, self._finer(), self.bucket_size, write)
-        return map_buckets(dealt.drop("mask"), self._compare, "node bigint, other bigint")
+        return map_buckets(dealt.drop("mask"), partial(_compare, radius=self.radius), "node bigint, other bigint")
 
     def fingerprints(self, strings: pa.Array) -> np.ndarray:
         """The `fingerprint` of each of some texts."""
-        hashes, counts = self._shingle_hashes(Texts.of(pc.ascii_lower(strings)))
-        cells, n_cells = owners_of(counts) * 256, len(counts) * 256
-        tallies = (np.bincount(cells + byte, minlength=n_cells) for byte in hashes.view(np.uint8).reshape(-1, 8).T)
-        ones = np.hstack([tally.reshape(-1, 256) @ _BITS_OF_BYTE for tally in tallies])
-        return words_of(2 * ones > counts[:, None]).ravel()
-
-    def _shingle_hashes(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all shingles, and how many each text has."""
-        words, is_kept, spaced = texts.words(), ~texts.is_space(), texts.data.copy()
-        is_kept[words.ends], spaced[words.ends] = True, ord(" ")
-        joined, starts = spaced[is_kept].tobytes(), offsets_of(words.ends - words.starts + 1)
-
-        widths = np.minimum(words.counts, self.width)
-        counts = words.counts - widths + (widths > 0)
-        firsts = ranges(words.offsets[:-1], counts)
-        lows, highs = starts[firsts], starts[firsts + np.repeat(widths, counts)] - 1
-        hashes = np.zeros(len(firsts), "<u8")
-        for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
-            some = slice(first, first + _SHINGLES_AT_ONCE)
-            shingles = [joined[low:high] for low, high in zip(lows[some].tolist(), highs[some].tolist())]
-            hashes[some] = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(self.seed)), np.uint64)
-        return hashes, counts
+        return _fingerprints(strings, self.width, self.seed)
 
     def _finer(self) -> Column:
         """The masks that split a bucket: the bits in which it varies, dealt in turn to radius + 1 parts."""
@@ -111,14 +92,6 @@ class SimHash:
         masks = f"transform(sequence(0, {self.radius}), part -> named_struct('mask', {mask}))"
         return F.expr(f"IF(bit_count({varying}) < {n_parts}, NULL, {masks})")
 
-    def _compare(self, entries: pa.RecordBatch) -> Iterator[Columns]:
-        fingerprints, roots = entries["fingerprint"].to_numpy(), np.arange(len(entries))
-        for left, right in close_pairs(fingerprints, bucket_offsets(entries), self.radius):
-            if len(left):
-                roots = least_connected(len(roots), roots[left], roots[right])[roots]
-        linked = np.flatnonzero(roots != np.arange(len(roots)))
-        yield {"node": fingerprints[linked], "other": fingerprints[roots[linked]]}
-
     def _members(self, docs: DataFrame) -> DataFrame:
         """Each `document` with its `fingerprint` and the `first` document of its class. A null id comes last."""
         with workspace(docs.sparkSession) as write:
@@ -132,3 +105,40 @@ class SimHash:
             classes = write(join_rules(shared, firsts, ["root"], ["fingerprint"]).select("fingerprint", "first"))
             classed = join_rules(members, classes, ["fingerprint"], ["document"], "left")
             return materialize(classed.withColumn("first", F.expr("nvl(first, document)")))
+
+
+# Tasks get these functions and plain numbers. A method would take its class along, and with it the code that runs the
+# jobs, whose locks and sessions cannot leave the driver.
+def _fingerprints(strings: pa.Array, width: int, seed: int) -> np.ndarray:
+    hashes, counts = _shingle_hashes(Texts.of(pc.ascii_lower(strings)), width, seed)
+    cells, n_cells = owners_of(counts) * 256, len(counts) * 256
+    tallies = (np.bincount(cells + byte, minlength=n_cells) for byte in hashes.view(np.uint8).reshape(-1, 8).T)
+    ones = np.hstack([tally.reshape(-1, 256) @ _BITS_OF_BYTE for tally in tallies])
+    return words_of(2 * ones > counts[:, None]).ravel()
+
+
+def _shingle_hashes(texts: Texts, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, and how many each text has."""
+    words, is_kept, spaced = texts.words(), ~texts.is_space(), texts.data.copy()
+    is_kept[words.ends], spaced[words.ends] = True, ord(" ")
+    joined, starts = spaced[is_kept].tobytes(), offsets_of(words.ends - words.starts + 1)
+
+    widths = np.minimum(words.counts, width)
+    counts = words.counts - widths + (widths > 0)
+    firsts = ranges(words.offsets[:-1], counts)
+    lows, highs = starts[firsts], starts[firsts + np.repeat(widths, counts)] - 1
+    hashes = np.zeros(len(firsts), "<u8")
+    for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
+        some = slice(first, first + _SHINGLES_AT_ONCE)
+        shingles = [joined[low:high] for low, high in zip(lows[some].tolist(), highs[some].tolist())]
+        hashes[some] = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(seed)), np.uint64)
+    return hashes, counts
+
+
+def _compare(entries: pa.RecordBatch, radius: int) -> Iterator[Columns]:
+    fingerprints, roots = entries["fingerprint"].to_numpy(), np.arange(len(entries))
+    for left, right in close_pairs(fingerprints, bucket_offsets(entries), radius):
+        if len(left):
+            roots = least_connected(len(roots), roots[left], roots[right])[roots]
+    linked = np.flatnonzero(roots != np.arange(len(roots)))
+    yield {"node": fingerprints[linked], "other": fingerprints[roots[linked]]}

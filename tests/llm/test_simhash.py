@@ -1,9 +1,13 @@
 """SimHash fingerprints against a vote per bit, and classes against comparing all pairs. All texts are made up."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark import cloudpickle
 
 from siftwell.llm import jobs, simhash
 from siftwell.llm.bit_slices import bit_planes, close_pairs, within_radius
@@ -82,6 +86,16 @@ def test_a_dense_cluster_is_split_into_small_buckets_and_loses_no_link(spark, mo
     assert max(sizes) <= 150 and [found.index(root) for root in found] == reachable(fingerprints).tolist()
 
 
+def test_what_tasks_run_loads_without_the_library(spark, monkeypatch, tmp_path):
+    sent = []
+    monkeypatch.setattr(simhash, "text_function", lambda run, schema: sent.append(run) or (lambda text: {"bits": text}))
+    monkeypatch.setattr(simhash, "map_buckets", lambda dealt, run, schema: sent.append(run))
+    SimHash().fingerprint("text")
+    SimHash().links(frame(spark, "fingerprint long", [(1,)]))
+    load = "import pickle, sys; sys.modules['siftwell'] = None; assert len(pickle.load(sys.stdin.buffer)) == 2"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(sent), cwd=tmp_path, check=True)
+
+
 def test_classes_of_odd_rows_copies_and_chains(spark, at_any_scale):
     growing = [{"doc_id": 500 - step, "text": f"{prose(7, 400)} {prose(8, 2 * step)}"} for step in range(60)]
     rows = growing + odd_rows() + [{"doc_id": doc_id, "text": prose(9, 50)} for doc_id in (None, 30, -4, 30)]
