@@ -1,5 +1,6 @@
 """SimHash fingerprints against a vote per bit, and classes against comparing all pairs. All texts are made up."""
 
+import importlib
 import subprocess
 import sys
 
@@ -112,6 +113,14 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert SimHash().classes(documents(spark, [])).collect() == []
 
 
+def test_the_job_runs_once_saved_searches_have_made_tasks_carry_the_whole_library(spark, tmp_path):
+    importlib.import_module("siftwell.operators.saved.raw")
+    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate([prose(1, 60), None, prose(1, 60), ""])]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(doc_id, f"{fingerprint:016x}", least) for doc_id, fingerprint, least in classified(rows)]
+    assert_same_rows(jobs.simhash_classes(spark, str(tmp_path)), expected)
+
+
 def test_the_job_equals_comparing_all_pairs(spark, data_dir):
     rows = [row.asDict() for row in jobs.read_table(spark, data_dir, "documents").collect()]
     expected = [(doc_id, f"{fingerprint:016x}", least) for doc_id, fingerprint, least in classified(rows)]
