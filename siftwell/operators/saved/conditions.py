@@ -5,6 +5,9 @@ the one that follows if it passes and if it fails, so nested groups need no expa
 
 A filter meets only the documents that have one of its `anchors`. Usually every match has one. But a filter such as a
 negation matches `_by_default`: then every document has one that does not match, or that has one of the filter's terms.
+
+That join pays for many selective filters. A short table of them is instead sent to the tasks, which decide it for whole
+`blocks` of documents, with the same outcomes.
 """
 
 from __future__ import annotations
@@ -24,13 +27,15 @@ from siftwell.functions.text import words
 from siftwell.operators.evaluation import evaluate_once, where_last
 from siftwell.operators.joins import join_rules
 from siftwell.operators.patterns import PATTERN_TYPE, fits, fitting_terms, pattern_of
-from siftwell.operators.saved import anchors
+from siftwell.operators.saved import anchors, blocks
 from siftwell.operators.saved.anchors import Anchor, Cover, Pattern, Span, null_key
+from siftwell.operators.saved.blocks import MATCH, NO_MATCH
 from siftwell.plans.filters import EVERYTHING, AllOf, AnyOf, FieldTest, Filter, Not, Preferred
 from siftwell.plans.scope import Scope
 from siftwell.plans.text_filters import HasNoText, HasPhrase, HasTerm, HasWords
 from siftwell.plans.value_filters import NULL_TAGS, Int, Tag
 from siftwell.schema import Field, FieldType, Kind
+from siftwell.sources.literals import literal_rows
 from siftwell.sources.scratch import materialize
 from siftwell.sources.sizes import rules_fit_broadcast
 
@@ -40,11 +45,15 @@ CONDITION_SCHEMA = f"""_anchors array<string>, _patterns array<{PATTERN_TYPE}>,
     _steps array<struct<number:int,test:{_CHECK},passed:int,failed:int>>,
     _terms array<struct<term:string,test:{_CHECK}>>"""
 
+# Conditions are decided in blocks if they have at most so many checks in all, as every block makes every check.
+MAX_BLOCK_CHECKS = 20_000
+
 # A guess at the share of the documents with a tag or a null. It only decides which part gives the anchors.
 _TAG_SHARE = 0.3
 # Parquet packs the repeated names in the checks about so many times tighter than a broadcast does.
 _UNPACKED = 16
-_MATCH, _NO_MATCH = -1, -2
+# Conditions that agree in these columns share their rows in the join.
+_ANCHORING = ("_anchors", "_patterns", "_by_default")
 
 
 @dataclass(frozen=True)
@@ -72,7 +81,7 @@ def condition_row(search: Filter, scope: Scope) -> dict[str, Any]:
     Raises InvalidSearchError if the filter does not fit the index.
     """
     condition, steps = _checks(search, scope), []
-    first = _link(condition, _MATCH, _NO_MATCH, steps)
+    first = _link(condition, MATCH, NO_MATCH, steps)
     term_checks = [(term.text, check) for field, term in search.terms(scope) for check in _term_checks(field, term)]
     terms = [{"term": text, "test": vars(check)} for text, check in term_checks]
 
@@ -93,31 +102,34 @@ def condition_row(search: Filter, scope: Scope) -> dict[str, Any]:
 
 
 class ConditionJoin:
-    """A written table of `conditions`, ready to meet the documents. Patterns cost one more scan, for the vocabulary."""
+    """A written table of `conditions`, ready to meet the documents. The scope must have the same stop words."""
 
     def __init__(self, conditions: DataFrame, scope: Scope, rows: DataFrame) -> None:
         used = conditions.selectExpr("explode_outer(_fields) AS name", "_by_default", "size(_patterns) > 0 AS expands")
         names, self.has_defaults, expands = used.agg(F.collect_set("name"), *map(F.bool_or, used.columns[1:])).first()
         self._scope, self._fields = scope, [scope.field(name) for name in sorted(names)]
-        self._documents = _with_offers(scope, self._fields, rows)
+        self._documents, self._expands = _with_offers(scope, self._fields, rows), expands
+        self._conditions = conditions.withColumn("_anchoring", F.xxhash64(F.to_json(F.struct(*_ANCHORING))))
 
-        # Conditions with the same anchors share their rows in the join.
-        anchoring = ["_anchors", "_patterns", "_by_default"]
-        self._conditions = conditions.withColumn("_anchoring", F.xxhash64(F.to_json(F.struct(*anchoring))))
-        shared, kept = self._conditions.select("_anchoring", *anchoring).distinct(), ["_anchoring", "_by_default"]
+    @functools.cached_property
+    def _anchors(self) -> DataFrame:
+        """The written keys of the join. Patterns cost one more scan, for the vocabulary."""
+        conditions = self._conditions
+        shared, kept = conditions.select("_anchoring", *_ANCHORING).distinct(), ["_anchoring", "_by_default"]
         listed = shared.select(*kept, F.posexplode("_anchors").alias("_place", "_anchor"))
-        if expands:
+        if self._expands:
             patterns = shared.selectExpr(*kept, "size(_anchors) AS _place", "explode(_patterns) AS pattern")
             vocabulary = self._documents.select(F.explode_outer("_words").alias("term")).distinct()
             fitting = fitting_terms(conditions.selectExpr("explode(_patterns) AS pattern").distinct(), vocabulary)
             expanded = join_rules(fitting, patterns, ["pattern"], ["term"], sized_like=conditions, copies=_UNPACKED)
             listed = listed.union(expanded.select(*kept, "_place", "term").distinct())
-        self._anchors = materialize(listed)
+        return materialize(listed)
 
-    def pairs(self, by_default: bool = False) -> DataFrame:
-        """Each document beside each condition of one kind of which it has an anchor, once."""
+    def pairs(self, by_default: bool = False, only: Column | None = None) -> DataFrame:
+        """Each document beside each condition of one kind, or `only` some, of which it has an anchor, once."""
         chosen, row_id = F.col("_by_default") == by_default, self._scope.index.id_column
         listed, conditions = (side.where(chosen).drop("_by_default") for side in (self._anchors, self._conditions))
+        conditions = conditions if only is None else conditions.where(only)
         # A shuffle would copy a document once for each of its keys. There the keys travel alone, and it follows once.
         stays = rules_fit_broadcast(listed, _UNPACKED) and rules_fit_broadcast(conditions, _UNPACKED)
         pairs = self._documents.select("*" if stays else row_id, F.explode_outer("_offered").alias("_anchor"))
@@ -133,10 +145,56 @@ class ConditionJoin:
         return where_last(pairs if stays else pairs.join(self._documents, row_id), is_first)
 
     def outcomes(self, key: str, by_default: bool = False) -> DataFrame:
-        """For each of the `pairs`: the condition's `key`, the document's id, and a match's number of `terms`."""
-        checked = evaluate_once(self.pairs(by_default), _held_terms=self._terms_if_matching)
+        """Rows of a condition's `key`, a document's id, and its number of `terms`, which is null for no match.
+
+        A pair that is left out has the default outcome: no match, or else a match without terms.
+        """
+        chosen = self._conditions.where(F.col("_by_default") == by_default)
+        tests = F.concat("_steps.test", "_terms.test")
+        known = F.lit([" ".join(check) for check in self._block_inputs]).cast("array<string>")
+        suits = F.forall(tests, lambda test: F.array_contains(known, F.concat_ws(" ", test["kind"], test["field"])))
+        n_checks, all_suit = chosen.agg(F.sum(F.when(suits, F.size(tests) + 1)), F.bool_and(suits)).first()
+        if not n_checks or n_checks > MAX_BLOCK_CHECKS or not rules_fit_broadcast(chosen, _UNPACKED):
+            return self._pair_by_pair(self.pairs(by_default), key)
+        decided = self._in_blocks(chosen.where(suits), key)
+        return decided if all_suit else decided.union(self._pair_by_pair(self.pairs(by_default, only=~suits), key))
+
+    def _pair_by_pair(self, pairs: DataFrame, key: str) -> DataFrame:
+        checked = evaluate_once(pairs, _held_terms=self._terms_if_matching)
         return checked.select(key, self._scope.index.id_column, F.expr("_held_terms AS terms"))
 
+    def _in_blocks(self, conditions: DataFrame, key: str) -> DataFrame:
+        listed = conditions.select(key, "_by_default", "_first", "_steps", "_terms").toArrow().to_pylist()
+        tests = [entry["test"] for condition in listed for entry in condition["_steps"] + condition["_terms"]]
+        used = sorted({(test["kind"], test["field"]) for test in tests})
+        inputs = {blocks.input_name(*check): self._block_inputs[check] for check in used}
+        inputs[blocks.LANGUAGE] = _language_number(self._scope) if "forms" in dict(used) else F.lit(0)
+
+        keys = [{"_number": number, key: condition.pop(key)} for number, condition in enumerate(listed)]
+        named = literal_rows(conditions.sparkSession, f"_number:int,{conditions.schema[key].simpleString()}", keys)
+        row_id, outcomes = self._scope.index.id_column, blocks.block_outcomes(listed, inputs, self._scope.stop_words)
+        decided = self._documents.select(row_id, F.inline(outcomes))
+        return decided.join(F.broadcast(named), "_number").select(key, row_id, "terms")
+
+    @functools.cached_property
+    def _block_inputs(self) -> dict[tuple[str, str], Column]:
+        """What `blocks` reads for each kind of check and field that it can decide."""
+        inputs = {}
+        for field in self._fields:
+            value, present, kinds = F.col(_held(field)), self._scope.presence(field), ()
+            if field.kind is Kind.TEXT:
+                present, kinds = None, ("words", "forms", "wildcard", "fuzzy", "phrase")
+            elif field.kind is Kind.TAG:
+                kinds = ("tags",)
+            elif field.kind is Kind.NUMERIC:
+                value = self._scope.value(field)
+                if self._documents.select(value).dtypes[0][1] in ("tinyint", "smallint", "int", "bigint", "double"):
+                    kinds = ("at_least", "above")
+            inputs |= {(kind, field.name): value if present is None else F.when(present, value) for kind in kinds}
+            if field.kind in (Kind.TEXT, Kind.TAG):
+                inputs["null", field.name] = _is_null(self._scope, field)
+        return inputs
+
     @functools.cached_property
     def _terms_if_matching(self) -> Column:
         def passes(entry: Column) -> Column:
@@ -147,7 +205,7 @@ class ConditionJoin:
             return F.when(due == step["number"], following).otherwise(due)
 
         held = F.size(F.array_distinct(F.filter("_terms", passes)["term"]))
-        return F.when(F.aggregate("_steps", "_first", advance) == _MATCH, held)
+        return F.when(F.aggregate("_steps", "_first", advance) == MATCH, held)
 
 
 def _with_offers(scope: Scope, fields: list[Field], rows: DataFrame) -> DataFrame:
@@ -219,7 +277,7 @@ def _value_checks(field: str, method: str, *arguments: Any) -> _Condition:
 
 def _phrase_check(field: Field, phrase: list[str], scope: Scope) -> _Check:
     longest = max(phrase, key=len)
-    return _Check("pattern", field.name, (longest,), (longest, phrase_pattern(phrase, scope.stop_words)))
+    return _Check("phrase", field.name, (longest,), (longest, phrase_pattern(phrase, scope.stop_words), *phrase))
 
 
 def _term_checks(field: Field, term: Term) -> list[_Check]:
@@ -232,7 +290,7 @@ def _term_checks(field: Field, term: Term) -> list[_Check]:
             return [_Check("forms", field.name, some, some, whole=language) for language, some in forms]
         case Wildcard():
             longest = max(term.literals(), key=len)
-            return [_Check("pattern", field.name, (Pattern(**pattern_of(term)),), (longest, term.pattern))]
+            return [_Check("wildcard", field.name, (Pattern(**pattern_of(term)),), (longest, term.pattern))]
         case Fuzzy(text, edits):
             return [_Check("fuzzy", field.name, (Pattern(**pattern_of(term)),), (text, *term.pieces()), whole=edits)]
     raise TypeError(f"{term} is no term of the search syntax")
@@ -318,7 +376,7 @@ def _tests(check: Column, scope: Scope, field: Field) -> dict[str, Column]:
     return {
         "words": has_one,
         "forms": (_language_number(scope) == whole) & has_one,
-        "pattern": text.contains(wanted[0]) & F.regexp_like(text, wanted[1]),
+        **dict.fromkeys(("wildcard", "phrase"), text.contains(wanted[0]) & F.regexp_like(text, wanted[1])),
         "fuzzy": F.exists(wanted, lambda piece: text.contains(piece)) & is_close,
         "null": _is_null(scope, field),
     }

@@ -11,6 +11,7 @@ from siftwell import Collection, Field, FieldType, Index, Query
 from siftwell.functions.inflection import language_named, with_endings
 from siftwell.jobs import saved
 from siftwell.jobs.tables import SCHEMAS
+from siftwell.operators.saved import conditions
 from siftwell.operators.saved.conditions import CONDITION_SCHEMA, ConditionJoin, condition_row
 from siftwell.operators.saved.raw import raw_searches
 from siftwell.plans.scope import Scope
@@ -77,6 +78,33 @@ def test_null_lists_and_null_tags_hide_no_document(spark):
     assert answers(spark, list(expected), index, table) == expected
 
 
+def test_broad_searches_are_not_checked_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(ConditionJoin, "pairs", lambda *_, **__: pytest.fail("documents were paired with searches"))
+    rows = frame(spark, notes.SCHEMA, [(n, "old river", "stone bridge" if n % 2 else "boats") for n in range(400)])
+    even, odd = list(range(0, 400, 2)), list(range(1, 400, 2))
+    expected = {'riv* "stone bridge"': odd, "%rover% -*idg*": even, "-%boat% ~old": odd}
+    assert answers(spark, list(expected), notes.INDEX, rows) == expected
+
+
+def test_blocks_and_pairs_give_the_same_pages(spark, monkeypatch):
+    kinds = {"n": FieldType.INTEGER, "x": FieldType.FLOAT, "big": FieldType.INTEGER, "tags": FieldType.TAG_LIST}
+    rng, index = random.Random(8), replace(notes.INDEX, stop_words=["the"]).plus(*map(Field, kinds, kinds.values()))
+    values = [(None, -2, 3, 2**60, 2**60 + 1), (None, 0.5, 3.0, float("nan")), (None, [], ["a b", None], ["c"])]
+    odd = [(-1, "🌿a a\0", "a the\tthe b"), (-1, "🌿a a\0", "a the\tthe b"), (None, "a", "b")]
+    rows = [(*note, *map(rng.choice, values)) for note in [*notes.NOTES, *odd]]
+    table = frame(spark, f"{notes.SCHEMA}, n long, x double, tags array<string>", rows)
+    table = table.selectExpr("*", "CAST(n AS decimal(20, 0)) AS big")
+    texts = [*CLAUSES, *(random_search(rng, 3) for _ in range(40))]
+    texts += ["*", "**", "%a%", "%🌿b%", "%%%abc%%%", "a*b*,"]
+    texts += [f"{sign}@{name}:[({low} +inf] ~a" for sign in " -" for name in ("n", "x", "big") for low in (0.5, 2**60)]
+    texts += ["@tags:{a b | NULL}", "-@tags:{c} | b", "@n:[-2 3] @x:[-inf 3]"]
+    searches = frame(spark, SCHEMAS["raw_searches"], [(n, text, 1, 500) for n, text in enumerate(texts)])
+    in_blocks = sorted(raw_searches(searches, index, table).collect())
+    monkeypatch.setattr(conditions, "MAX_BLOCK_CHECKS", 0)
+    assert in_blocks == sorted(raw_searches(searches, index, table).collect())
+    assert not any(row.error for row in in_blocks)
+
+
 def pairs_met(spark, texts, index, rows):
     scope = Scope(index, rows.schema)
     conditions = frame(spark, CONDITION_SCHEMA, [condition_row(read_search(text), scope) for text in texts])
