@@ -38,6 +38,7 @@ SECOND_LOAD_FROM = datetime(2025, 6, 16)
 
 
 def _catch_up(spark: SparkSession, data_dir: str, consumer: Consumer) -> None:
+    consumer.expect(read_table(spark, data_dir, "entity_changes"))
     consumer.catch_up(stream_table(spark, data_dir, "entity_changes", consumer.path))
 
 

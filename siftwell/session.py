@@ -26,11 +26,16 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same rows in a copy of their session that has these settings, so that other jobs never see them."""
-    spark = rows.sparkSession
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session that has these settings. Files are split by the settings of the session that opens them."""
     own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for name, value in settings.items():
         own.conf.set(name, value)
-    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return own
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session that has these settings, so that other jobs never see them."""
+    own = session_with(rows.sparkSession, settings)
+    datasets = getattr(own._jvm, "org.apache.spark.sql.classic.Dataset")
     return DataFrame(datasets.ofRows(own._jsparkSession, rows._jdf.queryExecution().analyzed()), own)

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siftwell.session import session_with
 from siftwell.sources.key_sets import with_keys, without_keys
 from siftwell.sources.scratch import materialize
-from siftwell.sources.sizes import fits_broadcast, scan_tasks
+from siftwell.sources.sizes import fits_broadcast, scan_tasks, source_bytes
 from siftwell.sources.table import PART, Table, in_parts, union_of_present
 
 # A table has a part for each task that scans its sources, once that gives at least the first number.
@@ -18,6 +19,8 @@ MIN_PARTS = 32
 MAX_PARTS = 4096
 # Keys that differ only in this many last digits stay together, so changes to recent ids fall into few parts.
 RUN_DIGITS = 4
+# A stream reads the table in slices of this size. Its tasks sort their rows, which takes dozens of times as much.
+SLICE_BYTES = 4 * 2**20
 
 _MAX_PREFIXES = 1024
 _VERSION = "_version"
@@ -61,10 +64,14 @@ class KeyedTable:
         """Whether a write with this label is complete."""
         return self._table.has(label)
 
+    def stored_bytes(self) -> int:
+        """The size of the files that count, superseded rows included."""
+        return source_bytes(self._table.read()) if self.exists() else 0
+
     def replace(self, rows: DataFrame, label: str | None = None) -> KeyedTable:
         """Make these rows the whole table."""
         n_parts = _parts_for(rows)
-        self._table.replace(self._laid_out(rows, n_parts), label, partition_by=[PART], properties={"n_parts": n_parts})
+        self._table.replace(self._laid_out(rows, n_parts), label, partition_by=[PART], **_layout(n_parts))
         return self
 
     def upsert(self, rows: DataFrame, label: str | None = None, cleared: DataFrame | None = None) -> KeyedTable:
@@ -76,7 +83,7 @@ class KeyedTable:
         if cleared is not None:
             deletes = self._stamped(cleared.select(*self.key), n_parts, version, gone=True)
             change = change.unionByName(deletes, allowMissingColumns=True)
-        self._table.append(change, label, properties={"n_parts": n_parts})
+        self._table.append(change, label, **_layout(n_parts))
         return self
 
     def compact(self, dropping: Column | None = None) -> KeyedTable:
@@ -88,7 +95,8 @@ class KeyedTable:
         if not self.exists() or _parts_for(self._table.read()) > 4 * self.n_parts:
             return self.replace(self.read().where(stays))
         parts = _listed(union_of_present(self._table.path, self._table.read().where(~stays), self._table.appended()))
-        self._table.replace_parts(self._laid_out(self.read(parts).where(stays), self.n_parts), parts)
+        folded = self._laid_out(self.read(parts).where(stays), self.n_parts)
+        self._table.replace_parts(folded, parts, **_layout(self.n_parts))
         return self
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
@@ -117,7 +125,8 @@ class KeyedTable:
 
     def follow(self, schema: StructType) -> DataFrame:
         """A stream of every version of every row, as it is written. The table must not delete keys."""
-        reader = self._table.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+        spark = session_with(self._table.spark, {"spark.sql.files.maxPartitionBytes": str(SLICE_BYTES)})
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
         return reader.parquet(self._table.folder_pattern())
 
     def written(self, label: str) -> DataFrame:
@@ -155,6 +164,11 @@ class KeyedTable:
         return stamped.hint("rebalance", PART) if n_parts > 1 else stamped
 
 
+def _layout(n_parts: int) -> dict[str, dict]:
+    """A scan never splits a row group, so none may be larger than a slice."""
+    return {"options": {"parquet.block.size": SLICE_BYTES}, "properties": {"n_parts": n_parts}}
+
+
 def _parts_for(rows: DataFrame) -> int:
     tasks = scan_tasks(rows)
     return min(tasks, MAX_PARTS) if tasks >= MIN_PARTS else 1

@@ -52,6 +52,12 @@ def scan_tasks(rows: DataFrame) -> int:
     return sum(size // settings.filesMaxPartitionBytes() + 1 for size in known)
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind the rows. Sources of unknown size do not count."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return sum(size for size in _source_sizes(rows) if size < unknown)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input over the cores before costly work on each row. A large input is left where it is."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)

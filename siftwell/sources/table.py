@@ -55,9 +55,9 @@ class Table:
         """Add these rows to the table. `layout` is as for `replace`."""
         return self._write(rows, {"label": label, "full": False}, **layout)
 
-    def replace_parts(self, rows: DataFrame, parts: Collection[int], label: str | None = None) -> Table:
+    def replace_parts(self, rows: DataFrame, parts: Collection[int], label: str | None = None, **layout: Any) -> Table:
         """Make these rows all of these parts, and leave the files of the others alone. Any appends end with it."""
-        return self._write(rows, {"label": label, "full": False, "parts": sorted(parts)}, partition_by=[PART])
+        return self._write(rows, {"label": label, "full": False, "parts": sorted(parts)}, partition_by=[PART], **layout)
 
     def replace_except(self, rows: DataFrame, is_left_out: Column, columns: Sequence[str]) -> DataFrame:
         """Make these columns of all but some rows the whole table. Gives the others, written in the same pass."""

@@ -21,6 +21,9 @@ class Consumer(ABC):
         """The work that needs no other rows. It is part of the stream's own plan, so its filters reach the source."""
         return events
 
+    def expect(self, log: DataFrame) -> None:
+        """Before the stream first starts, make room in any state for a backlog like this table. It is not read."""
+
     @abstractmethod
     def write_batch(self, batch: DataFrame, label: str) -> None:
         """Apply one prepared batch. Doing so again under the same label must change nothing."""

@@ -8,6 +8,7 @@ the state learns the rows that the table starts with, and those of any bulk load
 
 from __future__ import annotations
 
+import math
 from abc import abstractmethod
 from typing import Any
 
@@ -16,9 +17,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from siftwell.session import with_settings
+from siftwell.sources import keyed_table
 from siftwell.sources.files import Folder
 from siftwell.sources.keyed_table import KeyedTable
 from siftwell.sources.scratch import cached, temporary_tables
+from siftwell.sources.sizes import source_bytes
 from siftwell.streaming.consumer import Consumer
 
 _STORE = "spark.sql.streaming.stateStore"
@@ -35,13 +38,16 @@ _MOUNT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     )
 }
+# Events name few fields and come in several batches, so one partition can take this many slices of a log.
+_LOG_SLICES = 4
 
 
 class StatefulConsumer(Consumer):
     """Keeps a keyed table current without reading it.
 
-    The state gets a partition for each core or for each part of the table, whichever is more, when the stream first
-    starts. A `load` has no state and is joined with the table, which suits a large share of its rows.
+    When the stream first starts, the state gets a partition for each slice of the table, more for a log that it is told
+    to `expect`, and at least one per core. So what a task sorts does not grow with them. A `load` has no state and is
+    joined with the table, which suits a large share of its rows.
 
     With `needs_before`, `revise` is always given each row as it was last written, so it can tell what a batch undoes.
     That takes a stream that sees its own writes while it runs, so it rules out `availableNow`, and loads once it began.
@@ -53,6 +59,10 @@ class StatefulConsumer(Consumer):
         super().__init__(path)
         self._spark = spark
         self._table = table
+        self._log_bytes = 0
+
+    def expect(self, log: DataFrame) -> None:
+        self._log_bytes = source_bytes(log)
 
     @abstractmethod
     def revise(self, stored: DataFrame, prepared: DataFrame) -> DataFrame:
@@ -99,12 +109,22 @@ class StatefulConsumer(Consumer):
         rows = self._no_rows(prepared)
         if self._table.exists():
             rows = rows.unionByName(self._table.read())
-        partitions = max(self._spark.sparkContext.defaultParallelism, self._table.n_parts)
         revised = self.revise(self._table.follow(rows.schema), prepared)
-        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+        settings = _STATE_SETTINGS | self._sizing()
         if Folder(self._spark, self.path).full_path().startswith("file:"):
             settings |= _MOUNT_SETTINGS
         return with_settings(revised, settings).writeStream.outputMode("update")
 
+    def _sizing(self) -> dict[str, str]:
+        cores = self._spark.sparkContext.defaultParallelism
+        slices = (self._table.stored_bytes() + self._log_bytes / _LOG_SLICES) / keyed_table.SLICE_BYTES
+        per_core = max(1, math.ceil(slices / cores))
+        return {
+            "spark.sql.shuffle.partitions": str(max(per_core * cores, self._table.n_parts)),
+            # Each partition keeps its buffers between batches, outside the heap. Those of a core share one budget.
+            f"{_STORE}.rocksdb.writeBufferSizeMB": str(min(64, max(4, 256 // per_core))),
+            f"{_STORE}.rocksdb.blockCacheSizeMB": str(min(8, max(1, 64 // per_core))),
+        }
+
     def _no_rows(self, prepared: DataFrame) -> DataFrame:
         return self._spark.createDataFrame([], self._row_schema(prepared)).limit(0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from siftwell.sources import keyed_table
 from siftwell.sources.logs import follow
 from siftwell.streaming.live_index import LiveIndex, LiveSearchIndex
 from tests.support import assert_same_rows, deliver, frame
@@ -37,6 +38,34 @@ def test_a_thousand_scattered_changes_read_as_much_in_ten_times_the_index(spark,
     assert 0 < large < 1.2 * small
 
 
+@pytest.mark.parametrize("n_documents, n_events", [(20_000, 10), (10, 60_000)])
+def test_the_state_has_more_partitions_for_a_large_table_or_log(spark, tmp_path, monkeypatch, n_documents, n_events):
+    monkeypatch.setattr(keyed_table, "SLICE_BYTES", 2**17)
+    live = LiveIndex(spark, f"{tmp_path}/out", INDEX)
+    live.seed(spark.range(n_documents).selectExpr("id", "sha2(string(id), 256) AS title", "0L AS n"))
+    payload = "to_json(map('n', '1', 'title', sha2(string(id), 256)))"
+    events = spark.range(n_events).selectExpr("id", "'note'", "id", "'insert'", payload)
+    frame(spark, EVENTS, []).union(events).write.parquet(log := f"{tmp_path}/log")
+    live.expect(spark.read.parquet(log))
+    live.catch_up(follow(spark, log, EVENTS))
+    assert len(list(tmp_path.glob("out/position/state/0/[0-9]*"))) >= 2 * spark.sparkContext.defaultParallelism
+    assert live.documents().selectExpr("count(*)", "sum(n)").first() == (max(n_documents, n_events), n_events)
+
+
+def test_a_stream_reads_one_large_file_of_a_table_in_slices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SLICE_BYTES", 2**17)
+    rows, sizes = spark.range(0, 20_000, 1, 1).selectExpr("id", "sha2(string(id), 256) AS title"), []
+    table = keyed_table.KeyedTable(spark, f"{tmp_path}/table", ["id"]).replace(rows)
+
+    def note_sizes(batch, number):
+        tasks = batch.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes.extend(size for _, size in tasks.collect())
+
+    writer = table.follow(rows.schema).writeStream.option("checkpointLocation", f"{tmp_path}/position")
+    writer.foreachBatch(note_sizes).trigger(availableNow=True).start().awaitTermination()
+    assert sum(sizes) == 20_000 and max(sizes) < 5000
+
+
 def test_loads_and_a_stream_share_one_index_and_leave_the_session_alone(spark, tmp_path):
     settings, live = spark.conf.getAll, LiveIndex(spark, f"{tmp_path}/out", INDEX, strict=True)
     live.seed(frame(spark, "id int, title string, n int", [(1, "first", 0), (2, "second", 0)]))
