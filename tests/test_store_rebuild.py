@@ -11,6 +11,7 @@ from siftwell import Field, FieldType, Index, Int, Page, Query
 from siftwell.errors import UnknownIndexError
 from siftwell.jobs.tables import SCHEMAS
 from siftwell.operators.catalog import definitions_of
+from siftwell.sources import keyed_table
 from siftwell.sources.logs import follow
 from siftwell.streaming.live_store import IndexedStore, LiveStore
 from tests.support import column, deliver, frame
@@ -98,3 +99,22 @@ def test_marks_only_advance_and_indexes_must_be_defined(spark, tmp_path):
         store.rebuild(Index("other", "id", INDEX.fields), rows)
     store.load(frame(spark, EVENTS, [(seq, "item", seq, "insert", '{"n":"5"}') for seq in (MARK, MARK + 1)]))
     assert contents(store) == {f"i:{MARK + 1}": {"n": "5"}}
+
+
+def store_of_many_slices(kind, spark, folder, monkeypatch):
+    """A store that has followed one event with more state partitions than cores, and its log."""
+    monkeypatch.setattr(keyed_table, "SLICE_BYTES", 2**15)
+    rng = random.Random(5)
+    store = store_of(kind, spark, folder, {f"i:{item}": {"tag": rng.randbytes(32).hex()} for item in range(2500)})
+    log = follow(spark, deliver(folder / "log", EVENTS, [(1, "item", 1, "update", '{"n":"1"}')]), EVENTS)
+    store.catch_up(log)
+    assert len(list(folder.glob("position/state/0/[0-9]*"))) > spark.sparkContext.defaultParallelism
+    return store, log
+
+
+def test_a_rebuild_that_changes_the_size_of_a_large_store_reaches_its_state(spark, tmp_path, monkeypatch):
+    store, log = store_of_many_slices(LiveStore, spark, tmp_path, monkeypatch)
+    store.rebuild(INDEX, frame(spark, ROWS, [(1, 5, "a"), (2, 6, "b")]), MARK)
+    deliver(tmp_path / "log", EVENTS, [(MARK + 1, "item", 2, "update", '{"n":"7"}')])
+    store.catch_up(log)
+    assert contents(store) == {"i:1": {"n": "5", "tag": "a"}, "i:2": {"n": "7", "tag": "b"}}
