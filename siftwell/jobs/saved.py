@@ -101,6 +101,7 @@ def field_index_change_stream(spark: SparkSession, data_dir: str, out_dir: str |
     declared = read_table(spark, data_dir, "declared_indexes")
     store = IndexedStore(spark, output_folder(spark, out_dir), declared, indexes.store_encoders())
     store.seed(read_table(spark, data_dir, "stored_documents"))
+    store.expect(read_table(spark, data_dir, "entity_changes"))
     store.catch_up(stream_table(spark, data_dir, "entity_changes", store.path))
     return _field_answers(spark, data_dir, store.fields)
 

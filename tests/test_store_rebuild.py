@@ -118,3 +118,8 @@ def test_a_rebuild_that_changes_the_size_of_a_large_store_reaches_its_state(spar
     deliver(tmp_path / "log", EVENTS, [(MARK + 1, "item", 2, "update", '{"n":"7"}')])
     store.catch_up(log)
     assert contents(store) == {"i:1": {"n": "5", "tag": "a"}, "i:2": {"n": "7", "tag": "b"}}
+
+
+def test_the_field_index_of_a_large_store_follows_its_state(spark, tmp_path, monkeypatch):
+    store, _ = store_of_many_slices(IndexedStore, spark, tmp_path, monkeypatch)
+    assert column(store.fields.search("item", Query().where(Int("n").at_least(1)), Page(1, 9)), "doc_key") == ["i:1"]
