@@ -36,6 +36,10 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same rows in a copy of their session that has these settings, so that other jobs never see them."""
-    own = session_with(rows.sparkSession, settings)
-    datasets = getattr(own._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(datasets.ofRows(own._jsparkSession, rows._jdf.queryExecution().analyzed()), own)
+    return in_session(rows, session_with(rows.sparkSession, settings))
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, to be computed by another session."""
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.queryExecution().analyzed()), spark)

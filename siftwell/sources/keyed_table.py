@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftwell.session import session_with
+from siftwell.session import session_with, with_settings
 from siftwell.sources.key_sets import with_keys, without_keys
 from siftwell.sources.scratch import materialize
 from siftwell.sources.sizes import fits_broadcast, scan_tasks, source_bytes
@@ -23,6 +23,8 @@ RUN_DIGITS = 4
 SLICE_BYTES = 4 * 2**20
 
 _MAX_PREFIXES = 1024
+# A task keeps up to this many files open, each with a slice in memory. If it meets more parts, Spark sorts the rest.
+_OPEN_FILES = 32
 _VERSION = "_version"
 _GONE = "_gone"
 
@@ -159,9 +161,15 @@ class KeyedTable:
         return rows.select("*", F.lit(version).alias(_VERSION), F.lit(gone).alias(_GONE), self.part(n_parts))
 
     def _laid_out(self, rows: DataFrame, n_parts: int) -> DataFrame:
-        """Rows gathered by part, so that no task writes a small file into every folder."""
+        """Rows gathered by part, so that no task writes a small file into every folder.
+
+        With one part per prefix they go straight from the scan to their files. Sorting them by part, as Spark would,
+        takes some twenty times a task's share of the source in memory.
+        """
         stamped = self._stamped(rows, n_parts)
-        return stamped.hint("rebalance", PART) if n_parts > 1 else stamped
+        if n_parts > 1:
+            return stamped.hint("rebalance", PART)
+        return with_settings(stamped, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)})
 
 
 def _layout(n_parts: int) -> dict[str, dict]:

@@ -7,11 +7,15 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwell.session import in_session, session_with
 from siftwell.sources.journal import Journal
 from siftwell.sources.scratch import cached
+from siftwell.sources.sizes import split_bytes
 from siftwell.sources.table import Table
 
 MAX_FILES_PER_BATCH = 10_000
+# A task reads this much of a batch, or one row group if that is larger. Consumers with state sort all of its events.
+SLICE_BYTES = 8 * 2**20
 
 _MIN_SEGMENT_ROWS = 5_000
 # Tells a file from all others, and from a later one of the same name.
@@ -20,7 +24,9 @@ _FILE_VERSION = ["file_path", "file_size", "file_modification_time"]
 
 def follow(spark: SparkSession, folder: str, schema: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """Stream the files that are in a folder, and those that arrive in it later. Spark reads each name only once."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    slicing = session_with(spark, {"spark.sql.files.maxPartitionBytes": str(min(SLICE_BYTES, split_bytes(spark)))})
+    events = slicing.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return in_session(events, spark)
 
 
 def replay(spark: SparkSession, path: str, schema: str, work_dir: str, batches: int) -> DataFrame:

@@ -52,6 +52,11 @@ def scan_tasks(rows: DataFrame) -> int:
     return sum(size // settings.filesMaxPartitionBytes() + 1 for size in known)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The session's `spark.sql.files.maxPartitionBytes`."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def source_bytes(rows: DataFrame) -> int:
     """The size of the tables behind the rows. Sources of unknown size do not count."""
     unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
-from siftwell.sources import keyed_table
+from siftwell.sources import keyed_table, logs
 from siftwell.sources.logs import follow
 from siftwell.streaming.live_index import LiveIndex, LiveSearchIndex
 from tests.support import assert_same_rows, deliver, frame
@@ -66,6 +68,44 @@ def test_a_stream_reads_one_large_file_of_a_table_in_slices(spark, tmp_path, mon
     assert sum(sizes) == 20_000 and max(sizes) < 5000
 
 
+def test_a_stream_reads_one_large_file_of_a_log_in_slices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "SLICE_BYTES", 2**17)
+    events, sizes = spark.range(0, 20_000, 1, 1).selectExpr("id AS seq", "sha2(string(id), 256) AS payload"), []
+    events.write.option("parquet.block.size", 2**16).parquet(f"{tmp_path}/log")
+
+    def note_sizes(batch, number):
+        tasks = batch.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes.extend(size for _, size in tasks.collect())
+
+    log = follow(spark, f"{tmp_path}/log", "seq bigint, payload string")
+    writer = log.writeStream.option("checkpointLocation", f"{tmp_path}/position")
+    writer.foreachBatch(note_sizes).trigger(availableNow=True).start().awaitTermination()
+    assert sum(sizes) == 20_000 and max(sizes) < 5000
+    assert log.sparkSession is spark
+
+
+def test_a_task_writes_the_first_rows_of_a_table_before_it_has_read_the_last(spark, tmp_path):
+    def ending_once_a_file_is_begun(batches):
+        yield from batches
+        deadline = time.monotonic() + 20
+        while not any(tmp_path.rglob("*.parquet")):
+            assert time.monotonic() < deadline, "the task holds back all its rows"
+            time.sleep(0.05)
+
+    rows = spark.range(0, 50_000, 1, 1).selectExpr("concat('kind', id % 5, ':', id) AS key")
+    watched, settings = rows.mapInArrow(ending_once_a_file_is_begun, rows.schema), spark.conf.getAll
+    table = keyed_table.KeyedTable(spark, str(tmp_path), ["key"]).replace(watched)
+    assert_same_rows(table.read(), rows)
+    assert spark.conf.getAll == settings
+
+
+def test_more_prefixes_than_open_files_lose_no_row(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 1).selectExpr("IF(id % 99 = 0, NULL, concat('kind', id % 50, ':', id % 200)) AS key")
+    table = keyed_table.KeyedTable(spark, str(tmp_path), ["key"]).replace(rows)
+    assert_same_rows(table.read(), rows)
+    assert len(table.read().inputFiles()) == len(table.parts_of(rows))
+
+
 def test_loads_and_a_stream_share_one_index_and_leave_the_session_alone(spark, tmp_path):
     settings, live = spark.conf.getAll, LiveIndex(spark, f"{tmp_path}/out", INDEX, strict=True)
     live.seed(frame(spark, "id int, title string, n int", [(1, "first", 0), (2, "second", 0)]))
